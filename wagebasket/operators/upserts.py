@@ -1,0 +1,22 @@
+"""Folding a batch of changes into a keyed table."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+
+def upsert(
+    stored: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    resolve: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """``stored`` with ``changes`` folded in. ``resolve`` reduces the rows of each key to one.
+
+    Only the keys in ``changes`` are resolved; the rest of the table passes through. Keys may not
+    be null.
+    """
+    changed = changes.select(*keys)
+    touched = stored.join(changed, list(keys), "left_semi")
+    untouched = stored.join(changed, list(keys), "left_anti")
+    return untouched.unionByName(resolve(touched.unionByName(changes)))
