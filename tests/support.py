@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wagebasket.defaults import WAGE_TYPE
+from wagebasket.operators.skew import MIN_HOT_ROWS_SETTING
 from wagebasket.sources.schemas import SCHEMAS
 
+# Settings under which all but the rarest keys of a small table count as hot.
+EVERY_KEY_HOT = {MIN_HOT_ROWS_SETTING: 1, "spark.sql.shuffle.partitions": 40}
+
 
 def money(value) -> Decimal | None:
     return None if value is None else Decimal(str(value)).quantize(Decimal("0.01"))

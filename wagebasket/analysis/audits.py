@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagebasket.analysis.series import SERIES_KEYS, positive_series
@@ -11,6 +11,7 @@ from wagebasket.functions.decimals import pct_change, quotient, rounded, trend_l
 from wagebasket.functions.text import contains_none, is_named
 from wagebasket.marts import panels
 from wagebasket.marts.revisions import revised_versions
+from wagebasket.operators import ranks
 from wagebasket.operators.lookups import add_up
 from wagebasket.operators.periods import with_earlier
 from wagebasket.operators.skew import per_key
@@ -114,6 +115,34 @@ def wage_vintages(payroll: DataFrame, industries: DataFrame) -> DataFrame:
     ).withColumn("wage_change", rounded(F.col("avg_wage") - F.lag("avg_wage").over(so_far), 0))
 
 
+def reporting_delays(payroll: DataFrame, price_obs: DataFrame) -> DataFrame:
+    """Per source and year, the days that rows took to arrive: exact percentiles and the maximum.
+
+    A report's delay runs from the end of its quarter, an observation's from its date. This tells
+    how long to wait before a year's figures are final, and what to count as late.
+    """
+    year, quarter = F.col("payroll_year"), F.col("payroll_quarter")
+    is_period = year.between(1, 9999) & quarter.between(1, 4)
+    quarter_end = F.when(is_period, F.last_day(F.make_date(year, quarter * 3, F.lit(1))))
+
+    def delays(source: str, rows: DataFrame, row_id: str, due: Column) -> DataFrame:
+        once = rows.select(row_id, F.year(due), F.datediff("loaded_at", due)).distinct()
+        return once.toDF("id", "year", "days").withColumn("source", F.lit(source))
+
+    both = delays("payroll", payroll, "payroll_id", quarter_end).union(
+        delays("price_obs", price_obs, "obs_id", F.col("date_from"))
+    )
+    return (
+        ranks.ranked_values(both, ["source", "year"], "days")
+        .groupBy("source", "year")
+        .agg(
+            F.sum("ties").alias("row_count"),
+            *[ranks.percentile("days", p).alias(f"p{p}_days") for p in (50, 90, 99)],
+            F.max("days").alias("max_days"),
+        )
+    )
+
+
 def wage_revision_impact(
     payroll: DataFrame, revisions: DataFrame, industries: DataFrame
 ) -> DataFrame:

@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.functions.decimals import growth_gap, mean, pct_change, quotient
+from wagebasket.defaults import HEADCOUNT_TYPE, WAGE_TYPE
+from wagebasket.functions.decimals import (
+    growth_gap,
+    mean,
+    pct_change,
+    pct_change_of_ratios,
+    quotient,
+)
+from wagebasket.marts.panels import with_branch
 from wagebasket.operators import ranks
+from wagebasket.operators.lookups import add_up
 from wagebasket.operators.periods import with_earlier
 from wagebasket.operators.skew import per_key
-from wagebasket.sources.cleaning import usable_wages
+from wagebasket.sources.cleaning import usable_reports, usable_wages
 
 EMPLOYER = ("employer_id", "industry_branch_code")
 INDUSTRY_YEAR = ("industry_branch_code", "payroll_year")
@@ -76,6 +85,46 @@ def wage_growth_decomposition(payroll: DataFrame) -> DataFrame:
     )
 
 
+def staff_weighted_wages(payroll: DataFrame, industries: DataFrame) -> DataFrame:
+    """Per industry and year, the mean wage per employee beside the mean wage per employer.
+
+    Both cover the employers that reported a wage and a headcount that year. A positive
+    ``size_premium_pct`` means that large employers pay more, so the marts understate typical pay.
+    """
+    kind, value = F.col("value_type_code"), F.col("value")
+
+    def yearly(reports: DataFrame) -> DataFrame:
+        years = reports.distinct().groupBy(*EMPLOYER, "payroll_year")
+        return years.agg(
+            mean(F.when(kind == WAGE_TYPE, value), 0).alias("wage"),
+            mean(F.when(kind == HEADCOUNT_TYPE, value), 2).alias("staff"),
+        )
+
+    reports = usable_reports(payroll, *EMPLOYER).drop("payroll_quarter", "loaded_at")
+    measures = {
+        "employers": F.count("*"),
+        "staff": F.sum("staff"),
+        "wages": F.sum("wage"),
+        "wage_bill": F.sum(F.col("wage") * F.col("staff")),
+    }
+    by_code = (
+        per_key(reports, EMPLOYER, yearly)
+        .dropna(subset=["wage", "staff"])
+        .groupBy(*INDUSTRY_YEAR)
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+    )
+    per_employer, per_employee = ("wages", "employers"), ("wage_bill", "staff")
+    keys = ["branch", "payroll_year"]
+    return add_up(with_branch(by_code, industries), keys, list(measures)).select(
+        *keys,
+        "employers",
+        "staff",
+        quotient(*per_employer, 0).alias("wage_per_employer"),
+        quotient(*per_employee, 0).alias("wage_per_employee"),
+        pct_change_of_ratios(per_employee, per_employer).alias("size_premium_pct"),
+    )
+
+
 def wage_inequality(payroll: DataFrame) -> DataFrame:
     """The exact outer deciles, median and Gini index of each year's reported wages."""
     reports = usable_wages(payroll).select("payroll_id", "payroll_year", "value").distinct()

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from wagebasket.analysis.price_trends import price_pairs
 from wagebasket.analysis.wage_trends import wage_pairs
 from wagebasket.defaults import GAP_POINTS
-from wagebasket.functions.decimals import growth_gap, pct_change
+from wagebasket.functions.decimals import growth_gap, pct_change, quotient
 from wagebasket.marts.panels import yearly_wages
 from wagebasket.operators.periods import align_periods, join_yearly
+from wagebasket.storage.scratch import stage
 
 
 def yearly_wage_price(wages: DataFrame, prices: DataFrame) -> DataFrame:
@@ -72,10 +73,14 @@ def industry_price_wage_gap(
     )
 
 
+def _basket_foods(yearly: DataFrame) -> DataFrame:
+    return _year_pairs(yearly.where(F.col("avg_price_per_year") > 0))
+
+
 def basket_price_wage_gap(yearly: DataFrame, threshold: int = GAP_POINTS) -> DataFrame:
     """Per year, whether one unit of every food priced in both years outgrew the mean wage."""
     baskets = (
-        _year_pairs(yearly.where(F.col("avg_price_per_year") > 0))
+        _basket_foods(yearly)
         .groupBy("year")
         .agg(
             F.count("*").alias("foods"),
@@ -89,3 +94,16 @@ def basket_price_wage_gap(yearly: DataFrame, threshold: int = GAP_POINTS) -> Dat
     return baskets.withColumns(
         {"raise_diff": gap, "outgrew": F.coalesce(gap > threshold, F.lit(False))}
     )
+
+
+def basket_contributions(yearly: DataFrame) -> DataFrame:
+    """The points that each food adds to its year's growth in :func:`basket_price_wage_gap`."""
+    foods = stage(_basket_foods(yearly).select("year", "foodstuff", "price", "prev_price"))
+    baskets = foods.groupBy("year").agg(F.sum("prev_price").alias("prev_basket_cost"))
+    points = quotient(F.col("price") - F.col("prev_price"), "prev_basket_cost", 8, times=100)
+    return join_yearly(foods, baskets).select(
+        "year",
+        "foodstuff",
+        pct_change("price", "prev_price").alias("price_raise_pct"),
+        points.alias("contribution_points"),
+    )

@@ -111,6 +111,20 @@ def regional_purchasing_power(wages: DataFrame, regional: DataFrame) -> DataFram
     )
 
 
+def decile_purchasing_power(inequality: DataFrame, prices: DataFrame) -> DataFrame:
+    """Units of each food that a low, a median and a high wage of ``wage_inequality`` buy.
+
+    The mean wage is pulled up by high earners; this shows affordability for those who earn least.
+    """
+    costing = prices.where(F.col("foodstuff").isNotNull() & (F.col("avg_price_year") > 0))
+    deciles = inequality.withColumnRenamed("payroll_year", "year")
+    return join_yearly(costing, deciles).select(
+        "foodstuff",
+        "year",
+        *[quotient(p, "avg_price_year", 0).alias(f"{p}_quantity") for p in ("p10", "p50", "p90")],
+    )
+
+
 def food_index(prices: DataFrame, base_year: int = PRICE_YEARS[0]) -> DataFrame:
     """A chain of yearly geometric mean price changes: 100 in ``base_year``, up to the first gap."""
     log_ratio = F.log(F.col("price").cast("double") / F.col("prev_price").cast("double"))

@@ -22,12 +22,14 @@ class Answer(NamedTuple):
 
 
 def answers(spark: SparkSession, marts_dir: str) -> dict[str, Answer]:
-    """The 18 results by name. Also defines the views ``wage_declines`` and ``yearly_wage_price``.
+    """The 18 results by name.
 
-    The large mart is reduced to its two panels once, and all results are computed from those.
+    The large mart is reduced to its two panels once, and all results are computed from those. SQL
+    users get the views ``wage_price_mart``, ``gdp_mart``, ``wage_declines`` and
+    ``yearly_wage_price``.
     """
-    mart = wage_price.read(spark, marts_dir)
-    booms = gdp_effects.booms(gdp.read(spark, marts_dir))
+    mart = replace_view(wage_price.read(spark, marts_dir), "wage_price_mart")
+    booms = gdp_effects.booms(replace_view(gdp.read(spark, marts_dir), "gdp_mart"))
     wages = stage(wage_price.wages_of(mart))
     prices = stage(wage_price.prices_of(mart, wages))
     declines = replace_view(wage_trends.wage_declines(wages), "wage_declines")
@@ -72,23 +74,28 @@ def deliver_answers(spark: SparkSession, marts_dir: str, output_dir: str) -> Dat
 
     A sorted result keeps its order: within each file, and from file to file by name.
     """
-    deliveries = [
-        partial(_deliver, name, answer, f"{output_dir}/{name}")
-        for name, answer in answers(spark, marts_dir).items()
-    ]
-    totals = reduce(DataFrame.union, side_by_side(spark, *deliveries))
-    return totals.orderBy("question", "analysis")
+    results = answers(spark, marts_dir).items()
+    deliveries = [partial(_deliver, name, answer, output_dir) for name, answer in results]
+    return (
+        reduce(DataFrame.union, side_by_side(spark, *deliveries))
+        .toDF("analysis", "question", "rows", "measure")
+        .groupBy("analysis", "question")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("measure").cast("decimal(38,2)").alias("measure_total"),
+        )
+        .orderBy("question", "analysis")
+    )
+
 
+def _deliver(name: str, answer: Answer, output_dir: str) -> DataFrame:
+    """Store one result and read back its last numeric column.
 
-def _deliver(name: str, answer: Answer, path: str) -> DataFrame:
-    """Store one result; count the stored rows and add up their last numeric column."""
+    One more row, which counts for nothing, keeps an empty result in the totals.
+    """
+    spark, schema, path = answer.rows.sparkSession, answer.rows.schema, f"{output_dir}/{name}"
     replace_table(answer.rows, path)
-    schema = answer.rows.schema
     measure = [field.name for field in schema if isinstance(field.dataType, NumericType)][-1]
-    stored = answer.rows.sparkSession.read.schema(schema).parquet(path)
-    return stored.agg(
-        F.lit(name).alias("analysis"),
-        F.lit(answer.question).alias("question"),
-        F.count("*").alias("row_count"),
-        F.sum(measure).cast("decimal(38,2)").alias("measure_total"),
-    )
+    label = F.lit(name), F.lit(answer.question)
+    stored = spark.read.schema(schema).parquet(path).select(*label, F.lit(1), measure)
+    return stored.union(spark.range(1, numPartitions=1).select(*label, F.lit(0), F.lit(None)))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 Operand = Column | str
 
+# Well above the relative error of the few floating-point operations in a quotient.
+_MARGIN = 1e-14
+
 
 def _column(operand: Operand) -> Column:
     return F.col(operand) if isinstance(operand, str) else operand
@@ -17,20 +20,24 @@ def rounded(value: Operand, places: int) -> Column:
     return _column(value).cast(f"decimal(18,{places})")
 
 
-def quotient(numerator: Operand, denominator: Operand, places: int) -> Column:
-    """The quotient of two integers or decimals, rounded once to a ``decimal(18, places)``.
+def quotient(numerator: Operand, denominator: Operand, places: int, times: int = 1) -> Column:
+    """``times`` the quotient of two integers or decimals, rounded once to ``decimal(18, places)``.
 
     It is null when the denominator is zero, or so small that the result does not fit.
 
-    Spark's ``/`` rounds wide decimals to as few as six places, and rounding that again can land on
-    the wrong side of a half. Integer division counts whole half-steps instead, which is all that
-    the final rounding needs to know. It wraps around silently past 2**63, hence the size check.
+    Spark's decimal ``/`` is slow, and it rounds to as few as six places, so that rounding again can
+    land on the wrong side of a half. Floating point settles nearly every row, and integer division,
+    counting whole half-steps, settles those that are too close to a half to call.
     """
     top, bottom = _column(numerator), _column(denominator)
-    per_unit = 2 * 10**places
-    in_range = F.abs(top) < F.abs(bottom) * (2.0**62 / per_unit)
-    half_steps = F.when(in_range, F.call_function("div", top * Decimal(per_unit), bottom))
-    return (half_steps * (1 / Decimal(per_unit))).try_cast(f"decimal(18,{places})")
+    per_unit = times * 10**places
+    estimate = F.try_divide(top.cast("double"), bottom)
+    least, most = (F.rint(estimate * (per_unit * (1 + error))) for error in (-_MARGIN, _MARGIN))
+    half_steps = F.when(least == most, least.cast("long") * 2).when(
+        F.abs(estimate) < 2.0**61 / per_unit,
+        F.call_function("div", top * Decimal(2 * per_unit), bottom),
+    )
+    return (half_steps * Decimal(5).scaleb(-places - 1)).try_cast(f"decimal(18,{places})")
 
 
 def mean(value: Operand, places: int) -> Column:
@@ -40,7 +47,7 @@ def mean(value: Operand, places: int) -> Column:
 
 def pct_change(new: Operand, old: Operand) -> Column:
     """Growth from ``old`` to ``new`` in percent, to two places; null if ``old`` is zero."""
-    return quotient((_column(new) - _column(old)) * 100, old, 2)
+    return quotient(_column(new) - _column(old), old, 2, times=100)
 
 
 def pct_change_of_ratios(new: tuple[Operand, Operand], old: tuple[Operand, Operand]) -> Column:

@@ -49,6 +49,21 @@ class IncrementalMart:
             "mart", lambda years: wage_price.store_years(*self.panels(years), self._marts_dir)
         )
 
+    def take_in_loaded(
+        self, payroll: DataFrame, price_obs: DataFrame, since: str | None, until: str | None
+    ) -> None:
+        """Add the rows of whole tables that were loaded from ``since`` to just before ``until``.
+
+        Either end may be open. The period names the batch, so periods must not overlap.
+        """
+        loaded = F.lit(True)
+        if since:
+            loaded &= F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz")
+        if until:
+            loaded &= F.col("loaded_at") < F.lit(until).cast("timestamp_ntz")
+        batch = f"loaded {since or ''}..{until or ''}"
+        self.take_in(batch, payroll.where(loaded), price_obs.where(loaded))
+
     def panels(self, years: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
         """The current wage and price panels, of all years or of some."""
         totals = self._totals.read(years)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.operators.lookups import names_by_code, with_name
-from wagebasket.operators.skew import hot_keys, salted_lookup
+from wagebasket.operators.skew import skewed_lookup
 from wagebasket.storage.tables import read_table, replace_table
 
 COLUMNS = ("obs_id", "food", "region", "year", "date_from", "outlet_id", "value")
@@ -19,12 +19,11 @@ def labelled_observations(
 ) -> DataFrame:
     """Collapse repeated deliveries and add ``food``, ``region`` and ``year``; drop nothing else.
 
-    The category list grows with the data and a few foods dominate it, so that join is salted.
+    The category list grows with the data, and a few foods hold much of the observations.
     """
-    keys = ["category_code"]
-    once = with_name(price_obs.drop("loaded_at").distinct(), "region_code", regions, "region")
     foods = names_by_code(categories, "category_code", "food")
-    named = salted_lookup(once, foods, keys, "obs_id", hot_keys(price_obs, keys))
+    once = skewed_lookup(price_obs.drop("loaded_at"), foods, ["category_code"], DataFrame.distinct)
+    named = with_name(once, "region_code", regions, "region")
     return named.withColumn("year", F.year("date_from")).select(*COLUMNS)
 
 

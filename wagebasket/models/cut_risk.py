@@ -1,8 +1,8 @@
 """The chance that an employer cuts its wage next year, by logistic regression.
 
-The signals all come from the year before: how the wage moved into that year, where it stood in the
-last quarter reported, whether the year's mean leans on the bonus quarter or on one stray report, and
-whether staff was shed.
+All signals are known by the end of the year before. They say how the employer's wage has moved,
+where it stood in the last quarter, whether the year's mean leans on the bonus quarter or on one
+stray report, and how the employer's industry is doing.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -18,11 +18,28 @@ from wagebasket.sources.cleaning import usable_wages
 from wagebasket.storage.scratch import stage
 
 TARGET_YEARS = (2019, 2021)
-SIGNALS = ("growth", "is_new", "closing_level", "ends_early", "bonus_share", "peak", "dip")
+SIGNALS = (
+    "growth",
+    "earlier_growth",
+    "is_new",
+    "closing_level",
+    "ends_early",
+    "bonus_share",
+    "peak",
+    "pay_premium",
+    "industry_growth",
+    "industry_cut_rate",
+)
 
 # Log ratios are cut back to this size, so that typing errors don't steer the fit.
 MAX_LOG_RATIO = 0.25
 
+# An industry's cut rate starts out as if it had seen this many cuts in this many pairs of years.
+PRIOR_CUTS, PRIOR_PAIRS = 10, 30
+
+# Tasks finish in any order, which moves the last digits of floating-point sums from run to run.
+STABLE_PLACES = 6
+
 
 def wage_cut_risk(payroll: DataFrame, target_years: tuple[int, int] = TARGET_YEARS) -> DataFrame:
     """A ``cut_probability`` for each employer and target year with a wage in the year before.
@@ -33,7 +50,7 @@ def wage_cut_risk(payroll: DataFrame, target_years: tuple[int, int] = TARGET_YEA
     first, last = target_years
     reports = usable_wages(payroll, *EMPLOYER).where(F.col("payroll_year") <= last)
     columns = ["payroll_id", *EMPLOYER, "payroll_year", "payroll_quarter", "value"]
-    cases = stage(per_key(reports.select(*columns), EMPLOYER, _cases))
+    cases = _with_industry_signals(stage(per_key(reports.select(*columns), EMPLOYER, _cases)))
     log_odds = _fit(cases.where((F.col("target_year") < first) & F.col("was_cut").isNotNull()))
     return cases.where(F.col("target_year").between(first, last)).select(
         *EMPLOYER, "target_year", "was_cut", (1 / (1 + F.exp(-log_odds))).alias("cut_probability")
@@ -54,27 +71,42 @@ def _cases(reports: DataFrame) -> DataFrame:
         .agg(
             mean("value", 0).alias("wage"),
             F.max("value").alias("highest"),
-            F.min("value").alias("lowest"),
             F.max(F.when(quarter == 4, F.col("value"))).alias("closing"),
             F.avg((quarter == 4).cast("int")).alias("bonus_share"),
         )
     )
-    paired = with_earlier(years, EMPLOYER, "payroll_year", ["wage"])
-    cut = pct_change("wage", "prev_wage") < 0
-    return paired.select(
+    in_time = Window.partitionBy(*EMPLOYER).orderBy("payroll_year")
+    has_cut, growth = pct_change("wage", "prev_wage") < 0, _log_ratio("wage", "prev_wage")
+    return with_earlier(years, EMPLOYER, "payroll_year", ["wage"]).select(
         *EMPLOYER,
         (F.col("payroll_year") + 1).alias("target_year"),
-        F.lead(cut).over(Window.partitionBy(*EMPLOYER).orderBy("payroll_year")).alias("was_cut"),
-        _log_ratio("wage", "prev_wage").alias("growth"),
+        F.lead(has_cut).over(in_time).alias("was_cut"),
+        has_cut.alias("has_cut"),
+        F.log1p("wage").alias("log_wage"),
+        growth.alias("growth"),
+        F.lag(growth, default=0.0).over(in_time).alias("earlier_growth"),
         F.col("prev_wage").isNull().cast("double").alias("is_new"),
         _log_ratio("closing", "wage").alias("closing_level"),
         F.col("closing").isNull().cast("double").alias("ends_early"),
         "bonus_share",
         _log_ratio("highest", "wage").alias("peak"),
-        _log_ratio("lowest", "wage").alias("dip"),
     )
 
 
+def _with_industry_signals(cases: DataFrame) -> DataFrame:
+    """Add the industry's growth and its cut rate so far, and the employer's pay against it."""
+    keys = ["industry_branch_code", "target_year"]
+    so_far = Window.partitionBy("industry_branch_code").orderBy("target_year")
+    cuts, pairs = (F.sum(count("has_cut")).over(so_far) for count in (F.count_if, F.count))
+    industries = cases.groupBy(*keys).agg(
+        F.round(F.avg("growth"), STABLE_PLACES).alias("industry_growth"),
+        F.round(F.avg("log_wage"), STABLE_PLACES).alias("industry_log_wage"),
+        ((cuts + PRIOR_CUTS) / (pairs + PRIOR_PAIRS)).alias("industry_cut_rate"),
+    )
+    premium = F.tanh(F.col("log_wage") - F.col("industry_log_wage"))
+    return cases.join(stage(industries), keys).withColumn("pay_premium", premium)
+
+
 def _fit(training: DataFrame) -> Column:
     """The fitted log odds of a cut. Without cases of both outcomes, the smoothed base rate."""
     cuts, others = training.agg(F.count_if("was_cut"), F.count_if(~F.col("was_cut"))).first()
@@ -84,6 +116,6 @@ def _fit(training: DataFrame) -> Column:
         training.withColumn("label", F.col("was_cut").cast("double"))
     )
     model = LogisticRegression(regParam=0.001, maxIter=20, tol=1e-4).fit(examples)
-    # Tasks finish in any order, which moves the last digits of the fit from run to run.
-    intercept, *weights = (round(float(term), 6) for term in (model.intercept, *model.coefficients))
+    terms = (model.intercept, *model.coefficients)
+    intercept, *weights = (round(float(term), STABLE_PLACES) for term in terms)
     return intercept + sum(weight * F.col(signal) for weight, signal in zip(weights, SIGNALS))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.analysis.employers import EMPLOYER
 from wagebasket.marts.panels import industry_reports
-from wagebasket.operators.skew import hot_keys, salted_lookup
+from wagebasket.operators.skew import skewed_lookup
 from wagebasket.storage.scratch import stage
 
 LOG_UNITS = 10_000
@@ -55,8 +55,7 @@ def impute_missing_wages(payroll: DataFrame) -> DataFrame:
     rated = reports.join(rates.select(*RATE_KEYS, "rate"), list(RATE_KEYS)).withColumn(
         "premium", F.when(F.abs(premium) < TYPO_DISTANCE, premium)
     )
-    hot = hot_keys(reports, EMPLOYER_YEAR)
-    informed = salted_lookup(rated, _employer_premiums(rated), EMPLOYER_YEAR, "payroll_id", hot)
+    informed = skewed_lookup(rated, _employer_premiums(rated), EMPLOYER_YEAR)
 
     own_weight = SAME_YEAR_WEIGHT + NEAR_YEAR_WEIGHT + ANY_YEAR_WEIGHT
     usual_premium = _mean_without("premium", F.col("premiums"), F.col("weights"), own_weight)

@@ -44,7 +44,7 @@ def price_trend_breaks(
     """
 
     def find(readings: DataFrame) -> DataFrame:
-        return _local_breaks(_price_path(_outlet_changes(readings.distinct())))
+        return _local_breaks(_price_path(_outlet_changes(readings)))
 
     breaks = per_key(monthly_readings(price_obs, "outlet_id"), CATEGORY, find)
     turn = F.abs(F.col("trend_after_pct") - F.col("trend_before_pct"))
@@ -53,14 +53,17 @@ def price_trend_breaks(
 
 
 def _outlet_changes(readings: DataFrame) -> DataFrame:
-    """Each outlet's log price ``change`` from the month before, with one-month blips removed."""
+    """Each outlet's log price ``change`` from the month before, with one-month blips removed.
+
+    A month's price is its highest reading, so repeated deliveries don't matter.
+    """
     shelf = [*CATEGORY, "outlet_id"]
     visits = Window.partitionBy(*shelf).orderBy("month")
     log, before, after = F.col("log"), F.lag("log").over(visits), F.lead("log").over(visits)
     middle = before + log + after - F.greatest(before, log, after) - F.least(before, log, after)
     regular = (
         readings.groupBy(*shelf, "month_start")
-        .agg(F.avg(F.log("value")).alias("log"))
+        .agg(F.log(F.max("value")).alias("log"))
         .withColumn("month", month_number("month_start"))
         .withColumn("regular", middle)
     )
@@ -72,7 +75,7 @@ def _outlet_changes(readings: DataFrame) -> DataFrame:
 def _price_path(changes: DataFrame) -> DataFrame:
     """The seasonally adjusted log price ``path`` of each category over its priced months."""
     category = Window.partitionBy(*CATEGORY)
-    so_far = category.orderBy("month_start")
+    so_far = _in_time()
     same_month = Window.partitionBy(*CATEGORY, F.month("month_start"))
     seasonal = F.avg("change").over(same_month) - F.avg("change").over(category)
     return (
@@ -84,45 +87,62 @@ def _price_path(changes: DataFrame) -> DataFrame:
     )
 
 
-def _line(frame: WindowSpec, points: int, first: int) -> tuple[Column, Column, Column]:
+def _line(first: int, points: int) -> tuple[Column, Column, Column]:
     """The line through ``points`` steps that start ``first`` steps from the current one.
 
     Returns its slope, its height half a step before the current one, and its squared error.
     """
-    path, step = F.col("path"), F.col("step")
+    total, products, squares = (_between(name, first, points) for name in ("path", "moment", "square"))
     centre = first + (points - 1) / 2
     step_squares = points * (points**2 - 1) / 12
-    total = F.sum(path).over(frame)
-    slope = (F.sum(path * step).over(frame) - total * (step + centre)) / step_squares
-    error = F.sum(path * path).over(frame) - total * total / points - slope * slope * step_squares
+    slope = (products - total * (F.col("step") + centre)) / step_squares
+    error = squares - total * total / points - slope * slope * step_squares
     return slope, total / points - slope * (centre + 0.5), error
 
 
+def _between(running_sum: str, first: int, points: int) -> Column:
+    """A sum over ``points`` steps, as the difference of two running sums; null near either end."""
+    return _shifted(running_sum, first + points - 1) - _shifted(running_sum, first - 1)
+
+
+def _shifted(column: str, steps: int) -> Column:
+    return F.lead(column, steps).over(_in_time())
+
+
+def _in_time() -> WindowSpec:
+    return Window.partitionBy(*CATEGORY).orderBy("month_start")
+
+
 def _local_breaks(paths: DataFrame) -> DataFrame:
     """The months at which two lines gain more over one than anywhere else within most of a year."""
-    side, in_time = SIDE_MONTHS, Window.partitionBy(*CATEGORY).orderBy("month_start")
-    both = in_time.rowsBetween(-side, side - 1)
-    old_slope, old_height, old_error = _line(in_time.rowsBetween(-side, -1), side, -side)
-    new_slope, new_height, new_error = _line(in_time.rowsBetween(0, side - 1), side, 0)
-    *_, single_error = _line(both, 2 * side, -side)
+    side, path = SIDE_MONTHS, F.col("path")
+    terms = {"path": path, "moment": path * F.col("step"), "square": path * path, "outlets": "outlets"}
+    sums = paths.withColumns({name: F.sum(term).over(_in_time()) for name, term in terms.items()})
+
+    old_slope, old_height, old_error = _line(-side, side)
+    new_slope, new_height, new_error = _line(0, side)
+    *_, single_error = _line(-side, 2 * side)
     scatter = F.greatest((old_error + new_error) / (2 * side - 4), F.lit(MIN_SCATTER**2))
-    gain = single_error - old_error - new_error
-    span = F.months_between(F.max("month_start").over(both), F.min("month_start").over(both))
-    testable = (F.count("*").over(both) == 2 * side) & (span < 2.5 * side)
+    score = (single_error - old_error - new_error) / 2 / scatter
+    span = F.months_between(_shifted("month_start", side - 1), _shifted("month_start", -side))
 
     def percent(log_change: Column) -> Column:
-        return F.round(100 * F.expm1(log_change), 2)
+        return _to_hundredths(100 * F.expm1(log_change))
 
-    tested = paths.select(
+    tested = sums.select(
         *CATEGORY_MONTH,
         percent(12 * old_slope).alias("trend_before_pct"),
         percent(12 * new_slope).alias("trend_after_pct"),
         percent(new_height - old_height).alias("level_shift_pct"),
-        F.when(testable, F.round(gain / 2 / scatter, 2)).alias("score"),
-        F.round(F.avg("outlets").over(both), 1).alias("outlets"),
+        F.when(span < 2.5 * side, _to_hundredths(score)).alias("score"),
+        _to_hundredths(_between("outlets", -side, 2 * side) / (2 * side)).alias("outlets"),
     )
-    rival_before = F.max("score").over(in_time.rowsBetween(2 - side, -1))
-    rival_after = F.max("score").over(in_time.rowsBetween(1, side - 2))
+    rival_before = F.max("score").over(_in_time().rowsBetween(2 - side, -1))
+    rival_after = F.max("score").over(_in_time().rowsBetween(1, side - 2))
     peak = (F.col("score") > rival_before) & (F.col("score") >= rival_after)
     peaks = tested.withColumn("peak", peak).where("peak").drop("peak")
     return peaks.withColumnRenamed("month_start", "break_month")
+
+
+def _to_hundredths(number: Column) -> Column:
+    return F.rint(number * 100) / 100

@@ -41,7 +41,8 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         )
     )
     in_band = F.sum("ties").over(Window.partitionBy(*keys, "band").orderBy(value)) - F.col("ties")
-    return counts.join(bands, [*keys, "band"]).select(
+    # An inner join would push a filter into only one use of the counts, and compute them twice.
+    return counts.join(bands, [*keys, "band"], "left").select(
         *keys, value, "ties", (F.col("in_lower_bands") + in_band).alias("below"), "size"
     )
 

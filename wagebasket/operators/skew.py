@@ -1,46 +1,65 @@
-"""Grouping and joining when a few keys hold a large share of the rows.
+"""Grouping and joining by a key when a few keys may hold a large share of the rows.
 
 A sample tells which keys are hot. It only chooses the route that a key's rows take: every row is
 processed, and results are the same whichever keys the sample picks.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Session setting: a key with fewer rows than this is never treated as hot.
 MIN_HOT_ROWS_SETTING = "spark.wagebasket.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
 
-# A key is hot when it would fill more than one of this many slices of an average partition.
-SLICES_PER_PARTITION = 4
+# A key is hot when it has more rows than this share of an average shuffle partition.
+HOT_SHARE = 0.25
 
 # The sample is sized to see about this many rows of the smallest key that can be hot.
 SAMPLED_ROWS_PER_HOT_KEY = 200
 
+# Hashing and sorting are much faster while a task's rows fit the processor's cache.
+ROWS_PER_TASK = 200_000
+MAX_TASKS_PER_CORE = 16
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each hot key, with the number of slices that its rows fill.
+class KeySplit:
+    """Rows split into those of hot keys and those of ordinary ones.
 
-    All rows together fill a fixed number of slices, so the size of the answer is bounded by the
-    number of shuffle partitions and does not grow with the data.
+    Keys are told apart by a hash. There are at most four hot keys per shuffle partition, however
+    large the data, so anything with one row per hot key can be collected or broadcast.
     """
-    conf = rows.sparkSession.conf
-    min_rows = int(conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    slices = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=1)
-    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(slices + 1))
-    slice_rows = counts.pop(None, 0) / slices
-    return {
-        key: math.ceil(count / slice_rows)
-        for key, count in counts.items()
-        if count > slice_rows and count >= min_rows * fraction
-    }
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        spark = rows.sparkSession
+        min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        cores = spark.sparkContext.defaultParallelism
+        most_hot_keys = int(max(partitions, cores) / HOT_SHARE)
+
+        key_hash = F.xxhash64(*keys)
+        fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+        sample = rows.select(key_hash.alias("key")).sample(fraction, seed=1)
+        largest = sample.rollup("key").count().orderBy(F.desc("count")).take(most_hot_keys + 1)
+        sizes = {key: count / fraction for key, count in largest}
+        total = sizes.pop(None, 0)
+
+        self._rows, self._keys = rows, keys
+        self.hot = [key for key, size in sizes.items() if size >= max(min_rows, total / most_hot_keys)]
+        self.is_hot = key_hash.isin(self.hot)
+        tasks = min(int(total / ROWS_PER_TASK), MAX_TASKS_PER_CORE * cores)
+        self.cache_sized_tasks = tasks if tasks > partitions else None
+
+    def apply(self, ordinary: Transform, hot: Transform, tasks: int | None = None) -> DataFrame:
+        """Transform the ordinary rows, partitioned by key, and the hot rows, as they lie."""
+        partitioning = [tasks, *self._keys] if tasks else self._keys
+        if not self.hot:
+            return ordinary(self._rows.repartition(*partitioning))
+        gathered = self._rows.where(~self.is_hot).repartition(*partitioning)
+        return ordinary(gathered).unionByName(hot(self._rows.where(self.is_hot)))
 
 
 def per_key(
@@ -49,33 +68,25 @@ def per_key(
     """Apply a transform that treats every key on its own, with as few shuffles as is safe.
 
     Ordinary keys are shuffled once, by ``keys``; every grouping or window of ``transform`` that
-    includes ``keys`` then runs in place. Hot keys are not brought together. They go through
-    ``for_hot`` (by default ``transform`` again), which must spread them over finer groups.
+    includes ``keys`` then runs in place. This suits transforms that start by dropping repeats,
+    which moves every row anyway. Hot keys are not brought together. They go through ``for_hot``
+    (by default ``transform`` again), which must reduce them in finer groups first.
     """
-    hot = hot_keys(rows, keys)
-    if not hot:
-        return transform(rows.repartition(*keys))
-    is_hot = F.xxhash64(*keys).isin(*hot)
-    ordinary = transform(rows.where(~is_hot).repartition(*keys))
-    return ordinary.unionByName((for_hot or transform)(rows.where(is_hot)))
+    split = KeySplit(rows, keys)
+    return split.apply(transform, for_hot or transform, split.cache_sized_tasks)
 
 
-def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, hot: dict[int, int]
+def skewed_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], prepare: Transform = lambda rows: rows
 ) -> DataFrame:
-    """Left-join ``lookup`` on ``keys``, spreading each of the :func:`hot_keys` over its slices.
+    """Left-join a table with one row per key, which may be too large to broadcast.
 
-    Only the lookup rows of hot keys are repeated. Spark still broadcasts a lookup that it finds
-    small enough. ``keys`` must have the same types on both sides.
+    Only the lookup rows of hot keys are broadcast; the others meet in a shuffle, which ``prepare``
+    shares as in :func:`per_key`. ``keys`` must have the same types on both sides.
     """
-    if not hot:
-        return rows.join(lookup, list(keys), "left")
-    slices = _slices(F.xxhash64(*keys), hot)
-    spread = rows.withColumn("salt", F.pmod(F.hash(row_id), slices))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return spread.join(repeated, [*keys, "salt"], "left").drop("salt")
-
-
-def _slices(key: Column, hot: dict[int, int]) -> Column:
-    by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
-    return F.when(key.isin(*hot), by_key[key]).otherwise(1)
+    split = KeySplit(rows, keys)
+    hot_lookup = F.broadcast(lookup.where(split.is_hot))
+    return split.apply(
+        lambda ordinary: prepare(ordinary).join(lookup, list(keys), "left"),
+        lambda hot: prepare(hot).join(hot_lookup, list(keys), "left"),
+    )

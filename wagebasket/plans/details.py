@@ -16,6 +16,11 @@ def wage_growth_decomposition(spark: SparkSession, source: str) -> DataFrame:
     return employers.wage_growth_decomposition(Study(spark, source)["payroll"])
 
 
+def staff_weighted_wages(spark: SparkSession, source: str) -> DataFrame:
+    """Industry wages per employee, using reported headcounts, beside those per employer."""
+    return employers.staff_weighted_wages(*Study(spark, source).tables("payroll", "industries"))
+
+
 def wage_inequality(spark: SparkSession, source: str) -> DataFrame:
     """Exact deciles, median and Gini index of each year's reported wages."""
     return employers.wage_inequality(Study(spark, source)["payroll"])

@@ -62,6 +62,22 @@ SELECT industry_branch_code, payroll_year, count(wage - old_wage) AS continuing,
 FROM ({_EMPLOYER_YEARS}) GROUP BY 1, 2 HAVING continuing > 0
 """
 
+STAFF_WEIGHTED_WAGES = f"""
+WITH headcounts AS (
+    SELECT employer_id, industry_branch_code, payroll_year, {mean("value", 2)} AS heads
+    FROM (SELECT DISTINCT * FROM payroll WHERE value_type_code = 4120 AND value > 0) GROUP BY ALL
+), totals AS (
+    SELECT name AS branch, payroll_year, count(*) AS employers, sum(heads) AS staff,
+           sum(wage) AS wages, sum(wage::DECIMAL(19, 0) * heads) AS bill
+    FROM ({EMPLOYER_WAGES}) NATURAL JOIN headcounts
+    LEFT JOIN industries ON code = industry_branch_code GROUP BY ALL
+)
+SELECT * EXCLUDE (wages, bill), {quotient("wages", "employers", 0)} AS wage_per_employer,
+       {quotient("bill", "staff", 0)} AS wage_per_employee,
+       {pct("bill * employers", "wages * staff")} AS size_premium_pct
+FROM totals
+"""
+
 WAGE_INEQUALITY = f"""
 SELECT payroll_year, n AS reports,
        max(value) FILTER (place = (n * 10 + 99) // 100) AS p10,

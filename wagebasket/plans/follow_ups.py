@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.analysis import gdp_effects, price_trends, price_wage_gaps, purchasing, wage_trends
+from wagebasket.analysis.employers import wage_inequality
 from wagebasket.plans.study import Study
 from wagebasket.storage.scratch import stage
 
@@ -30,6 +31,12 @@ def regional_purchasing_power(spark: SparkSession, source: str) -> DataFrame:
     return purchasing.regional_purchasing_power(study.wages, study.regional)
 
 
+def decile_purchasing_power(spark: SparkSession, source: str) -> DataFrame:
+    """What a low, a median and a high wage buy of each food in each year."""
+    study = Study(spark, source)
+    return purchasing.decile_purchasing_power(wage_inequality(study["payroll"]), study.prices)
+
+
 def real_wage_index(spark: SparkSession, source: str) -> DataFrame:
     """Industry wages deflated by a chained food price index."""
     study = Study(spark, source)
@@ -46,6 +53,11 @@ def basket_price_wage_gap(spark: SparkSession, source: str) -> DataFrame:
     return price_wage_gaps.basket_price_wage_gap(Study(spark, source).yearly)
 
 
+def basket_contributions(spark: SparkSession, source: str) -> DataFrame:
+    """Which foods drove each year's change in the cost of the basket, in percentage points."""
+    return price_wage_gaps.basket_contributions(Study(spark, source).yearly)
+
+
 def yearly_growth_overview(spark: SparkSession, source: str) -> DataFrame:
     """Wage, food price and GDP growth side by side, one row per year."""
     study = Study(spark, source)

@@ -1,6 +1,7 @@
 """The results of :mod:`wagebasket.plans.follow_ups` in DuckDB SQL."""
 
 from wagebasket.functions.decimals_sql import mean, pct, quotient
+from wagebasket.plans.details_sql import WAGE_INEQUALITY
 from wagebasket.plans.marts_sql import GDP_GROWTH, REGIONAL_PRICES, WAGE_PRICE_MART
 from wagebasket.plans.questions_sql import (
     MATCHED_WAGE_GROWTH,
@@ -71,6 +72,13 @@ LEFT JOIN ({YEARLY_WAGES}) AS w ON w.year = r.year
 WHERE avg_price > 0
 """
 
+DECILE_PURCHASING_POWER = f"""
+SELECT entity AS foodstuff, year, {quotient("p10", "value", 0)} AS p10_quantity,
+       {quotient("p50", "value", 0)} AS p50_quantity, {quotient("p90", "value", 0)} AS p90_quantity
+FROM ({PRICE_SERIES}) JOIN ({WAGE_INEQUALITY}) ON year = payroll_year
+WHERE entity IS NOT NULL AND value > 0
+"""
+
 REAL_WAGE_INDEX = f"""
 WITH RECURSIVE links AS (
     SELECT year, geomean(value::DOUBLE / old_value::DOUBLE) AS link
@@ -110,6 +118,13 @@ SELECT baskets.*, {pct("basket_cost", "prev_basket_cost")} AS price_raise_pct,
 FROM baskets JOIN ({MEAN_WAGE_GROWTH}) USING (year)
 """
 
+BASKET_CONTRIBUTIONS = f"""
+SELECT year, entity AS foodstuff, growth AS price_raise_pct,
+       {quotient("100::HUGEINT * (value - old_value)", "sum(old_value) OVER basket", 8)}
+           AS contribution_points
+FROM {_positive_pairs(WAGE_YEAR_PRICE_SERIES)} WINDOW basket AS (PARTITION BY year)
+"""
+
 HOME_GDP_GROWTH = f"""
 SELECT cur_year AS year, max(gdp_growth) AS gdp_pct
 FROM ({GDP_GROWTH}) WHERE lower(country) = 'czech republic' AND gdp_growth IS NOT NULL

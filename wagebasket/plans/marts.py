@@ -80,18 +80,9 @@ def incremental_mart_refresh(
     """
     study = Study(spark, source)
     mart = IncrementalMart(spark, target_folder(spark, target), *study.code_lists)
-
-    def take_in(start: str | None, end: str | None) -> None:
-        loaded = F.lit(True)
-        if start:
-            loaded &= F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz")
-        if end:
-            loaded &= F.col("loaded_at") < F.lit(end).cast("timestamp_ntz")
-        name = f"loaded {start or ''}..{end or ''}"
-        mart.take_in(name, study["payroll"].where(loaded), study["price_obs"].where(loaded))
-
-    take_in(None, cutoffs[0])
+    facts = study.tables("payroll", "price_obs")
+    mart.take_in_loaded(*facts, since=None, until=cutoffs[0])
     first = wage_price.stage_panels(*mart.panels(), scratch_folder(spark, "first-mart").path)
-    for start, end in pairwise([*cutoffs, None]):
-        take_in(start, end)
+    for since, until in pairwise([*cutoffs, None]):
+        mart.take_in_loaded(*facts, since, until)
     return wage_price.with_changes(mart.read(), *first)

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.analysis import gdp_effects, price_trends, price_wage_gaps, wage_trends
+from wagebasket.concurrency import side_by_side
 from wagebasket.marts import gdp, panels
 from wagebasket.sources.readers import read_source
 from wagebasket.storage.scratch import scratch_folder
@@ -22,20 +23,24 @@ class Study:
             self._tables[name] = read_source(self._spark, self._source, name)
         return self._tables[name]
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several source tables. Checking a schema takes a Spark job, so they are opened at once."""
+        return side_by_side(self._spark, *[lambda name=name: self[name] for name in names])
+
     @property
-    def code_lists(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def code_lists(self) -> list[DataFrame]:
         """The lists of industries, categories and regions."""
-        return self["industries"], self["categories"], self["regions"]
+        return self.tables("industries", "categories", "regions")
 
     @cached_property
     def wages(self) -> DataFrame:
         """The wage panel."""
-        return panels.industry_wages(self["payroll"], self["industries"])
+        return panels.industry_wages(*self.tables("payroll", "industries"))
 
     @cached_property
     def regional(self) -> DataFrame:
         """The regional price panel."""
-        return panels.regional_prices(self["price_obs"], self["categories"], self["regions"])
+        return panels.regional_prices(*self.tables("price_obs", "categories", "regions"))
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -60,7 +65,7 @@ class Study:
     @cached_property
     def sovereign(self) -> DataFrame:
         """The yearly figures of sovereign countries."""
-        return gdp.sovereign_economies(self["economies"], self["countries"])
+        return gdp.sovereign_economies(*self.tables("economies", "countries"))
 
     @cached_property
     def gdp_mart(self) -> DataFrame:

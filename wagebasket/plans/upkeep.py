@@ -11,8 +11,8 @@ from wagebasket.sources import price_export, validation
 
 def validate_sources(spark: SparkSession, source: str) -> DataFrame:
     """Check the columns of the seven sources, and count the rows that break each rule."""
-    study = Study(spark, source)
-    return validation.validate({name: study[name] for name in validation.CHECKED_SOURCES})
+    names = validation.CHECKED_SOURCES
+    return validation.validate(dict(zip(names, Study(spark, source).tables(*names))))
 
 
 def load_price_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -57,6 +57,11 @@ def wage_vintages(spark: SparkSession, source: str) -> DataFrame:
     return audits.wage_vintages(study["payroll"], study["industries"])
 
 
+def reporting_delays(spark: SparkSession, source: str) -> DataFrame:
+    """How many days payroll reports and price observations took to arrive, per year."""
+    return audits.reporting_delays(*Study(spark, source).tables("payroll", "price_obs"))
+
+
 def economy_exclusions(spark: SparkSession, source: str) -> DataFrame:
     """Why each country's figures do or don't reach the GDP mart."""
     study = Study(spark, source)

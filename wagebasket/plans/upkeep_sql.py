@@ -146,6 +146,23 @@ SELECT *, (avg_wage - lag(avg_wage) OVER (PARTITION BY branch, payroll_year ORDE
 FROM vintages
 """
 
+REPORTING_DELAYS = """
+WITH deliveries (source, id, due, loaded_at) AS (
+    SELECT 'payroll', payroll_id, last_day(make_date(payroll_year, 3 * payroll_quarter, 1)), loaded_at
+    FROM payroll WHERE payroll_year BETWEEN 1 AND 9999 AND payroll_quarter BETWEEN 1 AND 4
+    UNION
+    SELECT 'price_obs', obs_id, date_from, loaded_at FROM price_obs WHERE date_from IS NOT NULL
+), years AS (
+    SELECT source, year(due)::INT AS year, count(*) AS n,
+           list_sort(list((loaded_at::DATE - due)::INT)) AS days
+    FROM deliveries GROUP BY ALL
+)
+SELECT source, year, n AS row_count, days[(n * 50 + 99) // 100] AS p50_days,
+       days[(n * 90 + 99) // 100] AS p90_days, days[(n * 99 + 99) // 100] AS p99_days,
+       days[n] AS max_days
+FROM years
+"""
+
 _LISTING = "SELECT 1 FROM countries AS c WHERE lower(c.country) = lower(figure.country)"
 
 ECONOMY_EXCLUSIONS = f"""

@@ -16,10 +16,14 @@ def usable_prices(price_obs: DataFrame, *required: str) -> DataFrame:
     return _positive(price_obs, "category_code", "date_from", *required)
 
 
-def usable_wages(payroll: DataFrame, *required: str, wage_type: int = WAGE_TYPE) -> DataFrame:
-    """Wage reports with a positive value, a year and all ``required`` columns."""
-    wages = payroll.where(F.col("value_type_code") == wage_type)
-    return _positive(wages, "payroll_year", *required)
+def usable_reports(payroll: DataFrame, *required: str) -> DataFrame:
+    """Reports of any type with a positive value, a year and all ``required`` columns."""
+    return _positive(payroll, "payroll_year", *required)
+
+
+def usable_wages(payroll: DataFrame, *required: str) -> DataFrame:
+    """The :func:`usable_reports` that state a wage."""
+    return usable_reports(payroll.where(F.col("value_type_code") == WAGE_TYPE), *required)
 
 
 def _positive(rows: DataFrame, *required: str) -> DataFrame:

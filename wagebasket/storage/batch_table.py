@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagebasket.storage.files import Folder
+from wagebasket.storage.tables import replace_partitions
 
 
 class BatchTable:
@@ -56,7 +57,7 @@ class BatchTable:
             return
         changes.persist()
         try:
-            parts = [part for (part,) in changes.select(self._part).distinct().collect()]
+            parts = changes.agg(F.collect_set(self._part)).first()[0]
             self.replace(batch, parts, combine(self.read(parts), changes))
         finally:
             changes.unpersist()
@@ -68,15 +69,14 @@ class BatchTable:
         version, state = self._last_commit()
         in_first_copy = [part for part, entry in state.items() if entry["copy"] == 0]
         written = Observation()
-        (
+        placed = (
             rows.to(self._schema)
             .withColumn("part", self._part)
             .hint("rebalance", "part")
             .withColumn("copy", F.col("part").isin(in_first_copy).cast("int"))
             .observe(written, F.collect_set("part").alias("parts"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(f"{self._path}/rows", mode="overwrite", partitionBy=["part", "copy"])
         )
+        replace_partitions(placed, f"{self._path}/rows", "part", "copy")
         filled = set(written.get["parts"])
         for part in filled.union(parts):
             copy = int(part in in_first_copy)

@@ -15,13 +15,12 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions that ``rows`` fall into and keep the others."""
-    if is_stored(rows.sparkSession, path):
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, mode="overwrite", partitionBy=partition_by)
-    else:
-        replace_table(rows, path, partition_by)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    if not is_stored(rows.sparkSession, path):
+        Folder(rows.sparkSession, path).add_text("_SUCCESS", "")
 
 
 def is_stored(spark: SparkSession, path: str) -> bool:

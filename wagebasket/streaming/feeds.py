@@ -9,6 +9,7 @@ from wagebasket.sources.schemas import SCHEMAS
 from wagebasket.storage.tables import is_stored, replace_table
 
 ARRIVAL_TIME = {"payroll": "loaded_at", "price_obs": "loaded_at", "payroll_revisions": "revised_at"}
+MIN_ROWS_PER_FILE = 40_000
 
 
 def watch_folder(spark: SparkSession, inbox: str, name: str, files_per_batch: int) -> DataFrame:
@@ -26,10 +27,13 @@ def replay(
     time of arrival, once, under ``work_dir``.
     """
     table = read_source(spark, location, name)
-    inbox, files = f"{location}/{name}.parquet", len(table.inputFiles())
-    if source_format(spark, location, name) != "parquet" or files < batches:
-        inbox = f"{work_dir}/inbox/{name}"
-        files = max(batches, spark.sparkContext.defaultParallelism)
-        if not is_stored(spark, inbox):
+    inbox = f"{work_dir}/inbox/{name}"
+    if not is_stored(spark, inbox):
+        if source_format(spark, location, name) == "parquet" and len(table.inputFiles()) >= batches:
+            inbox = f"{location}/{name}.parquet"
+        else:
+            per_batch = table.count() // (batches * MIN_ROWS_PER_FILE)
+            files = batches * max(1, min(per_batch, spark.sparkContext.defaultParallelism))
             replace_table(table.repartitionByRange(files, ARRIVAL_TIME[name]), inbox)
-    return watch_folder(spark, inbox, name, math.ceil(files / batches))
+    waiting = spark.read.schema(table.schema).parquet(inbox).inputFiles()
+    return watch_folder(spark, inbox, name, math.ceil(len(waiting) / batches))

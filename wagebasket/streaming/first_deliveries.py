@@ -1,38 +1,47 @@
 """Dropping repeated deliveries of an observation across the batches of a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.storage.files import Folder
+from wagebasket.storage.tables import replace_partitions
+
+SEEN_SCHEMA = "obs_id bigint, load_day date, load_year int, batch bigint"
 
 
-def first_deliveries(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The rows of ``batch`` whose ``obs_id`` no earlier batch had, each once, with a ``load_day``.
+@contextmanager
+def first_deliveries(batch: DataFrame, batch_id: int, path: str) -> Iterator[DataFrame]:
+    """Yield the rows whose ``obs_id`` no earlier batch had, each once, with their ``load_day``.
 
     A copy may come at any time, so no watermark could bound a streaming ``dropDuplicates``. But it
-    always has the ``loaded_at`` of its original. Rows are therefore remembered at ``path``, filed by
-    time of loading, and a batch is compared only with what was loaded on its own days. A batch
-    that is offered again replaces its own files and gets the same answer.
+    always has the ``loaded_at`` of its original. Ids are therefore remembered at ``path``, filed by
+    time of loading, and a batch is compared only with the ids that were loaded on its own days. A
+    batch that is offered again gets the same answer and replaces its own files.
     """
-    memory = Folder(spark, path)
     rows = batch.withColumn("load_day", F.to_date("loaded_at")).drop("loaded_at")
-    filing = {"load_year": F.year("load_day"), "batch": F.lit(batch_id).cast("long")}
-    schema = rows.withColumns(filing).schema
-
-    def remembered(folders: list[str]) -> DataFrame:
-        found = [f"{path}/{name}" for name in folders if memory.has(name)]
-        return spark.read.load(found, "parquet", schema, **({"basePath": path} if found else {}))
-
-    # Both of these are bounded by the calendar.
-    days = F.broadcast(rows.select("load_day").distinct())
-    years = [f"load_year={year}" for (year,) in days.select(filing["load_year"]).distinct().collect()]
-
-    earlier = remembered(years).where(F.col("batch") < batch_id).join(days, "load_day", "left_semi")
-    (
-        rows.dropDuplicates(["obs_id"])
-        .join(earlier, "obs_id", "left_anti")
-        .withColumns(filing)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite", partitionBy=list(filing))
-    )
-    return remembered([f"{year}/batch={batch_id}" for year in years]).drop(*filing)
+    fresh = rows.distinct()
+    seen = _seen_on_same_days(rows, batch_id, path) if batch_id else None
+    if seen is not None:
+        fresh = fresh.join(seen, "obs_id", "left_anti")
+    try:
+        yield fresh.persist()
+        filing = {"load_year": F.year("load_day"), "batch": F.lit(batch_id)}
+        replace_partitions(fresh.select("obs_id", "load_day").withColumns(filing), path, *filing)
+    finally:
+        fresh.unpersist()
+
+
+def _seen_on_same_days(rows: DataFrame, batch_id: int, path: str) -> DataFrame | None:
+    """The ids of earlier batches from the load days of ``rows``, which the calendar bounds."""
+    spark = rows.sparkSession
+    days = rows.agg(F.collect_set("load_day")).first()[0]
+    years = filter(Folder(spark, path).has, {f"load_year={day.year}" for day in days})
+    folders = [f"{path}/{year}" for year in years]
+    if not folders:
+        return None
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    seen = spark.read.schema(SEEN_SCHEMA).option("basePath", path).parquet(*folders)
+    return seen.where(f"batch < {batch_id} AND load_day IN ({listed})")

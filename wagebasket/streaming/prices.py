@@ -53,23 +53,27 @@ class QuarterlyPrices(StreamJob):
         return usable_prices(price_obs)
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(self.spark, f"{self.folder}/seen", batch, batch_id)
+        with first_deliveries(batch, batch_id, f"{self.folder}/seen") as fresh:
+            late = fresh.where(self._is_late)
+            side_by_side(
+                self.spark,
+                lambda: replace_table(late, f"{self.folder}/late/batch={batch_id}"),
+                lambda: self._count(fresh, batch_id),
+            )
+
+    def _count(self, observations: DataFrame, batch_id: int) -> None:
         on_time = F.when(~self._is_late, F.col("value"))
-        readings = fresh.select(
+        figures = observations.select(
             "category_code",
             F.trunc("date_from", "quarter").alias("quarter_start"),
             (~self._is_late).cast("long").alias("observations"),
             self._is_late.cast("long").alias("late_observations"),
             *[on_time.alias(name) for name in ("min_price", "max_price", "total")],
         )
-        side_by_side(
-            self.spark,
-            lambda: replace_table(fresh.where(self._is_late), f"{self.folder}/late/batch={batch_id}"),
-            lambda: self._quarters.merge(
-                str(batch_id),
-                _per_quarter(readings),
-                lambda stored, new: _per_quarter(stored.unionByName(new)),
-            ),
+        self._quarters.merge(
+            str(batch_id),
+            _per_quarter(figures),
+            lambda stored, new: _per_quarter(stored.unionByName(new)),
         )
 
     def result(self) -> DataFrame:
@@ -177,8 +181,8 @@ class PriceWageAlerts(StreamJob):
             years = {year + ahead for year in changed_years for ahead in (0, 1)}
             self._alerts.replace(str(batch_id), years, self._alerts_of(years))
 
-        fresh = first_deliveries(self.spark, f"{self.folder}/seen", batch, batch_id)
-        self._months.merge(str(batch_id), monthly_prices.monthly_totals(fresh), add)
+        with first_deliveries(batch, batch_id, f"{self.folder}/seen") as fresh:
+            self._months.merge(str(batch_id), monthly_prices.monthly_totals(fresh), add)
         self._months.follow("alerts", review)
 
     def result(self) -> DataFrame:
