@@ -1,15 +1,18 @@
 """Building small source tables, and comparing Spark results with expected rows."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from fractions import Fraction
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -25,6 +28,24 @@ def money(value) -> Decimal | None:
     return None if value is None else Decimal(str(value)).quantize(Decimal("0.01"))
 
 
+def round_exactly(number: Fraction, places: int) -> Decimal:
+    """Round halves away from zero."""
+    steps = math.floor(abs(number) * 10**places + Fraction(1, 2))
+    return Decimal(f"{steps if number >= 0 else -steps}e-{places}")
+
+
+def clip_slowly(values: list, sigmas: int) -> tuple[list, int]:
+    """Sigma clipping by its definition: the values that remain, and the iterations that removed any."""
+    for iterations in range(len(values)):
+        mean = sum(map(Fraction, values)) / len(values)
+        squares = [(Fraction(value) - mean) ** 2 for value in values]
+        limit = sigmas**2 * sum(squares) / len(values)
+        if max(squares) <= limit:
+            break
+        values = [value for value, square in zip(values, squares) if square <= limit]
+    return values, iterations
+
+
 def report(payroll_id, value, code="A", year=2010, quarter=1, employer=1, **other) -> dict:
     """A payroll row."""
     return {
@@ -143,3 +164,45 @@ def settings(spark: SparkSession, changes: Mapping[str, object]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def stopping_at(owner: object, step: str, surfaces_as: type[Exception] = Stopped):
+    """Crash the code in the block when it reaches the function ``step`` of ``owner``."""
+    with patch.object(owner, step, side_effect=Stopped("Stopped")):
+        with pytest.raises(surfaces_as, match="Stopped"):
+            yield
+
+
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("*.parquet"))
+
+
+def executed_operators(result: DataFrame) -> list:
+    """Run a plan and list the physical operators that did work. Reused shuffles did none."""
+
+    def walk(node) -> Iterator:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from walk(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from walk(node.plan())
+        else:
+            yield node
+            for index in range(node.children().size()):
+                yield from walk(node.children().apply(index))
+
+    result.collect()
+    return list(walk(result._jdf.queryExecution().executedPlan()))
+
+
+def file_scans(result: DataFrame) -> list:
+    return [node for node in executed_operators(result) if "Scan parquet" in node.nodeName()]
+
+
+def files_read(result: DataFrame) -> int:
+    return sum(scan.metrics().apply("numFiles").value() for scan in file_scans(result))

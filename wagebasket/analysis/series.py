@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.functions.decimals import pct_change, rounded
+from wagebasket.functions.nulls import not_null
 from wagebasket.operators.periods import align_periods
 
 SERIES_KEYS = ("panel", "entity")
@@ -19,7 +20,7 @@ def positive_series(wages: DataFrame, prices: DataFrame) -> DataFrame:
     both = series("wage", wages, "branch", "payroll_year", "avg_wage_per_branch").union(
         series("price", prices, "foodstuff", "year", "avg_price_year")
     )
-    return both.where(F.col("entity").isNotNull() & F.col("year").isNotNull() & (F.col("value") > 0))
+    return both.where(not_null("entity", "year") & (F.col("value") > 0))
 
 
 def series_growth(wages: DataFrame, prices: DataFrame) -> DataFrame:

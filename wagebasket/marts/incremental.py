@@ -41,9 +41,9 @@ class IncrementalMart:
         wages = panels.wage_totals(payroll).withColumnRenamed("payroll_year", "year")
         totals = wages.unionByName(panels.price_totals(price_obs), allowMissingColumns=True)
         self._totals.merge(
-            batch,
             totals,
             lambda stored, new: add_up(stored.unionByName(new), TOTALS_KEYS, panels.MEASURES),
+            batch,
         )
         self._totals.follow(
             "mart", lambda years: wage_price.store_years(*self.panels(years), self._marts_dir)

@@ -4,8 +4,6 @@ An original report and each of its revisions are *versions* of one ``payroll_id`
 greatest ``revised_at`` and then ``revision_id`` counts, and an original is older than any revision.
 """
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,8 +88,6 @@ class ReportTable:
         return standing.select("payroll_id", *REPORT_FIELDS, origin.alias("origin"))
 
     def _merge(self, versions: DataFrame) -> None:
-        # Taking a version in twice is harmless, so batches need no lasting names.
-        batch = uuid.uuid4().hex
         self._versions.merge(
-            batch, versions, lambda old, new: upsert(old, new, ["payroll_id"], latest_versions)
+            versions, lambda old, new: upsert(old, new, ["payroll_id"], latest_versions)
         )

@@ -14,8 +14,8 @@ from wagebasket.analysis.monthly_prices import CATEGORY, per_category_series
 from wagebasket.defaults import PRICE_YEARS
 from wagebasket.operators.periods import with_earlier
 
-# A month is taken for a typing error when it is this far, in logs, from its category's median.
-TYPO_DISTANCE = math.log(2.5)
+# A month is taken for a typing error when it is this far, in logs, from both its neighbours.
+TYPO_DISTANCE = math.log(1.5)
 
 # Larger monthly changes are cut back to this size before anything is learned from them.
 MAX_LOG_CHANGE = 0.3
@@ -44,36 +44,16 @@ def price_forecast(price_obs: DataFrame, year: int = PRICE_YEARS[1]) -> DataFram
 
 
 def _forecast(months: DataFrame, year: int) -> DataFrame:
-    category = Window.partitionBy(*CATEGORY)
-    step = F.col("step")
-    past_log = F.when(step < 0, F.log("avg_price"))
-    typical = F.percentile_approx(past_log, 0.5).over(category)
-    series = months.withColumn("step", F.col("month") - 12 * year).withColumn(
-        "log", F.when(F.abs(past_log - typical) < TYPO_DISTANCE, past_log)
-    )
-
-    change = F.col("log") - F.col("prev_log")
-    change = F.signum(change) * F.least(F.abs(change), F.lit(MAX_LOG_CHANGE))
-    changes = F.count(change).over(category)
-    wave_changes = [now - before for now, before in zip(_waves(step), _waves(step - 1))]
-    mean_square = 1 - math.cos(2 * math.pi / 12)
-    drift = F.sum(change).over(category) / (changes + DRIFT_PRIOR_MONTHS)
-    amplitudes = [
-        F.sum(change * wave).over(category) / (mean_square * (changes + WAVE_PRIOR_MONTHS))
-        for wave in wave_changes
-    ]
-    terms = F.array(*[F.coalesce(term, F.lit(0.0)) for term in (drift, *amplitudes)])
-    fitted = with_earlier(series, CATEGORY, "month", ["log"]).withColumn("terms", terms)
-
+    """``step`` counts months from January of ``year``, so the past is negative."""
+    step, log = F.col("step"), F.col("log")
+    fitted = _with_terms(_with_past_log(months.withColumn("step", F.col("month") - 12 * year)))
     pattern = sum(F.col("terms")[i] * shape for i, shape in enumerate([step, *_waves(step)]))
-    latest = F.max(F.when(F.col("log").isNotNull(), step)).over(category)
-    weight = F.when(F.col("log").isNotNull(), F.pow(LEVEL_DECAY, latest - step))
+    weight = F.when(log.isNotNull(), F.pow(LEVEL_DECAY, -step))
     actuals = F.collect_list(F.when(step >= 0, F.struct("step", "avg_price")))
     models = (
-        fitted.withColumn("weight", weight)
-        .groupBy(*CATEGORY, "terms")
+        fitted.groupBy(*CATEGORY, "terms")
         .agg(
-            (F.sum(F.col("weight") * (F.col("log") - pattern)) / F.sum("weight")).alias("level"),
+            F.try_divide(F.sum(weight * (log - pattern)), F.sum(weight)).alias("level"),
             F.max(F.when(step < 0, F.struct("step", "avg_price"))).alias("last"),
             F.map_from_entries(actuals).alias("actuals"),
         )
@@ -84,5 +64,29 @@ def _forecast(months: DataFrame, year: int) -> DataFrame:
         F.make_date(F.lit(year), step + 1, F.lit(1)).alias("month_start"),
         F.col("last.avg_price").alias("last_price"),
         F.col("actuals")[step].alias("actual_price"),
-        F.exp(F.col("level") + pattern).alias("forecast_price"),
+        F.coalesce(F.exp(F.col("level") + pattern), "last.avg_price").alias("forecast_price"),
     )
+
+
+def _with_past_log(months: DataFrame) -> DataFrame:
+    """Add the ``log`` price of past months, except those far from both of their neighbours."""
+    in_time = Window.partitionBy(*CATEGORY).orderBy("month")
+    log = F.when(F.col("step") < 0, F.log("avg_price"))
+    nearest = F.least(*[F.abs(log - shift(log).over(in_time)) for shift in (F.lag, F.lead)])
+    return months.withColumn("log", F.when(F.coalesce(nearest, F.lit(0)) < TYPO_DISTANCE, log))
+
+
+def _with_terms(months: DataFrame) -> DataFrame:
+    """Add the category's ``terms``: its monthly drift and the heights of its two waves."""
+    category, step = Window.partitionBy(*CATEGORY), F.col("step")
+    difference = F.col("log") - F.col("prev_log")
+    change = F.signum(difference) * F.least(F.abs(difference), F.lit(MAX_LOG_CHANGE))
+    changes = F.count(change).over(category)
+    drift = F.sum(change).over(category) / (changes + DRIFT_PRIOR_MONTHS)
+    wave_squares = (1 - math.cos(2 * math.pi / 12)) * (changes + WAVE_PRIOR_MONTHS)
+    heights = [
+        F.sum(change * (wave - wave_before)).over(category) / wave_squares
+        for wave, wave_before in zip(_waves(step), _waves(step - 1))
+    ]
+    terms = F.array(*[F.coalesce(term, F.lit(0.0)) for term in (drift, *heights)])
+    return with_earlier(months, CATEGORY, "month", ["log"]).withColumn("terms", terms)

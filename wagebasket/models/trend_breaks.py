@@ -77,10 +77,15 @@ def _price_path(changes: DataFrame) -> DataFrame:
     category = Window.partitionBy(*CATEGORY)
     so_far = _in_time()
     same_month = Window.partitionBy(*CATEGORY, F.month("month_start"))
-    seasonal = F.avg("change").over(same_month) - F.avg("change").over(category)
+    years, total = F.count("*").over(same_month), F.sum("change").over(same_month)
+    # Without its two extreme years, a month's usual change is not moved by a break in that month.
+    trimmed = total - F.min("change").over(same_month) - F.max("change").over(same_month)
+    usual = F.when(years > 2, trimmed / (years - 2)).otherwise(total / years)
+    seasonal = F.col("usual") - F.avg("usual").over(category)
     return (
         changes.groupBy(*CATEGORY_MONTH)
         .agg(F.avg("change").alias("change"), F.count("*").alias("outlets"))
+        .withColumn("usual", usual)
         .withColumns({"change": F.col("change") - seasonal, "history": F.count("*").over(category)})
         .where(F.col("history") >= MIN_HISTORY_MONTHS)
         .withColumns({"path": F.sum("change").over(so_far), "step": F.row_number().over(so_far)})

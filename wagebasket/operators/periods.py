@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagebasket.functions.nulls import not_null
+
 
 def with_earlier(
     panel: DataFrame,
@@ -38,8 +40,8 @@ def align_periods(
     This gives what a self-join on the shifted period would, null keys matching nothing, but reads
     the panel once.
     """
-    paired = with_earlier(panel.dropna(subset=[*keys, period]), keys, period, values, offset)
-    return paired.where(F.col(f"prev_{period}").isNotNull())
+    paired = with_earlier(panel.where(not_null(*keys, period)), keys, period, values, offset)
+    return paired.where(not_null(f"prev_{period}"))
 
 
 def join_yearly(rows: DataFrame, yearly: DataFrame, how: str = "inner") -> DataFrame:

@@ -6,6 +6,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagebasket.functions.nulls import not_null
+
 # A band spans about 0.4% of its values' size, so all 18-digit decimals fit in 22,000 bands.
 BANDS_PER_LOG_UNIT = 256
 
@@ -24,7 +26,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     band of values and then over the band totals, so no task sees a whole group.
     """
     counts = (
-        rows.dropna(subset=[*keys, value])
+        rows.where(not_null(*keys, value))
         .groupBy(*keys, value)
         .agg(F.count("*").alias("ties"))
         .withColumn("band", band_of(value))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.defaults import WAGE_TYPE
+from wagebasket.functions.nulls import not_null
 
 
 def usable_prices(price_obs: DataFrame, *required: str) -> DataFrame:
@@ -27,7 +28,4 @@ def usable_wages(payroll: DataFrame, *required: str) -> DataFrame:
 
 
 def _positive(rows: DataFrame, *required: str) -> DataFrame:
-    usable = F.col("value") > 0
-    for name in required:
-        usable &= F.col(name).isNotNull()
-    return rows.where(usable)
+    return rows.where((F.col("value") > 0) & not_null(*required))

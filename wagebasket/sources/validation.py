@@ -32,14 +32,14 @@ def validate(tables: Mapping[str, DataFrame]) -> DataFrame:
     too_long = _rows_if(F.length("name") > MAX_BRANCH_LENGTH)
     checks = [
         ("payroll", _check_facts(tables["payroll"], "payroll_year", industry)),
-        ("payroll", _check_repeats(tables["payroll"], F.col("payroll_id"))),
+        ("payroll", _check_ids(tables["payroll"], "payroll_id")),
         ("price_obs", _check_facts(tables["price_obs"], "date_from", category_and_region)),
-        ("price_obs", _check_repeats(tables["price_obs"], F.col("obs_id"))),
+        ("price_obs", _check_ids(tables["price_obs"], "obs_id")),
         ("industries", _check_names(tables["industries"], long_name=too_long)),
         ("categories", _check_names(tables["categories"])),
         ("regions", _check_names(tables["regions"])),
         ("economies", _check_economies(tables["economies"], tables["countries"])),
-        ("countries", _check_repeats(tables["countries"], F.lower("country"))),
+        ("countries", _check_countries(tables["countries"])),
     ]
     labelled = [tally.select(F.lit(source).alias("source"), "*") for source, tally in checks]
     return reduce(DataFrame.union, labelled)
@@ -83,9 +83,18 @@ def _check_facts(
     )
 
 
-def _check_repeats(table: DataFrame, key: Column) -> DataFrame:
-    groups = table.groupBy(key.alias("key")).agg(F.count("*").alias("rows"))
-    return _tally(groups, repeated=_rows_if(F.col("key").isNotNull()) - 1)
+def _check_ids(facts: DataFrame, row_id: str) -> DataFrame:
+    """Count repeats with one bit per id, so that 64 neighbouring ids are shuffled as one row."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(row_id).bitwiseAND(63).cast("int"))
+    words = facts.groupBy(F.shiftright(row_id, 6)).agg(
+        F.count("*").alias("rows"), F.bit_count(F.bit_or(bit)).alias("ids")
+    )
+    return _tally(words, repeated=F.col("rows") - F.col("ids"))
+
+
+def _check_countries(countries: DataFrame) -> DataFrame:
+    groups = countries.groupBy(F.lower("country").alias("name")).agg(F.count("*").alias("rows"))
+    return _tally(groups, repeated=_rows_if(F.col("name").isNotNull()) - 1)
 
 
 def _check_names(code_list: DataFrame, **more_rules: Column) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from wagebasket.storage.files import Folder
 from wagebasket.storage.tables import replace_partitions
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class BatchTable:
     """Rewrites only the parts that a batch touches, and survives a stop at any point.
@@ -43,29 +45,26 @@ class BatchTable:
         ]
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def merge(
-        self, batch: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, batch: str = "") -> None:
         """Replace the parts that ``changes`` touch with ``combine(their stored rows, changes)``.
 
-        ``changes`` must be what the table would hold if this batch were its only one.
+        ``changes`` must be what the table would hold if this batch were its only one. A batch
+        without a name is always taken in, which suits changes that are harmless to repeat.
         """
-        if self.has(batch):
+        if batch and self.has(batch):
             return
         if not self._last_commit()[1]:
-            self.replace(batch, [], changes)
+            self.replace(changes, batch=batch)
             return
         changes.persist()
         try:
             parts = changes.agg(F.collect_set(self._part)).first()[0]
-            self.replace(batch, parts, combine(self.read(parts), changes))
+            self.replace(combine(self.read(parts), changes), parts, batch)
         finally:
             changes.unpersist()
 
-    def replace(self, batch: str, parts: Collection[int], rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, parts: Collection[int] = (), batch: str = "") -> None:
         """Make ``rows`` the content of the parts they fall into, and empty the rest of ``parts``."""
-        if self.has(batch):
-            return
         version, state = self._last_commit()
         in_first_copy = [part for part, entry in state.items() if entry["copy"] == 0]
         written = Observation()

@@ -71,9 +71,9 @@ class QuarterlyPrices(StreamJob):
             *[on_time.alias(name) for name in ("min_price", "max_price", "total")],
         )
         self._quarters.merge(
-            str(batch_id),
             _per_quarter(figures),
             lambda stored, new: _per_quarter(stored.unionByName(new)),
+            str(batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -112,7 +112,6 @@ class LatestPrices(StreamJob):
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         self._shelves.merge(
-            str(batch_id),
             _latest_two(batch),
             lambda stored, new: upsert(stored, new, SHELF, lambda rows: _latest_two(_visits(rows))),
         )
@@ -179,10 +178,10 @@ class PriceWageAlerts(StreamJob):
 
         def review(changed_years: list[int]) -> None:
             years = {year + ahead for year in changed_years for ahead in (0, 1)}
-            self._alerts.replace(str(batch_id), years, self._alerts_of(years))
+            self._alerts.replace(self._alerts_of(years), years)
 
         with first_deliveries(batch, batch_id, f"{self.folder}/seen") as fresh:
-            self._months.merge(str(batch_id), monthly_prices.monthly_totals(fresh), add)
+            self._months.merge(monthly_prices.monthly_totals(fresh), add, str(batch_id))
         self._months.follow("alerts", review)
 
     def result(self) -> DataFrame:

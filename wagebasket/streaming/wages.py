@@ -26,8 +26,8 @@ class _WagePanelJob(StreamJob):
         self._industries = industries
         self._wages = BatchTable(spark, f"{folder}/industry_wages", WAGES_SCHEMA, F.lit(0))
 
-    def _publish(self, batch: str, totals: DataFrame) -> None:
-        self._wages.replace(batch, [0], panels.wages_from_totals(totals, self._industries))
+    def _publish(self, totals: DataFrame) -> None:
+        self._wages.replace(panels.wages_from_totals(totals, self._industries), parts=[0])
 
     def result(self) -> DataFrame:
         return self._wages.read()
@@ -46,7 +46,7 @@ class IndustryWages(_WagePanelJob):
         return panels.wage_totals(payroll)
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        self._publish(str(batch_id), batch)
+        self._publish(batch)
 
 
 class RevisedWages(_WagePanelJob):
@@ -67,15 +67,15 @@ class RevisedWages(_WagePanelJob):
         if not is_stored(self.spark, self._start_path):
             originals = revisions.original_versions(self._reports).withColumn("sign", F.lit(1))
             replace_table(_signed_totals(originals), self._start_path)
-        self._publish("start", self._totals())
+        self._publish(self._totals())
         return stream
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         originals = self._reports.join(batch.select("payroll_id").distinct(), "payroll_id")
         taken_out = revisions.original_versions(originals).withColumn("sign", F.lit(-1))
         put_in = revisions.revised_versions(batch).withColumn("sign", F.lit(1))
-        self._corrections.merge(str(batch_id), taken_out.unionByName(put_in), _latest_corrections)
-        self._publish(str(batch_id), self._totals())
+        self._corrections.merge(taken_out.unionByName(put_in), _latest_corrections)
+        self._publish(self._totals())
 
     def _totals(self) -> DataFrame:
         starting = read_table(self.spark, self._start_path, SIGNED_TOTALS_SCHEMA)
