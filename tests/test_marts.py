@@ -89,6 +89,13 @@ def test_answers_need_only_the_marts_and_are_stored_in_order(spark, awkward, tmp
     assert_matches_sql(spark.table("yearly_wage_price"), questions_sql.YEARLY_WAGE_PRICE, awkward)
 
 
+def test_a_resumed_refresh_still_compares_with_the_first_mart(spark, awkward, tmp_path):
+    with stopping_at(wage_price, "with_changes"):
+        marts.incremental_mart_refresh(spark, awkward, str(tmp_path))
+    resumed = marts.incremental_mart_refresh(spark, awkward, str(tmp_path))
+    assert_matches_sql(resumed, marts_sql.INCREMENTAL_MART_REFRESH, awkward)
+
+
 class Loads:
     """Offers batches to an incremental mart that is opened anew each time, as after a restart."""
 

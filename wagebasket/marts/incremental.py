@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagebasket.concurrency import side_by_side
 from wagebasket.marts import panels, wage_price
 from wagebasket.operators.lookups import add_up
 from wagebasket.storage.batch_table import BatchTable
+from wagebasket.storage.tables import store_once
 
 # Wage totals have an industry code and price totals have none.
 TOTALS_KEYS = ("year", "industry_branch_code", "category_code", "region_code")
@@ -46,7 +48,7 @@ class IncrementalMart:
             batch,
         )
         self._totals.follow(
-            "mart", lambda years: wage_price.store_years(*self.panels(years), self._marts_dir)
+            "mart", lambda years: wage_price.store_years(*self._panels(years), self._marts_dir)
         )
 
     def take_in_loaded(
@@ -64,7 +66,21 @@ class IncrementalMart:
         batch = f"loaded {since or ''}..{until or ''}"
         self.take_in(batch, payroll.where(loaded), price_obs.where(loaded))
 
-    def panels(self, years: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
+    def snapshot(self, name: str) -> list[DataFrame]:
+        """The wage and price panels as they were when a snapshot of this name was first taken."""
+        folder = f"{self._marts_dir}/wage_price_snapshots/{name}"
+        wages, prices = self._panels()
+        return side_by_side(
+            self._spark,
+            lambda: store_once(wages, f"{folder}/wages"),
+            lambda: store_once(prices, f"{folder}/prices"),
+        )
+
+    def read(self) -> DataFrame:
+        """The stored mart."""
+        return wage_price.read(self._spark, self._marts_dir)
+
+    def _panels(self, years: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
         """The current wage and price panels, of all years or of some."""
         totals = self._totals.read(years)
         is_wage = F.col("industry_branch_code").isNotNull()
@@ -74,7 +90,3 @@ class IncrementalMart:
             totals.where(~is_wage), self._categories, self._regions
         )
         return wages, panels.national_prices(regional)
-
-    def read(self) -> DataFrame:
-        """The stored mart."""
-        return wage_price.read(self._spark, self._marts_dir)

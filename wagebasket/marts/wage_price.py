@@ -53,7 +53,7 @@ def wage_price_mart(wages: DataFrame, prices: DataFrame) -> DataFrame:
     return _price_side(wages, prices).join(wages, same_year).select(*COLUMNS)
 
 
-def stage_panels(wages: DataFrame, prices: DataFrame, folder: str) -> list[DataFrame]:
+def _stage_panels(wages: DataFrame, prices: DataFrame, folder: str) -> list[DataFrame]:
     """Compute both panels once, into ``folder``. A branch that is too long for the mart fails."""
     checked = wages.withColumn("branch", bounded_length("branch", MAX_BRANCH_LENGTH))
     return side_by_side(
@@ -69,7 +69,7 @@ def store(wages: DataFrame, prices: DataFrame, marts_dir: str) -> None:
     The panels are finished and checked before the earlier mart is touched.
     """
     with scratch_folder(wages.sparkSession, "panels") as staging:
-        mart = wage_price_mart(*stage_panels(wages, prices, staging))
+        mart = wage_price_mart(*_stage_panels(wages, prices, staging))
         bucketed = mart.withColumn("branch_bucket", _bucket(F.col("branch")))
         replace_table(bucketed, _path(marts_dir), "branch_bucket")
 
@@ -80,7 +80,7 @@ def store_years(wages: DataFrame, prices: DataFrame, marts_dir: str) -> None:
     Files are sorted by branch bucket, so a lookup skips most of each by its statistics.
     """
     with scratch_folder(wages.sparkSession, "panels") as staging:
-        mart = wage_price_mart(*stage_panels(wages, prices, staging))
+        mart = wage_price_mart(*_stage_panels(wages, prices, staging))
         bucketed = mart.withColumn("branch_bucket", _bucket(F.col("branch")))
         ordered = bucketed.sortWithinPartitions("payroll_year", "branch_bucket")
         replace_partitions(ordered, _path(marts_dir), "payroll_year")

@@ -9,6 +9,8 @@ from wagebasket.storage.scratch import stage
 
 def food_price_clusters(seasonality: DataFrame, clusters: int = 4) -> DataFrame:
     """Cluster the categories of ``price_seasonality`` by their twelve seasonal factors."""
-    in_order = F.sort_array(F.collect_list(F.struct("month_of_year", "seasonal_factor")))
-    profiles = seasonality.groupBy("category_code").agg(in_order.seasonal_factor.alias("profile"))
+    # Rounding makes profiles equal that differ only by floating-point error.
+    factor = F.round("seasonal_factor", 12).alias("factor")
+    in_order = F.sort_array(F.collect_list(F.struct("month_of_year", factor)))
+    profiles = seasonality.groupBy("category_code").agg(in_order.factor.alias("profile"))
     return kmeans(stage(profiles), "profile", dimensions=12, k=clusters).drop("profile")

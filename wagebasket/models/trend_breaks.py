@@ -25,6 +25,9 @@ SIDE_MONTHS = 12
 # With fewer monthly changes than this, seasons can't be told from trends.
 MIN_HISTORY_MONTHS = 36
 
+# A price this far, in logs, above or below both the visit before and the visit after is a blip.
+BLIP = 0.05
+
 # A larger change, in logs, is a typing error that the running median let through.
 TYPO_CHANGE = math.log(3)
 
@@ -65,7 +68,7 @@ def _outlet_changes(readings: DataFrame) -> DataFrame:
         readings.groupBy(*shelf, "month_start")
         .agg(F.log(F.max("value")).alias("log"))
         .withColumn("month", month_number("month_start"))
-        .withColumn("regular", middle)
+        .withColumn("regular", F.when(F.abs(log - middle) < BLIP, log).otherwise(middle))
     )
     change = F.col("regular") - F.col("prev_regular")
     pairs = align_periods(regular, shelf, "month", ["regular"])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagebasket.operators.skew import per_key
+from wagebasket.operators.skew import full_width, per_key
 from wagebasket.storage.scratch import stage
 
 
@@ -53,7 +53,7 @@ def _runs(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _runs_across_blocks(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut long series into even blocks, find the runs of each and join those that meet at a cut."""
-    blocks = readings.repartitionByRange(*keys, "time", "id")
+    blocks = readings.repartitionByRange(full_width(readings.sparkSession), *keys, "time", "id")
     # The cuts come from a sample, so the pieces are stored before they are read twice.
     pieces = stage(_runs(blocks.withColumn("block", F.spark_partition_id()), [*keys, "block"]))
 

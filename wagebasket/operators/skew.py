@@ -6,7 +6,7 @@ processed, and results are the same whichever keys the sample picks.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting: a key with fewer rows than this is never treated as hot.
@@ -26,6 +26,12 @@ MAX_TASKS_PER_CORE = 16
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def full_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle needs to occupy the whole cluster."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 class KeySplit:
     """Rows split into those of hot keys and those of ordinary ones.
 
@@ -36,9 +42,8 @@ class KeySplit:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         spark = rows.sparkSession
         min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        cores = spark.sparkContext.defaultParallelism
-        most_hot_keys = int(max(partitions, cores) / HOT_SHARE)
+        partitions, cores = full_width(spark), spark.sparkContext.defaultParallelism
+        most_hot_keys = int(partitions / HOT_SHARE)
 
         key_hash = F.xxhash64(*keys)
         fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / min_rows)

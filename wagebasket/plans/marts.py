@@ -4,12 +4,10 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wagebasket.marts import gdp, refresh, wage_price
 from wagebasket.marts.incremental import IncrementalMart
 from wagebasket.plans.study import Study, target_folder
-from wagebasket.storage.scratch import scratch_folder
 
 LOOKED_UP_BRANCHES = ("Building trades", "Schools and tutoring")
 LOAD_CUTOFFS = ("2018-01-01", "2019-01-01")
@@ -78,11 +76,11 @@ def incremental_mart_refresh(
 
     Returns the final mart, each row marked with what the later loads did to it.
     """
-    study = Study(spark, source)
-    mart = IncrementalMart(spark, target_folder(spark, target), *study.code_lists)
+    study, target = Study(spark, source), target_folder(spark, target)
+    mart = IncrementalMart(spark, target, *study.code_lists)
     facts = study.tables("payroll", "price_obs")
     mart.take_in_loaded(*facts, since=None, until=cutoffs[0])
-    first = wage_price.stage_panels(*mart.panels(), scratch_folder(spark, "first-mart").path)
+    first_panels = mart.snapshot("first")
     for since, until in pairwise([*cutoffs, None]):
         mart.take_in_loaded(*facts, since, until)
-    return wage_price.with_changes(mart.read(), *first)
+    return wage_price.with_changes(mart.read(), *first_panels)

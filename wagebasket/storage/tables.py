@@ -35,6 +35,13 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def store_once(rows: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, which is made from ``rows`` unless an earlier run has finished it."""
+    if not is_stored(rows.sparkSession, path):
+        replace_table(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def replace_view(rows: DataFrame, name: str) -> DataFrame:
     """Give ``rows`` a name for SQL users of the session, and return them through that view."""
     rows.createOrReplaceTempView(name)

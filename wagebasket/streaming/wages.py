@@ -8,14 +8,10 @@ from wagebasket.marts.incremental import IncrementalMart
 from wagebasket.operators.lookups import add_up
 from wagebasket.operators.upserts import upsert
 from wagebasket.storage.batch_table import BatchTable
-from wagebasket.storage.tables import is_stored, read_table, replace_table
+from wagebasket.storage.tables import store_once
 from wagebasket.streaming.job import StreamJob
 
 WAGES_SCHEMA = "branch string, payroll_year int, reports bigint, avg_wage_per_branch decimal(18,0)"
-SIGNED_TOTALS_SCHEMA = (
-    "industry_branch_code string, payroll_year int, "
-    "total decimal(38,2), row_count bigint, value_count bigint"
-)
 
 
 class _WagePanelJob(StreamJob):
@@ -26,8 +22,8 @@ class _WagePanelJob(StreamJob):
         self._industries = industries
         self._wages = BatchTable(spark, f"{folder}/industry_wages", WAGES_SCHEMA, F.lit(0))
 
-    def _publish(self, totals: DataFrame) -> None:
-        self._wages.replace(panels.wages_from_totals(totals, self._industries), parts=[0])
+    def _publish(self, totals: DataFrame, batch: str = "") -> None:
+        self._wages.replace(panels.wages_from_totals(totals, self._industries), [0], batch)
 
     def result(self) -> DataFrame:
         return self._wages.read()
@@ -59,16 +55,12 @@ class RevisedWages(_WagePanelJob):
     def __init__(self, spark: SparkSession, folder: str, industries: DataFrame, payroll: DataFrame):
         super().__init__(spark, folder, industries)
         self._reports = panels.industry_reports(payroll)
-        self._start_path = f"{folder}/starting_totals"
+        originals = revisions.original_versions(self._reports).withColumn("sign", F.lit(1))
+        self._starting_totals = store_once(_signed_totals(originals), f"{folder}/starting_totals")
         schema = f"{revisions.VERSION_SCHEMA}, sign int"
         self._corrections = BatchTable(spark, f"{folder}/corrections", schema, revisions.id_part())
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        if not is_stored(self.spark, self._start_path):
-            originals = revisions.original_versions(self._reports).withColumn("sign", F.lit(1))
-            replace_table(_signed_totals(originals), self._start_path)
-        self._publish(self._totals())
-        return stream
+        if not self._wages.has("start"):
+            self._publish(self._starting_totals, "start")
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         originals = self._reports.join(batch.select("payroll_id").distinct(), "payroll_id")
@@ -78,8 +70,7 @@ class RevisedWages(_WagePanelJob):
         self._publish(self._totals())
 
     def _totals(self) -> DataFrame:
-        starting = read_table(self.spark, self._start_path, SIGNED_TOTALS_SCHEMA)
-        both = starting.unionByName(_signed_totals(self._corrections.read()))
+        both = self._starting_totals.unionByName(_signed_totals(self._corrections.read()))
         return (
             add_up(both, panels.WAGE_KEYS, [*panels.MEASURES, "value_count"])
             .where(F.col("row_count") > 0)
