@@ -38,7 +38,10 @@ COUNTRIES = [
     (None, "Europe", "Republic"),
 ]
 
-# Export lines that are deliberately malformed, or only just well-formed.
+# Export fields and lines that are deliberately malformed, or only just well-formed.
+BAD_VALUES = ["1.", ".5", "+1", "1.234", "1e3", "\N{ARABIC-INDIC DIGIT ONE}", "1\n", "9" * 17]
+BAD_IDS = ["-1", "1.0", "9" * 19, "\N{NO-BREAK SPACE}1"]
+BAD_DATES = ["0000-01-01", "1900-02-29", "2010-1-04", "2010-01-04T", "2010-13-01"]
 EXPORT_LINES = [
     None,
     "",
@@ -53,11 +56,11 @@ EXPORT_LINES = [
     "-0.00;1;N;0001-01-01;1",
     "9999999999999999.99;999999999999999999;N;9999-12-31;1",
     "1;1;N;1582-10-10;1",
-    *[f"{value};1;N;2010-01-04;1" for value in ("1.", ".5", "+1", "1.234", "1e3", "١", "1\n", "9" * 17)],
-    *[f"1;{code};N;2010-01-04;1" for code in ("-1", "1.0", "9" * 19, " 1")],
+    *[f"{value};1;N;2010-01-04;1" for value in BAD_VALUES],
+    *[f"1;{code};N;2010-01-04;1" for code in BAD_IDS],
+    *[f"1;1;N;{day};1" for day in BAD_DATES],
     "1;1;N;2010-01-04;1\n",
     "1;1;N;2010-01-04;1\r",
-    *[f"1;1;N;{day};1" for day in ("0000-01-01", "1900-02-29", "2010-1-04", "2010-01-04T", "2010-13-01")],
     '"1";"1";"N";"2010-01-04";"1"',
     "x;y;N;never;z",
 ]
@@ -90,7 +93,8 @@ def _with_nulls(row: dict, chance: random.Random) -> dict:
 
 
 def _with_copies(rows: list, chance: random.Random) -> list:
-    rows = rows + chance.choices(rows, k=len(rows) // 10) + [rows[len(rows) // 2]] * (len(rows) // 2)
+    half = len(rows) // 2
+    rows = rows + chance.choices(rows, k=len(rows) // 10) + [rows[half]] * half
     chance.shuffle(rows)
     return rows
 
@@ -145,13 +149,13 @@ def _prices(chance: random.Random) -> list[dict]:
 
 
 def _economies(chance: random.Random) -> list[tuple]:
-    names = ["Czech Republic", "czech republic", "Alba", "Brix", "Cora", "Dorn", "Esta", "Fen", None]
+    names = ["Czech Republic", "czech republic", "Alba", "Brix", "Cora", "Dorn", "Esta", "Fen"]
     rows = []
-    for name in names:
+    for name in [*names, None]:
         gdp = 1e12
         for year in range(1998, 2024):
             gdp *= chance.choice([0.98, 1, 1.05, 1.05, 1.08])
             for restated in chance.choice([[], [1], [1], [1], [1], [1], [1, 1], [1, 1.01], [0]]):
-                row = (name, year, money(gdp * restated + 0.5 * restated), 30.5, chance.randint(0, 3))
+                row = (name, year, money((gdp + 0.5) * restated), 30.5, chance.randint(0, 3))
                 rows.append(tuple(None if chance.random() < 0.03 else value for value in row))
     return rows

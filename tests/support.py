@@ -35,7 +35,7 @@ def round_exactly(number: Fraction, places: int) -> Decimal:
 
 
 def clip_slowly(values: list, sigmas: int) -> tuple[list, int]:
-    """Sigma clipping by its definition: the values that remain, and the iterations that removed any."""
+    """Sigma clipping by its definition: what remains, and the iterations that removed anything."""
     for iterations in range(len(values)):
         mean = sum(map(Fraction, values)) / len(values)
         squares = [(Fraction(value) - mean) ** 2 for value in values]

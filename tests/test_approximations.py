@@ -49,7 +49,8 @@ def test_median_purchasing_power(spark, source):
     wages = _sorted_values(source, "payroll_year", CLEAN_WAGES)
     result = details.approx_median_purchasing_power(spark, source)
     sql = f"SELECT *, {quotient('median_wage', 'median_price', 0)} FROM result"
-    for category, year, size, price, wage, quantity, exact in rows_of(run_sql(sql, source, result=result)):
+    checked = rows_of(run_sql(sql, source, result=result))
+    for category, year, size, price, wage, quantity, exact in checked:
         values = prices.pop((category, year))
         assert (size, quantity) == (len(values), exact)
         assert _is_near(price, values, 50) and _is_near(wage, wages[(year,)], 50)

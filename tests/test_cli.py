@@ -28,12 +28,13 @@ def test_build_then_look_up_and_query(spark, awkward, tmp_path, capsys):
     main(["lookup", marts, "building TRADES", "--rows", "1000"])
     assert "BUILDING TRADES" in capsys.readouterr().out
 
-    query = "SELECT min(payroll_year) AS first FROM wage_price_mart JOIN wage_declines USING (branch)"
+    query = "SELECT min(payroll_year) first FROM wage_price_mart JOIN wage_declines USING (branch)"
     main(["sql", marts, query, "--output", str(output), "--format", "csv"])
     assert pyarrow.csv.read_csv(next(output.glob("*.csv"))).to_pylist() == [{"first": 1999}]
 
 
 def test_refreshes_add_up_to_a_full_build(spark, awkward, tmp_path):
-    main(["refresh", awkward, str(tmp_path), "--until", "2012-06-01 12:00"])
-    main(["refresh", awkward, str(tmp_path), "--since", "2012-06-01 12:00", "--until", "2100-01-01"])
+    noon = "2012-06-01 12:00"
+    main(["refresh", awkward, str(tmp_path), "--until", noon])
+    main(["refresh", awkward, str(tmp_path), "--since", noon, "--until", "2100-01-01"])
     assert_matches_sql(wage_price.read(spark, str(tmp_path)), marts_sql.WAGE_PRICE_MART, awkward)

@@ -37,13 +37,14 @@ CODE_LISTS = {
 }
 
 
-def test_a_rebuild_leaves_no_earlier_rows_and_no_staging(spark, small, awkward, tmp_path, monkeypatch):
+def test_a_rebuild_leaves_no_old_rows_and_no_staging(spark, small, awkward, tmp_path, monkeypatch):
     shared, target = tmp_path / "shared", tmp_path / "marts"
     monkeypatch.setattr(scratch, "shared_folder", lambda _spark: str(shared))
     marts.build_marts(spark, small, str(target))
     with stopping_at(wage_price, "replace_table"):
         marts.build_marts(spark, awkward, str(target))
-    assert_matches_sql(marts.build_marts(spark, awkward, str(target)), marts_sql.BUILD_MARTS, awkward)
+    totals = marts.build_marts(spark, awkward, str(target))
+    assert_matches_sql(totals, marts_sql.BUILD_MARTS, awkward)
     assert sorted(entry.name for entry in target.iterdir()) == ["gdp", "wage_price"]
     assert not list(shared.iterdir())
 
@@ -106,11 +107,9 @@ class Loads:
     def open(self) -> IncrementalMart:
         return IncrementalMart(self.spark, str(self.marts_dir), *self.code_lists)
 
-    def tables(self, payroll=(), prices=()):
-        return source_table(self.spark, "payroll", payroll), source_table(self.spark, "price_obs", prices)
-
     def offer(self, batch: str, payroll=(), prices=()) -> list[str]:
-        self.open().take_in(batch, *self.tables(payroll, prices))
+        reports = source_table(self.spark, "payroll", payroll)
+        self.open().take_in(batch, reports, source_table(self.spark, "price_obs", prices))
         return sorted(shown(self.open().read()))
 
 

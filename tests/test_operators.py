@@ -56,6 +56,11 @@ def test_skewed_lookup_is_a_left_join_with_even_partitions(spark):
         assert max(size for _, size in rows_of(sizes)) < 30_000 / 6
 
 
+def _gini_of_all_pairs(values: list) -> float:
+    differences = sum(abs(a - b) for a in values for b in values)
+    return float(100 * differences / (2 * len(values) * sum(values)))
+
+
 def test_order_statistics(spark):
     chance = random.Random(0)
     groups = {
@@ -84,14 +89,14 @@ def test_order_statistics(spark):
                 name,
                 sorted(values)[-(-len(values) * 9 // 10) - 1],
                 statistics.median(values),
-                float(50 * sum(abs(a - b) for a in values for b in values) / len(values) / sum(values)),
+                _gini_of_all_pairs(values),
             )
             for name, values in groups.items()
         ],
     )
 
 
-@pytest.mark.parametrize("changes", [{}, EVERY_KEY_HOT | KEEP_SMALL_PARTITIONS], ids=["whole", "cut"])
+@pytest.mark.parametrize("changes", [{}, EVERY_KEY_HOT | KEEP_SMALL_PARTITIONS])
 def test_runs(spark, changes):
     chance, readings, expected = random.Random(0), [], []
     for key, change_rate in enumerate([0, 0.01, 0.3, 1]):
@@ -157,7 +162,8 @@ def test_pooled_bootstrap_agrees_with_resampling_every_row(spark):
         true_ratio, quantiles = bounds[name]
         assert (size, ratio) == (name, pytest.approx(true_ratio))
         assert quantiles[0] <= low <= quantiles[1] and quantiles[2] <= high <= quantiles[3]
-    assert_same_rows(ratio_intervals(table.repartition(3), ["name"], "unit", "new", "old"), intervals)
+    rerun = ratio_intervals(table.repartition(3), ["name"], "unit", "new", "old")
+    assert_same_rows(rerun, intervals)
 
 
 def _cluster(spark, points: np.ndarray, k: int, partitions: int = 2):

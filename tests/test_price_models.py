@@ -55,12 +55,13 @@ def test_regression_equals_least_squares(spark, source):
 def test_degenerate_fits_are_null(spark):
     years = range(2000, 2008)
     doubling = [("Steady", year, 2 ** (year - 2000)) for year in years]
-    wages = spark.createDataFrame(doubling, "branch string, payroll_year int, avg_wage_per_branch long")
+    wages = spark.createDataFrame(doubling, ["branch", "payroll_year", "avg_wage_per_branch"])
     prices = spark.createDataFrame([], "foodstuff string, year int, avg_price_year decimal(18,2)")
 
     def gdp(previous):
         rows = [(year, money(0.1 * n * n), money(previous(n))) for n, year in enumerate(years)]
-        return spark.createDataFrame(rows, "year int, gdp_pct decimal(18,2), prev_gdp_pct decimal(18,2)")
+        schema = "year int, gdp_pct decimal(18,2), prev_gdp_pct decimal(18,2)"
+        return spark.createDataFrame(rows, schema)
 
     collinear, independent = gdp(lambda n: 0.7 - 0.3 * n * n), gdp(lambda n: n)
     assert_same_rows(
@@ -182,7 +183,8 @@ def test_planted_breaks_are_found_and_nothing_else(spark):
             price = 50 * blip * math.exp(path(month) + season + markup + chance.gauss(0, 0.01))
             day = date(2008 + month // 12, month % 12 + 1, 15)
             rows.append(observation(next(ids), price, str(day), category, outlet=outlet))
-    rows += [*rows[::7], observation(-1, None), observation(-2, 5, None), observation(-3, 5, outlet=None)]
+    rows += rows[::7]
+    rows += [observation(-1, None), observation(-2, 5, None), observation(-3, 5, outlet=None)]
 
     breaks = price_trend_breaks(source_table(spark, "price_obs", rows))
     turn, step = breaks.orderBy("category_code").collect()

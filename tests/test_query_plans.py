@@ -29,8 +29,8 @@ def test_no_large_column_is_read_twice_and_no_join_pairs_all_rows(spark, small,
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, small):
-    scans = {_table_of(scan): scan.metadata() for scan in file_scans(JOBS["industry_wages"](spark, small))}
-    payroll = scans["payroll.parquet"]
+    scans = file_scans(JOBS["industry_wages"](spark, small))
+    [payroll] = [scan.metadata() for scan in scans if _table_of(scan) == "payroll.parquet"]
     assert "EqualTo(value_type_code,5958)" in payroll.apply("PushedFilters")
     columns = re.findall(r"(\w+):", payroll.apply("ReadSchema"))
     assert columns == ["value", "value_type_code", "industry_branch_code", "payroll_year"]

@@ -13,7 +13,7 @@ from wagebasket.sources.schemas import SCHEMAS, SchemaError, conform
 
 @pytest.fixture
 def observations(spark):
-    rows = [observation(1, 9.95, region='"N", or not'), observation(2, None, None, None, None, None)]
+    rows = [observation(1, 9.95, region='"N", S'), observation(2, None, None, None, None, None)]
     return source_table(spark, "price_obs", rows)
 
 
@@ -59,7 +59,8 @@ def test_a_missing_source_is_named(spark, tmp_path):
 def test_export_lines_are_sorted_out_and_loaded_once(spark, tmp_path):
     # Lines made up for the test, two of them deliberately broken.
     lines = ["value;category_code", " 12,5 ;7;n;2012-02-29;", "1;7;N;2011-02-29;1", "oops"]
-    export = source_table(spark, "price_export", [(n, "a.csv", line) for n, line in enumerate(lines)])
+    rows = [(number, "a.csv", line) for number, line in enumerate(lines)]
+    export = source_table(spark, "price_export", rows)
     path = str(tmp_path / "export")
     for offered in (export.where("line_id < 2"), export, export):
         price_export.load(offered, path)

@@ -135,7 +135,8 @@ def test_revisions_move_reports_between_groups_and_empty_them(spark, tmp_path):
     job = RevisedWages(spark, str(tmp_path / "job"), industries, payroll)
     assert sorted(shown(job.catch_up(inbox.stream))) == ["Farming 2010 2 50", "Mining 2010 1 50"]
 
-    inbox.deliver(revision(1, 1, day=9, change="delete"), revision(2, 3, 9, 70, code="B", year=2011))
+    moved = revision(2, 3, day=9, value=70, code="B", year=2011)
+    inbox.deliver(revision(1, 1, day=9, change="delete"), moved)
     inbox.deliver(revision(3, 1, day=1, value=999))
     assert sorted(shown(job.catch_up(inbox.stream))) == ["Farming 2010 1 None", "Mining 2011 1 70"]
 

@@ -23,6 +23,7 @@ from wagebasket.models.imputation import impute_missing_wages
 from wagebasket.plans import estimates
 from wagebasket.plans.details_sql import BRANCH_REPORTS, CLEAN_WAGES, EMPLOYER_PAIRS, EMPLOYER_WAGES
 from wagebasket.plans.study import Study
+from wagebasket.sources.cleaning import usable_wages
 
 
 def _with_values_scaled(table, condition: str):
@@ -81,8 +82,8 @@ def test_imputation_fills_exactly_the_unknown_values(spark, awkward):
 @pytest.mark.parametrize("employer", ["IS NULL", "IS NOT NULL"])
 def test_a_prediction_never_depends_on_its_own_value(spark, awkward, employer):
     payroll = Study(spark, awkward)["payroll"]
-    wages = "value_type_code = 5958 AND industry_branch_code = 'A' AND payroll_year > 0 AND value > 0"
-    chosen = payroll.where(f"{wages} AND employer_id {employer}").agg(F.min("payroll_id")).first()[0]
+    known = usable_wages(payroll, "industry_branch_code").where(f"employer_id {employer}")
+    chosen = known.agg(F.min("payroll_id")).first()[0]
     before, after = (
         dict(rows_of(impute_missing_wages(table).select("payroll_id", "predicted_wage")))
         for table in (payroll, _with_values_scaled(payroll, f"payroll_id = {chosen}"))

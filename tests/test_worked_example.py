@@ -48,7 +48,7 @@ def prices(spark):
         (99.00, "2006-06-01", 1, "X"),
     ]
     regional = panels.regional_prices(
-        source_table(spark, "price_obs", [observation(n, *fields) for n, fields in enumerate(seen)]),
+        source_table(spark, "price_obs", [observation(n, *row) for n, row in enumerate(seen)]),
         source_table(spark, "categories", [(1, "Milk"), (2, "Bread"), (3, "Wine")]),
         source_table(spark, "regions", [("N", "North"), ("S", "South")]),
     )
@@ -145,7 +145,8 @@ def test_declines(wages):
         "Mining 2007 -2.00",
     ]
     assert sorted(shown(wage_trends.declines_per_year(declines))) == ["2007 1", "2008 2"]
-    assert shown(wage_trends.declines_per_industry(declines)) == ["Farming 1", "Mining 1", "Retail 1"]
+    per_industry = wage_trends.declines_per_industry(declines)
+    assert shown(per_industry) == ["Farming 1", "Mining 1", "Retail 1"]
 
 
 def test_recovery(wages):

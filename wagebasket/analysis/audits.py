@@ -30,7 +30,7 @@ def economy_exclusions(
         F.bool_or(is_sovereign).alias("sovereign"),
         (F.count_if(is_sovereign & is_named("continent", continent)) > 0).alias("on_continent"),
     )
-    figures = economies.groupBy("country", F.col("gdp").isNotNull().alias("has_gdp"), "year").count()
+    figures = economies.groupBy("country", F.isnotnull("gdp").alias("has_gdp"), "year").count()
     outcome = (
         F.when(F.col("listed").isNull(), "unknown_country")
         .when(~F.col("sovereign"), "not_sovereign")
@@ -100,11 +100,12 @@ def price_mean_audit(price_obs: DataFrame, categories: DataFrame, regions: DataF
 
 
 def wage_vintages(payroll: DataFrame, industries: DataFrame) -> DataFrame:
-    """Each industry's wage for a year, as it stood at the end of every year that reports came in."""
+    """Each industry's yearly wage, as it stood at the end of every year that reports came in."""
     keys = ["branch", "payroll_year"]
     dated = payroll.where(F.col("payroll_year").isNotNull())
-    totals = panels.wage_totals(dated.withColumn("vintage_year", F.year("loaded_at")), "vintage_year")
-    arrivals = add_up(panels.with_branch(totals, industries), [*keys, "vintage_year"], panels.MEASURES)
+    vintages = dated.withColumn("vintage_year", F.year("loaded_at"))
+    totals = panels.with_branch(panels.wage_totals(vintages, "vintage_year"), industries)
+    arrivals = add_up(totals, [*keys, "vintage_year"], panels.MEASURES)
     so_far = Window.partitionBy(*keys).orderBy("vintage_year")
     reports = F.sum("row_count").over(so_far)
     return arrivals.select(

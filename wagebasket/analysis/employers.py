@@ -30,8 +30,8 @@ def employer_wages(payroll: DataFrame) -> DataFrame:
         wages = years.agg(mean("value", 0).alias("wage"))
         return with_earlier(wages, EMPLOYER, "payroll_year", ["wage"])
 
-    reports = usable_wages(payroll, *EMPLOYER)
-    return per_key(reports.select("payroll_id", *EMPLOYER, "payroll_year", "value"), EMPLOYER, yearly)
+    columns = ["payroll_id", *EMPLOYER, "payroll_year", "value"]
+    return per_key(usable_wages(payroll, *EMPLOYER).select(*columns), EMPLOYER, yearly)
 
 
 def employer_pairs(payroll: DataFrame) -> DataFrame:
@@ -68,7 +68,9 @@ def wage_growth_decomposition(payroll: DataFrame) -> DataFrame:
     )
     size, prev_size = F.col("size"), F.col("prev_size")
     change_of_mean = quotient(
-        F.col("paid") * prev_size - F.col("prev_paid") * size, size.cast("decimal(19)") * prev_size, 2
+        F.col("paid") * prev_size - F.col("prev_paid") * size,
+        size.cast("decimal(19)") * prev_size,
+        places=2,
     )
     return (
         with_earlier(years, ["industry_branch_code"], "payroll_year", ["size", "paid"])

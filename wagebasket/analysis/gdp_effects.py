@@ -17,6 +17,7 @@ from wagebasket.functions.decimals import (
 )
 from wagebasket.functions.text import is_named
 from wagebasket.marts.panels import yearly_wages
+from wagebasket.operators.broadcasts import broadcast_if_small
 from wagebasket.operators.periods import join_yearly, with_earlier
 
 
@@ -84,9 +85,14 @@ def gdp_wage_next_year(wages: DataFrame, boom_years: DataFrame) -> DataFrame:
     )
 
 
+def _price_growth_after_booms(prices: DataFrame, boom_years: DataFrame, lag: int) -> DataFrame:
+    rates = broadcast_if_small(boom_years.drop("gdp").distinct())
+    return _after_booms(price_pairs(prices), rates, lag)
+
+
 def gdp_price_same_year(prices: DataFrame, boom_years: DataFrame) -> DataFrame:
     """Each food's price growth against GDP growth in the :func:`booms`."""
-    return _after_booms(price_pairs(prices), boom_years.drop("gdp").distinct(), lag=0).select(
+    return _price_growth_after_booms(prices, boom_years, lag=0).select(
         "year",
         "foodstuff",
         F.col("price_pct").alias("price_raise_pct"),
@@ -97,7 +103,7 @@ def gdp_price_same_year(prices: DataFrame, boom_years: DataFrame) -> DataFrame:
 
 def gdp_price_next_year(prices: DataFrame, boom_years: DataFrame) -> DataFrame:
     """Each food's price growth in the year after each of the :func:`booms`, by food and year."""
-    growth = _after_booms(price_pairs(prices), boom_years.drop("gdp").distinct(), lag=1).select(
+    growth = _price_growth_after_booms(prices, boom_years, lag=1).select(
         F.col("year").alias("price_year"),
         "foodstuff",
         F.col("price_pct").alias("price_raise_pct"),

@@ -31,7 +31,7 @@ def monthly_totals(readings: DataFrame) -> DataFrame:
 
 
 def with_monthly_price(totals: DataFrame) -> DataFrame:
-    """Add the rounded ``avg_price`` and a consecutive ``month`` number to :func:`monthly_totals`."""
+    """Add the rounded ``avg_price`` and the ``month`` number to :func:`monthly_totals`."""
     return totals.withColumns(
         {"avg_price": quotient("total", "observations", 2), "month": month_number("month_start")}
     )
@@ -53,7 +53,7 @@ def with_yoy_pct(months: DataFrame) -> DataFrame:
 
 
 def monthly_price_inflation(price_obs: DataFrame) -> DataFrame:
-    """Monthly prices with their change over one and twelve months and their trailing yearly mean."""
+    """Monthly prices with their change over 1 and 12 months and their trailing yearly mean."""
 
     def inflation(months: DataFrame) -> DataFrame:
         past_year = Window.partitionBy(*CATEGORY).orderBy("month").rangeBetween(-11, 0)

@@ -11,6 +11,7 @@ from wagebasket.defaults import PRICE_SPAN
 from wagebasket.functions.decimals import mean, pct_change
 from wagebasket.operators.periods import align_periods, join_yearly
 from wagebasket.operators.ranks import ranked_values
+from wagebasket.operators.skew import skewed_lookup
 from wagebasket.storage.scratch import stage
 
 
@@ -71,7 +72,7 @@ def slowest_rising_foods(prices: DataFrame) -> DataFrame:
         )
     )
     ranks = ranked_values(foods, [], "avg_growth_pct")
-    ranked = foods.join(ranks, "avg_growth_pct").select(
+    ranked = skewed_lookup(foods, ranks, ["avg_growth_pct"]).select(
         *foods.columns, (F.col("below") + 1).alias("growth_rank")
     )
     return ranked.orderBy("growth_rank", "foodstuff")

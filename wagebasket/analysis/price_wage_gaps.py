@@ -8,6 +8,7 @@ from wagebasket.analysis.wage_trends import wage_pairs
 from wagebasket.defaults import GAP_POINTS
 from wagebasket.functions.decimals import growth_gap, pct_change, quotient
 from wagebasket.marts.panels import yearly_wages
+from wagebasket.operators.broadcasts import broadcast_if_small
 from wagebasket.operators.periods import align_periods, join_yearly
 from wagebasket.storage.scratch import stage
 
@@ -29,7 +30,7 @@ def _year_pairs(yearly: DataFrame) -> DataFrame:
 
 
 def price_wage_gap(yearly: DataFrame, threshold: int = GAP_POINTS) -> DataFrame:
-    """Food-years of :func:`yearly_wage_price` whose price outgrew the mean wage by ``threshold``."""
+    """Food-years whose price outgrew the mean wage by more than ``threshold`` points."""
     growth = _year_pairs(yearly).select(
         "foodstuff",
         "price",
@@ -57,7 +58,7 @@ def industry_price_wage_gap(
     """
     gaps = (
         price_pairs(prices)
-        .join(wage_pairs(wages), "year")
+        .join(broadcast_if_small(wage_pairs(wages)), "year")
         .select(
             "branch",
             F.col("year").alias("payroll_year"),

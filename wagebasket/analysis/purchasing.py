@@ -11,6 +11,7 @@ from wagebasket.defaults import PRICE_YEARS, STAPLES
 from wagebasket.functions.decimals import pct_change, pct_change_of_ratios, quotient
 from wagebasket.functions.text import is_named
 from wagebasket.marts.panels import yearly_wages
+from wagebasket.operators.broadcasts import broadcast_if_small
 from wagebasket.operators.periods import join_yearly, with_earlier
 
 
@@ -55,7 +56,7 @@ def industry_purchasing_power(wages: DataFrame, prices: DataFrame) -> DataFrame:
     earning = wages.where(F.col("branch").isNotNull() & (F.col(wage) > 0))
     costing = prices.where(F.col("foodstuff").isNotNull() & (F.col(price) > 0))
     both = with_earlier(costing, ["foodstuff"], "year", [price]).join(
-        with_earlier(earning, ["branch"], "payroll_year", [wage]),
+        broadcast_if_small(with_earlier(earning, ["branch"], "payroll_year", [wage])),
         F.col("year") == F.col("payroll_year"),
     )
     change = pct_change_of_ratios(new=(wage, price), old=(f"prev_{wage}", f"prev_{price}"))

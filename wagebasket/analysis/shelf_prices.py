@@ -36,7 +36,7 @@ def price_outliers(price_obs: DataFrame, factor: int = 3, min_size: int = 5) ->
         median = ranks.midpoint(F.min(middle).over(group), F.max(middle).over(group))
         return placed.withColumn("median_price", median).drop("place")
 
-    def with_median_of_hot_groups(readings: DataFrame) -> DataFrame:
+    def with_hot_median(readings: DataFrame) -> DataFrame:
         once = readings.distinct()
         medians = (
             ranks.ranked_values(once, CATEGORY_YEAR, "value")
@@ -46,7 +46,7 @@ def price_outliers(price_obs: DataFrame, factor: int = 3, min_size: int = 5) ->
         # One row per hot group, and their number is bounded by the shuffle partitions.
         return once.join(F.broadcast(medians), list(CATEGORY_YEAR))
 
-    readings = per_key(yearly_readings(price_obs), CATEGORY_YEAR, with_median, with_median_of_hot_groups)
+    readings = per_key(yearly_readings(price_obs), CATEGORY_YEAR, with_median, with_hot_median)
     high = F.col("value") > F.col("median_price") * factor
     low = F.col("value") * factor < F.col("median_price")
     return readings.where((F.col("size") >= min_size) & (high | low)).select(
@@ -72,7 +72,9 @@ def price_spells(price_obs: DataFrame) -> DataFrame:
     )
 
 
-def stratified_price_sample(price_obs: DataFrame, per_stratum: int = 20, seed: int = 0) -> DataFrame:
+def stratified_price_sample(
+    price_obs: DataFrame, per_stratum: int = 20, seed: int = 0
+) -> DataFrame:
     """A simple random sample of every category and year, with the weights that undo it.
 
     Observations are drawn in the order of a hash of their id, so a rerun draws the same ones

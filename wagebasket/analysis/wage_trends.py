@@ -23,7 +23,7 @@ def wage_pairs(wages: DataFrame, span: int = 1) -> DataFrame:
 
 
 def overall_wage_growth(wages: DataFrame, years: int = WAGE_SPAN) -> DataFrame:
-    """Growth of the rounded mean wage from each of the first ``years`` to the next one on record."""
+    """Growth of the rounded mean wage from each of the first ``years`` to the next on record."""
     earliest = yearly_wages(wages).orderBy("year").limit(years + 1)
     next_wage = F.lead("mean_wage").over(Window.orderBy("year"))
     growth = earliest.select(

@@ -62,7 +62,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="Spark master, if not set by spark-submit")
-    shared.add_argument("--output", help="write the result to this new folder instead of showing it")
+    shared.add_argument("--output", help="a new folder to write the result to")
     shared.add_argument("--format", choices=["parquet", "orc", "csv"], default="parquet")
     shared.add_argument("--rows", type=int, default=40, help="how many rows to show")
 
@@ -84,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("source", help=SOURCE_HELP)
     refresh.add_argument("marts", help=MARTS_HELP)
     refresh.add_argument("--since", help="first moment of loading; leave out for the first build")
-    refresh.add_argument("--until", required=True, help="the moment that the next refresh starts at")
+    refresh.add_argument("--until", required=True, help="moment at which the next period starts")
 
     answer = command("answer", _answer, "answer the five research questions from stored marts")
     answer.add_argument("marts", help=MARTS_HELP)

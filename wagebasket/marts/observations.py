@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.operators.lookups import names_by_code, with_name
+from wagebasket.marts.panels import with_region
+from wagebasket.operators.lookups import names_by_code
 from wagebasket.operators.skew import skewed_lookup
 from wagebasket.storage.tables import read_table, replace_table
 
@@ -23,7 +24,7 @@ def labelled_observations(
     """
     foods = names_by_code(categories, "category_code", "food")
     once = skewed_lookup(price_obs.drop("loaded_at"), foods, ["category_code"], DataFrame.distinct)
-    named = with_name(once, "region_code", regions, "region")
+    named = with_region(once, regions)
     return named.withColumn("year", F.year("date_from")).select(*COLUMNS)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.defaults import WAGE_TYPE
 from wagebasket.functions.decimals import quotient
+from wagebasket.operators.broadcasts import broadcast_if_small
 from wagebasket.operators.lookups import add_up, with_name
 
 WAGE_KEYS = ("industry_branch_code", "payroll_year")
@@ -37,7 +38,7 @@ def industry_reports(payroll: DataFrame, wage_type: int = WAGE_TYPE) -> DataFram
 
 def with_branch(rows: DataFrame, industries: DataFrame) -> DataFrame:
     """Add ``branch``, the industry's name. Unknown and unnamed codes share the null branch."""
-    return with_name(rows, "industry_branch_code", industries, "branch")
+    return with_name(rows, "industry_branch_code", broadcast_if_small(industries), "branch")
 
 
 def wage_totals(payroll: DataFrame, *also_by: str, wage_type: int = WAGE_TYPE) -> DataFrame:
@@ -78,14 +79,22 @@ def yearly_wages(wages: DataFrame) -> DataFrame:
     )
 
 
+def with_region(rows: DataFrame, regions: DataFrame) -> DataFrame:
+    """Add ``region``, the region's name; null for unknown and unnamed codes."""
+    return with_name(rows, "region_code", broadcast_if_small(regions), "region")
+
+
 def in_named_regions(rows: DataFrame, regions: DataFrame) -> DataFrame:
     """Add ``region``, the region's name, and drop the rows that have none."""
-    return with_name(rows, "region_code", regions, "region").where(F.col("region").isNotNull())
+    return with_region(rows, regions).where(F.col("region").isNotNull())
 
 
-def with_food(rows: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add ``food``, the category's name. Unknown and unnamed codes share the null food."""
-    return with_name(rows, "category_code", categories, "food")
+def with_food(totals: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add ``food``, the category's name. Unknown and unnamed codes share the null food.
+
+    The category list grows with the data, so this join may be a shuffle. No code is hot in totals.
+    """
+    return with_name(totals, "category_code", categories, "food")
 
 
 def price_totals(price_obs: DataFrame) -> DataFrame:

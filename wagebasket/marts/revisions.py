@@ -4,7 +4,7 @@ An original report and each of its revisions are *versions* of one ``payroll_id`
 greatest ``revised_at`` and then ``revision_id`` counts, and an original is older than any revision.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.operators.upserts import upsert
@@ -17,14 +17,15 @@ VERSION_SCHEMA = (
     "revised_at timestamp_ntz, revision_id bigint, deleted boolean, has_original boolean"
 )
 
-# Runs of neighbouring ids share a part, so revisions of recent reports rewrite few parts.
-IDS_PER_RUN = 2**24
+# Runs of 2**24 neighbouring ids share a part, so revisions of recent reports rewrite few parts.
+ID_RUN_BITS = 24
 ID_PARTS = 1024
 
 
-def id_part() -> Column:
-    """The part of a stored table that a report belongs to."""
-    return F.pmod(F.call_function("div", F.col("payroll_id"), F.lit(IDS_PER_RUN)), F.lit(ID_PARTS))
+def version_table(spark: SparkSession, path: str) -> BatchTable:
+    """A stored table with one version per ``payroll_id``."""
+    run = F.shiftright("payroll_id", ID_RUN_BITS)
+    return BatchTable(spark, path, VERSION_SCHEMA, F.pmod(run, F.lit(ID_PARTS)))
 
 
 def original_versions(payroll: DataFrame) -> DataFrame:
@@ -49,16 +50,21 @@ def revised_versions(revisions: DataFrame) -> DataFrame:
     return latest_versions(revisions.withColumns(flags))
 
 
-def latest_versions(versions: DataFrame, *also_by: str) -> DataFrame:
+def latest_versions(versions: DataFrame) -> DataFrame:
     """The version that counts for each id. An aggregate, so a much-revised id is no burden."""
     latest = F.max(F.struct("revised_at", "revision_id", "deleted", *REPORT_FIELDS))
     return (
-        versions.groupBy("payroll_id", *also_by)
+        versions.groupBy("payroll_id")
         .agg(latest.alias("latest"), F.bool_or("has_original").alias("has_original"))
-        .select("payroll_id", *also_by, "latest.*", "has_original")
+        .select("payroll_id", "latest.*", "has_original")
     )
 
 
+def merge_versions(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The versions that count, of two tables that each have one per id."""
+    return upsert(stored, new, ["payroll_id"], latest_versions)
+
+
 class ReportTable:
     """The stored payroll reports, one row per ``payroll_id``.
 
@@ -67,15 +73,15 @@ class ReportTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = BatchTable(spark, path, VERSION_SCHEMA, id_part())
+        self._versions = version_table(spark, path)
 
     def add_reports(self, payroll: DataFrame) -> None:
         """Take in original reports."""
-        self._merge(original_versions(payroll))
+        self._versions.merge(original_versions(payroll), merge_versions)
 
     def apply_revisions(self, revisions: DataFrame) -> None:
         """Take in updates, inserts and deletes."""
-        self._merge(revised_versions(revisions))
+        self._versions.merge(revised_versions(revisions), merge_versions)
 
     def read(self) -> DataFrame:
         """The reports that stand, with their ``origin``: original, updated or inserted."""
@@ -86,8 +92,3 @@ class ReportTable:
         )
         standing = self._versions.read().where(~F.col("deleted"))
         return standing.select("payroll_id", *REPORT_FIELDS, origin.alias("origin"))
-
-    def _merge(self, versions: DataFrame) -> None:
-        self._versions.merge(
-            versions, lambda old, new: upsert(old, new, ["payroll_id"], latest_versions)
-        )

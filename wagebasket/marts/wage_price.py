@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wagebasket.concurrency import side_by_side
 from wagebasket.defaults import MAX_BRANCH_LENGTH
 from wagebasket.functions.text import bounded_length, is_named
+from wagebasket.operators.broadcasts import broadcast_if_small
 from wagebasket.operators.periods import join_yearly
 from wagebasket.storage.scratch import scratch_folder, stage
 from wagebasket.storage.tables import read_table, replace_partitions, replace_table
@@ -47,10 +48,10 @@ def wage_price_mart(wages: DataFrame, prices: DataFrame) -> DataFrame:
     """Pair each wage with every price of its year, or with one empty price if there is none.
 
     A left join could only broadcast the prices, which grow with the data. Padding them first makes
-    it an inner join, in which Spark can broadcast the few wages instead.
+    it an inner join, which can broadcast the few wages instead.
     """
     same_year = F.col("year").eqNullSafe(F.col("payroll_year"))
-    return _price_side(wages, prices).join(wages, same_year).select(*COLUMNS)
+    return _price_side(wages, prices).join(broadcast_if_small(wages), same_year).select(*COLUMNS)
 
 
 def _stage_panels(wages: DataFrame, prices: DataFrame, folder: str) -> list[DataFrame]:
@@ -140,6 +141,6 @@ def with_changes(mart: DataFrame, old_wages: DataFrame, old_prices: DataFrame) -
     return (
         mart.alias("new")
         .join(had_price, same_price_row, "left")
-        .join(had_wage, same_wage_row, "left")
+        .join(broadcast_if_small(had_wage), same_wage_row, "left")
         .select("new.*", change.alias("change"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.analysis.employers import EMPLOYER
 from wagebasket.functions.decimals import mean, pct_change
+from wagebasket.operators.broadcasts import broadcast_if_small
 from wagebasket.operators.periods import with_earlier
 from wagebasket.operators.skew import per_key
 from wagebasket.sources.cleaning import usable_wages
@@ -104,7 +105,8 @@ def _with_industry_signals(cases: DataFrame) -> DataFrame:
         ((cuts + PRIOR_CUTS) / (pairs + PRIOR_PAIRS)).alias("industry_cut_rate"),
     )
     premium = F.tanh(F.col("log_wage") - F.col("industry_log_wage"))
-    return cases.join(stage(industries), keys).withColumn("pay_premium", premium)
+    with_industry = cases.join(broadcast_if_small(stage(industries)), keys)
+    return with_industry.withColumn("pay_premium", premium)
 
 
 def _fit(training: DataFrame) -> Column:

@@ -42,7 +42,7 @@ def gdp_growth_regression(
     now, before, growth = (F.col(name).cast("double") for name in (*REGRESSORS, "growth"))
     shared = F.covar_pop(now, before)
     with_now, with_before = F.covar_pop(growth, now), F.covar_pop(growth, before)
-    determinant = F.when(F.bool_or("off_line"), F.var_pop(now) * F.var_pop(before) - shared * shared)
+    determinant = F.when(F.bool_or("off_line"), F.var_pop(now) * F.var_pop(before) - shared**2)
     same_year = F.try_divide(with_now * F.var_pop(before) - with_before * shared, determinant)
     prev_year = F.try_divide(with_before * F.var_pop(now) - with_now * shared, determinant)
     intercept = F.avg(growth) - same_year * F.avg(now) - prev_year * F.avg(before)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.analysis.employers import EMPLOYER
 from wagebasket.marts.panels import industry_reports
+from wagebasket.operators.broadcasts import broadcast_if_small
 from wagebasket.operators.skew import skewed_lookup
 from wagebasket.storage.scratch import stage
 
@@ -27,7 +28,7 @@ EMPLOYER_YEAR = (*EMPLOYER, "payroll_year")
 # A value this far from the going rate is a typing error, and says nothing about its employer.
 TYPO_DISTANCE = round(math.log(5) * LOG_UNITS)
 
-# An industry or quarter moves the going rate as if it had this many more reports at the year's mean.
+# An industry or quarter counts as having this many more reports, all at the year's mean.
 RATE_PRIOR_REPORTS = 5
 
 # Extra weights of an employer's reports: those of the same year, within a year, and of any year.
@@ -52,7 +53,7 @@ def impute_missing_wages(payroll: DataFrame) -> DataFrame:
     )
     rates = stage(_going_rates(reports))
     premium = F.col("log") - F.col("rate")
-    rated = reports.join(rates.select(*RATE_KEYS, "rate"), list(RATE_KEYS)).withColumn(
+    rated = reports.join(broadcast_if_small(rates), list(RATE_KEYS)).withColumn(
         "premium", F.when(F.abs(premium) < TYPO_DISTANCE, premium)
     )
     informed = skewed_lookup(rated, _employer_premiums(rated), EMPLOYER_YEAR)
@@ -73,7 +74,7 @@ def impute_missing_wages(payroll: DataFrame) -> DataFrame:
 
 
 def _mean_without(own: str, total: Column, weights: Column, own_weight: int = 1) -> Column:
-    """A weighted mean with the row's ``own`` part, if it has one, taken out; null if none is left."""
+    """A weighted mean without the row's ``own`` part, if it has one; null if nothing is left."""
     weight = F.when(F.col(own).isNotNull(), own_weight).otherwise(0)
     return F.try_divide(total - weight * F.coalesce(own, F.lit(0)), weights - weight)
 

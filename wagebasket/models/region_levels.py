@@ -14,7 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EQUATIONS_SCHEMA = "year int, region string, other string, weight double, excess double, foods bigint"
+EQUATIONS_SCHEMA = (
+    "year int, region string, other string, weight double, excess double, foods bigint"
+)
 LEVELS_SCHEMA = "year int, region string, foods bigint, price_level double"
 
 

@@ -42,8 +42,8 @@ def price_trend_breaks(
 
     ``trend_before_pct`` and ``trend_after_pct`` are yearly rates, and ``level_shift_pct`` is the
     step between the two trends. The rates must differ, or the step reach, ``min_change_pct``.
-    ``score`` is the F statistic of the break; ``min_score`` is high because shelf prices are sticky,
-    so their scatter is far from independent. ``outlets`` is the mean number behind each month.
+    ``score`` is the break's F statistic; ``min_score`` is high because shelf prices are sticky, so
+    their scatter is far from independent. ``outlets`` is the mean number behind each month.
     """
 
     def find(readings: DataFrame) -> DataFrame:
@@ -100,7 +100,8 @@ def _line(first: int, points: int) -> tuple[Column, Column, Column]:
 
     Returns its slope, its height half a step before the current one, and its squared error.
     """
-    total, products, squares = (_between(name, first, points) for name in ("path", "moment", "square"))
+    sums = ("path", "moment", "square")
+    total, products, squares = (_between(name, first, points) for name in sums)
     centre = first + (points - 1) / 2
     step_squares = points * (points**2 - 1) / 12
     slope = (products - total * (F.col("step") + centre)) / step_squares
@@ -124,8 +125,10 @@ def _in_time() -> WindowSpec:
 def _local_breaks(paths: DataFrame) -> DataFrame:
     """The months at which two lines gain more over one than anywhere else within most of a year."""
     side, path = SIDE_MONTHS, F.col("path")
-    terms = {"path": path, "moment": path * F.col("step"), "square": path * path, "outlets": "outlets"}
-    sums = paths.withColumns({name: F.sum(term).over(_in_time()) for name, term in terms.items()})
+    terms = paths.withColumns({"moment": path * F.col("step"), "square": path * path})
+    sums = terms.withColumns(
+        {name: F.sum(name).over(_in_time()) for name in ("path", "moment", "square", "outlets")}
+    )
 
     old_slope, old_height, old_error = _line(-side, side)
     new_slope, new_height, new_error = _line(0, side)

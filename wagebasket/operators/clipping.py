@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagebasket.operators.broadcasts import broadcast_if_small
 from wagebasket.operators.ranks import band_of
 from wagebasket.storage.scratch import stage
 
@@ -32,10 +33,10 @@ class Cell(NamedTuple):
 
 
 def sigma_clipped(rows: DataFrame, keys: Sequence[str], value: str, sigmas: int = 3) -> DataFrame:
-    """Remove values over ``sigmas`` population standard deviations from the mean until none is left.
+    """Keep removing values over ``sigmas`` population standard deviations from the group's mean.
 
     ``value`` is a non-null two-place decimal. Returns ``keys``, the group's ``size``, the number
-    and sum of what remains (``kept``, ``kept_total``) and the ``iterations`` that removed something.
+    and sum of what remains (``kept``, ``kept_total``) and the ``iterations`` that removed any.
     """
 
     def judge(group: pa.Table) -> pa.Table:
@@ -80,7 +81,8 @@ def _split(cut: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
     place = F.struct(*keys, "band").alias("place")
     ranges = cut.select(place, F.col("low").alias("start"), F.col("high").alias("end"))
     value, start, end = F.col("value"), F.col("start"), F.col("end")
-    inside = values.select("*", place).join(ranges, "place").where(value.between(start, end))
+    in_band = values.select("*", place).join(broadcast_if_small(ranges), "place")
+    inside = in_band.where(value.between(start, end))
     return _cells(inside, keys, start, F.floor((value - start) * SPLIT_INTO / (end - start)))
 
 

@@ -45,7 +45,7 @@ def _squared_distance(point: str, centre: Column) -> Column:
 
 
 def _nearest(point: str, centres: np.ndarray) -> Column:
-    distances = F.transform(F.lit(centres.tolist()), lambda centre: _squared_distance(point, centre))
+    distances = F.transform(F.lit(centres.tolist()), lambda each: _squared_distance(point, each))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -68,7 +68,9 @@ def _lloyd_step(
     return np.array(means), sum(moves) / sum(sizes)
 
 
-def _weighted_sample(points: DataFrame, dimensions: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _weighted_sample(
+    points: DataFrame, dimensions: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     """A priority sample of the distinct points, and how many points each one stands for."""
     variance = sum(F.var_pop(F.get("point", axis)) for axis in range(dimensions))
     middle, spread = points.agg(_mean_point(dimensions), variance).first()

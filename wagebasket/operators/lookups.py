@@ -12,10 +12,7 @@ def names_by_code(code_list: DataFrame, code: str, name: str) -> DataFrame:
 
 
 def with_name(rows: DataFrame, code: str, code_list: DataFrame, name: str) -> DataFrame:
-    """Add the listed name of column ``code`` as ``name``; null for a code that is not listed.
-
-    There is no hint: Spark broadcasts the list if it measures it as small, and shuffles otherwise.
-    """
+    """Add the listed name of column ``code`` as ``name``; null for a code that is not listed."""
     return rows.join(names_by_code(code_list, code, name), code, "left")
 
 

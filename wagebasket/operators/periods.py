@@ -16,7 +16,7 @@ def with_earlier(
     offset: int = 1,
     prefix: str = "prev_",
 ) -> DataFrame:
-    """Add ``period`` and ``values`` of the row exactly ``offset`` periods earlier, under ``prefix``.
+    """Add ``period`` and ``values`` of the row exactly ``offset`` periods earlier, prefixed.
 
     They are null where that row is missing: a gap is never bridged. ``panel`` must have one row
     per key and period, so a window never holds more rows than there are periods.

@@ -51,9 +51,10 @@ class KeySplit:
         largest = sample.rollup("key").count().orderBy(F.desc("count")).take(most_hot_keys + 1)
         sizes = {key: count / fraction for key, count in largest}
         total = sizes.pop(None, 0)
+        hot_size = max(min_rows, total / most_hot_keys)
 
         self._rows, self._keys = rows, keys
-        self.hot = [key for key, size in sizes.items() if size >= max(min_rows, total / most_hot_keys)]
+        self.hot = [key for key, size in sizes.items() if size >= hot_size]
         self.is_hot = key_hash.isin(self.hot)
         tasks = min(int(total / ROWS_PER_TASK), MAX_TASKS_PER_CORE * cores)
         self.cache_sized_tasks = tasks if tasks > partitions else None

@@ -16,7 +16,8 @@ WITH quarters AS (
     FROM {BRANCH_REPORTS} WHERE payroll_quarter BETWEEN 1 AND 4 GROUP BY ALL
 ), near AS (
     SELECT q.*, n.wage AS near_wage,
-           abs(4 * (n.payroll_year - q.payroll_year) + n.payroll_quarter - q.payroll_quarter) AS apart
+           abs(4 * (n.payroll_year - q.payroll_year) + n.payroll_quarter - q.payroll_quarter)
+               AS apart
     FROM quarters AS q JOIN quarters AS n ON n.branch IS NOT DISTINCT FROM q.branch WHERE apart <= 2
 ), trends AS (
     SELECT branch, payroll_year, payroll_quarter, wage,

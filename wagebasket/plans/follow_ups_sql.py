@@ -169,7 +169,8 @@ FROM (
     SELECT country, cur_year, {quotient("gdp", "population_cur_y", 2)} AS gdp_per_capita, gini
     FROM ({GDP_GROWTH}) WHERE gdp > 0 AND population_cur_y > 0
     QUALIFY row_number() OVER (
-        PARTITION BY country, cur_year ORDER BY gdp DESC, population_cur_y DESC, gini DESC NULLS LAST
+        PARTITION BY country, cur_year
+        ORDER BY gdp DESC, population_cur_y DESC, gini DESC NULLS LAST
     ) = 1
 )
 """

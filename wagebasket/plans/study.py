@@ -24,7 +24,7 @@ class Study:
         return self._tables[name]
 
     def tables(self, *names: str) -> list[DataFrame]:
-        """Several source tables. Checking a schema takes a Spark job, so they are opened at once."""
+        """Several source tables, opened side by side because checking a schema takes a job."""
         return side_by_side(self._spark, *[lambda name=name: self[name] for name in names])
 
     @property

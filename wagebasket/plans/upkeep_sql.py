@@ -148,7 +148,8 @@ FROM vintages
 
 REPORTING_DELAYS = """
 WITH deliveries (source, id, due, loaded_at) AS (
-    SELECT 'payroll', payroll_id, last_day(make_date(payroll_year, 3 * payroll_quarter, 1)), loaded_at
+    SELECT 'payroll', payroll_id,
+           last_day(make_date(payroll_year, 3 * payroll_quarter, 1)), loaded_at
     FROM payroll WHERE payroll_year BETWEEN 1 AND 9999 AND payroll_quarter BETWEEN 1 AND 4
     UNION
     SELECT 'price_obs', obs_id, date_from, loaded_at FROM price_obs WHERE date_from IS NOT NULL
@@ -177,7 +178,8 @@ FROM (
         WHEN NOT EXISTS ({_LISTING} AND {IS_SOVEREIGN} AND lower(continent) = 'europe')
             THEN 'not_europe'
         WHEN NOT EXISTS (
-            SELECT 1 FROM sovereign AS s WHERE s.country = figure.country AND s.year + 1 = figure.year
+            SELECT 1 FROM sovereign AS s
+            WHERE s.country = figure.country AND s.year + 1 = figure.year
         ) THEN 'no_previous_year'
         ELSE 'in_mart' END AS outcome
     FROM economies AS figure

@@ -1,7 +1,7 @@
 """Loading raw price export lines: ``value;category_code;region_code;date_from;outlet_id``.
 
 Every line is stored once, in the folder of its outcome: ``loaded`` is the typed table,
-``quarantined`` keeps the text of lines that can't be read, and ``skipped`` notes headers and blanks.
+``quarantined`` keeps the text of unreadable lines, and ``skipped`` notes headers and blanks.
 """
 
 from pyspark.sql import DataFrame, SparkSession

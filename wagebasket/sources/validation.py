@@ -85,7 +85,7 @@ def _check_facts(
 
 def _check_ids(facts: DataFrame, row_id: str) -> DataFrame:
     """Count repeats with one bit per id, so that 64 neighbouring ids are shuffled as one row."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(row_id).bitwiseAND(63).cast("int"))
+    bit = F.expr(f"shiftleft(1L, int({row_id} & 63))")
     words = facts.groupBy(F.shiftright(row_id, 6)).agg(
         F.count("*").alias("rows"), F.bit_count(F.bit_or(bit)).alias("ids")
     )

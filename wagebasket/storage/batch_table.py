@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagebasket.storage.files import Folder
+from wagebasket.storage.scratch import cached
 from wagebasket.storage.tables import replace_partitions
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -35,6 +36,10 @@ class BatchTable:
         """Whether the batch has been taken in."""
         return self._commits.last_match(f"*@{quote(batch, safe='')}.json") is not None
 
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that ``rows`` fall into."""
+        return rows.agg(F.collect_set(self._part)).first()[0]
+
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all parts or of some."""
         _, state = self._last_commit()
@@ -56,15 +61,12 @@ class BatchTable:
         if not self._last_commit()[1]:
             self.replace(changes, batch=batch)
             return
-        changes.persist()
-        try:
-            parts = changes.agg(F.collect_set(self._part)).first()[0]
+        with cached(changes):
+            parts = self.parts_of(changes)
             self.replace(combine(self.read(parts), changes), parts, batch)
-        finally:
-            changes.unpersist()
 
     def replace(self, rows: DataFrame, parts: Collection[int] = (), batch: str = "") -> None:
-        """Make ``rows`` the content of the parts they fall into, and empty the rest of ``parts``."""
+        """Make ``rows`` the content of the parts they fall into, and empty other ``parts``."""
         version, state = self._last_commit()
         in_first_copy = [part for part, entry in state.items() if entry["copy"] == 0]
         written = Observation()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.storage.files import Folder
+from wagebasket.storage.scratch import cached
 from wagebasket.storage.tables import replace_partitions
 
 SEEN_SCHEMA = "obs_id bigint, load_day date, load_year int, batch bigint"
@@ -26,12 +27,11 @@ def first_deliveries(batch: DataFrame, batch_id: int, path: str) -> Iterator[Dat
     seen = _seen_on_same_days(rows, batch_id, path) if batch_id else None
     if seen is not None:
         fresh = fresh.join(seen, "obs_id", "left_anti")
-    try:
-        yield fresh.persist()
+    with cached(fresh):
+        yield fresh
         filing = {"load_year": F.year("load_day"), "batch": F.lit(batch_id)}
-        replace_partitions(fresh.select("obs_id", "load_day").withColumns(filing), path, *filing)
-    finally:
-        fresh.unpersist()
+        ids = fresh.select("obs_id", "load_day").withColumns(filing)
+        replace_partitions(ids.hint("rebalance", "load_year"), path, *filing)
 
 
 def _seen_on_same_days(rows: DataFrame, batch_id: int, path: str) -> DataFrame | None:

@@ -31,7 +31,7 @@ class StreamJob(ABC):
         """The stored result."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Work through what has arrived and stop, or keep looking ``every`` so long ("5 minutes")."""
+        """Work through what has arrived and stop, or go on ``every`` so often ("5 minutes")."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)

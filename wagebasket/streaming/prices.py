@@ -11,6 +11,7 @@ from wagebasket.defaults import GAP_POINTS
 from wagebasket.functions.decimals import growth_gap, pct_change, quotient
 from wagebasket.operators.lookups import add_up
 from wagebasket.operators.periods import join_yearly
+from wagebasket.operators.skew import per_key
 from wagebasket.operators.upserts import upsert
 from wagebasket.sources.cleaning import usable_prices
 from wagebasket.storage.batch_table import BatchTable
@@ -112,7 +113,7 @@ class LatestPrices(StreamJob):
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         self._shelves.merge(
-            _latest_two(batch),
+            per_key(batch, SHELF, _latest_two),
             lambda stored, new: upsert(stored, new, SHELF, lambda rows: _latest_two(_visits(rows))),
         )
 

@@ -6,30 +6,18 @@ from pyspark.sql import functions as F
 from wagebasket.marts import panels, revisions
 from wagebasket.marts.incremental import IncrementalMart
 from wagebasket.operators.lookups import add_up
-from wagebasket.operators.upserts import upsert
 from wagebasket.storage.batch_table import BatchTable
-from wagebasket.storage.tables import store_once
+from wagebasket.storage.scratch import cached
 from wagebasket.streaming.job import StreamJob
 
 WAGES_SCHEMA = "branch string, payroll_year int, reports bigint, avg_wage_per_branch decimal(18,0)"
+REVISED_WAGES_SCHEMA = (
+    "branch string, payroll_year int, row_count bigint, avg_wage_per_branch decimal(18,0), "
+    "total decimal(38,2), value_count bigint"
+)
 
 
-class _WagePanelJob(StreamJob):
-    """A job whose result is the wage panel, which is small enough to replace whole."""
-
-    def __init__(self, spark: SparkSession, folder: str, industries: DataFrame):
-        super().__init__(spark, folder)
-        self._industries = industries
-        self._wages = BatchTable(spark, f"{folder}/industry_wages", WAGES_SCHEMA, F.lit(0))
-
-    def _publish(self, totals: DataFrame, batch: str = "") -> None:
-        self._wages.replace(panels.wages_from_totals(totals, self._industries), [0], batch)
-
-    def result(self) -> DataFrame:
-        return self._wages.read()
-
-
-class IndustryWages(_WagePanelJob):
+class IndustryWages(StreamJob):
     """The wage panel, from a stream of payroll reports.
 
     No report is too late, so there is no watermark. The state still stays small: one sum and one
@@ -38,63 +26,78 @@ class IndustryWages(_WagePanelJob):
 
     output_mode = "complete"
 
+    def __init__(self, spark: SparkSession, folder: str, industries: DataFrame):
+        super().__init__(spark, folder)
+        self._industries = industries
+        self._wages = BatchTable(spark, f"{folder}/wages", WAGES_SCHEMA, F.lit(0))
+
     def prepare(self, payroll: DataFrame) -> DataFrame:
         return panels.wage_totals(payroll)
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        self._publish(batch)
+        self._wages.replace(panels.wages_from_totals(batch, self._industries))
+
+    def result(self) -> DataFrame:
+        return self._wages.read()
 
 
-class RevisedWages(_WagePanelJob):
-    """The wage panel of a fixed ``payroll`` table, corrected by a stream of revisions.
+class RevisedWages(StreamJob):
+    """The wage panel of ``payroll`` as it was at the first start, kept right as revisions arrive.
 
-    Payroll is added up once. For each revised report the job then keeps a correction of two rows:
-    the original with ``sign`` -1, and the latest revision with ``sign`` +1.
+    A batch looks up how its reports stood, takes those versions out of the totals and puts in the
+    ones that count now. Originals and revisions are stored apart, so originals are never rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str, industries: DataFrame, payroll: DataFrame):
-        super().__init__(spark, folder, industries)
-        self._reports = panels.industry_reports(payroll)
-        originals = revisions.original_versions(self._reports).withColumn("sign", F.lit(1))
-        self._starting_totals = store_once(_signed_totals(originals), f"{folder}/starting_totals")
-        schema = f"{revisions.VERSION_SCHEMA}, sign int"
-        self._corrections = BatchTable(spark, f"{folder}/corrections", schema, revisions.id_part())
-        if not self._wages.has("start"):
-            self._publish(self._starting_totals, "start")
+        super().__init__(spark, folder)
+        self._industries = industries
+        self._originals = revisions.version_table(spark, f"{folder}/originals")
+        self._revisions = revisions.version_table(spark, f"{folder}/revisions")
+        self._wages = BatchTable(spark, f"{folder}/wages", REVISED_WAGES_SCHEMA, F.lit(0))
 
-    def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        originals = self._reports.join(batch.select("payroll_id").distinct(), "payroll_id")
-        taken_out = revisions.original_versions(originals).withColumn("sign", F.lit(-1))
-        put_in = revisions.revised_versions(batch).withColumn("sign", F.lit(1))
-        self._corrections.merge(taken_out.unionByName(put_in), _latest_corrections)
-        self._publish(self._totals())
-
-    def _totals(self) -> DataFrame:
-        both = self._starting_totals.unionByName(_signed_totals(self._corrections.read()))
-        return (
-            add_up(both, panels.WAGE_KEYS, [*panels.MEASURES, "value_count"])
-            .where(F.col("row_count") > 0)
-            .withColumn("total", F.when(F.col("value_count") > 0, F.col("total")))
-        )
+        originals = revisions.original_versions(panels.industry_reports(payroll))
+        self._originals.merge(originals, revisions.merge_versions, "start")
+        self._count(self._originals.read().withColumn("sign", F.lit(1)), "start")
 
+    def take_in(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(revisions.revised_versions(batch)) as arrived:
+            parts = self._revisions.parts_of(arrived)
+            stored = self._originals.read(parts).union(self._revisions.read(parts))
+            before = revisions.latest_versions(stored.join(arrived, "payroll_id", "left_semi"))
+            after = revisions.latest_versions(before.unionByName(arrived))
+            changes = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
+            # The totals go first: once the revisions are stored, what they replaced is gone.
+            self._count(changes, str(batch_id))
+            self._revisions.merge(arrived, revisions.merge_versions)
 
-def _latest_corrections(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    keys = ["payroll_id", "sign"]
-    return upsert(stored, changes, keys, lambda rows: revisions.latest_versions(rows, "sign"))
+    def result(self) -> DataFrame:
+        wages = self._wages.read().withColumnRenamed("row_count", "reports")
+        return wages.drop("total", "value_count")
+
+    def _count(self, versions: DataFrame, batch: str) -> None:
+        """Add the versions with ``sign`` 1 to the totals and take out those with -1."""
+        sign, value = F.col("sign"), F.col("value")
+        by_code = (
+            panels.industry_reports(versions.where(~F.col("deleted")))
+            .groupBy(*panels.WAGE_KEYS)
+            .agg(
+                F.sum(sign * value).alias("total"),
+                F.sum(sign).alias("row_count"),
+                F.sum(F.when(value.isNotNull(), sign)).alias("value_count"),
+            )
+        )
+        self._wages.merge(
+            _per_branch(panels.with_branch(by_code, self._industries)),
+            lambda stored, new: _per_branch(stored.unionByName(new)).where(F.col("row_count") > 0),
+            batch,
+        )
 
 
-def _signed_totals(versions: DataFrame) -> DataFrame:
-    """Totals that can be taken back. ``value_count`` tells a sum of zero from no values at all."""
-    sign, value = F.col("sign"), F.col("value")
-    return (
-        panels.industry_reports(versions.where(~F.col("deleted")))
-        .groupBy(*panels.WAGE_KEYS)
-        .agg(
-            F.sum(sign * value).cast("decimal(38,2)").alias("total"),
-            F.sum(sign).alias("row_count"),
-            F.sum(F.when(value.isNotNull(), sign)).alias("value_count"),
-        )
-    )
+def _per_branch(totals: DataFrame) -> DataFrame:
+    """``value_count`` tells a total of zero from one whose values were all taken out again."""
+    summed = add_up(totals, ["branch", "payroll_year"], [*panels.MEASURES, "value_count"])
+    wage = F.when(F.col("value_count") > 0, panels.row_mean("payroll_year", 0))
+    return summed.withColumn("avg_wage_per_branch", wage)
 
 
 class WagePriceMart(StreamJob):
