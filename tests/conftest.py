@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -42,3 +43,18 @@ def awkward(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def run_ahead(request):
+    """Do the Spark work of a test's selected cases side by side, and give each case its future.
+
+    Jobs on tiny tables spend their time planning, on one core each.
+    """
+
+    def run(test, work):
+        cases = [item for item in request.session.items if item.function is test]
+        with ThreadPoolExecutor(6) as pool:
+            return {case: pool.submit(work, **case.callspec.params) for case in cases}
+
+    return run

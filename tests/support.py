@@ -113,10 +113,12 @@ def run_sql(sql: str, source: str, **results: DataFrame) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
 def shown(result: DataFrame, *columns: str) -> list[str]:
@@ -142,9 +144,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence])
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, source: str) -> None:
     """Same column names, types and rows as the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(sql, source)
+    actual, expected = _as_arrow(result), run_sql(sql, source)
     got, wanted = ([(f.name, str(f.type)) for f in table.schema] for table in (actual, expected))
     assert got == wanted, (got, wanted)
     assert_same_rows(actual, rows_of(expected))

@@ -15,9 +15,17 @@ def _table_of(scan) -> str:
     return scan.relation().location().rootPaths().head().getName()
 
 
+@pytest.fixture(scope="module")
+def plans(spark, small, run_ahead):
+    return run_ahead(
+        test_final_plan_reads_no_large_column_twice_and_has_no_slow_operator,
+        lambda name: executed_operators(JOBS[name](spark, small)),
+    )
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if not stores_tables(name)])
-def test_no_large_column_is_read_twice_and_no_join_pairs_all_rows(spark, small, name):
-    operators = executed_operators(JOBS[name](spark, small))
+def test_final_plan_reads_no_large_column_twice_and_has_no_slow_operator(request, plans, name):
+    operators = plans[request.node].result()
     assert not FORBIDDEN_OPERATORS & {node.nodeName() for node in operators}
     read = [
         (_table_of(node), column)

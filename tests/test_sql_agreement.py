@@ -5,6 +5,7 @@ from importlib import import_module
 import pytest
 
 from tests.support import EVERY_KEY_HOT, assert_matches_sql, settings
+from wagebasket.operators import broadcasts
 from wagebasket.plans.catalog import JOBS
 
 SQL = {
@@ -13,6 +14,8 @@ SQL = {
     if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 
+TABLES = ["small", "awkward", "empty"]
+
 SPLIT_BY_KEY = [
     "employer_wage_cuts",
     "labelled_price_observations",
@@ -22,16 +25,26 @@ SPLIT_BY_KEY = [
     "price_outliers",
     "price_seasonality",
     "price_spells",
+    "slowest_rising_foods",
     "staff_weighted_wages",
     "wage_growth_decomposition",
 ]
 
 
-@pytest.mark.parametrize("tables", ["small", "awkward"])
+@pytest.fixture(scope="module")
+def results(spark, request, run_ahead):
+    sources = {tables: request.getfixturevalue(tables) for tables in TABLES}
+
+    def run_with_views_of_its_own(name, tables):
+        return JOBS[name](spark.newSession(), sources[tables]).toArrow()
+
+    return run_ahead(test_job_agrees_with_sql, run_with_views_of_its_own)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_job_agrees_with_sql(spark, request, name, tables):
-    source = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, source), SQL[name], source)
+@pytest.mark.parametrize("tables", TABLES)
+def test_job_agrees_with_sql(request, results, name, tables):
+    assert_matches_sql(results[request.node].result(), SQL[name], request.getfixturevalue(tables))
 
 
 @pytest.mark.parametrize("name", SPLIT_BY_KEY)
@@ -40,10 +53,13 @@ def test_hot_keys_give_the_same_rows(spark, awkward, name):
         assert_matches_sql(JOBS[name](spark, awkward), SQL[name], awkward)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_sources(spark, empty, name):
-    result = JOBS[name](spark, empty)
-    if name in SQL:
-        assert_matches_sql(result, SQL[name], empty)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", ["wage_price_mart", "industry_price_wage_gap"])
+def test_tables_too_large_to_broadcast_give_the_same_rows(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_matches_sql(JOBS[name](spark, awkward), SQL[name], awkward)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in SQL])
+def test_a_job_without_sql_gives_no_rows_for_empty_sources(spark, empty, name):
+    assert JOBS[name](spark, empty).collect() == []
