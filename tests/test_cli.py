@@ -34,7 +34,6 @@ def test_build_then_look_up_and_query(spark, awkward, tmp_path, capsys):
 
 
 def test_refreshes_add_up_to_a_full_build(spark, awkward, tmp_path):
-    noon = "2012-06-01 12:00"
-    main(["refresh", awkward, str(tmp_path), "--until", noon])
-    main(["refresh", awkward, str(tmp_path), "--since", noon, "--until", "2100-01-01"])
+    for until in ("2012-06-01 12:00", "2011-01-01", "2100-01-01"):
+        main(["refresh", awkward, str(tmp_path), until])
     assert_matches_sql(wage_price.read(spark, str(tmp_path)), marts_sql.WAGE_PRICE_MART, awkward)

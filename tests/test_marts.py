@@ -61,6 +61,13 @@ def test_a_long_branch_fails_before_the_stored_mart_is_touched(spark, tmp_path):
         marts.incremental_mart_refresh(spark, bad)
 
 
+def test_batches_are_not_mixed_into_a_fully_rebuilt_mart(spark, tmp_path):
+    source = write_sources(tmp_path / "source", payroll=[report(1, 100)], **CODE_LISTS)
+    marts.wage_price_mart(spark, source, str(tmp_path))
+    with pytest.raises(ValueError, match="fully rebuilt"):
+        marts.incremental_mart_refresh(spark, source, str(tmp_path))
+
+
 def test_a_lookup_reads_only_the_buckets_of_its_branches(spark, small, tmp_path):
     found = marts.branch_lookup(spark, small, str(tmp_path))
     assert 0 < files_read(found) <= len(data_files(tmp_path)) / 4

@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,7 +42,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     study = Study(spark, args.source)
     mart = IncrementalMart(spark, args.marts, *study.code_lists)
-    mart.take_in_loaded(*study.tables("payroll", "price_obs"), args.since, args.until)
+    mart.advance(*study.tables("payroll", "price_obs"), args.until)
     return mart.read()
 
 
@@ -80,11 +81,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("source", help=SOURCE_HELP)
     run.add_argument("--target", help="folder for the tables that the job stores")
 
-    refresh = command("refresh", _refresh, "merge one period's loads into the wage and price mart")
+    refresh = command("refresh", _refresh, "merge newly loaded rows into the wage and price mart")
     refresh.add_argument("source", help=SOURCE_HELP)
     refresh.add_argument("marts", help=MARTS_HELP)
-    refresh.add_argument("--since", help="first moment of loading; leave out for the first build")
-    refresh.add_argument("--until", required=True, help="moment at which the next period starts")
+    refresh.add_argument("until", type=datetime.fromisoformat, help="take rows loaded before this")
 
     answer = command("answer", _answer, "answer the five research questions from stored marts")
     answer.add_argument("marts", help=MARTS_HELP)

@@ -1,5 +1,7 @@
 """Keeping the wage and price mart up to date without rereading the sources."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ TOTALS_SCHEMA = (
     "year int, industry_branch_code string, category_code bigint, region_code string, "
     "total decimal(38,2), row_count bigint"
 )
+ADVANCE_PREFIX = "loaded before "
 
 
 class IncrementalMart:
@@ -33,6 +36,8 @@ class IncrementalMart:
         categories: DataFrame,
         regions: DataFrame,
     ):
+        if wage_price.is_stored_whole(spark, marts_dir):
+            raise ValueError(f"{marts_dir} holds a fully rebuilt mart, which can't take in batches")
         self._spark, self._marts_dir = spark, marts_dir
         self._industries, self._categories, self._regions = industries, categories, regions
         by_year = F.coalesce("year", F.lit(0))
@@ -41,30 +46,25 @@ class IncrementalMart:
     def take_in(self, batch: str, payroll: DataFrame, price_obs: DataFrame) -> None:
         """Add a batch of new rows. A batch name that was seen before is not counted again."""
         wages = panels.wage_totals(payroll).withColumnRenamed("payroll_year", "year")
-        totals = wages.unionByName(panels.price_totals(price_obs), allowMissingColumns=True)
         self._totals.merge(
-            totals,
+            wages.unionByName(panels.price_totals(price_obs), allowMissingColumns=True),
             lambda stored, new: add_up(stored.unionByName(new), TOTALS_KEYS, panels.MEASURES),
             batch,
         )
-        self._totals.follow(
-            "mart", lambda years: wage_price.store_years(*self._panels(years), self._marts_dir)
-        )
+        self._totals.follow("mart", self._rebuild)
 
-    def take_in_loaded(
-        self, payroll: DataFrame, price_obs: DataFrame, since: str | None, until: str | None
-    ) -> None:
-        """Add the rows of whole tables that were loaded from ``since`` to just before ``until``.
+    def advance(self, payroll: DataFrame, price_obs: DataFrame, until: datetime) -> None:
+        """Add the rows of whole tables that were loaded since the last advance, before ``until``.
 
-        Either end may be open. The period names the batch, so periods must not overlap.
+        Choose a moment up to which loading is complete. One that was reached before adds nothing.
         """
-        loaded = F.lit(True)
-        if since:
-            loaded &= F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz")
-        if until:
-            loaded &= F.col("loaded_at") < F.lit(until).cast("timestamp_ntz")
-        batch = f"loaded {since or ''}..{until or ''}"
-        self.take_in(batch, payroll.where(loaded), price_obs.where(loaded))
+        reached = self._totals.last_batch(ADVANCE_PREFIX)
+        since = datetime.fromisoformat(reached) if reached else datetime.min
+        until = max(since, until)
+        start, end = (F.lit(moment.isoformat()).cast("timestamp_ntz") for moment in (since, until))
+        is_new = (F.col("loaded_at") >= start) & (F.col("loaded_at") < end)
+        batch = ADVANCE_PREFIX + until.isoformat()
+        self.take_in(batch, payroll.where(is_new), price_obs.where(is_new))
 
     def snapshot(self, name: str) -> list[DataFrame]:
         """The wage and price panels as they were when a snapshot of this name was first taken."""
@@ -80,6 +80,9 @@ class IncrementalMart:
         """The stored mart."""
         return wage_price.read(self._spark, self._marts_dir)
 
+    def _rebuild(self, years: list[int]) -> None:
+        wage_price.store_years(*self._panels(years), self._marts_dir)
+
     def _panels(self, years: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
         """The current wage and price panels, of all years or of some."""
         totals = self._totals.read(years)

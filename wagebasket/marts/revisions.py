@@ -9,23 +9,19 @@ from pyspark.sql import functions as F
 
 from wagebasket.operators.upserts import upsert
 from wagebasket.sources.schemas import REPORT_FIELDS
-from wagebasket.storage.batch_table import BatchTable
+from wagebasket.storage.batch_table import BatchTable, by_id_runs
 
 VERSION_SCHEMA = (
     "payroll_id bigint, value decimal(18,2), value_type_code int, industry_branch_code string, "
     "payroll_year int, payroll_quarter int, employer_id bigint, "
     "revised_at timestamp_ntz, revision_id bigint, deleted boolean, has_original boolean"
 )
-
-# Runs of 2**24 neighbouring ids share a part, so revisions of recent reports rewrite few parts.
-ID_RUN_BITS = 24
-ID_PARTS = 1024
+REPORTS_PER_RUN = 10_000_000
 
 
 def version_table(spark: SparkSession, path: str) -> BatchTable:
     """A stored table with one version per ``payroll_id``."""
-    run = F.shiftright("payroll_id", ID_RUN_BITS)
-    return BatchTable(spark, path, VERSION_SCHEMA, F.pmod(run, F.lit(ID_PARTS)))
+    return BatchTable(spark, path, VERSION_SCHEMA, by_id_runs("payroll_id", REPORTS_PER_RUN))
 
 
 def original_versions(payroll: DataFrame) -> DataFrame:

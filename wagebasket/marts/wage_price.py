@@ -14,6 +14,7 @@ from wagebasket.defaults import MAX_BRANCH_LENGTH
 from wagebasket.functions.text import bounded_length, is_named
 from wagebasket.operators.broadcasts import broadcast_if_small
 from wagebasket.operators.periods import join_yearly
+from wagebasket.storage.files import Folder
 from wagebasket.storage.scratch import scratch_folder, stage
 from wagebasket.storage.tables import read_table, replace_partitions, replace_table
 
@@ -87,6 +88,11 @@ def store_years(wages: DataFrame, prices: DataFrame, marts_dir: str) -> None:
         replace_partitions(ordered, _path(marts_dir), "payroll_year")
 
 
+def is_stored_whole(spark: SparkSession, marts_dir: str) -> bool:
+    """Whether the folder holds a mart from :func:`store` and not from :func:`store_years`."""
+    return Folder(spark, _path(marts_dir)).last_match("branch_bucket=*") is not None
+
+
 def read(spark: SparkSession, marts_dir: str) -> DataFrame:
     """The stored mart."""
     return read_table(spark, _path(marts_dir), STORED_SCHEMA).select(*COLUMNS)

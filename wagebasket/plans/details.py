@@ -59,16 +59,16 @@ def stratified_price_sample(spark: SparkSession, source: str) -> DataFrame:
 def approx_wage_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Approximate low, median and high wages per industry and year."""
     study = Study(spark, source)
-    return sketches.approx_wage_quantiles(study["payroll"], study["industries"])
+    return sketches.approx_wage_quantiles(*study.tables("payroll", "industries"))
 
 
 def approx_median_purchasing_power(spark: SparkSession, source: str) -> DataFrame:
     """What a typical wage buys of each category, from approximate medians."""
     study = Study(spark, source)
-    return sketches.approx_median_purchasing_power(study["price_obs"], study["payroll"])
+    return sketches.approx_median_purchasing_power(*study.tables("price_obs", "payroll"))
 
 
 def approx_outlet_coverage(spark: SparkSession, source: str) -> DataFrame:
     """About how many outlets and categories are observed per region and year, with totals."""
     study = Study(spark, source)
-    return sketches.approx_outlet_coverage(study["price_obs"], study["regions"])
+    return sketches.approx_outlet_coverage(*study.tables("price_obs", "regions"))

@@ -19,13 +19,13 @@ from wagebasket.plans.study import Study
 def trimmed_industry_wages(spark: SparkSession, source: str) -> DataFrame:
     """Industry wages after extreme reports are removed, again and again until none is left."""
     study = Study(spark, source)
-    return wage_levels.trimmed_industry_wages(study["payroll"], study["industries"])
+    return wage_levels.trimmed_industry_wages(*study.tables("payroll", "industries"))
 
 
 def seasonally_adjusted_wages(spark: SparkSession, source: str) -> DataFrame:
     """Quarterly industry wages without their regular seasonal pattern."""
     study = Study(spark, source)
-    return wage_levels.seasonally_adjusted_wages(study["payroll"], study["industries"])
+    return wage_levels.seasonally_adjusted_wages(*study.tables("payroll", "industries"))
 
 
 def wage_growth_intervals(spark: SparkSession, source: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that build the panels and the two marts."""
 
 from collections.abc import Sequence
-from itertools import pairwise
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from wagebasket.marts.incremental import IncrementalMart
 from wagebasket.plans.study import Study, target_folder
 
 LOOKED_UP_BRANCHES = ("Building trades", "Schools and tutoring")
-LOAD_CUTOFFS = ("2018-01-01", "2019-01-01")
+LOAD_CUTOFFS = (datetime(2018, 1, 1), datetime(2019, 1, 1), datetime.max)
 
 
 def industry_wages(spark: SparkSession, source: str) -> DataFrame:
@@ -70,7 +70,7 @@ def incremental_mart_refresh(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    cutoffs: Sequence[str] = LOAD_CUTOFFS,
+    cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
 ) -> DataFrame:
     """Build the mart from the rows loaded before the first cutoff, then merge the later loads.
 
@@ -79,8 +79,8 @@ def incremental_mart_refresh(
     study, target = Study(spark, source), target_folder(spark, target)
     mart = IncrementalMart(spark, target, *study.code_lists)
     facts = study.tables("payroll", "price_obs")
-    mart.take_in_loaded(*facts, since=None, until=cutoffs[0])
+    mart.advance(*facts, until=cutoffs[0])
     first_panels = mart.snapshot("first")
-    for since, until in pairwise([*cutoffs, None]):
-        mart.take_in_loaded(*facts, since, until)
+    for cutoff in cutoffs[1:]:
+        mart.advance(*facts, until=cutoff)
     return wage_price.with_changes(mart.read(), *first_panels)

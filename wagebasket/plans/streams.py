@@ -5,6 +5,7 @@ Each needs a ``target`` of its own. Run on the same target again, it resumes whe
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagebasket.concurrency import side_by_side
 from wagebasket.plans.study import Study, target_folder
 from wagebasket.streaming.feeds import replay
 from wagebasket.streaming.prices import LatestPrices, PriceWageAlerts, QuarterlyPrices
@@ -23,7 +24,11 @@ def stream_wage_price_mart(
 ) -> DataFrame:
     """Keep the wage and price mart current as reports and observations arrive."""
     study, target = Study(spark, source), target_folder(spark, target)
-    streams = [replay(spark, source, name, target) for name in ("payroll", "price_obs")]
+    streams = side_by_side(
+        spark,
+        lambda: replay(spark, source, "payroll", target),
+        lambda: replay(spark, source, "price_obs", target),
+    )
     return WagePriceMart(spark, target, *study.code_lists).catch_up(*streams)
 
 

@@ -28,7 +28,7 @@ def labelled_price_observations(
     """Store each price observation once, with its food and region names, and read them back."""
     study = Study(spark, source)
     path = f"{target_folder(spark, target)}/price_observations"
-    tables = study["price_obs"], study["categories"], study["regions"]
+    tables = study.tables("price_obs", "categories", "regions")
     observations.store(observations.labelled_observations(*tables), path)
     return observations.read(spark, path)
 
@@ -47,14 +47,13 @@ def merge_payroll_revisions(
 def wage_revision_impact(spark: SparkSession, source: str) -> DataFrame:
     """How the revisions move each industry's wage, and which trends they overturn."""
     study = Study(spark, source)
-    revisions = study["payroll_revisions"]
-    return audits.wage_revision_impact(study["payroll"], revisions, study["industries"])
+    return audits.wage_revision_impact(*study.tables("payroll", "payroll_revisions", "industries"))
 
 
 def wage_vintages(spark: SparkSession, source: str) -> DataFrame:
     """Each industry's wage as it was known at the end of each year in which reports arrived."""
     study = Study(spark, source)
-    return audits.wage_vintages(study["payroll"], study["industries"])
+    return audits.wage_vintages(*study.tables("payroll", "industries"))
 
 
 def reporting_delays(spark: SparkSession, source: str) -> DataFrame:
@@ -65,7 +64,7 @@ def reporting_delays(spark: SparkSession, source: str) -> DataFrame:
 def economy_exclusions(spark: SparkSession, source: str) -> DataFrame:
     """Why each country's figures do or don't reach the GDP mart."""
     study = Study(spark, source)
-    return audits.economy_exclusions(study["economies"], study["countries"])
+    return audits.economy_exclusions(*study.tables("economies", "countries"))
 
 
 def panel_gaps(spark: SparkSession, source: str) -> DataFrame:
@@ -77,4 +76,4 @@ def panel_gaps(spark: SparkSession, source: str) -> DataFrame:
 def price_mean_audit(spark: SparkSession, source: str) -> DataFrame:
     """How much data stands behind each national price, and how far dirty rows bias it."""
     study = Study(spark, source)
-    return audits.price_mean_audit(study["price_obs"], study["categories"], study["regions"])
+    return audits.price_mean_audit(*study.tables("price_obs", "categories", "regions"))

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Collection
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,14 @@ from wagebasket.storage.tables import replace_partitions
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Stored tables must be rebuilt when this changes.
+ID_PARTS = 1024
+
+
+def by_id_runs(column: str, run_length: int) -> Column:
+    """Parts in which neighbouring ids lie together, so that a batch of them touches few parts."""
+    return F.expr(f"pmod({column} DIV {run_length}, {ID_PARTS})")
+
 
 class BatchTable:
     """Rewrites only the parts that a batch touches, and survives a stop at any point.
@@ -23,7 +31,7 @@ class BatchTable:
     a time, and a DataFrame from :meth:`read` stays valid for one further batch.
 
     ``part`` is a non-null integer expression over the table's columns with a bounded number of
-    values, such as a year or a hash bucket.
+    values, such as a year or :func:`by_id_runs`. It must stay the same for the table's life.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, part: Column):
@@ -36,6 +44,11 @@ class BatchTable:
         """Whether the batch has been taken in."""
         return self._commits.last_match(f"*@{quote(batch, safe='')}.json") is not None
 
+    def last_batch(self, prefix: str) -> str | None:
+        """The rest of the name of the latest batch whose name starts with ``prefix``."""
+        commit = self._commits.last_match(f"*@{quote(prefix, safe='')}*.json")
+        return commit and unquote(commit.split("@")[1].removesuffix(".json")).removeprefix(prefix)
+
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that ``rows`` fall into."""
         return rows.agg(F.collect_set(self._part)).first()[0]

@@ -15,29 +15,28 @@ SEEN_SCHEMA = "obs_id bigint, load_day date, load_year int, batch bigint"
 
 @contextmanager
 def first_deliveries(batch: DataFrame, batch_id: int, path: str) -> Iterator[DataFrame]:
-    """Yield the rows whose ``obs_id`` no earlier batch had, each once, with their ``load_day``.
+    """Yield the rows whose ``obs_id`` no earlier batch had, each once.
 
     A copy may come at any time, so no watermark could bound a streaming ``dropDuplicates``. But it
     always has the ``loaded_at`` of its original. Ids are therefore remembered at ``path``, filed by
     time of loading, and a batch is compared only with the ids that were loaded on its own days. A
     batch that is offered again gets the same answer and replaces its own files.
     """
-    rows = batch.withColumn("load_day", F.to_date("loaded_at")).drop("loaded_at")
-    fresh = rows.distinct()
-    seen = _seen_on_same_days(rows, batch_id, path) if batch_id else None
+    fresh = batch.distinct()
+    seen = _seen_on_same_days(batch, batch_id, path) if batch_id else None
     if seen is not None:
         fresh = fresh.join(seen, "obs_id", "left_anti")
     with cached(fresh):
         yield fresh
         filing = {"load_year": F.year("load_day"), "batch": F.lit(batch_id)}
-        ids = fresh.select("obs_id", "load_day").withColumns(filing)
+        ids = fresh.select("obs_id", F.to_date("loaded_at").alias("load_day")).withColumns(filing)
         replace_partitions(ids.hint("rebalance", "load_year"), path, *filing)
 
 
 def _seen_on_same_days(rows: DataFrame, batch_id: int, path: str) -> DataFrame | None:
     """The ids of earlier batches from the load days of ``rows``, which the calendar bounds."""
     spark = rows.sparkSession
-    days = rows.agg(F.collect_set("load_day")).first()[0]
+    days = rows.agg(F.collect_set(F.to_date("loaded_at"))).first()[0]
     years = filter(Folder(spark, path).has, {f"load_year={day.year}" for day in days})
     folders = [f"{path}/{year}" for year in years]
     if not folders:

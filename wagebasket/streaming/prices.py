@@ -14,13 +14,14 @@ from wagebasket.operators.periods import join_yearly
 from wagebasket.operators.skew import per_key
 from wagebasket.operators.upserts import upsert
 from wagebasket.sources.cleaning import usable_prices
-from wagebasket.storage.batch_table import BatchTable
+from wagebasket.storage.batch_table import BatchTable, by_id_runs
 from wagebasket.storage.scratch import stage
 from wagebasket.storage.tables import replace_table
 from wagebasket.streaming.first_deliveries import first_deliveries
 from wagebasket.streaming.job import StreamJob
 
 LATE_AFTER_DAYS = 90
+OUTLETS_PER_RUN = 20_000
 
 QUARTER_KEYS = ("category_code", "quarter_start")
 QUARTERS_SCHEMA = (
@@ -46,7 +47,7 @@ class QuarterlyPrices(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, late_after_days: int = LATE_AFTER_DAYS):
         super().__init__(spark, folder)
-        self._is_late = F.datediff("load_day", "date_from") > late_after_days
+        self._is_late = F.datediff("loaded_at", "date_from") > late_after_days
         by_year = F.year("quarter_start")
         self._quarters = BatchTable(spark, f"{folder}/quarters", QUARTERS_SCHEMA, by_year)
 
@@ -103,9 +104,9 @@ class LatestPrices(StreamJob):
     repeat of an older one is not among them, so no ids need to be remembered.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, outlet_buckets: int = 8):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        by_outlet = F.pmod(F.hash("outlet_id"), F.lit(outlet_buckets))
+        by_outlet = by_id_runs("outlet_id", OUTLETS_PER_RUN)
         self._shelves = BatchTable(spark, f"{folder}/shelves", SHELVES_SCHEMA, by_outlet)
 
     def prepare(self, price_obs: DataFrame) -> DataFrame:
@@ -177,13 +178,13 @@ class PriceWageAlerts(StreamJob):
             both = stored.unionByName(new)
             return add_up(both, monthly_prices.CATEGORY_MONTH, ["observations", "total"])
 
-        def review(changed_years: list[int]) -> None:
+        def update_alerts(changed_years: list[int]) -> None:
             years = {year + ahead for year in changed_years for ahead in (0, 1)}
             self._alerts.replace(self._alerts_of(years), years)
 
         with first_deliveries(batch, batch_id, f"{self.folder}/seen") as fresh:
             self._months.merge(monthly_prices.monthly_totals(fresh), add, str(batch_id))
-        self._months.follow("alerts", review)
+        self._months.follow("alerts", update_alerts)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
