@@ -154,9 +154,9 @@ WITH visits AS (
     ) AS changed
     FROM {CLEAN_PRICES} WHERE outlet_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (changed) OVER (
+    SELECT *, sum(changed::INT) OVER (
         PARTITION BY outlet_id, category_code ORDER BY date_from, obs_id
-    ) AS spell_no
+    )::BIGINT AS spell_no
     FROM visits
 ), spells AS (
     SELECT outlet_id, category_code, spell_no, min(date_from) AS first_date,
