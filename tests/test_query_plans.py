@@ -1,6 +1,7 @@
 """Properties of the executed plans that decide whether a job scales."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -15,6 +16,16 @@ def _table_of(scan) -> str:
     return scan.relation().location().rootPaths().head().getName()
 
 
+def _most_reads_of_a_large_column(operators: list) -> int:
+    reads = Counter(
+        (_table_of(node), column)
+        for node in operators
+        if "Scan parquet" in node.nodeName() and _table_of(node) in LARGE_TABLES
+        for column in node.requiredSchema().fieldNames()
+    )
+    return max(reads.values(), default=0)
+
+
 @pytest.fixture(scope="module")
 def plans(spark, small, run_ahead):
     return run_ahead(
@@ -27,13 +38,7 @@ def plans(spark, small, run_ahead):
 def test_final_plan_reads_no_large_column_twice_and_has_no_slow_operator(request, plans, name):
     operators = plans[request.node].result()
     assert not FORBIDDEN_OPERATORS & {node.nodeName() for node in operators}
-    read = [
-        (_table_of(node), column)
-        for node in operators
-        if "Scan parquet" in node.nodeName() and _table_of(node) in LARGE_TABLES
-        for column in node.requiredSchema().fieldNames()
-    ]
-    assert sorted(read) == sorted(set(read))
+    assert _most_reads_of_a_large_column(operators) <= 1
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, small):
@@ -44,6 +49,20 @@ def test_filters_and_column_choices_reach_the_scan(spark, small):
     assert columns == ["value", "value_type_code", "industry_branch_code", "payroll_year"]
 
 
+@pytest.mark.parametrize(
+    "name", ["price_outliers", "stratified_price_sample", "employer_wage_cuts"]
+)
+def test_hot_keys_cost_at_most_one_more_scan(spark, awkward, name):
+    with settings(spark, EVERY_KEY_HOT):
+        assert _most_reads_of_a_large_column(executed_operators(JOBS[name](spark, awkward))) <= 2
+
+
+@pytest.mark.parametrize("name", ["monthly_price_inflation", "price_spells", "price_trend_breaks"])
+def test_ordinary_keys_are_shuffled_once(spark, awkward, name):
+    operators = executed_operators(JOBS[name](spark, awkward))
+    assert [node.nodeName() for node in operators].count("Exchange") == 1
+
+
 def test_a_hot_stratum_is_cut_down_before_it_is_brought_together(spark, awkward):
     with settings(spark, EVERY_KEY_HOT):
         operators = executed_operators(JOBS["stratified_price_sample"](spark, awkward))

@@ -16,6 +16,10 @@ VERSION_SCHEMA = (
     "payroll_year int, payroll_quarter int, employer_id bigint, "
     "revised_at timestamp_ntz, revision_id bigint, deleted boolean, has_original boolean"
 )
+
+# What a version states. Versions compare by these, in this order.
+VERSION_FIELDS = ("revised_at", "revision_id", "deleted", *REPORT_FIELDS)
+
 REPORTS_PER_RUN = 10_000_000
 
 
@@ -48,7 +52,7 @@ def revised_versions(revisions: DataFrame) -> DataFrame:
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """The version that counts for each id. An aggregate, so a much-revised id is no burden."""
-    latest = F.max(F.struct("revised_at", "revision_id", "deleted", *REPORT_FIELDS))
+    latest = F.max(F.struct(*VERSION_FIELDS))
     return (
         versions.groupBy("payroll_id")
         .agg(latest.alias("latest"), F.bool_or("has_original").alias("has_original"))
@@ -56,6 +60,19 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def version_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Per id in ``new``: the version that counted so far, ``sign`` -1, and its successor, 1."""
+    version = F.struct(*VERSION_FIELDS)
+    known = stored.join(new, "payroll_id", "left_semi").withColumn("before", version)
+    latest = (
+        known.unionByName(new, allowMissingColumns=True)
+        .groupBy("payroll_id")
+        .agg(F.max("before").alias("before"), F.max(version).alias("after"))
+    )
+    signed = F.stack(F.lit(2), F.lit(-1), "before", F.lit(1), "after").alias("sign", "version")
+    return latest.select(signed).where(F.col("version").isNotNull()).select("sign", "version.*")
+
+
 def merge_versions(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The versions that count, of two tables that each have one per id."""
     return upsert(stored, new, ["payroll_id"], latest_versions)

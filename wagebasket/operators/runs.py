@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from wagebasket.operators.skew import full_width, per_key
 from wagebasket.storage.scratch import stage
 
+# Blocks are hashed to partitions, which only come out even if each gets several.
+BLOCKS_PER_PARTITION = 8
+
 
 def equal_value_runs(
     readings: DataFrame, keys: Sequence[str], time: str, row_id: str, value: str
@@ -53,7 +56,8 @@ def _runs(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _runs_across_blocks(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut long series into even blocks, find the runs of each and join those that meet at a cut."""
-    blocks = readings.repartitionByRange(full_width(readings.sparkSession), *keys, "time", "id")
+    block_count = BLOCKS_PER_PARTITION * full_width(readings.sparkSession)
+    blocks = readings.repartitionByRange(block_count, *keys, "time", "id")
     # The cuts come from a sample, so the pieces are stored before they are read twice.
     pieces = stage(_runs(blocks.withColumn("block", F.spark_partition_id()), [*keys, "block"]))
 
@@ -75,7 +79,7 @@ def _runs_across_blocks(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.when(~continues, F.col("value_before")).alias("value_before"),
         )
     )
-    # There is at most one cut per hot key and one per shuffle partition.
+    # There is at most one cut per hot key and one per block.
     return (
         pieces.join(F.broadcast(cuts), [*keys, "block"])
         .groupBy(*keys, (F.col("runs_before") + F.col("run_no")).alias("run_no"))

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wagebasket.storage.files import Folder
 
 
-def replace_table(rows: DataFrame, path: str, *partition_by: str) -> None:
+def replace_table(rows: DataFrame, path: str, *partition_by: str, **options: object) -> None:
     """Store ``rows`` in place of everything at ``path``, whatever the session's overwrite mode."""
     (
-        rows.write.option("partitionOverwriteMode", "static")
+        rows.write.options(**options)
+        .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .partitionBy(*partition_by)
         .parquet(path, mode="overwrite")

@@ -23,8 +23,8 @@ def replay(
 ) -> DataFrame:
     """A whole source table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    A Parquet table of enough files is streamed where it lies. Any other is first cut into files by
-    time of arrival, once, under ``work_dir``.
+    A Parquet table of enough files is streamed where it lies. Any other is first cut into files,
+    roughly in order of arrival, under ``work_dir``; rows added to it afterwards are not replayed.
     """
     table = read_source(spark, location, name)
     inbox = f"{work_dir}/inbox/{name}"
@@ -32,8 +32,13 @@ def replay(
         if source_format(spark, location, name) == "parquet" and len(table.inputFiles()) >= batches:
             inbox = f"{location}/{name}.parquet"
         else:
-            per_batch = table.count() // (batches * MIN_ROWS_PER_FILE)
-            files = batches * max(1, min(per_batch, spark.sparkContext.defaultParallelism))
-            replace_table(table.repartitionByRange(files, ARRIVAL_TIME[name]), inbox)
+            _cut_into_files(table.sortWithinPartitions(ARRIVAL_TIME[name]), inbox, batches)
     waiting = spark.read.schema(table.schema).parquet(inbox).inputFiles()
     return watch_folder(spark, inbox, name, math.ceil(len(waiting) / batches))
+
+
+def _cut_into_files(table: DataFrame, inbox: str, batches: int) -> None:
+    """Copy a table without a shuffle, in enough files for each batch to occupy every core."""
+    rows, cores = table.count(), table.sparkSession.sparkContext.defaultParallelism
+    files = batches * max(1, min(cores, rows // (batches * MIN_ROWS_PER_FILE)))
+    replace_table(table, inbox, maxRecordsPerFile=math.ceil(rows / files))

@@ -63,11 +63,8 @@ class RevisedWages(StreamJob):
         with cached(revisions.revised_versions(batch)) as arrived:
             parts = self._revisions.parts_of(arrived)
             stored = self._originals.read(parts).union(self._revisions.read(parts))
-            before = revisions.latest_versions(stored.join(arrived, "payroll_id", "left_semi"))
-            after = revisions.latest_versions(before.unionByName(arrived))
-            changes = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
             # The totals go first: once the revisions are stored, what they replaced is gone.
-            self._count(changes, str(batch_id))
+            self._count(revisions.version_changes(stored, arrived), str(batch_id))
             self._revisions.merge(arrived, revisions.merge_versions)
 
     def result(self) -> DataFrame:
