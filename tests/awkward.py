@@ -65,6 +65,16 @@ EXPORT_LINES = [
     "x;y;N;never;z",
 ]
 
+# Ids, years and times at the ends of their types.
+EXTREME_REPORTS = [
+    report(2**63 - 1, 1000, year=99999, quarter=-(2**31), loaded_at=datetime.min),
+    report(2**63 - 2, 1000, year=2011, employer=2**63 - 1, loaded_at=datetime.max),
+]
+EXTREME_OBSERVATIONS = [
+    observation(-(2**63), 5, "0001-01-01", category=-(2**63), loaded_at=datetime.max),
+    observation(2**63 - 1, 5, "9999-12-31", outlet=-(2**63), loaded_at=datetime.min),
+]
+
 
 def awkward_tables(seed: int = 0) -> dict[str, list]:
     chance = random.Random(seed)
@@ -75,9 +85,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         "regions": REGIONS,
         "countries": COUNTRIES,
         "economies": _economies(chance),
-        "payroll": _with_copies(payroll, chance),
+        "payroll": _with_copies(payroll, chance) + EXTREME_REPORTS,
         "payroll_revisions": _with_copies(_revisions(payroll, chance), chance),
-        "price_obs": _with_copies(_prices(chance), chance),
+        "price_obs": _with_copies(_prices(chance), chance) + EXTREME_OBSERVATIONS,
         "price_export": [(n, f"{n % 2}.csv", line) for n, line in enumerate(EXPORT_LINES * 2)],
     }
 

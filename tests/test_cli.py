@@ -1,5 +1,9 @@
 """The command line, from building the marts to querying them."""
 
+import re
+from datetime import datetime
+from pathlib import Path
+
 import pyarrow.csv
 import pytest
 
@@ -16,6 +20,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _purpose in lines] == list(JOBS)
 
 
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", documented, re.MULTILINE) == list(JOBS)
+
+
 def test_a_target_is_refused_for_a_job_that_stores_nothing(capsys):
     with pytest.raises(SystemExit):
         main(["run", "industry_wages", "anywhere", "--target", "elsewhere"])
@@ -34,6 +43,6 @@ def test_build_then_look_up_and_query(spark, awkward, tmp_path, capsys):
 
 
 def test_refreshes_add_up_to_a_full_build(spark, awkward, tmp_path):
-    for until in ("2012-06-01 12:00", "2011-01-01", "2100-01-01"):
+    for until in ("2012-06-01 12:00", "2011-01-01", "2100-01-01", datetime.max.isoformat()):
         main(["refresh", awkward, str(tmp_path), until])
     assert_matches_sql(wage_price.read(spark, str(tmp_path)), marts_sql.WAGE_PRICE_MART, awkward)

@@ -51,7 +51,7 @@ def _after_booms(growth: DataFrame, boom_years: DataFrame, lag: int) -> DataFram
 
 
 def _mean_wage_growth(wages: DataFrame) -> DataFrame:
-    """Every wage year, with the growth of the unrounded mean of all its industries."""
+    """One row per wage year, with the growth of the unrounded mean of all its industries."""
     years = with_earlier(yearly_wages(wages), [], "year", ["wage_total", "wage_count", "mean_wage"])
     growth = pct_change_of_ratios(
         new=("wage_total", "wage_count"), old=("prev_wage_total", "prev_wage_count")

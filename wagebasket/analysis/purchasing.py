@@ -134,6 +134,7 @@ def food_index(prices: DataFrame, base_year: int = PRICE_YEARS[0]) -> DataFrame:
         .groupBy("year")
         .agg(F.avg(log_ratio).alias("log_link"))
     )
+    # One row per year is left by now, so a single window is safe.
     so_far = Window.orderBy("year")
     chained = links.select(
         "year",

@@ -56,13 +56,16 @@ class IncrementalMart:
     def advance(self, payroll: DataFrame, price_obs: DataFrame, until: datetime) -> None:
         """Add the rows of whole tables that were loaded since the last advance, before ``until``.
 
-        Choose a moment up to which loading is complete. One that was reached before adds nothing.
+        Choose a moment up to which loading is complete. One that was reached before adds nothing,
+        and ``datetime.max`` adds all that is left.
         """
         reached = self._totals.last_batch(ADVANCE_PREFIX)
         since = datetime.fromisoformat(reached) if reached else datetime.min
         until = max(since, until)
         start, end = (F.lit(moment.isoformat()).cast("timestamp_ntz") for moment in (since, until))
-        is_new = (F.col("loaded_at") >= start) & (F.col("loaded_at") < end)
+        is_new = F.col("loaded_at") >= start
+        if until < datetime.max:
+            is_new &= F.col("loaded_at") < end
         batch = ADVANCE_PREFIX + until.isoformat()
         self.take_in(batch, payroll.where(is_new), price_obs.where(is_new))
 

@@ -42,4 +42,5 @@ def control_totals(spark: SparkSession, marts_dir: str) -> DataFrame:
         gdp_total=("gdp", 0),
         growth_total=("gdp_growth", 2),
     )
-    return wage_price_totals.unionByName(gdp_totals, allowMissingColumns=True)
+    both = wage_price_totals.unionByName(gdp_totals, allowMissingColumns=True)
+    return both.orderBy("mart", "year")
