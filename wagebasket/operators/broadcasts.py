@@ -3,22 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.storage.scratch import stage
-
 MAX_BROADCAST_BYTES = 8 * 2**20
+MAX_BROADCAST_ROWS = 100_000
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether the planner knows ``table`` to fit a broadcast. It knows the size of stored tables."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """``table``, marked for broadcast if it is small. For joins on a key with few values.
 
     A shuffle by industry, region or year would leave the other side to a handful of tasks. The
-    planner knows the size of files but overestimates aggregates, so a table that looks too large is
-    staged and measured. One that really is joins by shuffle, which adaptive execution then splits.
+    planner overestimates aggregates, so a table that looks too large is measured, on no more rows
+    than a broadcast may have. One that really is joins by shuffle, which adaptive execution splits.
     """
-    if _size_in_bytes(table) > MAX_BROADCAST_BYTES:
-        table = stage(table)
-    return F.broadcast(table) if _size_in_bytes(table) <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) or _measures_small(table) else table
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def _measures_small(table: DataFrame) -> bool:
+    sizes = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
+    rows, size = sizes.limit(MAX_BROADCAST_ROWS + 1).agg(F.count("*"), F.sum("size")).first()
+    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
