@@ -42,6 +42,13 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"could not create {self._child(name).toString()}")
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Give the files whose names end in ``old`` the ending ``new``."""
+        for match in self._fs.globStatus(self._child(f"*{old}")):
+            name = match.getPath().getName().removesuffix(old) + new
+            if self.has(name) or not self._fs.rename(match.getPath(), self._child(name)):
+                raise FileExistsError(f"could not create {self._child(name).toString()}")
+
     def _child(self, name: str):
         return self._path_type(self._path, name)
 
