@@ -6,10 +6,22 @@ Each function takes a session and the folder that holds ``<table>.parquet``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagebasket.llm.bpe import encode_and_decode
+from wagebasket.llm.chat_template import parse_turns, unescape
 from wagebasket.llm.decontamination import find_contamination
+from wagebasket.llm.expressions import once
+from wagebasket.llm.html_extraction import extract_main_text, train_without_hand_labels
 from wagebasket.llm.jaccard_join import similarity_components
 from wagebasket.llm.line_dedup import remove_repeated_lines
+from wagebasket.llm.pii import find_personal_data
+from wagebasket.llm.quality_classifier import score_documents, train_classifier
 from wagebasket.llm.quality_rules import quality_verdicts
+from wagebasket.llm.warc import read_archives, write_archives
+from wagebasket.storage.scratch import scratch_folder
+
+BASE_KINDS = ("email", "ip", "card", "phone")
+FOLDS, HELD_OUT_FOLD = 4, 2
+MIN_QUALITY_SCORE = 0.7
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -17,11 +29,17 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def main_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The article text of every page."""
+    pages = read_table(spark, location, "pages")
+    texts = extract_main_text(pages, train_without_hand_labels(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def deduplicated_lines(spark: SparkSession, location: str) -> DataFrame:
     """Every document without the runs of three lines that occur earlier in the corpus."""
     cleaned = remove_repeated_lines(read_table(spark, location, "documents"))
-    spans = F.transform("removed", lambda span: F.concat_ws(":", span["start"], span["end"]))
-    return cleaned.withColumn("removed", F.array_join(spans, ","))
+    return cleaned.withColumn("removed", _listed(F.col("removed"), "start", "end"))
 
 
 def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
@@ -32,12 +50,42 @@ def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
         "doc_id",
         "n_words",
         "n_hit",
-        F.size("item_ids").cast("long").alias("n_items"),
+        _count(F.col("item_ids")).alias("n_items"),
         _sha256(items).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
 
 
+def conversation_digests(windows: DataFrame) -> DataFrame:
+    """What each conversation's formatted ``windows`` hold, read back from their texts and masks.
+
+    A digest runs over a whole conversation, so unlike the windows, that must fit into one row.
+    """
+
+    def targets(spans: Column) -> Column:
+        cut = F.transform(spans, lambda s: F.substring("text", s["start"] + 1, s["end"] - s["start"]))
+        return F.array_join(F.transform(cut, lambda text: unescape(text)), "")
+
+    def in_order(part: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("first_turn", part)))[part], "")
+
+    new = F.filter(parse_turns(F.col("text")), lambda _, nth: nth >= F.col("n_repeated"))
+    lines = F.transform("new", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return (
+        windows.withColumn("new", once(new))
+        .withColumns({"turns": F.array_join(lines, ""), "loss": targets(F.col("loss_spans"))})
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("new")).alias("n_turns"),
+            _sha256(in_order("turns")).alias("turns_sha256"),
+            F.sum(F.length("loss")).alias("loss_chars"),
+            _sha256(in_order("loss")).alias("loss_sha256"),
+            F.sum(F.length("text")).alias("formatted_chars"),
+            F.count("*").alias("n_windows"),
+        )
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     """Every document's group of exact and near copies."""
     return similarity_components(read_table(spark, location, "documents")).drop("n_rows")
@@ -52,5 +100,78 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, location: str) -> DataFrame:
+    """The spans of personal data in every document, with counts of the four commonest kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    return find_personal_data(read_table(spark, location, "documents")).select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in BASE_KINDS),
+        _sha256(_listed(of_kinds(*BASE_KINDS), "kind", "start", "end")).alias("base_sha256"),
+        _listed(F.col("findings"), "kind", "start", "end").alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's quality score, from a network that never saw a quarter of the labels."""
+    docs, labels = (read_table(spark, location, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
+    return score_documents(docs, train_classifier(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def token_digests(spark: SparkSession, location: str) -> DataFrame:
+    """The number of BPE tokens of every document, with digests of its ids and its decoded text."""
+    return encode_and_decode(read_table(spark, location, "documents")).select(
+        "doc_id",
+        _count(F.col("token_ids")).alias("n_tokens"),
+        _sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Write every page to WARC archives in the new folder ``target``, and list what they hold.
+
+    Archives that were just written have no gaps, so a gap is an error here.
+    """
+    target = target or f"{scratch_folder(spark, 'archives').path}/pages"
+    write_archives(read_table(spark, location, "pages"), target)
+    headers, is_revisit = F.col("headers"), F.col("record_type") == "revisit"
+    failure = F.raise_error(F.concat_ws(" ", "damage", F.lit("in"), "file", F.lit("at"), "offset"))
+    stated_digest = _base32_to_hex(F.substring_index(headers["warc-payload-digest"], ":", -1))
+    return read_archives(spark, target).select(
+        headers["page-id"].cast("long").alias("page_id"),
+        F.when(is_revisit, headers["payload-length"].cast("long"))
+        .otherwise(F.length("payload"))
+        .alias("payload_bytes"),
+        F.when(is_revisit, stated_digest).otherwise(F.sha1("payload")).alias("payload_digest"),
+        F.coalesce("record_type", failure).alias("record_type"),
+        headers["refers-to-page-id"].cast("long").alias("refers_to"),
+    )
+
+
+def _base32_to_hex(sha1: Column) -> Column:
+    """Each eight of the 32 characters are ten hexadecimal digits."""
+    digits = F.translate(sha1, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUV")
+    groups = (F.conv(F.substring(digits, start, 8), 32, 16) for start in range(1, 32, 8))
+    return F.lower(F.concat(*(F.lpad(group, 10, "0") for group in groups)))
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    each = F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields)))
+    return F.array_join(each, ",")
+
+
+def _count(items: Column) -> Column:
+    return F.size(items).cast("long")
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)
