@@ -33,24 +33,25 @@ class TokenizationAutomaton:
         rules = [(u, v, ids.get(labels[u] + labels[v])) for u, v in merges]
         _check_order(symbols, rules)
         self._column, last_column = _number_labels(symbols, rules, max(labels, default=0) + 1)
-        self._target = array("i", [START]) * len(self._column)
+        self._target = dict.fromkeys(symbols, START)
         self._lacking = {START: array("H" if len(labels) < 2**16 else "I")}
 
         for fresh, (u, v, uv) in enumerate(rules, START + 1):
-            self._target[uv] = self._target[v]
-            row = self._lacking[self._target[u]]
-            self._lacking[fresh] = _with_range(row, self._column[v], last_column[v])
-            self._target[u] = fresh
+            if u in self._target and self.step(self._target[u], v) is not None:
+                self._target[uv] = self._target[v]
+                row = self._lacking[self._target[u]]
+                self._lacking[fresh] = _with_range(row, self._column[v], last_column[v])
+                self._target[u] = fresh
             last_column[u] = self._column[uv]
-        self._lacking = {state: self._lacking[state] for state in {START, *self._target}}
+        self._lacking = {state: self._lacking[state] for state in {START, *self._target.values()}}
 
-        self._tokens = {labels[token]: token for token in (*symbols, *(uv for _, _, uv in rules))}
+        self._tokens = {labels[token]: token for token in self._target}
         self._longest = max(map(len, self._tokens), default=0)
 
     def step(self, state: int, token: int) -> int | None:
         """The state that the arc labelled ``token`` leads to, if ``state`` has one."""
         is_lacking = bisect_right(self._lacking[state], self._column[token]) & 1
-        return None if is_lacking else self._target[token]
+        return None if is_lacking else self._target.get(token)
 
     def encode(self, word: str) -> list[int]:
         """The labels of the one path that spells ``word``.
