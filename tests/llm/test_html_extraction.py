@@ -47,6 +47,7 @@ LAYOUTS = [
     f"""<form id="page"><nav>{LINKS}</nav><article>
     {STORY.replace("<h1>", "<header><h1>").replace("</h1>", "</h1></header>")}
     <div class="comments"><p>{CHATTER}</p></div></article></form>""",
+    f"<div>{LINKS}</div><div>{STORY.replace('<p>', '').replace('</p>', '<br>')}</div>",
     STORY,
 ]
 
@@ -59,7 +60,7 @@ def model(spark):
 @pytest.mark.parametrize(
     "source, blocks",
     [
-        ("<p>a <b>b</b>c\n d<br>e<p><i>f</div>g</p>h<hr>i", ["a bc d e", "fg", "h", "i"]),
+        ("<p>a <b>b</b>c\n d<br>e<p><i>f</div>g</p>h<hr>i", ["a bc d", "e", "fg", "h", "i"]),
         ("<ul><li>a<ul><li>b</ul><li>c</ul>", ["a", "b", "c"]),
         ("<p>&lt;b&gt; &amp;amp; &#x1F600;&nbsp;&eacute; 1 < 2", ["<b> &amp; 😀 é 1 < 2"]),
         ('<title>t</title><script>"</p>x"</script><!-- <p>c --><style>p{}</style>a', ["a"]),

@@ -1,4 +1,4 @@
-"""The leaf blocks of a web page: its runs of visible text between block-level tags."""
+"""The leaf blocks of a web page: its runs of visible text between block-level tags and breaks."""
 
 import re
 from collections import Counter
@@ -79,9 +79,7 @@ class _PageReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
-            if tag == "br":
-                self.handle_data(" ")
-            elif tag == "hr":
+            if tag in ("br", "hr") and not self._open[-1][2]:
                 self.end_block()
             return
         given = {name: value or "" for name, value in attrs}

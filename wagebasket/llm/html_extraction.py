@@ -29,7 +29,7 @@ def extract_main_text(
     """The ``keep`` columns and the ``text`` of each row's whole ``html``.
 
     The text is the article's blocks in page order, one to a line, with character references decoded
-    and the white space in each block, line breaks included, turned into single spaces.
+    and the white space in each block turned into single spaces. A ``br`` tag ends a block.
 
     Null or empty html gives the empty text, and so does a page without an article. Broken markup is
     read as far as it goes. Rows don't affect each other, so repeated rows and null ids pass through.

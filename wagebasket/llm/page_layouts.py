@@ -152,13 +152,13 @@ class _Composer:
     def _kept(self, tag: str, text: str) -> str:
         """An element of the main text, at times with a link in it."""
         self._main_text.append(text)
-        if tag in ("p", "li", "div") and self._chance(0.2):
+        if tag in ("p", "li", "div", "br") and self._chance(0.2):
             cut = self._random.randint(len(text) // 5, len(text) - 1)
             text = f'{text[:cut]}<a href="/">{text[cut:]}</a>'
-        return f"<{tag}>{text}</{tag}>"
+        return f"{text}<br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def _article(self, headline: str) -> str:
-        paragraph_tag = "div" if self._chance(0.12) else "p"
+        [paragraph_tag] = self._random.choices(["p", "div", "br"], [80, 12, 8])
 
         def paragraph() -> str:
             return self._kept(paragraph_tag, self._prose())
