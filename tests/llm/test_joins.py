@@ -9,10 +9,10 @@ from wagebasket.llm.batches import SLICE_BYTES, slices
 from wagebasket.operators import broadcasts
 
 
-def test_a_lookup_in_a_large_table_splits_a_key_with_a_third_of_the_rows(spark, monkeypatch):
+def test_a_lookup_in_a_large_table_splits_a_hot_key_and_the_null_key(spark, monkeypatch):
     monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
-    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 50 > 0, F.col("id") % 997)
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 997)
     rows = spark.range(30_000, numPartitions=4).select(key.alias("key"), F.col("id").alias("salt"))
     table = spark.range(500).selectExpr("id AS key", "2 * id AS found")
     plain = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}

@@ -23,7 +23,8 @@ def lookup(
 
     A small table is broadcast. Otherwise a sample finds the hot keys, whose rows are dealt by
     ``spread`` over a salt for each :data:`ROWS_PER_SALT` of them, and whose entries in the table
-    are repeated for each salt. The sample affects only the balance, never the result.
+    are repeated for each salt. Null keys match nothing and are dealt freely. The sample affects
+    only the balance, never the result.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
@@ -42,7 +43,8 @@ def lookup(
     def salted(side: DataFrame, value: Column) -> DataFrame:
         return side.join(F.broadcast(hot), key, "left").withColumn(salt, value).drop(salts)
 
-    dealt = salted(rows, F.pmod(F.xxhash64(spread), count))
+    chance = F.xxhash64(spread)
+    dealt = salted(rows, F.when(F.col(key).isNull(), chance).otherwise(F.pmod(chance, count)))
     repeated = salted(table, F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
     return dealt.join(repeated, [key, salt], how).drop(salt)
 
