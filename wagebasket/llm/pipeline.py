@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.llm.bpe import encode
+from wagebasket.llm.bpe import encode_and_decode
 from wagebasket.llm.decontamination import keep_uncontaminated
 from wagebasket.llm.jaccard_join import keep_one_of_each_group
 from wagebasket.llm.line_dedup import keep_first_lines
@@ -17,7 +17,7 @@ from wagebasket.llm.quality_rules import keep_good_documents
 from wagebasket.llm.queries import read_table
 from wagebasket.storage.scratch import scratch_folder, stage
 
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -44,12 +44,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, location: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Each row's id, language, source, ``token_ids`` and ``n_tokens``. A null text has no tokens."""
-    encoded = encode(docs, keep=("doc_id", "lang", "source"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Each row's id, language, source and ``token_ids``, with a digest of what they decode to.
+
+    A null or empty text has no tokens, and repeated rows stay repeated.
+    """
+    summary = {"n_tokens": F.size("token_ids"), "decoded_sha256": F.sha2("decoded", 256)}
+    encoded = encode_and_decode(docs, keep=("doc_id", "lang", "source"))
+    return encoded.withColumns(summary).drop("decoded")
 
 
-def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], location: str) -> DataFrame:
+def run_stages(spark: SparkSession, stages: Sequence[Stage], location: str) -> DataFrame:
     """Apply named ``stages`` to ``documents``, each to the stored result of the one before.
 
     The results lie in the cluster's shared folder, so a lost executor repeats no stage. Only the
