@@ -21,9 +21,9 @@ DOCUMENT_SCHEMA = pa.schema(
 )
 
 # Names of the operators' own results and working columns.
-CLASHING_NAMES = """_value salt salts owner digest removed remaining nth words hash size tokens count
+CLASHING_NAMES = """_value salt salts owner digest removed remaining nth words hash size tokens
     cohort document kept distance vector n_words n_tokens token_ids score findings payload content
-    text_hash component_id set_id key start""".split()
+    text_hash component_id set_id key start count""".split()
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

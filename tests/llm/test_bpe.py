@@ -19,7 +19,7 @@ from wagebasket.llm.bpe import DEFAULT_FILE, Codec, decode, encode
 from wagebasket.llm.bpe_automaton import START, TokenizationAutomaton
 
 LOSSLESS_FILE = "byte_bpe_50k.json"
-PIECES = [*" \n\t\x1c\x85\xa0'sİΣe\N{COMBINING ACUTE ACCENT}7!", "<|endoftext|>", "</w>", "the", "'re"]
+PIECES = [*" \n\t\x1c\x85\xa0'sİΣe\N{COMBINING ACUTE ACCENT}7!", "<|endoftext|>", "</w>", "'re"]
 
 
 def _path(name: str) -> str:
@@ -65,7 +65,8 @@ def test_vocabularies_that_cannot_be_compiled_are_refused():
 
 @pytest.mark.parametrize("name", [DEFAULT_FILE, LOSSLESS_FILE])
 def test_any_text_is_encoded_and_decoded_as_by_the_library(name):
-    codec, library = Codec(json.loads(Path(_path(name)).read_bytes())), Tokenizer.from_file(_path(name))
+    definition = Path(_path(name)).read_text(encoding="utf-8")
+    codec, library = Codec(json.loads(definition)), Tokenizer.from_str(definition)
 
     @settings(max_examples=600, deadline=None)
     @given(st.lists(st.sampled_from(PIECES) | st.text(max_size=4), max_size=12).map("".join))
@@ -85,7 +86,8 @@ def test_digests_of_documents_and_odd_rows(spark, small, tmp_path):
     for doc_id, text in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids
         texts = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
-        expected.append((doc_id, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts)))
+        digests = (hashlib.sha256(each.encode()).hexdigest() for each in texts)
+        expected.append((doc_id, len(ids), *digests))
     assert_same_rows(queries.token_digests(spark, str(tmp_path)), expected)
 
 

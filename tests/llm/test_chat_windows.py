@@ -49,7 +49,8 @@ def test_random_conversations_keep_every_promise(spark, monkeypatch):
     for conv_id, length in enumerate([1500, *chance.choices(range(1, 25), k=150)], 1):
         roles = chance.choices(["system", "user", "assistant", "assistant", "tool"], k=length)
         sizes = chance.choices([0, 1, 3, 5, 8, 13, 30, 56, 70], [5] * 6 + [2, 1, 1], k=length)
-        conversations[conv_id] = [(r, "".join(chance.choices("xyz", k=n))) for r, n in zip(roles, sizes)]
+        texts = ("".join(chance.choices("xyz", k=size)) for size in sizes)
+        conversations[conv_id] = list(zip(roles, texts))
     rows = [(c, 3 * n - 20, *t) for c, turns in conversations.items() for n, t in enumerate(turns)]
     chance.shuffle(rows)
 

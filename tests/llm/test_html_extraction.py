@@ -22,6 +22,7 @@ from wagebasket.llm.html_extraction import (
 from wagebasket.llm.html_features import describe_blocks
 
 PAGES = "page_id long, url string, html string"
+TAG_SOUP = r"</?(p|a|li|td|tr|h1|h2|div|svg|b)( hidden)?/?>|[x <&!\[]"
 
 TITLE = "River town opens its new bridge"
 FIRST = "After six years of work the bridge opened on Monday, and hundreds came to walk across it."
@@ -32,17 +33,19 @@ LINKS = '<a href="/">Home</a> | <a href="/news">News</a> | <a href="/sport">Spor
 CHATTER = "I have lived here for forty years and never thought that I would see the day. " * 6
 
 LAYOUTS = [
-    f"""<header><h1><a href="/">The Courier</a></h1><p>News since 1901</p><nav>{LINKS}</nav></header>
+    f"""<header><h1><a href="/">The Courier</a></h1><p>News since 1901</p>
+    <nav>{LINKS}</nav></header>
     <main><article>{STORY}<footer>Filed under towns</footer></article>
     <section id="comments"><article><p>{CHATTER}</p></article></section></main>
     <aside><p>{CHATTER}</p></aside><footer>&copy; The Courier</footer>""",
     f"""<body class="has-sidebar"><div id="cookieBar">We use cookies to count our readers.</div>
     <div class="top-menu">{LINKS}</div><div class="post-body">
-    {STORY.replace("<h2>", '<div class="ad-slot"><p>Boats at half price, today.</p></div><h2>')}</div>
+    {STORY.replace("<h2>", '<div class="ad-slot"><p>Boats at half price, today.</p></div><h2>')}
+    </div>
     <div class="comment-list"><div class="content"><p>{CHATTER}</p></div></div>
     <form><p>Get our letter every morning.</p><input><button>Go</button></form>""",
-    f"""<div>{LINKS}</div><div><div>{STORY}</div><div><h3>3 Comments</h3><p>{CHATTER}</p></div></div>
-    <div>All rights reserved.</div>""",
+    f"""<div>{LINKS}</div><div><div>{STORY}</div>
+    <div><h3>3 Comments</h3><p>{CHATTER}</p></div></div><div>All rights reserved.</div>""",
     f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>&copy; The Courier</table>",
     f"""<form id="page"><nav>{LINKS}</nav><article>
     {STORY.replace("<h1>", "<header><h1>").replace("</h1>", "</h1></header>")}
@@ -74,7 +77,7 @@ def test_blocks(source, blocks):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.from_regex(r"</?(p|a|li|td|tr|h1|h2|div|svg|b)( hidden)?/?>|[x <&!\[]", fullmatch=True)))
+@given(st.lists(st.from_regex(TAG_SOUP, fullmatch=True)))
 def test_no_tag_soup_breaks_the_reading(pieces):
     page = parse_page("".join(pieces))
     assert len(describe_blocks(page)[0]) == len(page.blocks)
@@ -105,7 +108,10 @@ def test_one_story_comes_out_of_every_layout(spark, model):
 def test_held_out_accuracy(spark, model):
     pages = composed_pages(spark, 300, seed=10**6)
     pairs = rows_of(extract_main_text(pages, model, keep=["main_text"]))
-    wanted, found = ({(n, b) for n, t in enumerate(side) for b in t.split("\n")} for side in zip(*pairs))
+    wanted, found = (
+        {(page, block) for page, text in enumerate(texts) for block in text.split("\n")}
+        for texts in zip(*pairs)
+    )
     assert len(wanted & found) > 0.97 * max(len(wanted), len(found))
 
 

@@ -42,9 +42,9 @@ def test_hashed_shingles_overlap_as_the_shingles_do(one, other):
     assert len(set(ours) & set(theirs)) == len(spelled(one) & spelled(other))
 
 
-@pytest.mark.parametrize("percent, broadcast_bytes", [(80, 2**23), (55, 0)])
-def test_the_join_equals_comparing_all_pairs(spark, tmp_path, monkeypatch, percent, broadcast_bytes):
-    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("percent, max_bytes", [(80, 2**23), (55, 0)])
+def test_the_join_equals_comparing_all_pairs(spark, tmp_path, monkeypatch, percent, max_bytes):
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", max_bytes)
     monkeypatch.setattr(set_join, "FAMILY_BLOCK_MEMBERS", 3)
     monkeypatch.setattr(set_join, "INDEX_BLOCK_ENTRIES", 3)
     chance = Random(percent)
@@ -84,7 +84,8 @@ def test_documents_with_planted_copies_agree_with_sql(spark, small, tmp_path):
     # Exactly four fifths, just under it, and a chain whose ends have nothing in common.
     texts = [words[:54], words[:44], words[100:155], words[100:144]]
     texts += [words[start : start + 50] for start in range(200, 300, 5)]
-    texts = [*map(" ".join, texts), "Two  Words", "two\nwords ", "two", "É", "é", "", " ", None, None]
+    texts = [*map(" ".join, texts), "Two  Words", "two\nwords ", "two", "É", "é"]
+    texts += ["", " ", None, None]
     stored = queries.read_table(spark, small, "documents")
     docs = documents(spark, enumerate(texts, -50)).select(stored.columns).union(stored)
     docs.write.parquet(f"{tmp_path}/documents.parquet")

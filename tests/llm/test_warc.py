@@ -23,7 +23,8 @@ def _record(block: bytes) -> bytes:
 
 
 def _pages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return with_clashing_columns(pages)
 
 
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])

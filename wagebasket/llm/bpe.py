@@ -31,7 +31,7 @@ MEMO_KEY_LENGTH = 32
 WORD_END = 0xF0000
 
 # A run without Unicode White_Space characters, with the white space before it. No word spans two.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]+[^{_SPACE}]*|[^{_SPACE}]+")
 
 
@@ -71,7 +71,7 @@ def decode(
 def encode_and_decode(
     docs: DataFrame, tokenizer_file: str | None = None, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """As :func:`encode`, with the text as a model would give it back as ``decoded``, in one pass."""
+    """As :func:`encode`, with the text that the ids stand for as ``decoded``, in one pass."""
 
     def convert(codec: Codec, text: str) -> tuple:
         ids = codec.encode(text)

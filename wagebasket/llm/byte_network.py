@@ -1,8 +1,8 @@
 """A small convolutional network over the bytes of a text, in numpy.
 
-A text is cut into overlapping chunks that cover all of it. Each filter slides over a chunk and keeps
-its strongest response; a hidden layer turns those maxima into a judgement of the chunk; and the mean
-judgement of all chunks becomes one probability.
+A text is cut into overlapping chunks that cover all of it. Each filter slides over a chunk and
+keeps its strongest response; a hidden layer turns those maxima into a judgement of the chunk; and
+the mean judgement of all chunks becomes one probability.
 """
 
 from collections.abc import Iterator, Sequence

@@ -1,9 +1,9 @@
 """The text form of a conversation, as column expressions that write it and read it back.
 
 A system turn is ``[SYS]text[/SYS]``, a user turn ``[INST]text[/INST]`` and an assistant turn
-``<s>text</s>``. Any other is ``[ROLE]name[/ROLE]text</s>``. Inside names and texts, a control string
-is broken by an escape character after its first character, and that character itself is doubled.
-All other text stays as it is, and no text can forge a turn.
+``<s>text</s>``. Any other is ``[ROLE]name[/ROLE]text</s>``. Inside names and texts, a control
+string is broken by an escape character after its first character, and that character itself is
+doubled. All other text stays as it is, and no text can forge a turn.
 """
 
 import re

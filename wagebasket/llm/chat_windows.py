@@ -38,8 +38,8 @@ def format_windows(
     * ``over_budget``: a turn is never cut, so one that can't fit gets a window of its own.
 
     A null text or role is empty. Null turn numbers come last, ties go by role and then text, and
-    repeated rows are separate turns. Rows without a ``conv_id`` form one conversation. Other columns
-    are ignored, and no rows give no rows.
+    repeated rows are separate turns. Rows without a ``conv_id`` form one conversation. Other
+    columns are ignored, and no rows give no rows.
     """
     if budget < 1 or history < 0:
         raise ValueError("the budget must be positive, and the history must not be negative")

@@ -106,7 +106,7 @@ def winnow(words: Column, guarantee: int, gram_words: int) -> Column:
 
 
 def _guarantee(needed: Column, window_words: int) -> Column:
-    """Short items are found at the next lower power of two, to winnow the corpus only a few ways."""
+    """Short items are found at the next lower power of two, so the corpus is winnowed few ways."""
     power_of_two = F.pow(F.lit(2), F.length(F.bin(needed)) - 1).cast("int")
     return F.when(needed == window_words, needed).otherwise(power_of_two)
 

@@ -8,13 +8,16 @@ from html.parser import HTMLParser
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body button caption center dd details dialog div dl dt
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu
-    nav ol option p pre section select summary table tbody td textarea tfoot th thead tr ul""".split()
+    nav ol option p pre section select summary table tbody td textarea tfoot th thead tr
+    ul""".split()
 )
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 INVISIBLE_TAGS = frozenset(
     "audio canvas iframe noscript object script style svg template title video".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 
 # The open elements that a start tag closes. Besides these, any block closes an open paragraph.
 CLOSED_BY = {
@@ -61,7 +64,7 @@ def parse_page(html: str) -> Page:
     """The blocks of ``html``, however it is nested, left open or cut off."""
     reader = _PageReader()
     # The standard parser gives up on unknown marked sections and on numbers of endless length.
-    reader.feed(_ENDLESS_REFERENCE.sub("�", html.replace("<![", "<!-[")))
+    reader.feed(_ENDLESS_REFERENCE.sub("&#xFFFD;", html.replace("<![", "<!-[")))
     reader.close()
     reader.end_block()
     return reader.page

@@ -32,8 +32,8 @@ def extract_main_text(
     and the white space in each block turned into single spaces. A ``br`` tag ends a block.
 
     Null or empty html gives the empty text, and so does a page without an article. Broken markup is
-    read as far as it goes. Rows don't affect each other, so repeated rows and null ids pass through.
-    Other columns are ignored, and no rows give no rows.
+    read as far as it goes. Rows don't affect each other, so repeated rows and null ids pass
+    through. Other columns are ignored, and no rows give no rows.
     """
 
     def extract(sources: list[str]) -> Iterator[tuple]:
@@ -70,7 +70,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
 
 
 def train_without_hand_labels(pages: DataFrame) -> ChainModel:
-    """A model from composed layouts and from those of a sample of ``pages`` that label themselves."""
+    """A model from composed layouts and from sampled ``pages`` that label themselves."""
     sample = sample_pages(pages.select("html"), MAX_TRAINING_PAGES - COMPOSED_PAGES)
     return train_extractor(composed_pages(pages.sparkSession).union(labelled_by_markup(sample)))
 

@@ -171,7 +171,8 @@ class _Composer:
             lambda: self._kept(self._random.choice(["h2", "h2", "h3", "h4"]), self._words(1, 8)),
             lambda: self._kept(self._random.choice(["pre", "blockquote"]), self._prose()),
             lambda: group(self._random.choice(["ul", "ol"]), "li", 15),
-            lambda: group(*self._random.choice([("blockquote", "p"), ("figure", "figcaption")]), 20),
+            lambda: group("blockquote", "p", 20),
+            lambda: group("figure", "figcaption", 20),
             lambda: group("dl", self._random.choice(["dt", "dd"]), 10),
             lambda: f"<table><tbody>{group('tr', 'th', 2)}{group('tr', 'td', 5)}</tbody></table>",
             lambda: self._random.choice([self._advert, self._sidebar, self._tools])(marked=True),

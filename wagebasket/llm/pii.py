@@ -146,7 +146,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _accounts(text: str) -> Iterator[tuple[int, int]]:
-    """A spaced account number may run on into the next words, so each group is tried as the last."""
+    """A spaced account number may run into the next words, so each group is tried as last."""
     at = 0
     while match := _ACCOUNT.search(text, at):
         candidate = match[0]

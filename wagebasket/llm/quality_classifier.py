@@ -1,7 +1,7 @@
 """Scoring documents for quality with a network that reads nothing but their bytes.
 
-The network is fitted on a bounded sample of labelled documents. Its few thousand weights travel with
-the tasks that score every byte of every document, so scoring shuffles nothing.
+The network is fitted on a bounded sample of labelled documents. Its few thousand weights travel
+with the tasks that score every byte of every document, so scoring shuffles nothing.
 """
 
 from collections.abc import Sequence
@@ -26,9 +26,9 @@ def train_classifier(
 ) -> ByteNetwork:
     """A network that predicts the 0 or 1 in column ``label`` of ``labels`` from the whole text.
 
-    It learns from at most ``max_rows`` documents of together at most ``max_bytes``, chosen by a hash
-    of the id so that the result doesn't depend on partitioning. No document may take more than a
-    hundredth of those bytes.
+    It learns from at most ``max_rows`` documents of together at most ``max_bytes``, chosen by a
+    hash of the id so that the result doesn't depend on partitioning. No document may take more than
+    a hundredth of those bytes.
 
     Labels that are null or have no document are ignored, as are null ids and ids with conflicting
     labels. A null text is empty. Without any example, every text will score one half.

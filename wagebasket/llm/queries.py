@@ -3,6 +3,8 @@
 Each function takes a session and the folder that holds ``<table>.parquet``.
 """
 
+from string import ascii_uppercase, digits
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,18 +64,20 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     A digest runs over a whole conversation, so unlike the windows, that must fit into one row.
     """
 
-    def targets(spans: Column) -> Column:
-        cut = F.transform(spans, lambda s: F.substring("text", s["start"] + 1, s["end"] - s["start"]))
-        return F.array_join(F.transform(cut, lambda text: unescape(text)), "")
+    def target(span: Column) -> Column:
+        return unescape(F.substring("text", span["start"] + 1, span["end"] - span["start"]))
+
+    def spelled(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
     def in_order(part: str) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.struct("first_turn", part)))[part], "")
 
     new = F.filter(parse_turns(F.col("text")), lambda _, nth: nth >= F.col("n_repeated"))
-    lines = F.transform("new", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     return (
         windows.withColumn("new", once(new))
-        .withColumns({"turns": F.array_join(lines, ""), "loss": targets(F.col("loss_spans"))})
+        .withColumn("turns", F.array_join(F.transform("new", spelled), ""))
+        .withColumn("loss", F.array_join(F.transform("loss_spans", target), ""))
         .groupBy("conv_id")
         .agg(
             F.sum(F.size("new")).alias("n_turns"),
@@ -159,8 +163,8 @@ def archived_pages(spark: SparkSession, location: str, target: str | None = None
 
 def _base32_to_hex(sha1: Column) -> Column:
     """Each eight of the 32 characters are ten hexadecimal digits."""
-    digits = F.translate(sha1, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUV")
-    groups = (F.conv(F.substring(digits, start, 8), 32, 16) for start in range(1, 32, 8))
+    number = F.translate(sha1, f"{ascii_uppercase}234567", (digits + ascii_uppercase)[:32])
+    groups = (F.conv(F.substring(number, start, 8), 32, 16) for start in range(1, 32, 8))
     return F.lower(F.concat(*(F.lpad(group, 10, "0") for group in groups)))
 
 

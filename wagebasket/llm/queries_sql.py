@@ -74,7 +74,8 @@ WITH RECURSIVE docs AS (
         unnest([words[i + 1 : i + 5] FOR i IN range(greatest(len(words) - 4, 1))]) AS shingle
     FROM docs WHERE len(words) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    SELECT doc_id, count(shingle) AS size
+    FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS size
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL

@@ -28,6 +28,9 @@ MIN_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 64 * 2**20
 COMPRESSION_LEVEL = 3
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 ENTRY_COLUMNS = (
     "file string, offset long, length long, record_type string, headers map<string, string>,"
@@ -45,10 +48,10 @@ def write_archives(
     """Write a record for each row of ``page_id``, ``url`` and ``html`` to the new folder ``path``.
 
     The files are ``*.warc.gz`` of at most about ``archive_bytes``, with a gzip member per record.
-    Of equal payloads of at least ``min_revisit_bytes``, that of the largest ``page_id`` is stored as
-    a response and the others revisit it. The extension fields ``Page-ID``, ``Payload-Length`` and
-    ``Refers-To-Page-ID`` make a revisit understandable on its own. Only digests are shuffled to find
-    the equal payloads.
+    Of equal payloads of at least ``min_revisit_bytes``, that of the largest ``page_id`` is stored
+    as a response and the others revisit it. The extension fields ``Page-ID``, ``Payload-Length``
+    and ``Refers-To-Page-ID`` make a revisit understandable on its own. Only digests are shuffled to
+    find the equal payloads.
 
     Null html is an empty payload, and a null or empty url is ``about:blank``. Spaces, control and
     non-ASCII characters in a url are percent-encoded. A page without an id is always a response, as
@@ -62,9 +65,9 @@ def write_archives(
     pages = pages.select("page_id", "url", payload.alias("payload"), content)
     originals = (
         pages.groupBy("content")
-        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("content").alias("copies"))
-        .where(F.col("copies") > 1)
-        .drop("copies")
+        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("content").alias("rows"))
+        .where(F.col("rows") > 1)
+        .drop("rows")
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,8 +145,7 @@ def _page_record(
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original["page_id"],
         }
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    return format_record(headers, http % len(payload) + (b"" if is_revisit else payload))
+    return format_record(headers, HTTP_HEAD % len(payload) + (b"" if is_revisit else payload))
 
 
 def _target(url: str | None) -> str:

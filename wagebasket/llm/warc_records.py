@@ -137,4 +137,5 @@ def _has_digest(block: bytes, label: str) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return stated.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base_32 = base64.b32encode(digest).decode().lower().rstrip("=")
+    return stated.rstrip("=") in (digest.hex(), in_base_32)
