@@ -44,13 +44,8 @@ def fit_mcd(
             model = stage(model, f"{folder}/step-{step}")
             if (progress.get.get("gain") or 0) <= tolerance:
                 break
-        inliers = (
-            _with_distance(points, model, size)
-            .where(F.col("distance") <= chi_square_quantile(REWEIGHTING_SHARE, size))
-            .groupBy("cohort")
-            .agg(*_moments(size))
-        )
-        return stage(_estimate(inliers, resolution, REWEIGHTING_SHARE).drop("earlier_log_det"))
+        model = stage(_reweighted(points, model, resolution), f"{folder}/reweighted")
+        return stage(_reweighted(points, model, resolution))
 
 
 def squared_distance(vector: str, centre: str, precision: str, size: int) -> Column:
@@ -131,6 +126,22 @@ def _nearest_half(points: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _reweighted(points: DataFrame, model: DataFrame, resolution: Sequence[float]) -> DataFrame:
+    """The model of the points that ``model`` takes for inliers.
+
+    Beside many outliers the nearest half is most of the clean points, so the first model is too
+    wide and lets in more than its share. A second pass corrects that.
+    """
+    size = len(resolution)
+    inliers = (
+        _with_distance(points, model, size)
+        .where(F.col("distance") <= chi_square_quantile(REWEIGHTING_SHARE, size))
+        .groupBy("cohort")
+        .agg(*_moments(size))
+    )
+    return _estimate(inliers, resolution, REWEIGHTING_SHARE).drop("earlier_log_det")
+
+
 def _estimate(moments: DataFrame, resolution: Sequence[float], share: float) -> DataFrame:
     """The model from the moments of the innermost ``share`` of each cohort."""
     size = len(resolution)

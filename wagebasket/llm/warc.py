@@ -89,7 +89,7 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """A row for each valid record and each quarantined gap in the ``*.warc[.gz]`` files at ``path``.
+    """A row for each valid record and quarantined gap in the ``*.warc[.gz]`` files at ``path``.
 
     Both have their ``file``, ``offset`` and ``length``. A record has its ``record_type``, its
     ``headers`` under lower-case names, and its ``payload``. A gap has only ``damage``, the check
