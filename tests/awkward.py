@@ -85,6 +85,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         "regions": REGIONS,
         "countries": COUNTRIES,
         "economies": _economies(chance),
+        "employers": list(enumerate([*"NNSTUWNS", "n", None, *"SWN"])),
         "payroll": _with_copies(payroll, chance) + EXTREME_REPORTS,
         "payroll_revisions": _with_copies(_revisions(payroll, chance), chance),
         "price_obs": _with_copies(_prices(chance), chance) + EXTREME_OBSERVATIONS,

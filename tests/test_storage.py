@@ -3,13 +3,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, data_files, settings, shown, stopping_at
 from wagebasket.operators.lookups import add_up
 from wagebasket.storage.batch_table import BatchTable
-from wagebasket.storage.files import Folder, TemporaryFolder
+from wagebasket.storage.files import Folder, NumberedTexts, TemporaryFolder
 from wagebasket.storage.scratch import shared_folder
 from wagebasket.storage.tables import read_table, replace_table
 
@@ -24,8 +25,18 @@ def _session(master: str, **conf: str):
 def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(_session("yarn", **{"spark.checkpoint.dir": "hdfs:/work"})) == "hdfs:/work"
     assert shared_folder(_session("local[2]")).startswith("file:")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(_session("yarn"))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(_session(master))
+
+
+def test_the_last_numbered_text_is_found_across_thousands(spark, tmp_path):
+    texts = NumberedTexts(spark, str(tmp_path))
+    assert texts.last() == (0, "")
+    for number in (999, 1000):
+        texts.add(number, f"text {number}")
+    (tmp_path / "000000002").mkdir()
+    assert texts.last() == (1000, "text 1000")
 
 
 def test_a_temporary_folder_removes_only_itself(spark, tmp_path):
@@ -96,6 +107,13 @@ def test_only_touched_parts_are_rewritten(ledger):
     assert {file.parts[-3] for file in data_files(ledger.path) ^ before} == {"part=2001"}
 
 
+def test_one_large_part_is_written_by_many_tasks_without_adaptive_execution(spark, ledger):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        ledger.table.replace(spark.range(8000).selectExpr("2000 AS year", "id AS amount"), [2000])
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(ledger.path)]
+    assert sum(sizes) == 8000 and max(sizes) < 8000 / 3
+
+
 def test_an_emptied_part_does_not_show_its_older_rows(ledger):
     for batch, amount, expected in [("a", 1, 1), ("b", 1, 2), ("c", -2, None), ("d", 5, 5)]:
         ledger.add(batch, (2000, amount))

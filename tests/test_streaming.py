@@ -14,6 +14,7 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
+    data_files,
     observation,
     report,
     revision,
@@ -22,13 +23,16 @@ from tests.support import (
     shown,
     source_table,
     stopping_at,
+    write_sources,
 )
 from wagebasket.marts import panels
 from wagebasket.plans import streams, streams_sql
 from wagebasket.plans.details_sql import CLEAN_PRICES
 from wagebasket.plans.study import Study
 from wagebasket.storage.files import Folder
+from wagebasket.streaming import prices
 from wagebasket.streaming.feeds import replay, watch_folder
+from wagebasket.streaming.first_deliveries import first_deliveries
 from wagebasket.streaming.prices import LatestPrices, PriceWageAlerts, QuarterlyPrices
 from wagebasket.streaming.wages import IndustryWages, RevisedWages, WagePriceMart
 
@@ -156,15 +160,66 @@ def test_a_running_job_keeps_its_result_current(spark, tmp_path):
         query.stop()
 
 
-@pytest.mark.parametrize("files, copied", [(1, True), (6, False)])
-def test_a_replay_has_several_batches_and_copies_only_when_it_must(spark, tmp_path, files, copied):
-    rows, inbox = awkward_tables()["payroll"], Inbox(spark, tmp_path, "payroll")
+@pytest.mark.parametrize("files", [1, 2, 6])
+def test_a_replay_has_several_batches_and_takes_in_later_files(spark, tmp_path, files):
+    inbox = Inbox(spark, tmp_path, "payroll")
     for number in range(files):
-        inbox.deliver(*rows[number::files])
-    stream = replay(spark, str(tmp_path), "payroll", str(tmp_path / "work"))
+        inbox.deliver(*(report(n, 100) for n in range(number, 6, files)))
     job = IndustryWages(spark, str(tmp_path / "job"), source_table(spark, "industries", []))
-    query = job.start(stream)
-    query.awaitTermination()
-    sizes = [progress.numInputRows for progress in query.recentProgress]
-    assert len(sizes) == 3 and sum(sizes) == len(rows)
-    assert (tmp_path / "work").exists() == copied
+
+    def batch_sizes() -> list[int]:
+        query = job.start(replay(spark, str(tmp_path), "payroll", job.folder))
+        query.awaitTermination()
+        return [progress.numInputRows for progress in query.recentProgress]
+
+    sizes = batch_sizes()
+    assert len(sizes) > 1 and sum(sizes) == 6
+    inbox.deliver(report(7, 800))
+    assert batch_sizes() == [1]
+    assert shown(job.result()) == ["None 2010 7 200"]
+
+
+@pytest.mark.parametrize("stored_as", ["parquet", "orc", "csv", "catalog"])
+def test_a_stream_casts_a_source_as_a_batch_does(spark, tmp_path, stored_as):
+    rows = source_table(spark, "payroll", [report(n, 10.25 * n, year=2000 + n) for n in range(4)])
+    writer = rows.withColumn("value", rows["value"].cast("double")).repartition(3).write
+    if stored_as == "catalog":
+        spark.sql("CREATE DATABASE streamed")
+        writer.saveAsTable("streamed.payroll")
+    else:
+        writer.save(f"{tmp_path}/payroll.{stored_as}", stored_as, None, "payroll_year", header=True)
+    location = "catalog:streamed" if stored_as == "catalog" else str(tmp_path)
+    replay(spark, location, "payroll", str(tmp_path / "work"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/work/inbox/payroll"), rows_of(rows))
+
+
+def test_a_rewritten_source_file_is_an_error_and_no_silent_loss(spark, tmp_path):
+    source = write_sources(tmp_path / "source", payroll=[report(1, 100)])
+    replay(spark, source, "payroll", str(tmp_path))
+    write_sources(tmp_path / "source", payroll=[report(1, 100), report(2, 100)])
+    with pytest.raises(ValueError, match="rewritten"):
+        replay(spark, source, "payroll", str(tmp_path))
+
+
+def test_latest_prices_rewrite_their_table_only_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(prices, "BATCHES_PER_COMPACTION", 2)
+    job, rewrites = LatestPrices(spark, str(tmp_path)), []
+    for number in range(4):
+        before = data_files(tmp_path / "shelves")
+        batch = source_table(spark, "price_obs", [observation(number, 10 + number)])
+        job.take_in(job.prepare(batch), number)
+        rewrites.append(data_files(tmp_path / "shelves") != before)
+        assert shown(job.result(), "price") == [f"1{number}.00"]
+    assert rewrites == [False, True, False, True]
+
+
+def test_a_batch_is_compared_only_with_the_ids_of_its_own_load_days(spark, tmp_path):
+    def offer(number: int, *rows: dict) -> tuple[list[str], set[str]]:
+        batch = source_table(spark, "price_obs", rows)
+        with first_deliveries(batch, number, str(tmp_path)) as fresh:
+            ids = sorted(shown(fresh, "obs_id"))
+        return ids, {Path(file).parts[-3] for file in fresh.select("obs_id").inputFiles()}
+
+    monday, tuesday = observation(1, 10, "2010-01-04"), observation(2, 10, "2010-01-05")
+    assert offer(0, monday, tuesday) == (["1", "2"], set())
+    assert offer(1, tuesday, observation(3, 10, "2010-01-05")) == (["3"], {"period=2010-01-05"})

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.concurrency import side_by_side
@@ -17,7 +17,6 @@ TOTALS_SCHEMA = (
     "year int, industry_branch_code string, category_code bigint, region_code string, "
     "total decimal(38,2), row_count bigint"
 )
-ADVANCE_PREFIX = "loaded before "
 
 
 class IncrementalMart:
@@ -43,31 +42,35 @@ class IncrementalMart:
         by_year = F.coalesce("year", F.lit(0))
         self._totals = BatchTable(spark, f"{marts_dir}/wage_price_totals", TOTALS_SCHEMA, by_year)
 
-    def take_in(self, batch: str, payroll: DataFrame, price_obs: DataFrame) -> None:
+    def take_in(self, batch: str, payroll: DataFrame, price_obs: DataFrame, mark: str = "") -> None:
         """Add a batch of new rows. A batch name that was seen before is not counted again."""
         wages = panels.wage_totals(payroll).withColumnRenamed("payroll_year", "year")
         self._totals.merge(
             wages.unionByName(panels.price_totals(price_obs), allowMissingColumns=True),
             lambda stored, new: add_up(stored.unionByName(new), TOTALS_KEYS, panels.MEASURES),
             batch,
+            mark,
         )
         self._totals.follow("mart", self._rebuild)
 
-    def advance(self, payroll: DataFrame, price_obs: DataFrame, until: datetime) -> None:
-        """Add the rows of whole tables that were loaded since the last advance, before ``until``.
+    def advance(
+        self, payroll: DataFrame, price_obs: DataFrame, until: datetime | None = None
+    ) -> None:
+        """Add the rows of whole tables that were loaded after the last row taken in so far.
 
-        Choose a moment up to which loading is complete. One that was reached before adds nothing,
-        and ``datetime.max`` adds all that is left.
+        ``until`` leaves out what was loaded from that moment on; give one while loading is under
+        way. Progress is the greatest ``loaded_at`` really taken in, so no call shuts out later
+        rows.
         """
-        reached = self._totals.last_batch(ADVANCE_PREFIX)
-        since = datetime.fromisoformat(reached) if reached else datetime.min
-        until = max(since, until)
-        start, end = (F.lit(moment.isoformat()).cast("timestamp_ntz") for moment in (since, until))
-        is_new = F.col("loaded_at") >= start
-        if until < datetime.max:
-            is_new &= F.col("loaded_at") < end
-        batch = ADVANCE_PREFIX + until.isoformat()
-        self.take_in(batch, payroll.where(is_new), price_obs.where(is_new))
+        loaded_at, is_new = F.col("loaded_at"), F.lit(True)
+        if reached := self._totals.mark():
+            is_new &= loaded_at > _moment(reached)
+        if until:
+            is_new &= loaded_at < _moment(until.isoformat())
+        arrivals = payroll.select(loaded_at).union(price_obs.select(loaded_at)).where(is_new)
+        latest = arrivals.agg(F.max(loaded_at).cast("string")).first()[0] or reached
+        is_new &= loaded_at <= _moment(latest or None)
+        self.take_in(f"loaded by {latest}", payroll.where(is_new), price_obs.where(is_new), latest)
 
     def snapshot(self, name: str) -> list[DataFrame]:
         """The wage and price panels as they were when a snapshot of this name was first taken."""
@@ -96,3 +99,7 @@ class IncrementalMart:
             totals.where(~is_wage), self._categories, self._regions
         )
         return wages, panels.national_prices(regional)
+
+
+def _moment(text: str | None) -> Column:
+    return F.lit(text).cast("timestamp_ntz")

@@ -7,7 +7,6 @@ greatest ``revised_at`` and then ``revision_id`` counts, and an original is olde
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.operators.upserts import upsert
 from wagebasket.sources.schemas import REPORT_FIELDS
 from wagebasket.storage.batch_table import BatchTable, by_id_runs
 
@@ -75,7 +74,13 @@ def version_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 def merge_versions(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The versions that count, of two tables that each have one per id."""
-    return upsert(stored, new, ["payroll_id"], latest_versions)
+    return latest_versions(stored.unionByName(new))
+
+
+def standing_reports(payroll: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The reports that stand after the revisions, each id once."""
+    versions = merge_versions(original_versions(payroll), revised_versions(revisions))
+    return versions.where(~F.col("deleted")).select("payroll_id", *REPORT_FIELDS)
 
 
 class ReportTable:

@@ -10,7 +10,7 @@ from wagebasket.marts.incremental import IncrementalMart
 from wagebasket.plans.study import Study, target_folder
 
 LOOKED_UP_BRANCHES = ("Building trades", "Schools and tutoring")
-LOAD_CUTOFFS = (datetime(2018, 1, 1), datetime(2019, 1, 1), datetime.max)
+LOAD_CUTOFFS = (datetime(2018, 1, 1), datetime(2019, 1, 1))
 
 
 def industry_wages(spark: SparkSession, source: str) -> DataFrame:
@@ -74,13 +74,14 @@ def incremental_mart_refresh(
 ) -> DataFrame:
     """Build the mart from the rows loaded before the first cutoff, then merge the later loads.
 
-    Returns the final mart, each row marked with what the later loads did to it.
+    Returns the final mart, each row marked with what the later loads did to it. Run on the same
+    target again, it takes in what has been loaded since.
     """
     study, target = Study(spark, source), target_folder(spark, target)
     mart = IncrementalMart(spark, target, *study.code_lists)
     facts = study.tables("payroll", "price_obs")
     mart.advance(*facts, until=cutoffs[0])
     first_panels = mart.snapshot("first")
-    for cutoff in cutoffs[1:]:
+    for cutoff in [*cutoffs[1:], None]:
         mart.advance(*facts, until=cutoff)
     return wage_price.with_changes(mart.read(), *first_panels)

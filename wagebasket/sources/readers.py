@@ -18,6 +18,9 @@ FORMATS = {
     "csv": {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"},
 }
 
+# By default a stream skips files that look a week older than its newest.
+ANY_FILE_AGE = "36500d"
+
 
 def source_format(spark: SparkSession, location: str, name: str) -> str:
     """How the table is stored at ``location``: one of :data:`FORMATS`, or ``catalog``."""
@@ -33,8 +36,28 @@ def source_format(spark: SparkSession, location: str, name: str) -> str:
 def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     """A source table with its declared schema. A missing or mistyped column is an error."""
     stored_as = source_format(spark, location, name)
+    return conform(_as_stored(spark, location, name, stored_as), name, untyped=stored_as == "csv")
+
+
+def stream_source(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The rows of :func:`read_source` as a stream, which also gets files that are added later."""
+    stored_as = source_format(spark, location, name)
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    if stored_as == "catalog":
+        return conform(reader.table(_catalog_name(location, name)), name)
+    entry = f"{name}.{stored_as}"
+    # A stream can't be pointed at a single file, but it can at a pattern that matches only that.
+    pattern = entry if Folder(spark, location).has_folder(entry) else f"{entry[:-1]}[{entry[-1]}]"
+    schema = _as_stored(spark, location, name, stored_as).schema
+    stream = reader.load(f"{location}/{pattern}", stored_as, schema, **FORMATS[stored_as])
+    return conform(stream, name, untyped=stored_as == "csv")
+
+
+def _catalog_name(location: str, name: str) -> str:
+    return f"{location.removeprefix(CATALOG_PREFIX)}.{name}"
+
+
+def _as_stored(spark: SparkSession, location: str, name: str, stored_as: str) -> DataFrame:
     if stored_as == "catalog":
-        table = spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}")
-    else:
-        table = spark.read.load(f"{location}/{name}.{stored_as}", stored_as, **FORMATS[stored_as])
-    return conform(table, name, untyped=stored_as == "csv")
+        return spark.table(_catalog_name(location, name))
+    return spark.read.load(f"{location}/{name}.{stored_as}", stored_as, **FORMATS[stored_as])

@@ -37,6 +37,7 @@ SCHEMAS = {
         loaded_at=_MOMENT,
     ),
     "price_export": _schema(line_id=_LONG, file_name=_TEXT, raw_line=_TEXT),
+    "employers": _schema(employer_id=_LONG, region_code=_TEXT),
     "industries": _schema(code=_TEXT, name=_TEXT),
     "categories": _schema(code=_LONG, name=_TEXT),
     "regions": _schema(code=_TEXT, name=_TEXT),

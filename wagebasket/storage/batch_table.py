@@ -2,13 +2,15 @@
 
 import json
 from collections.abc import Callable, Collection
-from urllib.parse import quote, unquote
+from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagebasket.storage.files import Folder
+from wagebasket.operators.skew import full_width
+from wagebasket.storage.files import Folder, NumberedTexts
 from wagebasket.storage.scratch import cached
 from wagebasket.storage.tables import replace_partitions
 
@@ -17,12 +19,22 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 # Stored tables must be rebuilt when this changes.
 ID_PARTS = 1024
 
+# More slots than tasks even out the writing, at the price of more files.
+SLOTS_PER_TASK = 2
+
 
 def by_id_runs(column: str, run_length: int) -> Column:
     """Parts in which neighbouring ids lie together, so that a batch of them touches few parts."""
     return F.expr(f"pmod({column} DIV {run_length}, {ID_PARTS})")
 
 
+class _Commit(NamedTuple):
+    version: int
+    batch: str
+    mark: str
+    parts: dict[int, dict]
+
+
 class BatchTable:
     """Rewrites only the parts that a batch touches, and survives a stop at any point.
 
@@ -38,16 +50,16 @@ class BatchTable:
         self._spark, self._path = spark, path
         self._schema = StructType.fromDDL(schema)
         self._part = part.cast("int")
-        self._commits = Folder(spark, f"{path}/commits")
+        self._commits = NumberedTexts(spark, f"{path}/commits")
+        self._earlier_batches = Folder(spark, f"{path}/batches")
 
     def has(self, batch: str) -> bool:
         """Whether the batch has been taken in."""
-        return self._commits.last_match(f"*@{quote(batch, safe='')}.json") is not None
+        return batch == self._last_commit().batch or self._earlier_batches.has(_file_name(batch))
 
-    def last_batch(self, prefix: str) -> str | None:
-        """The rest of the name of the latest batch whose name starts with ``prefix``."""
-        commit = self._commits.last_match(f"*@{quote(prefix, safe='')}*.json")
-        return commit and unquote(commit.split("@")[1].removesuffix(".json")).removeprefix(prefix)
+    def mark(self) -> str:
+        """The latest note of progress that was committed with a batch, or the empty text."""
+        return self._last_commit().mark
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that ``rows`` fall into."""
@@ -55,15 +67,14 @@ class BatchTable:
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all parts or of some."""
-        _, state = self._last_commit()
         folders = [
             f"{self._path}/rows/part={part}/copy={entry['copy']}"
-            for part, entry in state.items()
+            for part, entry in self._last_commit().parts.items()
             if entry["has_rows"] and (parts is None or part in parts)
         ]
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def merge(self, changes: DataFrame, combine: Combine, batch: str = "") -> None:
+    def merge(self, changes: DataFrame, combine: Combine, batch: str = "", mark: str = "") -> None:
         """Replace the parts that ``changes`` touch with ``combine(their stored rows, changes)``.
 
         ``changes`` must be what the table would hold if this batch were its only one. A batch
@@ -71,44 +82,66 @@ class BatchTable:
         """
         if batch and self.has(batch):
             return
-        if not self._last_commit()[1]:
-            self.replace(changes, batch=batch)
+        if not self._last_commit().parts:
+            self.replace(changes, batch=batch, mark=mark)
             return
         with cached(changes):
             parts = self.parts_of(changes)
-            self.replace(combine(self.read(parts), changes), parts, batch)
+            self.replace(combine(self.read(parts), changes), parts, batch, mark)
 
-    def replace(self, rows: DataFrame, parts: Collection[int] = (), batch: str = "") -> None:
-        """Make ``rows`` the content of the parts they fall into, and empty other ``parts``."""
-        version, state = self._last_commit()
-        in_first_copy = [part for part, entry in state.items() if entry["copy"] == 0]
+    def replace(
+        self, rows: DataFrame, parts: Collection[int] = (), batch: str = "", mark: str = ""
+    ) -> None:
+        """Make ``rows`` the content of the parts they fall into, and empty other ``parts``.
+
+        A hash of each row spreads a part over its share of the tasks, however large it is.
+        """
+        last = self._last_commit()
+        in_first_copy = [part for part, entry in last.parts.items() if entry["copy"] == 0]
+        slots = -(-SLOTS_PER_TASK * full_width(self._spark) // max(len(parts), 1))
         written = Observation()
         placed = (
             rows.to(self._schema)
-            .withColumn("part", self._part)
-            .hint("rebalance", "part")
+            .withColumns({"part": self._part, "slot": F.pmod(F.hash(*self._schema.names), slots)})
+            .hint("rebalance", "part", "slot")
+            .drop("slot")
             .withColumn("copy", F.col("part").isin(in_first_copy).cast("int"))
             .observe(written, F.collect_set("part").alias("parts"))
         )
         replace_partitions(placed, f"{self._path}/rows", "part", "copy")
         filled = set(written.get["parts"])
-        for part in filled.union(parts):
-            copy = int(part in in_first_copy)
-            state[part] = {"copy": copy, "has_rows": part in filled, "version": version + 1}
-        self._commits.add_text(f"{version + 1:012}@{quote(batch, safe='')}.json", json.dumps(state))
+        entries = {
+            part: {"copy": int(part in in_first_copy), "has_rows": part in filled}
+            for part in filled.union(parts)
+        }
+        self._commit(last, entries, batch, mark)
+
+    def clear(self) -> None:
+        """Empty every part."""
+        last = self._last_commit()
+        emptied = {part: entry | {"has_rows": False} for part, entry in last.parts.items()}
+        self._commit(last, emptied)
 
     def follow(self, follower: str, update: Callable[[list[int]], None]) -> None:
         """Call ``update`` with the parts that changed since it last finished for ``follower``."""
-        progress = Folder(self._spark, f"{self._path}/followers/{follower}")
-        seen = int(progress.last_match("[0-9]*") or 0)
-        version, state = self._last_commit()
-        if version > seen:
-            update([part for part, entry in state.items() if entry["version"] > seen])
-            progress.add_text(f"{version:012}", "")
-
-    def _last_commit(self) -> tuple[int, dict[int, dict]]:
-        name = self._commits.last_match("*@*.json")
-        if name is None:
-            return 0, {}
-        state = json.loads(self._commits.read_text(name))
-        return int(name.split("@")[0]), {int(part): entry for part, entry in state.items()}
+        progress = NumberedTexts(self._spark, f"{self._path}/followers/{follower}")
+        (seen, _), last = progress.last(), self._last_commit()
+        if last.version > seen:
+            update([part for part, entry in last.parts.items() if entry["version"] > seen])
+            progress.add(last.version, "")
+
+    def _commit(self, last: _Commit, entries: dict, batch: str = "", mark: str = "") -> None:
+        if last.batch and not self._earlier_batches.has(_file_name(last.batch)):
+            self._earlier_batches.add_text(_file_name(last.batch), last.batch)
+        version = last.version + 1
+        changed = {part: entry | {"version": version} for part, entry in entries.items()}
+        self._commits.add(version, json.dumps([batch, mark or last.mark, last.parts | changed]))
+
+    def _last_commit(self) -> _Commit:
+        version, text = self._commits.last()
+        batch, mark, parts = json.loads(text) if text else ("", "", {})
+        return _Commit(version, batch, mark, {int(part): entry for part, entry in parts.items()})
+
+
+def _file_name(batch: str) -> str:
+    return sha256(batch.encode()).hexdigest()

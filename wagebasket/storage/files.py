@@ -18,6 +18,15 @@ class Folder:
         """Whether the folder holds a file or folder called ``name``."""
         return self._fs.exists(self._child(name))
 
+    def has_folder(self, name: str) -> bool:
+        """Whether ``name`` is a folder in this one."""
+        return self._fs.isDirectory(self._child(name))
+
+    def matches(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in alphabetical order."""
+        found = self._fs.globStatus(self._child(pattern))
+        return [match.getPath().getName() for match in found or ()]
+
     def last_match(self, pattern: str) -> str | None:
         """The alphabetically last name that matches a glob pattern, if any does."""
         matches = self._fs.globStatus(self._child(pattern))
@@ -53,6 +62,24 @@ class Folder:
         return self._path_type(self._path, name)
 
 
+class NumberedTexts:
+    """Small texts under rising numbers, filed by the thousand so that the last is quick to find."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path, self._folder = spark, path, Folder(spark, path)
+
+    def add(self, number: int, text: str) -> None:
+        """Store a text whole or not at all. A number that is taken is an error."""
+        Folder(self._spark, f"{self._path}/{number // 1000:09}").add_text(f"{number:012}", text)
+
+    def last(self) -> tuple[int, str]:
+        """The greatest number with its text, or 0 and the empty text."""
+        for thousand in reversed(self._folder.matches("[0-9]*")):
+            if name := self._folder.last_match(f"{thousand}/[0-9]*"):
+                return int(name), self._folder.read_text(f"{thousand}/{name}")
+        return 0, ""
+
+
 class TemporaryFolder(Folder):
     """A new, uniquely named folder that goes when the Spark application ends, if not before."""
 

@@ -12,12 +12,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for shared work. Only a local session may do without."""
+    """The folder that the cluster names for shared work. Only a single process may do without."""
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 

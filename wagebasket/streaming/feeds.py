@@ -4,17 +4,15 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagebasket.sources.readers import read_source, source_format
+from wagebasket.sources.readers import ANY_FILE_AGE, read_source, stream_source
 from wagebasket.sources.schemas import SCHEMAS
-from wagebasket.storage.tables import is_stored, replace_table
 
-ARRIVAL_TIME = {"payroll": "loaded_at", "price_obs": "loaded_at", "payroll_revisions": "revised_at"}
 MIN_ROWS_PER_FILE = 40_000
 
 
 def watch_folder(spark: SparkSession, inbox: str, name: str, files_per_batch: int) -> DataFrame:
     """A stream of the Parquet files that land in ``inbox``, with the schema of source ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
@@ -23,22 +21,23 @@ def replay(
 ) -> DataFrame:
     """A whole source table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    A Parquet table of enough files is streamed where it lies. Any other is first cut into files,
-    roughly in order of arrival, under ``work_dir``; rows added to it afterwards are not replayed.
+    Each call first copies the source files that no earlier call has seen to an inbox in
+    ``work_dir``, exactly once, in the declared types and cut small enough for a batch to occupy
+    every core. A source may grow only by new files; one that was rewritten is an error.
     """
-    table = read_source(spark, location, name)
     inbox = f"{work_dir}/inbox/{name}"
-    if not is_stored(spark, inbox):
-        if source_format(spark, location, name) == "parquet" and len(table.inputFiles()) >= batches:
-            inbox = f"{location}/{name}.parquet"
-        else:
-            _cut_into_files(table.sortWithinPartitions(ARRIVAL_TIME[name]), inbox, batches)
-    waiting = spark.read.schema(table.schema).parquet(inbox).inputFiles()
-    return watch_folder(spark, inbox, name, math.ceil(len(waiting) / batches))
-
-
-def _cut_into_files(table: DataFrame, inbox: str, batches: int) -> None:
-    """Copy a table without a shuffle, in enough files for each batch to occupy every core."""
-    rows, cores = table.count(), table.sparkSession.sparkContext.defaultParallelism
+    rows, cores = read_source(spark, location, name).count(), spark.sparkContext.defaultParallelism
     files = batches * max(1, min(cores, rows // (batches * MIN_ROWS_PER_FILE)))
-    replace_table(table, inbox, maxRecordsPerFile=math.ceil(rows / files))
+    (
+        stream_source(spark, location, name)
+        .writeStream.option("checkpointLocation", f"{work_dir}/intake/{name}")
+        .option("maxRecordsPerFile", math.ceil(rows / files))
+        .trigger(availableNow=True)
+        .start(inbox, "parquet")
+        .awaitTermination()
+    )
+    waiting = spark.read.schema(SCHEMAS[name]).parquet(inbox)
+    copied = waiting.count()
+    if copied != rows and not rows < copied <= read_source(spark, location, name).count():
+        raise ValueError(f"source {name} has {rows} rows but delivered {copied}; it was rewritten")
+    return watch_folder(spark, inbox, name, math.ceil(len(waiting.inputFiles()) / batches) or 1)

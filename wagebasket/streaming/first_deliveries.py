@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,10 @@ from wagebasket.storage.files import Folder
 from wagebasket.storage.scratch import cached
 from wagebasket.storage.tables import replace_partitions
 
-SEEN_SCHEMA = "obs_id bigint, load_day date, load_year int, batch bigint"
+SEEN_SCHEMA = "obs_id bigint, load_day date, period string, batch bigint"
+
+# A batch is filed by day, or by year if it spans more days than this, as a backfill does.
+MAX_DAY_FOLDERS = 31
 
 
 @contextmanager
@@ -22,25 +26,30 @@ def first_deliveries(batch: DataFrame, batch_id: int, path: str) -> Iterator[Dat
     time of loading, and a batch is compared only with the ids that were loaded on its own days. A
     batch that is offered again gets the same answer and replaces its own files.
     """
-    fresh = batch.distinct()
-    seen = _seen_on_same_days(batch, batch_id, path) if batch_id else None
-    if seen is not None:
+    fresh, days = batch.distinct(), _load_days(batch)
+    if folders := _folders_of(Folder(batch.sparkSession, path), days):
+        reader = batch.sparkSession.read.schema(SEEN_SCHEMA).option("basePath", path)
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        seen = reader.parquet(*(f"{path}/{folder}" for folder in folders))
+        seen = seen.where(f"batch < {batch_id} AND load_day IN ({listed})")
         fresh = fresh.join(seen, "obs_id", "left_anti")
     with cached(fresh):
         yield fresh
-        filing = {"load_year": F.year("load_day"), "batch": F.lit(batch_id)}
+        is_wide = len(days) > MAX_DAY_FOLDERS and len(_load_days(fresh)) > MAX_DAY_FOLDERS
+        period = F.year("load_day") if is_wide else F.col("load_day")
+        filing = {"period": period.cast("string"), "batch": F.lit(batch_id)}
         ids = fresh.select("obs_id", F.to_date("loaded_at").alias("load_day")).withColumns(filing)
-        replace_partitions(ids.hint("rebalance", "load_year"), path, *filing)
-
-
-def _seen_on_same_days(rows: DataFrame, batch_id: int, path: str) -> DataFrame | None:
-    """The ids of earlier batches from the load days of ``rows``, which the calendar bounds."""
-    spark = rows.sparkSession
-    days = rows.agg(F.collect_set(F.to_date("loaded_at"))).first()[0]
-    years = filter(Folder(spark, path).has, {f"load_year={day.year}" for day in days})
-    folders = [f"{path}/{year}" for year in years]
-    if not folders:
-        return None
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    seen = spark.read.schema(SEEN_SCHEMA).option("basePath", path).parquet(*folders)
-    return seen.where(f"batch < {batch_id} AND load_day IN ({listed})")
+        replace_partitions(ids, path, *filing)
+
+
+def _load_days(rows: DataFrame) -> list[date]:
+    """The calendar bounds these."""
+    return rows.agg(F.collect_set(F.to_date("loaded_at"))).first()[0]
+
+
+def _folders_of(seen: Folder, days: list[date]) -> list[str]:
+    """The existing folders that may hold ids which were loaded on ``days``."""
+    wanted = {f"period={period}" for day in days for period in (day, day.year)}
+    if len(days) > MAX_DAY_FOLDERS:
+        return [folder for folder in seen.matches("period=*") if folder in wanted]
+    return sorted(filter(seen.has, wanted))

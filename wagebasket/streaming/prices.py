@@ -12,7 +12,6 @@ from wagebasket.functions.decimals import growth_gap, pct_change, quotient
 from wagebasket.operators.lookups import add_up
 from wagebasket.operators.periods import join_yearly
 from wagebasket.operators.skew import per_key
-from wagebasket.operators.upserts import upsert
 from wagebasket.sources.cleaning import usable_prices
 from wagebasket.storage.batch_table import BatchTable, by_id_runs
 from wagebasket.storage.scratch import stage
@@ -22,6 +21,7 @@ from wagebasket.streaming.job import StreamJob
 
 LATE_AFTER_DAYS = 90
 OUTLETS_PER_RUN = 20_000
+BATCHES_PER_COMPACTION = 48
 
 QUARTER_KEYS = ("category_code", "quarter_start")
 QUARTERS_SCHEMA = (
@@ -102,25 +102,50 @@ class LatestPrices(StreamJob):
 
     Only the two latest observations of a shelf are kept. A repeat of either changes nothing and a
     repeat of an older one is not among them, so no ids need to be remembered.
+
+    Every batch touches outlets all over the table. It is therefore only stored beside it, and the
+    table is rewritten once in :data:`BATCHES_PER_COMPACTION` batches and after catching up.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         by_outlet = by_id_runs("outlet_id", OUTLETS_PER_RUN)
         self._shelves = BatchTable(spark, f"{folder}/shelves", SHELVES_SCHEMA, by_outlet)
+        recent_schema = f"{SHELVES_SCHEMA}, turn int"
+        self._recent = BatchTable(spark, f"{folder}/recent", recent_schema, F.col("turn"))
 
     def prepare(self, price_obs: DataFrame) -> DataFrame:
         return usable_prices(price_obs, "outlet_id").select(*SHELF, "date_from", "obs_id", "value")
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        self._shelves.merge(
-            per_key(batch, SHELF, _latest_two),
-            lambda stored, new: upsert(stored, new, SHELF, lambda rows: _latest_two(_visits(rows))),
-        )
+        turn = batch_id % BATCHES_PER_COMPACTION
+        self._recent.replace(per_key(batch, SHELF, _latest_two).withColumn("turn", F.lit(turn)))
+        if turn == BATCHES_PER_COMPACTION - 1:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the recent batches into the table. After a stop, doing it again is safe."""
+        recent = self._recent.read().drop("turn")
+        if recent.inputFiles():
+            parts = self._shelves.parts_of(recent)
+            self._shelves.replace(_folded(self._shelves.read(parts), recent), parts)
+            self._recent.clear()
+
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
+        self.start(*streams).awaitTermination()
+        self.compact()
+        return self.result()
 
     def result(self) -> DataFrame:
-        shelves = self._shelves.read().drop("last_id", "prev_id")
-        return shelves.withColumn("change_pct", pct_change("price", "prev_price"))
+        recent, shelves = self._recent.read().drop("turn"), self._shelves.read()
+        current = _folded(shelves, recent) if recent.inputFiles() else shelves
+        change = pct_change("price", "prev_price")
+        return current.drop("last_id", "prev_id").withColumn("change_pct", change)
+
+
+def _folded(shelves: DataFrame, recent: DataFrame) -> DataFrame:
+    """A shelf has one row in the table and one in each recent batch at most, so none is hot."""
+    return _latest_two(_visits(shelves.unionByName(recent).repartition(*SHELF)))
 
 
 def _latest_two(visits: DataFrame) -> DataFrame:
