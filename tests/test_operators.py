@@ -146,7 +146,7 @@ def test_clipping_has_no_limit_on_iterations_and_splits_crowded_cells(spark):
     assert_same_rows(sigma_clipped(table, ["name"], "amount"), expected)
 
 
-def test_pooled_bootstrap_agrees_with_resampling_every_row(spark):
+def test_poisson_bootstrap_agrees_with_resampling_every_row(spark):
     chance, rows, bounds = np.random.default_rng(0), [], {}
     for size in (30, 200, 5000):
         old = chance.integers(10_000, 40_000, size)
@@ -172,7 +172,7 @@ def _cluster(spark, points: np.ndarray, k: int, partitions: int = 2):
     return clustered.orderBy("id").toPandas()
 
 
-def test_kmeans_finds_a_far_point_among_many_more_than_it_samples(spark):
+def test_kmeans_finds_one_far_point_among_thousands(spark):
     chance = np.random.default_rng(0)
     blobs = [chance.normal(centre, 1, (3000, 2)) for centre in ([0, 0], [4, 0], [0, 5])]
     blobs.append(np.array([[900.0, 900.0]]))
@@ -186,6 +186,12 @@ def test_kmeans_finds_a_far_point_among_many_more_than_it_samples(spark):
     assert _cluster(spark, points, k=4, partitions=5).cluster.equals(found.cluster)
 
 
+def test_kmeans_reseeds_a_centre_that_loses_its_points(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_seeded", lambda *_: [[[0.0], [99.0], [999.0]]])
+    found = _cluster(spark, np.array([[0.0], [1.0], [10.0], [11.0], [30.0]]), k=3)
+    assert list(found.cluster) == [0, 0, 1, 1, 2]
+
+
 def test_kmeans_makes_fewer_clusters_of_few_distinct_points(spark):
     found = _cluster(spark, np.array([[1.0, 1.0], [2.0, 2.0], [1.0, 1.0]]), k=4)
     assert list(found.cluster) == [0, 1, 0] and not found.distance.any()

@@ -1,21 +1,27 @@
-"""Bootstrap intervals for a ratio of sums, at a cost that does not grow with the group.
+"""Bootstrap intervals for a ratio of sums, without bringing a group together.
 
-Rows are dealt at random into a fixed number of pools and summed; the pools are then resampled.
-Sums over random pools vary as sums over rows do, so the intervals agree (the method of random
-groups; Wolter, "Introduction to Variance Estimation"). In small groups most pools hold one row.
+Every row is its own resampling unit. In each resample it counts a Poisson(1) number of times, which
+needs no knowledge of the other rows (Hanley and MacGibbon, 2006). Tasks add up their own rows for
+all resamples, and only those sums are shuffled.
 """
 
-import zlib
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-POOLS = 1024
 RESAMPLES = 1000
 
+# So many rows are weighted at a time, which keeps their weights in the processor's cache.
+ROWS_PER_STEP = 128
+
+# The Poisson(1) count for each value of 16 random bits.
+_SHARES = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+_POISSON = np.searchsorted(_SHARES, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+
 
 def ratio_intervals(
     rows: DataFrame,
@@ -29,26 +35,56 @@ def ratio_intervals(
     """Per group: its ``size``, the ``ratio`` of the two sums, and ``ratio_low`` to ``ratio_high``.
 
     ``unit`` identifies a row within its group, and ``denominator`` must be positive. All chance
-    comes from hashes of the keys, so a rerun gives the same intervals.
+    comes from hashes of the keys and the unit, so a rerun gives the same intervals.
     """
-    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-
-    def resample(key: tuple, pools: pd.DataFrame) -> pd.DataFrame:
-        pools = pools.sort_values("pool")
-        top, bottom = pools["top"].to_numpy(), pools["bottom"].to_numpy()
-        chance = np.random.default_rng([seed, *(zlib.crc32(str(part).encode()) for part in key)])
-        drawn = chance.integers(len(pools), size=(RESAMPLES, len(pools)))
-        low, high = np.quantile(top[drawn].sum(axis=1) / bottom[drawn].sum(axis=1), tails)
-        return pd.DataFrame([(*key, pools["rows"].sum(), top.sum() / bottom.sum(), low, high)])
-
-    pool = F.pmod(F.xxhash64(F.lit(seed), *keys, unit), F.lit(POOLS))
-    pooled = rows.groupBy(*keys, pool.alias("pool")).agg(
-        F.count("*").alias("rows"),
-        F.sum(numerator).cast("double").alias("top"),
-        F.sum(denominator).cast("double").alias("bottom"),
+    units = rows.select(
+        F.struct(*keys).alias("keys"),
+        F.xxhash64(F.to_json(F.struct(*keys))).alias("group"),
+        F.xxhash64(F.lit(seed), *keys, unit).alias("seed"),
+        F.col(numerator).cast("double").alias("top"),
+        F.col(denominator).cast("double").alias("bottom"),
     )
-    # The pools are few but slow to resample, so keep Spark from merging them into one task.
-    spread = pooled.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-    measures = "size bigint, ratio double, ratio_low double, ratio_high double"
-    schema = f"{rows.select(*keys).schema.toDDL()}, {measures}"
-    return spread.groupBy(*keys).applyInPandas(resample, schema)
+    schema = f"{units.select('keys', 'top', 'bottom').schema.toDDL()}, nth long, size long"
+    is_original, ratio = F.col("nth") == 0, F.try_divide("top", "bottom")
+    tails = F.percentile(F.when(~is_original, ratio), [(1 - confidence) / 2, (1 + confidence) / 2])
+    return (
+        units.sortWithinPartitions("group")
+        .mapInArrow(_resampled_sums, schema)
+        .groupBy(*(f"keys.{key}" for key in keys), "nth")
+        .agg(*(F.sum(name).alias(name) for name in ("size", "top", "bottom")))
+        .groupBy(*keys)
+        .agg(
+            F.max("size").alias("size"),
+            F.max(F.when(is_original, ratio)).alias("ratio"),
+            tails[0].alias("ratio_low"),
+            tails[1].alias("ratio_high"),
+        )
+    )
+
+
+def _resampled_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each group of a sorted batch, its sums as they are (``nth`` 0) and in each resample."""
+    for batch in batches:
+        seeds = batch["seed"].to_numpy().view(np.uint64)
+        values = np.array([batch["top"], batch["bottom"]])
+        _, starts, sizes = np.unique(batch["group"], return_index=True, return_counts=True)
+        for start, size in zip(starts, sizes):
+            sums = np.zeros((2, RESAMPLES + 1))
+            for at in range(start, start + size, ROWS_PER_STEP):
+                step = slice(at, min(at + ROWS_PER_STEP, start + size))
+                sums[:, 0] += values[:, step].sum(axis=1)
+                sums[:, 1:] += values[:, step] @ _poisson_weights(seeds[step])
+            nth = np.arange(RESAMPLES + 1)
+            keys = batch["keys"].take(np.full_like(nth, start))
+            columns = [keys, *sums, nth, np.full_like(nth, size)]
+            yield pa.record_batch(columns, ["keys", "top", "bottom", "nth", "size"])
+
+
+def _poisson_weights(seeds: np.ndarray) -> np.ndarray:
+    """A row of weights for each seed, from the SplitMix64 generator."""
+    draws = np.arange(1, math.ceil(RESAMPLES / 4) + 1, dtype=np.uint64)
+    bits = seeds[:, None] + draws * np.uint64(0x9E3779B97F4A7C15)
+    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    bits ^= bits >> np.uint64(31)
+    return _POISSON[bits.view(np.uint16)[:, :RESAMPLES]].astype(np.float64)

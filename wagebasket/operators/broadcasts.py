@@ -8,7 +8,7 @@ MAX_BROADCAST_ROWS = 100_000
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the planner knows ``table`` to fit a broadcast. It knows the size of stored tables."""
+    """Whether the planner knows ``table`` to fit a broadcast, as it can for stored tables."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES
 
 

@@ -1,119 +1,128 @@
-"""Repeatable k-means whose result does not depend on how the data is partitioned.
+"""Repeatable k-means: the best of many restarts, all seeded, iterated and scored on every point.
 
-Starting centres are the best of many restarts on a weighted sample of bounded size, drawn so that
-far-out points are not missed (Bachem, Lucic and Krause, "Scalable k-means clustering via
-lightweight coresets"). Lloyd's iterations then run in Spark over all the points.
+The restarts share their scans. Each is seeded by k-means++ (Arthur and Vassilvitskii, 2007) with
+chance taken from hashes of the points, so the result does not depend on how they are partitioned.
+Only centres, of which there are ``k`` for each restart, ever leave the cluster.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+import json
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-SAMPLE_SIZE = 1000
-RESTARTS = 30
-MAX_SAMPLE_ITERATIONS = 100
+RESTARTS = 24
 
-# Iteration ends when no more than this share of the points has a nearer centre than its own.
+# A restart has settled when no more than this share of the points has a nearer centre than its own.
 MISPLACED_SHARE = 0.001
 
+Centres = list[list[float]]
+
 
 def kmeans(rows: DataFrame, point: str, dimensions: int, k: int, seed: int = 0) -> DataFrame:
     """Add the ``cluster`` of array column ``point`` and its ``distance`` from that cluster's mean.
 
     There are ``k`` non-empty clusters, or as many as there are distinct points. ``rows`` is read
-    several times, so pass a stored or staged table.
+    many times, so pass a stored or staged table.
     """
     points = rows.select(F.col(point).alias("point"))
-    sample, weights = _weighted_sample(points, dimensions, seed)
-    if not len(sample):
+    starts = _seeded(points, dimensions, k, seed)
+    if not starts[0]:
         return rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    centres = _best_of_restarts(sample, weights, min(k, len(sample)), seed)
-    means, _ = _lloyd_step(points, centres, centres)
-    while True:
-        next_means, moved_share = _lloyd_step(points, means, centres)
-        if moved_share <= MISPLACED_SHARE or len(next_means) < len(means):
-            break
-        centres, means = means, next_means
-    own_mean = F.lit(means.tolist())[F.col("cluster")]
-    clustered = rows.withColumn("cluster", _nearest(point, centres))
-    return clustered.withColumn("distance", F.sqrt(_squared_distance(point, own_mean)))
+    means, centres = zip(*sorted(zip(*_best_restart(points, starts))))
+    nearest = _nearest(_distances(point, "_centres", len(centres), dimensions))
+    return (
+        rows.withColumns({"_centres": _literal(centres, 2), "_means": _literal(means, 2)})
+        .withColumn("cluster", nearest)
+        .withColumn("distance", F.sqrt(F.expr(_squared(point, "_means[cluster]", dimensions))))
+        .drop("_centres", "_means")
+    )
+
+
+def _literal(numbers, depth: int) -> Column:
+    return F.from_json(F.lit(json.dumps(numbers)), "array<" * depth + "double" + ">" * depth)
+
 
+def _squared(point: str, centre: str, dimensions: int) -> str:
+    offsets = (f"(get({point}, {axis}) - get({centre}, {axis}))" for axis in range(dimensions))
+    return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
-def _squared_distance(point: str, centre: Column) -> Column:
-    squares = F.zip_with(point, centre, lambda x, y: (x - y) * (x - y))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
+def _distances(point: str, centres: str, k: int, dimensions: int) -> Column:
+    """The squared distance from each of the ``k`` centres in a column."""
+    return F.array(*(F.expr(_squared(point, f"{centres}[{nth}]", dimensions)) for nth in range(k)))
 
-def _nearest(point: str, centres: np.ndarray) -> Column:
-    distances = F.transform(F.lit(centres.tolist()), lambda each: _squared_distance(point, each))
+
+def _nearest(distances: Column) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _mean_point(dimensions: int) -> Column:
-    return F.array(*[F.avg(F.get("point", axis)) for axis in range(dimensions)])
+def _seeded(points: DataFrame, dimensions: int, k: int, seed: int) -> list[Centres]:
+    """Each restart's centres, drawn one by one with odds as the squared distance from the others.
 
+    The draw is a race: every point gets an exponential waiting time at a rate of its odds.
+    """
+    distinct = points.groupBy("point").count()
+    starts: list[Centres] = [[] for _ in range(RESTARTS)]
+    for known in range(k):
+        chance = (F.pmod(F.xxhash64(F.lit([seed, known]), "restart", "point"), 2**40) + 1) / 2**40
+        remoteness = F.array_min(_distances("point", "centres", known, dimensions)) if known else 1
+        winners = (
+            distinct.select("*", F.posexplode(_literal(starts, 3)).alias("restart", "centres"))
+            .withColumn("wait", F.try_divide(-F.log(chance), F.col("count") * remoteness))
+            .groupBy("restart")
+            .agg(F.min_by("point", "wait"))
+            .dropna()
+        )
+        for restart, centre in winners.collect():
+            starts[restart].append(centre)
+        if len(starts[0]) == known:
+            break
+    return starts
 
-def _lloyd_step(
-    points: DataFrame, centres: np.ndarray, earlier_centres: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The mean of the points nearest each centre, and the share of points that changed cluster."""
-    moved = F.col("cluster") != _nearest("point", earlier_centres)
-    clusters = sorted(
-        points.withColumn("cluster", _nearest("point", centres))
-        .groupBy("cluster")
-        .agg(_mean_point(centres.shape[1]), F.count_if(moved), F.count("*"))
-        .collect()
-    )
-    _, means, moves, sizes = zip(*clusters)
-    return np.array(means), sum(moves) / sum(sizes)
-
-
-def _weighted_sample(
-    points: DataFrame, dimensions: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of the distinct points, and how many points each one stands for."""
-    variance = sum(F.var_pop(F.get("point", axis)) for axis in range(dimensions))
-    middle, spread = points.agg(_mean_point(dimensions), variance).first()
-    remoteness = _squared_distance("point", F.lit(middle).cast("array<double>")) / (spread or 1.0)
-    chance = (F.pmod(F.xxhash64(F.lit(seed), "point"), F.lit(2**40)) + 1) / 2**40
-    drawn = (
-        points.groupBy("point")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("importance", F.col("copies") * (1 + remoteness))
-        .withColumn("priority", F.col("importance") / chance)
-        .orderBy(F.desc("priority"), "point")
-        .take(SAMPLE_SIZE + 1)
+
+def _best_restart(points: DataFrame, starts: list[Centres]) -> tuple[Centres, Centres]:
+    """The means of the tightest settled clustering, and the centres whose nearest points it has.
+
+    A centre that loses all its points moves to the point that is farthest from all the others.
+    """
+    k, running, settled = len(starts[0]), [(centres, None) for centres in starts], []
+    while running:
+        steps, running = zip(running, _lloyd_steps(points, running)), []
+        for (centres, earlier), clusters in steps:
+            means = [cluster.mean for cluster in clusters]
+            moved, size, cost = map(sum, zip(*((c.moved, c.size, c.cost) for c in clusters)))
+            if len(means) < k:
+                running.append((means + [_farthest(points, means)] * (k - len(means)), None))
+            elif earlier and moved <= MISPLACED_SHARE * size:
+                settled.append((cost, centres, earlier))
+            else:
+                running.append((means, centres))
+    return min(settled)[1:]
+
+
+def _farthest(points: DataFrame, centres: Centres) -> list[float]:
+    remoteness = F.array_min(_distances("point", "centres", len(centres), len(centres[0])))
+    placed = points.withColumn("centres", _literal(centres, 2))
+    return placed.agg(F.max(F.struct(remoteness, "point"))["point"]).first()[0]
+
+
+def _lloyd_steps(points: DataFrame, running: list[tuple]) -> list[list[Row]]:
+    """For each pair of centres and earlier centres, a summary of each cluster that has points."""
+    k, dimensions = len(running[0][0]), len(running[0][0][0])
+    now, before = (_distances("point", f"pair[{side}]", k, dimensions) for side in (0, 1))
+    summaries = (
+        points.select("point", F.posexplode(_literal(running, 4)).alias("restart", "pair"))
+        .withColumns({"now": now, "before": before})
+        .groupBy("restart", _nearest(F.col("now")))
+        .agg(
+            F.array(*(F.avg(F.get("point", axis)) for axis in range(dimensions))).alias("mean"),
+            F.count_if(_nearest(F.col("now")) != _nearest(F.col("before"))).alias("moved"),
+            F.count("*").alias("size"),
+            F.sum(F.array_min("now")).alias("cost"),
+        )
     )
-    threshold = drawn.pop().priority if len(drawn) > SAMPLE_SIZE else 0.0
-    weights = [row.copies * max(1.0, threshold / row.importance) for row in drawn]
-    return np.array([row.point for row in drawn]), np.array(weights)
-
-
-def _best_of_restarts(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The centres with the least squared distance among several k-means++ runs on the sample."""
-    chance = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def draw(odds: np.ndarray) -> np.ndarray:
-        return sample[[chance.choice(len(sample), p=odds / odds.sum())]]
-
-    def run() -> np.ndarray:
-        centres = draw(weights)
-        while len(centres) < k:
-            centres = np.vstack([centres, draw(weights * distances(centres).min(axis=1))])
-        nearest = distances(centres).argmin(axis=1)
-        for _ in range(MAX_SAMPLE_ITERATIONS):
-            members = (nearest == np.arange(k)[:, None]) * weights
-            means = members @ sample / members.sum(axis=1, keepdims=True)
-            previous, nearest = nearest, distances(means).argmin(axis=1)
-            if len(set(nearest)) < k:
-                break
-            centres = means
-            if (nearest == previous).all():
-                break
-        return centres
-
-    best = min((run() for _ in range(RESTARTS)), key=lambda c: weights @ distances(c).min(axis=1))
-    return np.array(sorted(best.tolist()))
+    steps = defaultdict(list)
+    for summary in sorted(summaries.collect()):
+        steps[summary.restart].append(summary)
+    return list(steps.values())
