@@ -31,6 +31,12 @@ def test_a_target_is_refused_for_a_job_that_stores_nothing(capsys):
     assert "use --output" in capsys.readouterr().err
 
 
+def test_a_job_that_stores_tables_needs_a_target(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "build_marts", "anywhere"])
+    assert "with --target" in capsys.readouterr().err
+
+
 def test_build_then_look_up_and_query(spark, awkward, tmp_path, capsys):
     marts, output = str(tmp_path / "marts"), tmp_path / "output"
     main(["run", "build_marts", awkward, "--target", marts])

@@ -1,7 +1,9 @@
 """Storing, refreshing and reading the marts and the other stored tables."""
 
 import shutil
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,6 +13,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     data_files,
+    file_scans,
     files_read,
     observation,
     report,
@@ -22,12 +25,13 @@ from tests.support import (
     stopping_at,
     write_sources,
 )
-from wagebasket.analysis.report import deliver_answers
-from wagebasket.marts import wage_price
+from wagebasket.analysis.report import deliver_answer, deliver_answers
+from wagebasket.marts import restatement, wage_price
 from wagebasket.marts.incremental import IncrementalMart
-from wagebasket.marts.revisions import ReportTable
-from wagebasket.plans import marts, marts_sql, questions_sql, upkeep
+from wagebasket.marts.revisions import ReportTable, merge_versions, original_versions, version_table
+from wagebasket.plans import marts, marts_sql, questions, questions_sql, upkeep
 from wagebasket.plans.study import Study
+from wagebasket.sources.price_export import quarantined_lines
 from wagebasket.storage import scratch
 
 CODE_LISTS = {
@@ -104,6 +108,82 @@ def test_a_resumed_refresh_still_compares_with_the_first_mart(spark, awkward, tm
     assert_matches_sql(resumed, marts_sql.INCREMENTAL_MART_REFRESH, awkward)
 
 
+def test_a_refreshed_mart_stays_open_for_later_loads(spark, tmp_path):
+    reports = [report(1, 100), report(2, 300, loaded_at=datetime(2025, 6, 1))]
+    for loaded, expected in [(1, "100 unchanged"), (2, "200 updated"), (2, "200 updated")]:
+        source = write_sources(tmp_path / "source", payroll=reports[:loaded], **CODE_LISTS)
+        mart = marts.incremental_mart_refresh(spark, source, str(tmp_path / "marts"))
+        assert shown(mart, "avg_wage_per_branch", "change") == [expected]
+
+
+def test_one_question_reads_only_what_it_needs(spark, awkward, tmp_path):
+    stored, answers = tmp_path / "marts", tmp_path / "answers"
+    marts.wage_price_mart(spark, awkward, str(stored))
+    files = data_files(stored)
+    with patch.object(wage_price, "read_prices", side_effect=AssertionError):
+        deliver_answer(spark, str(stored), str(tmp_path / "wages"), 1)
+    deliver_answer(spark, str(stored), str(answers), 2)
+    assert [entry.name for entry in answers.iterdir()] == ["purchasing_power"]
+    with pytest.raises(FileNotFoundError, match="gdp"):
+        deliver_answer(spark, str(stored), str(answers), 5)
+    with pytest.raises(ValueError, match="no question 6"):
+        deliver_answer(spark, str(stored), str(answers), 6)
+    assert data_files(stored) == files
+
+
+def test_the_price_panel_is_read_from_a_few_buckets(spark, small, tmp_path):
+    marts.wage_price_mart(spark, small, str(tmp_path))
+    wages = spark.createDataFrame(wage_price.read_wages(spark, str(tmp_path)).toArrow())
+    prices = wage_price.read_prices(spark, str(tmp_path), wages)
+    assert 0 < files_read(prices) <= len(data_files(tmp_path)) / 4
+
+
+def test_published_views_follow_a_new_edition_in_any_session(spark, awkward, tmp_path):
+    questions.publish_catalog(spark, awkward, str(tmp_path), "study")
+    spark.range(1).write.saveAsTable("study.theirs")
+    for name in ("wage_declines", "yearly_wage_price"):
+        sql = getattr(questions_sql, name.upper())
+        assert_matches_sql(spark.newSession().table(f"study.{name}"), sql, awkward)
+
+    falling = [report(1, 200, year=2009), report(2, 199)]
+    source = write_sources(tmp_path / "source", payroll=falling, **CODE_LISTS)
+    questions.publish_catalog(spark, source, str(tmp_path), "study")
+    write_sources(tmp_path / "source")
+    analyst = spark.newSession()
+    declines = analyst.table("study.wage_declines")
+    assert shown(declines) == ["Farming 2010 199 2009 200 -0.50 Decrease"]
+    assert len(analyst.catalog.listTables("study")) == 5
+
+
+def test_a_restatement_logs_the_way_from_one_edition_to_the_other(spark, tmp_path):
+    # The second export line is malformed on purpose.
+    source = write_sources(
+        tmp_path / "source",
+        payroll=[report(1, 100, year=2009), report(2, 200), report(3, 50, year=2011)],
+        payroll_revisions=[revision(1, 1, 1, 120, year=2009)],
+        price_export=[(1, "a.csv", "9,5;1;N;2010-02-01;1"), (2, "a.csv", "dear;1;N;;")],
+        **CODE_LISTS,
+    )
+    with stopping_at(restatement, "replace_table"):
+        upkeep.restate_mart(spark, source, str(tmp_path))
+    assert sorted(shown(upkeep.restate_mart(spark, source, str(tmp_path)))) == [
+        "Farming 2009 None updated 100 120 None None",
+        "Farming 2010 Milk inserted None 200 None 9.50",
+        "Farming 2010 None deleted 200 None None None",
+    ]
+    assert "Farming 2009 100 None None" in shown(wage_price.read(spark, f"{tmp_path}/first"))
+    assert "Farming 2009 120 None None" in shown(wage_price.read(spark, f"{tmp_path}/restated"))
+    quarantined = quarantined_lines(spark, f"{tmp_path}/price_export")
+    assert shown(quarantined) == ["2 a.csv dear;1;N;; bad_value"]
+
+
+def test_a_merge_scans_the_stored_rows_once(spark, tmp_path):
+    table = version_table(spark, str(tmp_path))
+    table.replace(original_versions(source_table(spark, "payroll", [report(1, 10)])))
+    new = original_versions(source_table(spark, "payroll", [report(2, 20)]))
+    assert len(file_scans(merge_versions(table.read(), new))) == 1
+
+
 class Loads:
     """Offers batches to an incremental mart that is opened anew each time, as after a restart."""
 

@@ -2,14 +2,23 @@
 
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
 from tests.support import EVERY_KEY_HOT, executed_operators, file_scans, settings
+from wagebasket.operators.skew import KeySplit
 from wagebasket.plans.catalog import JOBS, stores_tables
+from wagebasket.storage import scratch
 
 LARGE_TABLES = ("payroll.parquet", "price_obs.parquet")
 FORBIDDEN_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
+READ_ONLY = (
+    "industry_price_wage_gap",
+    "industry_purchasing_power",
+    "gdp_price_same_year",
+    "gdp_price_next_year",
+)
 
 
 def _table_of(scan) -> str:
@@ -57,12 +66,38 @@ def test_hot_keys_cost_at_most_one_more_scan(spark, awkward, name):
         assert _most_reads_of_a_large_column(executed_operators(JOBS[name](spark, awkward))) <= 2
 
 
-@pytest.mark.parametrize("name", ["monthly_price_inflation", "price_spells", "price_trend_breaks"])
+@pytest.mark.parametrize("name", ["price_spells", "price_trend_breaks"])
 def test_ordinary_keys_are_shuffled_once(spark, awkward, name):
     operators = executed_operators(JOBS[name](spark, awkward))
     assert [node.nodeName() for node in operators].count("Exchange") == 1
 
 
+def test_monthly_prices_take_one_scan_even_if_every_category_is_hot(spark, awkward):
+    with settings(spark, EVERY_KEY_HOT), patch.object(KeySplit, "__init__") as sampling:
+        assert len(file_scans(JOBS["monthly_price_inflation"](spark, awkward))) == 1
+    sampling.assert_not_called()
+
+
+def test_purchasing_power_asks_the_scan_for_its_two_years(spark, small):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        scans = file_scans(JOBS["purchasing_power"](spark, small))
+    [prices] = [scan.metadata() for scan in scans if _table_of(scan) == "price_obs.parquet"]
+    days = re.findall(r"date_from,([\d-]+)", prices.apply("PushedFilters"))
+    assert days == ["2006-01-01", "2006-12-31", "2018-01-01", "2018-12-31"]
+
+
+def test_outlet_coverage_rolls_up_sketches_and_not_observations(spark, small):
+    operators = executed_operators(JOBS["approx_outlet_coverage"](spark, small))
+    names = [node.nodeName() for node in operators]
+    assert "ObjectHashAggregate" in names[names.index("Expand") :]
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_a_job_that_only_reads_needs_no_shared_folder(spark, awkward, name):
+    with patch.object(scratch, "shared_folder", side_effect=AssertionError):
+        JOBS[name](spark, awkward)
+
+
 def test_a_hot_stratum_is_cut_down_before_it_is_brought_together(spark, awkward):
     with settings(spark, EVERY_KEY_HOT):
         operators = executed_operators(JOBS["stratified_price_sample"](spark, awkward))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wagebasket.functions.dates import month_number
 from wagebasket.functions.decimals import pct_change, quotient
 from wagebasket.operators.periods import with_earlier
-from wagebasket.operators.skew import Transform, per_key
+from wagebasket.operators.skew import per_key
 from wagebasket.sources.cleaning import usable_prices
 
 CATEGORY = ("category_code",)
@@ -37,13 +37,12 @@ def with_monthly_price(totals: DataFrame) -> DataFrame:
     )
 
 
-def per_category_series(price_obs: DataFrame, analyse: Transform) -> DataFrame:
-    """Run ``analyse`` on the monthly prices, sharing one shuffle by category with their making."""
-    return per_key(
-        monthly_readings(price_obs),
-        CATEGORY,
-        lambda readings: analyse(with_monthly_price(monthly_totals(readings.distinct()))),
-    )
+def category_months(price_obs: DataFrame) -> DataFrame:
+    """The monthly prices of each category, from one scan.
+
+    Repeats are dropped by id, which spreads any category evenly, and sums combine on the map side.
+    """
+    return with_monthly_price(monthly_totals(monthly_readings(price_obs).distinct()))
 
 
 def with_yoy_pct(months: DataFrame) -> DataFrame:
@@ -54,42 +53,35 @@ def with_yoy_pct(months: DataFrame) -> DataFrame:
 
 def monthly_price_inflation(price_obs: DataFrame) -> DataFrame:
     """Monthly prices with their change over 1 and 12 months and their trailing yearly mean."""
-
-    def inflation(months: DataFrame) -> DataFrame:
-        past_year = Window.partitionBy(*CATEGORY).orderBy("month").rangeBetween(-11, 0)
-        trailing = quotient(F.sum("avg_price").over(past_year), F.count("*").over(past_year), 2)
-        return with_yoy_pct(with_earlier(months, CATEGORY, "month", ["avg_price"])).select(
-            *CATEGORY_MONTH,
-            "observations",
-            "avg_price",
-            pct_change("avg_price", "prev_avg_price").alias("mom_pct"),
-            "yoy_pct",
-            trailing.alias("trailing_price"),
-        )
-
-    return per_category_series(price_obs, inflation)
+    months = category_months(price_obs)
+    past_year = Window.partitionBy(*CATEGORY).orderBy("month").rangeBetween(-11, 0)
+    trailing = quotient(F.sum("avg_price").over(past_year), F.count("*").over(past_year), 2)
+    return with_yoy_pct(with_earlier(months, CATEGORY, "month", ["avg_price"])).select(
+        *CATEGORY_MONTH,
+        "observations",
+        "avg_price",
+        pct_change("avg_price", "prev_avg_price").alias("mom_pct"),
+        "yoy_pct",
+        trailing.alias("trailing_price"),
+    )
 
 
 def price_seasonality(price_obs: DataFrame, min_years: int = MIN_COMPLETE_YEARS) -> DataFrame:
     """Each calendar month's median ratio to its year's mean price, over fully priced years."""
-
-    def factors(months: DataFrame) -> DataFrame:
-        year = Window.partitionBy(*CATEGORY, F.year("month_start"))
-        year_total = F.sum("avg_price").over(year)
-        ratios = months.select(
-            *CATEGORY,
-            F.month("month_start").alias("month_of_year"),
-            F.count("*").over(year).alias("months"),
-            ((F.col("avg_price") * 12).cast("double") / year_total.cast("double")).alias("ratio"),
-        )
-        return (
-            ratios.where(F.col("months") == 12)
-            .groupBy(*CATEGORY, "month_of_year")
-            .agg(F.count("*").alias("complete_years"), F.median("ratio").alias("seasonal_factor"))
-            .where(F.col("complete_years") >= min_years)
-        )
-
-    return per_category_series(price_obs, factors)
+    year = Window.partitionBy(*CATEGORY, F.year("month_start"))
+    year_total = F.sum("avg_price").over(year)
+    ratios = category_months(price_obs).select(
+        *CATEGORY,
+        F.month("month_start").alias("month_of_year"),
+        F.count("*").over(year).alias("months"),
+        ((F.col("avg_price") * 12).cast("double") / year_total.cast("double")).alias("ratio"),
+    )
+    return (
+        ratios.where(F.col("months") == 12)
+        .groupBy(*CATEGORY, "month_of_year")
+        .agg(F.count("*").alias("complete_years"), F.median("ratio").alias("seasonal_factor"))
+        .where(F.col("complete_years") >= min_years)
+    )
 
 
 def matched_outlet_price_index(price_obs: DataFrame) -> DataFrame:

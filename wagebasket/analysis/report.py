@@ -1,7 +1,6 @@
-"""The whole analysis run: all five research questions, answered from the two stored marts."""
+"""The five research questions, answered from the two stored marts, together or one at a time."""
 
-from functools import partial, reduce
-from typing import NamedTuple
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,74 +9,151 @@ from pyspark.sql.types import NumericType
 from wagebasket.analysis import gdp_effects, price_trends, price_wage_gaps, purchasing, wage_trends
 from wagebasket.concurrency import side_by_side
 from wagebasket.marts import gdp, wage_price
-from wagebasket.storage.scratch import stage
+from wagebasket.storage.scratch import scratch_folder, stage
 from wagebasket.storage.tables import replace_table, replace_view
 
+VIEWS = ("wage_declines", "yearly_wage_price")
 
-class Answer(NamedTuple):
-    """One result table and the number of the question that it answers."""
+# For each label of a result row: its type, and the names it has in the results that have it.
+LABELS = {
+    "branch": ("string", "branch"),
+    "foodstuff": ("string", "foodstuff", "item"),
+    "year": ("int", "year", "payroll_year", "cur_year", "current_year", "end_year", "price_year"),
+}
 
-    question: int
-    rows: DataFrame
 
+class StoredMarts:
+    """What the questions need of the marts in ``marts_dir``, each read only once it is asked for.
 
-def answers(spark: SparkSession, marts_dir: str) -> dict[str, Answer]:
-    """The 18 results by name.
-
-    The large mart is reduced to its two panels once, and all results are computed from those. SQL
-    users get the views ``wage_price_mart``, ``gdp_mart``, ``wage_declines`` and
-    ``yearly_wage_price``.
+    The large mart is reduced to its two panels, which are staged in the new folder ``staging``.
     """
-    mart = replace_view(wage_price.read(spark, marts_dir), "wage_price_mart")
-    booms = gdp_effects.booms(replace_view(gdp.read(spark, marts_dir), "gdp_mart"))
-    wages = stage(wage_price.wages_of(mart))
-    prices = stage(wage_price.prices_of(mart, wages))
-    declines = replace_view(wage_trends.wage_declines(wages), "wage_declines")
-    yearly = replace_view(price_wage_gaps.yearly_wage_price(wages, prices), "yearly_wage_price")
-    by_question = {
-        1: {
-            "overall_wage_growth": wage_trends.overall_wage_growth(wages),
-            "matched_wage_growth": wage_trends.matched_wage_growth(wages),
-            "total_wage_growth": wage_trends.total_wage_growth(wages),
-            "industry_wage_trend": wage_trends.industry_wage_trend(wages),
-            "wage_declines": declines,
-            "ranked_wage_declines": wage_trends.ranked_wage_declines(declines),
-            "declines_per_year": wage_trends.declines_per_year(declines),
-            "declines_per_industry": wage_trends.declines_per_industry(declines),
-        },
-        2: {"purchasing_power": purchasing.purchasing_power(wages, prices)},
-        3: {
-            "lowest_price_growth": price_trends.lowest_price_growth(prices),
-            "total_price_growth": price_trends.total_price_growth(prices),
-        },
-        4: {
-            "yearly_wage_price": yearly,
-            "price_wage_gap": price_wage_gaps.price_wage_gap(yearly),
-            "industry_price_wage_gap": price_wage_gaps.industry_price_wage_gap(wages, prices),
-        },
-        5: {
-            "gdp_wage_same_year": gdp_effects.gdp_wage_same_year(wages, booms),
-            "gdp_wage_next_year": gdp_effects.gdp_wage_next_year(wages, booms),
-            "gdp_price_same_year": gdp_effects.gdp_price_same_year(prices, booms),
-            "gdp_price_next_year": gdp_effects.gdp_price_next_year(prices, booms),
-        },
+
+    def __init__(self, spark: SparkSession, marts_dir: str, staging: str):
+        self._spark, self._marts_dir, self._staging = spark, marts_dir, staging
+
+    @cached_property
+    def wages(self) -> DataFrame:
+        """The wage panel."""
+        return stage(wage_price.read_wages(self._spark, self._marts_dir), f"{self._staging}/wages")
+
+    @cached_property
+    def prices(self) -> DataFrame:
+        """The price panel of the years that have wages."""
+        prices = wage_price.read_prices(self._spark, self._marts_dir, self.wages)
+        return stage(prices, f"{self._staging}/prices")
+
+    @cached_property
+    def booms(self) -> DataFrame:
+        """The home country's years of strong GDP growth."""
+        return gdp_effects.booms(gdp.read(self._spark, self._marts_dir))
+
+
+def _do_wages_rise(marts: StoredMarts) -> dict[str, DataFrame]:
+    declines = wage_trends.wage_declines(marts.wages)
+    return {
+        "overall_wage_growth": wage_trends.overall_wage_growth(marts.wages),
+        "matched_wage_growth": wage_trends.matched_wage_growth(marts.wages),
+        "total_wage_growth": wage_trends.total_wage_growth(marts.wages),
+        "industry_wage_trend": wage_trends.industry_wage_trend(marts.wages),
+        "wage_declines": declines,
+        "ranked_wage_declines": wage_trends.ranked_wage_declines(declines),
+        "declines_per_year": wage_trends.declines_per_year(declines),
+        "declines_per_industry": wage_trends.declines_per_industry(declines),
     }
+
+
+def _what_a_wage_buys(marts: StoredMarts) -> dict[str, DataFrame]:
+    return {"purchasing_power": purchasing.purchasing_power(marts.wages, marts.prices)}
+
+
+def _slowest_rising_food(marts: StoredMarts) -> dict[str, DataFrame]:
+    return {
+        "lowest_price_growth": price_trends.lowest_price_growth(marts.prices),
+        "total_price_growth": price_trends.total_price_growth(marts.prices),
+    }
+
+
+def _prices_against_wages(marts: StoredMarts) -> dict[str, DataFrame]:
+    wages, prices = marts.wages, marts.prices
+    yearly = price_wage_gaps.yearly_wage_price(wages, prices)
+    return {
+        "yearly_wage_price": yearly,
+        "price_wage_gap": price_wage_gaps.price_wage_gap(yearly),
+        "industry_price_wage_gap": price_wage_gaps.industry_price_wage_gap(wages, prices),
+    }
+
+
+def _effects_of_gdp(marts: StoredMarts) -> dict[str, DataFrame]:
+    booms, wages, prices = marts.booms, marts.wages, marts.prices
     return {
-        name: Answer(question, rows)
-        for question, results in by_question.items()
-        for name, rows in results.items()
+        "gdp_wage_same_year": gdp_effects.gdp_wage_same_year(wages, booms),
+        "gdp_wage_next_year": gdp_effects.gdp_wage_next_year(wages, booms),
+        "gdp_price_same_year": gdp_effects.gdp_price_same_year(prices, booms),
+        "gdp_price_next_year": gdp_effects.gdp_price_next_year(prices, booms),
     }
 
 
+# For each question's number, the function that gives its results by name.
+QUESTIONS = {
+    1: _do_wages_rise,
+    2: _what_a_wage_buys,
+    3: _slowest_rising_food,
+    4: _prices_against_wages,
+    5: _effects_of_gdp,
+}
+
+
+def define_views(spark: SparkSession, marts_dir: str) -> None:
+    """Name ``wage_price_mart``, ``gdp_mart`` and the 18 results for SQL users of the session."""
+    replace_view(wage_price.read(spark, marts_dir), "wage_price_mart")
+    replace_view(gdp.read(spark, marts_dir), "gdp_mart")
+    marts = StoredMarts(spark, marts_dir, scratch_folder(spark, "panels").path)
+    for answer in QUESTIONS.values():
+        for name, rows in answer(marts).items():
+            replace_view(rows, name)
+
+
+def deliver_answer(
+    spark: SparkSession, marts_dir: str, output_dir: str, question: int
+) -> DataFrame:
+    """Store each result of one question as ``output_dir/<name>``, reading only what that needs.
+
+    Returns a row for each stored row, with its industry, food, latest year and last number.
+    """
+    if question not in QUESTIONS:
+        raise ValueError(f"there is no question {question}; they are {list(QUESTIONS)}")
+
+    def listed(name: str, stored: DataFrame) -> DataFrame:
+        labels = [
+            F.coalesce(*set(names) & set(stored.columns), F.lit(None).cast(kind)).alias(label)
+            for label, (kind, *names) in LABELS.items()
+        ]
+        measure = F.col(_measure(stored)).cast("decimal(38,2)").alias("measure")
+        titles = F.lit(question).alias("question"), F.lit(name).alias("analysis")
+        return stored.select(*titles, *labels, measure)
+
+    delivered = _deliver(spark, marts_dir, output_dir, [question])
+    return reduce(DataFrame.union, (listed(name, stored) for _, name, stored in delivered))
+
+
 def deliver_answers(spark: SparkSession, marts_dir: str, output_dir: str) -> DataFrame:
-    """Store each of the :func:`answers` as ``output_dir/<name>`` and return their control totals.
+    """Store all 18 results as ``output_dir/<name>`` and return their control totals.
 
-    A sorted result keeps its order: within each file, and from file to file by name.
+    SQL users of the session get the two :data:`VIEWS`.
     """
-    results = answers(spark, marts_dir).items()
-    deliveries = [partial(_deliver, name, answer, output_dir) for name, answer in results]
+
+    def counted(question: int, name: str, stored: DataFrame) -> DataFrame:
+        """One more row, which counts for nothing, keeps an empty result in the totals."""
+        label = F.lit(name), F.lit(question)
+        nothing = spark.range(1, numPartitions=1).select(*label, F.lit(0), F.lit(None))
+        return stored.select(*label, F.lit(1), _measure(stored)).union(nothing)
+
+    delivered = _deliver(spark, marts_dir, output_dir, list(QUESTIONS))
+    for _, name, stored in delivered:
+        if name in VIEWS:
+            replace_view(stored, name)
     return (
-        reduce(DataFrame.union, side_by_side(spark, *deliveries))
+        reduce(DataFrame.union, (counted(*result) for result in delivered))
         .toDF("analysis", "question", "rows", "measure")
         .groupBy("analysis", "question")
         .agg(
@@ -88,14 +164,27 @@ def deliver_answers(spark: SparkSession, marts_dir: str, output_dir: str) -> Dat
     )
 
 
-def _deliver(name: str, answer: Answer, output_dir: str) -> DataFrame:
-    """Store one result and read back its last numeric column.
+def _deliver(
+    spark: SparkSession, marts_dir: str, output_dir: str, questions: list[int]
+) -> list[tuple[int, str, DataFrame]]:
+    """The question, name and stored copy of each result.
 
-    One more row, which counts for nothing, keeps an empty result in the totals.
+    A sorted result keeps its order: within each file, and from file to file by name.
     """
-    spark, schema, path = answer.rows.sparkSession, answer.rows.schema, f"{output_dir}/{name}"
-    replace_table(answer.rows, path)
-    measure = [field.name for field in schema if isinstance(field.dataType, NumericType)][-1]
-    label = F.lit(name), F.lit(answer.question)
-    stored = spark.read.schema(schema).parquet(path).select(*label, F.lit(1), measure)
-    return stored.union(spark.range(1, numPartitions=1).select(*label, F.lit(0), F.lit(None)))
+
+    def store(question: int, name: str, rows: DataFrame) -> tuple[int, str, DataFrame]:
+        replace_table(rows, f"{output_dir}/{name}")
+        return question, name, spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}")
+
+    with scratch_folder(spark, "panels") as staging:
+        marts = StoredMarts(spark, marts_dir, staging)
+        deliveries = [
+            partial(store, question, name, rows)
+            for question in questions
+            for name, rows in QUESTIONS[question](marts).items()
+        ]
+        return side_by_side(spark, *deliveries)
+
+
+def _measure(result: DataFrame) -> str:
+    return [field.name for field in result.schema if isinstance(field.dataType, NumericType)][-1]

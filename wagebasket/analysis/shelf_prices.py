@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagebasket.functions.decimals import pct_change
+from wagebasket.functions.dates import month_number
+from wagebasket.functions.decimals import mean, pct_change, quotient
 from wagebasket.operators import ranks
+from wagebasket.operators.periods import align_periods
 from wagebasket.operators.runs import equal_value_runs
 from wagebasket.operators.skew import per_key
 from wagebasket.sources.cleaning import usable_prices
@@ -72,6 +74,34 @@ def price_spells(price_obs: DataFrame) -> DataFrame:
     )
 
 
+def price_change_frequency(price_obs: DataFrame) -> DataFrame:
+    """Per category and year, how often and how far outlets' prices moved from month to month.
+
+    An outlet's price of a month is its last reading in it, so repeated deliveries don't matter.
+    """
+
+    def monthly_pairs(visits: DataFrame) -> DataFrame:
+        last = F.max(F.struct("date_from", "obs_id", "value"))["value"].alias("price")
+        months = visits.groupBy(*SHELF, month_number("date_from").alias("month")).agg(last)
+        return align_periods(months, SHELF, "month", ["price"])
+
+    visits = usable_prices(price_obs, "outlet_id").select(*SHELF, "date_from", "obs_id", "value")
+    rose, fell = F.col("price") > F.col("prev_price"), F.col("price") < F.col("prev_price")
+    return (
+        per_key(visits, SHELF, monthly_pairs)
+        .withColumn("change", pct_change("price", "prev_price"))
+        .groupBy("category_code", F.floor(F.col("month") / 12).cast("int").alias("year"))
+        .agg(
+            F.count("*").alias("pairs"),
+            F.count_if(rose).alias("rises"),
+            F.count_if(fell).alias("falls"),
+            quotient(F.count_if(rose | fell), F.count("*"), 2, times=100).alias("change_share_pct"),
+            mean(F.when(rose, F.col("change")), 2).alias("avg_rise_pct"),
+            mean(F.when(fell, F.col("change")), 2).alias("avg_fall_pct"),
+        )
+    )
+
+
 def stratified_price_sample(
     price_obs: DataFrame, per_stratum: int = 20, seed: int = 0
 ) -> DataFrame:

@@ -13,8 +13,8 @@ from wagebasket.sources.cleaning import usable_wages
 # An estimated quantile is off by at most one in this many positions.
 QUANTILE_ACCURACY = 1000
 
-# The standard error of an estimated number of distinct values.
-DISTINCT_COUNT_ERROR = 0.01
+# A sketch keeps 2 to this power of hashes. It is exact up to so many values and 0.8% off beyond.
+SKETCH_BITS = 14
 
 
 def branch_reports(payroll: DataFrame, industries: DataFrame) -> DataFrame:
@@ -64,17 +64,27 @@ def approx_median_purchasing_power(price_obs: DataFrame, payroll: DataFrame) ->
 
 
 def approx_outlet_coverage(price_obs: DataFrame, regions: DataFrame) -> DataFrame:
-    """Estimated distinct outlets and categories per region and year, with subtotals and a total."""
+    """Estimated distinct outlets and categories per region and year, with subtotals and a total.
+
+    Each observation goes into one pair of sketches, and only those are named and rolled up. A theta
+    sketch keeps the least hashes, so its estimate doesn't depend on the order or the partitioning.
+    """
+    counted = {"outlets": "outlet_id", "food_categories": "category_code"}
+    sketches = [F.theta_sketch_agg(ids, SKETCH_BITS).alias(name) for name, ids in counted.items()]
+    merged = {name: F.theta_union_agg(name, SKETCH_BITS) for name in counted}
     levels = F.lit(["region_year", "region", "year", "all"])
-    dated = price_obs.where(F.col("date_from").isNotNull()).withColumn("year", F.year("date_from"))
+    by_code = (
+        price_obs.where(F.col("date_from").isNotNull())
+        .groupBy("region_code", F.year("date_from").alias("year"))
+        .agg(F.count("*").alias("row_count"), *sketches)
+    )
     return (
-        in_named_regions(dated, regions)
+        in_named_regions(by_code, regions)
         .cube("region", "year")
         .agg(
             levels[F.grouping_id().cast("int")].alias("level"),
-            F.count("*").alias("row_count"),
-            F.approx_count_distinct("outlet_id", DISTINCT_COUNT_ERROR).alias("outlets"),
-            F.approx_count_distinct("category_code", DISTINCT_COUNT_ERROR).alias("food_categories"),
+            F.sum("row_count").alias("row_count"),
+            *[F.theta_sketch_estimate(sketch).alias(name) for name, sketch in merged.items()],
         )
-        .select("level", "region", "year", "row_count", "outlets", "food_categories")
+        .select("level", "region", "year", "row_count", *counted)
     )

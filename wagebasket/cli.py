@@ -10,6 +10,7 @@ from wagebasket.analysis import report
 from wagebasket.marts import wage_price
 from wagebasket.marts.incremental import IncrementalMart
 from wagebasket.plans.catalog import JOBS, stores_tables
+from wagebasket.plans.questions import publish_catalog
 from wagebasket.plans.study import Study
 from wagebasket.session import build_session
 
@@ -27,6 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.command == "run" and args.target and not stores_tables(args.job):
         parser.error(f"{args.job} stores no tables; use --output to keep its result")
+    if args.command == "run" and stores_tables(args.job) and not args.target:
+        parser.error(f"{args.job} stores tables; name their folder with --target")
     result = args.action(build_session(args.master), args)
     if args.output:
         result.write.save(args.output, args.format, header=True, escape='"')
@@ -47,16 +50,21 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.question:
+        return report.deliver_answer(spark, args.marts, args.answers, args.question)
     return report.deliver_answers(spark, args.marts, args.answers)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return publish_catalog(spark, args.source, database=args.database)
+
+
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return wage_price.lookup(spark, args.marts, args.branch)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    for name, answer in report.answers(spark, args.marts).items():
-        answer.rows.createOrReplaceTempView(name)
+    report.define_views(spark, args.marts)
     return spark.sql(args.query)
 
 
@@ -84,11 +92,18 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "merge newly loaded rows into the wage and price mart")
     refresh.add_argument("source", help=SOURCE_HELP)
     refresh.add_argument("marts", help=MARTS_HELP)
-    refresh.add_argument("until", type=datetime.fromisoformat, help="take rows loaded before this")
+    refresh.add_argument(
+        "until", nargs="?", type=datetime.fromisoformat, help="take only rows loaded before this"
+    )
 
     answer = command("answer", _answer, "answer the five research questions from stored marts")
     answer.add_argument("marts", help=MARTS_HELP)
-    answer.add_argument("answers", help="folder for the 18 result tables")
+    answer.add_argument("answers", help="folder for the result tables")
+    answer.add_argument("--question", type=int, choices=report.QUESTIONS, help="only this one")
+
+    publish = command("publish", _publish, "publish both marts and both views in the catalog")
+    publish.add_argument("source", help=SOURCE_HELP)
+    publish.add_argument("database", help="the database to publish them in")
 
     lookup = command("lookup", _lookup, "fetch industries from the stored wage and price mart")
     lookup.add_argument("marts", help=MARTS_HELP)

@@ -8,11 +8,17 @@ A panel's mean divides by the number of rows, so a missing value weighs as zero,
 without a year has no mean.
 """
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.defaults import WAGE_TYPE
 from wagebasket.functions.decimals import quotient
+from wagebasket.functions.text import is_named
 from wagebasket.operators.broadcasts import broadcast_if_small
 from wagebasket.operators.lookups import add_up, with_name
 
@@ -97,6 +103,19 @@ def with_food(totals: DataFrame, categories: DataFrame) -> DataFrame:
     return with_name(totals, "category_code", categories, "food")
 
 
+def observations_of(
+    price_obs: DataFrame, categories: DataFrame, foods: Sequence[str], years: Sequence[int]
+) -> DataFrame:
+    """The observations of ``foods``, ignoring case, in ``years``.
+
+    Years are asked for as ranges of dates, which a scan can use and ``year(date_from)`` isn't.
+    """
+    ranges = (F.col("date_from").between(date(year, 1, 1), date(year, 12, 31)) for year in years)
+    codes = categories.where(is_named("name", *foods)).select(F.col("code").alias("category_code"))
+    in_years = price_obs.where(reduce(or_, ranges))
+    return in_years.join(broadcast_if_small(codes), "category_code", "left_semi")
+
+
 def price_totals(price_obs: DataFrame) -> DataFrame:
     """Sum and number of observations per category code, region code and year."""
     return _totals(price_obs.withColumn("year", F.year("date_from")), "value", *PRICE_KEYS)

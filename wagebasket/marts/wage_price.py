@@ -37,7 +37,7 @@ def _bucket(branch: Column) -> Column:
     return F.pmod(F.hash(F.lower(branch)), F.lit(BRANCH_BUCKETS))
 
 
-def _price_side(wages: DataFrame, prices: DataFrame) -> DataFrame:
+def price_side(wages: DataFrame, prices: DataFrame) -> DataFrame:
     """The price panel, plus one empty row for each wage year that has no prices."""
     dated = prices.where(F.col("year").isNotNull())
     wage_years = wages.select(F.col("payroll_year").alias("year")).distinct()
@@ -52,10 +52,10 @@ def wage_price_mart(wages: DataFrame, prices: DataFrame) -> DataFrame:
     it an inner join, which can broadcast the few wages instead.
     """
     same_year = F.col("year").eqNullSafe(F.col("payroll_year"))
-    return _price_side(wages, prices).join(broadcast_if_small(wages), same_year).select(*COLUMNS)
+    return price_side(wages, prices).join(broadcast_if_small(wages), same_year).select(*COLUMNS)
 
 
-def _stage_panels(wages: DataFrame, prices: DataFrame, folder: str) -> list[DataFrame]:
+def stage_panels(wages: DataFrame, prices: DataFrame, folder: str) -> list[DataFrame]:
     """Compute both panels once, into ``folder``. A branch that is too long for the mart fails."""
     checked = wages.withColumn("branch", bounded_length("branch", MAX_BRANCH_LENGTH))
     return side_by_side(
@@ -71,9 +71,13 @@ def store(wages: DataFrame, prices: DataFrame, marts_dir: str) -> None:
     The panels are finished and checked before the earlier mart is touched.
     """
     with scratch_folder(wages.sparkSession, "panels") as staging:
-        mart = wage_price_mart(*_stage_panels(wages, prices, staging))
-        bucketed = mart.withColumn("branch_bucket", _bucket(F.col("branch")))
-        replace_table(bucketed, _path(marts_dir), "branch_bucket")
+        store_staged(*stage_panels(wages, prices, staging), marts_dir)
+
+
+def store_staged(wages: DataFrame, prices: DataFrame, marts_dir: str) -> None:
+    """As :func:`store`, for panels that come from :func:`stage_panels`."""
+    bucketed = wage_price_mart(wages, prices).withColumn("branch_bucket", _bucket(F.col("branch")))
+    replace_table(bucketed, _path(marts_dir), "branch_bucket")
 
 
 def store_years(wages: DataFrame, prices: DataFrame, marts_dir: str) -> None:
@@ -82,7 +86,7 @@ def store_years(wages: DataFrame, prices: DataFrame, marts_dir: str) -> None:
     Files are sorted by branch bucket, so a lookup skips most of each by its statistics.
     """
     with scratch_folder(wages.sparkSession, "panels") as staging:
-        mart = wage_price_mart(*_stage_panels(wages, prices, staging))
+        mart = wage_price_mart(*stage_panels(wages, prices, staging))
         bucketed = mart.withColumn("branch_bucket", _bucket(F.col("branch")))
         ordered = bucketed.sortWithinPartitions("payroll_year", "branch_bucket")
         replace_partitions(ordered, _path(marts_dir), "payroll_year")
@@ -105,23 +109,25 @@ def lookup(spark: SparkSession, marts_dir: str, branches: Sequence[str]) -> Data
     return stored.where(in_bucket & is_named("branch", *branches)).select(*COLUMNS)
 
 
-def wages_of(mart: DataFrame) -> DataFrame:
-    """The wage panel that a mart was made from."""
-    return mart.select("branch", "payroll_year", "avg_wage_per_branch").distinct()
+def read_wages(spark: SparkSession, marts_dir: str) -> DataFrame:
+    """The wage panel that the stored mart was made from. No price column is read."""
+    return read(spark, marts_dir).select("branch", "payroll_year", "avg_wage_per_branch").distinct()
 
 
-def prices_of(mart: DataFrame, wages: DataFrame) -> DataFrame:
-    """The price panel of a mart whose wage panel is ``wages``.
+def read_prices(spark: SparkSession, marts_dir: str, wages: DataFrame) -> DataFrame:
+    """The price panel of the stored mart, whose wage panel is ``wages``.
 
-    Every branch of a year carries all of that year's prices, so one branch per year is kept and
-    nothing needs to be shuffled.
+    Every branch of a year carries all of that year's prices. So one branch per year is kept, only
+    the buckets of those are read, and nothing needs to be shuffled.
     """
-    carriers = wages.groupBy(F.col("payroll_year").alias("year")).agg(
-        F.min("branch").alias("carrier")
-    )
+    carrier = F.min(F.struct(_bucket(F.col("branch")).alias("bucket"), "branch")).alias("carrier")
+    carriers = wages.groupBy(F.col("payroll_year").alias("year")).agg(carrier)
+    buckets = carriers.agg(F.collect_set("carrier.bucket")).first()[0]
+    stored = read_table(spark, _path(marts_dir), STORED_SCHEMA)
+    carried = stored.where(F.col("branch_bucket").isin(buckets))
     return (
-        join_yearly(mart.withColumnRenamed("payroll_year", "year"), carriers)
-        .where(F.col("branch").eqNullSafe(F.col("carrier")))
+        join_yearly(carried.withColumnRenamed("payroll_year", "year"), carriers)
+        .where(F.col("branch").eqNullSafe(F.col("carrier.branch")))
         .select("foodstuff", "year", "avg_price_year")
         .dropna(how="all", subset=["foodstuff", "avg_price_year"])
     )
@@ -130,7 +136,7 @@ def prices_of(mart: DataFrame, wages: DataFrame) -> DataFrame:
 def with_changes(mart: DataFrame, old_wages: DataFrame, old_prices: DataFrame) -> DataFrame:
     """Mark each row ``inserted``, ``updated`` or ``unchanged`` against the mart of older panels."""
     had_wage = old_wages.withColumn("found", F.lit(True)).alias("wage")
-    had_price = _price_side(old_wages, old_prices).withColumn("found", F.lit(True)).alias("price")
+    had_price = price_side(old_wages, old_prices).withColumn("found", F.lit(True)).alias("price")
 
     def same(column: str, old_column: str) -> Column:
         return F.col(f"new.{column}").eqNullSafe(F.col(old_column))

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagebasket.analysis.monthly_prices import CATEGORY, per_category_series
+from wagebasket.analysis.monthly_prices import CATEGORY, category_months
 from wagebasket.defaults import PRICE_YEARS
 from wagebasket.operators.periods import with_earlier
 
@@ -40,7 +40,7 @@ def price_forecast(price_obs: DataFrame, year: int = PRICE_YEARS[1]) -> DataFram
     prices, and ``actual_price`` what was then observed, if anything.
     """
     dated = price_obs.where(F.col("date_from") < F.make_date(F.lit(year + 1), F.lit(1), F.lit(1)))
-    return per_category_series(dated, lambda months: _forecast(months, year))
+    return _forecast(category_months(dated), year)
 
 
 def _forecast(months: DataFrame, year: int) -> DataFrame:

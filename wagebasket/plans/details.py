@@ -51,6 +51,11 @@ def price_spells(spark: SparkSession, source: str) -> DataFrame:
     return shelf_prices.price_spells(Study(spark, source)["price_obs"])
 
 
+def price_change_frequency(spark: SparkSession, source: str) -> DataFrame:
+    """How often and by how much shelf prices rose and fell, per category and year."""
+    return shelf_prices.price_change_frequency(Study(spark, source)["price_obs"])
+
+
 def stratified_price_sample(spark: SparkSession, source: str) -> DataFrame:
     """A repeatable weighted sample of 20 observations from every category and year."""
     return shelf_prices.stratified_price_sample(Study(spark, source)["price_obs"])

@@ -166,3 +166,21 @@ WITH visits AS (
 SELECT *, {pct("price", "lag(price) OVER history")} AS change_pct
 FROM spells WINDOW history AS (PARTITION BY outlet_id, category_code ORDER BY spell_no)
 """
+
+PRICE_CHANGE_FREQUENCY = f"""
+WITH months AS (
+    SELECT DISTINCT ON (category_code, outlet_id, month_start) * FROM {CLEAN_PRICES}
+    ORDER BY date_from DESC, obs_id DESC
+), changes AS (
+    SELECT category_code, a.year, sign(a.value - b.value) AS direction,
+           {pct("a.value", "b.value")} AS change
+    FROM months AS a JOIN months AS b USING (category_code, outlet_id)
+    WHERE date_diff('month', b.month_start, a.month_start) = 1
+)
+SELECT category_code, year, count(*) AS pairs,
+       count(*) FILTER (direction > 0) AS rises, count(*) FILTER (direction < 0) AS falls,
+       {quotient("100 * (rises + falls)", "pairs", 2)} AS change_share_pct,
+       {mean("if(direction > 0, change, NULL)", 2)} AS avg_rise_pct,
+       {mean("if(direction < 0, change, NULL)", 2)} AS avg_fall_pct
+FROM changes GROUP BY category_code, year
+"""

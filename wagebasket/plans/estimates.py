@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagebasket.analysis import regional_wages
 from wagebasket.analysis.monthly_prices import price_seasonality
+from wagebasket.analysis.purchasing import food_index
+from wagebasket.marts.panels import national_prices
 from wagebasket.models import (
     cut_risk,
     forecasting,
@@ -14,6 +17,7 @@ from wagebasket.models import (
     wage_levels,
 )
 from wagebasket.plans.study import Study
+from wagebasket.storage.scratch import stage
 
 
 def trimmed_industry_wages(spark: SparkSession, source: str) -> DataFrame:
@@ -60,6 +64,17 @@ def regional_price_levels(spark: SparkSession, source: str) -> DataFrame:
     return region_levels.regional_price_levels(Study(spark, source).regional)
 
 
+def regional_real_wages(spark: SparkSession, source: str) -> DataFrame:
+    """Each region's own wage at its own price level, in constant food prices."""
+    study = Study(spark, source)
+    regional = stage(study.regional)
+    return regional_wages.regional_real_wages(
+        regional_wages.regional_wages(*study.tables("payroll", "employers", "regions")),
+        region_levels.regional_price_levels(regional),
+        food_index(national_prices(regional)),
+    )
+
+
 def price_forecast(spark: SparkSession, source: str) -> DataFrame:
     """Monthly prices of 2018 as forecast from earlier years, beside the actual ones."""
     return forecasting.price_forecast(Study(spark, source)["price_obs"])

@@ -38,7 +38,8 @@ def _national_panel(price_obs: str) -> str:
     """
 
 
-def _mart(payroll: str, price_obs: str) -> str:
+def mart_of(payroll: str, price_obs: str) -> str:
+    """The wage and price mart of any relations of reports and observations."""
     return f"""
     SELECT * EXCLUDE (reports, year)
     FROM ({wage_panel(payroll)}) LEFT JOIN ({_national_panel(price_obs)}) ON payroll_year = year
@@ -51,7 +52,7 @@ REGIONAL_PRICES = _regional_panel("price_obs")
 
 NATIONAL_PRICES = _national_panel("price_obs")
 
-WAGE_PRICE_MART = _mart("payroll", "price_obs")
+WAGE_PRICE_MART = mart_of("payroll", "price_obs")
 
 IS_SOVEREIGN = "NOT regexp_matches(government_type, 'Territory|of|administrated|occupied', 'i')"
 
@@ -90,7 +91,7 @@ _FIRST_LOAD = "(SELECT * FROM {} WHERE loaded_at < TIMESTAMP '2018-01-01')"
 INCREMENTAL_MART_REFRESH = f"""
 WITH first_mart AS (
     SELECT *, true AS found
-    FROM ({_mart(_FIRST_LOAD.format("payroll"), _FIRST_LOAD.format("price_obs"))})
+    FROM ({mart_of(_FIRST_LOAD.format("payroll"), _FIRST_LOAD.format("price_obs"))})
 )
 SELECT m.*, CASE
     WHEN found IS NULL THEN 'inserted'

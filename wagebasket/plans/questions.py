@@ -1,5 +1,8 @@
 """Jobs that answer the five research questions."""
 
+import uuid
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.analysis import (
@@ -10,6 +13,9 @@ from wagebasket.analysis import (
     report,
     wage_trends,
 )
+from wagebasket.concurrency import side_by_side
+from wagebasket.defaults import PRICE_YEARS, STAPLES
+from wagebasket.marts import panels, publishing
 from wagebasket.marts.refresh import store_marts
 from wagebasket.plans.study import Study, target_folder
 from wagebasket.storage.tables import replace_view
@@ -24,6 +30,30 @@ def answer_research_questions(
     return report.deliver_answers(spark, target, f"{target}/answers")
 
 
+def answer_one_question(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rebuild the marts, answer each question in a run of its own, and list all result rows."""
+    study, target = Study(spark, source), target_folder(spark, target)
+    store_marts(study.wages, study.prices, study.gdp_mart, target)
+    run = partial(report.deliver_answer, spark, target, f"{target}/answers")
+    runs = (partial(run, question) for question in report.QUESTIONS)
+    return reduce(DataFrame.union, side_by_side(spark, *runs))
+
+
+def publish_catalog(
+    spark: SparkSession, source: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish both marts and both views in a catalog, and total them from another session.
+
+    Without a ``database``, they go to one of a new name.
+    """
+    study = Study(spark, source)
+    if database is None:
+        database, target = f"wagebasket_{uuid.uuid4().hex}", target_folder(spark, target)
+    folder = target and f"{target}/{database}.db"
+    publishing.publish(study.wages, study.prices, study.gdp_mart, database, folder)
+    return publishing.published_totals(spark.newSession(), database)
+
+
 def overall_wage_growth(spark: SparkSession, source: str) -> DataFrame:
     """Growth of the mean wage across industries, from each year to the next on record."""
     return wage_trends.overall_wage_growth(Study(spark, source).wages)
@@ -67,7 +97,10 @@ def declines_per_industry(spark: SparkSession, source: str) -> DataFrame:
 def purchasing_power(spark: SparkSession, source: str) -> DataFrame:
     """Litres of milk and kilograms of bread that the mean wage bought in 2006 and 2018."""
     study = Study(spark, source)
-    return purchasing.purchasing_power(study.wages, study.prices)
+    price_obs, categories, regions = study.tables("price_obs", "categories", "regions")
+    staples = panels.observations_of(price_obs, categories, STAPLES, PRICE_YEARS)
+    prices = panels.national_prices(panels.regional_prices(staples, categories, regions))
+    return purchasing.purchasing_power(study.wages, prices)
 
 
 def purchasing_power_distinct(spark: SparkSession, source: str) -> DataFrame:

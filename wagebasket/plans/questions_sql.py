@@ -1,7 +1,7 @@
 """The results of :mod:`wagebasket.plans.questions` in DuckDB SQL, without their order."""
 
 from wagebasket.functions.decimals_sql import mean, pct, quotient
-from wagebasket.plans.marts_sql import GDP_GROWTH, INDUSTRY_WAGES, NATIONAL_PRICES
+from wagebasket.plans.marts_sql import GDP_GROWTH, INDUSTRY_WAGES, NATIONAL_PRICES, WAGE_PRICE_MART
 
 WAGE_SERIES = f"SELECT * FROM ({INDUSTRY_WAGES}) AS s (entity, year, value)"
 
@@ -195,3 +195,30 @@ ANSWER_RESEARCH_QUESTIONS = " UNION ALL ".join(
     """
     for name, (question, sql, measure) in RESULTS.items()
 )
+
+_ALL_RESULT_ROWS = " UNION ALL BY NAME ".join(
+    f"SELECT {question} AS question, '{name}' AS analysis, {measure} AS measure, * FROM ({sql})"
+    for name, (question, sql, measure) in RESULTS.items()
+)
+
+ANSWER_ONE_QUESTION = f"""
+SELECT question, analysis, branch, coalesce(foodstuff, item) AS foodstuff,
+       greatest(year, payroll_year, prev_year, cur_year, current_year, start_year, end_year,
+                previous, price_year, gdp_year) AS year,
+       measure::DECIMAL(38, 2) AS measure
+FROM ({_ALL_RESULT_ROWS})
+"""
+
+PUBLISH_CATALOG = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS object_name, '{kind}' AS object_type, year, count(*) AS row_count,
+           sum(wage)::DECIMAL(38, 0) AS wage_total, sum(measure)::DECIMAL(38, 2) AS measure_total
+    FROM (SELECT {columns} FROM ({sql})) AS published (year, wage, measure) GROUP BY year
+    """
+    for name, kind, sql, columns in [
+        ("wage_price_mart", "table", WAGE_PRICE_MART, "* EXCLUDE (branch, foodstuff)"),
+        ("gdp_growth", "table", GDP_GROWTH, "cur_year, NULL::INT, gdp_growth"),
+        ("wage_declines", "view", WAGE_DECLINES, "cur_year, salary_cur_year, salary_decrease_pct"),
+        ("yearly_wage_price", "view", YEARLY_WAGE_PRICE, "year, avg_slr_year, avg_price_per_year"),
+    ]
+)

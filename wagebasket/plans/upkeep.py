@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagebasket.analysis import audits
-from wagebasket.marts import observations
-from wagebasket.marts.revisions import ReportTable
+from wagebasket.analysis import audits, food_names
+from wagebasket.marts import observations, panels, restatement
+from wagebasket.marts.revisions import ReportTable, standing_reports
 from wagebasket.plans.study import Study, target_folder
 from wagebasket.sources import price_export, validation
 
@@ -44,6 +44,20 @@ def merge_payroll_revisions(
     return table.read()
 
 
+def restate_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store the mart before and after revisions and price exports, and return the change log."""
+    study, target = Study(spark, source), target_folder(spark, target)
+    industries, categories, regions = study.code_lists
+    price_export.load(study["price_export"], f"{target}/price_export")
+    exported = price_export.loaded_prices(spark, f"{target}/price_export")
+    readings = restatement.corrected_observations(study["price_obs"], exported)
+    reports = standing_reports(*study.tables("payroll", "payroll_revisions"))
+    wages = panels.industry_wages(reports, industries)
+    prices = panels.national_prices(panels.regional_prices(readings, categories, regions))
+    restatement.store_editions((study.wages, study.prices), (wages, prices), target)
+    return restatement.read_changes(spark, target)
+
+
 def wage_revision_impact(spark: SparkSession, source: str) -> DataFrame:
     """How the revisions move each industry's wage, and which trends they overturn."""
     study = Study(spark, source)
@@ -77,3 +91,8 @@ def price_mean_audit(spark: SparkSession, source: str) -> DataFrame:
     """How much data stands behind each national price, and how far dirty rows bias it."""
     study = Study(spark, source)
     return audits.price_mean_audit(*study.tables("price_obs", "categories", "regions"))
+
+
+def harmonise_food_names(spark: SparkSession, source: str) -> DataFrame:
+    """One name for each food whose spellings split it into several price series."""
+    return food_names.harmonise_food_names(*Study(spark, source).tables("categories", "price_obs"))

@@ -5,6 +5,7 @@ from wagebasket.plans.marts_sql import (
     IS_SOVEREIGN,
     NATIONAL_PRICES,
     SOVEREIGN_ECONOMIES,
+    mart_of,
     wage_panel,
 )
 from wagebasket.plans.questions_sql import PRICE_SERIES, TREND_LABEL, WAGE_SERIES, pairs
@@ -213,3 +214,42 @@ SELECT n.*, behind.* EXCLUDE (food, year), {pct("avg_price_year", "pooled_price"
 FROM ({NATIONAL_PRICES}) AS n
 JOIN behind ON food IS NOT DISTINCT FROM foodstuff AND behind.year = n.year
 """
+
+_CORRECTED_OBSERVATIONS = f"""(
+    SELECT DISTINCT * FROM price_obs
+    UNION ALL BY NAME SELECT * FROM ({LOAD_PRICE_EXPORT}) WHERE status = 'loaded'
+)"""
+
+RESTATE_MART = f"""
+WITH first_edition AS (
+    SELECT *, true AS found FROM ({mart_of("payroll", "price_obs")})
+), restated AS (
+    SELECT *, true AS found
+    FROM ({mart_of(f"({MERGE_PAYROLL_REVISIONS})", _CORRECTED_OBSERVATIONS)})
+)
+SELECT coalesce(a.branch, b.branch) AS branch,
+       coalesce(a.payroll_year, b.payroll_year) AS payroll_year,
+       coalesce(a.foodstuff, b.foodstuff) AS foodstuff,
+       if(a.found, if(b.found, 'updated', 'deleted'), 'inserted') AS change,
+       a.avg_wage_per_branch AS wage_before, b.avg_wage_per_branch AS wage_after,
+       a.avg_price_year AS price_before, b.avg_price_year AS price_after
+FROM first_edition AS a FULL JOIN restated AS b
+    ON a.branch IS NOT DISTINCT FROM b.branch
+    AND a.payroll_year IS NOT DISTINCT FROM b.payroll_year
+    AND a.foodstuff IS NOT DISTINCT FROM b.foodstuff
+WHERE change <> 'updated'
+    OR wage_before IS DISTINCT FROM wage_after OR price_before IS DISTINCT FROM price_after
+"""
+
+HARMONISE_FOOD_NAMES = """
+WITH codes AS (
+    SELECT code, name, nfc_normalize(lower(trim(name, ' '))) AS food,
+           (SELECT count(DISTINCT obs_id) FROM price_obs WHERE category_code = code) AS observations
+    FROM categories
+), foods AS (
+    SELECT food, first(name ORDER BY total DESC, name) AS harmonised_name, count(*) AS names
+    FROM (SELECT food, name, sum(observations) AS total FROM codes GROUP BY ALL) GROUP BY food
+)
+SELECT code, name, harmonised_name, coalesce(names, 0) AS spellings, observations
+FROM codes LEFT JOIN foods USING (food)
+"""
