@@ -15,10 +15,13 @@ from tests.support import (
     assert_same_rows,
     money,
     observation,
+    report,
     rows_of,
     run_sql,
     settings,
+    shown,
     source_table,
+    write_sources,
 )
 from wagebasket.models import gdp_fits
 from wagebasket.models.forecasting import price_forecast
@@ -103,6 +106,28 @@ def test_region_levels_average_out_within_each_linked_set(spark):
     )
 
 
+def test_regional_wages_are_deflated_by_level_and_by_index(spark, tmp_path):
+    prices = [("2006", "N", 10), ("2006", "S", 40), ("2007", "N", 25), ("2007", "S", 100)]
+    reports = [(1, 2006, 100), (1, 2006, 101), (2, 2007, 500), (3, 2007, 700), (1, 2009, 9)]
+    reports += [(4, 2006, 1), (None, 2006, 1), (1, 2006, 0)]
+    source = write_sources(
+        tmp_path,
+        categories=[(1, "Milk")],
+        regions=[("N", "North"), ("S", "South"), ("T", "South")],
+        employers=[(1, "N"), (2, "S"), (3, "T"), (4, "n")],
+        payroll=[report(n, v, None, y, employer=e) for n, (e, y, v) in enumerate(reports)] * 2,
+        price_obs=[observation(v, v, f"{y}-01-02", region=r) for y, r, v in prices],
+    )
+    assert_same_rows(
+        estimates.regional_real_wages(spark, source),
+        [
+            ("North", 2006, 2, 101, 50.0, 100.0, 202.0, 202.0),
+            ("South", 2007, 2, 600, 200.0, 250.0, 300.0, 120.0),
+            ("North", 2009, 1, 9, None, None, None, None),
+        ],
+    )
+
+
 def test_forecast_has_twelve_months_for_each_recent_category(spark, source):
     months = f"""
     WITH months AS ({MONTHLY_PRICES}), wanted AS (
@@ -187,8 +212,48 @@ def test_planted_breaks_are_found_and_nothing_else(spark):
     rows += [observation(-1, None), observation(-2, 5, None), observation(-3, 5, outlet=None)]
 
     breaks = price_trend_breaks(source_table(spark, "price_obs", rows))
-    turn, step = breaks.orderBy("category_code").collect()
+    steady, turn, step = breaks.orderBy("category_code").collect()
+    assert steady[:3] == (1, "no break", None)
     assert turn.category_code == 2 and abs((turn.break_month - date(2012, 1, 1)).days) < 65
     assert (turn.trend_before_pct, turn.trend_after_pct) == pytest.approx((0, 19.7), abs=3)
     assert (step.category_code, step.break_month) == (3, date(2011, 5, 1))
     assert step.level_shift_pct == pytest.approx(22, abs=4)
+
+
+def test_every_lasting_step_is_found_and_every_category_is_reported(spark):
+    def step(factor, at):
+        return lambda month: factor if month >= at else 1
+
+    def season(month):
+        return 1 + 0.1 * math.sin(2 * math.pi * month / 12)
+
+    # Noise-free series made up for the test: their months, their prices and what is to be found.
+    series = [
+        (range(96), step(1.3, 48), "break 2012-01-01 30"),
+        (range(96), step(3.5, 48), "break 2012-01-01 250"),
+        (range(36), step(1.3, 18), "break 2009-07-01 30"),
+        (range(20), step(0.5, 10), "break 2008-11-01 -50"),
+        (range(96), step(1.3, 14), "break 2009-03-01 30"),
+        (range(96), step(1.3, 15), "break 2009-04-01 30"),
+        (range(96), step(1.3, 83), "break 2014-12-01 30"),
+        ([*range(30), *range(45, 80)], step(1.3, 45), "break 2011-10-01 30"),
+        # The seasonal dip before this step looks like a promotion, which takes 2 points off it.
+        (range(48), lambda month: season(month) * step(1.3, 20)(month), "break 2009-09-01 28"),
+        (range(96), lambda month: 1, "no break None None"),
+        (range(96), lambda month: 10 if month in (40, 41, 95) else 1, "no break None None"),
+        (range(60), lambda month: 1.4 if month % 12 > 5 else 1, "no break None None"),
+        *[(range(months), season, "no break None None") for months in (18, 24, 36, 96)],
+        (range(17), step(1.3, 8), "too short None None"),
+    ]
+    ids, rows = count(), []
+    for (category, (months, price, _)), outlet in product(enumerate(series), range(5)):
+        for month in months:
+            day = str(date(2008 + month // 12, month % 12 + 1, 15))
+            for typo in (1, 10) if category == 9 and month % 5 == 0 else (1,):
+                value = (1000 + 100 * outlet) * price(month) * typo
+                rows.append(observation(next(ids), value, day, category, outlet=outlet))
+    rows.append(observation(-1, 5, category=99, outlet=None))
+
+    breaks = price_trend_breaks(source_table(spark, "price_obs", rows)).orderBy("category_code")
+    found = breaks.select("status", "break_month", F.round("level_shift_pct").cast("int"))
+    assert shown(found) == [expected for *_, expected in series] + ["too short None None"]

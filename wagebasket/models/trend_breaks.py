@@ -1,8 +1,9 @@
 """The months in which a food category's price trend changed for good.
 
-First a clean price path is built per category. A running median of three visits takes one-month
-promotions and typing errors out of each outlet's prices; only changes within an outlet are chained,
-so it doesn't matter which outlets are visited; and each calendar month's usual change is taken out.
+First a clean price path is built per category. Running medians take out of each outlet's prices the
+jumps that revert, which are typing errors and promotions; only changes within an outlet are
+chained, so it doesn't matter which outlets are visited; and each calendar month's usual change is
+taken out.
 
 Then, at every month, a straight line through the year before and another through the year after are
 compared with one line through both (a moving Chow test). A break is where two lines fit best
@@ -14,146 +15,190 @@ import math
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wagebasket.analysis.monthly_prices import CATEGORY, CATEGORY_MONTH, monthly_readings
+from wagebasket.analysis.monthly_prices import CATEGORY
 from wagebasket.functions.dates import month_number
-from wagebasket.operators.periods import align_periods
 from wagebasket.operators.skew import per_key
+from wagebasket.sources.cleaning import usable_prices
 
-# Months on either side of a break that its two trends are measured over, and must hold for.
+# Priced months on either side of a break that its two trends are measured over. Near the ends of a
+# series fewer will do, but with less than three quarters of a year a season would pass for a trend.
 SIDE_MONTHS = 12
+MIN_SIDE_MONTHS = 9
 
-# With fewer monthly changes than this, seasons can't be told from trends.
-MIN_HISTORY_MONTHS = 36
-
-# A price this far, in logs, above or below both the visit before and the visit after is a blip.
+# In logs: how far a typing error lies from the median of five visits, and a blip from that of 3.
+TYPO = math.log(3)
 BLIP = 0.05
 
-# A larger change, in logs, is a typing error that the running median let through.
-TYPO_CHANGE = math.log(3)
-
 # The scatter around a trend is taken to be at least this, so that flawless data scores finitely.
 MIN_SCATTER = 0.002
 
+SHELF = (*CATEGORY, "outlet_id")
+
 
 def price_trend_breaks(
     price_obs: DataFrame, min_change_pct: float = 5.0, min_score: float = 25.0
 ) -> DataFrame:
-    """One row per category and ``break_month``, the first month of a new trend.
+    """A row with ``status`` "break" per category and ``break_month``, the first of a new trend.
+
+    Every other category with a usable price has one row without figures. Its status is "no break",
+    or "too short" if outlets' prices can't be followed over twice :data:`MIN_SIDE_MONTHS` months.
 
     ``trend_before_pct`` and ``trend_after_pct`` are yearly rates, and ``level_shift_pct`` is the
     step between the two trends. The rates must differ, or the step reach, ``min_change_pct``.
     ``score`` is the break's F statistic; ``min_score`` is high because shelf prices are sticky, so
     their scatter is far from independent. ``outlets`` is the mean number behind each month.
     """
+    turn = F.abs(F.col("trend_after_pct") - F.col("trend_before_pct"))
+    matters = F.greatest(turn, F.abs("level_shift_pct")) >= min_change_pct
 
     def find(readings: DataFrame) -> DataFrame:
-        return _local_breaks(_price_path(_outlet_changes(readings)))
+        tested = _tested(_price_path(_category_changes(_outlet_changes(readings))))
+        return _reported(tested, matters & (F.col("score") >= min_score))
 
-    breaks = per_key(monthly_readings(price_obs, "outlet_id"), CATEGORY, find)
-    turn = F.abs(F.col("trend_after_pct") - F.col("trend_before_pct"))
-    matters = F.greatest(turn, F.abs("level_shift_pct")) >= min_change_pct
-    return breaks.where(matters & (F.col("score") >= min_score))
+    month, log = month_number("date_from").alias("month"), F.log("value").alias("log")
+    return per_key(usable_prices(price_obs).select(*SHELF, month, log), CATEGORY, find)
 
 
 def _outlet_changes(readings: DataFrame) -> DataFrame:
-    """Each outlet's log price ``change`` from the month before, with one-month blips removed.
+    """Each outlet's log price ``change`` since its ``earlier`` priced month, without what reverts.
 
-    A month's price is its highest reading, so repeated deliveries don't matter.
+    Equal readings of a month count once. Readings without an outlet can't be followed; one is kept
+    for each month, so that their category is still reported.
     """
-    shelf = [*CATEGORY, "outlet_id"]
-    visits = Window.partitionBy(*shelf).orderBy("month")
-    log, before, after = F.col("log"), F.lag("log").over(visits), F.lead("log").over(visits)
-    middle = before + log + after - F.greatest(before, log, after) - F.least(before, log, after)
-    regular = (
-        readings.groupBy(*shelf, "month_start")
-        .agg(F.log(F.max("value")).alias("log"))
-        .withColumn("month", month_number("month_start"))
-        .withColumn("regular", F.when(F.abs(log - middle) < BLIP, log).otherwise(middle))
+    log = F.col("log")
+    visits = Window.partitionBy(*SHELF).orderBy("month", "log")
+    months = Window.partitionBy(*SHELF).orderBy("month")
+    around = F.array_sort(F.array(*(F.lead(log, step).over(visits) for step in range(-2, 3))))
+    known = F.size(F.array_compact("around"))
+    low, high = (F.get("around", ((known - side) / 2).cast("int")) for side in (1, 0))
+    before, after = F.lag(log).over(months), F.lead(log).over(months)
+    nearest = F.greatest(F.least(before, after), F.least(F.greatest(before, after), log))
+    # At either end of a series a jump is left unknown, since nothing shows whether it holds.
+    regular = F.when(F.abs(log - nearest) < BLIP, log).when((before + after).isNotNull(), nearest)
+    so_far = months.rowsBetween(Window.unboundedPreceding, -1)
+    last_known = F.last(F.when(log.isNotNull(), F.struct("month", log)), True).over(so_far)
+    return (
+        readings.withColumn("log", F.when(F.col("outlet_id").isNotNull(), log))
+        .distinct()
+        .withColumn("around", around)
+        .groupBy(*SHELF, "month")
+        .agg(F.avg(F.when(log.between(low - TYPO, high + TYPO), log)).alias("log"))
+        .withColumn("log", F.when(log.isNotNull(), regular))
+        .withColumn("last", F.when(log.isNotNull(), last_known))
+        .selectExpr(*CATEGORY, "month", "last.month AS earlier", "log - last.log AS change")
     )
-    change = F.col("regular") - F.col("prev_regular")
-    pairs = align_periods(regular, shelf, "month", ["regular"])
-    return pairs.withColumn("change", change).where(F.abs(change) < TYPO_CHANGE)
 
 
-def _price_path(changes: DataFrame) -> DataFrame:
-    """The seasonally adjusted log price ``path`` of each category over its priced months."""
-    category = Window.partitionBy(*CATEGORY)
-    so_far = _in_time()
-    same_month = Window.partitionBy(*CATEGORY, F.month("month_start"))
-    years, total = F.count("*").over(same_month), F.sum("change").over(same_month)
-    # Without its two extreme years, a month's usual change is not moved by a break in that month.
-    trimmed = total - F.min("change").over(same_month) - F.max("change").over(same_month)
-    usual = F.when(years > 2, trimmed / (years - 2)).otherwise(total / years)
-    seasonal = F.col("usual") - F.avg("usual").over(category)
+def _category_changes(changes: DataFrame) -> DataFrame:
+    """The mean ``change`` since the category's month before, and the ``outlets`` behind it.
+
+    The outlets with the shortest gap count. If even theirs reaches further back, it counts in part.
+    """
+    by_gap = changes.groupBy(*CATEGORY, "month", "earlier").agg(
+        F.avg("change").alias("change"), F.count("change").alias("outlets")
+    )
+    month = F.col("month")
+    share = (month - F.lag(month).over(_in_time())) / (month - F.col("best.earlier"))
     return (
-        changes.groupBy(*CATEGORY_MONTH)
-        .agg(F.avg("change").alias("change"), F.count("*").alias("outlets"))
-        .withColumn("usual", usual)
-        .withColumns({"change": F.col("change") - seasonal, "history": F.count("*").over(category)})
-        .where(F.col("history") >= MIN_HISTORY_MONTHS)
-        .withColumns({"path": F.sum("change").over(so_far), "step": F.row_number().over(so_far)})
+        by_gap.groupBy(*CATEGORY, "month")
+        .agg(F.max(F.struct("earlier", "change", "outlets")).alias("best"))
+        .select(*CATEGORY, "month", (F.col("best.change") * share).alias("change"), "best.outlets")
     )
 
 
-def _line(first: int, points: int) -> tuple[Column, Column, Column]:
-    """The line through ``points`` steps that start ``first`` steps from the current one.
+def _price_path(changes: DataFrame) -> DataFrame:
+    """The seasonally adjusted log price ``path``; null in months that no outlet links to another.
 
-    Returns its slope, its height half a step before the current one, and its squared error.
+    A calendar month's usual change is a median over the years, which one break doesn't move. With
+    fewer than three years it is as near to the category's typical change as those years allow.
     """
-    sums = ("path", "moment", "square")
-    total, products, squares = (_between(name, first, points) for name in sums)
-    centre = first + (points - 1) / 2
-    step_squares = points * (points**2 - 1) / 12
-    slope = (products - total * (F.col("step") + centre)) / step_squares
-    error = squares - total * total / points - slope * slope * step_squares
-    return slope, total / points - slope * (centre + 0.5), error
-
+    category, of_year = Window.partitionBy(*CATEGORY), F.pmod("month", 12)
+    same_month = Window.partitionBy(*CATEGORY, of_year)
+    years, typical = F.count("change").over(same_month), F.median("change").over(category)
+    least, most = F.min("change").over(same_month), F.max("change").over(same_month)
+    usual = (
+        F.when(years > 2, F.median("change").over(same_month))
+        .when(years == 2, F.greatest(least, F.least(most, typical)))
+        .otherwise(typical)
+    )
+    weight = F.col("weight")
+    drift = F.sum(weight * F.col("usual")).over(category) / F.sum(weight).over(category)
+    season = F.sum(weight * F.col("seasonal")).over(category.orderBy(of_year))
+    chained = F.coalesce(F.sum("change").over(_in_time()), F.lit(0.0))
+    is_linked = F.coalesce("change", F.lead("change").over(_in_time())).isNotNull()
+    return (
+        changes.withColumns({"usual": usual, "weight": 1 / F.count("*").over(same_month)})
+        .withColumn("seasonal", F.col("usual") - drift)
+        .withColumn("path", F.when(is_linked, chained - season))
+    )
 
-def _between(running_sum: str, first: int, points: int) -> Column:
-    """A sum over ``points`` steps, as the difference of two running sums; null near either end."""
-    return _shifted(running_sum, first + points - 1) - _shifted(running_sum, first - 1)
 
+def _line(*sides: str) -> tuple[Column, Column, Column]:
+    """The line through the points that ``sides`` sum up.
 
-def _shifted(column: str, steps: int) -> Column:
-    return F.lead(column, steps).over(_in_time())
+    Returns its slope, its height half a month before the current one, and its squared error.
+    """
+    n, x, y, xx, xy, yy = (sum(F.col(side)[nth] for side in sides) for nth in range(6))
+    slope = (xy - x * y / n) / (xx - x * x / n)
+    error = yy - y * y / n - slope * (xy - x * y / n)
+    return slope, y / n + slope * (F.col("month") - 0.5 - x / n), error
 
 
-def _in_time() -> WindowSpec:
-    return Window.partitionBy(*CATEGORY).orderBy("month_start")
+def _tested(paths: DataFrame) -> DataFrame:
+    """The figures of a break at each month; null where a side has too few months."""
+    x, y = F.when(F.col("path").isNotNull(), F.col("month").cast("double")), F.col("path")
 
+    def sums(first: int, last: int) -> Column:
+        side = _in_time().rowsBetween(first, last)
+        terms = (x, y, x * x, x * y, y * y, F.col("outlets"))
+        return F.array(F.count(y).over(side), *(F.sum(term).over(side) for term in terms))
 
-def _local_breaks(paths: DataFrame) -> DataFrame:
-    """The months at which two lines gain more over one than anywhere else within most of a year."""
-    side, path = SIDE_MONTHS, F.col("path")
-    terms = paths.withColumns({"moment": path * F.col("step"), "square": path * path})
-    sums = terms.withColumns(
-        {name: F.sum(name).over(_in_time()) for name in ("path", "moment", "square", "outlets")}
+    def percent(log_change: Column) -> Column:
+        return 100 * F.expm1(log_change)
+
+    old, new = F.col("old"), F.col("new")
+    old_slope, old_height, old_error = _line("old")
+    new_slope, new_height, new_error = _line("new")
+    points = old[0] + new[0]
+    scatter = F.greatest((old_error + new_error) / (points - 4), F.lit(MIN_SCATTER**2))
+    figures = {
+        "trend_before_pct": percent(12 * old_slope),
+        "trend_after_pct": percent(12 * new_slope),
+        "level_shift_pct": percent(new_height - old_height),
+        "score": (_line("old", "new")[2] - old_error - new_error) / 2 / scatter,
+        "outlets": (old[6] + new[6]) / points,
+    }
+    can_test = y.isNotNull() & (F.least(old[0], new[0]) >= MIN_SIDE_MONTHS)
+    sides = {"old": sums(-SIDE_MONTHS, -1), "new": sums(0, SIDE_MONTHS - 1)}
+    return paths.withColumns(sides).select(
+        *CATEGORY,
+        "month",
+        F.expr("make_date(floor(month / 12), pmod(month, 12) + 1, 1)").alias("break_month"),
+        *(F.when(can_test, F.rint(100 * figures[name]) / 100).alias(name) for name in figures),
     )
 
-    old_slope, old_height, old_error = _line(-side, side)
-    new_slope, new_height, new_error = _line(0, side)
-    *_, single_error = _line(-side, 2 * side)
-    scatter = F.greatest((old_error + new_error) / (2 * side - 4), F.lit(MIN_SCATTER**2))
-    score = (single_error - old_error - new_error) / 2 / scatter
-    span = F.months_between(_shifted("month_start", side - 1), _shifted("month_start", -side))
 
-    def percent(log_change: Column) -> Column:
-        return _to_hundredths(100 * F.expm1(log_change))
-
-    tested = sums.select(
-        *CATEGORY_MONTH,
-        percent(12 * old_slope).alias("trend_before_pct"),
-        percent(12 * new_slope).alias("trend_after_pct"),
-        percent(new_height - old_height).alias("level_shift_pct"),
-        F.when(span < 2.5 * side, _to_hundredths(score)).alias("score"),
-        _to_hundredths(_between("outlets", -side, 2 * side) / (2 * side)).alias("outlets"),
+def _reported(tested: DataFrame, is_strong: Column) -> DataFrame:
+    """The strong months that outscore all others within most of a year, or else one plain row."""
+    score, category = F.col("score"), Window.partitionBy(*CATEGORY)
+
+    def rival(first: int, last: int) -> Column:
+        return F.coalesce(F.max(score).over(_in_time().rowsBetween(first, last)), F.lit(-1.0))
+
+    is_peak = (score > rival(2 - SIDE_MONTHS, -1)) & (score >= rival(1, SIDE_MONTHS - 2))
+    is_break, figures = F.col("is_break"), tested.drop(*CATEGORY, "month").columns
+    stands_in = ~F.max(is_break).over(category) & (F.col("month") == F.min("month").over(category))
+    plain = F.when(F.count(score).over(category) > 0, "no break").otherwise("too short")
+    return (
+        tested.withColumn("is_break", F.coalesce(is_peak & is_strong, F.lit(False)))
+        .select(
+            *CATEGORY,
+            F.when(is_break, "break").when(stands_in, plain).alias("status"),
+            *(F.when(is_break, F.col(name)).alias(name) for name in figures),
+        )
+        .where(F.col("status").isNotNull())
     )
-    rival_before = F.max("score").over(_in_time().rowsBetween(2 - side, -1))
-    rival_after = F.max("score").over(_in_time().rowsBetween(1, side - 2))
-    peak = (F.col("score") > rival_before) & (F.col("score") >= rival_after)
-    peaks = tested.withColumn("peak", peak).where("peak").drop("peak")
-    return peaks.withColumnRenamed("month_start", "break_month")
 
 
-def _to_hundredths(number: Column) -> Column:
-    return F.rint(number * 100) / 100
+def _in_time() -> WindowSpec:
+    return Window.partitionBy(*CATEGORY).orderBy("month")
