@@ -51,6 +51,8 @@ LAYOUTS = [
     {STORY.replace("<h1>", "<header><h1>").replace("</h1>", "</h1></header>")}
     <div class="comments"><p>{CHATTER}</p></div></article></form>""",
     f"<div>{LINKS}</div><div>{STORY.replace('<p>', '').replace('</p>', '<br>')}</div>",
+    f"""<div class="topnav">{LINKS}</div><div>{STORY}<div class="commentlist">{CHATTER}</div></div>
+    <div>{f'<article><h3><a href="/">Next</a></h3><p>{SECOND}</p></article>' * 3}</div>""",
     STORY,
 ]
 

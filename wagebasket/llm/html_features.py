@@ -11,7 +11,7 @@ ROLE_WORDS = {
     "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toc",
     "header": "header hdr masthead topbar logo brand branding",
     "footer": "footer foot ftr contentinfo copyright legal colophon imprint",
-    "sidebar": "aside sidebar side rail widget complementary related recommended popular trending",
+    "sidebar": "aside sidebar side rail widget complementary related recommended popular teaser",
     "notice": "dialog cookie cookies consent gdpr notice alert popup modal overlay disclaimer",
     "advert": "ad ads adbox adslot advert advertisement advertising banner promo sponsor sponsored",
     "form": "form button label select textarea search login signup subscribe newsletter",
@@ -38,6 +38,9 @@ STOCK_TEXT_CHARS = 300
 ROLES = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
+# Role words that are distinctive enough to count inside a compound, as in ``commentlist``.
+_IN_COMPOUND = re.compile("|".join(["nav$", "menu", "^ads", *(w for w in ROLES if len(w) > 5)]))
+
 # Elements that arrange the text of a container and aren't containers themselves.
 _TEXT_TAGS = HEADINGS | set("p pre blockquote li ul ol dl dt dd figure figcaption".split())
 
@@ -73,7 +76,7 @@ def describe_blocks(page: Page) -> tuple[list[list[str]], list[int]]:
         mass, (ancestors, role) = masses[container], inherited[element]
         own = [
             f"tag={element.tag}",
-            f"role={role}",
+            f"role={role}&core={'core' in ancestors}&story={'story' in ancestors}",
             f"role={role}&heading={element.tag in HEADINGS}",
             f"headline={'is' if block is headline else side}",
             f"container_links={int(4 * mass.linked / (mass.plain + mass.linked))}",
@@ -89,8 +92,9 @@ def describe_blocks(page: Page) -> tuple[list[list[str]], list[int]]:
 
 def roles_of(element: Element) -> set[str]:
     """What the tag and the names of an element say it is for. Any other role outweighs content."""
-    words = [element.tag, *map(str.lower, _NAME_WORD.findall(element.names))]
-    roles = {ROLES[word] for word in words if word in ROLES}
+    words = [word.lower() for word in _NAME_WORD.findall(element.names)]
+    parts = (part for word in words for part in _IN_COMPOUND.findall(word))
+    roles = {ROLES[word] for word in (element.tag, *words, *parts) if word in ROLES}
     return roles - {"content"} or roles
 
 
@@ -124,12 +128,17 @@ def _masses(page: Page, containers: dict[Element, Element]) -> dict[Element, _Ma
         masses[block.element].plain += plain
         masses[block.element].linked += linked
         masses[container].near += plain
-        masses[container.parent].near += plain / 2
         if masses[container].caption is None:
             masses[container].caption = _is_caption(block.text)
     for element in reversed(page.elements[1:]):
         masses[element.parent].plain += masses[element].plain
         masses[element.parent].linked += masses[element].linked
+    # Half of a container's text counts for the nearest ancestor that is more than its wrapper.
+    holders = {page.elements[0]: None}
+    for element in page.elements[1:]:
+        is_wrapped = masses[element.parent].plain == masses[element].plain
+        holders[element] = holders[element.parent] if is_wrapped else element.parent
+        masses[holders[element]].near += masses[element].near / 2
     return masses
 
 

@@ -5,6 +5,7 @@ fill that gap: the same parts appear with semantic tags, with telling class name
 """
 
 from collections.abc import Callable
+from functools import partial
 from random import Random
 from string import ascii_lowercase
 
@@ -41,7 +42,11 @@ class _Composer:
         top += self._some((self._advert, 0.4))
         article = self._article(headline) if self._chance(0.96) else ""
         column = article + self._some((self._tools, 0.2), (self._comments, 0.4), (self._form, 0.2))
-        sides = [self._wrapped(column), self._some((self._sidebar, 0.6))]
+        column += self._some((self._teasers, 0.15))
+        sides = [self._wrapped(column), self._some((self._sidebar, 0.6), (self._teasers, 0.1))]
+        if self._chance(0.1):
+            cells = self._random.sample([column, self._links(), self._prose()], 3)
+            sides = [f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in cells)}</tr></table>"]
         self._random.shuffle(sides)
         end = self._some((self._advert, 0.2), (self._footer, 0.85), (self._notice, 0.2))
         body = self._wrapped(top + self._wrapped("".join(sides)) + end)
@@ -122,15 +127,22 @@ class _Composer:
         fields = f"<label>{self._words(1, 4)}</label><input><button>{self._words(1, 2)}</button>"
         return self._part("form", self._some((lambda: self._text(self._prose(0.4)), 0.6)) + fields)
 
-    def _sidebar(self, marked: bool = False) -> str:
+    def _teasers(self) -> str:
         def teaser() -> str:
-            return self._part("content", f"<h3>{self._link(8)}</h3><p>{self._prose()}</p>")
+            role = self._random.choice(["content", "sidebar"])
+            inner = f"<h3>{self._link(8)}</h3><p>{self._words(3, 30)}.</p>"
+            return self._part(role, f"<article>{inner}</article>" if self._chance(0.3) else inner)
+
+        return self._wrapped(self._several(teaser, 1, 4))
 
+    def _sidebar(self, marked: bool = False) -> str:
+        if self._chance(0.3):
+            return self._part("sidebar", self._text(self._prose()), marked)
         heading = f"<h3>{'Related' if self._chance(0.4) else self._words(1, 3)}</h3>"
         inner = heading * self._chance(0.7) + self._some(
             (lambda: self._links(8), 0.6),
             (lambda: self._text(self._prose()), 0.5),
-            (lambda: self._several(teaser, 1, 3), 0.25),
+            (self._teasers, 0.25),
         )
         return self._part("sidebar", inner, marked)
 
@@ -159,9 +171,10 @@ class _Composer:
 
     def _article(self, headline: str) -> str:
         [paragraph_tag] = self._random.choices(["p", "div", "br"], [80, 12, 8])
+        [depth] = self._random.choices([0, 1, 2], [90, 5, 5])
 
         def paragraph() -> str:
-            return self._kept(paragraph_tag, self._prose())
+            return "<div>" * depth + self._kept(paragraph_tag, self._prose()) + "</div>" * depth
 
         def group(outer: str, inner: str, most_words: int) -> str:
             items = self._several(lambda: self._kept(inner, self._words(1, most_words)), 1, 4)
@@ -175,7 +188,7 @@ class _Composer:
             lambda: group("figure", "figcaption", 20),
             lambda: group("dl", self._random.choice(["dt", "dd"]), 10),
             lambda: f"<table><tbody>{group('tr', 'th', 2)}{group('tr', 'td', 5)}</tbody></table>",
-            lambda: self._random.choice([self._advert, self._sidebar, self._tools])(marked=True),
+            *(partial(part, marked=True) for part in (self._advert, self._sidebar, self._tools)),
         ]
 
         def passage() -> str:
