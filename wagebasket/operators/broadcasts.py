@@ -16,13 +16,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """``table``, marked for broadcast if it is small. For joins on a key with few values.
 
     A shuffle by industry, region or year would leave the other side to a handful of tasks. The
-    planner overestimates aggregates, so a table that looks too large is measured, on no more rows
-    than a broadcast may have. One that really is joins by shuffle, which adaptive execution splits.
+    planner overestimates aggregates, so of a table that looks too large, no more rows are fetched
+    than a broadcast may have. If they are all of it, they are used, and it isn't computed again.
+    Otherwise it joins by shuffle, which adaptive execution then splits.
     """
-    return F.broadcast(table) if is_small(table) or _measures_small(table) else table
-
-
-def _measures_small(table: DataFrame) -> bool:
-    sizes = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
-    rows, size = sizes.limit(MAX_BROADCAST_ROWS + 1).agg(F.count("*"), F.sum("size")).first()
-    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+    if is_small(table):
+        return F.broadcast(table)
+    head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return table
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
