@@ -45,7 +45,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     study = Study(spark, args.source)
     mart = IncrementalMart(spark, args.marts, *study.code_lists)
-    mart.advance(*study.tables("payroll", "price_obs"), args.until)
+    mart.advance(*study.tables("payroll", "price_obs"), args.until or datetime.max)
     return mart.read()
 
 

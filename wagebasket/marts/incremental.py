@@ -54,7 +54,7 @@ class IncrementalMart:
         self._totals.follow("mart", self._rebuild)
 
     def advance(
-        self, payroll: DataFrame, price_obs: DataFrame, until: datetime | None = None
+        self, payroll: DataFrame, price_obs: DataFrame, until: datetime = datetime.max
     ) -> None:
         """Add the rows of whole tables that were loaded after the last row taken in so far.
 
@@ -65,7 +65,7 @@ class IncrementalMart:
         loaded_at, is_new = F.col("loaded_at"), F.lit(True)
         if reached := self._totals.mark():
             is_new &= loaded_at > _moment(reached)
-        if until:
+        if until < datetime.max:
             is_new &= loaded_at < _moment(until.isoformat())
         arrivals = payroll.select(loaded_at).union(price_obs.select(loaded_at)).where(is_new)
         latest = arrivals.agg(F.max(loaded_at).cast("string")).first()[0] or reached

@@ -82,6 +82,6 @@ def incremental_mart_refresh(
     facts = study.tables("payroll", "price_obs")
     mart.advance(*facts, until=cutoffs[0])
     first_panels = mart.snapshot("first")
-    for cutoff in [*cutoffs[1:], None]:
+    for cutoff in [*cutoffs[1:], datetime.max]:
         mart.advance(*facts, until=cutoff)
     return wage_price.with_changes(mart.read(), *first_panels)
