@@ -242,6 +242,7 @@ def test_every_lasting_step_is_found_and_every_category_is_reported(spark):
         (range(96), lambda month: 1, "no break None None"),
         (range(96), lambda month: 10 if month in (40, 41, 95) else 1, "no break None None"),
         (range(60), lambda month: 1.4 if month % 12 > 5 else 1, "no break None None"),
+        (range(24), lambda month: 1.4 if month % 12 > 5 else 1, "no break None None"),
         *[(range(months), season, "no break None None") for months in (18, 24, 36, 96)],
         (range(17), step(1.3, 8), "too short None None"),
     ]

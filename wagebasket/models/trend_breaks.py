@@ -72,7 +72,7 @@ def _outlet_changes(readings: DataFrame) -> DataFrame:
     known = F.size(F.array_compact("around"))
     low, high = (F.get("around", ((known - side) / 2).cast("int")) for side in (1, 0))
     before, after = F.lag(log).over(months), F.lead(log).over(months)
-    nearest = F.greatest(F.least(before, after), F.least(F.greatest(before, after), log))
+    nearest = _within(log, before, after)
     # At either end of a series a jump is left unknown, since nothing shows whether it holds.
     regular = F.when(F.abs(log - nearest) < BLIP, log).when((before + after).isNotNull(), nearest)
     so_far = months.rowsBetween(Window.unboundedPreceding, -1)
@@ -110,24 +110,26 @@ def _price_path(changes: DataFrame) -> DataFrame:
     """The seasonally adjusted log price ``path``; null in months that no outlet links to another.
 
     A calendar month's usual change is a median over the years, which one break doesn't move. With
-    fewer than three years it is as near to the category's typical change as those years allow.
+    two years it is as near to the category's typical change as those allow. A change that was seen
+    once is seasonal as far as the months beside it, or the need to close the year, explain it.
     """
     category, of_year = Window.partitionBy(*CATEGORY), F.pmod("month", 12)
     same_month = Window.partitionBy(*CATEGORY, of_year)
     years, typical = F.count("change").over(same_month), F.median("change").over(category)
     least, most = F.min("change").over(same_month), F.max("change").over(same_month)
-    usual = (
-        F.when(years > 2, F.median("change").over(same_month))
-        .when(years == 2, F.greatest(least, F.least(most, typical)))
-        .otherwise(typical)
-    )
-    weight = F.col("weight")
+    median, weight = F.median("change").over(same_month), F.col("weight")
+    repeated = F.when(years > 2, median).when(years == 2, _within(typical, least, most))
+    closing = -F.sum(weight * F.col("usual")).over(category)
+    beside = (F.lead("change", step).over(_in_time()) for step in (-1, 1))
+    single = F.when(F.col("change").isNotNull(), _within(F.col("change"), closing, *beside))
     drift = F.sum(weight * F.col("usual")).over(category) / F.sum(weight).over(category)
     season = F.sum(weight * F.col("seasonal")).over(category.orderBy(of_year))
     chained = F.coalesce(F.sum("change").over(_in_time()), F.lit(0.0))
     is_linked = F.coalesce("change", F.lead("change").over(_in_time())).isNotNull()
     return (
-        changes.withColumns({"usual": usual, "weight": 1 / F.count("*").over(same_month)})
+        changes.withColumns({"usual": repeated, "weight": 1 / F.count("*").over(same_month)})
+        .withColumn("single", single)
+        .withColumn("usual", F.coalesce("usual", F.max("single").over(same_month), typical))
         .withColumn("seasonal", F.col("usual") - drift)
         .withColumn("path", F.when(is_linked, chained - season))
     )
@@ -200,5 +202,9 @@ def _reported(tested: DataFrame, is_strong: Column) -> DataFrame:
     )
 
 
+def _within(value: Column, *bounds: Column) -> Column:
+    return F.greatest(F.least(*bounds), F.least(F.greatest(*bounds), value))
+
+
 def _in_time() -> WindowSpec:
     return Window.partitionBy(*CATEGORY).orderBy("month")
