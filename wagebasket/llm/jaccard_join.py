@@ -97,10 +97,12 @@ def _prepared(docs: DataFrame, percent: int, width: int, folder: str) -> tuple[D
     with scratch_folder(docs.sparkSession, "screening") as screening:
         partial = stage(shingle_sets(docs, width, share), f"{screening}/partial")
         documents = stage(_with_set_ids(partial, screening), f"{folder}/documents")
+        copies = documents.where(F.col("doc_id") != F.col("set_id")).select("doc_id")
+        counts = private_counts(partial.join(sized(copies), "doc_id", "left_anti"))
         is_alone = 100 * F.coalesce("n_private", F.lit(0)) > (100 - percent) * F.col("size")
         open_sets = stage(
             documents.where((F.col("doc_id") == F.col("set_id")) & (F.col("size") > 0))
-            .join(private_counts(partial), "doc_id", "left")
+            .join(counts, "doc_id", "left")
             .where(~is_alone | (F.col("n_rows") > 1))
             .select("doc_id", "digest", "n_rows"),
             f"{folder}/open",

@@ -15,6 +15,7 @@ A group of near copies is thus a few families, not a list of all its pairs.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -42,15 +43,14 @@ class SetJoin:
     """
 
     def __init__(self, sets: DataFrame, percent: int, folder: str):
-        self._percent, self._folder = percent, folder
-        self._members = self._stored(self._families(self._in_global_order(sets)), "members")
+        self._percent, self._paths = percent, (f"{folder}/{number}" for number in count())
+        self._members = self._stored(self._families(self._stored(self._in_global_order(sets))))
         self._pivots = self._members.where(F.col("id") == F.col("family"))
-        candidates = self._stored(self._candidate_families(), "candidates")
-        self._answers = self._stored(self._pivot_overlaps(candidates), "answers")
+        self._answers = self._stored(self._pivot_overlaps(self._stored(self._candidate_families())))
 
     def pairs(self) -> DataFrame:
         """Every similar pair once, as ``left`` < ``right`` with its ``overlap`` and ``union``."""
-        within = self._pivots.selectExpr("id AS left", "id AS right", "size AS overlap")
+        within = self._pivots.selectExpr("id AS left", "id AS right", "size(tokens) AS overlap")
         return self._derived(self._answers.drop("similar").unionByName(within), first_only=False)
 
     def spanning_pairs(self) -> DataFrame:
@@ -66,8 +66,8 @@ class SetJoin:
             .union(derived.select("left", "right"))
         )
 
-    def _stored(self, rows: DataFrame, name: str) -> DataFrame:
-        return stage(rows, f"{self._folder}/{name}")
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return stage(rows, next(self._paths))
 
     def _needed(self, size: Column, other_size: Column) -> Column:
         """The least overlap at which sets of these sizes are similar."""
@@ -76,29 +76,50 @@ class SetJoin:
     def _in_global_order(self, sets: DataFrame) -> DataFrame:
         """Sets with ``tokens`` by band of frequency and then by value, and with a family ``key``.
 
+        Tokens that only one set has come first. They can match nothing, so they are left out and
+        live on in ``size``, and a set with no other token in its ``prefix`` is dropped.
+
         The key is the first token in the band of the middle one. It is a min-hash that ignores both
         a near copy's own edits and any boilerplate. ``oddity`` counts the rarer tokens before it.
         """
         postings = sets.select("id", F.explode("tokens").alias("token"))
-        counts = postings.groupBy("token").count().where(F.col("count") >= FREQUENT_FROM)
-        band = F.floor(F.log(4.0, "count")).cast("int").alias("band")
-        bands = self._stored(counts.select("token", band), "bands")
-        frequent = (
-            lookup(postings, bands, "token", F.col("id"))
+        band = F.floor(F.log(4.0, "sets")).cast("int").alias("band")
+        bands = self._stored(
+            postings.groupBy("token")
+            .agg(F.count("*").alias("sets"), F.min("id").alias("id"))
+            .where(~F.col("sets").between(2, FREQUENT_FROM - 1))
+            .select("token", "id", band)
+        )
+        is_frequent = F.col("band") > 0
+        frequent = self._stored(bands.where(is_frequent).drop("id"))
+        banded = (
+            lookup(postings, frequent, "token", F.col("id"))
+            .unionByName(bands.where(~is_frequent))
             .groupBy("id")
-            .agg(F.sort_array(F.collect_list(F.struct("band", "token"))).alias("frequent"))
+            .agg(
+                F.collect_list(F.when(~is_frequent, F.col("token"))).alias("private"),
+                F.collect_list(F.when(is_frequent, F.struct("band", "token"))).alias("frequent"),
+            )
+            .withColumn("frequent", F.sort_array("frequent"))
         )
-        common = F.coalesce(F.col("frequent.token"), F.array())
-        n_rare = F.size("tokens") - F.size(common)
+        private, common = (F.coalesce(name, F.array()) for name in ("private", "frequent.token"))
+        size, n_rare = F.col("size"), F.size("rare")
         middle_band = F.get("frequent.band", (F.size("tokens") / 2).cast("int") - n_rare)
-        oddity = F.coalesce(n_rare + F.array_position("frequent.band", middle_band) - 1, F.lit(0))
-        ordered = sets.join(frequent, "id", "left").select(
-            "id",
-            F.size("tokens").cast("long").alias("size"),
-            F.concat(F.sort_array(F.array_except("tokens", common)), common).alias("tokens"),
-            oddity.cast("int").alias("oddity"),
+        key_at = F.coalesce(n_rare + F.array_position("frequent.band", middle_band) - 1, F.lit(0))
+        prefix_length = F.size("tokens") - _ceil_div(self._percent * size, 100) + 1
+        return (
+            sets.join(banded, "id", "left")
+            .withColumn("size", F.size("tokens").cast("long"))
+            .withColumn("rare", once(F.array_except("tokens", F.concat(private, common))))
+            .withColumn("tokens", once(F.concat(F.sort_array("rare"), common)))
+            .where(prefix_length > 0)
+            .select(
+                *("id", "size", "tokens"),
+                prefix_length.cast("int").alias("prefix_length"),
+                F.get("tokens", key_at.cast("int")).alias("key"),
+                (F.size(private) + key_at).alias("oddity"),
+            )
         )
-        return self._stored(ordered.withColumn("key", F.get("tokens", "oddity")), "ordered")
 
     def _families(self, ordered: DataFrame) -> DataFrame:
         """Each set with its ``prefix``, its ``family`` and its differences from that pivot.
@@ -110,34 +131,31 @@ class SetJoin:
             .agg(F.min(F.struct("oddity", "id"))["id"].alias("id"), F.count("*").alias("sets"))
             .where(F.col("sets") > 1)
         )
-        pivots = ordered.join(leaders, "id", "left_semi")
-        pivots = self._stored(pivots.selectExpr("key", "id AS pivot", "tokens AS base"), "pivots")
-        size = F.col("size")
-        is_close = size - F.size("added") >= self._needed(size, F.size("base"))
+        pivots = ordered.join(leaders, "id", "left_semi").selectExpr(
+            "key", "id AS pivot", "size AS base_size", "tokens AS base"
+        )
+        overlap = F.size("tokens") - F.size("added")
+        is_close = overlap >= self._needed(F.col("size"), F.col("base_size"))
         follows = F.coalesce((F.col("id") != F.col("pivot")) & is_close, F.lit(False))
-        prefix_length = size - _ceil_div(self._percent * size, 100) + 1
+        changes = {"added": F.col("added"), "removed": F.array_except("base", "tokens")}
         return (
-            lookup(ordered, pivots, "key", F.col("id"), "left")
+            lookup(ordered, self._stored(pivots), "key", F.col("id"), "left")
             .withColumn("added", F.array_except("tokens", "base"))
             .select(
-                "id",
-                "size",
+                *("id", "size", (F.col("size") - F.size("tokens")).alias("n_private")),
                 F.when(follows, F.col("pivot")).otherwise(F.col("id")).alias("family"),
-                F.slice("tokens", 1, prefix_length.cast("int")).alias("prefix"),
+                F.slice("tokens", 1, "prefix_length").alias("prefix"),
                 F.when(~follows, F.col("tokens")).alias("tokens"),
-                F.when(follows, F.col("added")).otherwise(F.array()).alias("added"),
-                F.when(follows, F.array_except("base", "tokens"))
-                .otherwise(F.array())
-                .alias("removed"),
+                *(F.when(follows, c).otherwise(F.array()).alias(n) for n, c in changes.items()),
             )
         )
 
     def _candidate_families(self) -> DataFrame:
         """The pairs of families with members that pass the prefix, length and position filters."""
         entries = (
-            self._members.select("family", "size", F.posexplode("prefix").alias("at", "token"))
+            self._members.select("*", F.posexplode("prefix").alias("nth", "token"))
             .groupBy("token", "size", "family")
-            .agg(F.min("at").alias("at"))
+            .agg(F.min(F.col("n_private") + F.col("nth")).alias("at"))
         )
         size, at, indexed_size = F.col("size"), F.col("at"), F.col("indexed_size")
         rank = F.row_number().over(Window.partitionBy("token", "size").orderBy("at", "family"))
@@ -163,11 +181,11 @@ class SetJoin:
         )
 
     def _pivot_overlaps(self, candidates: DataFrame) -> DataFrame:
-        pivots = stage(_taking_part(self._pivots, candidates).select("family", "tokens"))
+        pivots = _taking_part(self._pivots.select("family", "size", "tokens"), candidates)
         ours, theirs = F.col("left_tokens"), F.col("right_tokens")
-        needed = self._needed(F.size(ours).cast("long"), F.size(theirs))
+        needed = self._needed(F.col("left_size"), F.col("right_size"))
         return (
-            _on_both_sides(candidates, pivots)
+            _on_both_sides(candidates, self._stored(pivots))
             .withColumn("overlap", once(F.size(F.array_intersect(ours, theirs)).cast("long")))
             .select("left", "right", "overlap", (F.col("overlap") >= needed).alias("similar"))
         )
@@ -177,8 +195,8 @@ class SetJoin:
         changes = F.sum(F.size("added") + F.size("removed"))
         load = F.greatest(F.count("*") / FAMILY_BLOCK_MEMBERS, changes / FAMILY_BLOCK_TOKENS)
         sizes = self._members.groupBy("family").agg(F.ceil(load).alias("blocks"))
-        sizes = stage(_taking_part(sizes, answers))
-        blocks = stage(
+        sizes = self._stored(_taking_part(sizes, answers))
+        blocks = self._stored(
             lookup(self._members, sizes, "family", F.col("id"))
             .groupBy("family", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
             .agg(F.collect_list(F.struct("id", "size", "added", "removed")).alias("members"))
@@ -221,9 +239,9 @@ def _count_up_to(entries: Column, latest: Column) -> Column:
     strides = [2**power for power in reversed(range(INDEX_BLOCK_ENTRIES.bit_length()))]
 
     def search(bound: Column) -> Column:
-        def advance(count: Column, stride: Column) -> Column:
-            is_early = F.get(entries, count + stride - 1)["at"] <= bound
-            return F.when(is_early, count + stride).otherwise(count)
+        def advance(found: Column, stride: Column) -> Column:
+            is_early = F.get(entries, found + stride - 1)["at"] <= bound
+            return F.when(is_early, found + stride).otherwise(found)
 
         return F.aggregate(F.lit(strides), F.lit(0), advance)
 
@@ -245,7 +263,7 @@ def _on_both_sides(pairs: DataFrame, families: DataFrame) -> DataFrame:
 
 @dataclass
 class _Block:
-    """Members of one family. Change ``k`` gives ``tokens[k]`` to ``owners[k]``, or takes it away."""
+    """Members of one family. Change ``k`` gives ``tokens[k]`` to ``owners[k]`` or takes it."""
 
     pivot: np.ndarray
     ids: np.ndarray
