@@ -7,6 +7,8 @@ from itertools import product
 from pathlib import Path
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,6 +22,8 @@ from wagebasket.llm.bpe_automaton import START, TokenizationAutomaton
 
 LOSSLESS_FILE = "byte_bpe_50k.json"
 PIECES = [*" \n\t\x1c\x85\xa0'sİΣe\N{COMBINING ACUTE ACCENT}7!", "<|endoftext|>", "</w>", "'re"]
+PIECES += ["\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"]
+TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=4), max_size=12).map("".join)
 
 
 def _path(name: str) -> str:
@@ -53,6 +57,12 @@ def test_the_automaton_accepts_exactly_what_merging_gives(seed):
         assert (state is not None) == (list(tokens) == expected)
         assert [labels[token] for token in automaton.encode(word)] == expected
 
+    words = ["".join(chance.choices("ab", k=length)) for length in [*range(40)] * 5 + [300]]
+    symbols = np.array([ord(symbol) for symbol in "".join(words)])
+    tokens, bounds = automaton.encode_all(symbols, np.cumsum([0, *map(len, words)]))
+    together = [[labels[token] for token in word] for word in np.split(tokens, bounds[1:-1])]
+    assert together == [_merge_plainly(word, merges) for word in words]
+
 
 def test_vocabularies_that_cannot_be_compiled_are_refused():
     with pytest.raises(ValueError, match="older ones"):
@@ -69,11 +79,14 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(name):
     codec, library = Codec(json.loads(definition)), Tokenizer.from_str(definition)
 
     @settings(max_examples=600, deadline=None)
-    @given(st.lists(st.sampled_from(PIECES) | st.text(max_size=4), max_size=12).map("".join))
-    def agrees(text):
-        ids = codec.encode(text)
-        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
-        assert codec.decode(ids) == library.decode(ids.tolist(), skip_special_tokens=False)
+    @given(st.lists(TEXTS, min_size=1, max_size=3))
+    def agrees(texts):
+        ids = codec.encode(pa.array(["cut off", *texts])[1:])
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert ids.to_pylist() == expected
+        decoded = [library.decode(each, skip_special_tokens=False) for each in expected]
+        assert codec.decode(ids).to_pylist() == decoded
+        assert codec.decode(ids[-1:]).to_pylist() == decoded[-1:]
 
     agrees()
 

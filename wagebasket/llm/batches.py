@@ -10,37 +10,54 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 2**20
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most :data:`SLICE_BYTES`, or of one row."""
+def slices(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``max_bytes``, or of one row."""
     for batch in batches:
-        if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
+        if batch.num_rows > 1 and batch.nbytes > max_bytes:
             half = batch.num_rows // 2
-            yield from slices([batch.slice(0, half), batch.slice(half)])
+            yield from slices([batch.slice(0, half), batch.slice(half)], max_bytes)
         elif batch.num_rows:
             yield batch
 
 
-def map_column(
+def map_arrays(
     rows: DataFrame,
     keep: Sequence[str | Column],
     value: Column,
-    function: Callable[[list], Iterable[tuple]],
+    function: Callable[[pa.Array], Iterable[pa.Array]],
     results: str,
+    max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The ``keep`` columns and the ``results`` (DDL) that ``function`` makes of ``value``.
 
-    ``function`` gets a list of values and gives one tuple for each. A kept column that has the name
-    of a result gives way to it.
+    ``function`` gets an array of values and gives an array for each result. A kept column that has
+    the name of a result gives way to it.
     """
     added = StructType.fromDDL(results)
-    types = to_arrow_schema(added).types
     given = rows.select(*keep, value.alias("_value")).drop(*added.names)
     schema = StructType(given.schema.fields[:-1] + added.fields)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes):
             *kept, values = batch.columns
-            made = map(pa.array, zip(*function(values.to_pylist())), types)
-            yield pa.RecordBatch.from_arrays([*kept, *made], schema.names)
+            yield pa.RecordBatch.from_arrays([*kept, *function(values)], schema.names)
 
     return given.mapInArrow(apply, schema)
+
+
+def map_column(
+    rows: DataFrame,
+    keep: Sequence[str | Column],
+    value: Column,
+    function: Callable[[list], Iterable[tuple]],
+    results: str,
+) -> DataFrame:
+    """As :func:`map_arrays`, for a ``function`` that gives a tuple for each of a list of values."""
+    types = to_arrow_schema(StructType.fromDDL(results)).types
+
+    def on_arrays(values: pa.Array) -> Iterator[pa.Array]:
+        return map(pa.array, zip(*function(values.to_pylist())), types)
+
+    return map_arrays(rows, keep, value, on_arrays, results)

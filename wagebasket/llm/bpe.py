@@ -9,30 +9,30 @@ shuffled.
 import json
 import os
 import re
-from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wagebasket.llm.batches import map_column
+from wagebasket.llm.batches import map_arrays
 from wagebasket.llm.bpe_automaton import TokenizationAutomaton
 from wagebasket.llm.expressions import text_or_empty
 
 DEFAULT_FILE = "word_bpe_49k.json"
-MEMO_ENTRIES = 500_000
-MEMO_KEY_LENGTH = 32
 
-# A symbol at the end of a word is a symbol of its own. It is written so many code points higher.
-WORD_END = 0xF0000
+# Each distinct word of so much text is encoded once.
+BATCH_BYTES = 16 * 2**20
 
-# A run without Unicode White_Space characters, with the white space before it. No word spans two.
-_SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECE = re.compile(f"[{_SPACE}]+[^{_SPACE}]*|[^{_SPACE}]+")
+# The byte-level alphabet ends below the first of these code points. A symbol at the end of a word
+# is written so much higher, and a special token is a word of one symbol from the second on.
+WORD_END = 0x200
+FIRST_SPECIAL = 0x10000
 
 
 def encode(
@@ -47,8 +47,8 @@ def encode(
     pass through. Other columns are ignored, and no rows give no rows.
     """
 
-    def convert(codec: Codec, text: str) -> tuple:
-        return (codec.encode(text),)
+    def convert(codec: Codec, texts: pa.Array) -> list[pa.Array]:
+        return [codec.encode(texts)]
 
     return _converted(docs, tokenizer_file, keep, text_or_empty(), convert, "token_ids array<int>")
 
@@ -61,8 +61,8 @@ def decode(
     A null list gives the empty text, and null or unknown ids give nothing.
     """
 
-    def convert(codec: Codec, ids: list[int]) -> tuple:
-        return (codec.decode(np.array(ids, np.int64)),)
+    def convert(codec: Codec, ids: pa.Array) -> list[pa.Array]:
+        return [codec.decode(ids)]
 
     ids = F.coalesce(F.array_compact("token_ids"), F.array())
     return _converted(encoded, tokenizer_file, keep, ids, convert, "text string")
@@ -73,9 +73,9 @@ def encode_and_decode(
 ) -> DataFrame:
     """As :func:`encode`, with the text that the ids stand for as ``decoded``, in one pass."""
 
-    def convert(codec: Codec, text: str) -> tuple:
-        ids = codec.encode(text)
-        return ids, codec.decode(ids)
+    def convert(codec: Codec, texts: pa.Array) -> list[pa.Array]:
+        ids = codec.encode(texts)
+        return [ids, codec.decode(ids)]
 
     results = "token_ids array<int>, decoded string"
     return _converted(docs, tokenizer_file, keep, text_or_empty(), convert, results)
@@ -88,73 +88,96 @@ class Codec:
         _check_supported(definition)
         model = definition["model"]
         self._suffix = model.get("end_of_word_suffix")
-        self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         self._steps_only = json.dumps(definition | {"model": model | {"vocab": {}, "merges": []}})
+        special = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        self._special_words = {text: chr(FIRST_SPECIAL + n) for n, text in enumerate(special)}
+        longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
+        self._special_pattern = re.compile(f"({longest_first or '(?!)'})")
 
-        vocabulary = model["vocab"]
+        vocabulary = model["vocab"] | special
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.automaton = TokenizationAutomaton(
+        self._automaton = TokenizationAutomaton(
             {token: self._label(text) for text, token in vocabulary.items()},
             [(vocabulary[u], vocabulary[v]) for u, v in pairs],
         )
-        texts = {token: text for text, token in (vocabulary | self._special).items()}
-        self._texts = np.array([texts.get(token, "") for token in range(max(texts) + 1)], object)
-
-    def encode(self, text: str) -> np.ndarray:
-        """The token ids of ``text``."""
-        packed = []
-        for nth, part in enumerate(self._special_pattern.split(text)):
-            if nth % 2:
-                packed.append(array("i", [self._special[part]]))
-            else:
-                packed.extend(map(self._piece_ids.__getitem__, _PIECE.findall(part)))
-        return np.frombuffer(b"".join(packed), np.int32)
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The labels of the arcs ``ids``, joined as the file prescribes: by default, by spaces."""
-        labels = self._texts[ids[(ids >= 0) & (ids < len(self._texts))]].tolist()
-        decoder = self._steps.decoder
-        return decoder.decode(labels) if decoder else " ".join(labels)
+        texts = {token: text for text, token in vocabulary.items()}
+        self._texts = pa.array([texts.get(token, "") for token in range(max(texts) + 1)])
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of each of the non-null ``texts``."""
+        pieces, pieces_of_texts = _cut_into_pieces(texts)
+        words, words_of_pieces = self._pre_split(pieces.dictionary)
+        spelled = words.dictionary.to_numpy(zero_copy_only=False)
+        symbols = np.frombuffer("".join(spelled).encode("utf-32-le"), np.int32).copy()
+        bounds = np.cumsum([0, *map(len, spelled)])
+        if self._suffix:
+            last = bounds[1:] - 1
+            symbols[last[symbols[last] < WORD_END]] += WORD_END
+        tokens, bounds = self._automaton.encode_all(symbols, bounds)
+        by_piece = _joined(pa.ListArray.from_arrays(bounds, tokens), words, words_of_pieces)
+        return _joined(by_piece, pieces, pieces_of_texts)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The labels of each list of arcs, joined as the file prescribes: by default, by spaces."""
+        arcs, bounds = ids.flatten().to_numpy(), ids.offsets.to_numpy()
+        known = np.flatnonzero((arcs >= 0) & (arcs < len(self._texts)))
+        emitted = self._texts.take(arcs[known])
+        labels = pa.ListArray.from_arrays(known.searchsorted(bounds - bounds[0]), emitted)
+        if decoder := self._steps.decoder:
+            return pa.array(map(decoder.decode, labels.to_pylist()), pa.string())
+        return pc.binary_join(labels, " ")
 
     @cached_property
     def _steps(self) -> Tokenizer:
         return Tokenizer.from_str(self._steps_only)
 
-    @cached_property
-    def _special_pattern(self) -> re.Pattern:
-        longest_first = sorted(self._special, key=len, reverse=True)
-        return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    @cached_property
-    def _piece_ids(self) -> "_Memo":
+    def _pre_split(self, pieces: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
+        """The words of all pieces in the byte-level alphabet, and the bounds of each piece's."""
         normalizer, split = self._steps.normalizer, self._steps.pre_tokenizer.pre_tokenize_str
         normalize = str if normalizer is None else normalizer.normalize_str
-        spell, encode_word = _with_word_end if self._suffix else str, self.automaton.encode
-        word_ids = _Memo(lambda word: array("i", encode_word(spell(word))).tobytes())
-        return _Memo(lambda piece: b"".join([word_ids[w] for w, _ in split(normalize(piece))]))
+        special, around_special = self._special_words, self._special_pattern.split
+        words, bounds = [], [0]
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            for part in around_special(piece):
+                if part in special:
+                    words.append(special[part])
+                else:
+                    words += [word for word, _ in split(normalize(part))]
+            bounds.append(len(words))
+        return pa.array(words, pa.string()).dictionary_encode(), bounds
 
     def _label(self, token: str) -> str:
-        ends_word = self._suffix and token != self._suffix and token.endswith(self._suffix)
-        return _with_word_end(token.removesuffix(self._suffix)) if ends_word else token
-
+        if token in self._special_words:
+            return self._special_words[token]
+        stem = token.removesuffix(self._suffix or "")
+        return stem[:-1] + chr(ord(stem[-1]) + WORD_END) if stem and stem != token else token
 
-class _Memo(dict):
-    """Remembers a function's results for short strings, and starts afresh when it is full."""
 
-    def __init__(self, function: Callable[[str], bytes]):
-        self._function = function
+def _cut_into_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut where no word can go on, and the bounds of each text's pieces.
 
-    def __missing__(self, key: str) -> bytes:
-        value = self._function(key)
-        if len(key) <= MEMO_KEY_LENGTH:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
-
-
-def _with_word_end(word: str) -> str:
-    return word[:-1] + chr(ord(word[-1]) + WORD_END)
+    That is before ASCII white space, unless what precedes it may be white space too. Beyond ASCII,
+    white space starts with the byte C2 or with one of E1 to E3.
+    """
+    texts = pa.concat_arrays([texts.cast(pa.large_string())])
+    _, offsets, content = texts.buffers()
+    starts = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    data = np.frombuffer(content, np.uint8, starts[-1])
+    is_space = np.append((data == 0x20) | ((data >= 0x09) & (data <= 0x0D)), False)
+    is_cut = is_space.copy()
+    is_cut[1:] &= ~is_space[:-1]
+    is_cut[2:] &= data[:-1] != 0xC2
+    is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return pieces.dictionary_encode(), cuts.searchsorted(starts)
+
+
+def _joined(ids: pa.ListArray, parts: pa.DictionaryArray, bounds: Sequence[int]) -> pa.ListArray:
+    """The ids of each run of ``parts`` between ``bounds``, from those of the distinct parts."""
+    in_order = ids.take(parts.indices)
+    return pa.ListArray.from_arrays(in_order.offsets.take(bounds), in_order.values)
 
 
 def _check_supported(definition: dict) -> None:
@@ -165,6 +188,7 @@ def _check_supported(definition: dict) -> None:
     options = [
         *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")),
         last_split.get("add_prefix_space"),
+        *(re.search(r"\s", token["content"]) for token in definition["added_tokens"]),
         *(
             token[name] or (token["normalized"] and definition["normalizer"])
             for token in definition["added_tokens"]
@@ -172,7 +196,7 @@ def _check_supported(definition: dict) -> None:
         ),
     ]
     if any(options):
-        raise ValueError("dropout, prefixes and context rules for added tokens are not supported")
+        raise ValueError("dropout, prefixes and added tokens with spaces or rules aren't supported")
 
 
 def _converted(
@@ -180,7 +204,7 @@ def _converted(
     tokenizer_file: str | None,
     keep: Sequence[str],
     value: Column,
-    convert: Callable[..., tuple],
+    convert: Callable[[Codec, pa.Array], list[pa.Array]],
     results: str,
 ) -> DataFrame:
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
@@ -188,10 +212,10 @@ def _converted(
         compiled = cloudpickle.dumps(Codec(json.load(file)))
     shared = rows.sparkSession.sparkContext.broadcast({"compiled": compiled})
 
-    def convert_all(values: list) -> Iterator[tuple]:
-        # A worker keeps a broadcast's value between tasks, and with it the words seen so far.
+    def convert_all(values: pa.Array) -> list[pa.Array]:
+        # A worker keeps a broadcast's value between tasks, so it unpacks the tables only once.
         if "codec" not in shared.value:
             shared.value["codec"] = cloudpickle.loads(shared.value["compiled"])
-        return (convert(shared.value["codec"], each) for each in values)
+        return convert(shared.value["codec"], values)
 
-    return map_column(rows, keep, value, convert_all, results)
+    return map_arrays(rows, keep, value, convert_all, results, BATCH_BYTES)

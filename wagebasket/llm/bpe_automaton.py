@@ -16,8 +16,15 @@ from array import array
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import cached_property
+
+import numpy as np
 
 START = 0
+NO_TOKEN = -1
+
+# Words up to this length are walked side by side. A longer one would keep the others waiting.
+MAX_BATCHED_SYMBOLS = 256
 
 
 class TokenizationAutomaton:
@@ -77,6 +84,80 @@ class TokenizationAutomaton:
                 _, state, at = path.pop()
         return [arc[0] for arc in path]
 
+    def encode_all(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`encode` for the words between ``bounds`` in an array of code points, all at once.
+
+        Returns their tokens, and the bounds of each word's among them.
+        """
+        table, lengths = self._table, np.diff(bounds)
+        ending_at = np.full(len(symbols), NO_TOKEN, np.int32)
+        for word in np.flatnonzero(lengths > MAX_BATCHED_SYMBOLS):
+            tokens = self.encode("".join(map(chr, symbols[bounds[word] : bounds[word + 1]])))
+            ending_at[bounds[word] + table.length[tokens].cumsum() - 1] = tokens
+
+        batched = np.flatnonzero((lengths > 0) & (lengths <= MAX_BATCHED_SYMBOLS))
+        at, start, end = bounds[batched], bounds[batched], bounds[batched + 1]
+        token = table.longest_match(symbols, at, end)
+        while len(at):
+            last = np.where(at > start, ending_at[at - 1], NO_TOKEN)
+            is_stuck = token == NO_TOKEN
+            if (is_stuck & (at == start)).any():
+                raise ValueError("the vocabulary can't spell a word")
+            advances = ~is_stuck & table.has_arc(last, token)
+            ending_at[at[is_stuck] - 1] = NO_TOKEN
+            at = at + advances * table.length[token] - is_stuck * table.length[last]
+            ending_at[at[advances] - 1] = token[advances]
+            token = table.shorter[np.where(is_stuck, last, token)]
+            going = np.flatnonzero(at < end)
+            at, start, end, token, advances = (a[going] for a in (at, start, end, token, advances))
+            token[advances] = table.longest_match(symbols, at[advances], end[advances])
+        ends = np.flatnonzero(ending_at != NO_TOKEN)
+        return ending_at[ends], ends.searchsorted(bounds)
+
+    @cached_property
+    def _table(self) -> "_Table":
+        return _Table(self._tokens, self._column, self._target, self._lacking)
+
+
+class _Table:
+    """The transitions and a trie of the labels as flat arrays. Their last place is for no token."""
+
+    def __init__(
+        self, tokens: dict[str, int], column: array, target: dict[int, int], lacking: dict
+    ):
+        size = len(column) + 1
+        self._column, self._row = np.array([*column, 0]), np.zeros(size, np.int64)
+        self._row[list(target)] = size * np.array(list(target.values()))
+        rows = (size * state + np.array(lacking[state], np.int64) for state in sorted(lacking))
+        self._bounds = np.concatenate(list(rows))
+
+        self.length, self.shorter = np.zeros(size, np.int64), np.full(size, NO_TOKEN)
+        nodes, edges, best = {"": 0}, [(-1, 0)], [NO_TOKEN]
+        for prefix in sorted({label[: at + 1] for label in tokens for at in range(len(label))}):
+            parent, nodes[prefix] = nodes[prefix[:-1]], len(nodes)
+            edges.append((parent << 32 | ord(prefix[-1]), nodes[prefix]))
+            best.append(tokens.get(prefix, best[parent]))
+            if prefix in tokens:
+                self.length[best[-1]], self.shorter[best[-1]] = len(prefix), best[parent]
+        self._edges, self._children = np.array(sorted(edges)).T.copy()
+        self._best = np.array(best)
+
+    def has_arc(self, last: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """Whether the state after ``last`` has an arc labelled ``token``."""
+        return self._bounds.searchsorted(self._row[last] + self._column[token], "right") % 2 == 0
+
+    def longest_match(self, symbols: np.ndarray, at: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The token with the longest label that starts ``at`` each place and ends by ``end``."""
+        node, going, depth = np.zeros(len(at), np.int64), np.arange(len(at)), 0
+        while len(going):
+            wanted = node[going] << 32 | symbols[at[going] + depth]
+            edge = self._edges.searchsorted(wanted, "right") - 1
+            is_found, depth = self._edges[edge] == wanted, depth + 1
+            going = going[is_found]
+            node[going] = self._children[edge[is_found]]
+            going = going[at[going] + depth < end[going]]
+        return self._best[node]
+
 
 def _check_order(symbols: Sequence[int], rules: Sequence[tuple[int, int, int | None]]) -> None:
     made = set(symbols)
