@@ -7,8 +7,8 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
-# The few functions that run in Python workers travel with their tasks, so that executors need
-# only numpy, pandas and pyarrow, and no copy of this package.
+# The functions that run in Python workers travel with their tasks, so that executors need
+# only the libraries that those use, and no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
