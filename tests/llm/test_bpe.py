@@ -22,7 +22,7 @@ from wagebasket.llm.bpe_automaton import START, TokenizationAutomaton
 
 LOSSLESS_FILE = "byte_bpe_50k.json"
 PIECES = [*" \n\t\x1c\x85\xa0'sİΣe\N{COMBINING ACUTE ACCENT}7!", "<|endoftext|>", "</w>", "'re"]
-PIECES += ["\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"]
+PIECES += [".", ",", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=4), max_size=12).map("".join)
 
 

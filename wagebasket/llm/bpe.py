@@ -27,7 +27,7 @@ from wagebasket.llm.expressions import text_or_empty
 DEFAULT_FILE = "word_bpe_49k.json"
 
 # Each distinct word of so much text is encoded once.
-BATCH_BYTES = 16 * 2**20
+BATCH_BYTES = 8 * 2**20
 
 # The byte-level alphabet ends below the first of these code points. A symbol at the end of a word
 # is written so much higher, and a special token is a word of one symbol from the second on.
@@ -157,7 +157,8 @@ def _cut_into_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts cut where no word can go on, and the bounds of each text's pieces.
 
     That is before ASCII white space, unless what precedes it may be white space too. Beyond ASCII,
-    white space starts with the byte C2 or with one of E1 to E3.
+    white space starts with the byte C2 or with one of E1 to E3. It is also between a small letter
+    and a full stop or comma, which leaves far fewer distinct pieces.
     """
     texts = pa.concat_arrays([texts.cast(pa.large_string())])
     _, offsets, content = texts.buffers()
@@ -168,6 +169,8 @@ def _cut_into_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     is_cut[1:] &= ~is_space[:-1]
     is_cut[2:] &= data[:-1] != 0xC2
     is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    is_stop = (data[1:] == ord(".")) | (data[1:] == ord(","))
+    is_cut[1:-1] |= is_stop & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     is_cut[starts] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
@@ -188,7 +191,7 @@ def _check_supported(definition: dict) -> None:
     options = [
         *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")),
         last_split.get("add_prefix_space"),
-        *(re.search(r"\s", token["content"]) for token in definition["added_tokens"]),
+        *(re.search(r"\s|[a-z][.,]", token["content"]) for token in definition["added_tokens"]),
         *(
             token[name] or (token["normalized"] and definition["normalizer"])
             for token in definition["added_tokens"]
@@ -196,7 +199,7 @@ def _check_supported(definition: dict) -> None:
         ),
     ]
     if any(options):
-        raise ValueError("dropout, prefixes and added tokens with spaces or rules aren't supported")
+        raise ValueError("dropout, prefixes and added tokens with breaks or rules aren't supported")
 
 
 def _converted(
@@ -216,6 +219,7 @@ def _converted(
         # A worker keeps a broadcast's value between tasks, so it unpacks the tables only once.
         if "codec" not in shared.value:
             shared.value["codec"] = cloudpickle.loads(shared.value["compiled"])
+        pa.default_memory_pool().release_unused()
         return convert(shared.value["codec"], values)
 
     return map_arrays(rows, keep, value, convert_all, results, BATCH_BYTES)
