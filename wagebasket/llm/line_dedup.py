@@ -93,18 +93,20 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
     """All occurrences but the first, in two heats so that a very common window fills no task.
 
     A window's occurrences are dealt over as many salts as there are partitions. Only the first of
-    each salt goes on to meet the others.
+    each salt goes on to meet the others; the rest keep their salt.
     """
 
-    def is_later(*keys: str | Column) -> Column:
+    def is_later(heat: Column) -> Column:
         order = F.asc_nulls_last("doc_id"), "text_hash", "start"
-        return F.rank().over(Window.partitionBy("high", "low", *keys).orderBy(*order)) > 1
+        return F.rank().over(Window.partitionBy("high", "low", heat).orderBy(*order)) > 1
 
     salts = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.pmod(F.xxhash64("doc_id", "text_hash", "start"), F.lit(salts))
-    heats = windows.withColumn("later", is_later(salt))
-    final = heats.where(~F.col("later")).withColumn("later", is_later())
-    return heats.where("later").unionByName(final.where("later"))
+    return (
+        windows.withColumn("later", is_later(salt))
+        .withColumn("later", F.col("later") | is_later(F.when(F.col("later"), salt)))
+        .where("later")
+    )
 
 
 def _with_removed_spans(docs: DataFrame, window_lines: int, name: str) -> DataFrame:
