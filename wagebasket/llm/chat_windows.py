@@ -1,23 +1,31 @@
 """Cutting conversations into training windows of a token budget, in DataFrame operations alone.
 
 Prefix sums of the turns' tokens lay a conversation out on a line, and a regular grid on that line
-decides which turns go together. No step walks a conversation from its start or gathers it whole:
-the sums are taken within blocks of turn numbers and then over the blocks.
+decides which turns go together. A conversation of a checked size is shuffled once, to the task that
+does all its steps. A longer one is never gathered: its sums are taken within blocks of turn numbers
+and then over the blocks. Both ways give the same windows.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wagebasket.llm.chat_template import closing, escape, opening, rough_token_count
 from wagebasket.llm.expressions import let, once, span, text_or_empty, total
+from wagebasket.llm.joins import lookup
+from wagebasket.storage.scratch import stage
 
 BUDGET_TOKENS = 2048
 HISTORY_TOKENS = 512
 MARKER_TOKENS = 2
 BLOCK_TURNS = 1024
 
+# A conversation goes to one task up to this size, counting an overhead for each of its turns.
+MAX_GATHERED_BYTES = 4 * 2**20
+TURN_OVERHEAD_BYTES = 64
+
 
 def format_windows(
     conversations: DataFrame,
@@ -41,6 +49,20 @@ def format_windows(
     repeated rows are separate turns. Rows without a ``conv_id`` form one conversation. Other
     columns are ignored, and no rows give no rows.
     """
+    return reduce(DataFrame.union, window_parts(conversations, budget, history, count_tokens))
+
+
+def window_parts(
+    conversations: DataFrame,
+    budget: int = BUDGET_TOKENS,
+    history: int = HISTORY_TOKENS,
+    count_tokens: Callable[[Column], Column] = rough_token_count,
+) -> list[DataFrame]:
+    """The rows of :func:`format_windows` in tables that have no conversation in common.
+
+    The first is partitioned by ``conv_id``, so grouping it by that needs no shuffle. The second has
+    the conversations over :data:`MAX_GATHERED_BYTES`, and is left out if there are none.
+    """
     if budget < 1 or history < 0:
         raise ValueError("the budget must be positive, and the history must not be negative")
     turns = conversations.select(
@@ -48,9 +70,31 @@ def format_windows(
         F.col("turn").cast("long"),
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
-        (count_tokens(escape(text_or_empty())) + MARKER_TOKENS).cast("long").alias("tokens"),
+        F.xxhash64("conv_id").alias("id_hash"),
     )
-    windows = _windows(_cells(_laid_out(turns), budget, history))
+    tokens = (count_tokens(escape(F.col("text"))) + MARKER_TOKENS).cast("long")
+
+    def formatted(rows: DataFrame, lay_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        cells = _cells(lay_out(rows.withColumn("tokens", tokens)), budget, history)
+        return _rendered(_windows(cells), budget)
+
+    oversized = stage(_oversized(turns))
+    if oversized.isEmpty():
+        return [formatted(turns, _laid_out_whole)]
+    turns = lookup(turns, oversized, "id_hash", F.col("turn"), "left")
+    return [
+        formatted(turns.where(F.col("bytes").isNull()), _laid_out_whole),
+        formatted(turns.where(F.col("bytes").isNotNull()), _laid_out_in_blocks),
+    ]
+
+
+def _oversized(turns: DataFrame) -> DataFrame:
+    size = F.octet_length("text").cast("long") + F.octet_length("role") + TURN_OVERHEAD_BYTES
+    sizes = turns.groupBy("id_hash").agg(F.sum(size).alias("bytes"))
+    return sizes.where(F.col("bytes") > MAX_GATHERED_BYTES)
+
+
+def _rendered(windows: DataFrame, budget: int) -> DataFrame:
     return windows.select(
         "conv_id",
         "first_turn",
@@ -61,15 +105,27 @@ def format_windows(
     ).withColumn("over_budget", F.col("n_tokens") > budget)
 
 
-def _laid_out(turns: DataFrame) -> DataFrame:
+def _earlier(value: Column, window: WindowSpec) -> Column:
+    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value
+
+
+def _laid_out_whole(turns: DataFrame) -> DataFrame:
     """Turns with their position ``nth``, the tokens ``before`` them and the opening ``system``."""
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    system = F.when(F.col("role") == "system", F.struct("role", "text", "tokens"))
+    return turns.select(
+        "*",
+        _earlier(F.lit(1), in_order).alias("nth"),
+        _earlier(F.col("tokens"), in_order).alias("before"),
+        F.first(system).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("system"),
+    )
+
+
+def _laid_out_in_blocks(turns: DataFrame) -> DataFrame:
+    """As :func:`_laid_out_whole`, with no more of a conversation in one task than a block."""
     turns = turns.withColumn("block", F.expr(f"turn DIV {BLOCK_TURNS}"))
     key = F.struct("conv_id", "block")
     order = F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text"
-
-    def earlier(value: Column, window: Window) -> Column:
-        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value
-
     blocks = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("block"))
     system_text = F.when(F.col("role") == "system", F.col("text")).alias("text")
     first = F.first("first").over(blocks)
@@ -82,15 +138,15 @@ def _laid_out(turns: DataFrame) -> DataFrame:
         )
         .select(
             key.alias("key"),
-            earlier(F.col("turns"), blocks).alias("earlier_turns"),
-            earlier(F.col("tokens"), blocks).alias("earlier_tokens"),
+            _earlier(F.col("turns"), blocks).alias("earlier_turns"),
+            _earlier(F.col("tokens"), blocks).alias("earlier_tokens"),
             F.when(first["role"] == "system", first).alias("system"),
         )
     )
     within = Window.partitionBy("key").orderBy(*order)
     positions = {
-        "nth": F.col("earlier_turns") + earlier(F.lit(1), within),
-        "before": F.col("earlier_tokens") + earlier(F.col("tokens"), within),
+        "nth": F.col("earlier_turns") + _earlier(F.lit(1), within),
+        "before": F.col("earlier_tokens") + _earlier(F.col("tokens"), within),
     }
     return turns.withColumn("key", key).join(offsets, "key").withColumns(positions)
 

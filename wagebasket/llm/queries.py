@@ -3,6 +3,7 @@
 Each function takes a session and the folder that holds ``<table>.parquet``.
 """
 
+from functools import reduce
 from string import ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.llm.bpe import encode_and_decode
 from wagebasket.llm.chat_template import parse_turns, unescape
+from wagebasket.llm.chat_windows import window_parts
 from wagebasket.llm.decontamination import find_contamination
 from wagebasket.llm.expressions import once
 from wagebasket.llm.html_extraction import extract_main_text, train_without_hand_labels
@@ -58,12 +60,15 @@ def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def conversation_digests(windows: DataFrame) -> DataFrame:
-    """What each conversation's formatted ``windows`` hold, read back from their texts and masks.
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format ``conversations``, and digest what the texts and masks of each one's windows hold.
 
     A digest runs over a whole conversation, so unlike the windows, that must fit into one row.
     """
+    return reduce(DataFrame.union, map(_read_back, window_parts(conversations)))
 
+
+def _read_back(windows: DataFrame) -> DataFrame:
     def target(span: Column) -> Column:
         return unescape(F.substring("text", span["start"] + 1, span["end"] - span["start"]))
 
