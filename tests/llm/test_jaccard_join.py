@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import assert_agrees_with_sql, documents, made_up_words
 from tests.support import assert_same_rows, rows_of
-from wagebasket.llm import queries, queries_sql, set_join
+from wagebasket.llm import joins, queries, queries_sql, set_join
 from wagebasket.llm.components import connected_components
 from wagebasket.llm.jaccard_join import keep_one_of_each_group, similar_pairs
 from wagebasket.llm.set_join import SetJoin
@@ -42,8 +42,11 @@ def test_hashed_shingles_overlap_as_the_shingles_do(one, other):
     assert len(set(ours) & set(theirs)) == len(spelled(one) & spelled(other))
 
 
-@pytest.mark.parametrize("percent, max_bytes", [(80, 2**23), (55, 0)])
-def test_the_join_equals_comparing_all_pairs(spark, tmp_path, monkeypatch, percent, max_bytes):
+@pytest.mark.parametrize("percent, max_bytes, rows_per_salt", [(80, 2**23, 4), (55, 0, 40)])
+def test_the_join_equals_comparing_all_pairs(
+    spark, tmp_path, monkeypatch, percent, max_bytes, rows_per_salt
+):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_salt)
     monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", max_bytes)
     monkeypatch.setattr(set_join, "FAMILY_BLOCK_MEMBERS", 3)
     monkeypatch.setattr(set_join, "INDEX_BLOCK_ENTRIES", 3)

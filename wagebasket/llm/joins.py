@@ -29,6 +29,23 @@ def lookup(
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
     salts, salt = unused_name("salts", rows, table), unused_name("salt", rows, table)
+    hot, count = hot_keys(rows, key, salts), F.coalesce(salts, F.lit(1))
+
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        return side.join(hot, key, "left").withColumn(salt, value).drop(salts)
+
+    chance = F.xxhash64(spread)
+    dealt = salted(rows, F.when(F.col(key).isNull(), chance).otherwise(F.pmod(chance, count)))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
+    return dealt.join(repeated, [key, salt], how).drop(salt)
+
+
+def hot_keys(rows: DataFrame, key: str, salts: str) -> DataFrame:
+    """The keys whose rows need more than one task, with how many as ``salts``, for broadcast.
+
+    Its size is bounded by keeping the :data:`MAX_HOT_KEYS` hottest. Any other key has too small a
+    share of the rows to hold up a job.
+    """
     hot = stage(
         rows.select(key)
         .sample(min(1.0, SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT), seed=0)
@@ -38,15 +55,7 @@ def lookup(
         .orderBy(F.desc(salts))
         .limit(MAX_HOT_KEYS)
     )
-    count = F.coalesce(salts, F.lit(1))
-
-    def salted(side: DataFrame, value: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), key, "left").withColumn(salt, value).drop(salts)
-
-    chance = F.xxhash64(spread)
-    dealt = salted(rows, F.when(F.col(key).isNull(), chance).otherwise(F.pmod(chance, count)))
-    repeated = salted(table, F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
-    return dealt.join(repeated, [key, salt], how).drop(salt)
+    return F.broadcast(hot)
 
 
 def unused_name(name: str, *tables: DataFrame) -> str:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagebasket.llm.expressions import let, once
-from wagebasket.llm.joins import lookup
+from wagebasket.llm.joins import hot_keys, lookup
 from wagebasket.storage.scratch import stage
 
 # Tokens of fewer sets have short lists anyway, and are ordered by their value alone.
@@ -151,19 +151,27 @@ class SetJoin:
         )
 
     def _candidate_families(self) -> DataFrame:
-        """The pairs of families with members that pass the prefix, length and position filters."""
+        """The pairs of families with members that pass the prefix, length and position filters.
+
+        The list of a hot token is dealt over several salts, and each share is sorted and cut into
+        blocks on its own. Its probes are dealt likewise, and every block goes to each of the salts.
+        """
+        prefixes = self._members.select("*", F.posexplode("prefix").alias("nth", "token"))
+        last_salt = F.coalesce(F.col("salts") - 1, F.lit(0))
         entries = (
-            self._members.select("*", F.posexplode("prefix").alias("nth", "token"))
-            .groupBy("token", "size", "family")
+            prefixes.groupBy("token", "size", "family")
             .agg(F.min(F.col("n_private") + F.col("nth")).alias("at"))
+            .join(hot_keys(prefixes, "token", "salts"), "token", "left")
+            .withColumn("salt", F.pmod(F.xxhash64("family"), last_salt + 1))
         )
         size, at, indexed_size = F.col("size"), F.col("at"), F.col("indexed_size")
-        rank = F.row_number().over(Window.partitionBy("token", "size").orderBy("at", "family"))
+        share = Window.partitionBy("token", "size", "salt").orderBy("at", "family")
         blocks = (
             entries.where(size - at >= self._needed(size, size))
-            .withColumn("block", F.floor((rank - 1) / INDEX_BLOCK_ENTRIES))
-            .groupBy("token", size.alias("indexed_size"), "block")
+            .withColumn("block", F.floor((F.row_number().over(share) - 1) / INDEX_BLOCK_ENTRIES))
+            .groupBy("token", size.alias("indexed_size"), "salts", "salt", "block")
             .agg(F.sort_array(F.collect_list(F.struct("at", "family"))).alias("entries"))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), last_salt)))
         )
         needed = self._needed(size, indexed_size)
         latest = indexed_size - needed
@@ -172,7 +180,7 @@ class SetJoin:
         worth_opening = (indexed_size <= size) & (size - at >= needed) & (first["at"] <= latest)
         early = F.slice("entries.family", 1, _count_up_to(F.col("entries"), latest))
         return (
-            entries.join(blocks, "token")
+            entries.join(blocks, ["token", "salt"])
             .where(worth_opening & holds_others)
             .select("family", F.explode(early).alias("other"))
             .where(F.col("family") != F.col("other"))
