@@ -2,8 +2,8 @@
 
 Prefix sums of the turns' tokens lay a conversation out on a line, and a regular grid on that line
 decides which turns go together. A conversation of a checked size is shuffled once, to the task that
-does all its steps. A longer one is never gathered: its sums are taken within blocks of turn numbers
-and then over the blocks. Both ways give the same windows.
+does all its steps. A longer one is never gathered: its sums are taken within sorted blocks of
+about equal size and then over the blocks. Both ways give the same windows.
 """
 
 from collections.abc import Callable
@@ -20,7 +20,6 @@ from wagebasket.storage.scratch import stage
 BUDGET_TOKENS = 2048
 HISTORY_TOKENS = 512
 MARKER_TOKENS = 2
-BLOCK_TURNS = 1024
 
 # A conversation goes to one task up to this size, counting an overhead for each of its turns.
 MAX_GATHERED_BYTES = 4 * 2**20
@@ -81,7 +80,7 @@ def window_parts(
     oversized = stage(_oversized(turns))
     if oversized.isEmpty():
         return [formatted(turns, _laid_out_whole)]
-    turns = lookup(turns, oversized, "id_hash", F.col("turn"), "left")
+    turns = lookup(turns, oversized, "id_hash", F.struct("turn", "text"), "left")
     return [
         formatted(turns.where(F.col("bytes").isNull()), _laid_out_whole),
         formatted(turns.where(F.col("bytes").isNotNull()), _laid_out_in_blocks),
@@ -122,11 +121,16 @@ def _laid_out_whole(turns: DataFrame) -> DataFrame:
 
 
 def _laid_out_in_blocks(turns: DataFrame) -> DataFrame:
-    """As :func:`_laid_out_whole`, with no more of a conversation in one task than a block."""
-    turns = turns.withColumn("block", F.expr(f"turn DIV {BLOCK_TURNS}"))
+    """As :func:`_laid_out_whole`, with no more of a conversation in one task than a block.
+
+    Blocks are ranges of the whole order, so tied or missing turn numbers are split too. They are
+    stored, because another run of the same plan may draw other bounds.
+    """
+    ranges = turns.repartitionByRange("conv_id", F.asc_nulls_last("turn"), "role", "text")
+    turns = stage(ranges.withColumn("block", F.spark_partition_id()))
     key = F.struct("conv_id", "block")
     order = F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text"
-    blocks = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("block"))
+    blocks = Window.partitionBy("conv_id").orderBy("block")
     system_text = F.when(F.col("role") == "system", F.col("text")).alias("text")
     first = F.first("first").over(blocks)
     offsets = (
