@@ -170,7 +170,8 @@ def test_purchasing_power_keeps_a_row_for_a_food_without_prices(wages, prices):
 
 
 def test_price_growth(prices):
-    assert shown(price_trends.lowest_price_growth(prices)) == ["2007 2008 Milk 13.00 12.00 -7.69"]
+    pairs = price_trends.price_pairs(prices)
+    assert shown(price_trends.lowest_price_growth(pairs)) == ["2007 2008 Milk 13.00 12.00 -7.69"]
     assert shown(price_trends.total_price_growth(prices, span=2)) == [
         "Milk 11.01 12.00 8.99",
         "Bread 20.00 27.50 37.50",
@@ -191,7 +192,7 @@ def test_price_wage_gap(wages, prices):
 
 
 def test_a_gap_of_exactly_ten_points_is_left_out(wages, prices):
-    gaps = price_wage_gaps.industry_price_wage_gap(wages, prices)
+    gaps = price_wage_gaps.industry_price_wage_gap(wages, price_trends.price_pairs(prices))
     assert shown(gaps, "branch", "payroll_year", "foodstuff", "diff") == [
         "Farming 2008 Bread 30.00",
         "Retail 2008 Bread 30.00",
@@ -217,11 +218,12 @@ def test_wages_against_gdp(wages, booms):
 
 
 def test_prices_against_gdp(prices, booms):
-    assert sorted(shown(gdp_effects.gdp_price_same_year(prices, booms))) == [
+    pairs = price_trends.price_pairs(prices)
+    assert sorted(shown(gdp_effects.gdp_price_same_year(pairs, booms))) == [
         "2007 Bread 10.00 10.00 0.00",
         "2007 Milk 18.07 10.00 8.07",
     ]
-    assert shown(gdp_effects.gdp_price_next_year(prices, booms)) == [
+    assert shown(gdp_effects.gdp_price_next_year(pairs, booms)) == [
         "2008 Bread 25.00 2007 10.00 15.00",
         "2008 Milk -7.69 2007 10.00 -17.69",
     ]

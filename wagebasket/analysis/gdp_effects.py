@@ -1,9 +1,11 @@
-"""Question 5: does strong GDP growth show in wages or prices, that year or the next?"""
+"""Question 5: does strong GDP growth show in wages or prices, that year or the next?
+
+``price_pairs`` are those of :func:`wagebasket.analysis.price_trends.price_pairs`.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagebasket.analysis.price_trends import price_pairs
 from wagebasket.analysis.price_wage_gaps import basket_price_wage_gap, yearly_wage_price
 from wagebasket.analysis.series import series_growth
 from wagebasket.analysis.wage_trends import matched_wage_growth
@@ -85,14 +87,14 @@ def gdp_wage_next_year(wages: DataFrame, boom_years: DataFrame) -> DataFrame:
     )
 
 
-def _price_growth_after_booms(prices: DataFrame, boom_years: DataFrame, lag: int) -> DataFrame:
+def _price_growth_after_booms(price_pairs: DataFrame, boom_years: DataFrame, lag: int) -> DataFrame:
     rates = broadcast_if_small(boom_years.drop("gdp").distinct())
-    return _after_booms(price_pairs(prices), rates, lag)
+    return _after_booms(price_pairs, rates, lag)
 
 
-def gdp_price_same_year(prices: DataFrame, boom_years: DataFrame) -> DataFrame:
+def gdp_price_same_year(price_pairs: DataFrame, boom_years: DataFrame) -> DataFrame:
     """Each food's price growth against GDP growth in the :func:`booms`."""
-    return _price_growth_after_booms(prices, boom_years, lag=0).select(
+    return _price_growth_after_booms(price_pairs, boom_years, lag=0).select(
         "year",
         "foodstuff",
         F.col("price_pct").alias("price_raise_pct"),
@@ -101,9 +103,9 @@ def gdp_price_same_year(prices: DataFrame, boom_years: DataFrame) -> DataFrame:
     )
 
 
-def gdp_price_next_year(prices: DataFrame, boom_years: DataFrame) -> DataFrame:
+def gdp_price_next_year(price_pairs: DataFrame, boom_years: DataFrame) -> DataFrame:
     """Each food's price growth in the year after each of the :func:`booms`, by food and year."""
-    growth = _price_growth_after_booms(prices, boom_years, lag=1).select(
+    growth = _price_growth_after_booms(price_pairs, boom_years, lag=1).select(
         F.col("year").alias("price_year"),
         "foodstuff",
         F.col("price_pct").alias("price_raise_pct"),

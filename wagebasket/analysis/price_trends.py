@@ -33,10 +33,9 @@ def positive_price_pairs(prices: DataFrame) -> DataFrame:
     return price_pairs(prices.where(F.col("avg_price_year") > 0))
 
 
-def lowest_price_growth(prices: DataFrame, count: int = 1) -> DataFrame:
-    """The ``count`` food-years with the lowest one-year growth; ties go by food, then year."""
-    pairs = price_pairs(prices).where(F.col("price_pct").isNotNull())
-    growth = pairs.select(
+def lowest_price_growth(pairs: DataFrame, count: int = 1) -> DataFrame:
+    """The ``count`` of the :func:`price_pairs` with the lowest growth; ties go by food and year."""
+    growth = pairs.where(F.col("price_pct").isNotNull()).select(
         F.col("prev_year").alias("start_year"),
         F.col("year").alias("end_year"),
         "foodstuff",

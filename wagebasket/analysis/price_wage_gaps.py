@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.analysis.price_trends import price_pairs
 from wagebasket.analysis.wage_trends import wage_pairs
 from wagebasket.defaults import GAP_POINTS
 from wagebasket.functions.decimals import growth_gap, pct_change, quotient
@@ -50,24 +49,21 @@ def price_wage_gap(yearly: DataFrame, threshold: int = GAP_POINTS) -> DataFrame:
 
 
 def industry_price_wage_gap(
-    wages: DataFrame, prices: DataFrame, threshold: int = GAP_POINTS
+    wages: DataFrame, price_pairs: DataFrame, threshold: int = GAP_POINTS
 ) -> DataFrame:
     """Industries, years and foods whose price outgrew that industry's wage by ``threshold``.
 
-    Growth is worked out once on each panel; only a subtraction runs per industry and food.
+    ``price_pairs`` come from :func:`wagebasket.analysis.price_trends.price_pairs`. Growth is worked
+    out once on each panel; only a subtraction runs per industry and food.
     """
-    gaps = (
-        price_pairs(prices)
-        .join(broadcast_if_small(wage_pairs(wages)), "year")
-        .select(
-            "branch",
-            F.col("year").alias("payroll_year"),
-            F.col("wage").alias("avg_wage_per_branch"),
-            "foodstuff",
-            F.col("price_pct").alias("price_raise"),
-            F.col("wage_pct").alias("salary_raise"),
-            growth_gap("price_pct", "wage_pct").alias("diff"),
-        )
+    gaps = price_pairs.join(broadcast_if_small(wage_pairs(wages)), "year").select(
+        "branch",
+        F.col("year").alias("payroll_year"),
+        F.col("wage").alias("avg_wage_per_branch"),
+        "foodstuff",
+        F.col("price_pct").alias("price_raise"),
+        F.col("wage_pct").alias("salary_raise"),
+        growth_gap("price_pct", "wage_pct").alias("diff"),
     )
     return gaps.where(F.col("diff") > threshold).orderBy(
         F.desc("diff"), "payroll_year", "branch", "foodstuff"

@@ -42,6 +42,11 @@ class StoredMarts:
         prices = wage_price.read_prices(self._spark, self._marts_dir, self.wages)
         return stage(prices, f"{self._staging}/prices")
 
+    @cached_property
+    def price_pairs(self) -> DataFrame:
+        """Each price beside that of the year before, which four results share."""
+        return stage(price_trends.price_pairs(self.prices), f"{self._staging}/price_pairs")
+
     @cached_property
     def booms(self) -> DataFrame:
         """The home country's years of strong GDP growth."""
@@ -68,28 +73,28 @@ def _what_a_wage_buys(marts: StoredMarts) -> dict[str, DataFrame]:
 
 def _slowest_rising_food(marts: StoredMarts) -> dict[str, DataFrame]:
     return {
-        "lowest_price_growth": price_trends.lowest_price_growth(marts.prices),
+        "lowest_price_growth": price_trends.lowest_price_growth(marts.price_pairs),
         "total_price_growth": price_trends.total_price_growth(marts.prices),
     }
 
 
 def _prices_against_wages(marts: StoredMarts) -> dict[str, DataFrame]:
-    wages, prices = marts.wages, marts.prices
-    yearly = price_wage_gaps.yearly_wage_price(wages, prices)
+    wages, pairs = marts.wages, marts.price_pairs
+    yearly = price_wage_gaps.yearly_wage_price(wages, marts.prices)
     return {
         "yearly_wage_price": yearly,
         "price_wage_gap": price_wage_gaps.price_wage_gap(yearly),
-        "industry_price_wage_gap": price_wage_gaps.industry_price_wage_gap(wages, prices),
+        "industry_price_wage_gap": price_wage_gaps.industry_price_wage_gap(wages, pairs),
     }
 
 
 def _effects_of_gdp(marts: StoredMarts) -> dict[str, DataFrame]:
-    booms, wages, prices = marts.booms, marts.wages, marts.prices
+    booms, wages, pairs = marts.booms, marts.wages, marts.price_pairs
     return {
         "gdp_wage_same_year": gdp_effects.gdp_wage_same_year(wages, booms),
         "gdp_wage_next_year": gdp_effects.gdp_wage_next_year(wages, booms),
-        "gdp_price_same_year": gdp_effects.gdp_price_same_year(prices, booms),
-        "gdp_price_next_year": gdp_effects.gdp_price_next_year(prices, booms),
+        "gdp_price_same_year": gdp_effects.gdp_price_same_year(pairs, booms),
+        "gdp_price_next_year": gdp_effects.gdp_price_next_year(pairs, booms),
     }
 
 

@@ -110,7 +110,8 @@ def purchasing_power_distinct(spark: SparkSession, source: str) -> DataFrame:
 
 def lowest_price_growth(spark: SparkSession, source: str) -> DataFrame:
     """The single food and year with the lowest price growth."""
-    return price_trends.lowest_price_growth(Study(spark, source).wage_year_prices)
+    pairs = price_trends.price_pairs(Study(spark, source).wage_year_prices)
+    return price_trends.lowest_price_growth(pairs)
 
 
 def total_price_growth(spark: SparkSession, source: str) -> DataFrame:
@@ -131,7 +132,8 @@ def price_wage_gap(spark: SparkSession, source: str) -> DataFrame:
 def industry_price_wage_gap(spark: SparkSession, source: str) -> DataFrame:
     """Foods and years whose price grew over 10 points faster than an industry's own wage."""
     study = Study(spark, source)
-    return price_wage_gaps.industry_price_wage_gap(study.wages, study.prices)
+    pairs = price_trends.price_pairs(study.prices)
+    return price_wage_gaps.industry_price_wage_gap(study.wages, pairs)
 
 
 def gdp_wage_same_year(spark: SparkSession, source: str) -> DataFrame:
@@ -149,10 +151,12 @@ def gdp_wage_next_year(spark: SparkSession, source: str) -> DataFrame:
 def gdp_price_same_year(spark: SparkSession, source: str) -> DataFrame:
     """Each food's price growth beside GDP growth in boom years."""
     study = Study(spark, source)
-    return gdp_effects.gdp_price_same_year(study.wage_year_prices, study.booms)
+    pairs = price_trends.price_pairs(study.wage_year_prices)
+    return gdp_effects.gdp_price_same_year(pairs, study.booms)
 
 
 def gdp_price_next_year(spark: SparkSession, source: str) -> DataFrame:
     """Each food's price growth in the year after a boom, beside the boom's GDP growth."""
     study = Study(spark, source)
-    return gdp_effects.gdp_price_next_year(study.wage_year_prices, study.booms)
+    pairs = price_trends.price_pairs(study.wage_year_prices)
+    return gdp_effects.gdp_price_next_year(pairs, study.booms)
