@@ -108,8 +108,9 @@ def test_only_touched_parts_are_rewritten(ledger):
 
 
 def test_one_large_part_is_written_by_many_tasks_without_adaptive_execution(spark, ledger):
+    rows = spark.range(8000, numPartitions=8).selectExpr("2000 AS year", "id AS amount")
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        ledger.table.replace(spark.range(8000).selectExpr("2000 AS year", "id AS amount"), [2000])
+        ledger.table.replace(rows, [2000])
     sizes = [pq.read_metadata(file).num_rows for file in data_files(ledger.path)]
     assert sum(sizes) == 8000 and max(sizes) < 8000 / 3
 
