@@ -63,6 +63,39 @@ def test_a_gap_names_the_failed_check(damaged, reason):
     assert before.block == after.block == b"good" and gap == Gap(len(good), len(damaged), reason)
 
 
+def test_a_bad_record_does_not_cost_the_others_in_its_member(spark, tmp_path):
+    good, bad = _record(b"good"), _record(b"abc").replace(b"abc", b"abd")
+    shared, alone = gzip.compress(good + bad + good), gzip.compress(good)
+    (tmp_path / "whole.warc.gz").write_bytes(shared + alone)
+    entries = read_archives(spark, str(tmp_path)).orderBy("offset", "unpacked").collect()
+    assert [(e.offset, e.length, e.payload, e.damage, e.unpacked) for e in entries] == [
+        (0, len(shared), b"good", None, (0, len(good))),
+        (0, len(shared), None, "wrong block digest", (len(good), len(bad))),
+        (0, len(shared), b"good", None, (len(good + bad), len(good))),
+        (len(shared), len(alone), b"good", None, None),
+    ]
+
+
+@pytest.mark.parametrize("follows", [0, 300])
+def test_a_member_that_breaks_off_gives_the_records_before_the_break(follows):
+    chance = Random(1)
+    blocks = [chance.randbytes(500).hex().encode() for _ in range(200 + follows)]
+    whole = gzip.compress(b"".join(map(_record, blocks[:200])))
+    later = b"".join(gzip.compress(_record(block)) for block in blocks[200:])
+    entries = list(salvage(whole[: len(whole) // 2] + later))
+    found = [entry.block for entry in entries if isinstance(entry, Record)]
+    early = len(found) - follows
+    assert 80 <= early <= 100 and found == blocks[:early] + blocks[200:]
+    assert entries[early].reason == f"{'corrupt' if follows else 'truncated'} gzip member"
+
+
+def test_a_broken_member_gives_no_record_that_lacks_a_digest():
+    unproven = _record(b"text").replace(b"WARC-Block-Digest", b"Note")
+    whole = gzip.compress(unproven * 3)
+    assert [entry.block for entry in salvage(whole)] == [b"text"] * 3
+    assert list(salvage(whole[:-3])) == [Gap(0, len(whole) - 3, "truncated gzip member")]
+
+
 def test_equal_large_payloads_revisit_the_largest_id(spark, tmp_path):
     large, small, huge = "é" * 500, "x" * 999, "y" * 2**24
     cases = [(1, large, 5), (5, large, None), (2, large, 5), (2, large, 5), (None, large, None)]

@@ -34,7 +34,7 @@ HTTP_HEAD = (
 
 ENTRY_COLUMNS = (
     "file string, offset long, length long, record_type string, headers map<string, string>,"
-    " payload binary, damage string"
+    " payload binary, damage string, unpacked struct<offset: long, length: long>"
 )
 
 
@@ -94,6 +94,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Both have their ``file``, ``offset`` and ``length``. A record has its ``record_type``, its
     ``headers`` under lower-case names, and its ``payload``. A gap has only ``damage``, the check
     that failed; filter on that column for the log of gaps. Records after a gap are recovered.
+    Entries that share a gzip member have its offset and length, and their own as ``unpacked``.
 
     A task holds one packed file at a time, so files must be under 2 GB. Empty files give no rows.
     """
@@ -110,8 +111,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     details = None, None, None, entry.reason
                 else:
                     details = entry.headers["warc-type"], entry.headers, entry.payload, None
-                    size += entry.length + len(entry.block)
-                rows.append((file["path"], entry.offset, entry.length, *details))
+                    size += (entry.unpacked or entry).length + len(entry.block)
+                rows.append((file["path"], entry.offset, entry.length, *details, entry.unpacked))
                 if size >= SLICE_BYTES:
                     yield as_batch(rows)
                     rows, size = [], 0

@@ -4,7 +4,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 # A gzip member that unpacks to more than this is quarantined, to bound a task's memory.
@@ -18,6 +19,13 @@ _FIELD = re.compile(rb"([\w!#$%&'*+.^`|~-]+):([^\r\n]*+(?:\r\n[ \t][^\r\n]*+)*+)
 _FEED_BYTES = 2**13
 
 
+class Place(NamedTuple):
+    """Where a record or gap that shares a gzip member lies in its unpacked bytes."""
+
+    offset: int
+    length: int
+
+
 class Record(NamedTuple):
     """A record that passed every check. Its ``offset`` and ``length`` are those of its member."""
 
@@ -25,6 +33,7 @@ class Record(NamedTuple):
     length: int
     headers: dict[str, str]
     block: bytes
+    unpacked: Place | None = None
 
     @property
     def payload(self) -> bytes:
@@ -39,6 +48,11 @@ class Gap(NamedTuple):
     offset: int
     length: int
     reason: str
+    unpacked: Place | None = None
+
+
+# What was read at one position, and where it ends.
+_Reading = tuple[list[Record | Gap], int]
 
 
 class _Damage(Exception):
@@ -62,55 +76,74 @@ def salvage(data: bytes) -> Iterator[Record | Gap]:
 
     Records may be plain or in gzip members. After a failed check the search goes on from the next
     gzip signature or version line; neighbouring failures make one gap.
+
+    A member with many records, as in an archive that was packed whole, is searched in the same way.
+    If it is cut off or corrupt, its own checksum is lost, so of the records that could be unpacked
+    only those with a right block digest are recovered.
     """
+    return _search(data, _read_unit, _RECORD_START)
+
+
+def _search(
+    data: bytes, read: Callable[[bytes, int], _Reading], start: re.Pattern
+) -> Iterator[Record | Gap]:
     at, damage = 0, None
     while at < len(data):
         try:
-            records, end = _read_unit(data, at)
+            entries, end = read(data, at)
         except _Damage as failure:
             damage = damage or (at, str(failure))
-            candidate = _RECORD_START.search(data, at + 1)
+            candidate = start.search(data, at + 1)
             at = candidate.start() if candidate else len(data)
             continue
         if damage:
             yield Gap(damage[0], at - damage[0], damage[1])
-        yield from (Record(at, end - at, *record) for record in records)
+        yield from entries
         at, damage = end, None
     if damage:
         yield Gap(damage[0], at - damage[0], damage[1])
 
 
-def _read_unit(data: bytes, at: int) -> tuple[list[tuple[dict[str, str], bytes]], int]:
-    """The plain record at ``at``, or all records of the member there, and where they end."""
+def _read_unit(data: bytes, at: int) -> _Reading:
+    """The plain record at ``at``, or all records and gaps of the member there."""
     if not data.startswith(_GZIP_MAGIC, at):
-        *record, end = _read_record(data, at)
-        return [record], end
-    content, end = _unpack_member(data, at)
-    records, within = [], 0
-    while within < len(content):
-        *record, within = _read_record(content, within)
-        records.append(record)
-    return records, end
-
-
-def _unpack_member(data: bytes, at: int) -> tuple[bytes, int]:
+        return _read_record(data, at)
+    content, end, failure = _unpack_member(data, at)
+    inner = list(_search(content, partial(_read_record, strict=bool(failure)), _VERSION_LINE))
+    records = sum(isinstance(entry, Record) for entry in inner)
+    if failure:
+        # A broken member with one record may have run on into its successors, or hide a bad header.
+        if records < 2:
+            raise _Damage(failure)
+        lost = inner.pop() if isinstance(inner[-1], Gap) else Gap(len(content), 0, failure)
+        inner.append(lost._replace(reason=failure))
+    elif inner and not records:
+        raise _Damage(inner[0].reason)
+    if len(inner) > 1:
+        inner = [entry._replace(unpacked=Place(entry.offset, entry.length)) for entry in inner]
+    return [entry._replace(offset=at, length=end - at) for entry in inner], end
+
+
+def _unpack_member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """As much of a member as can be unpacked, where that ends, and why, if it isn't all."""
     member, parts, size = zlib.decompressobj(wbits=31), [], 0
     while not member.eof:
         feed = data[at : at + _FEED_BYTES]
         if not feed:
-            raise _Damage("truncated gzip member")
+            return b"".join(parts), at, "truncated gzip member"
         try:
             parts.append(member.decompress(feed))
         except zlib.error:
-            raise _Damage("corrupt gzip member") from None
+            return b"".join(parts), at, "corrupt gzip member"
         at, size = at + len(feed), size + len(parts[-1])
         if size > MAX_MEMBER_BYTES:
             raise _Damage("oversized gzip member")
-    return b"".join(parts), at - len(member.unused_data)
+    return b"".join(parts), at - len(member.unused_data), None
 
 
-def _read_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
-    if not (line := _VERSION_LINE.match(data, at)):
+def _read_record(data: bytes, offset: int, strict: bool = False) -> _Reading:
+    """The plain record at ``offset``. If ``strict``, it must have a digest that can be checked."""
+    if not (line := _VERSION_LINE.match(data, offset)):
         raise _Damage("no version line")
     headers, at = {}, line.end()
     while line := _FIELD.match(data, at):
@@ -126,16 +159,17 @@ def _read_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     if not data.startswith(BLANK_LINE, end):
         raise _Damage("wrong content length")
     block = data[start:end]
-    if not _has_digest(block, headers.get("warc-block-digest", "")):
+    if not _has_digest(block, headers.get("warc-block-digest", ""), strict):
         raise _Damage("wrong block digest")
-    return headers, block, end + len(BLANK_LINE)
+    end += len(BLANK_LINE)
+    return [Record(offset, end - offset, headers, block)], end
 
 
-def _has_digest(block: bytes, label: str) -> bool:
-    """Whether a digest in base 32 or 16 fits. One that is missing or of an unknown kind does."""
+def _has_digest(block: bytes, label: str, strict: bool) -> bool:
+    """Whether a digest in base 32 or 16 fits. Unless ``strict``, a missing or unknown one does."""
     algorithm, _, stated = label.lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
+        return not strict
     digest = hashlib.new(algorithm, block).digest()
     in_base_32 = base64.b32encode(digest).decode().lower().rstrip("=")
     return stated.rstrip("=") in (digest.hex(), in_base_32)
