@@ -58,6 +58,16 @@ def test_only_clear_labels_are_learned_and_no_more_than_the_bounds(spark):
     assert train_classifier(docs, labels.limit(0)).probabilities([b"any"]) == [0.5]
 
 
+def test_a_repeated_id_is_one_example_and_the_sample_fills_its_bytes(spark):
+    rows = [(n, f"text {n:05}") for n in range(150)] + [(0, "rival")] * 300
+    labels = spark.createDataFrame([(n, n % 2) for n in range(150)], "doc_id long, quality int")
+    with patch.object(quality_classifier, "fit_network", lambda texts, _: texts):
+        everything = train_classifier(documents(spark, rows), labels)
+        bounded = train_classifier(documents(spark, rows[::-1]), labels, max_bytes=1000)
+    assert sorted(everything) == [text.encode() for _, text in rows[:150]]
+    assert bounded == everything[:100]
+
+
 def test_a_score_depends_on_its_whole_text_and_on_nothing_else(spark, network):
     texts = [None, "", "né", "né", "a" * 2 * 10**6, "a" * 2 * 10**6 + "!"]
     alone = [network.probabilities([(text or "").encode()])[0] for text in texts]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wagebasket.llm.batches import map_column
 from wagebasket.llm.byte_network import ByteNetwork, fit_network
 from wagebasket.llm.expressions import text_or_empty
+from wagebasket.storage.scratch import scratch_folder, stage
 
 MAX_TRAINING_ROWS = 8000
 MAX_TRAINING_BYTES = 32 * 2**20
@@ -31,7 +32,8 @@ def train_classifier(
     a hundredth of those bytes.
 
     Labels that are null or have no document are ignored, as are null ids and ids with conflicting
-    labels. A null text is empty. Without any example, every text will score one half.
+    labels. A null text is empty, and rows that share an id are one example, with the text that
+    sorts last. Without any example, every text will score one half.
     """
     known = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
@@ -43,17 +45,20 @@ def train_classifier(
     )
     order = F.xxhash64("doc_id"), "doc_id"
     chosen = known.orderBy(*order).limit(max_rows)
-    so_far = Window.orderBy(*order, "bytes").rowsBetween(Window.unboundedPreceding, 0)
-    sample = (
+    candidates = (
         docs.select("doc_id", text_or_empty().cast("binary").alias("bytes"))
         .join(F.broadcast(chosen), "doc_id")
         .where(F.length("bytes") <= max_bytes // 100)
-        .withColumn("nth", F.row_number().over(so_far))
-        .withColumn("total", F.sum(F.length("bytes")).over(so_far))
-        .where((F.col("nth") <= max_rows) & (F.col("total") <= max_bytes))
-        .select("bytes", "label")
-        .collect()
+        .groupBy("doc_id", "label")
+        .agg(F.max("bytes").alias("bytes"))
+        .withColumn("size", F.length("bytes"))
     )
+    with scratch_folder(docs.sparkSession, "examples") as folder:
+        candidates = stage(candidates, f"{folder}/candidates")
+        # Only sizes meet in one task. The texts are fetched once they are known to fit.
+        fits = F.sum("size").over(Window.orderBy(*order)) <= max_bytes
+        fitting = F.broadcast(candidates.select("doc_id", fits.alias("fits")).where("fits"))
+        sample = candidates.join(fitting, "doc_id", "left_semi").orderBy(*order).collect()
     return fit_network([bytes(row.bytes) for row in sample], [row.label for row in sample])
 
 
