@@ -1,13 +1,13 @@
 """The five research questions, answered from the two stored marts, together or one at a time."""
 
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from wagebasket.analysis import gdp_effects, price_trends, price_wage_gaps, purchasing, wage_trends
-from wagebasket.concurrency import side_by_side
+from wagebasket.concurrency import shared_property, side_by_side
 from wagebasket.marts import gdp, wage_price
 from wagebasket.storage.scratch import scratch_folder, stage
 from wagebasket.storage.tables import replace_table, replace_view
@@ -31,23 +31,23 @@ class StoredMarts:
     def __init__(self, spark: SparkSession, marts_dir: str, staging: str):
         self._spark, self._marts_dir, self._staging = spark, marts_dir, staging
 
-    @cached_property
+    @shared_property
     def wages(self) -> DataFrame:
         """The wage panel."""
         return stage(wage_price.read_wages(self._spark, self._marts_dir), f"{self._staging}/wages")
 
-    @cached_property
+    @shared_property
     def prices(self) -> DataFrame:
         """The price panel of the years that have wages."""
         prices = wage_price.read_prices(self._spark, self._marts_dir, self.wages)
         return stage(prices, f"{self._staging}/prices")
 
-    @cached_property
+    @shared_property
     def price_pairs(self) -> DataFrame:
         """Each price beside that of the year before, which four results share."""
         return stage(price_trends.price_pairs(self.prices), f"{self._staging}/price_pairs")
 
-    @cached_property
+    @shared_property
     def booms(self) -> DataFrame:
         """The home country's years of strong GDP growth."""
         return gdp_effects.booms(gdp.read(self._spark, self._marts_dir))
@@ -147,21 +147,25 @@ def deliver_answers(spark: SparkSession, marts_dir: str, output_dir: str) -> Dat
     SQL users of the session get the two :data:`VIEWS`.
     """
 
-    def counted(question: int, name: str, stored: DataFrame) -> DataFrame:
-        """One more row, which counts for nothing, keeps an empty result in the totals."""
-        label = F.lit(name), F.lit(question)
-        nothing = spark.range(1, numPartitions=1).select(*label, F.lit(0), F.lit(None))
-        return stored.select(*label, F.lit(1), _measure(stored)).union(nothing)
+    def counted(name: str, stored: DataFrame) -> DataFrame:
+        return stored.select(F.lit(name), F.lit(None), F.lit(1), _measure(stored))
+
+    def heading(question: int, name: str) -> Column:
+        """A row that counts for nothing. It keeps an empty result in the totals."""
+        return F.struct(F.lit(name), F.lit(question), F.lit(0), F.lit(None))
 
     delivered = _deliver(spark, marts_dir, output_dir, list(QUESTIONS))
     for _, name, stored in delivered:
         if name in VIEWS:
             replace_view(stored, name)
+    headings = F.array(*(heading(question, name) for question, name, _ in delivered))
+    parts = (counted(name, stored) for _, name, stored in delivered)
     return (
-        reduce(DataFrame.union, (counted(*result) for result in delivered))
+        reduce(DataFrame.union, parts, spark.range(1, numPartitions=1).select(F.inline(headings)))
         .toDF("analysis", "question", "rows", "measure")
-        .groupBy("analysis", "question")
+        .groupBy("analysis")
         .agg(
+            F.max("question").alias("question"),
             F.sum("rows").alias("row_count"),
             F.sum("measure").cast("decimal(38,2)").alias("measure_total"),
         )
@@ -174,21 +178,22 @@ def _deliver(
 ) -> list[tuple[int, str, DataFrame]]:
     """The question, name and stored copy of each result.
 
-    A sorted result keeps its order: within each file, and from file to file by name.
+    A sorted result keeps its order: within each file, and from file to file by name. Each
+    question starts as soon as the panels that it needs are staged.
     """
 
     def store(question: int, name: str, rows: DataFrame) -> tuple[int, str, DataFrame]:
         replace_table(rows, f"{output_dir}/{name}")
         return question, name, spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}")
 
+    def answer(marts: StoredMarts, question: int) -> list[tuple[int, str, DataFrame]]:
+        results = QUESTIONS[question](marts).items()
+        return side_by_side(spark, *(partial(store, question, *result) for result in results))
+
     with scratch_folder(spark, "panels") as staging:
         marts = StoredMarts(spark, marts_dir, staging)
-        deliveries = [
-            partial(store, question, name, rows)
-            for question in questions
-            for name, rows in QUESTIONS[question](marts).items()
-        ]
-        return side_by_side(spark, *deliveries)
+        answers = side_by_side(spark, *(partial(answer, marts, each) for each in questions))
+    return [result for results in answers for result in results]
 
 
 def _measure(result: DataFrame) -> str:

@@ -2,7 +2,9 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import wraps
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -20,3 +22,18 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def shared_property(compute: Callable[[Any], T]) -> property:
+    """A cached property that only the first of several threads computes. The others wait for it."""
+    name = compute.__name__
+
+    @wraps(compute)
+    def get(owner: Any) -> T:
+        state = vars(owner)
+        with state.setdefault(f"_{name}_lock", Lock()):
+            if name not in state:
+                state[name] = compute(owner)
+            return state[name]
+
+    return property(get)
