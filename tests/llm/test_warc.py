@@ -126,6 +126,17 @@ def test_spark_logs_gaps_and_recovers_the_records_after_them(spark, tmp_path):
     assert_same_rows(entries, [(None, 30 - 2 * len(files)), *gaps])
 
 
+def test_archives_keep_their_size_when_records_are_larger_than_a_piece(spark, tmp_path):
+    chance = Random(2)
+    htmls = [chance.randbytes(chance.choice([2000, 300_000])).hex() for _ in range(30)]
+    pages = _pages(spark, [(n, None, html) for n, html in enumerate(htmls)])
+    write_archives(pages.coalesce(1), f"{tmp_path}/out", archive_bytes=2**20)
+    _, *full = sorted(file.stat().st_size for file in tmp_path.glob("out/*.warc.gz"))
+    assert len(full) > 1 and all(2**20 <= size < 2**20 + 400_000 for size in full)
+    payloads = [entry.payload for entry in read_archives(spark, f"{tmp_path}/out").collect()]
+    assert sorted(payloads) == sorted(html.encode() for html in htmls)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(_pages(spark, []), f"{tmp_path}/out")
     assert read_archives(spark, f"{tmp_path}/out").isEmpty()

@@ -5,6 +5,7 @@ reach, and a task that is lost or runs twice leaves no partial or doubled archiv
 """
 
 import gzip
+import math
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
@@ -32,6 +33,9 @@ HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 
+# An archive reaches its file in pieces of about this size, so that no process holds all of it.
+PIECE_BYTES = 2**17
+
 ENTRY_COLUMNS = (
     "file string, offset long, length long, record_type string, headers map<string, string>,"
     " payload binary, damage string, unpacked struct<offset: long, length: long>"
@@ -69,20 +73,22 @@ def write_archives(
         .where(F.col("rows") > 1)
         .drop("rows")
     )
+    pieces_per_file = math.ceil(archive_bytes / PIECE_BYTES)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in slices(batches) for row in batch.to_pylist())
-        for archive in _archives((_page_record(date, **row) for row in rows), archive_bytes):
-            yield pa.record_batch([pa.array([archive], pa.binary())], ["archive"])
+        records = (_page_record(date, **row) for row in rows)
+        for piece in _pieces(records, archive_bytes // pieces_per_file, pieces_per_file):
+            yield pa.record_batch([pa.array([piece], pa.binary())], ["piece"])
 
     with scratch_folder(spark, "warc") as folder:
         originals = stage(originals, f"{folder}/originals")
         (
             lookup(pages, originals, "content", F.col("page_id"), "left")
             .drop("content")
-            .mapInArrow(pack, "archive binary")
-            .select(F.col("archive").cast("string"))
-            .write.option("maxRecordsPerFile", 1)
+            .mapInArrow(pack, "piece binary")
+            .select(F.col("piece").cast("string"))
+            .write.option("maxRecordsPerFile", pieces_per_file)
             .text(path, compression="none", lineSep="\0")
         )
     Folder(spark, path).change_suffixes(".txt", ".warc.gz")
@@ -157,22 +163,26 @@ def _record_id(date: str, digest: str, page_id: int | None, url: str | None) ->
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{url} {page_id} {date} {digest}').urn}>"
 
 
-def _archives(records: Iterable[bytes], archive_bytes: int) -> Iterator[bytes]:
-    """Whole archives, each short of a last zero byte that the text writer adds as its line end.
+def _pieces(records: Iterable[bytes], piece_bytes: int, per_file: int) -> Iterator[bytes]:
+    """Runs of gzip members, each short of a zero byte that the text writer adds as its line end.
 
     A gzip member ends with the top byte of its size. After one so large that this isn't zero, an
-    empty member closes the file.
+    empty member closes the piece. Empty members also stand in for the further pieces that a large
+    record fills, so that ``per_file`` pieces exceed their size by one record at most.
     """
-    records = iter(records)
-    while True:
-        archive = bytearray()
-        for record in records:
-            archive += gzip.compress(record, COMPRESSION_LEVEL, mtime=0)
-            if len(archive) >= archive_bytes:
-                break
-        if not archive:
-            return
-        if archive[-1]:
-            archive += gzip.compress(b"", mtime=0)
-        del archive[-1]
-        yield bytes(archive)
+    empty = gzip.compress(b"", mtime=0)
+
+    def closed(members: bytes) -> bytes:
+        return (members if members.endswith(b"\0") else members + empty)[:-1]
+
+    waiting, size, sent = [], 0, 0
+    for record in records:
+        waiting.append(gzip.compress(record, COMPRESSION_LEVEL, mtime=0))
+        size += len(waiting[-1])
+        while sent < min(size // piece_bytes, per_file):
+            yield closed(b"".join(waiting))
+            waiting, sent = [], sent + 1
+        if sent == per_file:
+            size = sent = 0
+    if waiting:
+        yield closed(b"".join(waiting))
