@@ -20,12 +20,14 @@ from wagebasket.llm.line_dedup import remove_repeated_lines
 from wagebasket.llm.pii import find_personal_data
 from wagebasket.llm.quality_classifier import score_documents, train_classifier
 from wagebasket.llm.quality_rules import quality_verdicts
+from wagebasket.llm.source_mixing import SourceMix, cyclic_weights
 from wagebasket.llm.warc import read_archives, write_archives
 from wagebasket.storage.scratch import scratch_folder
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 FOLDS, HELD_OUT_FOLD = 4, 2
 MIN_QUALITY_SCORE = 0.7
+SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -166,6 +168,12 @@ def archived_pages(spark: SparkSession, location: str, target: str | None = None
     )
 
 
+def mixed_sources(spark: SparkSession, location: str) -> DataFrame:
+    """How many words of every document go into a mix whose sources weigh 1, 2 and 3 in turn."""
+    mix = SourceMix(read_table(spark, location, "documents"))
+    return mix.repetitions(mix.recipe(cyclic_weights(mix.sources, SOURCE_WEIGHTS)))
+
+
 def _base32_to_hex(sha1: Column) -> Column:
     """Each eight of the 32 characters are ten hexadecimal digits."""
     number = F.translate(sha1, f"{ascii_uppercase}234567", (digits + ascii_uppercase)[:32])
