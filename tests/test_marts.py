@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.streams import Inbox
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -31,6 +32,7 @@ from wagebasket.marts.incremental import IncrementalMart
 from wagebasket.marts.revisions import ReportTable, merge_versions, original_versions, version_table
 from wagebasket.plans import marts, marts_sql, questions, questions_sql, upkeep
 from wagebasket.plans.study import Study
+from wagebasket.sources.ledger import FileLedger
 from wagebasket.sources.price_export import quarantined_lines
 from wagebasket.storage import scratch
 
@@ -116,6 +118,51 @@ def test_a_refreshed_mart_stays_open_for_later_loads(spark, tmp_path):
         assert shown(mart, "avg_wage_per_branch", "change") == [expected]
 
 
+def test_new_files_are_taken_in_whenever_their_rows_were_loaded(spark, tmp_path):
+    folder = tmp_path / "odd %20name"
+    folder.mkdir()
+    payroll, prices = (Inbox(spark, folder, name) for name in ("payroll", "price_obs"))
+    code_lists = [source_table(spark, name, rows) for name, rows in CODE_LISTS.items()]
+
+    def refreshed() -> list[str]:
+        mart = IncrementalMart(spark, str(tmp_path / "marts"), *code_lists)
+        mart.advance(*Study(spark, str(folder)).tables("payroll", "price_obs"))
+        return shown(mart.read(), "avg_wage_per_branch", "avg_price_year")
+
+    payroll.deliver(report(1, 100, loaded_at=datetime(2023, 1, 1)))
+    prices.deliver(observation(1, 10, loaded_at=datetime(2020, 1, 1)))
+    assert refreshed() == ["100 10.00"]
+    prices.deliver(observation(2, 20, loaded_at=datetime(2021, 1, 1)))
+    assert refreshed() == ["100 15.00"]
+    payroll.deliver(report(2, 300, loaded_at=datetime(2011, 1, 1)))
+    prices.deliver(observation(3, 60, loaded_at=datetime(2021, 1, 1)))
+    with stopping_at(wage_price, "store_years"):
+        refreshed()
+    assert refreshed() == ["200 30.00"]
+    files = data_files(tmp_path / "marts")
+    assert refreshed() == ["200 30.00"] and data_files(tmp_path / "marts") == files
+
+
+def test_a_finished_source_file_is_not_opened_again(spark, tmp_path):
+    inbox, ledger = Inbox(spark, tmp_path, "payroll"), FileLedger(spark, str(tmp_path / "ledger"))
+    mark, taken = "", []
+    for years, until in [([2001], 2005), ([2002, 2007], 2005), ([], 2003), ([], 2009), ([], 2009)]:
+        if years:
+            inbox.deliver(*(report(year, 1, loaded_at=datetime(year, 1, 1)) for year in years))
+        tables = {"payroll": Study(spark, str(tmp_path))["payroll"]}
+        rows, mark, _ = ledger.plan(mark, tables, datetime(until, 1, 1))
+        taken.append((shown(rows["payroll"], "payroll_id"), files_read(rows["payroll"])))
+    assert taken == [(["2001"], 1), (["2002"], 1), ([], 0), (["2007"], 2), ([], 0)]
+
+
+def test_a_rewritten_source_is_taken_in_anew_and_its_old_years_go(spark, tmp_path):
+    for years in ([2010, 2011], [2011], []):
+        reports = [report(year, 100, year=year) for year in years]
+        source = write_sources(tmp_path / "source", payroll=reports, **CODE_LISTS)
+        mart = marts.incremental_mart_refresh(spark, source, str(tmp_path / "marts"))
+        assert_same_rows(mart.select("payroll_year"), zip(years))
+
+
 def test_one_question_reads_only_what_it_needs(spark, awkward, tmp_path):
     stored, answers = tmp_path / "marts", tmp_path / "answers"
     marts.wage_price_mart(spark, awkward, str(stored))

@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.concurrency import side_by_side
 from wagebasket.marts import panels, wage_price
 from wagebasket.operators.lookups import add_up
+from wagebasket.sources.ledger import FileLedger
 from wagebasket.storage.batch_table import BatchTable
 from wagebasket.storage.tables import store_once
 
@@ -41,6 +42,7 @@ class IncrementalMart:
         self._industries, self._categories, self._regions = industries, categories, regions
         by_year = F.coalesce("year", F.lit(0))
         self._totals = BatchTable(spark, f"{marts_dir}/wage_price_totals", TOTALS_SCHEMA, by_year)
+        self._ledger = FileLedger(spark, f"{marts_dir}/wage_price_ledger")
 
     def take_in(self, batch: str, payroll: DataFrame, price_obs: DataFrame, mark: str = "") -> None:
         """Add a batch of new rows. A batch name that was seen before is not counted again."""
@@ -56,21 +58,20 @@ class IncrementalMart:
     def advance(
         self, payroll: DataFrame, price_obs: DataFrame, until: datetime = datetime.max
     ) -> None:
-        """Add the rows of whole tables that were loaded after the last row taken in so far.
+        """Add the rows of two whole source tables that have not been taken in yet.
 
-        ``until`` leaves out what was loaded from that moment on; give one while loading is under
-        way. Progress is the greatest ``loaded_at`` really taken in, so no call shuts out later
-        rows.
+        ``until`` leaves what was loaded from that moment on to a later call. Progress is kept for
+        every source file, so the rows of a new file count whatever their ``loaded_at``, and a
+        finished file is not opened again. If a file was rewritten or removed, nothing tells which
+        of the totals it stood for, and the mart is built anew.
         """
-        loaded_at, is_new = F.col("loaded_at"), F.lit(True)
-        if reached := self._totals.mark():
-            is_new &= loaded_at > _moment(reached)
-        if until < datetime.max:
-            is_new &= loaded_at < _moment(until.isoformat())
-        arrivals = payroll.select(loaded_at).union(price_obs.select(loaded_at)).where(is_new)
-        latest = arrivals.agg(F.max(loaded_at).cast("string")).first()[0] or reached
-        is_new &= loaded_at <= _moment(latest or None)
-        self.take_in(f"loaded by {latest}", payroll.where(is_new), price_obs.where(is_new), latest)
+        tables = {"payroll": payroll, "price_obs": price_obs}
+        intake = self._ledger.plan(self._totals.mark(), tables, until)
+        if intake.starts_over and self._totals.parts():
+            self._totals.clear()
+        if intake.starts_over or intake.mark != self._totals.mark():
+            self.take_in("", **intake.rows, mark=intake.mark)
+        self._totals.follow("mart", self._rebuild)
 
     def snapshot(self, name: str) -> list[DataFrame]:
         """The wage and price panels as they were when a snapshot of this name was first taken."""
@@ -87,7 +88,8 @@ class IncrementalMart:
         return wage_price.read(self._spark, self._marts_dir)
 
     def _rebuild(self, years: list[int]) -> None:
-        wage_price.store_years(*self._panels(years), self._marts_dir)
+        whole = set(years) >= set(self._totals.parts())
+        wage_price.store_years(*self._panels(years), self._marts_dir, whole)
 
     def _panels(self, years: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
         """The current wage and price panels, of all years or of some."""
@@ -99,7 +101,3 @@ class IncrementalMart:
             totals.where(~is_wage), self._categories, self._regions
         )
         return wages, panels.national_prices(regional)
-
-
-def _moment(text: str | None) -> Column:
-    return F.lit(text).cast("timestamp_ntz")

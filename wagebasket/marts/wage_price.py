@@ -80,8 +80,8 @@ def store_staged(wages: DataFrame, prices: DataFrame, marts_dir: str) -> None:
     replace_table(bucketed, _path(marts_dir), "branch_bucket")
 
 
-def store_years(wages: DataFrame, prices: DataFrame, marts_dir: str) -> None:
-    """Replace the years of ``wages`` in a mart that is kept with a folder per year.
+def store_years(wages: DataFrame, prices: DataFrame, marts_dir: str, whole: bool = False) -> None:
+    """Replace the years of ``wages``, or the ``whole`` of a mart that has a folder per year.
 
     Files are sorted by branch bucket, so a lookup skips most of each by its statistics.
     """
@@ -89,7 +89,8 @@ def store_years(wages: DataFrame, prices: DataFrame, marts_dir: str) -> None:
         mart = wage_price_mart(*stage_panels(wages, prices, staging))
         bucketed = mart.withColumn("branch_bucket", _bucket(F.col("branch")))
         ordered = bucketed.sortWithinPartitions("payroll_year", "branch_bucket")
-        replace_partitions(ordered, _path(marts_dir), "payroll_year")
+        replace = replace_table if whole else replace_partitions
+        replace(ordered, _path(marts_dir), "payroll_year")
 
 
 def is_stored_whole(spark: SparkSession, marts_dir: str) -> bool:

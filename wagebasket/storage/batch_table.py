@@ -61,6 +61,10 @@ class BatchTable:
         """The latest note of progress that was committed with a batch, or the empty text."""
         return self._last_commit().mark
 
+    def parts(self) -> list[int]:
+        """Every part that has, or has had, rows."""
+        return list(self._last_commit().parts)
+
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that ``rows`` fall into."""
         return rows.agg(F.collect_set(self._part)).first()[0]

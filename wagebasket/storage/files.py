@@ -14,6 +14,15 @@ class Folder:
         self._path = self._path_type(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's path in full, with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def size(self) -> int:
+        """The bytes of all files in the folder and below it."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder called ``name``."""
         return self._fs.exists(self._child(name))

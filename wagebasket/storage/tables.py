@@ -1,18 +1,21 @@
 """Plain Parquet tables and named views."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wagebasket.storage.files import Folder
 
 
-def replace_table(rows: DataFrame, path: str, *partition_by: str, **options: object) -> None:
+def replace_table(
+    rows: DataFrame, path: str, *partition_by: str, format: str = "parquet", **options: object
+) -> None:
     """Store ``rows`` in place of everything at ``path``, whatever the session's overwrite mode."""
     (
         rows.write.options(**options)
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .partitionBy(*partition_by)
-        .parquet(path, mode="overwrite")
+        .save(path, format, mode="overwrite")
     )
 
 
@@ -29,7 +32,7 @@ def is_stored(spark: SparkSession, path: str) -> bool:
     return Folder(spark, path).has("_SUCCESS")
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a stored table. One whose write was stopped is an error, not an empty table."""
     if not is_stored(spark, path):
         raise FileNotFoundError(f"there is no completely written table at {path}")
