@@ -17,14 +17,18 @@ SQL = {
 TABLES = ["small", "awkward", "empty"]
 
 SPLIT_BY_KEY = [
+    "employer_pay_overtakes",
+    "employer_wage_bills",
     "employer_wage_cuts",
     "labelled_price_observations",
     "matched_outlet_price_index",
     "monthly_price_inflation",
+    "pay_period_prices",
     "price_mean_audit",
     "price_outliers",
     "price_seasonality",
     "price_spells",
+    "prices_known_at_report",
     "slowest_rising_foods",
     "staff_weighted_wages",
     "wage_growth_decomposition",
@@ -53,7 +57,9 @@ def test_hot_keys_give_the_same_rows(spark, awkward, name):
         assert_matches_sql(JOBS[name](spark, awkward), SQL[name], awkward)
 
 
-@pytest.mark.parametrize("name", ["wage_price_mart", "industry_price_wage_gap"])
+@pytest.mark.parametrize(
+    "name", ["wage_price_mart", "industry_price_wage_gap", "outlet_basket_prices"]
+)
 def test_tables_too_large_to_broadcast_give_the_same_rows(spark, awkward, monkeypatch, name):
     monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.defaults import HEADCOUNT_TYPE, WAGE_TYPE
+from wagebasket.functions.dates import quarter_number
 from wagebasket.functions.decimals import (
     growth_gap,
     mean,
@@ -13,10 +14,13 @@ from wagebasket.functions.decimals import (
 )
 from wagebasket.marts.panels import with_branch
 from wagebasket.operators import ranks
+from wagebasket.operators.asof import asof_join
+from wagebasket.operators.crossings import count_crossings
 from wagebasket.operators.lookups import add_up
 from wagebasket.operators.periods import with_earlier
 from wagebasket.operators.skew import per_key
 from wagebasket.sources.cleaning import usable_reports, usable_wages
+from wagebasket.storage.scratch import stage
 
 EMPLOYER = ("employer_id", "industry_branch_code")
 INDUSTRY_YEAR = ("industry_branch_code", "payroll_year")
@@ -50,6 +54,18 @@ def employer_wage_cuts(payroll: DataFrame) -> DataFrame:
     )
 
 
+def employer_pay_overtakes(payroll: DataFrame) -> DataFrame:
+    """For each of the :func:`employer_pairs`, how many ``rivals`` it ``overtook``, and the reverse.
+
+    Rivals are the other employers with a pair under the same code in that year. To overtake one is
+    to have paid strictly less in the year before and to pay strictly more now.
+    """
+    columns = [*EMPLOYER, "payroll_year", "prev_wage", "wage"]
+    pairs = stage(employer_pairs(payroll).select(*columns))
+    names = {"others": "rivals", "passed": "overtook", "passed_by": "overtaken_by"}
+    return count_crossings(pairs, INDUSTRY_YEAR, "prev_wage", "wage").withColumnsRenamed(names)
+
+
 def wage_growth_decomposition(payroll: DataFrame) -> DataFrame:
     """Split each industry's change in mean employer wage into pay changes and employer turnover.
 
@@ -127,6 +143,38 @@ def staff_weighted_wages(payroll: DataFrame, industries: DataFrame) -> DataFrame
     )
 
 
+def employer_wage_bills(payroll: DataFrame, max_quarters: int = 4) -> DataFrame:
+    """Each wage report with the employer's nearest headcount, and the monthly ``wage_bill``.
+
+    Headcounts are reported less often than wages, so one of up to ``max_quarters`` earlier or later
+    will do: the earlier of two equally near, and the highest id of a quarter. ``quarters_off`` is
+    negative for an earlier one. Without any, the three figures are null.
+    """
+    reports = stage(
+        usable_reports(payroll, "employer_id")
+        .where(F.col("payroll_quarter").between(1, 4))
+        .drop("industry_branch_code", "loaded_at")
+        .distinct()
+        .withColumn("period", quarter_number("payroll_year", "payroll_quarter"))
+    )
+    kind, kept = F.col("value_type_code"), ["employer_id", "payroll_year", "payroll_quarter"]
+    wages = reports.where(kind == WAGE_TYPE).select("payroll_id", *kept, "period", "value")
+    headcounts = reports.where(kind == HEADCOUNT_TYPE).selectExpr(
+        "employer_id", "period", "payroll_id AS count_id", "value AS staff", "period AS counted"
+    )
+    found = ["count_id", "staff", "counted"]
+    return asof_join(
+        wages, headcounts, ["employer_id"], "period", found, "nearest", tolerance=max_quarters
+    ).select(
+        "payroll_id",
+        *kept,
+        F.col("value").alias("wage"),
+        "staff",
+        (F.col("counted") - F.col("period")).cast("int").alias("quarters_off"),
+        (F.col("value") * F.col("staff")).cast("decimal(38,0)").alias("wage_bill"),
+    )
+
+
 def wage_inequality(payroll: DataFrame) -> DataFrame:
     """The exact outer deciles, median and Gini index of each year's reported wages."""
     reports = usable_wages(payroll).select("payroll_id", "payroll_year", "value").distinct()

@@ -3,6 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECONDS_PER_DAY = 86_400 * 10**6
+
+# Far beyond any real date, yet well within what Spark's dates can hold.
+MAX_YEAR = 99_999
+
 
 def month_number(date: str) -> Column:
     """Months from January of year 0 to the month of ``date``."""
@@ -12,3 +17,21 @@ def month_number(date: str) -> Column:
 def quarter_number(year: str, quarter: str) -> Column:
     """Quarters from the start of year 0 to ``quarter`` (1 to 4) of ``year``."""
     return F.col(year).cast("long") * 4 + F.col(quarter) - 1
+
+
+def quarter_start(year: str, quarter: str) -> Column:
+    """The first day of ``quarter`` of ``year``; null unless they name a real quarter."""
+    is_real = F.col(year).between(1, MAX_YEAR) & F.col(quarter).between(1, 4)
+    return F.when(is_real, F.make_date(year, F.col(quarter) * 3 - 2, F.lit(1)))
+
+
+def microseconds(moment: str) -> Column:
+    """Microseconds from 1970 to a timestamp without a zone, on a clock whose days have 24 hours."""
+    elapsed = F.col(moment) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
+
+
+def whole_days(length: Column) -> Column:
+    """A length in microseconds as days of 24 hours, rounded down."""
+    rounded_down = length - F.pmod(length, F.lit(MICROSECONDS_PER_DAY))
+    return F.call_function("div", rounded_down, F.lit(MICROSECONDS_PER_DAY)).cast("int")

@@ -9,4 +9,4 @@ from pyspark.sql import functions as F
 
 def not_null(*columns: str) -> Column:
     """Whether all the columns have a value. Unlike ``dropna``, this filter reaches the scan."""
-    return reduce(and_, map(F.isnotnull, columns))
+    return reduce(and_, map(F.isnotnull, columns), F.lit(True))

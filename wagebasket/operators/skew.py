@@ -4,9 +4,10 @@ A sample tells which keys are hot. It only chooses the route that a key's rows t
 processed, and results are the same whichever keys the sample picks.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting: a key with fewer rows than this is never treated as hot.
@@ -32,6 +33,17 @@ def full_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    """The size below which no group is worth splitting over tasks."""
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A number by which to deal ``rows`` evenly, the same after a retry. Maps can't be hashed."""
+    plain = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*(f"`{name.replace('`', '``')}`" for name in plain))
+
+
 class KeySplit:
     """Rows split into those of hot keys and those of ordinary ones.
 
@@ -41,7 +53,7 @@ class KeySplit:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         spark = rows.sparkSession
-        min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+        min_rows = min_hot_rows(spark)
         partitions, cores = full_width(spark), spark.sparkContext.defaultParallelism
         most_hot_keys = int(partitions / HOT_SHARE)
 
@@ -55,6 +67,7 @@ class KeySplit:
 
         self._rows, self._keys = rows, keys
         self.hot = [key for key, size in sizes.items() if size >= hot_size]
+        self.salts = {key: math.ceil(sizes[key] / hot_size) for key in self.hot}
         self.is_hot = key_hash.isin(self.hot)
         tasks = min(int(total / ROWS_PER_TASK), MAX_TASKS_PER_CORE * cores)
         self.cache_sized_tasks = tasks if tasks > partitions else None
@@ -96,3 +109,35 @@ def skewed_lookup(
         lambda ordinary: prepare(ordinary).join(lookup, list(keys), "left"),
         lambda hot: prepare(hot).join(hot_lookup, list(keys), "left"),
     )
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_spread: Column, right_spread: Column
+) -> DataFrame:
+    """An inner join of two large tables in which a key may be hot on either side, or on both.
+
+    A hot key's rows are dealt by their spread over as many salts as their number needs, and that
+    key's rows on the other side are repeated for each. Both tables are read once more for a sample.
+    """
+    common = left.select(*keys).union(right.select(*keys)).schema
+    alike = {field.name: F.col(field.name).cast(field.dataType) for field in common}
+    left, right = left.withColumns(alike), right.withColumns(alike)
+    ours, theirs = KeySplit(left, keys).salts, KeySplit(right, keys).salts
+    if not ours and not theirs:
+        return left.join(right, list(keys))
+    counts = [(key, ours.get(key, 1), theirs.get(key, 1)) for key in ours | theirs]
+    hot = left.sparkSession.createDataFrame(counts, "_key long, _left long, _right long")
+
+    def salted(rows: DataFrame, spread: Column, own: str, other: str) -> DataFrame:
+        own_salts, other_salts = (F.coalesce(name, F.lit(1)) for name in (own, other))
+        return (
+            rows.withColumn("_key", F.xxhash64(*keys))
+            .join(F.broadcast(hot), "_key", "left")
+            .withColumn(own, F.pmod(spread, own_salts))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), other_salts - 1)))
+            .drop("_key")
+        )
+
+    salts = ("_left", "_right")
+    left, right = salted(left, left_spread, *salts), salted(right, right_spread, *salts[::-1])
+    return left.join(right, [*keys, *salts]).drop(*salts)

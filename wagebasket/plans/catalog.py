@@ -5,11 +5,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wagebasket.plans import details, estimates, follow_ups, marts, questions, streams, upkeep
+from wagebasket.plans import (
+    details,
+    estimates,
+    follow_ups,
+    marts,
+    matching,
+    questions,
+    streams,
+    upkeep,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (marts, questions, follow_ups, details, estimates, upkeep, streams)
+    for module in (marts, questions, follow_ups, details, matching, estimates, upkeep, streams)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
