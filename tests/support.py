@@ -118,7 +118,15 @@ def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
+    return list(zip(*map(_values, _as_arrow(table).columns)))
+
+
+def _values(column: pa.ChunkedArray) -> list:
+    """A column with a date that Python can't hold comes as text."""
+    try:
+        return column.to_pylist()
+    except OverflowError:
+        return column.cast(pa.string()).to_pylist()
 
 
 def shown(result: DataFrame, *columns: str) -> list[str]:

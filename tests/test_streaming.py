@@ -1,17 +1,13 @@
 """Streaming jobs end at the batch result, whatever the order, the batches and the stops."""
 
-from contextlib import contextmanager
-from itertools import count
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
+from tests.streams import Inbox, stopping_after_a_batch
 from tests.support import (
-    Stopped,
-    arrow_table,
     assert_matches_sql,
     assert_same_rows,
     data_files,
@@ -31,9 +27,13 @@ from wagebasket.plans.details_sql import CLEAN_PRICES
 from wagebasket.plans.study import Study
 from wagebasket.storage.files import Folder
 from wagebasket.streaming import prices
-from wagebasket.streaming.feeds import replay, watch_folder
+from wagebasket.streaming.feeds import replay
 from wagebasket.streaming.first_deliveries import first_deliveries
+from wagebasket.streaming.load_volumes import LoadVolumes
 from wagebasket.streaming.prices import LatestPrices, PriceWageAlerts, QuarterlyPrices
+from wagebasket.streaming.report_revisions import ReportRevisions
+from wagebasket.streaming.silent_outlets import SilentOutlets
+from wagebasket.streaming.survey_rounds import SurveyRounds
 from wagebasket.streaming.wages import IndustryWages, RevisedWages, WagePriceMart
 
 # For each job: the sources that it streams, its static inputs, and its final result.
@@ -52,37 +52,17 @@ STREAM_JOBS = {
     QuarterlyPrices: (["price_obs"], lambda s: [], streams_sql.STREAM_QUARTERLY_PRICES),
     LatestPrices: (["price_obs"], lambda s: [], streams_sql.STREAM_LATEST_PRICES),
     PriceWageAlerts: (["price_obs"], lambda s: [s.wages], streams_sql.STREAM_PRICE_WAGE_ALERTS),
+    LoadVolumes: (["payroll", "price_obs"], lambda s: [], streams_sql.STREAM_LOAD_VOLUMES),
+    SilentOutlets: (["price_obs"], lambda s: [], streams_sql.STREAM_SILENT_OUTLETS),
+    ReportRevisions: (
+        ["payroll", "payroll_revisions"],
+        lambda s: [],
+        streams_sql.STREAM_REPORT_REVISIONS,
+    ),
+    SurveyRounds: (["price_obs"], lambda s: [], streams_sql.STREAM_SURVEY_ROUNDS),
 }
 
 
-class Inbox:
-    """A folder that a test drops files of one source into, and the stream of those files."""
-
-    def __init__(self, spark, parent: Path, name: str):
-        self.name, self._folder, self._numbers = name, parent / f"{name}.parquet", count()
-        self._folder.mkdir()
-        self.stream = watch_folder(spark, str(self._folder), name, files_per_batch=1)
-
-    def deliver(self, *rows: dict) -> None:
-        draft = self._folder / "_draft"
-        pq.write_table(arrow_table(self.name, rows), draft)
-        draft.rename(self._folder / f"{next(self._numbers)}.parquet")
-
-
-@contextmanager
-def stopping_after_a_batch(job):
-    """Fail once a batch is fully stored, but before Spark has recorded it as done."""
-    take_in = job.take_in
-
-    def take_in_and_stop(batch, batch_id):
-        take_in(batch, batch_id)
-        raise Stopped
-
-    job.take_in = take_in_and_stop
-    with pytest.raises(StreamingQueryException, match="Stopped"):
-        yield job
-
-
 @pytest.mark.parametrize("kind", STREAM_JOBS)
 def test_random_batches_and_stops_do_not_change_the_result(spark, awkward, tmp_path, kind):
     names, static_inputs, sql = STREAM_JOBS[kind]

@@ -3,12 +3,18 @@
 Each needs a ``target`` of its own. Run on the same target again, it resumes where it stopped.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.concurrency import side_by_side
 from wagebasket.plans.study import Study, target_folder
 from wagebasket.streaming.feeds import replay
+from wagebasket.streaming.load_volumes import LoadVolumes
 from wagebasket.streaming.prices import LatestPrices, PriceWageAlerts, QuarterlyPrices
+from wagebasket.streaming.report_revisions import ReportRevisions
+from wagebasket.streaming.silent_outlets import SilentOutlets
+from wagebasket.streaming.survey_rounds import SurveyRounds
 from wagebasket.streaming.wages import IndustryWages, RevisedWages, WagePriceMart
 
 
@@ -24,11 +30,7 @@ def stream_wage_price_mart(
 ) -> DataFrame:
     """Keep the wage and price mart current as reports and observations arrive."""
     study, target = Study(spark, source), target_folder(spark, target)
-    streams = side_by_side(
-        spark,
-        lambda: replay(spark, source, "payroll", target),
-        lambda: replay(spark, source, "price_obs", target),
-    )
+    streams = _replays(spark, source, target, "payroll", "price_obs")
     return WagePriceMart(spark, target, *study.code_lists).catch_up(*streams)
 
 
@@ -60,3 +62,35 @@ def stream_price_wage_alerts(
     study, target = Study(spark, source), target_folder(spark, target)
     job = PriceWageAlerts(spark, target, study.wages)
     return job.catch_up(replay(spark, source, "price_obs", target))
+
+
+def stream_load_volumes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Count the rows, repeats and late rows of both feeds in sliding windows of four weeks."""
+    target = target_folder(spark, target)
+    streams = _replays(spark, source, target, "payroll", "price_obs")
+    return LoadVolumes(spark, target).catch_up(*streams)
+
+
+def stream_silent_outlets(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Raise an alert when an outlet delivers nothing for over 60 days, and close it on return."""
+    target = target_folder(spark, target)
+    return SilentOutlets(spark, target).catch_up(replay(spark, source, "price_obs", target))
+
+
+def stream_report_revisions(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Match reports with the revisions made within a year, and list those left without a match."""
+    target = target_folder(spark, target)
+    streams = _replays(spark, source, target, "payroll", "payroll_revisions")
+    return ReportRevisions(spark, target).catch_up(*streams)
+
+
+def stream_survey_rounds(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Keep each outlet's unbroken runs of monthly visits current, as late rows extend or join them."""
+    target = target_folder(spark, target)
+    return SurveyRounds(spark, target).catch_up(replay(spark, source, "price_obs", target))
+
+
+def _replays(spark: SparkSession, source: str, target: str, *names: str) -> list[DataFrame]:
+    return side_by_side(spark, *(partial(replay, spark, source, name, target) for name in names))

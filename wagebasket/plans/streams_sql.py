@@ -38,3 +38,55 @@ FROM ({MONTHLY_PRICE_INFLATION})
 JOIN ({MATCHED_WAGE_GROWTH}) ON current_year + 1 = year(month_start)
 WHERE raise_diff > 10
 """
+
+STREAM_LOAD_VOLUMES = """
+WITH arrivals AS (
+    SELECT 'price_obs' AS source, obs_id AS id, loaded_at, date_from AS due FROM price_obs
+    UNION ALL
+    SELECT 'payroll', payroll_id, loaded_at,
+           CASE WHEN payroll_year BETWEEN 1 AND 9999 AND payroll_quarter BETWEEN 1 AND 4
+                THEN last_day(make_date(payroll_year, payroll_quarter * 3, 1)) END
+    FROM payroll
+)
+SELECT source, date_trunc('week', loaded_at)::DATE - age AS window_start, count(*) AS row_count,
+       count(*) - count(DISTINCT id) AS repeated_rows,
+       count(DISTINCT id) FILTER (loaded_at::DATE - due > 90) AS late_rows
+FROM arrivals, unnest([0, 7, 14, 21]) AS ages (age) GROUP BY ALL
+"""
+
+_DAY = "86400000000"
+
+STREAM_SILENT_OUTLETS = f"""
+WITH deliveries AS (
+    SELECT *, lead(loaded_at) OVER (PARTITION BY outlet_id ORDER BY loaded_at) AS resumed,
+           epoch_us(coalesce(resumed, max(loaded_at) OVER ())) - epoch_us(loaded_at) AS silence
+    FROM (SELECT DISTINCT outlet_id, loaded_at FROM price_obs)
+)
+SELECT outlet_id, loaded_at::DATE AS last_seen_date, resumed::DATE AS resumed_date,
+       if(resumed IS NULL, 'silent', 'resumed') AS status, (silence // {_DAY})::INT AS silent_days
+FROM deliveries WHERE outlet_id IS NOT NULL AND silence > 60 * {_DAY}
+"""
+
+STREAM_REPORT_REVISIONS = f"""
+SELECT coalesce(p.payroll_id, r.payroll_id) AS payroll_id, revision_id,
+       CASE WHEN p.payroll_id IS NULL THEN 'revision_only'
+            WHEN r.payroll_id IS NULL THEN 'report_only' ELSE 'matched' END AS status,
+       change_type, p.value AS reported_value, r.value AS revised_value,
+       ((epoch_us(revised_at) - epoch_us(loaded_at)) // {_DAY})::INT AS delay_days
+FROM (SELECT DISTINCT * FROM payroll) AS p FULL JOIN (SELECT DISTINCT * FROM payroll_revisions) AS r
+    ON p.payroll_id = r.payroll_id AND revised_at BETWEEN loaded_at AND loaded_at + INTERVAL 365 DAY
+"""
+
+STREAM_SURVEY_ROUNDS = """
+WITH steps AS (
+    SELECT *, date_from - lag(date_from) OVER (PARTITION BY outlet_id ORDER BY date_from) AS gap
+    FROM (SELECT DISTINCT * FROM price_obs WHERE outlet_id IS NOT NULL AND date_from IS NOT NULL)
+), numbered AS (
+    SELECT *, count(*) FILTER (gap > 35) OVER (PARTITION BY outlet_id ORDER BY date_from) AS breaks
+    FROM steps
+)
+SELECT outlet_id, min(date_from) AS first_date, max(date_from) AS last_date,
+       count(DISTINCT date_from) AS visits, count(*) AS observations,
+       count(DISTINCT category_code) AS food_categories
+FROM numbered GROUP BY outlet_id, breaks
+"""

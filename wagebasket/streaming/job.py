@@ -16,7 +16,7 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder, self.checkpoint = spark, folder, f"{folder}/checkpoint"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output reaches :meth:`take_in`."""
@@ -36,7 +36,7 @@ class StreamJob(ABC):
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.take_in)
             .trigger(**trigger)
             .start()
