@@ -1,12 +1,18 @@
 """Jobs that load, check and correct the data, and that explain what the marts leave out."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wagebasket.analysis import audits, food_names
-from wagebasket.marts import observations, panels, restatement
+from wagebasket.analysis import audits, findings, food_names
+from wagebasket.concurrency import side_by_side
+from wagebasket.marts import observations, panels, quarantine, restatement, wage_price
 from wagebasket.marts.revisions import ReportTable, standing_reports
 from wagebasket.plans.study import Study, target_folder
-from wagebasket.sources import price_export, validation
+from wagebasket.sources import price_export, price_files, validation
+from wagebasket.storage.scratch import scratch_folder, stage
+from wagebasket.storage.tables import read_table, replace_table
 
 
 def validate_sources(spark: SparkSession, source: str) -> DataFrame:
@@ -22,6 +28,37 @@ def load_price_export(spark: SparkSession, source: str, target: str | None = Non
     return price_export.line_statuses(spark, path)
 
 
+def export_price_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write all observations as export files, quarantine those that don't fit, and read both back."""
+    folder = f"{target_folder(spark, target)}/price_files"
+    price_files.export(Study(spark, source)["price_obs"], folder)
+    sides = {
+        "exported": price_files.read_export(spark, folder),
+        "rejected": price_files.read_rejected(spark, folder).withColumn("raw_line", F.lit(None)),
+    }
+    exported, rejected = (
+        rows.select(F.lit(status).alias("status"), "raw_line", *price_export.FIELDS)
+        for status, rows in sides.items()
+    )
+    return exported.union(rejected)
+
+
+def tidy_price_export(
+    spark: SparkSession, source: str, target: str | None = None, delivery: str = "tidied"
+) -> DataFrame:
+    """Deliver the readable raw export lines again in standard spelling and by year, and count them."""
+    folder = f"{target_folder(spark, target)}/deliveries"
+    lines = price_export.parse_lines(Study(spark, source)["price_export"])
+    readable = lines.where((F.col("status") == "loaded") & ~F.col("raw_line").rlike("[\r\n]"))
+    price_files.deliver(readable, folder, delivery)
+    delivered = price_files.read_lines(spark, f"{folder}/{delivery}", scanned_once=True)
+    return stage(
+        delivered.where(F.col("status") == "loaded")
+        .groupBy("year")
+        .agg(F.count("*").alias("lines"), F.sum("value").cast("decimal(38,2)").alias("value_total"))
+    )
+
+
 def labelled_price_observations(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
@@ -58,6 +95,38 @@ def restate_mart(spark: SparkSession, source: str, target: str | None = None) ->
     return restatement.read_changes(spark, target)
 
 
+def clean_and_recheck_findings(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Quarantine unusable rows, build a clean mart from the rest, and show which findings survive.
+
+    All is stored under ``cleaned`` in the target, so a raw mart there stays as it is.
+    """
+    study, folder = Study(spark, source), f"{target_folder(spark, target)}/cleaned"
+    industries, categories, regions = study.code_lists
+
+    def cleaned(name: str, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return quarantine.store_parted(study[name], judge(study[name]), name, folder)
+
+    with scratch_folder(spark, "cleaning") as staging:
+        payroll, price_obs, raw = side_by_side(
+            spark,
+            lambda: cleaned("payroll", quarantine.judged_payroll),
+            lambda: cleaned("price_obs", quarantine.judged_prices),
+            lambda: wage_price.stage_panels(study.wages, study.prices, f"{staging}/raw"),
+        )
+        wages = panels.industry_wages(payroll, industries)
+        prices = panels.national_prices(panels.regional_prices(price_obs, categories, regions))
+        clean = wage_price.stage_panels(wages, prices, f"{staging}/clean")
+        verdicts = findings.rechecked(findings.findings(*raw), findings.findings(*clean))
+        side_by_side(
+            spark,
+            lambda: wage_price.store_staged(*clean, folder),
+            lambda: replace_table(verdicts, f"{folder}/findings"),
+        )
+    return read_table(spark, f"{folder}/findings", verdicts.schema)
+
+
 def wage_revision_impact(spark: SparkSession, source: str) -> DataFrame:
     """How the revisions move each industry's wage, and which trends they overturn."""
     study = Study(spark, source)

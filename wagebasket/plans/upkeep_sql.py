@@ -1,6 +1,7 @@
 """The results of :mod:`wagebasket.plans.upkeep` in DuckDB SQL."""
 
 from wagebasket.functions.decimals_sql import mean, pct, quotient
+from wagebasket.plans.details_sql import PRICE_OUTLIERS
 from wagebasket.plans.marts_sql import (
     IS_SOVEREIGN,
     NATIONAL_PRICES,
@@ -8,7 +9,16 @@ from wagebasket.plans.marts_sql import (
     mart_of,
     wage_panel,
 )
-from wagebasket.plans.questions_sql import PRICE_SERIES, TREND_LABEL, WAGE_SERIES, pairs
+from wagebasket.plans.questions_sql import (
+    INDUSTRY_PRICE_WAGE_GAP,
+    LOWEST_PRICE_GROWTH,
+    PRICE_SERIES,
+    PRICE_WAGE_GAP,
+    TREND_LABEL,
+    WAGE_DECLINES,
+    WAGE_SERIES,
+    pairs,
+)
 
 
 def _repeat_of(key: str) -> str:
@@ -253,3 +263,55 @@ WITH codes AS (
 SELECT code, name, harmonised_name, coalesce(names, 0) AS spellings, observations
 FROM codes LEFT JOIN foods USING (food)
 """
+
+EXPORT_PRICE_FILES = r"""
+SELECT if(
+           category_code NOT BETWEEN 0 AND 999999999999999999
+           OR outlet_id NOT BETWEEN 0 AND 999999999999999999
+           OR year(date_from) NOT BETWEEN 1 AND 9999
+           OR regexp_matches(region_code, '^$|^ | $|[;\r\n]'), 'rejected', 'exported'
+       ) AS status,
+       if(status = 'exported', concat(
+           value, ';', category_code, ';', region_code, ';', date_from, ';', outlet_id
+       ), NULL) AS raw_line,
+       value, category_code, region_code, date_from, outlet_id
+FROM (SELECT DISTINCT * FROM price_obs)
+"""
+
+TIDY_PRICE_EXPORT = rf"""
+SELECT year(date_from)::INT AS year, count(*) AS lines, sum(value) AS value_total
+FROM ({LOAD_PRICE_EXPORT})
+WHERE status = 'loaded' AND regexp_matches(region_code, '[\r\n]') IS NOT TRUE GROUP BY ALL
+"""
+
+_FINDINGS = f"""
+SELECT 'wage_declines' AS analysis, branch, NULL AS foodstuff, cur_year AS year,
+       salary_decrease_pct AS measure
+FROM ({WAGE_DECLINES})
+UNION ALL
+SELECT 'lowest_price_growth', NULL, foodstuff, end_year, price_decrease_pct
+FROM ({LOWEST_PRICE_GROWTH})
+UNION ALL
+SELECT 'price_wage_gap', NULL, foodstuff, year, raise_diff FROM ({PRICE_WAGE_GAP})
+UNION ALL
+SELECT 'industry_price_wage_gap', branch, foodstuff, payroll_year, diff
+FROM ({INDUSTRY_PRICE_WAGE_GAP})
+"""
+
+CLEAN_AND_RECHECK_FINDINGS = f"""
+WITH clean_payroll AS MATERIALIZED (
+    SELECT DISTINCT * FROM payroll WHERE value > 0 AND payroll_year IS NOT NULL
+), clean_prices AS MATERIALIZED (
+    SELECT DISTINCT * FROM price_obs ANTI JOIN ({PRICE_OUTLIERS}) USING (obs_id)
+    WHERE value > 0 AND date_from IS NOT NULL
+), raw AS (
+    SELECT struct_pack(analysis, branch, foodstuff, year) AS finding, measure FROM ({_FINDINGS})
+), clean AS (
+    WITH payroll AS (FROM clean_payroll), price_obs AS (FROM clean_prices)
+    SELECT struct_pack(analysis, branch, foodstuff, year) AS finding, measure FROM ({_FINDINGS})
+)
+SELECT unnest(finding), raw.measure AS raw_measure, clean.measure AS clean_measure,
+       CASE WHEN raw.finding IS NULL THEN 'emerged'
+            WHEN clean.finding IS NULL THEN 'vanished' ELSE 'confirmed' END AS verdict
+FROM raw FULL JOIN clean USING (finding)
+"""

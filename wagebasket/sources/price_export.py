@@ -27,6 +27,7 @@ def parse_lines(export: DataFrame) -> DataFrame:
     """Each line with its ``status`` and, where that is ``loaded``, its five typed fields.
 
     Fields lose surrounding spaces, and an empty one is a valid null. No line can fail the job.
+    Columns beside ``raw_line`` are kept.
     """
     parts = F.col("parts")
     text = export.withColumn("parts", F.split("raw_line", ";")).withColumns(
@@ -52,8 +53,7 @@ def parse_lines(export: DataFrame) -> DataFrame:
     )
     loaded = F.col("status") == "loaded"
     return text.withColumn("status", status).select(
-        "line_id",
-        "file_name",
+        *export.drop("raw_line").columns,
         "status",
         *[F.when(loaded, field).alias(name) for name, field in zip(FIELDS, typed)],
         "raw_line",
