@@ -1,11 +1,13 @@
 """Made-up documents for the tests of the text operators."""
 
 from collections.abc import Iterable
+from contextlib import contextmanager
 from random import Random
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
@@ -62,3 +64,16 @@ def assert_agrees_with_sql(result: DataFrame, sql: str, **tables: DataFrame) ->
 def assert_runs_no_python(result: DataFrame) -> None:
     plan = result._jdf.queryExecution().optimizedPlan().toString()
     assert not any(word in plan for word in ("Python", "Pandas", "MapInArrow"))
+
+
+@contextmanager
+def staging_no_python():
+    """Fail if the block stores a table whose plan runs Python."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_runs_no_python(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", checked):
+        yield

@@ -1,5 +1,6 @@
 """Finding benchmark passages by winnowing."""
 
+import time
 from random import Random
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tests.llm.support import (
     assert_runs_no_python,
     documents,
     made_up_words,
+    staging_no_python,
 )
 from tests.support import assert_same_rows
 from wagebasket.llm import queries, queries_sql
@@ -41,7 +43,8 @@ def test_hits_are_whole_windows_or_whole_short_items(spark):
     ]
     docs = documents(spark, [case[:2] for case in cases + cases[:2]])
     benchmark = spark.createDataFrame(items, ITEMS)
-    result = find_contamination(docs, benchmark)
+    with staging_no_python():
+        result = find_contamination(docs, benchmark)
     assert_runs_no_python(result)
     found = [(r.doc_id, r.n_words, r.item_ids, list(map(tuple, r.spans))) for r in result.collect()]
     assert sorted(found, key=str) == sorted([(case[0], *case[2:]) for case in cases], key=str)
@@ -70,6 +73,27 @@ def test_random_texts_of_few_words_agree_with_sql(spark, small, tmp_path):
     assert_agrees_with_sql(result, queries_sql.BENCHMARK_CONTAMINATION, **tables)
 
 
+def test_repetitive_texts_take_seconds_and_equal_a_plain_window_search(spark):
+    chance = Random(2)
+    docs = [["0"] * 200_000, chance.choices("01", k=100_000), chance.choices("0123", k=50_000)]
+    items = [["0"] * 500, chance.choices("01", k=500), chance.choices("012", k=5000), [*"3210321"]]
+    windows = [
+        {tuple(item[at : at + 10]) for at in range(max(len(item) - 9, 1))} for item in items
+    ]
+    expected = []
+    for doc_id, words in enumerate(docs):
+        runs = [(at, tuple(words[at : at + size])) for at in range(len(words)) for size in (7, 10)]
+        hits = [(n, at, len(run)) for at, run in runs for n, own in enumerate(windows) if run in own]
+        hit_words = {at + step for _, at, size in hits for step in range(size)}
+        expected.append((doc_id, len(hit_words), sorted({item for item, *_ in hits})))
+
+    benchmark = spark.createDataFrame(enumerate(map(" ".join, items)), ITEMS)
+    start = time.monotonic()
+    result = find_contamination(documents(spark, enumerate(map(" ".join, docs))), benchmark)
+    assert_same_rows(result.select("doc_id", "n_hit", "item_ids"), expected)
+    assert time.monotonic() - start < 90
+
+
 def test_empty_tables(spark):
     nothing, benchmark = (spark.createDataFrame(rows, ITEMS) for rows in ([], [(1, TWELVE)]))
     clean = find_contamination(documents(spark, [(1, TWELVE)]), nothing)

@@ -1,14 +1,13 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
 from random import Random
-from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import assert_runs_no_python, documents
+from tests.llm.support import assert_runs_no_python, documents, staging_no_python
 from tests.support import assert_same_rows, rows_of, shown
-from wagebasket.llm import joins, queries, source_mixing
+from wagebasket.llm import joins, queries
 from wagebasket.llm.source_mixing import SourceMix, cyclic_weights
 from wagebasket.operators import broadcasts
 
@@ -122,10 +121,9 @@ def test_weights_go_round_in_code_point_order(spark):
 
 
 def test_the_stored_documents_are_mixed_without_python(spark, medium):
-    with patch.object(source_mixing, "stage", wraps=source_mixing.stage) as staging:
+    with staging_no_python():
         result = queries.mixed_sources(spark, medium)
-    for plan in [result, *(call.args[0] for call in staging.call_args_list)]:
-        assert_runs_no_python(plan)
+    assert_runs_no_python(result)
     sizes = Counter()
     for row in queries.read_table(spark, medium, "documents").collect():
         sizes[row.source] += len((row.text or "").encode().split())

@@ -2,8 +2,10 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) hashes every run of ``k`` words and keeps the least
 hash of every ``w`` consecutive ones. Two texts that share ``w + k - 1`` words therefore keep the
-same fingerprint at the same place within them. Each shared fingerprint is extended word by word in
-both directions, so the result is exact whatever the hashes do.
+same fingerprint at the same place within them. Each shared fingerprint is extended to the windows
+around it, and those are matched word for word with the windows that the items extend it to. So the
+result is exact whatever the hashes do, and no occurrences are paired: a repetitive text costs no
+more than any other.
 
 The corpus is read once and is not shuffled: a bitmap of fixed size discards nearly all fingerprints
 where they are made, and only the rest travel, each with the few words around it.
@@ -27,7 +29,7 @@ from wagebasket.llm.expressions import (
     text_or_empty,
 )
 from wagebasket.llm.joins import lookup, sized, unused_name
-from wagebasket.storage.scratch import stage
+from wagebasket.storage.scratch import scratch_folder, stage
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
@@ -50,34 +52,23 @@ def find_contamination(
     and A to Z compare in lower case. ``spans`` are the merged runs of hit words, numbered from 0
     and without their end; ``item_ids`` are sorted.
 
-    Null texts have no words, and items without words match nothing. An item without an id hits
-    words but is not listed; items that share an id are listed once. Rows equal in ``doc_id`` and
-    text are one document, and a null id is an id like any other. Other columns are ignored. An
-    empty benchmark leaves every document clean.
+    Null texts have no words, very long ones are searched whole, and items without words match
+    nothing. An item without an id hits words but is not listed; items that share an id are listed
+    once. Rows equal in ``doc_id`` and text are one document, and a null id is an id like any other.
+    Other columns are ignored. An empty benchmark leaves every document clean.
     """
     items = _with_words(benchmark, "item_id").where(F.size("words") > 0)
     items = items.withColumn("needed", F.least(F.size("words"), F.lit(window_words)))
     items = items.withColumn("guarantee", _guarantee(F.col("needed"), window_words))
     guarantees = items.agg(F.collect_set("guarantee")).first()[0] or [window_words]
-    marks = stage(_item_fingerprints(items, guarantees, gram_words))
-    seeds = stage(_seeds(docs, marks, guarantees, gram_words, window_words))
-
-    back = _common_prefix(F.col("before"), F.col("item_before"))
-    forth = _common_prefix(F.col("after"), F.col("item_after"))
-    run = span(F.col("at") - back, F.col("at") + forth)
-    is_hit = F.col("run.end") - F.col("run.start") >= F.col("needed")
-    return (
-        lookup(seeds, marks, "hash", F.col("doc_id"), "left")
-        .withColumn("run", F.when(F.col("needed").isNotNull(), run))
-        .groupBy("doc_id", "text_hash", "n_words")
-        .agg(
-            F.sort_array(F.collect_set(F.when(is_hit, F.col("item_id")))).alias("item_ids"),
-            F.collect_set(F.when(is_hit, F.col("run"))).alias("spans"),
-        )
-        .withColumn("spans", merge_spans(F.col("spans")))
-        .withColumn("n_hit", covered_length(F.col("spans")))
-        .select("doc_id", "n_words", "n_hit", "item_ids", "spans", "text_hash")
-    )
+    with scratch_folder(docs.sparkSession, "winnowing") as folder:
+        marks = stage(_item_fingerprints(items, guarantees, gram_words), f"{folder}/marks")
+        known = stage(marks.select("hash", "needed", "gram").distinct(), f"{folder}/known")
+        wanted = _extended(marks).where(F.col("window").isNotNull()).groupBy("window")
+        wanted = stage(wanted.agg(F.collect_set("item_id").alias("item_ids")), f"{folder}/wanted")
+        seeds = stage(_seeds(docs, known, guarantees, gram_words, window_words), f"{folder}/seeds")
+        hits = lookup(seeds, known, "hash", F.struct("doc_id", "at"), "left")
+        return stage(_confirmed(_extended(hits), wanted))
 
 
 def keep_uncontaminated(
@@ -122,13 +113,43 @@ def _unpacked(fingerprints: DataFrame) -> DataFrame:
     )
 
 
-def _surroundings(reach: Column, prefix: str = "") -> list[Column]:
-    """The words before position ``at``, nearest first, and those from it on."""
-    back = F.least(F.col("at"), reach - 1)
-    return [
-        F.reverse(F.slice("words", F.col("at") - back + 1, back)).alias(f"{prefix}before"),
-        F.slice("words", F.col("at") + 1, reach).alias(f"{prefix}after"),
-    ]
+def _surroundings(reach: Column) -> list[Column]:
+    """The words within ``reach`` of position ``at``, and the position of the ``first`` of them."""
+    first = F.greatest(F.col("at") - reach + 1, F.lit(0))
+    near = F.slice("words", first + 1, F.col("at") + reach - first)
+    return [first.alias("first"), near.alias("near")]
+
+
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """A row for each ``window`` of the ``needed`` words that holds the fingerprint's whole gram.
+
+    A window is spelled out after that hash, and has a ``start``. A row without any stays, with nulls.
+    """
+    at, needed, first = F.col("at"), F.col("needed"), F.col("first")
+    earliest = F.greatest(at + F.col("gram") - needed, first)
+    latest = F.least(at, first + F.size("near") - needed)
+    starts = F.when(needed.isNotNull() & (earliest <= latest), F.sequence(earliest, latest))
+    words = F.array_join(F.slice("near", F.col("start") - first + 1, needed), " ")
+    window = F.concat(F.col("hash").cast("string"), F.lit(" "), words)
+    return fingerprints.withColumn("start", F.explode_outer(starts)).withColumn("window", window)
+
+
+def _confirmed(windows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Look up each distinct window of a document once, and map the found ones back to their places."""
+    document, is_found = ("doc_id", "text_hash", "n_words"), F.col("item_ids").isNotNull()
+    places = F.collect_set(span(F.col("start"), F.col("start") + F.col("needed"))).alias("spans")
+    distinct = windows.groupBy(*document, "window").agg(places)
+    return (
+        lookup(distinct, wanted, "window", F.struct(*document), "left")
+        .groupBy(*document)
+        .agg(
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+            F.flatten(F.collect_list(F.when(is_found, F.col("spans")))).alias("spans"),
+        )
+        .withColumn("spans", merge_spans(F.col("spans")))
+        .withColumn("n_hit", covered_length(F.col("spans")))
+        .select("doc_id", "n_words", "n_hit", "item_ids", "spans", "text_hash")
+    )
 
 
 def _item_fingerprints(items: DataFrame, guarantees: Collection[int], gram_words: int) -> DataFrame:
@@ -137,8 +158,9 @@ def _item_fingerprints(items: DataFrame, guarantees: Collection[int], gram_words
         for each in guarantees
     )
     winnowed = items.withColumn("fingerprints", F.coalesce(*own))
+    gram = F.least("guarantee", F.lit(gram_words)).alias("gram")
     return _unpacked(winnowed.withColumn("fingerprint", F.explode_outer("fingerprints"))).select(
-        "hash", "item_id", "needed", *_surroundings(F.col("needed"), "item_")
+        "hash", "item_id", "needed", gram, "at", *_surroundings(F.col("needed"))
     )
 
 
@@ -163,8 +185,3 @@ def _seeds(
         .withColumn("n_words", F.size("words").cast("long"))
         .select("doc_id", "text_hash", "n_words", "hash", "at", *_surroundings(F.lit(reach)))
     )
-
-
-def _common_prefix(ours: Column, theirs: Column) -> Column:
-    agree = F.zip_with(ours, theirs, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
