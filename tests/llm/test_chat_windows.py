@@ -1,5 +1,6 @@
 """Formatting conversations as windows. All turns here are made up for the tests."""
 
+import hashlib
 from itertools import groupby
 from random import Random
 
@@ -11,7 +12,7 @@ from tests.support import settings
 from wagebasket.llm import chat_windows
 from wagebasket.llm.chat_template import CONTROL_STRINGS, ESCAPE, escape, parse_turns, unescape
 from wagebasket.llm.chat_windows import MARKER_TOKENS, format_windows
-from wagebasket.llm.queries import conversation_digests
+from wagebasket.llm.queries import conversation_digests, read_table
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 SEVEN_BLOCKS = {
@@ -88,12 +89,44 @@ def test_random_conversations_keep_every_promise(spark, any_layout):
             if left_out := turns[len(system) : done - len(recent)][-1:]:
                 reach = min(history, (budget - tokens(system)) // 2)
                 assert tokens(left_out + recent) > reach or tokens(left_out + held) > budget
+            pair = turns[max(done - 1, len(system)) : done + 1]
+            if [role == "assistant" for role, _ in pair] == [False, True]:
+                assert tokens(system + pair) > budget
             assert len(new) == len(turns) or tokens(turns) > budget
             done += len(new)
         assert done == len(turns)
     assert not conversations
 
 
+@pytest.mark.parametrize(
+    "turns, expected",
+    [
+        ("system:20 user:700 assistant:700 user:700 assistant:100", [0, 3]),
+        ("user:9 assistant:900 user:9 tool:500 assistant:500 assistant:500", [0, 2]),
+        ("user:1500 tool:500 assistant:500 user:9 assistant:2040", [0, 1, 4]),
+    ],
+)
+def test_windows_end_between_exchanges(spark, turns, expected):
+    sized = (turn.split(":") for turn in turns.split())
+    rows = [(1, nth, role, "x" * int(size)) for nth, (role, size) in enumerate(sized)]
+    assert [window.first_turn for window in _windows(spark, rows)] == expected
+
+
+def test_the_stored_conversations_are_split_and_read_back_as_they_were(spark, medium):
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    table, expected = read_table(spark, medium, "conversations"), []
+    for conv_id, rows in groupby(sorted(table.collect()), lambda row: row.conv_id):
+        turns = [(row.role, row.text or "") for row in rows]
+        spelled = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        expected.append((conv_id, len(turns), digest(spelled), len(loss), digest(loss)))
+    digests = sorted(conversation_digests(table).collect())
+    assert [row[:5] for row in digests] == expected
+    assert sum(row.n_windows > 1 for row in digests) > len(digests) / 4
+
+
 def test_texts_are_shuffled_once_and_the_layout_does_not_change_the_digests(spark, monkeypatch):
     roles = ["system", *["user", "assistant"] * 20]
     rows = [(c, n, role, f"turn {n} " * 99) for c in (1, None) for n, role in enumerate(roles)]

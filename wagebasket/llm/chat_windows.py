@@ -1,9 +1,12 @@
 """Cutting conversations into training windows of a token budget, in DataFrame operations alone.
 
-Prefix sums of the turns' tokens lay a conversation out on a line, and a regular grid on that line
-decides which turns go together. A conversation of a checked size is shuffled once, to the task that
-does all its steps. A longer one is never gathered: its sums are taken within sorted blocks of
-about equal size and then over the blocks. Both ways give the same windows.
+Prefix sums of the turns' tokens lay a conversation out on a line. Along it, a window is filled until
+the budget is spent, and then cut back to the end of its last whole exchange. So that no task has to
+walk all of a long conversation, filling starts afresh in each cell of a coarse grid.
+
+A conversation of a checked size is shuffled once, to the task that does all its steps. A longer one
+is never gathered: its sums are taken within sorted blocks of about equal size and then over the
+blocks. Both ways give the same windows.
 """
 
 from collections.abc import Callable
@@ -20,6 +23,7 @@ from wagebasket.storage.scratch import stage
 BUDGET_TOKENS = 2048
 HISTORY_TOKENS = 512
 MARKER_TOKENS = 2
+BUDGETS_PER_CELL = 16
 
 # A conversation goes to one task up to this size, counting an overhead for each of its turns.
 MAX_GATHERED_BYTES = 4 * 2**20
@@ -36,7 +40,8 @@ def format_windows(
 
     Every turn is new in exactly one window. Before its new turns, a window repeats the system turn
     that opens its conversation, and as many of the latest turns as fit into ``history`` tokens and
-    into the ``budget``. A conversation that fits the budget is one window. The columns are:
+    into the ``budget``. A conversation that fits the budget is one window. An answer shares its
+    window with the prompt before it whenever both fit. The columns are:
 
     * ``conv_id``, and ``first_turn``, the position of the first new turn, which orders the windows;
     * ``text``, in the form of :mod:`wagebasket.llm.chat_template`, and its ``n_tokens``;
@@ -156,23 +161,24 @@ def _laid_out_in_blocks(turns: DataFrame) -> DataFrame:
 
 
 def _cells(turns: DataFrame, budget: int, history: int) -> DataFrame:
-    """For each cell of the grid, the turns that start in it and those just ``earlier``.
+    """For each cell of the grid, its ``own`` turns and the ``earlier`` ones that it may repeat.
 
-    The first cell is as wide as the ``room`` beside the system turn. Later ones leave out of that
-    the ``reach`` of the history.
+    An answer lies where it starts and any other turn where it ends, so the grid never parts a prompt
+    from its answer. ``room`` is the budget beside the system turn, and ``reach`` that for history.
     """
     system_tokens = F.coalesce(F.col("system.tokens"), F.lit(0))
     room = F.when(system_tokens < budget, budget - system_tokens).otherwise(budget)
 
     def cell(position: str) -> Column:
-        return F.expr(f"greatest(({position} - reach) DIV (room - reach), 0)")
+        return F.expr(f"greatest(({position}) DIV (room * {BUDGETS_PER_CELL} + 1), 0)")
 
     turn = F.struct("nth", "start", "tokens", "role", "text")
+    last_cell = F.greatest("home", cell("start + room"))
     return (
         turns.withColumns({"start": F.col("before") - system_tokens, "room": room})
         .withColumn("reach", F.least(F.lit(history), F.expr("room DIV 2")))
-        .withColumn("home", cell("start"))
-        .withColumn("cell", F.explode(F.sequence("home", cell("start + reach"))))
+        .withColumn("home", cell("if(role = 'assistant', start, start + tokens)"))
+        .withColumn("cell", F.explode(F.sequence("home", last_cell)))
         .where((F.col("cell") == F.col("home")) | (F.col("tokens") <= F.col("reach")))
         .groupBy("conv_id", "cell", "room", "reach")
         .agg(
@@ -184,17 +190,44 @@ def _cells(turns: DataFrame, budget: int, history: int) -> DataFrame:
     )
 
 
+def _cuts(turns: Column, room: Column) -> Column:
+    """The positions at which a cell's ``turns`` go on in a new window.
+
+    When a turn doesn't fit, the new window starts with its whole exchange, or failing that with its
+    prompt, or failing that with the turn itself. An exchange ends with its last answer.
+    """
+
+    def state(*values: Column) -> Column:
+        names = ("cuts", "opening", "previous", "answered")
+        return F.struct(*(value.alias(name) for value, name in zip(values, names)))
+
+    def add(so_far: Column, turn: Column) -> Column:
+        start, is_answer = turn["start"], turn["role"] == "assistant"
+        opening = F.when(so_far["answered"] & ~is_answer, start).otherwise(so_far["opening"])
+        prompt = F.when(is_answer & ~so_far["answered"], so_far["previous"])
+        earliest, current = start + turn["tokens"] - room, F.element_at(so_far["cuts"], -1)
+        cut = F.when(opening >= earliest, opening).when(prompt >= earliest, prompt).otherwise(start)
+        cuts = F.when((current < earliest) & (current < cut), F.array_append(so_far["cuts"], cut))
+        return state(cuts.otherwise(so_far["cuts"]), opening, start, is_answer)
+
+    first = F.greatest(turns[0]["start"], F.lit(0))
+    return F.aggregate(turns, state(F.array(first), first, first, F.lit(True)), add)["cuts"]
+
+
 def _windows(cells: DataFrame) -> DataFrame:
-    """A window for each cell, and another for its last turn if that reaches too far out of it."""
+    """A window for each of a cell's :func:`_cuts`. The first also has any system turn."""
 
     def end_of(turns: Column) -> Column:
         return F.element_at(turns, -1)["start"] + F.element_at(turns, -1)["tokens"]
 
-    own, new = F.col("own"), F.col("new")
-    has_other_turns = F.try_element_at(own, F.lit(-2))["start"] >= 0
-    overflows = has_other_turns & (end_of(own) - F.greatest(own[0].start, F.lit(0)) > F.col("room"))
-    parts = F.array(F.slice(own, 1, F.size(own) - 1), F.slice(own, -1, 1))
+    def between(cuts: Column) -> Column:
+        def part(cut: Column, nth: Column) -> Column:
+            last = F.coalesce(F.get(cuts, nth + 1) - 1, F.lit(2**63 - 1))
+            return F.filter(own, lambda turn: F.greatest(turn["start"], F.lit(0)).between(cut, last))
+
+        return F.transform(cuts, part)
 
+    own, new = F.col("own"), F.col("new")
     first_turn = new[0]["nth"]
     horizon = F.greatest(new[0]["start"] - F.col("reach"), end_of(new) - F.col("room"), F.lit(0))
     offered = F.concat("earlier", own)
@@ -203,7 +236,7 @@ def _windows(cells: DataFrame) -> DataFrame:
     is_retained = F.col("system").isNotNull() & (first_turn > 0)
     old = F.when(is_retained, F.array_prepend(recent, system)).otherwise(recent)
     return (
-        cells.withColumn("new", F.explode(F.when(overflows, parts).otherwise(F.array(own))))
+        cells.withColumn("new", F.explode(let(_cuts(own, F.col("room")), between)))
         .withColumn("old", once(old))
         .select(
             "conv_id",

@@ -25,6 +25,7 @@ from wagebasket.llm.warc import read_archives, write_archives
 from wagebasket.storage.scratch import scratch_folder
 
 BASE_KINDS = ("email", "ip", "card", "phone")
+CONTEXT_TOKENS = 512
 FOLDS, HELD_OUT_FOLD = 4, 2
 MIN_QUALITY_SCORE = 0.7
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -62,12 +63,13 @@ def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def conversation_digests(conversations: DataFrame) -> DataFrame:
+def conversation_digests(conversations: DataFrame, budget: int = CONTEXT_TOKENS) -> DataFrame:
     """Format ``conversations``, and digest what the texts and masks of each one's windows hold.
 
     A digest runs over a whole conversation, so unlike the windows, that must fit into one row.
     """
-    return reduce(DataFrame.union, map(_read_back, window_parts(conversations)))
+    parts = window_parts(conversations, budget, history=budget // 4)
+    return reduce(DataFrame.union, map(_read_back, parts))
 
 
 def _read_back(windows: DataFrame) -> DataFrame:
