@@ -3,6 +3,7 @@
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -21,6 +22,8 @@ from wagebasket.storage.scratch import stage
 def _components(edges) -> dict:
     groups = {}
     for edge in edges:
+        if edge[0] in groups.get(edge[1], ()):
+            continue
         merged = set().union(*(groups.get(node, {node}) for node in edge[:2]))
         groups |= dict.fromkeys(merged, merged)
     return {node: min(group) for node, group in groups.items() if node != min(group)}
@@ -73,6 +76,42 @@ def test_a_large_group_of_near_copies_is_connected_by_few_pairs(spark, tmp_path)
     assert len({node for pair in pairs for node in pair}) == 3000 and len(pairs) < 3010
 
 
+def test_pages_of_one_template_are_derived_and_equal_all_pairs(spark, tmp_path):
+    """200 shingles with ten slots of four fillings, each of which makes five of the shingles."""
+    fillings = np.unique(np.random.default_rng(0).integers(4, size=(1500, 10)), axis=0)
+    fillings[-40:] = 4 + np.random.default_rng(1).integers(2, size=(40, 10))
+    fillings = np.unique(fillings, axis=0)
+    varying = [1000 * (1 + page.repeat(5)) + np.arange(50) for page in fillings]
+    join = _join(spark, [{*range(150), *page.tolist()} for page in varying], 80, tmp_path)
+    differing = (fillings[:, None] != fillings).sum(axis=2)
+    expected = np.argwhere(np.triu(100 * (200 - 5 * differing) >= 80 * (200 + 5 * differing), 1))
+
+    work, spanning = join.work(), rows_of(join.spanning_pairs())
+    assert work["derived"] > 0.99 * len(fillings) and work["intersections"] < 1.1 * len(fillings)
+    assert len(spanning) < 4 * len(fillings) < len(expected)
+    assert _components(spanning) == _components(expected.tolist())
+
+
+def test_the_stored_documents_equal_comparing_all_their_shingle_sets(spark, medium):
+    sets = {}
+    for row in queries.read_table(spark, medium, "documents").collect():
+        words = row.text.encode().lower().split()
+        sets[row.doc_id] = {b" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
+    links = [
+        (i, j)
+        for (i, a), (j, b) in combinations(sets.items(), 2)
+        if 4 * max(len(a), len(b)) <= 5 * min(len(a), len(b)) and 9 * len(a & b) >= 4 * (len(a) + len(b))
+    ]
+    least = _components(links)
+    assert least
+    expected = [(doc_id, len(own), least.get(doc_id, doc_id)) for doc_id, own in sets.items()]
+    assert_same_rows(queries.near_duplicate_groups(spark, medium).drop("set_id"), expected)
+
+
+def test_no_rows_give_no_rows(spark):
+    assert similar_pairs(documents(spark, [])).collect() == []
+
+
 def test_components_of_a_long_chain_a_star_and_random_edges(spark, tmp_path):
     chance = Random(0)
     chain = chance.sample(range(-100, 100), 200)

@@ -13,6 +13,7 @@ from wagebasket.llm.components import connected_components
 from wagebasket.llm.joins import lookup, sized, unused_name
 from wagebasket.llm.set_join import SetJoin
 from wagebasket.llm.shingles import private_counts, shingle_sets
+from wagebasket.operators.skew import row_hash
 from wagebasket.storage.scratch import scratch_folder, stage
 
 SHINGLE_WORDS = 5
@@ -32,9 +33,9 @@ def similarity_components(
     that links lead to, and ``set_id`` the least id with exactly the same set.
 
     A text with fewer words than a shingle is one shingle. A null or wordless text has none and
-    links with nothing. The ``n_rows`` rows that share an id are one document, with the largest of
-    their sets. Rows without an id can't be linked and are left out. Other columns are ignored, and
-    no rows give no rows.
+    links with nothing, and a very long one takes part with all its shingles. The ``n_rows`` rows
+    that share an id are one document, with the largest of their sets. Rows without an id can't be
+    linked and are left out. Other columns are ignored, and no rows give no rows.
     """
     with scratch_folder(docs.sparkSession, "jaccard") as folder:
         documents, join = _prepared(docs, percent, shingle_words, folder)
@@ -71,14 +72,16 @@ def keep_one_of_each_group(
 ) -> DataFrame:
     """The row with the least id in each of :func:`similarity_components`, with all its columns.
 
-    Of rows that share that id, the one with the longest text stays. Rows without an id all stay.
+    Of rows that share that id, the one with the longest text stays; ties go by the text and then by
+    a hash of the row. Rows without an id all stay.
     """
     groups = similarity_components(docs, percent, shingle_words)
     leads, repeats = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
     others = sized(groups.where(~leads | repeats).select("doc_id"))
     repeated = sized(groups.where(leads & repeats).select("doc_id"))
     nth = unused_name("nth", docs)
-    longest_first = Window.partitionBy("doc_id").orderBy(F.length("text").desc(), "text")
+    order = F.length("text").desc(), "text", row_hash(docs)
+    longest_first = Window.partitionBy("doc_id").orderBy(*order)
     chosen = (
         docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_semi")
         .withColumn(nth, F.row_number().over(longest_first))

@@ -6,30 +6,34 @@ It follows Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact S
 * Index level. With tokens in one global order, rare ones first, similar sets share a token of their
   prefixes. An inverted list is cut into blocks of one set size, sorted by the token's position. A
   probe skips a block whose first position is too late, and the rest of one from the first that is.
-* Answer level. Sets that are similar to a common pivot form a family, and are kept as what they add
+* Answer level. Sets that are close to a common pivot form a family, and are kept as what they add
   to it and remove from it. The index pairs families, only pivots are intersected, and the overlaps
   of the members follow from their pivots' and from those differences.
 
-A group of near copies is thus a few families, not a list of all its pairs.
+A group of near copies, or of pages from one template, is thus a few families, not a list of all its
+pairs.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagebasket.llm.components import connected_components
 from wagebasket.llm.expressions import let, once
-from wagebasket.llm.joins import hot_keys, lookup
+from wagebasket.llm.family_blocks import similar_members
+from wagebasket.llm.joins import hot_keys, lookup, sized
 from wagebasket.storage.scratch import stage
 
 # Tokens of fewer sets have short lists anyway, and are ordered by their value alone.
 FREQUENT_FROM = 16
 INDEX_BLOCK_ENTRIES = 256
 
+# A set that isn't similar to its pivot still follows it, *loosely*, if they are this close and the
+# index would pair it with many sets. One intersection costs about as much as so many derivations.
+LOOSE_PERCENT = 50
+DERIVATIONS_PER_INTERSECTION = 256
+
 # A family is compared in blocks of about so many members, or fewer if their differences are long.
 FAMILY_BLOCK_MEMBERS = 256
 FAMILY_BLOCK_TOKENS = 2**16
@@ -50,21 +54,40 @@ class SetJoin:
 
     def pairs(self) -> DataFrame:
         """Every similar pair once, as ``left`` < ``right`` with its ``overlap`` and ``union``."""
-        within = self._pivots.selectExpr("id AS left", "id AS right", "size(tokens) AS overlap")
-        return self._derived(self._answers.drop("similar").unionByName(within), first_only=False)
+        unlabelled = self._members.withColumn("label", F.lit(None).cast("long"))
+        return self._derived(self._answers.drop("similar").union(self._within()), unlabelled, False)
 
     def spanning_pairs(self) -> DataFrame:
         """Similar pairs ``left``, ``right`` that connect all that :meth:`pairs` connects.
 
-        A member is similar to its pivot, so two families need one pair between them at most.
+        Sets that are known to be connected share a *label*, and aren't compared. A member that is
+        similar to its pivot has that as its label. Families with loose members are first connected
+        as far as comparing each block with itself gets them, which is mostly all the way.
         """
-        to_pivots = self._members.where(F.col("id") != F.col("family"))
-        derived = self._derived(self._answers.where(~F.col("similar")), first_only=True)
-        return (
-            to_pivots.selectExpr("family AS left", "id AS right")
+        members, family = self._members, F.col("family")
+        known = (
+            members.where((F.col("id") != family) & ~F.col("is_loose"))
+            .selectExpr("family AS left", "id AS right")
             .union(self._answers.where("similar").select("left", "right"))
-            .union(derived.select("left", "right"))
         )
+        loose = self._stored(members.where("is_loose").select("family").distinct())
+        if loose.isEmpty():
+            labelled = members.withColumn("label", family)
+            open_pairs = self._answers.where(~F.col("similar")).drop("similar")
+        else:
+            known = self._stored(known.union(self._links_within_blocks(loose)))
+            labelled = self._labelled(connected_components(known, next(self._paths)))
+            within = self._within().join(loose.toDF("left"), "left", "left_semi")
+            open_pairs = self._answers.drop("similar").union(within)
+        return known.union(self._derived(open_pairs, labelled, True).select("left", "right"))
+
+    def work(self) -> dict[str, int]:
+        """How many ``sets`` took part, how many were ``derived``, and the full ``intersections``."""
+        sets, pivots = self._members.count(), self._pivots.count()
+        return {"sets": sets, "derived": sets - pivots, "intersections": sets + self._answers.count()}
+
+    def _within(self) -> DataFrame:
+        return self._pivots.selectExpr("id AS left", "id AS right", "size(tokens) AS overlap")
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         return stage(rows, next(self._paths))
@@ -81,6 +104,7 @@ class SetJoin:
 
         The key is the first token in the band of the middle one. It is a min-hash that ignores both
         a near copy's own edits and any boilerplate. ``oddity`` counts the rarer tokens before it.
+        ``longest_list`` is about the longest index list that the set would join, if that is long.
         """
         postings = sets.select("id", F.explode("tokens").alias("token"))
         band = F.floor(F.log(4.0, "sets")).cast("int").alias("band")
@@ -107,6 +131,7 @@ class SetJoin:
         middle_band = F.get("frequent.band", (F.size("tokens") / 2).cast("int") - n_rare)
         key_at = F.coalesce(n_rare + F.array_position("frequent.band", middle_band) - 1, F.lit(0))
         prefix_length = F.size("tokens") - _ceil_div(self._percent * size, 100) + 1
+        last_indexed = (F.size("tokens") - self._needed(size, size) - n_rare).cast("int")
         return (
             sets.join(banded, "id", "left")
             .withColumn("size", F.size("tokens").cast("long"))
@@ -118,24 +143,28 @@ class SetJoin:
                 prefix_length.cast("int").alias("prefix_length"),
                 F.get("tokens", key_at.cast("int")).alias("key"),
                 (F.size(private) + key_at).alias("oddity"),
+                F.pow(4, F.get("frequent.band", last_indexed)).alias("longest_list"),
             )
         )
 
     def _families(self, ordered: DataFrame) -> DataFrame:
         """Each set with its ``prefix``, its ``family`` and its differences from that pivot.
 
-        The least odd set of a key is its pivot. A set that isn't similar to it is its own.
+        The least odd set of a key is its pivot. A set that doesn't follow it is its own.
         """
         leaders = (
             ordered.groupBy("key")
             .agg(F.min(F.struct("oddity", "id"))["id"].alias("id"), F.count("*").alias("sets"))
             .where(F.col("sets") > 1)
         )
-        pivots = ordered.join(leaders, "id", "left_semi").selectExpr(
-            "key", "id AS pivot", "size AS base_size", "tokens AS base"
+        pivots = ordered.join(leaders.drop("key"), "id").selectExpr(
+            "key", "id AS pivot", "size AS base_size", "tokens AS base", "sets"
         )
-        overlap = F.size("tokens") - F.size("added")
-        is_close = overlap >= self._needed(F.col("size"), F.col("base_size"))
+        overlap, sizes = F.size("tokens") - F.size("added"), (F.col("size"), F.col("base_size"))
+        is_similar = overlap >= self._needed(*sizes)
+        is_crowded = F.col("longest_list") * DERIVATIONS_PER_INTERSECTION >= F.col("sets")
+        is_near = overlap >= _ceil_div(LOOSE_PERCENT * sum(sizes), 100 + LOOSE_PERCENT)
+        is_close = is_similar | (is_near & is_crowded)
         follows = F.coalesce((F.col("id") != F.col("pivot")) & is_close, F.lit(False))
         changes = {"added": F.col("added"), "removed": F.array_except("base", "tokens")}
         return (
@@ -144,6 +173,7 @@ class SetJoin:
             .select(
                 *("id", "size", (F.col("size") - F.size("tokens")).alias("n_private")),
                 F.when(follows, F.col("pivot")).otherwise(F.col("id")).alias("family"),
+                (follows & ~is_similar).alias("is_loose"),
                 F.slice("tokens", 1, "prefix_length").alias("prefix"),
                 F.when(~follows, F.col("tokens")).alias("tokens"),
                 *(F.when(follows, c).otherwise(F.array()).alias(n) for n, c in changes.items()),
@@ -198,44 +228,59 @@ class SetJoin:
             .select("left", "right", "overlap", (F.col("overlap") >= needed).alias("similar"))
         )
 
-    def _derived(self, answers: DataFrame, first_only: bool) -> DataFrame:
-        """Similar members of the paired families, or at most one pair for each pair of blocks."""
+    def _links_within_blocks(self, families: DataFrame) -> DataFrame:
+        """Links among members that share a block, for two different ways of dealing the blocks."""
+        members = self._members.join(sized(families), "family", "left_semi")
+        dealt = members.withColumn("label", F.explode(F.lit([0, 1])))
+        sides = (f"{x} AS {side}_{x}" for side in ("left", "right") for x in ("tokens", "members"))
+        pairs = self._blocks(dealt).selectExpr("size(tokens) AS overlap", "true AS is_within", *sides)
+        return similar_members(pairs, self._percent, spanning=True).select("left", "right")
+
+    def _labelled(self, components: DataFrame) -> DataFrame:
+        """Members, with their component as ``label`` if that is the largest of their family."""
+        members = self._members.join(components.toDF("id", "component"), "id", "left")
+        members = self._stored(members.withColumn("component", F.coalesce("component", "id")))
+        sizes = members.groupBy("family", "component").count()
+        largest = sizes.groupBy("family").agg(F.max(F.struct("count", "component")).alias("largest"))
+        label = F.when(F.col("component") == F.col("largest.component"), F.col("component"))
+        return lookup(members, self._stored(largest), "family", F.col("id")).withColumn("label", label)
+
+    def _derived(self, answers: DataFrame, members: DataFrame, spanning: bool) -> DataFrame:
+        """Similar members of the paired families, but for those with the same ``label``.
+
+        Families are paired by their *parts*, one for each label, before those are cut into blocks.
+        """
+        parts = self._stored(_taking_part(members.select("family", "label").distinct(), answers))
+        left, right = (_part(side, f"{side}_label").alias(side) for side in ("left", "right"))
+        pairs = self._stored(
+            _on_both_sides(answers, parts)
+            .where(F.coalesce(F.col("left_label") != F.col("right_label"), F.lit(True)))
+            .select(left, right, "overlap")
+            .where(F.col("left") <= F.col("right"))
+        )
+        families = pairs.select(F.explode(F.array("left.family", "right.family")).alias("family"))
+        blocks = self._blocks(members, families.distinct()).withColumnRenamed("part", "family")
+        paired = _on_both_sides(pairs, blocks).withColumn("is_within", F.expr("left = right"))
+        return similar_members(paired, self._percent, spanning)
+
+    def _blocks(self, members: DataFrame, families: DataFrame | None = None) -> DataFrame:
+        """A stored row for each block of each ``part``, with its ``members`` and pivot's ``tokens``."""
+        members = members.withColumn("part", _part("family", "label"))
         changes = F.sum(F.size("added") + F.size("removed"))
         load = F.greatest(F.count("*") / FAMILY_BLOCK_MEMBERS, changes / FAMILY_BLOCK_TOKENS)
-        sizes = self._members.groupBy("family").agg(F.ceil(load).alias("blocks"))
-        sizes = self._stored(_taking_part(sizes, answers))
-        blocks = self._stored(
-            lookup(self._members, sizes, "family", F.col("id"))
-            .groupBy("family", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
+        sizes = members.groupBy("family", "part").agg(F.ceil(load).alias("blocks"))
+        sizes = sizes if families is None else sizes.join(families, "family", "left_semi")
+        return self._stored(
+            lookup(members, self._stored(sizes.drop("family")), "part", F.col("id"))
+            .groupBy("family", "part", F.pmod(F.xxhash64("id", "label"), "blocks"))
             .agg(F.collect_list(F.struct("id", "size", "added", "removed")).alias("members"))
             .join(self._pivots.select("family", "tokens"), "family")
+            .select("part", "tokens", "members")
         )
-        percent = self._percent
-
-        def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for overlap, is_within, *sides in zip(*batch.columns):
-                    ours, theirs = _Block.of(*sides[:2]), _Block.of(*sides[2:])
-                    shared = _member_overlaps(overlap.as_py(), ours, theirs)
-                    union = ours.sizes[:, None] + theirs.sizes - shared
-                    similar = 100 * shared >= percent * union
-                    if is_within.as_py():
-                        similar &= ours.ids[:, None] < theirs.ids
-                    i, j = (axis[: 1 if first_only else None] for axis in similar.nonzero())
-                    if len(i):
-                        ends = np.sort([ours.ids[i], theirs.ids[j]], axis=0)
-                        columns = [*ends, shared[i, j], union[i, j]]
-                        yield pa.record_batch(columns, ["left", "right", "overlap", "union"])
 
-        return (
-            _on_both_sides(answers, blocks.drop("block"))
-            .selectExpr(
-                "overlap",
-                "left = right AS is_within",
-                *("left_tokens", "left_members", "right_tokens", "right_members"),
-            )
-            .mapInArrow(derive, "left long, right long, overlap long, union long")
-        )
+
+def _part(family: str, label: str) -> Column:
+    return F.struct(F.col(family).alias("family"), F.col(label).alias("label"))
 
 
 def _ceil_div(number: Column, divisor: int) -> Column:
@@ -267,50 +312,3 @@ def _on_both_sides(pairs: DataFrame, families: DataFrame) -> DataFrame:
         names = (side if name == "family" else f"{side}_{name}" for name in families.columns)
         pairs = lookup(pairs, families.toDF(*names), side, F.col(other))
     return pairs
-
-
-@dataclass
-class _Block:
-    """Members of one family. Change ``k`` gives ``tokens[k]`` to ``owners[k]`` or takes it."""
-
-    pivot: np.ndarray
-    ids: np.ndarray
-    sizes: np.ndarray
-    owners: np.ndarray
-    tokens: np.ndarray
-    signs: np.ndarray
-
-    @classmethod
-    def of(cls, pivot: pa.ListScalar, members: pa.ListScalar) -> "_Block":
-        ids, sizes, *changes = members.values.flatten()
-        lengths = [change.value_lengths().to_numpy() for change in changes]
-        return cls(
-            pivot=pivot.values.to_numpy(),
-            ids=ids.to_numpy(),
-            sizes=sizes.to_numpy(),
-            owners=np.concatenate([np.repeat(np.arange(len(ids)), each) for each in lengths]),
-            tokens=np.concatenate([change.flatten().to_numpy() for change in changes]),
-            signs=np.repeat([1, -1], [each.sum() for each in lengths]),
-        )
-
-    def gains(self, other: np.ndarray) -> np.ndarray:
-        """How many more tokens each member shares with the set ``other`` than the pivot does."""
-        return np.bincount(self.owners, self.signs * np.isin(self.tokens, other), len(self.ids))
-
-    def changes_of(self, tokens: np.ndarray) -> np.ndarray:
-        """The signs of the changes as a matrix of members by the sorted ``tokens``."""
-        among = np.isin(self.tokens, tokens)
-        matrix = np.zeros((len(self.ids), len(tokens)), np.float32)
-        matrix[self.owners[among], tokens.searchsorted(self.tokens[among])] = self.signs[among]
-        return matrix
-
-
-def _member_overlaps(pivot_overlap: int, ours: _Block, theirs: _Block) -> np.ndarray:
-    """As indicator vectors, (P + a)(Q + b) = PQ + aQ + Pb + ab for pivots P, Q and changes a, b."""
-    shared = float(pivot_overlap) + ours.gains(theirs.pivot)[:, None] + theirs.gains(ours.pivot)
-    changed_in_both = np.intersect1d(ours.tokens, theirs.tokens)
-    step = 4096
-    for start in range(0, len(changed_in_both), step):
-        tokens = changed_in_both[start : start + step]
-        shared += ours.changes_of(tokens) @ theirs.changes_of(tokens).T
-    return shared.astype(np.int64)
