@@ -54,6 +54,11 @@ def test_the_four_base_kinds_equal_their_plain_patterns(text):
     [
         ("pay GB82 WEST 1234 5698 7654 32 now", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("BE68 5390 0754 7034 THEN DE89370400440532013001", [("iban", "BE68 5390 0754 7034")]),
+        ("to gb82 west 1234 5698 7654 32 from here", [("iban", "gb82 west 1234 5698 7654 32")]),
+        ("card 4111 1111 1111 1111 12/27", [("run_on_card", "4111 1111 1111 1111")]),
+        ("card 4111 1111 1111 1112 12/27", []),
+        ("rows 4111 1111 1111 1111 12/27", []),
+        ("via fe80::1 and 2010::12, face::add", [("ipv6", "fe80::1")]),
         ("4242 4242 4242 4241 and 1.2.3.256", []),
         ("Amex card 3782 822463 10005", [("short_card", "3782 822463 10005")]),
         ("about 3782 822463 10005", []),
@@ -75,7 +80,7 @@ def test_context_moves_the_score():
     assert scores == [0.5, 0.7, 1.0]
 
 
-@pytest.mark.parametrize("piece", ["a", "1", "1.", "a@", "+1(", "1 ", "AB12 ", "(1"])
+@pytest.mark.parametrize("piece", ["a", "1", "1.", "a@", "+1(", "1 ", "AB12 ", "(1", "4111 "])
 def test_long_runs_take_linear_time(piece):
     start = time.process_time()
     scan(piece * (100_000 // len(piece)) + "@")

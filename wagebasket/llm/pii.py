@@ -35,6 +35,13 @@ SUPPORTING_WORDS = {
 # Words that suggest that a number stands for a thing and not for a person.
 OPPOSING_WORDS = frozenset("version release build order invoice serial isbn sku tracking".split())
 
+# The length of an international bank account number in the larger European countries.
+ACCOUNT_LENGTHS = {
+    **{"AT": 20, "BE": 16, "BG": 22, "CH": 21, "CZ": 24, "DE": 22, "DK": 18, "ES": 24},
+    **{"FI": 18, "FR": 27, "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IT": 27},
+    **{"NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24, "SE": 24, "SK": 24, "TR": 26},
+}
+
 
 class Finding(NamedTuple):
     """Personal data from code point ``start`` up to, but without, ``end``."""
@@ -149,11 +156,28 @@ def _accounts(text: str) -> Iterator[tuple[int, int]]:
     """A spaced account number may run into the next words, so each group is tried as last."""
     at = 0
     while match := _ACCOUNT.search(text, at):
-        candidate = match[0]
-        while " " in candidate and not passes_mod_97(candidate):
+        start = match.start() - 2
+        candidate = text[start : match.end()]
+        while " " in candidate and not _is_account(candidate):
             candidate = candidate.rpartition(" ")[0]
-        at = match.start() + len(candidate)
-        yield match.start(), at
+        at = start + len(candidate)
+        yield start, at
+
+
+def _is_account(span: str) -> bool:
+    """In lower case, where hexadecimal ids look much the same, it needs its country's length."""
+    length = ACCOUNT_LENGTHS.get(span[:2].upper())
+    return (span.isupper() or len(span.replace(" ", "")) == length) and passes_mod_97(span)
+
+
+def _cards_among_digits(text: str) -> Iterator[tuple[int, int]]:
+    """Four groups of four in a run that is no card as a whole, as with an expiry date behind."""
+    for start, end in _matching(_CARD)(text):
+        if end - start <= 16 or _is_card(16, 19)(text[start:end]):
+            continue
+        while match := _FOUR_GROUPS.search(text, start, end):
+            yield match.span()
+            start = match.end() if passes_luhn(_digits_of(match[0])) else match.start() + 1
 
 
 def _digits_of(span: str) -> str:
@@ -177,7 +201,7 @@ def _is_ipv6(span: str) -> bool:
         ipaddress.IPv6Address(span)
     except ValueError:
         return False
-    return span.count(":") > 2 and bool(_digits_of(span))
+    return (span.count(":") > 2 or not span[:4].isdigit()) and bool(_digits_of(span))
 
 
 def _is_ssn(span: str) -> bool:
@@ -190,7 +214,10 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")
 
 # Each pattern opens with a plain character class and only then looks behind it, which lets the
 # search skip quickly through text that can't start a match.
-_ACCOUNT = re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+_ACCOUNT = re.compile(
+    r"[0-9](?<=\b[A-Za-z]{2}.)[0-9](?: ?[A-Za-z0-9]{4}){2,7}(?: ?[A-Za-z0-9]{1,3})?\b"
+)
+_FOUR_GROUPS = re.compile(r"[2-6](?<![0-9].)[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])")
 _IPV4 = r"[0-9](?<![0-9].)[0-9]*+(?:\.[0-9]++){3}"
 _CARD = r"[0-9](?:[ -]?[0-9])++"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
@@ -206,6 +233,7 @@ RECOGNIZERS = (
     Recognizer("iban", _accounts, passes_mod_97, 0.85, "iban"),
     Recognizer("ipv6", _matching(_IPV6), _is_ipv6, 0.6, "ip"),
     Recognizer("short_card", _matching(_CARD), _is_card(13, 15), 0.3, "card"),
+    Recognizer("run_on_card", _cards_among_digits, _is_card(16, 16), 0.4, "card"),
     Recognizer("ssn", _matching(_SSN), _is_ssn, 0.4, "ssn"),
     Recognizer("local_phone", _matching(_LOCAL_PHONE), _is_phone, 0.25, "phone"),
 )
