@@ -2,8 +2,14 @@
 
 import gzip
 import hashlib
+import http.client
+import time
+import tracemalloc
+import zlib
+from collections import Counter
 from itertools import accumulate
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +17,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows
-from wagebasket.llm import queries
+from wagebasket.llm import gzip_members, queries
 from wagebasket.llm.warc import read_archives, write_archives
 from wagebasket.llm.warc_records import Gap, Record, format_record, salvage
 
@@ -52,7 +58,7 @@ def test_untouched_records_survive_and_every_byte_is_accounted_for(pack, place,
         (_record(b"abc").replace(b"Length: 3", b"Length: x"), "malformed header"),
         (_record(b"abc").replace(b"Length: 3", b"Length: 9999"), "wrong content length"),
         (_record(b"abc").replace(b"abc", b"abd"), "wrong block digest"),
-        (gzip.compress(_record(b"abc"))[:-8] + bytes(8), "corrupt gzip member"),
+        (gzip.compress(_record(b"abc"), 0).replace(b"WARC/", b"WARK/"), "corrupt gzip member"),
         (gzip.compress(b"no record"), "no version line"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
@@ -89,6 +95,57 @@ def test_a_member_that_breaks_off_gives_the_records_before_the_break(follows):
     assert entries[early].reason == f"{'corrupt' if follows else 'truncated'} gzip member"
 
 
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("rest, lost", [(b"", 8), (_record(BLOCKS[3]), 100)], ids=["checksum", "cut"])
+def test_a_lone_intact_record_before_a_break_is_recovered_once(level, rest, lost):
+    broken = gzip.compress(_record(b"intact") + rest, level)[:-lost] + bytes(8)
+    intact, gap, after = salvage(broken + gzip.compress(_record(b"after")))
+    assert (intact.block, after.block) == (b"intact", b"after") and "gzip member" in gap.reason
+    assert (gap.offset, gap.offset + gap.length) == (intact.length, len(broken))
+
+
+def test_a_member_of_600_mib_is_read_in_little_memory_despite_a_wild_length():
+    packer, record = zlib.compressobj(1, wbits=31), _record(bytes(2**20))
+    wild = _record(b"abc").replace(b"Length: 3", b"Length: 500000000")
+    archive = b"".join(map(packer.compress, [wild, *[record] * 600])) + packer.flush()
+    tracemalloc.start()
+    kinds = Counter(type(entry) for entry in salvage(archive))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == {Gap: 1, Record: 600} and peak < 64 * 2**20
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.floats(0, 1), st.integers(0, 200), st.integers(0, 30), st.integers(1, 60))
+def test_streaming_in_small_pieces_equals_holding_the_member(place, lost, cut_off, piece_bytes):
+    whole = b"".join(map(_record, BLOCKS)).replace(b"resource", b"folded\r\n type")
+    cut = int(place * len(whole))
+    archive = gzip.compress(whole[:cut] + whole[cut + lost :])[: -cut_off or None]
+    held = list(salvage(archive))
+    with patch.object(gzip_members, "PIECE_BYTES", piece_bytes):
+        assert list(salvage(archive)) == held
+
+
+@pytest.mark.parametrize("name", [b"Note", b"WARC-Type"])
+def test_a_damaged_header_full_of_version_lines_takes_linear_time(name):
+    damaged, start = b"WARC/1.1\r\n" + (name + b": WARC/1.1\r\n") * 100_000 + b"?", time.process_time()
+    gap, record = salvage(damaged + _record(b"good"))
+    assert (gap.length, record.block) == (len(damaged), b"good") and time.process_time() - start < 10
+
+
+def test_the_stored_pages_equal_a_plain_reading_of_their_archives(spark, small, tmp_path):
+    result, expected = queries.archived_pages(spark, small, f"{tmp_path}/out"), []
+    for file in tmp_path.glob("out/*.warc.gz"):
+        with gzip.open(file) as stream:
+            while stream.readline():
+                fields = http.client.parse_headers(stream)
+                payload = stream.read(int(fields["Content-Length"]) + 4)[:-4].split(b"\r\n\r\n", 1)[1]
+                digest = hashlib.sha1(payload).hexdigest()
+                expected.append((int(fields["Page-ID"]), len(payload), digest, fields["WARC-Type"]))
+    assert len(expected) == queries.read_table(spark, small, "pages").count()
+    assert_same_rows(result.drop("refers_to"), expected)
+
+
 def test_a_broken_member_gives_no_record_that_lacks_a_digest():
     unproven = _record(b"text").replace(b"WARC-Block-Digest", b"Note")
     whole = gzip.compress(unproven * 3)
@@ -123,7 +180,7 @@ def test_spark_logs_gaps_and_recovers_the_records_after_them(spark, tmp_path):
     entries = read_archives(spark, str(tmp_path)).groupBy("damage").count()
     gaps = [(reason, len(files)) for reason in ("no version line", "truncated gzip member")]
     assert len(files) > 1
-    assert_same_rows(entries, [(None, 30 - 2 * len(files)), *gaps])
+    assert_same_rows(entries, [(None, 30 - len(files)), *gaps])
 
 
 def test_archives_keep_their_size_when_records_are_larger_than_a_piece(spark, tmp_path):

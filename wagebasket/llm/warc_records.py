@@ -3,20 +3,18 @@
 import base64
 import hashlib
 import re
-import zlib
-from collections.abc import Callable, Iterator, Mapping
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain, islice
 from typing import NamedTuple
 
-# A gzip member that unpacks to more than this is quarantined, to bound a task's memory.
-MAX_MEMBER_BYTES = 2**29
+from wagebasket.llm.gzip_members import Member, SlidingBytes
 
 BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
-_VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_VERSION_LINE, _VERSION_LINE_BYTES = re.compile(rb"WARC/1\.[01]\r\n"), 10
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(rb"([\w!#$%&'*+.^`|~-]+):([^\r\n]*+(?:\r\n[ \t][^\r\n]*+)*+)\r\n")
-_FEED_BYTES = 2**13
+_REQUIRED_FIELDS = {"warc-type", "warc-record-id", "content-length"}
 
 
 class Place(NamedTuple):
@@ -51,8 +49,12 @@ class Gap(NamedTuple):
     unpacked: Place | None = None
 
 
-# What was read at one position, and where it ends.
-_Reading = tuple[list[Record | Gap], int]
+class _Reading(NamedTuple):
+    """What was read at one position, where it ends, and what is wrong from there on, if anything."""
+
+    entries: Iterable[Record | Gap]
+    end: int
+    failure: str | None = None
 
 
 class _Damage(Exception):
@@ -77,92 +79,104 @@ def salvage(data: bytes) -> Iterator[Record | Gap]:
     Records may be plain or in gzip members. After a failed check the search goes on from the next
     gzip signature or version line; neighbouring failures make one gap.
 
-    A member with many records, as in an archive that was packed whole, is searched in the same way.
-    If it is cut off or corrupt, its own checksum is lost, so of the records that could be unpacked
-    only those with a right block digest are recovered.
+    A member with many records, as in an archive that was packed whole, is searched in the same way,
+    as a stream and whatever its size. If a member is cut off or corrupt, its own checksum is lost,
+    so of the records that could be unpacked those with a right block digest are recovered.
     """
-    return _search(data, _read_unit, _RECORD_START)
+    plain = _RecordReader(SlidingBytes(data))
+
+    def read(at: int) -> _Reading:
+        return _read_member(data, at) if data.startswith(_GZIP_MAGIC, at) else plain.read(at)
+
+    return _search(plain.source, read, _RECORD_START)
 
 
 def _search(
-    data: bytes, read: Callable[[bytes, int], _Reading], start: re.Pattern
+    source: SlidingBytes, read: Callable[[int], _Reading], start: re.Pattern
 ) -> Iterator[Record | Gap]:
     at, damage = 0, None
-    while at < len(data):
+    while at < source.size:
+        source.release(at)
         try:
-            entries, end = read(data, at)
-        except _Damage as failure:
-            damage = damage or (at, str(failure))
-            candidate = start.search(data, at + 1)
-            at = candidate.start() if candidate else len(data)
+            entries, end, failure = read(at)
+        except _Damage as error:
+            damage = damage or (at, str(error))
+            at = source.find(start, at + 1, _VERSION_LINE_BYTES)
             continue
         if damage:
             yield Gap(damage[0], at - damage[0], damage[1])
         yield from entries
-        at, damage = end, None
+        at, damage = end, failure and (end, failure)
     if damage:
         yield Gap(damage[0], at - damage[0], damage[1])
 
 
-def _read_unit(data: bytes, at: int) -> _Reading:
-    """The plain record at ``at``, or all records and gaps of the member there."""
-    if not data.startswith(_GZIP_MAGIC, at):
-        return _read_record(data, at)
-    content, end, failure = _unpack_member(data, at)
-    inner = list(_search(content, partial(_read_record, strict=bool(failure)), _VERSION_LINE))
-    records = sum(isinstance(entry, Record) for entry in inner)
-    if failure:
-        # A broken member with one record may have run on into its successors, or hide a bad header.
-        if records < 2:
-            raise _Damage(failure)
-        lost = inner.pop() if isinstance(inner[-1], Gap) else Gap(len(content), 0, failure)
-        inner.append(lost._replace(reason=failure))
-    elif inner and not records:
-        raise _Damage(inner[0].reason)
-    if len(inner) > 1:
-        inner = [entry._replace(unpacked=Place(entry.offset, entry.length)) for entry in inner]
-    return [entry._replace(offset=at, length=end - at) for entry in inner], end
-
-
-def _unpack_member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
-    """As much of a member as can be unpacked, where that ends, and why, if it isn't all."""
-    member, parts, size = zlib.decompressobj(wbits=31), [], 0
-    while not member.eof:
-        feed = data[at : at + _FEED_BYTES]
-        if not feed:
-            return b"".join(parts), at, "truncated gzip member"
-        try:
-            parts.append(member.decompress(feed))
-        except zlib.error:
-            return b"".join(parts), at, "corrupt gzip member"
-        at, size = at + len(feed), size + len(parts[-1])
-        if size > MAX_MEMBER_BYTES:
-            raise _Damage("oversized gzip member")
-    return b"".join(parts), at - len(member.unused_data), None
-
-
-def _read_record(data: bytes, offset: int, strict: bool = False) -> _Reading:
-    """The plain record at ``offset``. If ``strict``, it must have a digest that can be checked."""
-    if not (line := _VERSION_LINE.match(data, offset)):
-        raise _Damage("no version line")
-    headers, at = {}, line.end()
-    while line := _FIELD.match(data, at):
-        name, at = line[1].decode().lower(), line.end()
-        if name in headers and name in ("warc-type", "warc-record-id", "content-length"):
+def _read_member(data: bytes, at: int) -> _Reading:
+    """The records and gaps of the member at ``at``.
+
+    A broken one may have run on into its successors, so it counts only up to its last good record.
+    """
+    member = Member(data, at)
+
+    def search(source: SlidingBytes) -> Iterator[Record | Gap]:
+        return _search(source, _RecordReader(source, bool(member.failure)).read, _VERSION_LINE)
+
+    size, end = member.size, member.end
+    if member.failure:
+        records = (entry for entry in search(member.unpacked(size)) if isinstance(entry, Record))
+        if not (size := max((record.offset + record.length for record in records), default=0)):
+            raise _Damage(member.failure)
+        end = member.packed_offset(size)
+    rest = search(member.unpacked(size))
+    first = list(islice(rest, 2))
+    if len(first) == 1 and isinstance(first[0], Gap):
+        raise _Damage(first[0].reason)
+
+    def placed(entry: Record | Gap) -> Record | Gap:
+        unpacked = Place(entry.offset, entry.length) if len(first) > 1 else None
+        return entry._replace(offset=at, length=end - at, unpacked=unpacked)
+
+    return _Reading(map(placed, chain(first, rest)), end, member.failure)
+
+
+class _RecordReader:
+    """Reads plain records. If ``strict``, each must have a digest that can be checked."""
+
+    def __init__(self, source: SlidingBytes, strict: bool = False):
+        self.source, self._strict = source, strict
+        # A header whose fields start up to here would be the tail of one that failed, and fail too.
+        self._hopeless_until = -1
+
+    def read(self, offset: int) -> _Reading:
+        """The record at ``offset``."""
+        if not _VERSION_LINE.match(self.source.read(offset, _VERSION_LINE_BYTES)):
+            raise _Damage("no version line")
+        headers, start = self._header(offset + _VERSION_LINE_BYTES)
+        length = int(headers["content-length"])
+        if self.source.peek(start + length, len(BLANK_LINE)) != BLANK_LINE:
+            raise _Damage("wrong content length")
+        block = self.source.read(start, length)
+        if not _has_digest(block, headers.get("warc-block-digest", ""), self._strict):
+            raise _Damage("wrong block digest")
+        end = start + length + len(BLANK_LINE)
+        return _Reading([Record(offset, end - offset, headers, block)], end)
+
+    def _header(self, at: int) -> tuple[dict[str, str], int]:
+        if at <= self._hopeless_until:
+            raise _Damage("malformed header")
+        headers, places = {}, {}
+        while line := self.source.match_line(_FIELD, at):
+            name = line[1].decode().lower()
+            if name in headers and name in _REQUIRED_FIELDS:
+                self._hopeless_until = places[name]
+                raise _Damage("malformed header")
+            headers[name], places[name] = b" ".join(line[2].split()).decode(errors="replace"), at
+            at += line.end() - line.start()
+        self._hopeless_until = at
+        is_complete = _REQUIRED_FIELDS <= headers.keys() and self.source.read(at, 2) == b"\r\n"
+        if not (is_complete and re.fullmatch("[0-9]{1,18}", headers["content-length"])):
             raise _Damage("malformed header")
-        headers[name] = b" ".join(line[2].split()).decode(errors="replace")
-    length = headers.get("content-length", "")
-    is_complete = "warc-type" in headers and "warc-record-id" in headers
-    if not (is_complete and re.fullmatch("[0-9]{1,18}", length) and data.startswith(b"\r\n", at)):
-        raise _Damage("malformed header")
-    start, end = at + 2, at + 2 + int(length)
-    if not data.startswith(BLANK_LINE, end):
-        raise _Damage("wrong content length")
-    block = data[start:end]
-    if not _has_digest(block, headers.get("warc-block-digest", ""), strict):
-        raise _Damage("wrong block digest")
-    end += len(BLANK_LINE)
-    return [Record(offset, end - offset, headers, block)], end
+        return headers, at + 2
 
 
 def _has_digest(block: bytes, label: str, strict: bool) -> bool:
