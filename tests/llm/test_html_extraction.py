@@ -17,12 +17,14 @@ from wagebasket.llm.html_blocks import parse_page
 from wagebasket.llm.html_extraction import (
     composed_pages,
     extract_main_text,
+    sample_pages,
+    train_extractor,
     train_without_hand_labels,
 )
 from wagebasket.llm.html_features import describe_blocks
 
 PAGES = "page_id long, url string, html string"
-TAG_SOUP = r"</?(p|a|li|td|tr|h1|h2|div|svg|b)( hidden)?/?>|[x <&!\[]"
+TAG_SOUP = r"</?(p|a|li|td|tr|h1|h2|div|svg|b)( hidden| id=ad)?/?>|[x <&!\[]"
 
 TITLE = "River town opens its new bridge"
 FIRST = "After six years of work the bridge opened on Monday, and hundreds came to walk across it."
@@ -56,6 +58,30 @@ LAYOUTS = [
     STORY,
 ]
 
+# Written and labelled by hand: what is set into the story, and what that adds to its text.
+THIRD = "Shops on the far bank expect twice as many customers, and rents have already begun to rise."
+PITCH = "Boats at half price, only today."
+INSERTS = [
+    (f'<section id="social-impact"><h2>Effects</h2><p>{THIRD}</p></section>', f"Effects\n{THIRD}"),
+    (f'<section id="legal-background"><p>{THIRD}</p><p>{FIRST}</p></section>', f"{THIRD}\n{FIRST}"),
+    (f'<section id="social-impact"><p>{THIRD}</p></section>', THIRD),
+    (f'<div id="rail-history"><h2>Rail history</h2><p>{THIRD}</p></div>', f"Rail history\n{THIRD}"),
+    (f'<div class="commentary"><p>{THIRD}</p></div>', THIRD),
+    (f'<div class="popularity"><p>{THIRD}</p></div>', THIRD),
+    ('<p>It is a <span class="legal-term">right of way</span>, too.</p>', "It is a right of way, too."),
+    ('<p>See the <a class="related" href="/">old plan</a> for more.</p>', "See the old plan for more."),
+    ('<pre>x = 1 <span class="comment"># metres</span></pre>', "x = 1 # metres"),
+    (f'<p>{THIRD} <span class="advert">{PITCH}</span></p>', THIRD),
+    (f'<p>{THIRD}<span class="advert">{PITCH}</span> {FIRST}</p>', f"{THIRD} {FIRST}"),
+    (f'<span class="advert">{PITCH}</span>', None),
+    (f'<ins class="adsbygoogle">{PITCH}</ins>', None),
+    (f'<cookie-banner role="dialog"><p>{CHATTER[:77]}</p></cookie-banner>', None),
+    ("<cookie-banner>This site remembers you. <b>Accept</b></cookie-banner>", None),
+    (f'<div class="acme-ad-728"><p>{PITCH}</p></div>', None),
+    (f'<div class="wp-social-icons">{LINKS}</div>', None),
+    (f'<div id="fb-comments"><h3>Comments</h3><p>{CHATTER}</p></div>', None),
+]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -107,6 +133,26 @@ def test_one_story_comes_out_of_every_layout(spark, model):
     assert_same_rows(extract_main_text(pages, model), expected)
 
 
+def test_names_that_mislead_either_way(spark, model):
+    rows, expected = [], []
+    for nth, (layout, (insert, text)) in enumerate(product(LAYOUTS[:3], INSERTS)):
+        rows.append((nth, insert, layout.replace("<p>So be it", f"{insert}<p>So be it")))
+        added = f"{text}\n" if text else ""
+        expected.append((nth, insert, MAIN_TEXT.replace("So be it", f"{added}So be it")))
+    found = rows_of(extract_main_text(spark.createDataFrame(rows, PAGES), model))
+    assert [row[:2] for row in found if row not in expected] == []
+
+
+def test_long_labelled_pages_are_learned_from_within_the_bytes_allowed(spark):
+    stories = [[f"{FIRST} {page} {nth}." for nth in range(1400)] for page in range(5)]
+    rows = [(f"<nav>{LINKS}</nav><p>{'<p>'.join(lines)}", "\n".join(lines)) for lines in stories]
+    labelled = spark.createDataFrame(rows * 2, "html string, main_text string")
+    assert min(len(html) for html, _ in rows) > 2**17
+    assert [sample_pages(labelled, *bound).count() for bound in ((4, 2**30), (9, 300_000))] == [4, 2]
+    texts = extract_main_text(labelled, train_extractor(labelled), keep=["main_text"])
+    assert all(wanted == found for wanted, found in rows_of(texts))
+
+
 def test_held_out_accuracy(spark, model):
     pages = composed_pages(spark, 300, seed=10**6)
     pairs = rows_of(extract_main_text(pages, model, keep=["main_text"]))

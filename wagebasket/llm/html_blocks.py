@@ -1,10 +1,17 @@
-"""The leaf blocks of a web page: its runs of visible text between block-level tags and breaks."""
+"""The leaf blocks of a web page: its runs of visible text between block-level tags and breaks.
+
+An inline or custom element with a suspect name is a block of its own *within* its line, so that it
+can be left out or kept without breaking the line.
+"""
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from wagebasket.llm.html_names import Naming, read_names
+
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body button caption center dd details dialog div dl dt
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu
@@ -29,26 +36,34 @@ CLOSED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
+_BARE_NAMINGS = {(tag, ""): read_names(tag, "") for tag in [*BLOCK_TAGS, "a", "html"]}
+_GLUES = ("", " ", "\n")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{64,};?")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element. ``names`` joins its class, id and role."""
+    """A block-level element, or an inline one with a suspect name."""
 
     tag: str
-    names: str
+    naming: Naming
     parent: "Element | None"
+    is_inline: bool = False
 
 
 @dataclass(slots=True)
 class Block:
-    """Text that lies directly in ``element``, with references decoded and white space collapsed."""
+    """Text that lies directly in ``element``, with references decoded and white space collapsed.
+
+    ``glue`` is what parts it from the block before: a line feed, a space or nothing.
+    """
 
     text: str
     link_share: float
     element: Element
+    glue: str = "\n"
+    is_in_sentence: bool = False
 
 
 @dataclass
@@ -57,7 +72,7 @@ class Page:
 
     title: str = ""
     blocks: list[Block] = field(default_factory=list)
-    elements: list[Element] = field(default_factory=lambda: [Element("html", "", None)])
+    elements: list[Element] = field(default_factory=list)
 
 
 def parse_page(html: str) -> Page:
@@ -70,10 +85,22 @@ def parse_page(html: str) -> Page:
     return reader.page
 
 
+def joined(blocks: Iterable[Block], kept: Iterable[bool]) -> str:
+    """The text of the ``kept`` ones of ``blocks``, with the widest glue that lay between each two."""
+    parts, glue = [], ""
+    for block, is_kept in zip(blocks, kept):
+        glue = max(glue, block.glue, key=_GLUES.index)
+        if is_kept:
+            parts += [glue, block.text]
+            glue = ""
+    return "".join(parts[1:])
+
+
 class _PageReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.page = Page()
+        self._namings, self._glue = {}, "\n"
+        self.page = Page(elements=[Element("html", self._naming("html", {}), None)])
         # For each open tag: its name, the innermost block element, and whether it is invisible.
         self._open = [("", self.page.elements[0], False)]
         self._open_counts = Counter()
@@ -92,10 +119,10 @@ class _PageReader(HTMLParser):
             while element.tag == "p" or element.tag in CLOSED_BY.get(tag, ()):
                 self.handle_endtag(element.tag)
                 _, element, hidden = self._open[-1]
-            self.end_block()
-            names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
-            element = Element(tag, names, element)
-            self.page.elements.append(element)
+            element = self._begin(Element(tag, self._naming(tag, given), element))
+        elif (given or "-" in tag) and not (hidden or hides) and self._may_be_set_aside(tag):
+            if (naming := self._naming(tag, given)).is_suspect:
+                element = self._begin(Element(tag, naming, element, is_inline=True))
         self._open.append((tag, element, hidden or hides))
         self._open_counts[tag] += 1
 
@@ -107,7 +134,7 @@ class _PageReader(HTMLParser):
         closed = None
         while closed != tag:
             if self._open[-1][1] is not self._open[-2][1]:
-                self.end_block()
+                self.end_block(ends_line=not self._open[-1][1].is_inline)
             closed = self._open.pop()[0]
             self._open_counts[closed] -= 1
 
@@ -120,14 +147,32 @@ class _PageReader(HTMLParser):
         elif tag == "title" and not self.page.title:
             self.page.title = " ".join(data.split())
 
-    def end_block(self) -> None:
+    def end_block(self, ends_line: bool = True) -> None:
         """Close the block that is being read, if it has any text."""
-        if not self._pieces:
-            return
-        if text := " ".join("".join(self._pieces).split()):
+        raw, blocks = "".join(self._pieces), self.page.blocks
+        glue = self._glue or " " * raw[:1].isspace()
+        if text := " ".join(raw.split()):
             linked = len(" ".join("".join(self._linked).split()))
-            self.page.blocks.append(Block(text, linked / len(text), self._open[-1][1]))
-        self._pieces, self._linked = [], []
+            blocks.append(Block(text, linked / len(text), self._open[-1][1], glue))
+            if glue != "\n" and blocks[-2].text[-1] not in ".!?:" and not text[0].isupper():
+                blocks[-2].is_in_sentence = blocks[-1].is_in_sentence = True
+            glue = " " * raw[-1].isspace()
+        self._pieces, self._linked, self._glue = [], [], "\n" if ends_line else glue
+
+    def _begin(self, element: Element) -> Element:
+        self.end_block(ends_line=not element.is_inline)
+        self.page.elements.append(element)
+        return element
+
+    def _naming(self, tag: str, attributes: dict[str, str]) -> Naming:
+        key = tag, " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+        if key not in self._namings:
+            self._namings[key] = _BARE_NAMINGS.get(key) or read_names(*key)
+        return self._namings[key]
+
+    def _may_be_set_aside(self, tag: str) -> bool:
+        """In a listing, names such as ``comment`` only colour the code."""
+        return tag != "html" and not (self._open_counts["pre"] or self._open_counts["code"])
 
     def _is_in_invisible_tag(self) -> bool:
         return any(self._open_counts[tag] for tag in INVISIBLE_TAGS)

@@ -7,6 +7,7 @@ hundred numbers that travel with the tasks, so extraction shuffles nothing.
 
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,18 @@ from pyspark.sql import functions as F
 from wagebasket.llm.batches import map_column
 from wagebasket.llm.crf import ChainModel, Example, fit_chain
 from wagebasket.llm.expressions import text_or_empty
-from wagebasket.llm.html_blocks import parse_page
-from wagebasket.llm.html_features import RELATIONS, describe_blocks, roles_of
+from wagebasket.llm.html_blocks import Block, joined, parse_page
+from wagebasket.llm.html_features import RELATIONS, describe_blocks
 from wagebasket.llm.page_layouts import compose_page
+from wagebasket.storage.scratch import cached
 
 MAX_TRAINING_PAGES = 1200
-MAX_TRAINING_PAGE_BYTES = 2**17
+MAX_TRAINING_BYTES = 64 * 2**20
 COMPOSED_PAGES = 1000
 
+# Training walks all chains side by side, so a long page is learned from in chains of so many blocks.
+CHAIN_BLOCKS = 128
+
 
 def extract_main_text(
     pages: DataFrame, model: ChainModel, keep: Sequence[str] = ("page_id", "url")
@@ -39,46 +44,60 @@ def extract_main_text(
     def extract(sources: list[str]) -> Iterator[tuple]:
         for page in map(parse_page, sources):
             labels = model.decode(*describe_blocks(page))
-            yield ("\n".join(block.text for block, kept in zip(page.blocks, labels) if kept),)
+            yield (joined(page.blocks, labels),)
 
     return map_column(pages, keep, text_or_empty("html"), extract, "text string")
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> ChainModel:
+def train_extractor(
+    labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_bytes: int = MAX_TRAINING_BYTES
+) -> ChainModel:
     """A model from pages with ``html`` and their ``main_text``, one block to a line.
 
-    It learns from a :func:`sample_pages` of at most ``max_pages``. Null texts are empty, and it is
-    an error if there is not one block to learn from.
+    It learns from a :func:`sample_pages` of at most ``max_pages`` and ``max_bytes`` in all. Null
+    texts are empty, and it is an error if there is not one block to learn from.
     """
 
     def describe(pairs: list[list[str]]) -> Iterator[Example]:
         for html, main_text in pairs:
             page = parse_page(html)
-            texts, labels = [block.text for block in page.blocks], [False] * len(page.blocks)
-            alignment = SequenceMatcher(None, texts, main_text.split("\n"), autojunk=False)
-            for start, _, size in alignment.get_matching_blocks():
-                labels[start : start + size] = [True] * size
-            yield Example(*describe_blocks(page), labels)
+            yield Example(*describe_blocks(page), _labels(page.blocks, main_text.split("\n")))
 
     pair = F.array(text_or_empty("html"), text_or_empty("main_text"))
     columns = "features array<array<string>>, relations array<int>, labels array<boolean>"
-    sample = sample_pages(labelled.select("html", "main_text"), max_pages)
+    sample = sample_pages(labelled.select("html", "main_text"), max_pages, max_bytes)
     tasks = labelled.sparkSession.sparkContext.defaultParallelism
     described = map_column(sample.repartition(tasks), [F.xxhash64(pair)], pair, describe, columns)
-    rows = sorted(described.collect(), key=lambda row: row[0])
-    return fit_chain([Example(*row[1:]) for row in rows], len(RELATIONS))
+    chains = [
+        Example(*(part[start : start + CHAIN_BLOCKS] for part in row[1:]))
+        for row in sorted(described.collect(), key=lambda row: row[0])
+        for start in range(0, len(row.labels), CHAIN_BLOCKS)
+    ]
+    return fit_chain(chains, len(RELATIONS))
 
 
-def train_without_hand_labels(pages: DataFrame) -> ChainModel:
+def train_without_hand_labels(
+    pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_bytes: int = MAX_TRAINING_BYTES
+) -> ChainModel:
     """A model from composed layouts and from sampled ``pages`` that label themselves."""
-    sample = sample_pages(pages.select("html"), MAX_TRAINING_PAGES - COMPOSED_PAGES)
-    return train_extractor(composed_pages(pages.sparkSession).union(labelled_by_markup(sample)))
+    sample = sample_pages(pages.select("html"), max(max_pages - COMPOSED_PAGES, 0), max_bytes // 2)
+    with cached(composed_pages(pages.sparkSession).union(labelled_by_markup(sample))) as labelled:
+        return train_extractor(labelled, max_pages, max_bytes)
+
 
+def sample_pages(pages: DataFrame, count: int, max_bytes: int) -> DataFrame:
+    """At most ``count`` rows with different html of together at most ``max_bytes``, by its hash.
 
-def sample_pages(pages: DataFrame, count: int) -> DataFrame:
-    """At most ``count`` rows with at most :data:`MAX_TRAINING_PAGE_BYTES` of html, by its hash."""
-    fitting = pages.where(F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES)
-    return fitting.orderBy(F.xxhash64("html")).limit(count)
+    Only hashes and sizes are compared. No page is too long unless it alone exceeds what is left.
+    """
+    digest, chosen = F.xxhash64("html").alias("digest"), []
+    sizes = pages.where("html IS NOT NULL").groupBy(digest).agg(F.max(F.octet_length("html")))
+    for value, size in sizes.orderBy("digest").take(count):
+        if size <= max_bytes:
+            chosen.append(value)
+            max_bytes -= size
+    sample = pages.where(digest.isin(chosen)).groupBy(digest).agg(F.max(F.struct("*")).alias("row"))
+    return sample.select("row.*")
 
 
 def composed_pages(spark: SparkSession, count: int = COMPOSED_PAGES, seed: int = 0) -> DataFrame:
@@ -91,18 +110,36 @@ def labelled_by_markup(pages: DataFrame) -> DataFrame:
     """``html`` and ``main_text`` of the pages whose only ``article`` element has a headline.
 
     The main text is what that element holds outside any part that is marked as something else.
+    A page is left out if a name in its article could be read either way.
     """
 
     def label(sources: list[str]) -> Iterator[tuple]:
         for page in map(parse_page, sources):
             is_main = {None: False}
             for element in page.elements:
-                inherits = is_main[element.parent] and roles_of(element) <= {"content"}
+                inherits = is_main[element.parent] and element.naming.stated <= {"content"}
                 is_main[element] = element.tag == "article" or inherits
-            lines = [block.text for block in page.blocks if is_main[block.element]]
+            text = joined(page.blocks, (is_main[block.element] for block in page.blocks))
+            is_clear = not any(is_main[each] and each.naming.hints for each in page.elements)
             articles = sum(element.tag == "article" for element in page.elements)
             is_headed = any(is_main[element] and element.tag == "h1" for element in page.elements)
-            yield ("\n".join(lines) if articles == 1 and is_headed else None,)
+            yield (text if articles == 1 and is_headed and is_clear else None,)
 
     labelled = map_column(pages, ["html"], text_or_empty("html"), label, "main_text string")
     return labelled.where(F.col("main_text").isNotNull())
+
+
+def _labels(blocks: list[Block], main_lines: list[str]) -> list[bool]:
+    """Which blocks make up ``main_lines``. A line is there whole, or without its inline blocks."""
+    lines, wanted = [], set(main_lines)
+    for block in blocks:
+        if block.glue == "\n":
+            lines.append([])
+        lines[-1].append(block)
+    choices = [
+        [not block.element.is_inline or joined(line, repeat(True)) in wanted for block in line]
+        for line in lines
+    ]
+    alignment = SequenceMatcher(None, list(map(joined, lines, choices)), main_lines, autojunk=False)
+    matched = {start + k for start, _, size in alignment.get_matching_blocks() for k in range(size)}
+    return [is_kept and nth in matched for nth, choice in enumerate(choices) for is_kept in choice]

@@ -5,20 +5,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 
 from wagebasket.llm.html_blocks import HEADINGS, Block, Element, Page
-
-# Words of tags, classes, ids and roles that say what a part of a page is for.
-ROLE_WORDS = {
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toc",
-    "header": "header hdr masthead topbar logo brand branding",
-    "footer": "footer foot ftr contentinfo copyright legal colophon imprint",
-    "sidebar": "aside sidebar side rail widget complementary related recommended popular teaser",
-    "notice": "dialog cookie cookies consent gdpr notice alert popup modal overlay disclaimer",
-    "advert": "ad ads adbox adslot advert advertisement advertising banner promo sponsor sponsored",
-    "form": "form button label select textarea search login signup subscribe newsletter",
-    "comment": "comment comments cmt reply replies respond responses discussion disqus",
-    "tools": "share sharing social tags byline meta toolbar",
-    "content": "article main content entry post story prose",
-}
+from wagebasket.llm.html_names import ROLES
 
 # Short texts that head a part of a page which isn't the article, in four languages.
 CAPTION = re.compile(
@@ -35,17 +22,11 @@ STOCK_PHRASES = (
 )
 STOCK_TEXT_CHARS = 300
 
-ROLES = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-
-# Role words that are distinctive enough to count inside a compound, as in ``commentlist``.
-_IN_COMPOUND = re.compile("|".join(["nav$", "menu", "^ads", *(w for w in ROLES if len(w) > 5)]))
-
 # Elements that arrange the text of a container and aren't containers themselves.
 _TEXT_TAGS = HEADINGS | set("p pre blockquote li ul ol dl dt dd figure figcaption".split())
 
 # How a block stands to the one before it. The model has a transition table for each.
-FIRST, SAME_CONTAINER, OTHER_CONTAINER = RELATIONS = range(3)
+FIRST, SAME_LINE, SAME_CONTAINER, OTHER_CONTAINER = RELATIONS = range(4)
 
 
 @dataclass(slots=True)
@@ -56,6 +37,7 @@ class _Mass:
     linked: float = 0.0
     near: float = 0.0
     caption: bool | None = None
+    opening: Block | None = None
 
 
 def describe_blocks(page: Page) -> tuple[list[list[str]], list[int]]:
@@ -85,19 +67,11 @@ def describe_blocks(page: Page) -> tuple[list[list[str]], list[int]]:
         ]
         features.append([*ancestors, *own, *_text_features(block, page.title)])
         relation = SAME_CONTAINER if container is previous else OTHER_CONTAINER
-        relations.append(relation if nth else FIRST)
+        relations.append(FIRST if not nth else relation if block.glue == "\n" else SAME_LINE)
         previous, side = container, "after" if block is headline else side
     return features, relations
 
 
-def roles_of(element: Element) -> set[str]:
-    """What the tag and the names of an element say it is for. Any other role outweighs content."""
-    words = [word.lower() for word in _NAME_WORD.findall(element.names)]
-    parts = (part for word in words for part in _IN_COMPOUND.findall(word))
-    roles = {ROLES[word] for word in (element.tag, *words, *parts) if word in ROLES}
-    return roles - {"content"} or roles
-
-
 def _text_features(block: Block, title: str) -> list[str]:
     text = block.text
     features = [
@@ -105,6 +79,8 @@ def _text_features(block: Block, title: str) -> list[str]:
         f"links={int(3 * block.link_share + 0.99)}",
         f"sentence={text[-1] in '.!?。'}",
     ]
+    if block.element.is_inline:
+        features.append(f"inline&in_sentence={block.is_in_sentence}")
     if len(text) <= STOCK_TEXT_CHARS:
         lowered = text.lower()
         if any(phrase in lowered for phrase in STOCK_PHRASES):
@@ -116,6 +92,20 @@ def _text_features(block: Block, title: str) -> list[str]:
     return features
 
 
+def _hint_features(element: Element, mass: _Mass, in_story: bool) -> list[str]:
+    """What tells a part that is named after its topic from one that is named after its role."""
+    opening, naming = mass.opening, element.naming
+    is_headed = opening.element.tag in HEADINGS and not _is_caption(opening.text)
+    is_echoed = is_headed and any(word in opening.text.lower() for word in naming.other_words)
+    is_prose = mass.plain > 60 + 4 * mass.linked
+    return [
+        f"hinted&story={in_story}&headed={is_headed}&echoed={is_echoed}",
+        f"hinted&story={in_story}&prose={is_prose}&inline={element.is_inline}",
+        f"hinted&story={in_story}&tag={element.tag}&links={mass.linked > mass.plain}",
+        *(f"hint={ROLES[hint.rstrip('*')]}&embedded={'*' in hint}" for hint in naming.hints),
+    ]
+
+
 def _is_caption(text: str) -> bool:
     return len(text) < 40 and CAPTION.fullmatch(text.lower()) is not None
 
@@ -130,6 +120,9 @@ def _masses(page: Page, containers: dict[Element, Element]) -> dict[Element, _Ma
         masses[container].near += plain
         if masses[container].caption is None:
             masses[container].caption = _is_caption(block.text)
+        element = block.element
+        while element and not masses[element].opening:
+            masses[element].opening, element = block, element.parent
     for element in reversed(page.elements[1:]):
         masses[element.parent].plain += masses[element].plain
         masses[element.parent].linked += masses[element].linked
@@ -171,7 +164,7 @@ def _ancestor_features(
     core and headline. The roles of elements around the core are told apart, since a name such as
     ``with-sidebar`` doesn't make a wrapper a sidebar.
     """
-    roles = {element: roles_of(element) for element in page.elements}
+    roles = {element: element.naming.stated for element in page.elements}
     above_headline = _line_of(headline and headline.element)
     everything = masses[page.elements[0]]
     weights = {None: 1.0}
@@ -179,7 +172,8 @@ def _ancestor_features(
         mass = masses[element]
         wraps = element in above_headline or mass.plain >= 0.98 * everything.plain
         is_aside = (roles[element] - {"content"} or mass.caption) and not wraps
-        weights[element] = 0.001 if is_aside else weights[element.parent]
+        doubt = 0.1 if element.naming.hints and not wraps else 1
+        weights[element] = 0.001 if is_aside else doubt * weights[element.parent]
 
     def core_score(element: Element) -> float:
         is_named = "content" in roles[element]
@@ -201,10 +195,14 @@ def _ancestor_features(
             role = "content" if "content" in roles[element] else role
         else:
             added = {f"under={element.tag}", *(f"within={name}" for name in roles[element])}
+            if element.naming.hints and masses[element].opening:
+                added.update(_hint_features(element, masses[element], "story" in features))
+            if element.is_inline:
+                added.update(f"inline={name}" for name in roles[element])
             if roles[element] - {"content"}:
                 added.add("set_aside")
             if masses[element].caption:
                 added.add("under_caption")
-            role = min(roles[element], default=role)
+            role = "hinted" if element.naming.hints else min(roles[element], default=role)
         inherited[element] = (features if added <= features else features | added), role
     return inherited

@@ -2,6 +2,7 @@
 
 Pages that mark up their article label themselves, but teach nothing about those that don't. These
 fill that gap: the same parts appear with semantic tags, with telling class names, and with neither.
+Names mislead both ways: boilerplate carries a vendor's word, and sections are named after topics.
 """
 
 from collections.abc import Callable
@@ -10,7 +11,8 @@ from random import Random
 from string import ascii_lowercase
 
 from wagebasket.llm.html_blocks import BLOCK_TAGS
-from wagebasket.llm.html_features import ROLE_WORDS, STOCK_PHRASES
+from wagebasket.llm.html_features import STOCK_PHRASES
+from wagebasket.llm.html_names import LAYOUT_WORDS, ROLE_WORDS
 
 _SEMANTIC_TAGS = {
     "menu": "nav",
@@ -21,6 +23,9 @@ _SEMANTIC_TAGS = {
     "content": "article",
 }
 
+# The roles whose words are also everyday words, and so turn up in the topics of articles.
+_TOPICAL_ROLES = ("header", "footer", "sidebar", "notice", "form", "comment", "tools", "menu")
+
 
 def compose_page(seed: int) -> tuple[str, str]:
     """The html of one page and its main text. The same seed gives the same page."""
@@ -88,12 +93,30 @@ class _Composer:
         """A part of the page. One that is ``marked`` shows its role even in a bare layout."""
         if role == "form" or self._style == "tags" and role in _SEMANTIC_TAGS and self._chance(0.9):
             return f"<{_SEMANTIC_TAGS[role]}>{inner}</{_SEMANTIC_TAGS[role]}>"
-        words = [word for word in ROLE_WORDS[role].split() if word not in BLOCK_TAGS]
         is_named = marked or self._style != "bare" and self._chance(0.85)
-        name = self._random.choice(words) if is_named else "box"
+        name = self._role_name(role) if is_named else "box"
         tag = "section" if self._chance(0.15) else "div"
+        if is_named and role in ("advert", "notice", "tools") and self._chance(0.25):
+            tag = self._random.choice(["span", "ins", "site-part"])
+            return f'<br><{tag} class="{name}">{inner}</{tag}><br>'
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
+    def _role_word(self, role: str) -> str:
+        return self._random.choice([w for w in ROLE_WORDS[role].split() if w not in BLOCK_TAGS])
+
+    def _role_name(self, role: str) -> str:
+        """The name of a part that has ``role``. Advertisers are fondest of names of their own."""
+        forms = ["{role}", "{role}-{layout}", "{other}-{role}", "{role}{other}"]
+        [form] = self._random.choices(forms, [4, 2, 3, 4] if role == "advert" else [14, 4, 2, 0.2])
+        layout, other = map(self._random.choice, (LAYOUT_WORDS, self._vocabulary))
+        return form.format(role=self._role_word(role), layout=layout, other=other)
+
+    def _topic_name(self) -> str:
+        """The name of a part of the article that happens to hold a role word."""
+        word = self._role_word(self._random.choice(_TOPICAL_ROLES))
+        form = self._random.choice(["{0}-{1}", "{1}-{0}", "{0}{1}"])
+        return form.format(word, self._random.choice(self._vocabulary))
+
     def _wrapped(self, inner: str) -> str:
         wrappers = ["{}"] * 6 + ["<div>{}</div>"] * 3 + ["<table><tr><td>{}</td></tr></table>"]
         if self._style != "bare":
@@ -162,13 +185,31 @@ class _Composer:
         return self._part("footer", inner + self._some((lambda: f"<p>{self._prose()}</p>", 0.3)))
 
     def _kept(self, tag: str, text: str) -> str:
-        """An element of the main text, at times with a link in it."""
+        """An element of the main text, at times with a link, a named phrase or an advert in it."""
         self._main_text.append(text)
         if tag in ("p", "li", "div", "br") and self._chance(0.2):
             cut = self._random.randint(len(text) // 5, len(text) - 1)
             text = f'{text[:cut]}<a href="/">{text[cut:]}</a>'
+        elif tag in ("p", "li") and text.count(" ") > 3 and self._chance(0.1):
+            text = self._with_named_phrase(text.split(" "))
+        elif tag == "p" and self._chance(0.06):
+            text = self._with_inline_advert(text.split(" "))
         return f"{text}<br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
+    def _with_named_phrase(self, words: list[str]) -> str:
+        role, tag = self._random.choice(_TOPICAL_ROLES), self._random.choice(["span", "a"])
+        name = self._topic_name() if self._chance(0.5) else self._role_word(role)
+        first = self._random.randrange(1, len(words) - 1)
+        words[first] = f'<{tag} class="{name}">{words[first]}'
+        words[min(first + self._random.randint(0, 4), len(words) - 2)] += f"</{tag}>"
+        return " ".join(words)
+
+    def _with_inline_advert(self, words: list[str]) -> str:
+        name = self._role_name("advert" if self._chance(0.75) else "tools")
+        at = self._random.choice([0, len(words), self._random.randint(0, len(words))])
+        words.insert(at, f'<span class="{name}">{self._words(1, 9)}{"!" * self._chance(0.5)}</span>')
+        return " ".join(words)
+
     def _article(self, headline: str) -> str:
         [paragraph_tag] = self._random.choices(["p", "div", "br"], [80, 12, 8])
         [depth] = self._random.choices([0, 1, 2], [90, 5, 5])
@@ -188,13 +229,22 @@ class _Composer:
             lambda: group("figure", "figcaption", 20),
             lambda: group("dl", self._random.choice(["dt", "dd"]), 10),
             lambda: f"<table><tbody>{group('tr', 'th', 2)}{group('tr', 'td', 5)}</tbody></table>",
+            lambda: topic(),
             *(partial(part, marked=True) for part in (self._advert, self._sidebar, self._tools)),
         ]
 
         def passage() -> str:
             return paragraph() + (self._random.choice(extras)() if self._chance(0.3) else "")
 
+        def topic() -> str:
+            name, tag = self._topic_name(), self._random.choice(["section", "section", "div"])
+            title = name.replace("-", " ").capitalize() if self._chance(0.5) else self._words(1, 6)
+            heading = self._kept("h2", title) if self._chance(0.8 if "-" in name else 0.3) else ""
+            return f'<{tag} id="{name}">{heading}{self._several(paragraph, 1, 3)}</{tag}>'
+
         def section() -> str:
+            if self._chance(0.4):
+                return topic()
             heading = self._some((extras[0], 0.7))
             tag = self._random.choice(["section", "div"])
             return f"<{tag}>{heading}{self._several(passage, 1, 3)}</{tag}>"
