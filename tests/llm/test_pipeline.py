@@ -21,7 +21,8 @@ def _run(spark, folder, rows, items):
 def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     chance = Random(0)
     clean = [prose(chance, chance.randint(60, 300)) for _ in range(20)]
-    one_line, fresh, item = prose(chance, 200, 200), prose(chance, 60), prose(chance, 15)
+    one_line = prose(chance, 200).replace("\n", " ")
+    fresh, item = prose(chance, 60), prose(chance, 15)
     staying = [*enumerate(clean), (20, one_line), (None, prose(chance, 20_000), None, None)]
     going = [
         (30, prose(chance, 200).replace(" ", "### ")),

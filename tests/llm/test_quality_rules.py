@@ -1,17 +1,18 @@
 """Document statistics, the robust estimate, and the verdicts."""
 
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import assert_runs_no_python, documents, prose
+from tests.llm.support import assert_runs_no_python, documents, prose, staging_no_python
 from tests.support import assert_same_rows
 from wagebasket.llm import queries
-from wagebasket.llm.quality_rules import keep_good_documents, text_statistics
-from wagebasket.llm.robust_covariance import chi_square_quantile, fit_mcd
+from wagebasket.llm.quality_rules import keep_good_documents, quality_verdicts, text_statistics
+from wagebasket.llm.robust_covariance import chi_square_quantile, fit_mcd, student_quantile
 
 
 def _count_slowly(text: str) -> tuple:
@@ -38,6 +39,11 @@ def test_chi_square_quantiles():
     assert chi_square_quantile(0.5, 7) == pytest.approx(6.3458, abs=1e-4)
 
 
+def test_student_quantiles_are_those_of_the_f_distribution():
+    assert student_quantile(0.99, 4, 20) == pytest.approx(4 * 4.4307, abs=1e-3)
+    assert student_quantile(0.999, 3, 10) == pytest.approx(3 * 12.553, abs=1e-2)
+
+
 def test_the_estimate_resists_outliers_and_copies(spark):
     chance = np.random.default_rng(0)
     covariance = np.array([[1, 0.8, 0], [0.8, 1, -0.3], [0, -0.3, 2]])
@@ -49,7 +55,7 @@ def test_the_estimate_resists_outliers_and_copies(spark):
     }
     rows = [(name, point.tolist()) for name, points in cohorts.items() for point in points]
     points = spark.createDataFrame(rows, "cohort string, vector array<double>")
-    models = {row.cohort: row for row in fit_mcd(points, [0.01] * 3).collect()}
+    models = {row.cohort: row for row in fit_mcd(points, 3).collect()}
     assert models.pop("alone").centre == pytest.approx(clean[0])
     for model in models.values():
         estimate = np.linalg.inv(np.reshape(model.precision, (3, 3)))
@@ -58,6 +64,42 @@ def test_the_estimate_resists_outliers_and_copies(spark):
         assert model.log_det == pytest.approx(np.log(np.linalg.det(estimate)))
 
 
+def test_the_steps_find_the_half_that_an_exhaustive_search_finds(spark):
+    chance = np.random.default_rng(0)
+    cohorts = {
+        str(nth): np.vstack(
+            [chance.multivariate_normal([0, 0], [[1, 0.9], [0.9, 1]], 8), chance.normal(0, 9, (5, 2))]
+        )
+        for nth in range(20)
+    }
+    rows = [(name, point.tolist()) for name, points in cohorts.items() for point in points]
+    points = spark.createDataFrame(rows, "cohort string, vector array<double>")
+    places = []
+    for model in fit_mcd(points, 2, tolerance=0, reweightings=0).collect():
+        halves = map(np.array, combinations(cohorts[model.cohort], 7))
+        tightest_first = sorted(halves, key=lambda half: np.linalg.det(np.cov(half.T)))
+        misses = [np.abs(half.mean(axis=0) - model.centre).max() for half in tightest_first]
+        places.append(np.argmin(misses))
+    # The steps descend from one start, so they can end near the top of the 1,716 halves and not at it.
+    assert places.count(0) >= 10 and max(places) < 17, places
+
+
+def test_a_document_that_is_odd_only_in_a_correlation_is_rejected(spark):
+    chance = Random(0)
+    texts = [prose(chance, 1500, round(4 * 10 ** chance.random())) for _ in range(150)]
+    # The full stops of long sentences with the capitals of short ones. Either alone is ordinary.
+    words = prose(chance, 1500, 25).split()
+    texts.append(" ".join(word.title() if at % 8 == 0 else word for at, word in enumerate(words)))
+    verdicts = quality_verdicts(documents(spark, enumerate(texts))).orderBy("doc_id").toPandas()
+    for count in ("n_capitals", "n_non_letters"):
+        assert 0.1 < (verdicts[count] / verdicts.word_chars).rank(pct=True)[150] < 0.9
+    assert verdicts.kept.tolist() == [True] * 150 + [False]
+
+
+def test_no_rows_give_no_rows(spark):
+    assert quality_verdicts(documents(spark, [])).collect() == []
+
+
 def test_outliers_are_judged_by_their_own_language_and_source(spark):
     chance = Random(0)
 
@@ -72,7 +114,8 @@ def test_outliers_are_judged_by_their_own_language_and_source(spark):
     junk += [text(40) * 2, "", None]
     ids = [None, 1, 1, *range(2, len(good) - 1)]
     docs = documents(spark, [*((n, *row) for n, row in zip(ids, good)), *enumerate(junk, 100)])
-    kept = keep_good_documents(docs)
+    with staging_no_python():
+        kept = keep_good_documents(docs)
     assert_runs_no_python(kept)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "kept"), [(doc_id, "theirs") for doc_id in ids])

@@ -2,38 +2,42 @@
 
 Two base rules reject what is too short or too repetitive anywhere. The other documents are compared
 with a robust estimate of their cohort, so a source of tables or code is held to its own standard.
-Everything runs in DataFrame operations, and no text is shuffled.
+Every spread and correlation comes from the data, and everything runs in DataFrame operations.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.llm.expressions import NOT_SPACE, let, matches, once, sliding, text_or_empty, total
-from wagebasket.llm.joins import lookup
-from wagebasket.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
-from wagebasket.storage.scratch import stage
+from wagebasket.llm.joins import lookup, sized, unused_name
+from wagebasket.llm.robust_covariance import fit_mcd, squared_distance, student_quantile
+from wagebasket.storage.scratch import scratch_folder, stage
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 
-# The share of a normal cohort that would be rejected. Real text has heavier tails.
+# The share of clean documents that would be rejected. Text has heavier tails than a normal
+# distribution, and so have distances from an estimate; they are taken to be Student's.
 FALSE_ALARM_RATE = 1e-4
+TAIL_DEGREES = 20
 
-# The length at which chance moves a document's rates as much as documents differ among themselves.
-NOISE_WORDS = 50
+# A cohort's own covariance weighs as much as that of all cohorts once it rests on so many documents.
+BORROWED_DOCUMENTS = 20
 
-# The transformed statistics, each with the spread below which differences don't matter. The arcsine
-# of the root gives a share about the same variance at any level.
-FEATURES = {
-    "ln(n_words)": 1.0,
-    "ln(word_chars / n_words)": 0.05,
-    "asin(sqrt(n_symbols / word_chars))": 0.04,
-    "asin(sqrt(n_capitals / word_chars))": 0.05,
-    "asin(sqrt(n_non_letters / word_chars))": 0.06,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.25,
-    "asin(sqrt(n_repeat_words / n_words))": 0.15,
-}
+# The transformed statistics. Each varies among all ordinary texts, and none with their length: a
+# count that is mostly zero would leave the clean half without any spread. So symbols count among
+# the non-letters, and repetition is left to the base rule. A text's last sentence has all its
+# marks but on average half its words, hence the half. One percent keeps the logarithms finite.
+FEATURES = (
+    "ln(word_chars / n_words)",
+    "ln(greatest(n_capitals - 0.5D, 0) / word_chars + 0.01)",
+    "ln(greatest(n_non_letters - 0.5D, 0) / word_chars + 0.01)",
+    "asin(sqrt(n_short_words / n_words))",
+)
+
+# Words of up to three letters, which are mostly those that hold running text together.
+SHORT_WORD = rf"(?<!{NOT_SPACE})\p{{L}}{{1,3}}(?!{NOT_SPACE})"
 
 
 def quality_verdicts(docs: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE) -> DataFrame:
@@ -43,23 +47,25 @@ def quality_verdicts(docs: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE
     same ``lang`` and ``source`` that pass the base rules, discounted for the noise of short texts.
     It is null where a base rule fails.
 
-    A null or empty text has no words and fails. A null language or source is a value like any
-    other. Ids play no part, so every row gets its verdict, repeated or not; in the estimate, copies
-    count once. The only document of a cohort is kept. Other columns are ignored, and no rows give
-    no rows.
+    A null or empty text has no words and fails, and a very long one is measured whole. A null
+    language or source is a value like any other. Ids play no part, so every row gets its verdict,
+    repeated or not; in the estimate, copies count once. The only document of a cohort is kept.
+    Other columns are ignored, and no rows give no rows.
     """
-    measured = stage(_measured(docs, F.col("doc_id")))
-    return _judged(measured, _fitted(measured), false_alarm_rate, F.col("doc_id"))
+    return _judged(stage(_measured(docs)), false_alarm_rate).drop("digest")
 
 
 def keep_good_documents(docs: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE) -> DataFrame:
     """The rows that :func:`quality_verdicts` keeps, with all their columns.
 
-    The texts are measured a second time, which spares shuffling them to meet their verdicts.
+    Each text is measured once. It is shuffled only if the rejects are too many to broadcast.
     """
-    measured = _measured(docs, F.struct("*").alias("document"))
-    judged = _judged(measured, _fitted(measured), false_alarm_rate, F.col("document.doc_id"))
-    return judged.where("kept").select("document.*")
+    owner, digest = unused_name("owner", docs), unused_name("digest", docs)
+    with scratch_folder(docs.sparkSession, "quality") as folder:
+        judged = _judged(stage(_measured(docs), f"{folder}/measured"), false_alarm_rate)
+        rejects = stage(judged.where("NOT kept").select("doc_id", "digest").toDF(owner, digest))
+    same_document = F.col("doc_id").eqNullSafe(F.col(owner)) & (_digest() == F.col(digest))
+    return docs.join(sized(rejects), same_document, "left_anti")
 
 
 def text_statistics(text: Column) -> Column:
@@ -77,6 +83,7 @@ def text_statistics(text: Column) -> Column:
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
             "n_capitals": occurrences(r"\p{Lu}"),
+            "n_short_words": occurrences(SHORT_WORD),
             "n_non_letters": occurrences(r"[^\p{L}\x20\x09-\x0D\p{M}]"),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
@@ -111,10 +118,21 @@ def _repeated_words(words: Column) -> Column:
     return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_starts), covered))
 
 
-def _measured(docs: DataFrame, carried: Column) -> DataFrame:
-    cohort = F.to_json(F.array(F.col("lang").cast("string"), F.col("source").cast("string")))
+def _cohort() -> Column:
+    return F.to_json(F.array(F.col("lang").cast("string"), F.col("source").cast("string")))
+
+
+def _digest() -> Column:
+    """A hash of all that a verdict depends on, for rows whose ids repeat or are null."""
+    return F.xxhash64(_cohort(), text_or_empty())
+
+
+def _measured(docs: DataFrame) -> DataFrame:
     counted = docs.select(
-        carried, cohort.alias("cohort"), once(text_statistics(text_or_empty())).alias("counts")
+        "doc_id",
+        _digest().alias("digest"),
+        _cohort().alias("cohort"),
+        once(text_statistics(text_or_empty())).alias("counts"),
     )
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return (
@@ -125,18 +143,16 @@ def _measured(docs: DataFrame, carried: Column) -> DataFrame:
     )
 
 
-def _fitted(measured: DataFrame) -> DataFrame:
-    return fit_mcd(measured.where(~F.col("base_failed")), list(FEATURES.values()))
-
-
-def _judged(
-    measured: DataFrame, model: DataFrame, false_alarm_rate: float, doc_id: Column
-) -> DataFrame:
-    cutoff = chi_square_quantile(1 - false_alarm_rate, len(FEATURES))
-    reliability = F.col("n_words") / (F.col("n_words") + NOISE_WORDS)
+def _judged(measured: DataFrame, false_alarm_rate: float) -> DataFrame:
+    """Chance moves a text's rates in inverse proportion to its length, which the distance allows for."""
+    usable = measured.where(~F.col("base_failed")).select("cohort", "vector", "n_words")
+    lengths = usable.distinct().groupBy("cohort").agg(F.exp(F.avg(F.ln("n_words"))).alias("usual"))
+    model = stage(fit_mcd(usable, len(FEATURES), BORROWED_DOCUMENTS).join(lengths, "cohort"))
+    cutoff = student_quantile(1 - false_alarm_rate, len(FEATURES), TAIL_DEGREES)
+    reliability = F.col("n_words") / (F.col("n_words") + F.col("usual"))
     distance = squared_distance("vector", "centre", "precision", len(FEATURES)) * reliability
     return (
-        lookup(measured, model, "cohort", doc_id, "left")
+        lookup(measured, model, "cohort", F.struct("doc_id", "digest"), "left")
         .withColumn("distance", distance)
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0)) <= cutoff))
         .drop("vector", *model.columns)

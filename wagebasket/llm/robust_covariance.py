@@ -8,8 +8,10 @@ A step is one scan. Rows are summed on the map side into narrow shells of equal
 nearest half is put together from those, so no task ever holds the rows of a group.
 """
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -19,33 +21,48 @@ from wagebasket.storage.scratch import scratch_folder, stage
 
 SHELLS_PER_LOG_UNIT = 32
 REWEIGHTING_SHARE = 0.975
+SIGMAS_BETWEEN_QUARTILES = 1.349
+
+# Added to every variance, only so that a constant coordinate leaves the covariance invertible.
+MIN_VARIANCE = 1e-8
 
 
 def fit_mcd(
-    points: DataFrame, resolution: Sequence[float], tolerance: float = 0.01, max_steps: int = 30
+    points: DataFrame,
+    size: int,
+    borrowed_rows: int = 0,
+    tolerance: float = 0.01,
+    max_steps: int = 30,
+    reweightings: int = 2,
 ) -> DataFrame:
     """A stored table of ``cohort``, ``centre``, ``precision`` (row by row) and ``log_det``.
 
-    ``points`` has a non-null ``cohort`` and a ``vector`` of doubles. ``resolution`` gives, for each
-    coordinate, a spread too small to matter. Its square is added to the variance, which keeps the
-    covariance invertible for constant coordinates and for cohorts of even one row. Equal points
-    count once, so that a mass of copies can't pass for the clean half. The steps end when no
-    cohort's log determinant falls by more than ``tolerance``.
+    ``points`` has a non-null ``cohort`` and a ``vector`` of ``size`` doubles. Equal points count
+    once, so that a mass of copies can't pass for the clean half. A few rows say little about a
+    covariance, so each cohort is given the weight of ``borrowed_rows`` more that scatter as the
+    clean parts of all cohorts do. The steps end when no cohort's log determinant falls by more
+    than ``tolerance``.
+
+    Beside many outliers the nearest half is most of the clean points, so the first reweighted model
+    is too wide and lets in more than its share. The second corrects that.
     """
-    size = len(resolution)
     with scratch_folder(points.sparkSession, "mcd") as folder:
-        points = stage(points.select("cohort", "vector").distinct(), f"{folder}/points")
-        model = stage(_median_start(points, resolution), f"{folder}/start")
-        for step in range(max_steps):
+        paths = (f"{folder}/{number}" for number in count())
+        points = stage(points.select("cohort", "vector").distinct(), next(paths))
+        model = stage(_median_start(points, size), next(paths))
+        for _ in range(max_steps):
             nearest = _nearest_half(_with_distance(points, model, size), size)
             progress = Observation()
             gain = F.max(F.col("earlier_log_det") - F.col("log_det")).alias("gain")
-            model = _estimate(nearest, resolution, 0.5).observe(progress, gain)
-            model = stage(model, f"{folder}/step-{step}")
+            model = _estimate(nearest, size, 0.5, borrowed_rows, next(paths))
+            model = stage(model.observe(progress, gain), next(paths))
             if (progress.get.get("gain") or 0) <= tolerance:
                 break
-        model = stage(_reweighted(points, model, resolution), f"{folder}/reweighted")
-        return stage(_reweighted(points, model, resolution))
+        for _ in range(reweightings):
+            inliers = _inliers(_with_distance(points, model, size), size)
+            model = _estimate(inliers, size, REWEIGHTING_SHARE, borrowed_rows, next(paths))
+            model = stage(model, next(paths))
+        return stage(model.drop("earlier_log_det"))
 
 
 def squared_distance(vector: str, centre: str, precision: str, size: int) -> Column:
@@ -68,10 +85,26 @@ def chi_square_share(value: float, degrees: int) -> float:
 
 def chi_square_quantile(share: float, degrees: int) -> float:
     """The squared distance within which ``share`` of a normal distribution lies."""
-    low, high = 0.0, 256.0
-    while high - low > 1e-6:
+    return _first_reaching(share, lambda value: chi_square_share(value, degrees), 256.0)
+
+
+def student_quantile(share: float, size: int, degrees: float) -> float:
+    """The same for Student's distribution in ``size`` dimensions, by the incomplete beta function."""
+    a, b = size / 2, degrees / 2
+
+    def within(x: float) -> float:
+        logs = (math.lgamma(a + b + k) - math.lgamma(b + k + 1) - math.lgamma(a) for k in range(999))
+        return 1 - sum(math.exp(log) * x**a * (1 - x) ** (b + k) for k, log in enumerate(logs))
+
+    x = _first_reaching(share, within, 1.0)
+    return degrees * x / (1 - x)
+
+
+def _first_reaching(share: float, rising: Callable[[float], float], high: float) -> float:
+    low = 0.0
+    while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_share(middle, degrees) < share else (low, middle)
+        low, high = (middle, high) if rising(middle) < share else (low, middle)
     return high
 
 
@@ -92,14 +125,19 @@ def _moments(size: int) -> list[Column]:
     return [*sums, F.max("log_det").alias("log_det")]
 
 
-def _median_start(points: DataFrame, resolution: Sequence[float]) -> DataFrame:
-    axes = range(len(resolution))
-    medians = [F.percentile_approx(F.col("vector")[i], 0.5, 1000) for i in axes]
-    precision = [(i == j) / resolution[i] ** 2 for i in axes for j in axes]
-    return points.groupBy("cohort").agg(
-        F.array(*medians).alias("centre"),
-        F.lit(precision).alias("precision"),
-        F.lit(math.inf).alias("log_det"),
+def _median_start(points: DataFrame, size: int) -> DataFrame:
+    """The medians, and uncorrelated spreads from the distances between the quartiles."""
+    quartiles = (f"percentile_approx(vector[{i}], array(0.25, 0.5, 0.75), 1000)" for i in range(size))
+    variance = "(pow((q[{0}][2] - q[{0}][0]) / {1}D, 2) + {2}D)"
+    cells = (
+        f"{int(i == j)} / {variance.format(i, SIGMAS_BETWEEN_QUARTILES, MIN_VARIANCE)}"
+        for i, j in product(range(size), repeat=2)
+    )
+    return (
+        points.groupBy("cohort")
+        .agg(F.array(*map(F.expr, quartiles)).alias("q"))
+        .selectExpr("cohort", "transform(q, q -> q[1]) centre", f"array({', '.join(cells)}) precision")
+        .withColumn("log_det", F.lit(math.inf))
     )
 
 
@@ -126,31 +164,26 @@ def _nearest_half(points: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _reweighted(points: DataFrame, model: DataFrame, resolution: Sequence[float]) -> DataFrame:
-    """The model of the points that ``model`` takes for inliers.
-
-    Beside many outliers the nearest half is most of the clean points, so the first model is too
-    wide and lets in more than its share. A second pass corrects that.
-    """
-    size = len(resolution)
-    inliers = (
-        _with_distance(points, model, size)
-        .where(F.col("distance") <= chi_square_quantile(REWEIGHTING_SHARE, size))
-        .groupBy("cohort")
-        .agg(*_moments(size))
-    )
-    return _estimate(inliers, resolution, REWEIGHTING_SHARE).drop("earlier_log_det")
+def _inliers(points: DataFrame, size: int) -> DataFrame:
+    """Moments of the points within the distance that holds most of a normal distribution."""
+    is_near = F.col("distance") <= chi_square_quantile(REWEIGHTING_SHARE, size)
+    return points.where(is_near).groupBy("cohort").agg(*_moments(size))
 
 
-def _estimate(moments: DataFrame, resolution: Sequence[float], share: float) -> DataFrame:
-    """The model from the moments of the innermost ``share`` of each cohort."""
-    size = len(resolution)
+def _estimate(moments: DataFrame, size: int, share: float, borrowed: int, path: str) -> DataFrame:
+    """The model from the moments of the innermost ``share`` of each cohort, stored at ``path``."""
     consistency = share / chi_square_share(chi_square_quantile(share, size), size + 2)
+    scatter = [
+        f"{consistency}D * (s_{min(i, j)}_{max(i, j)} - s_{i} * s_{j} / n)"
+        for i, j in product(range(size), repeat=2)
+    ]
+    overall = Observation()
+    pooled = (F.expr(f"coalesce(try_divide(sum({cell}), sum(n - 1)), 0)") for cell in scatter)
+    moments = stage(moments.observe(overall, F.to_json(F.array(*pooled)).alias("cells")), path)
+    common = json.loads(overall.get.get("cells") or "null") or [0.0] * len(scatter)
     covariance = ", ".join(
-        f"{consistency}D * (s_{min(i, j)}_{max(i, j)} - s_{i} * s_{j} / n) / n"
-        f" + {(i == j) * resolution[i] ** 2}D"
-        for i in range(size)
-        for j in range(size)
+        f"({own} + {borrowed * usual}D) / (n + {borrowed}) + {(at % (size + 1) == 0) * MIN_VARIANCE}D"
+        for at, (own, usual) in enumerate(zip(scatter, common))
     )
     centre = ", ".join(f"s_{i} / n" for i in range(size))
     return moments.selectExpr(
