@@ -109,3 +109,7 @@ def test_a_lossless_vocabulary_gives_the_text_back(spark):
     odd = spark.createDataFrame([(3, None), (4, [-1, None, 10**6])], "n long, ids array<int>")
     encoded = encode(documents(spark, rows), path).union(odd)
     assert_same_rows(decode(encoded, path), [*rows, (3, ""), (4, "")])
+
+
+def test_no_rows_give_no_rows(spark):
+    assert encode(documents(spark, [])).collect() == []

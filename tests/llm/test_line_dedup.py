@@ -51,5 +51,20 @@ def test_random_texts_of_few_lines_agree_with_sql(spark, small, tmp_path):
     assert_agrees_with_sql(result, queries_sql.DEDUPLICATED_LINES, documents=docs)
 
 
+def test_the_stored_documents_equal_one_pass_with_a_set_of_windows(spark, medium):
+    seen, expected = set(), []
+    for row in queries.read_table(spark, medium, "documents").orderBy("doc_id").collect():
+        lines, removed = row.text.split("\n"), set()
+        filled = [(at, line.encode().strip()) for at, line in enumerate(lines) if line.encode().strip()]
+        for places, window in (zip(*filled[at : at + 3]) for at in range(len(filled) - 2)):
+            removed.update(range(places[0], places[-1] + 1) if window in seen else ())
+            seen.add(window)
+        kept = (line for at, line in enumerate(lines) if at not in removed)
+        expected.append((row.doc_id, "\n".join(kept), len(removed)))
+    assert any(n_removed for *_, n_removed in expected)
+    result = queries.deduplicated_lines(spark, medium)
+    assert_same_rows(result.select("doc_id", "text", "n_removed"), expected)
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()

@@ -1,5 +1,6 @@
 """The byte network and the classifier around it."""
 
+import math
 from unittest.mock import patch
 
 import numpy as np
@@ -28,6 +29,22 @@ def test_every_run_of_bytes_lies_in_a_chunk_of_its_own_text(length):
     assert all(chunk[:length] in text for chunk in own)
 
 
+@pytest.mark.parametrize("length, starts", [(0, [0]), (128, [0]), (300, [0, 120, 172])])
+def test_a_probability_equals_a_forward_pass_in_plain_loops(network, length, starts):
+    text, logits = np.random.default_rng(length).bytes(length), []
+    for start in starts:
+        chunk = text[start : start + 128].ljust(128, b"\xff")
+        grams = [chunk[at : at + FILTER_BYTES] for at in range(128 - FILTER_BYTES + 1)]
+        pooled = [
+            max(sum(weights[byte, offset] for offset, byte in enumerate(gram)) for gram in grams)
+            for weights in network.filters.T
+        ]
+        units = zip(network.hidden.T, network.hidden_bias, network.output)
+        logits.append(sum(out * math.tanh(sum(into * pooled) + bias) for into, bias, out in units))
+    logit = sum(logits) / len(logits) + network.output_bias[0]
+    assert network.probabilities([b"other", text])[1] == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
 def test_gradients_equal_finite_differences(network):
     texts, labels = [b"plain words " * 30, b"", bytes(range(200))], np.array([1, 0, 0])
 

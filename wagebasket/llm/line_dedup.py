@@ -33,9 +33,10 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     window. The first occurrence has the least ``doc_id`` and then the least line number, so a text
     also loses what it repeats of itself.
 
-    A null text stays null, and a text with fewer lines than a window stays whole. Null ids come
-    last. Rows equal in id and text are one occurrence and get the same result; other ties between
-    ids go by a hash of the text. Other columns are ignored, and no rows give no rows.
+    A null text stays null, a text with fewer lines than a window stays whole, and a very long one
+    has all its windows hashed. Null ids come last. Rows equal in id and text are one occurrence and
+    get the same result; other ties between ids go by a hash of the text. Other columns are ignored,
+    and no rows give no rows.
     """
     marked = _with_removed_spans(docs.select("doc_id", "text"), window_lines, "removed")
     return marked.select(

@@ -21,32 +21,42 @@ Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts too. Repeated rows share a fate."""
+    """Drop what the quality rules reject, null and empty texts too.
+
+    A very long text is measured whole and isn't rejected for its length. Repeated rows share a fate.
+    """
     return keep_good_documents(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Cut runs of lines that an earlier document has, and drop documents that had nothing else.
 
-    Null and empty texts stay as they are, and repeated rows share a fate.
+    Null and empty texts stay as they are, and very long ones are searched whole. The least id keeps
+    a run, and repeated rows share a fate.
     """
     return keep_first_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keep the least id of each group of similar texts, once. Null ids and wordless texts stay."""
+    """Keep the least id of each group of similar texts, once.
+
+    Null ids and null or wordless texts stay. Very long texts are compared by all their shingles.
+    """
     return keep_one_of_each_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drop documents with a passage of ``benchmark``, with their repeats. Wordless texts stay."""
+    """Drop documents with a passage of ``benchmark``, with their repeats.
+
+    Null and wordless texts stay. A very long text goes wherever in it the passage lies.
+    """
     return keep_uncontaminated(docs, read_table(spark, location, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Each row's id, language, source and ``token_ids``, with a digest of what they decode to.
 
-    A null or empty text has no tokens, and repeated rows stay repeated.
+    A null or empty text has no tokens, a very long one is never cut, and repeated rows stay.
     """
     summary = {"n_tokens": F.size("token_ids"), "decoded_sha256": F.sha2("decoded", 256)}
     encoded = encode_and_decode(docs, keep=("doc_id", "lang", "source"))
