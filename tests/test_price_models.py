@@ -7,6 +7,8 @@ from itertools import count, product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -258,3 +260,30 @@ def test_every_lasting_step_is_found_and_every_category_is_reported(spark):
     breaks = price_trend_breaks(source_table(spark, "price_obs", rows)).orderBy("category_code")
     found = breaks.select("status", "break_month", F.round("level_shift_pct").cast("int"))
     assert shown(found) == [expected for *_, expected in series] + ["too short None None"]
+
+
+def test_sticky_prices_give_few_false_breaks_and_their_real_steps_are_found(spark, tmp_path):
+    """Each month an outlet reprices with chance 0.2, to a 3% trend or from its last price."""
+    chance, months, frames = np.random.default_rng(0), np.arange(120), []
+    kinds = [(2, 0, 0), (5, 0, 0), (50, 0, 0), (5, 1, 0), (5, 0, 0.25), (50, 0, 0.1)]
+    for kind, (outlets, memory, step) in enumerate(kinds):
+        logs = np.zeros((120, 200, outlets))
+        for month in months[1:]:
+            anchor = logs[month - 1] if memory else 0.03 * month / 12
+            fresh = anchor + chance.normal(0, 0.05, logs[0].shape)
+            logs[month] = np.where(chance.random(fresh.shape) < 0.2, fresh, logs[month - 1])
+        logs[60:] += step
+        month, category, outlet = np.indices(logs.shape).reshape(3, -1)
+        columns = {
+            "value": (50 * np.exp(logs.ravel())).round(2),
+            "category_code": 1000 * kind + category,
+            "date_from": (np.datetime64("2008-01") + month).astype("datetime64[D]"),
+            "outlet_id": outlet,
+        }
+        frames.append(pa.table(columns))
+    pq.write_table(pa.concat_tables(frames), tmp_path / "prices.parquet", row_group_size=200_000)
+    breaks = price_trend_breaks(spark.read.parquet(str(tmp_path))).where("status = 'break'").collect()
+    flagged = {row.category_code for row in breaks if row.category_code < 4000}
+    found = {row.category_code for row in breaks if row.break_month == date(2013, 1, 1)}
+    shares = np.bincount([code // 1000 for code in flagged | found], minlength=6) / 200
+    assert max(shares[:4]) <= 0.05 and min(shares[4:]) >= 0.9, shares

@@ -7,7 +7,11 @@ taken out.
 
 Then, at every month, a straight line through the year before and another through the year after are
 compared with one line through both (a moving Chow test). A break is where two lines fit best
-locally, fit much better than one, and differ by enough to matter.
+locally, fit much better than one, and differ by enough to matter and by more than chance explains.
+
+Shelf prices are sticky, so a path strays from its trend for months on end, and its scatter around a
+line says little about chance. Chance is therefore measured as for a random walk with the category's
+own monthly noise, which is the most persistent that such straying can be.
 """
 
 import math
@@ -29,14 +33,20 @@ MIN_SIDE_MONTHS = 9
 TYPO = math.log(3)
 BLIP = 0.05
 
-# The scatter around a trend is taken to be at least this, so that flawless data scores finitely.
+# Scatter and noise are taken to be at least this, so that flawless data scores finitely.
 MIN_SCATTER = 0.002
 
+# The F statistic by which two lines must fit better than one.
+MIN_GAIN = 25
+
+# A step counts for less than a turn, because one outlet's repricing can fake it.
+STEP_WEIGHT = 2 / 3
+
 SHELF = (*CATEGORY, "outlet_id")
 
 
 def price_trend_breaks(
-    price_obs: DataFrame, min_change_pct: float = 5.0, min_score: float = 25.0
+    price_obs: DataFrame, min_change_pct: float = 5.0, min_score: float = 18.0
 ) -> DataFrame:
     """A row with ``status`` "break" per category and ``break_month``, the first of a new trend.
 
@@ -45,15 +55,17 @@ def price_trend_breaks(
 
     ``trend_before_pct`` and ``trend_after_pct`` are yearly rates, and ``level_shift_pct`` is the
     step between the two trends. The rates must differ, or the step reach, ``min_change_pct``.
-    ``score`` is the break's F statistic; ``min_score`` is high because shelf prices are sticky, so
-    their scatter is far from independent. ``outlets`` is the mean number behind each month.
+    ``score`` weighs the squares of the turn and the step in standard errors. By the default
+    ``min_score``, under 5% of ten-year series without a break get one. ``outlets`` is the mean
+    number behind each month.
     """
     turn = F.abs(F.col("trend_after_pct") - F.col("trend_before_pct"))
     matters = F.greatest(turn, F.abs("level_shift_pct")) >= min_change_pct
+    is_clear = (F.col("gain") >= MIN_GAIN) & (F.col("score") >= min_score)
 
     def find(readings: DataFrame) -> DataFrame:
         tested = _tested(_price_path(_category_changes(_outlet_changes(readings))))
-        return _reported(tested, matters & (F.col("score") >= min_score))
+        return _reported(tested, matters & is_clear)
 
     month, log = month_number("date_from").alias("month"), F.log("value").alias("log")
     return per_key(usable_prices(price_obs).select(*SHELF, month, log), CATEGORY, find)
@@ -146,13 +158,31 @@ def _line(*sides: str) -> tuple[Column, Column, Column]:
     return slope, y / n + slope * (F.col("month") - 0.5 - x / n), error
 
 
+def _per_outlet() -> Column:
+    return F.try_divide(F.lit(1), "outlets")
+
+
+def _with_noise(paths: DataFrame) -> DataFrame:
+    """Add the ``noise``: the variance of one outlet's monthly change, from all months but this one.
+
+    It is measured by how each change differs from the one before, which no trend affects.
+    """
+    category = Window.partitionBy(*CATEGORY)
+    path, before, earlier = (F.lag("path", months).over(_in_time()) for months in range(3))
+    wobble = (path - 2 * before + earlier) ** 2 / (_per_outlet() + F.lag(_per_outlet()).over(_in_time()))
+    own = _in_time().rowsBetween(0, 1)
+    others = F.sum("wobble").over(category) - F.coalesce(F.sum("wobble").over(own), F.lit(0.0))
+    months = F.count("wobble").over(category) - F.count("wobble").over(own)
+    return paths.withColumn("wobble", wobble).withColumn("noise", F.try_divide(others, months))
+
+
 def _tested(paths: DataFrame) -> DataFrame:
     """The figures of a break at each month; null where a side has too few months."""
     x, y = F.when(F.col("path").isNotNull(), F.col("month").cast("double")), F.col("path")
 
     def sums(first: int, last: int) -> Column:
         side = _in_time().rowsBetween(first, last)
-        terms = (x, y, x * x, x * y, y * y, F.col("outlets"))
+        terms = (x, y, x * x, x * y, y * y, F.col("outlets"), _per_outlet())
         return F.array(F.count(y).over(side), *(F.sum(term).over(side) for term in terms))
 
     def percent(log_change: Column) -> Column:
@@ -163,34 +193,40 @@ def _tested(paths: DataFrame) -> DataFrame:
     new_slope, new_height, new_error = _line("new")
     points = old[0] + new[0]
     scatter = F.greatest((old_error + new_error) / (points - 4), F.lit(MIN_SCATTER**2))
+    gain = F.rint(50 * (_line("old", "new")[2] - old_error - new_error) / scatter) / 100
+    # For a line through n steps of a random walk, these are the variances of its slope and its end.
+    turn = (new_slope - old_slope) ** 2 / (6 / 5 / old[0] + 6 / 5 / new[0])
+    step = (new_height - old_height) ** 2 / (2 / 15 * points)
+    noise = F.greatest(F.col("noise") * (old[7] + new[7]) / points, F.lit(MIN_SCATTER**2))
     figures = {
         "trend_before_pct": percent(12 * old_slope),
         "trend_after_pct": percent(12 * new_slope),
         "level_shift_pct": percent(new_height - old_height),
-        "score": (_line("old", "new")[2] - old_error - new_error) / 2 / scatter,
+        "score": (turn + STEP_WEIGHT * step) / noise,
         "outlets": (old[6] + new[6]) / points,
     }
     can_test = y.isNotNull() & (F.least(old[0], new[0]) >= MIN_SIDE_MONTHS)
     sides = {"old": sums(-SIDE_MONTHS, -1), "new": sums(0, SIDE_MONTHS - 1)}
-    return paths.withColumns(sides).select(
+    return _with_noise(paths).withColumns(sides).select(
         *CATEGORY,
         "month",
+        F.when(can_test, gain).alias("gain"),
         F.expr("make_date(floor(month / 12), pmod(month, 12) + 1, 1)").alias("break_month"),
         *(F.when(can_test, F.rint(100 * figures[name]) / 100).alias(name) for name in figures),
     )
 
 
 def _reported(tested: DataFrame, is_strong: Column) -> DataFrame:
-    """The strong months that outscore all others within most of a year, or else one plain row."""
-    score, category = F.col("score"), Window.partitionBy(*CATEGORY)
+    """The strong months that fit best within most of a year, or else one plain row."""
+    gain, category = F.col("gain"), Window.partitionBy(*CATEGORY)
 
     def rival(first: int, last: int) -> Column:
-        return F.coalesce(F.max(score).over(_in_time().rowsBetween(first, last)), F.lit(-1.0))
+        return F.coalesce(F.max(gain).over(_in_time().rowsBetween(first, last)), F.lit(-1.0))
 
-    is_peak = (score > rival(2 - SIDE_MONTHS, -1)) & (score >= rival(1, SIDE_MONTHS - 2))
-    is_break, figures = F.col("is_break"), tested.drop(*CATEGORY, "month").columns
+    is_peak = (gain > rival(2 - SIDE_MONTHS, -1)) & (gain >= rival(1, SIDE_MONTHS - 2))
+    is_break, figures = F.col("is_break"), tested.drop(*CATEGORY, "month", "gain").columns
     stands_in = ~F.max(is_break).over(category) & (F.col("month") == F.min("month").over(category))
-    plain = F.when(F.count(score).over(category) > 0, "no break").otherwise("too short")
+    plain = F.when(F.count(gain).over(category) > 0, "no break").otherwise("too short")
     return (
         tested.withColumn("is_break", F.coalesce(is_peak & is_strong, F.lit(False)))
         .select(
