@@ -83,7 +83,7 @@ def test_repetitive_texts_take_seconds_and_equal_a_plain_window_search(spark):
     expected = []
     for doc_id, words in enumerate(docs):
         runs = [(at, tuple(words[at : at + size])) for at in range(len(words)) for size in (7, 10)]
-        hits = [(n, at, len(run)) for at, run in runs for n, own in enumerate(windows) if run in own]
+        hits = [(n, at, len(run)) for at, run in runs for n in range(4) if run in windows[n]]
         hit_words = {at + step for _, at, size in hits for step in range(size)}
         expected.append((doc_id, len(hit_words), sorted({item for item, *_ in hits})))
 

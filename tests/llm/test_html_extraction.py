@@ -59,7 +59,7 @@ LAYOUTS = [
 ]
 
 # Written and labelled by hand: what is set into the story, and what that adds to its text.
-THIRD = "Shops on the far bank expect twice as many customers, and rents have already begun to rise."
+THIRD = "Shops on the far bank expect twice as many customers, and rents have begun to rise."
 PITCH = "Boats at half price, only today."
 INSERTS = [
     (f'<section id="social-impact"><h2>Effects</h2><p>{THIRD}</p></section>', f"Effects\n{THIRD}"),
@@ -68,8 +68,8 @@ INSERTS = [
     (f'<div id="rail-history"><h2>Rail history</h2><p>{THIRD}</p></div>', f"Rail history\n{THIRD}"),
     (f'<div class="commentary"><p>{THIRD}</p></div>', THIRD),
     (f'<div class="popularity"><p>{THIRD}</p></div>', THIRD),
-    ('<p>It is a <span class="legal-term">right of way</span>, too.</p>', "It is a right of way, too."),
-    ('<p>See the <a class="related" href="/">old plan</a> for more.</p>', "See the old plan for more."),
+    ('<p>It is a <span class="legal-term">toll road</span>, too.</p>', "It is a toll road, too."),
+    ('<p>See the <a class="related" href="/">old plan</a> too.</p>', "See the old plan too."),
     ('<pre>x = 1 <span class="comment"># metres</span></pre>', "x = 1 # metres"),
     (f'<p>{THIRD} <span class="advert">{PITCH}</span></p>', THIRD),
     (f'<p>{THIRD}<span class="advert">{PITCH}</span> {FIRST}</p>', f"{THIRD} {FIRST}"),
@@ -148,7 +148,8 @@ def test_long_labelled_pages_are_learned_from_within_the_bytes_allowed(spark):
     rows = [(f"<nav>{LINKS}</nav><p>{'<p>'.join(lines)}", "\n".join(lines)) for lines in stories]
     labelled = spark.createDataFrame(rows * 2, "html string, main_text string")
     assert min(len(html) for html, _ in rows) > 2**17
-    assert [sample_pages(labelled, *bound).count() for bound in ((4, 2**30), (9, 300_000))] == [4, 2]
+    assert sample_pages(labelled, 4, 2**30).count() == 4
+    assert sample_pages(labelled, 9, 300_000).count() == 2
     texts = extract_main_text(labelled, train_extractor(labelled), keep=["main_text"])
     assert all(wanted == found for wanted, found in rows_of(texts))
 

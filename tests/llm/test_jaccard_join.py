@@ -100,7 +100,7 @@ def test_the_stored_documents_equal_comparing_all_their_shingle_sets(spark, medi
     links = [
         (i, j)
         for (i, a), (j, b) in combinations(sets.items(), 2)
-        if 4 * max(len(a), len(b)) <= 5 * min(len(a), len(b)) and 9 * len(a & b) >= 4 * (len(a) + len(b))
+        if 4 * max(len(a), len(b)) <= 5 * min(len(a), len(b)) and 5 * len(a & b) >= 4 * len(a | b)
     ]
     least = _components(links)
     assert least

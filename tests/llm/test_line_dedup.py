@@ -55,7 +55,7 @@ def test_the_stored_documents_equal_one_pass_with_a_set_of_windows(spark, medium
     seen, expected = set(), []
     for row in queries.read_table(spark, medium, "documents").orderBy("doc_id").collect():
         lines, removed = row.text.split("\n"), set()
-        filled = [(at, line.encode().strip()) for at, line in enumerate(lines) if line.encode().strip()]
+        filled = [(at, bare) for at, line in enumerate(lines) if (bare := line.encode().strip())]
         for places, window in (zip(*filled[at : at + 3]) for at in range(len(filled) - 2)):
             removed.update(range(places[0], places[-1] + 1) if window in seen else ())
             seen.add(window)

@@ -66,12 +66,10 @@ def test_the_estimate_resists_outliers_and_copies(spark):
 
 def test_the_steps_find_the_half_that_an_exhaustive_search_finds(spark):
     chance = np.random.default_rng(0)
-    cohorts = {
-        str(nth): np.vstack(
-            [chance.multivariate_normal([0, 0], [[1, 0.9], [0.9, 1]], 8), chance.normal(0, 9, (5, 2))]
-        )
-        for nth in range(20)
-    }
+    cohorts = {}
+    for nth in range(20):
+        clean = chance.multivariate_normal([0, 0], [[1, 0.9], [0.9, 1]], 8)
+        cohorts[str(nth)] = np.vstack([clean, chance.normal(0, 9, (5, 2))])
     rows = [(name, point.tolist()) for name, points in cohorts.items() for point in points]
     points = spark.createDataFrame(rows, "cohort string, vector array<double>")
     places = []
@@ -80,7 +78,8 @@ def test_the_steps_find_the_half_that_an_exhaustive_search_finds(spark):
         tightest_first = sorted(halves, key=lambda half: np.linalg.det(np.cov(half.T)))
         misses = [np.abs(half.mean(axis=0) - model.centre).max() for half in tightest_first]
         places.append(np.argmin(misses))
-    # The steps descend from one start, so they can end near the top of the 1,716 halves and not at it.
+    # The steps descend from one start, so they can end near the top of the 1,716 halves and not at
+    # it.
     assert places.count(0) >= 10 and max(places) < 17, places
 
 

@@ -55,7 +55,8 @@ def test_targets_equal_brute_force_and_the_samples_meet_them(spark, uneven, budg
     docs, sizes, weights = uneven
     mix = SourceMix(docs)
     found = by_source(mix.repetitions(mix.recipe(weighing(spark, weights), budget, max_epochs)))
-    wanted = filled_slowly(sizes, weights, sum(sizes.values()) if budget is None else budget, max_epochs)
+    budget = sum(sizes.values()) if budget is None else budget
+    wanted = filled_slowly(sizes, weights, budget, max_epochs)
     assert found.keys() == wanted.keys()
     for source, rows in found.items():
         target = float(wanted[source])

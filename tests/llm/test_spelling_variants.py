@@ -32,7 +32,7 @@ def grouped_slowly(counts: dict[str, int]) -> list[tuple]:
     def root(word: str) -> str:
         return root(forms[word]) if forms[word] else word
 
-    return [(w, forms[w], root(w), n, len(near[w]), counts.get(forms[w])) for w, n in counts.items()]
+    return [(w, forms[w], root(w), counts[w], len(near[w]), counts.get(forms[w])) for w in counts]
 
 
 def occurrences(spark, counts: dict):

@@ -96,7 +96,7 @@ def test_a_member_that_breaks_off_gives_the_records_before_the_break(follows):
 
 
 @pytest.mark.parametrize("level", [0, 6])
-@pytest.mark.parametrize("rest, lost", [(b"", 8), (_record(BLOCKS[3]), 100)], ids=["checksum", "cut"])
+@pytest.mark.parametrize("rest, lost", [(b"", 8), (_record(BLOCKS[3]), 100)], ids=["sum", "cut"])
 def test_a_lone_intact_record_before_a_break_is_recovered_once(level, rest, lost):
     broken = gzip.compress(_record(b"intact") + rest, level)[:-lost] + bytes(8)
     intact, gap, after = salvage(broken + gzip.compress(_record(b"after")))
@@ -128,9 +128,11 @@ def test_streaming_in_small_pieces_equals_holding_the_member(place, lost, cut_of
 
 @pytest.mark.parametrize("name", [b"Note", b"WARC-Type"])
 def test_a_damaged_header_full_of_version_lines_takes_linear_time(name):
-    damaged, start = b"WARC/1.1\r\n" + (name + b": WARC/1.1\r\n") * 100_000 + b"?", time.process_time()
+    damaged = b"WARC/1.1\r\n" + (name + b": WARC/1.1\r\n") * 100_000 + b"?"
+    start = time.process_time()
     gap, record = salvage(damaged + _record(b"good"))
-    assert (gap.length, record.block) == (len(damaged), b"good") and time.process_time() - start < 10
+    assert (gap.length, record.block) == (len(damaged), b"good")
+    assert time.process_time() - start < 10
 
 
 def test_the_stored_pages_equal_a_plain_reading_of_their_archives(spark, small, tmp_path):
@@ -139,7 +141,8 @@ def test_the_stored_pages_equal_a_plain_reading_of_their_archives(spark, small,
         with gzip.open(file) as stream:
             while stream.readline():
                 fields = http.client.parse_headers(stream)
-                payload = stream.read(int(fields["Content-Length"]) + 4)[:-4].split(b"\r\n\r\n", 1)[1]
+                block = stream.read(int(fields["Content-Length"]) + 4)[:-4]
+                payload = block.partition(b"\r\n\r\n")[2]
                 digest = hashlib.sha1(payload).hexdigest()
                 expected.append((int(fields["Page-ID"]), len(payload), digest, fields["WARC-Type"]))
     assert len(expected) == queries.read_table(spark, small, "pages").count()

@@ -1,8 +1,8 @@
 """Cutting conversations into training windows of a token budget, in DataFrame operations alone.
 
-Prefix sums of the turns' tokens lay a conversation out on a line. Along it, a window is filled until
-the budget is spent, and then cut back to the end of its last whole exchange. So that no task has to
-walk all of a long conversation, filling starts afresh in each cell of a coarse grid.
+Prefix sums of the turns' tokens lay a conversation out on a line. Along it, a window is filled
+until the budget is spent, and then cut back to the end of its last whole exchange. So that no task
+has to walk all of a long conversation, filling starts afresh in each cell of a coarse grid.
 
 A conversation of a checked size is shuffled once, to the task that does all its steps. A longer one
 is never gathered: its sums are taken within sorted blocks of about equal size and then over the
@@ -163,8 +163,9 @@ def _laid_out_in_blocks(turns: DataFrame) -> DataFrame:
 def _cells(turns: DataFrame, budget: int, history: int) -> DataFrame:
     """For each cell of the grid, its ``own`` turns and the ``earlier`` ones that it may repeat.
 
-    An answer lies where it starts and any other turn where it ends, so the grid never parts a prompt
-    from its answer. ``room`` is the budget beside the system turn, and ``reach`` that for history.
+    An answer lies where it starts and any other turn where it ends, so the grid never parts a
+    prompt from its answer. ``room`` is the budget beside the system turn, and ``reach`` that for
+    history.
     """
     system_tokens = F.coalesce(F.col("system.tokens"), F.lit(0))
     room = F.when(system_tokens < budget, budget - system_tokens).otherwise(budget)
@@ -223,7 +224,7 @@ def _windows(cells: DataFrame) -> DataFrame:
     def between(cuts: Column) -> Column:
         def part(cut: Column, nth: Column) -> Column:
             last = F.coalesce(F.get(cuts, nth + 1) - 1, F.lit(2**63 - 1))
-            return F.filter(own, lambda turn: F.greatest(turn["start"], F.lit(0)).between(cut, last))
+            return F.filter(own, lambda turn: F.greatest(turn.start, F.lit(0)).between(cut, last))
 
         return F.transform(cuts, part)
 

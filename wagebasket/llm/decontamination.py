@@ -123,7 +123,8 @@ def _surroundings(reach: Column) -> list[Column]:
 def _extended(fingerprints: DataFrame) -> DataFrame:
     """A row for each ``window`` of the ``needed`` words that holds the fingerprint's whole gram.
 
-    A window is spelled out after that hash, and has a ``start``. A row without any stays, with nulls.
+    A window is spelled out after that hash, and has a ``start``. A row without any stays, with
+    nulls.
     """
     at, needed, first = F.col("at"), F.col("needed"), F.col("first")
     earliest = F.greatest(at + F.col("gram") - needed, first)
@@ -135,7 +136,7 @@ def _extended(fingerprints: DataFrame) -> DataFrame:
 
 
 def _confirmed(windows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Look up each distinct window of a document once, and map the found ones back to their places."""
+    """Look up each distinct window of a document once, and map those found back to their places."""
     document, is_found = ("doc_id", "text_hash", "n_words"), F.col("item_ids").isNotNull()
     places = F.collect_set(span(F.col("start"), F.col("start") + F.col("needed"))).alias("spans")
     distinct = windows.groupBy(*document, "window").agg(places)

@@ -55,7 +55,7 @@ class _Inflater:
 
 
 class SlidingBytes:
-    """``size`` bytes that are read from front to back. The first are ``held``, the ``rest`` packed."""
+    """``size`` bytes, read from front to back. The first are ``held`` and the ``rest`` packed."""
 
     def __init__(self, held: bytes, size: int | None = None, rest: _Inflater | None = None):
         self._held, self._start, self._rest = held, 0, rest
@@ -68,7 +68,7 @@ class SlidingBytes:
         return self._held[at - self._start : at - self._start + length]
 
     def peek(self, at: int, length: int) -> bytes:
-        """As :meth:`read`, but a long way there isn't held, since a damaged length may be its cause."""
+        """As :meth:`read`, without holding a long way there, which a damaged length may cause."""
         if at + length > self.size:
             return b""
         if not self._rest or at <= self._end + PIECE_BYTES:
@@ -112,7 +112,8 @@ class SlidingBytes:
 class Member:
     """The gzip member at ``at``, measured by unpacking it once.
 
-    It gives ``size`` bytes and reaches to ``end``. If that isn't its proper end, it has a ``failure``.
+    It gives ``size`` bytes and reaches to ``end``. If that isn't its proper end, it has a
+    ``failure``.
     """
 
     def __init__(self, data: bytes, at: int):

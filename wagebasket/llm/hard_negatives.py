@@ -64,10 +64,10 @@ def mine_hard_negatives(
 
     A score is the inner product of two vectors of :func:`quantise`, which also says which rows take
     part and what becomes of nulls and repeats. Higher scores come first, and ties go to the smaller
-    id. ``is_anchor`` is a condition on ``vec_id`` and ``label``. An anchor's positives are its first
-    ``n_positives`` other rows of the same label. Each gets the first ``n_negatives`` rows of other
-    labels that score within ``band_pct`` percent of it, ends included: higher ones are likely to be
-    mislabelled, and lower ones teach little. So a positive that scores below zero gets none.
+    id. ``is_anchor`` is a condition on ``vec_id`` and ``label``. An anchor's positives are its
+    first ``n_positives`` other rows of the same label. Each gets the first ``n_negatives`` rows of
+    other labels that score within ``band_pct`` percent of it, ends included: higher ones are likely
+    to be mislabelled, and lower ones teach little. So a positive that scores below zero gets none.
 
     Vectors may have any number of components; missing ones, as of an empty vector, count as 0.
     Other columns are ignored, and no rows or no anchors give no rows.

@@ -86,7 +86,7 @@ def parse_page(html: str) -> Page:
 
 
 def joined(blocks: Iterable[Block], kept: Iterable[bool]) -> str:
-    """The text of the ``kept`` ones of ``blocks``, with the widest glue that lay between each two."""
+    """The text of the ``kept`` ones of ``blocks``, with the widest glue between each two."""
     parts, glue = [], ""
     for block, is_kept in zip(blocks, kept):
         glue = max(glue, block.glue, key=_GLUES.index)

@@ -24,7 +24,8 @@ MAX_TRAINING_PAGES = 1200
 MAX_TRAINING_BYTES = 64 * 2**20
 COMPOSED_PAGES = 1000
 
-# Training walks all chains side by side, so a long page is learned from in chains of so many blocks.
+# Training walks all chains side by side, so a long page is learned from in chains of so many
+# blocks.
 CHAIN_BLOCKS = 128
 
 

@@ -1,7 +1,8 @@
 """What the tag, class, id and role of an element suggest that it is for.
 
-A name that is made of role and layout words alone, as ``cookie-bar`` is, *states* its role. One with
-other words only *hints* at it: ``acme-sidebar`` is a sidebar, but ``social-impact`` is a topic.
+A name that is made of role and layout words alone, as ``cookie-bar`` is, *states* its role. One
+with other words only *hints* at it: ``acme-sidebar`` is a sidebar, but ``social-impact`` is a
+topic.
 """
 
 import re
@@ -23,8 +24,8 @@ ROLE_WORDS = {
 
 # Words that say where a part lies or how it is built, and nothing about what it is for.
 LAYOUT_WORDS = """area bar block body bottom box buttons column container global group inner item
-    left link links list outer page panel primary right row section secondary site slot text title top
-    unit wrap wrapper""".split()
+    left link links list outer page panel primary right row section secondary site slot text title
+    top unit wrap wrapper""".split()
 
 ROLES = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")

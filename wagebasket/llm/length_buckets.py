@@ -70,7 +70,7 @@ class Bucket:
         own, leeway = np.arccos(values.clip(-1, 1)), np.arccos(cosine.clip(-1, 1))[:, None]
         low = np.cos(np.minimum(own + leeway, np.pi)) - _SLACK
         high = np.cos(np.maximum(own - leeway, 0)) + _SLACK
-        starts, stops = (self._values.searchsorted(end + _LIST_SPACING * focus) for end in (low, high))
+        starts, stops = self._values.searchsorted(np.stack([low, high]) + _LIST_SPACING * focus)
         return starts - focus * len(self.rows), stops - focus * len(self.rows)
 
     def _intersection(self, focus: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -113,9 +113,8 @@ def best_in_bands(
             exact[~(found[:, members] & is_eligible(step[:, None], new_rows))] = NO_SCORE
             for band in range(lows.shape[1]):
                 within = (exact >= needed[:, [band]]) & (exact <= highs[step][:, [band]])
-                scores[step, band], rows[step, band] = _merged(
-                    scores[step, band], rows[step, band], np.where(within, exact, NO_SCORE), new_rows
-                )
+                best, new_scores = (step, band), np.where(within, exact, NO_SCORE)
+                scores[best], rows[best] = _merged(scores[best], rows[best], new_scores, new_rows)
     return scores, rows
 
 

@@ -207,7 +207,8 @@ class _Composer:
     def _with_inline_advert(self, words: list[str]) -> str:
         name = self._role_name("advert" if self._chance(0.75) else "tools")
         at = self._random.choice([0, len(words), self._random.randint(0, len(words))])
-        words.insert(at, f'<span class="{name}">{self._words(1, 9)}{"!" * self._chance(0.5)}</span>')
+        pitch = self._words(1, 9) + "!" * self._chance(0.5)
+        words.insert(at, f'<span class="{name}">{pitch}</span>')
         return " ".join(words)
 
     def _article(self, headline: str) -> str:

@@ -23,7 +23,8 @@ Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 def filter_by_quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts too.
 
-    A very long text is measured whole and isn't rejected for its length. Repeated rows share a fate.
+    A very long text is measured whole and isn't rejected for its length. Repeated rows share a
+    fate.
     """
     return keep_good_documents(docs)
 

@@ -22,7 +22,8 @@ REPEAT_WINDOW = 5
 FALSE_ALARM_RATE = 1e-4
 TAIL_DEGREES = 20
 
-# A cohort's own covariance weighs as much as that of all cohorts once it rests on so many documents.
+# A cohort's own covariance weighs as much as that of all cohorts once it rests on so many
+# documents.
 BORROWED_DOCUMENTS = 20
 
 # The transformed statistics. Each varies among all ordinary texts, and none with their length: a
@@ -144,7 +145,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def _judged(measured: DataFrame, false_alarm_rate: float) -> DataFrame:
-    """Chance moves a text's rates in inverse proportion to its length, which the distance allows for."""
+    """Chance moves a short text's rates more than a usual one's, which the distance allows for."""
     usable = measured.where(~F.col("base_failed")).select("cohort", "vector", "n_words")
     lengths = usable.distinct().groupBy("cohort").agg(F.exp(F.avg(F.ln("n_words"))).alias("usual"))
     model = stage(fit_mcd(usable, len(FEATURES), BORROWED_DOCUMENTS).join(lengths, "cohort"))

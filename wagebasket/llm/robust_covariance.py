@@ -12,6 +12,7 @@ import json
 import math
 from collections.abc import Callable
 from itertools import count, product
+from math import lgamma
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ def chi_square_share(value: float, degrees: int) -> float:
     """The chi-square distribution function, by the series of the incomplete gamma function."""
     shape, x = degrees / 2, value / 2
     return sum(
-        math.exp((shape + k) * math.log(x) - x - math.lgamma(shape + k + 1)) for k in range(400)
+        math.exp((shape + k) * math.log(x) - x - lgamma(shape + k + 1)) for k in range(400)
     )
 
 
@@ -89,11 +90,11 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 
 def student_quantile(share: float, size: int, degrees: float) -> float:
-    """The same for Student's distribution in ``size`` dimensions, by the incomplete beta function."""
+    """The same for Student's distribution in ``size`` dimensions, by the incomplete beta series."""
     a, b = size / 2, degrees / 2
 
     def within(x: float) -> float:
-        logs = (math.lgamma(a + b + k) - math.lgamma(b + k + 1) - math.lgamma(a) for k in range(999))
+        logs = (lgamma(a + b + k) - lgamma(b + k + 1) - lgamma(a) for k in range(999))
         return 1 - sum(math.exp(log) * x**a * (1 - x) ** (b + k) for k, log in enumerate(logs))
 
     x = _first_reaching(share, within, 1.0)
@@ -127,17 +128,13 @@ def _moments(size: int) -> list[Column]:
 
 def _median_start(points: DataFrame, size: int) -> DataFrame:
     """The medians, and uncorrelated spreads from the distances between the quartiles."""
-    quartiles = (f"percentile_approx(vector[{i}], array(0.25, 0.5, 0.75), 1000)" for i in range(size))
-    variance = "(pow((q[{0}][2] - q[{0}][0]) / {1}D, 2) + {2}D)"
-    cells = (
-        f"{int(i == j)} / {variance.format(i, SIGMAS_BETWEEN_QUARTILES, MIN_VARIANCE)}"
-        for i, j in product(range(size), repeat=2)
-    )
-    return (
-        points.groupBy("cohort")
-        .agg(F.array(*map(F.expr, quartiles)).alias("q"))
-        .selectExpr("cohort", "transform(q, q -> q[1]) centre", f"array({', '.join(cells)}) precision")
-        .withColumn("log_det", F.lit(math.inf))
+    axes = range(size)
+    quartiles = [F.percentile_approx(F.col("vector")[i], [0.25, 0.5, 0.75], 1000) for i in axes]
+    variances = [((q[2] - q[0]) / SIGMAS_BETWEEN_QUARTILES) ** 2 + MIN_VARIANCE for q in quartiles]
+    return points.groupBy("cohort").agg(
+        F.array(*(each[1] for each in quartiles)).alias("centre"),
+        F.array(*(int(i == j) / variances[i] for i in axes for j in axes)).alias("precision"),
+        F.lit(math.inf).alias("log_det"),
     )
 
 
@@ -181,9 +178,10 @@ def _estimate(moments: DataFrame, size: int, share: float, borrowed: int, path:
     pooled = (F.expr(f"coalesce(try_divide(sum({cell}), sum(n - 1)), 0)") for cell in scatter)
     moments = stage(moments.observe(overall, F.to_json(F.array(*pooled)).alias("cells")), path)
     common = json.loads(overall.get.get("cells") or "null") or [0.0] * len(scatter)
+    floors = ((i == j) * MIN_VARIANCE for i, j in product(range(size), repeat=2))
     covariance = ", ".join(
-        f"({own} + {borrowed * usual}D) / (n + {borrowed}) + {(at % (size + 1) == 0) * MIN_VARIANCE}D"
-        for at, (own, usual) in enumerate(zip(scatter, common))
+        f"({own} + {borrowed * usual}D) / (n + {borrowed}) + {floor}D"
+        for own, usual, floor in zip(scatter, common, floors)
     )
     centre = ", ".join(f"s_{i} / n" for i in range(size))
     return moments.selectExpr(

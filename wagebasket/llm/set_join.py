@@ -82,9 +82,10 @@ class SetJoin:
         return known.union(self._derived(open_pairs, labelled, True).select("left", "right"))
 
     def work(self) -> dict[str, int]:
-        """How many ``sets`` took part, how many were ``derived``, and the full ``intersections``."""
+        """The numbers of ``sets``, of those that were ``derived``, and of full ``intersections``."""
         sets, pivots = self._members.count(), self._pivots.count()
-        return {"sets": sets, "derived": sets - pivots, "intersections": sets + self._answers.count()}
+        intersections = sets + self._answers.count()
+        return {"sets": sets, "derived": sets - pivots, "intersections": intersections}
 
     def _within(self) -> DataFrame:
         return self._pivots.selectExpr("id AS left", "id AS right", "size(tokens) AS overlap")
@@ -233,7 +234,7 @@ class SetJoin:
         members = self._members.join(sized(families), "family", "left_semi")
         dealt = members.withColumn("label", F.explode(F.lit([0, 1])))
         sides = (f"{x} AS {side}_{x}" for side in ("left", "right") for x in ("tokens", "members"))
-        pairs = self._blocks(dealt).selectExpr("size(tokens) AS overlap", "true AS is_within", *sides)
+        pairs = self._blocks(dealt).selectExpr("size(tokens) overlap", "true is_within", *sides)
         return similar_members(pairs, self._percent, spanning=True).select("left", "right")
 
     def _labelled(self, components: DataFrame) -> DataFrame:
@@ -241,9 +242,10 @@ class SetJoin:
         members = self._members.join(components.toDF("id", "component"), "id", "left")
         members = self._stored(members.withColumn("component", F.coalesce("component", "id")))
         sizes = members.groupBy("family", "component").count()
-        largest = sizes.groupBy("family").agg(F.max(F.struct("count", "component")).alias("largest"))
+        largest = F.max(F.struct("count", "component")).alias("largest")
+        mains = self._stored(sizes.groupBy("family").agg(largest))
         label = F.when(F.col("component") == F.col("largest.component"), F.col("component"))
-        return lookup(members, self._stored(largest), "family", F.col("id")).withColumn("label", label)
+        return lookup(members, mains, "family", F.col("id")).withColumn("label", label)
 
     def _derived(self, answers: DataFrame, members: DataFrame, spanning: bool) -> DataFrame:
         """Similar members of the paired families, but for those with the same ``label``.
@@ -264,7 +266,7 @@ class SetJoin:
         return similar_members(paired, self._percent, spanning)
 
     def _blocks(self, members: DataFrame, families: DataFrame | None = None) -> DataFrame:
-        """A stored row for each block of each ``part``, with its ``members`` and pivot's ``tokens``."""
+        """A stored row for each block, with its ``part``, ``members`` and pivot's ``tokens``."""
         members = members.withColumn("part", _part("family", "label"))
         changes = F.sum(F.size("added") + F.size("removed"))
         load = F.greatest(F.count("*") / FAMILY_BLOCK_MEMBERS, changes / FAMILY_BLOCK_TOKENS)

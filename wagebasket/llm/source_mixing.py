@@ -72,7 +72,7 @@ class SourceMix:
             return stage(recipe)
 
     def repetitions(self, recipe: DataFrame) -> DataFrame:
-        """Each row's ``size`` and ``repetitions``, their product ``taken``, and its source's aim."""
+        """Each row's ``size``, ``repetitions`` and their product ``taken``, beside its target."""
         rows = lookup(self._measured, recipe.drop("source"), "key", F.col("draw"))
         repetitions = _repetitions(F.struct("epochs", "cuts"), F.col("size"), F.col("draw"))
         return rows.select(

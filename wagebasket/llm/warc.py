@@ -102,8 +102,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     that failed; filter on that column for the log of gaps. Records after a gap are recovered.
     Entries that share a gzip member have its offset and length, and their own as ``unpacked``.
 
-    A task holds one packed file and one unpacked record at a time. Spark refuses a file of over 2 GB
-    with an error; what it unpacks to is not limited. Empty files give no rows.
+    A task holds one packed file and one unpacked record at a time. Spark refuses a file of over 2
+    GB with an error; what it unpacks to is not limited. Empty files give no rows.
     """
     schema = to_arrow_schema(StructType.fromDDL(ENTRY_COLUMNS))
 

@@ -50,7 +50,7 @@ class Gap(NamedTuple):
 
 
 class _Reading(NamedTuple):
-    """What was read at one position, where it ends, and what is wrong from there on, if anything."""
+    """What was read at one position, where it ends, and any check that failed from there on."""
 
     entries: Iterable[Record | Gap]
     end: int
