@@ -25,7 +25,8 @@ CODE_LISTS = {
 def test_every_dropped_row_has_its_reason(spark):
     values = [10, 10, 11, 12, 12, 99, 1, None, 0]
     rows = [*map(observation, range(9), values), observation(9, 10, None)]
-    judged = quarantine.judged_prices(source_table(spark, "price_obs", rows + [rows[0], rows[5]] * 2))
+    rows += [rows[0], rows[5]] * 2
+    judged = quarantine.judged_prices(source_table(spark, "price_obs", rows))
     dropped = [(0, "repeated", 2), (5, "high_outlier", 3), (6, "low_outlier", 1)]
     dropped += [(7, "no_value", 1), (8, "value_not_positive", 1), (9, "no_period", 1)]
     clean = [(obs_id, None, 1) for obs_id in range(5)]
@@ -42,7 +43,8 @@ def test_a_row_that_is_neither_clean_nor_quarantined_stops_the_run(spark, tmp_pa
 def test_findings_vanish_and_emerge_and_the_raw_mart_stays(spark, tmp_path):
     wages = [(2000, 100), (2001, 110), (2001, None), (2002, 99), (2003, 90)]
     payroll = [report(n, value, year=year) for n, (year, value) in enumerate(wages)]
-    source, target = write_sources(tmp_path / "source", payroll=payroll, **CODE_LISTS), tmp_path / "t"
+    source = write_sources(tmp_path / "source", payroll=payroll, **CODE_LISTS)
+    target = tmp_path / "target"
     marts.wage_price_mart(spark, source, str(target))
     raw_mart = data_files(target)
     with stopping_at(wage_price, "store_staged"):

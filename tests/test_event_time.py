@@ -37,7 +37,7 @@ def day(number: float) -> datetime:
     return MONDAY + timedelta(days=number)
 
 
-def delivery(obs_id: int, moment: datetime, outlet: int | None = 1, seen: str = "2010-01-04") -> dict:
+def delivery(obs_id: int, moment: datetime, outlet=1, seen="2010-01-04") -> dict:
     return observation(obs_id, 1, seen, outlet=outlet, loaded_at=moment)
 
 
@@ -103,7 +103,8 @@ def test_matches_are_stored_at_once_and_lone_rows_when_their_time_has_passed(spa
 
     def after(reports: dict, revisions: dict) -> tuple[list[str], int]:
         feeds[0].deliver(*(report(n, 1, loaded_at=moment) for n, moment in reports.items()))
-        feeds[1].deliver(*(revision(n, n // 10, 1) | {"revised_at": t} for n, t in revisions.items()))
+        made = (revision(n, n // 10, 1) | {"revised_at": moment} for n, moment in revisions.items())
+        feeds[1].deliver(*made)
         [join] = [each for each in run(job, *feeds) if each.operatorName == "symmetricHashJoin"]
         return stored(), join.numRowsTotal
 

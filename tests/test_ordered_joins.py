@@ -48,7 +48,7 @@ def either_route(request, spark, monkeypatch):
 def skewed_rows(seed: int, count: int) -> list[tuple]:
     """(key, time, number) with a hot key, a hot time, nulls, ties and copies."""
     chance = random.Random(seed)
-    keys = chance.choices(["hot", "warm", None, f"only {seed}", *"abcde"], [12, 4] + [1] * 7, k=count)
+    keys = chance.choices([*["hot"] * 12, *["warm"] * 4, None, f"only {seed}", *"abcde"], k=count)
     times = [chance.choice([30, None, *chance.choices(range(-20, 200), k=4)]) for _ in keys]
     rows = [(key, time, chance.randint(0, 60)) for key, time in zip(keys, times)]
     return rows + rows[:20]
@@ -85,7 +85,7 @@ def test_blocks_are_even_and_in_order_even_if_most_rows_share_a_key_and_a_time(s
         ("forward", False, None, "greatest"),
     ],
 )
-def test_an_asof_join_equals_nested_loops(spark, either_route, direction, inclusive, tolerance, pick):
+def test_asof_joins_equal_nested_loops(spark, either_route, direction, inclusive, tolerance, pick):
     left, right = skewed_rows(1, 600), skewed_rows(2, 70)
     signs = {"backward": {-1}, "forward": {1}, "nearest": {-1, 1}}[direction]
 

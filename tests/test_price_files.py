@@ -1,4 +1,4 @@
-"""Exporting price files, and the connector. Malformed lines and fields are made up for the tests."""
+"""Price files and their connector. Malformed lines and fields are made up for the tests."""
 
 from datetime import date
 from decimal import Decimal
@@ -137,7 +137,8 @@ def test_one_year_is_read_without_opening_the_others(tmp_path):
 
 def test_a_delivery_appears_whole_once_and_without_lost_attempts(tmp_path):
     for _ in range(2):
-        writer, seen = ExportWriter({"path": str(tmp_path), "delivery": "may"}), read_locally(tmp_path)
+        seen = read_locally(tmp_path)
+        writer = ExportWriter({"path": str(tmp_path), "delivery": "may"})
         _, kept = (writer.write([as_batch([(None, n, None, None, None)])]) for n in (1, 2))
         assert read_locally(tmp_path) == seen
         writer.commit([kept])

@@ -282,7 +282,8 @@ def test_sticky_prices_give_few_false_breaks_and_their_real_steps_are_found(spar
         }
         frames.append(pa.table(columns))
     pq.write_table(pa.concat_tables(frames), tmp_path / "prices.parquet", row_group_size=200_000)
-    breaks = price_trend_breaks(spark.read.parquet(str(tmp_path))).where("status = 'break'").collect()
+    result = price_trend_breaks(spark.read.parquet(str(tmp_path)))
+    breaks = result.where("status = 'break'").collect()
     flagged = {row.category_code for row in breaks if row.category_code < 4000}
     found = {row.category_code for row in breaks if row.break_month == date(2013, 1, 1)}
     shares = np.bincount([code // 1000 for code in flagged | found], minlength=6) / 200

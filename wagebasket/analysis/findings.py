@@ -11,7 +11,7 @@ FINDING = ("analysis", "branch", "foodstuff", "year")
 
 
 def findings(wages: DataFrame, prices: DataFrame) -> DataFrame:
-    """The wage declines, the lowest price growth and both kinds of gap, each with its ``measure``."""
+    """The wage declines, the lowest price growth and both kinds of gap, with their ``measure``."""
     pairs = price_trends.price_pairs(price_trends.in_wage_years(prices, wages))
     yearly = price_wage_gaps.yearly_wage_price(wages, prices)
     results = {

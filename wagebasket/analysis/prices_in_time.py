@@ -55,7 +55,7 @@ def prices_known_at_report(
 
 
 def prices_in_force(price_obs: DataFrame, max_days: int = MAX_DAYS_IN_FORCE) -> DataFrame:
-    """Each shelf's ``price`` from ``date_from`` up to ``date_until``, when it was replaced or stale.
+    """Each shelf's ``price`` from ``date_from`` up to ``date_until``, when it is replaced or stale.
 
     Of several readings on one day, that with the greatest id counts.
     """
@@ -73,7 +73,7 @@ def prices_in_force(price_obs: DataFrame, max_days: int = MAX_DAYS_IN_FORCE) ->
 
 
 def pay_periods(payroll: DataFrame) -> DataFrame:
-    """The quarters that have wages, with their ``avg_wage``, ``period_from`` and ``period_until``."""
+    """The quarters that have wages, with ``avg_wage``, ``period_from`` and ``period_until``."""
     start = quarter_start(*PAY_PERIOD)
     return (
         usable_wages(payroll, "payroll_quarter")
@@ -124,7 +124,8 @@ def outlet_basket_prices(
 
     def of_food(food: str, name: str) -> DataFrame:
         own = spans.where(F.col("foodstuff") == food).select(*SHELF, "price", *IN_FORCE)
-        return own.toDF("outlet_id", f"{name}_code", f"{name}_price", f"{name}_from", f"{name}_until")
+        names = (f"{name}_{part}" for part in ("code", "price", "from", "until"))
+        return own.toDF("outlet_id", *names)
 
     sides = of_food(foods[0], "first"), of_food(foods[1], "second")
     both_spans = ("first_from", "first_until"), ("second_from", "second_until")

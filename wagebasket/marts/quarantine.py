@@ -1,7 +1,8 @@
 """Parting the fact tables into clean rows and quarantined ones, and accounting for every row.
 
-A judged table has the source's columns and ``source``, ``reason`` and ``copies``. A clean row has no
-reason and is there once. A quarantined row stands for as many equal source rows as its ``copies``.
+A judged table has the source's columns and ``source``, ``reason`` and ``copies``. A clean row has
+no reason and is there once. A quarantined row stands for as many equal source rows as its
+``copies``.
 """
 
 from pyspark.sql import Column, DataFrame

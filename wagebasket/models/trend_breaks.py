@@ -64,7 +64,7 @@ def price_trend_breaks(
     is_clear = (F.col("gain") >= MIN_GAIN) & (F.col("score") >= min_score)
 
     def find(readings: DataFrame) -> DataFrame:
-        tested = _tested(_price_path(_category_changes(_outlet_changes(readings))))
+        tested = _tested(_with_noise(_price_path(_category_changes(_outlet_changes(readings)))))
         return _reported(tested, matters & is_clear)
 
     month, log = month_number("date_from").alias("month"), F.log("value").alias("log")
@@ -169,7 +169,8 @@ def _with_noise(paths: DataFrame) -> DataFrame:
     """
     category = Window.partitionBy(*CATEGORY)
     path, before, earlier = (F.lag("path", months).over(_in_time()) for months in range(3))
-    wobble = (path - 2 * before + earlier) ** 2 / (_per_outlet() + F.lag(_per_outlet()).over(_in_time()))
+    spread = _per_outlet() + F.lag(_per_outlet()).over(_in_time())
+    wobble = (path - 2 * before + earlier) ** 2 / spread
     own = _in_time().rowsBetween(0, 1)
     others = F.sum("wobble").over(category) - F.coalesce(F.sum("wobble").over(own), F.lit(0.0))
     months = F.count("wobble").over(category) - F.count("wobble").over(own)
@@ -207,7 +208,7 @@ def _tested(paths: DataFrame) -> DataFrame:
     }
     can_test = y.isNotNull() & (F.least(old[0], new[0]) >= MIN_SIDE_MONTHS)
     sides = {"old": sums(-SIDE_MONTHS, -1), "new": sums(0, SIDE_MONTHS - 1)}
-    return _with_noise(paths).withColumns(sides).select(
+    return paths.withColumns(sides).select(
         *CATEGORY,
         "month",
         F.when(can_test, gain).alias("gain"),

@@ -116,7 +116,8 @@ def _carried(placed: DataFrame, blocks: Blocks, sweep: _Sweep) -> DataFrame:
     A block's result serves every further block up to the next that has right rows of its own.
     """
     in_order = Window.partitionBy("key").orderBy(sweep.order("block"))
-    end = F.coalesce(F.lead("block").over(in_order), blocks.last if sweep.step > 0 else blocks.first)
+    furthest = blocks.last if sweep.step > 0 else blocks.first
+    end = F.coalesce(F.lead("block").over(in_order), furthest)
     return (
         placed.where(F.col(sweep.name).isNotNull() & blocks.is_cut)
         .groupBy("key", "block")

@@ -63,7 +63,7 @@ def sorted_blocks(rows: DataFrame, keys: Sequence[str], *orders: Sequence[str])
 
 
 def _cuts(sample: DataFrame, position: str, count: int) -> Column:
-    """The positions that start a block, as a constant array. The shuffle width bounds the sample."""
+    """The positions that start a block, as a constant. The shuffle width bounds the sample."""
     starts = (
         sample.withColumn("block", F.ntile(count).over(Window.orderBy(position)))
         .where(F.col("block") > 1)

@@ -3,7 +3,8 @@
 This is a self-join on two inequalities, counted without forming a pair. A group is cut into
 *columns* by its first ranking and into *bands* by its second. Rows of one column are counted by
 sorting them in one task. So are rows of one band, and all that lies in other bands is present there
-as two weights per column: so many rows below, and so many above. Each row is shuffled at most twice.
+as two weights per column: so many rows below, and so many above. Each row is shuffled at most
+twice.
 """
 
 from collections.abc import Sequence
@@ -107,7 +108,7 @@ def _counted(
 
 
 def _other_bands(cut: DataFrame, group: list[str], bands: Blocks) -> DataFrame:
-    """For each band and column, the rows of the column below (``edge`` -1) and above the band (1)."""
+    """For each band and column, the column's rows below (``edge`` -1) and above the band (1)."""
     cell = [*group, "column", "band"]
     filled = stage(cut.groupBy(*cell).count())
     every_band = F.explode(F.sequence(bands.first, bands.last))

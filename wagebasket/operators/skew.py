@@ -112,7 +112,11 @@ def skewed_lookup(
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_spread: Column, right_spread: Column
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_spread: Column,
+    right_spread: Column,
 ) -> DataFrame:
     """An inner join of two large tables in which a key may be hot on either side, or on both.
 

@@ -87,7 +87,7 @@ def stream_report_revisions(
 
 
 def stream_survey_rounds(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Keep each outlet's unbroken runs of monthly visits current, as late rows extend or join them."""
+    """Keep each outlet's unbroken runs of visits current, as late rows extend or join them."""
     target = target_folder(spark, target)
     return SurveyRounds(spark, target).catch_up(replay(spark, source, "price_obs", target))
 

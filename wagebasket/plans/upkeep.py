@@ -29,7 +29,7 @@ def load_price_export(spark: SparkSession, source: str, target: str | None = Non
 
 
 def export_price_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write all observations as export files, quarantine those that don't fit, and read both back."""
+    """Write all observations as export files, quarantine the unfit, and read both back."""
     folder = f"{target_folder(spark, target)}/price_files"
     price_files.export(Study(spark, source)["price_obs"], folder)
     sides = {
@@ -46,7 +46,7 @@ def export_price_files(spark: SparkSession, source: str, target: str | None = No
 def tidy_price_export(
     spark: SparkSession, source: str, target: str | None = None, delivery: str = "tidied"
 ) -> DataFrame:
-    """Deliver the readable raw export lines again in standard spelling and by year, and count them."""
+    """Deliver the readable raw export lines again, in standard spelling and filed by year."""
     folder = f"{target_folder(spark, target)}/deliveries"
     lines = price_export.parse_lines(Study(spark, source)["price_export"])
     readable = lines.where((F.col("status") == "loaded") & ~F.col("raw_line").rlike("[\r\n]"))

@@ -15,9 +15,9 @@ def parse(lines: pa.Array) -> dict[str, pa.Array]:
     parts = pc.split_pattern(pc.binary_join_element_wise(lines, ";" * len(FIELDS), ""), ";")
     trimmed = (pc.utf8_trim(pc.list_element(parts, nth), " ") for nth in range(len(FIELDS)))
     value, category, region, day, outlet = (_only(pc.not_equal(text, ""), text) for text in trimmed)
-    dates = _dates(day)
+    dates, is_blank = _dates(day), _holds(pc.equal(pc.utf8_trim(lines, " "), ""))
     failures = {
-        "skipped": _holds(pc.equal(pc.utf8_trim(lines, " "), "")) | _holds(pc.equal(value, FIELDS[0])),
+        "skipped": is_blank | _holds(pc.equal(value, FIELDS[0])),
         "bad_shape": _holds(pc.not_equal(pc.list_value_length(parts), 2 * len(FIELDS))),
         "bad_value": _defies(value, PRICE_PATTERN),
         "bad_id": _defies(category, ID_PATTERN) | _defies(outlet, ID_PATTERN),

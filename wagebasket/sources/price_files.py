@@ -43,7 +43,8 @@ def judged_observations(price_obs: DataFrame) -> DataFrame:
     """
     once = price_obs.select("obs_id", *FIELDS).distinct()
     line = F.concat_ws(";", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in FIELDS))
-    tried = parse_lines(once.select("obs_id", F.struct(*FIELDS).alias("own"), line.alias("raw_line")))
+    own = F.struct(*FIELDS).alias("own")
+    tried = parse_lines(once.select("obs_id", own, line.alias("raw_line")))
     reason = (
         F.when(F.col("own.region_code").rlike("[\r\n]"), "line_break")
         .when(F.col("status") != "loaded", F.col("status"))

@@ -1,4 +1,4 @@
-"""How many rows each feed delivered in sliding windows of four weeks, and how many were unusable."""
+"""How many rows each feed delivered in sliding windows of four weeks, repeated or late."""
 
 from datetime import timedelta
 from functools import reduce
@@ -86,7 +86,8 @@ class LoadVolumes(StreamJob):
         weeks = self._weeks.read()
         if self._progress.last_batch() >= 0:
             state = self._progress.state("stateStoreSave").select("key.*", "value.*")
-            tallies = state.toDF(*self._tallies.read().columns).withColumn("week", _first_day("week"))
+            named = state.toDF(*_TALLY_KEYS, "rows", "seen", "timely")
+            tallies = named.withColumn("week", _first_day("week"))
             weeks = weeks.union(_weeks(tallies).join(weeks, ["source", "week"], "left_anti"))
         return _windows(weeks)
 

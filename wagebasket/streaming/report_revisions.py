@@ -64,12 +64,13 @@ class ReportRevisions(StreamJob):
             watched = rows.withColumnRenamed("late_from", time).withWatermark(time, delay)
             return watched.dropDuplicates([row_id, time])
 
-        # Spark adds days in the session's zone, so the range that bounds the state has one to spare.
+        # Spark adds days in the session's zone, so the range that bounds the state has a spare one.
         latest = F.col("report_time") + F.lit(timedelta(days=self._match_days + 1))
         in_range = F.col("revision_time").between(F.col("report_time"), latest)
-        timed = once(reports, "payroll_id", "report_time"), once(revisions, "revision_id", "revision_time")
+        ours = once(reports, "payroll_id", "report_time")
+        theirs = once(revisions, "revision_id", "revision_time")
         singles = reports.unionByName(revisions, allowMissingColumns=True)
-        return with_bypass(self._joined(*timed, in_range), singles)
+        return with_bypass(self._joined(ours, theirs, in_range), singles)
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         with self._progress.results_and_late(batch, batch_id) as (pairs, stragglers):
@@ -132,9 +133,11 @@ class ReportRevisions(StreamJob):
         return self._joined(reports, revisions, F.lit(True))
 
     def _joined(self, reports: DataFrame, revisions: DataFrame, also: Column) -> DataFrame:
-        in_time = (F.col("revised") - F.col("loaded")).between(0, self._match_days * MICROSECONDS_PER_DAY)
+        delay = F.col("revised") - F.col("loaded")
+        in_time = delay.between(0, self._match_days * MICROSECONDS_PER_DAY)
         matches = (F.col("payroll_id") == F.col("revised_id")) & in_time & also
-        pairs = reports.join(revisions.withColumnRenamed("payroll_id", "revised_id"), matches, "full")
+        renamed = revisions.withColumnRenamed("payroll_id", "revised_id")
+        pairs = reports.join(renamed, matches, "full")
         return pairs.withColumn("payroll_id", F.coalesce("payroll_id", "revised_id")).select(*_PAIR)
 
     def _logged(self, parts: list[int] | None = None) -> DataFrame:

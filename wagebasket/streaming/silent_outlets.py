@@ -32,8 +32,8 @@ _STATE_SCHEMA = "firsts array<bigint>, lasts array<bigint>, is_silent boolean"
 class SilentOutlets(StreamJob):
     """One alert for each time that an outlet delivered nothing for more than ``max_days``.
 
-    An outlet's state is its *spells*: the first and last time of each run of deliveries without such
-    a gap, at most six a year. Spells merge in any order, so a straggler can shorten, split or
+    An outlet's state is its *spells*: the first and last time of each run of deliveries without
+    such a gap, at most six a year. Spells merge in any order, so a straggler can shorten, split or
     withdraw an alert. They are first formed where the rows are read, which makes no outlet hot.
 
     A timeout on event time raises the alert of an outlet that sends nothing more. Spark drops rows
@@ -44,7 +44,8 @@ class SilentOutlets(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, max_days: int = MAX_SILENT_DAYS):
         super().__init__(spark, folder)
-        self._gap, self._progress = max_days * MICROSECONDS_PER_DAY, Checkpoint(spark, self.checkpoint)
+        self._gap = max_days * MICROSECONDS_PER_DAY
+        self._progress = Checkpoint(spark, self.checkpoint)
         by_outlet = by_id_runs("outlet_id", OUTLETS_PER_RUN)
         self._alerts = BatchTable(spark, f"{folder}/alerts", _ALERTS_SCHEMA, by_outlet)
 
@@ -84,9 +85,10 @@ class SilentOutlets(StreamJob):
         """The :meth:`alerts`, with those that are due but whose timeout fires only next batch."""
         alerts, last_batch = self._alerts.read(), self._progress.last_batch()
         if last_batch >= 0 and [self._progress.watermark(last_batch) * 1000 + 999] < self._now():
-            state = self._progress.state("applyInPandasWithState").select("key.*", "value.groupState.*")
-            waiting = state.select("outlet_id", F.array_max("lasts"), F.lit(None))
-            alerts = alerts.union(waiting).groupBy("outlet_id", "last_seen").max("resumed").toDF(*alerts.columns)
+            state = self._progress.state("applyInPandasWithState")
+            waiting = state.selectExpr("key.outlet_id", "array_max(value.groupState.lasts)", "NULL")
+            both = alerts.union(waiting).groupBy("outlet_id", "last_seen")
+            alerts = both.agg(F.max("resumed").alias("resumed"))
         return self._described(alerts)
 
     def _now(self) -> list[int]:
@@ -149,9 +151,9 @@ def _watcher(gap: int):
     def frame(rows: list[tuple]) -> pd.DataFrame:
         return pd.DataFrame(rows, columns=["outlet_id", "last_seen", "resumed"], dtype=object)
 
-    def watch(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def watch(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
         frames = [] if state.hasTimedOut else arrived
-        spells = [pair for new in frames for pair in zip(new["first"].tolist(), new["last"].tolist())]
+        spells = [pair for new in frames for pair in zip(new["first"], new["last"])]
         if pd.isna(key[0]):
             yield frame([(None, max(spells)[1], None)])
             return

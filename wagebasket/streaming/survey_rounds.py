@@ -18,7 +18,7 @@ _ROUNDS_SCHEMA = f"{_ROUND_SCHEMA}, visits bigint, observations bigint, food_cat
 
 
 class SurveyRounds(StreamJob):
-    """The longest runs of an outlet's visits in which neighbours lie at most ``max_gap_days`` apart.
+    """The longest runs of an outlet's visits with at most ``max_gap_days`` between neighbours.
 
     An observation may come years late and still join two rounds, so no watermark could close one.
     The windows' state is a stored table instead, filed by the year in which a round ends. A batch

@@ -19,7 +19,7 @@ from wagebasket.storage.scratch import scratch_folder, stage
 
 
 def event_time(moment: str) -> Column:
-    """A timestamp without a zone as one that a watermark can follow, whatever the session's zone."""
+    """A timestamp without a zone as one that a watermark can follow, in any session's zone."""
     return F.timestamp_micros(microseconds(moment))
 
 
@@ -41,7 +41,8 @@ class Checkpoint:
         """The time up to which a batch evicts state, in milliseconds. It starts at 0."""
         if batch_id < 0:
             return 0
-        _, settings, *_ = Folder(self._spark, self._path).read_text(f"offsets/{batch_id}").split("\n")
+        entry = Folder(self._spark, self._path).read_text(f"offsets/{batch_id}")
+        _, settings, *_ = entry.splitlines()
         return json.loads(settings)["batchWatermarkMs"]
 
     def last_batch(self) -> int:
