@@ -82,7 +82,7 @@ class SetJoin:
         return known.union(self._derived(open_pairs, labelled, True).select("left", "right"))
 
     def work(self) -> dict[str, int]:
-        """The numbers of ``sets``, of those that were ``derived``, and of full ``intersections``."""
+        """The numbers of ``sets``, of ``derived`` ones, and of full ``intersections``."""
         sets, pivots = self._members.count(), self._pivots.count()
         intersections = sets + self._answers.count()
         return {"sets": sets, "derived": sets - pivots, "intersections": intersections}
