@@ -178,6 +178,17 @@ def test_one_question_reads_only_what_it_needs(spark, awkward, tmp_path):
     assert data_files(stored) == files
 
 
+def test_the_wage_panel_is_read_apart_and_is_never_stale(spark, small, awkward, tmp_path):
+    marts.wage_price_mart(spark, small, str(tmp_path))
+    wages = wage_price.read_wages(spark, str(tmp_path))
+    assert not any("branch_bucket" in file for file in wages.inputFiles())
+    assert_matches_sql(wages, marts_sql.INDUSTRY_WAGES, small)
+    with stopping_at(wage_price, "_wage_panel_path"):
+        marts.wage_price_mart(spark, awkward, str(tmp_path))
+    wages = wage_price.read_wages(spark, str(tmp_path))
+    assert_matches_sql(wages, marts_sql.INDUSTRY_WAGES, awkward)
+
+
 def test_the_price_panel_is_read_from_a_few_buckets(spark, small, tmp_path):
     marts.wage_price_mart(spark, small, str(tmp_path))
     wages = spark.createDataFrame(wage_price.read_wages(spark, str(tmp_path)).toArrow())

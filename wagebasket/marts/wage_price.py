@@ -16,13 +16,11 @@ from wagebasket.operators.broadcasts import broadcast_if_small
 from wagebasket.operators.periods import join_yearly
 from wagebasket.storage.files import Folder
 from wagebasket.storage.scratch import scratch_folder, stage
-from wagebasket.storage.tables import read_table, replace_partitions, replace_table
+from wagebasket.storage.tables import is_stored, read_table, replace_partitions, replace_table
 
 COLUMNS = ("branch", "payroll_year", "avg_wage_per_branch", "foodstuff", "avg_price_year")
-STORED_SCHEMA = (
-    "branch string, payroll_year int, avg_wage_per_branch decimal(18,0), "
-    "foodstuff string, avg_price_year decimal(18,2), branch_bucket int"
-)
+WAGES_SCHEMA = "branch string, payroll_year int, avg_wage_per_branch decimal(18,0)"
+STORED_SCHEMA = f"{WAGES_SCHEMA}, foodstuff string, avg_price_year decimal(18,2), branch_bucket int"
 
 # Stored marts must be rebuilt when this changes.
 BRANCH_BUCKETS = 16
@@ -32,6 +30,11 @@ def _path(marts_dir: str) -> str:
     return f"{marts_dir}/wage_price"
 
 
+def _wage_panel_path(marts_dir: str) -> str:
+    """Hidden inside the mart, so that whatever replaces the mart also takes the panel with it."""
+    return f"{_path(marts_dir)}/_panels/wages"
+
+
 def _bucket(branch: Column) -> Column:
     """A number for the branch that ignores case; names themselves make unsafe folder names."""
     return F.pmod(F.hash(F.lower(branch)), F.lit(BRANCH_BUCKETS))
@@ -78,6 +81,7 @@ def store_staged(wages: DataFrame, prices: DataFrame, marts_dir: str) -> None:
     """As :func:`store`, for panels that come from :func:`stage_panels`."""
     bucketed = wage_price_mart(wages, prices).withColumn("branch_bucket", _bucket(F.col("branch")))
     replace_table(bucketed, _path(marts_dir), "branch_bucket")
+    replace_table(wages, _wage_panel_path(marts_dir))
 
 
 def store_years(wages: DataFrame, prices: DataFrame, marts_dir: str, whole: bool = False) -> None:
@@ -111,7 +115,12 @@ def lookup(spark: SparkSession, marts_dir: str, branches: Sequence[str]) -> Data
 
 
 def read_wages(spark: SparkSession, marts_dir: str) -> DataFrame:
-    """The wage panel that the stored mart was made from. No price column is read."""
+    """The wage panel that the stored mart was made from.
+
+    A rebuilt mart keeps a copy. Any other is scanned for it, without its price columns.
+    """
+    if is_stored(spark, _wage_panel_path(marts_dir)):
+        return read_table(spark, _wage_panel_path(marts_dir), WAGES_SCHEMA)
     return read(spark, marts_dir).select("branch", "payroll_year", "avg_wage_per_branch").distinct()
 
 
