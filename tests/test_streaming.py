@@ -140,23 +140,24 @@ def test_a_running_job_keeps_its_result_current(spark, tmp_path):
         query.stop()
 
 
-@pytest.mark.parametrize("files", [1, 2, 6])
-def test_a_replay_has_several_batches_and_takes_in_later_files(spark, tmp_path, files):
+@pytest.mark.parametrize("files, in_place", [(1, None), (2, None), (6, None), (6, True)])
+def test_a_replay_has_several_batches_and_takes_in_later_files(spark, tmp_path, files, in_place):
     inbox = Inbox(spark, tmp_path, "payroll")
     for number in range(files):
         inbox.deliver(*(report(n, 100) for n in range(number, 6, files)))
     job = IndustryWages(spark, str(tmp_path / "job"), source_table(spark, "industries", []))
 
-    def batch_sizes() -> list[int]:
-        query = job.start(replay(spark, str(tmp_path), "payroll", job.folder))
+    def batch_sizes(**options) -> list[int]:
+        query = job.start(replay(spark, str(tmp_path), "payroll", job.folder, **options))
         query.awaitTermination()
         return [progress.numInputRows for progress in query.recentProgress]
 
-    sizes = batch_sizes()
+    sizes = batch_sizes(in_place=in_place)
     assert len(sizes) > 1 and sum(sizes) == 6
     inbox.deliver(report(7, 800))
     assert batch_sizes() == [1]
     assert shown(job.result()) == ["None 2010 7 200"]
+    assert (tmp_path / "job/inbox").exists() != bool(in_place)
 
 
 @pytest.mark.parametrize("stored_as", ["parquet", "orc", "csv", "catalog"])
@@ -173,9 +174,10 @@ def test_a_stream_casts_a_source_as_a_batch_does(spark, tmp_path, stored_as):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/work/inbox/payroll"), rows_of(rows))
 
 
-def test_a_rewritten_source_file_is_an_error_and_no_silent_loss(spark, tmp_path):
+@pytest.mark.parametrize("in_place", [False, True])
+def test_a_rewritten_source_file_is_an_error_and_no_silent_loss(spark, tmp_path, in_place):
     source = write_sources(tmp_path / "source", payroll=[report(1, 100)])
-    replay(spark, source, "payroll", str(tmp_path))
+    replay(spark, source, "payroll", str(tmp_path), in_place=in_place)
     write_sources(tmp_path / "source", payroll=[report(1, 100), report(2, 100)])
     with pytest.raises(ValueError, match="rewritten"):
         replay(spark, source, "payroll", str(tmp_path))

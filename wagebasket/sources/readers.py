@@ -39,10 +39,10 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     return conform(_as_stored(spark, location, name, stored_as), name, untyped=stored_as == "csv")
 
 
-def stream_source(spark: SparkSession, location: str, name: str) -> DataFrame:
+def stream_source(spark: SparkSession, location: str, name: str, **options: int) -> DataFrame:
     """The rows of :func:`read_source` as a stream, which also gets files that are added later."""
     stored_as = source_format(spark, location, name)
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, **options)
     if stored_as == "catalog":
         return conform(reader.table(_catalog_name(location, name)), name)
     entry = f"{name}.{stored_as}"

@@ -1,13 +1,17 @@
 """Source tables as streams."""
 
 import math
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagebasket.sources.ledger import FileLedger
 from wagebasket.sources.readers import ANY_FILE_AGE, read_source, stream_source
 from wagebasket.sources.schemas import SCHEMAS
+from wagebasket.storage.files import Folder, NumberedTexts
 
 MIN_ROWS_PER_FILE = 40_000
+IN_PLACE_FROM_FILES = 24
 
 
 def watch_folder(spark: SparkSession, inbox: str, name: str, files_per_batch: int) -> DataFrame:
@@ -17,16 +21,39 @@ def watch_folder(spark: SparkSession, inbox: str, name: str, files_per_batch: in
 
 
 def replay(
-    spark: SparkSession, location: str, name: str, work_dir: str, batches: int = 3
+    spark: SparkSession,
+    location: str,
+    name: str,
+    work_dir: str,
+    batches: int = 3,
+    in_place: bool | None = None,
 ) -> DataFrame:
     """A whole source table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    Each call first copies the source files that no earlier call has seen to an inbox in
-    ``work_dir``, exactly once, in the declared types and cut small enough for a batch to occupy
-    every core. A source may grow only by new files; one that was rewritten is an error.
+    A source may grow only by new files; one that was rewritten is an error. It is streamed
+    ``in_place``, by default if it has :data:`IN_PLACE_FROM_FILES` files, and otherwise through a
+    copy, since a batch can't hold part of a file. The first call on a ``work_dir`` settles which.
     """
-    inbox = f"{work_dir}/inbox/{name}"
-    rows, cores = read_source(spark, location, name).count(), spark.sparkContext.defaultParallelism
+    table = read_source(spark, location, name)
+    marks = NumberedTexts(spark, f"{work_dir}/marks/{name}")
+    (calls, mark), files = marks.last(), len(table.inputFiles())
+    if calls or Folder(spark, f"{work_dir}/intake").has(name):
+        in_place = calls > 0
+    if not (files >= IN_PLACE_FROM_FILES if in_place is None else in_place):
+        return _through_copy(table, location, name, work_dir, batches)
+    intake = FileLedger(spark, f"{work_dir}/ledger").plan(mark, {name: table}, datetime.max)
+    if calls and intake.starts_over:
+        raise ValueError(f"a file of source {name} was rewritten or removed")
+    marks.add(calls + 1, intake.mark)
+    return stream_source(spark, location, name, maxFilesPerTrigger=math.ceil(files / batches) or 1)
+
+
+def _through_copy(
+    table: DataFrame, location: str, name: str, work_dir: str, batches: int
+) -> DataFrame:
+    """Copy new files to an inbox, exactly once and cut so that a batch occupies every core."""
+    spark, inbox = table.sparkSession, f"{work_dir}/inbox/{name}"
+    rows, cores = table.count(), spark.sparkContext.defaultParallelism
     files = batches * max(1, min(cores, rows // (batches * MIN_ROWS_PER_FILE)))
     (
         stream_source(spark, location, name)
