@@ -14,6 +14,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     data_files,
+    executed_operators,
     file_scans,
     files_read,
     observation,
@@ -34,6 +35,7 @@ from wagebasket.plans import marts, marts_sql, questions, questions_sql, upkeep
 from wagebasket.plans.study import Study
 from wagebasket.sources.ledger import FileLedger
 from wagebasket.sources.price_export import quarantined_lines
+from wagebasket.storage import batch_table
 from wagebasket.storage import scratch
 
 CODE_LISTS = {
@@ -278,12 +280,32 @@ def test_a_batch_rewrites_only_its_years_and_replaces_placeholders(loads):
     assert wage_price.lookup(loads.spark, str(loads.marts_dir), ["FARMING"]).count() == 4
 
 
-def test_a_batch_that_was_stopped_halfway_counts_once(loads):
-    loads.offer("a", [report(1, 100)])
-    with stopping_at(wage_price, "replace_partitions"):
+@pytest.mark.parametrize(
+    "step, untouched_years", [("replace_table", []), ("replace_partitions", [2011])]
+)
+def test_a_batch_that_was_stopped_halfway_counts_once(loads, step, untouched_years):
+    loads.offer("a", [report(1, 100), *(report(year, 7, year=year) for year in untouched_years)])
+    with stopping_at(wage_price, step):
         loads.offer("b", [report(2, 400)])
+    untouched = [f"Farming {year} 7 None None" for year in untouched_years]
     for _ in range(2):
-        assert loads.offer("b", [report(2, 400)]) == ["Farming 2010 250 None None"]
+        assert loads.offer("b", [report(2, 400)]) == ["Farming 2010 250 None None", *untouched]
+
+
+def test_revising_shuffles_the_stored_reports_once(spark, tmp_path):
+    table = ReportTable(spark, str(tmp_path))
+    table.add_reports(source_table(spark, "payroll", [report(n, 1) for n in range(500)]))
+    write, moved = batch_table.replace_partitions, []
+
+    def count_and_write(rows, *place):
+        exchanges = [node for node in executed_operators(rows) if node.nodeName() == "Exchange"]
+        moved.extend(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
+        write(rows, *place)
+
+    with patch.object(batch_table, "replace_partitions", count_and_write):
+        table.apply_revisions(source_table(spark, "payroll_revisions", [revision(1, 7, 1, 9)]))
+    assert moved == [501]
+    assert shown(table.read().where("value > 1"), "payroll_id", "origin") == ["7 updated"]
 
 
 def test_revisions_may_come_in_any_order_and_more_than_once(spark, tmp_path):

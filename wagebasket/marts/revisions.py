@@ -4,7 +4,7 @@ An original report and each of its revisions are *versions* of one ``payroll_id`
 greatest ``revised_at`` and then ``revision_id`` counts, and an original is older than any revision.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.sources.schemas import REPORT_FIELDS
@@ -51,12 +51,13 @@ def revised_versions(revisions: DataFrame) -> DataFrame:
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """The version that counts for each id. An aggregate, so a much-revised id is no burden."""
-    latest = F.max(F.struct(*VERSION_FIELDS))
-    return (
-        versions.groupBy("payroll_id")
-        .agg(latest.alias("latest"), F.bool_or("has_original").alias("has_original"))
-        .select("payroll_id", "latest.*", "has_original")
-    )
+    return _latest(versions.groupBy("payroll_id"))
+
+
+def _latest(by_id: GroupedData) -> DataFrame:
+    latest = F.max(F.struct(*VERSION_FIELDS)).alias("latest")
+    chosen = by_id.agg(latest, F.bool_or("has_original").alias("has_original"))
+    return chosen.select("payroll_id", "latest.*", "has_original")
 
 
 def version_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -95,11 +96,11 @@ class ReportTable:
 
     def add_reports(self, payroll: DataFrame) -> None:
         """Take in original reports."""
-        self._versions.merge(original_versions(payroll), merge_versions)
+        self._versions.upsert(original_versions(payroll), "payroll_id", _latest)
 
     def apply_revisions(self, revisions: DataFrame) -> None:
         """Take in updates, inserts and deletes."""
-        self._versions.merge(revised_versions(revisions), merge_versions)
+        self._versions.upsert(revised_versions(revisions), "payroll_id", _latest)
 
     def read(self) -> DataFrame:
         """The reports that stand, with their ``origin``: original, updated or inserted."""

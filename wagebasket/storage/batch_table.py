@@ -5,7 +5,7 @@ from collections.abc import Callable, Collection
 from hashlib import sha256
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -93,22 +93,58 @@ class BatchTable:
             parts = self.parts_of(changes)
             self.replace(combine(self.read(parts), changes), parts, batch, mark)
 
+    def upsert(
+        self, changes: DataFrame, key: str, settle: Callable[[GroupedData], DataFrame]
+    ) -> None:
+        """Merge ``changes`` into a table that, like them, has one row per ``key``.
+
+        ``settle`` aggregates a key's stored and new row into one. The part must follow from the key
+        alone, so that one shuffle both brings those rows together and lays them out for writing.
+        """
+        if not self._last_commit().parts:
+            self.replace(changes)
+            return
+        with cached(changes):
+            parts = self.parts_of(changes)
+            both = self._in_slots(self.read(parts).unionByName(changes), parts, [key])
+            by_key = both.repartition("part", "slot").groupBy("part", "slot", key)
+            self._store(settle(by_key), parts)
+
     def replace(
         self, rows: DataFrame, parts: Collection[int] = (), batch: str = "", mark: str = ""
     ) -> None:
-        """Make ``rows`` the content of the parts they fall into, and empty other ``parts``.
+        """Make ``rows`` the content of the parts they fall into, and empty other ``parts``."""
+        slotted = self._in_slots(rows, parts, self._schema.names)
+        self._store(slotted.hint("rebalance", "part", "slot"), parts, batch, mark)
 
-        A hash of each row spreads a part over its share of the tasks, however large it is.
-        """
+    def clear(self) -> None:
+        """Empty every part."""
         last = self._last_commit()
-        in_first_copy = [part for part, entry in last.parts.items() if entry["copy"] == 0]
+        emptied = {part: entry | {"has_rows": False} for part, entry in last.parts.items()}
+        self._commit(last, emptied)
+
+    def follow(self, follower: str, update: Callable[[list[int]], None]) -> None:
+        """Call ``update`` with the parts that changed since it last finished for ``follower``."""
+        progress = NumberedTexts(self._spark, f"{self._path}/followers/{follower}")
+        (seen, _), last = progress.last(), self._last_commit()
+        if last.version > seen:
+            update([part for part, entry in last.parts.items() if entry["version"] > seen])
+            progress.add(last.version, "")
+
+    def _in_slots(self, rows: DataFrame, parts: Collection[int], hashed: list[str]) -> DataFrame:
+        """A hash of each row spreads a part over its share of the tasks, however large it is."""
         slots = -(-SLOTS_PER_TASK * full_width(self._spark) // max(len(parts), 1))
-        written = Observation()
+        places = {"part": self._part, "slot": F.pmod(F.hash(*hashed), slots)}
+        return rows.to(self._schema).withColumns(places)
+
+    def _store(
+        self, rows: DataFrame, parts: Collection[int], batch: str = "", mark: str = ""
+    ) -> None:
+        last, written = self._last_commit(), Observation()
+        in_first_copy = [part for part, entry in last.parts.items() if entry["copy"] == 0]
         placed = (
             rows.to(self._schema)
-            .withColumns({"part": self._part, "slot": F.pmod(F.hash(*self._schema.names), slots)})
-            .hint("rebalance", "part", "slot")
-            .drop("slot")
+            .withColumn("part", self._part)
             .withColumn("copy", F.col("part").isin(in_first_copy).cast("int"))
             .observe(written, F.collect_set("part").alias("parts"))
         )
@@ -120,20 +156,6 @@ class BatchTable:
         }
         self._commit(last, entries, batch, mark)
 
-    def clear(self) -> None:
-        """Empty every part."""
-        last = self._last_commit()
-        emptied = {part: entry | {"has_rows": False} for part, entry in last.parts.items()}
-        self._commit(last, emptied)
-
-    def follow(self, follower: str, update: Callable[[list[int]], None]) -> None:
-        """Call ``update`` with the parts that changed since it last finished for ``follower``."""
-        progress = NumberedTexts(self._spark, f"{self._path}/followers/{follower}")
-        (seen, _), last = progress.last(), self._last_commit()
-        if last.version > seen:
-            update([part for part, entry in last.parts.items() if entry["version"] > seen])
-            progress.add(last.version, "")
-
     def _commit(self, last: _Commit, entries: dict, batch: str = "", mark: str = "") -> None:
         if last.batch and not self._earlier_batches.has(_file_name(last.batch)):
             self._earlier_batches.add_text(_file_name(last.batch), last.batch)
