@@ -103,7 +103,7 @@ def test_filters_give_the_same_rows_whoever_applies_them(spark, awkward, tmp_pat
     upkeep.export_price_files(spark, awkward, str(tmp_path))
 
     def lines(through_connector: bool = True, **options):
-        with patch.object(export_connector, "can_open", return_value=through_connector):
+        with patch.object(price_files, "can_open", return_value=through_connector):
             read = price_files.read_lines(spark, f"{tmp_path}/price_files/files", **options)
         return read.drop("file_name")
 

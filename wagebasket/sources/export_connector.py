@@ -24,6 +24,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import datasource as ds
 
 from wagebasket.sources.export_format import HEADER, format_lines, parse
+from wagebasket.storage.arrow_files import locate
 
 FORMAT = "price_export"
 SCHEMA = (
@@ -123,7 +124,7 @@ class ExportReader(ds.DataSourceReader):
         return list(map(ds.InputPartition, splits))
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
-        system, _ = _opened(self._path)
+        system, _ = locate(self._path)
         for file, year, start, end in partition.value:
             with system.open_input_file(file) as stream:
                 for first in range(start, end, CHUNK_BYTES):
@@ -134,7 +135,7 @@ class ExportReader(ds.DataSourceReader):
                     yield from table.filter(self._on_rows).to_batches()
 
     def _files(self) -> Iterator[tuple[str, int | None, int]]:
-        system, root = _opened(self._path)
+        system, root = locate(self._path)
         waiting = [(system.get_file_info(root), None)]
         while waiting:
             entry, year = waiting.pop()
@@ -185,7 +186,7 @@ class ExportWriter(ds.DataSourceArrowWriter):
             raise ValueError(f"{self._delivery!r} can't be the name of a visible folder")
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        system, root = _opened(self._path)
+        system, root = locate(self._path)
         streams, attempt = {}, uuid.uuid4().hex
         with ExitStack() as closing:
             for batch in iterator:
@@ -203,7 +204,7 @@ class ExportWriter(ds.DataSourceArrowWriter):
 
     def commit(self, messages: list[_Written]) -> None:
         """Files stay hidden unless a task reports them, so a lost attempt's are never read."""
-        system, root = _opened(self._path)
+        system, root = locate(self._path)
         if _exists(system, f"{root}/{self._delivery}"):
             self.abort(messages)
             return
@@ -215,27 +216,11 @@ class ExportWriter(ds.DataSourceArrowWriter):
 
     def abort(self, messages: list[_Written | None]) -> None:
         """Remove the hidden folder that this write made, and nothing else."""
-        system, root = _opened(self._path)
+        system, root = locate(self._path)
         if _exists(system, f"{root}/{self._draft}"):
             system.delete_dir(f"{root}/{self._draft}")
 
 
-def can_open(path: str) -> bool:
-    """Whether Arrow has a file system for ``path``."""
-    try:
-        _opened(path)
-    except (OSError, pa.ArrowException):
-        return False
-    return True
-
-
-def _opened(path: str) -> tuple[fs.FileSystem, str]:
-    """Local paths are taken as Spark takes them, without decoding percent signs."""
-    if re.match(r"file:|[^:]*(/|$)", path):
-        return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", path).rstrip("/")
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
-
 def _exists(system: fs.FileSystem, path: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wagebasket.concurrency import side_by_side
 from wagebasket.sources import export_connector
 from wagebasket.sources.price_export import FIELDS, parse_lines
+from wagebasket.storage.arrow_files import can_open
 from wagebasket.storage.files import Folder
 from wagebasket.storage.scratch import scratch_folder, stage
 from wagebasket.storage.tables import is_stored, read_table, replace_table
@@ -89,7 +90,7 @@ def read_lines(
     Spark can open, its text source stands in for the connector.
     """
     folder = Folder(spark, path)
-    if not export_connector.can_open(folder.uri):
+    if not can_open(folder.uri):
         return _read_as_text(spark, path, years)
     export_connector.register(spark)
     per_core = folder.size() // spark.sparkContext.defaultParallelism + 1
