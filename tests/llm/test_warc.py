@@ -19,6 +19,7 @@ from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows
 from wagebasket.llm import gzip_members, queries
 from wagebasket.llm.warc import read_archives, write_archives
+from wagebasket.llm.warc_ranges import settled_ranges
 from wagebasket.llm.warc_records import Gap, Record, format_record, salvage
 
 BLOCKS = [b"", b"first", b"WARC/1.1\r\n\r\n\x1f\x8b\x08", Random(0).randbytes(300), b"last\r\n\r\n"]
@@ -135,6 +136,47 @@ def test_a_damaged_header_full_of_version_lines_takes_linear_time(name):
     assert time.process_time() - start < 10
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.randoms(use_true_random=True), st.integers(20, 900), st.integers(0, 200))
+def test_ranges_give_the_records_of_one_reading(tmp_path_factory, chance, range_bytes, lost):
+    """Some payloads hold valid records, which a reader that starts inside them would mistake."""
+    nested = [_record(b"inner") * 3, gzip.compress(_record(b"inner")) * 3]
+    packings = [bytes, gzip.compress, lambda record: gzip.compress(record * 2, 0)]
+    units = [chance.choice(packings)(_record(block)) for block in [*BLOCKS, *nested, *nested]]
+    whole = b"".join(chance.sample([*units, gzip.compress(b"") * 3], len(units) + 1))
+    cut = chance.randrange(len(whole))
+    archive, file = whole[:cut] + whole[cut + lost :], tmp_path_factory.getbasetemp() / "cut.warc"
+    file.write_bytes(archive)
+
+    def records_and_lost_bytes(entries: list) -> tuple[list, list]:
+        gaps = [entry for entry in entries if isinstance(entry, Gap) and not entry.unpacked]
+        lost_bytes = [at for gap in gaps for at in range(gap.offset, gap.offset + gap.length)]
+        return [entry for entry in entries if entry not in gaps], lost_bytes
+
+    def explore(ranges: list) -> list:
+        return [(each, *each.extent()) for each in ranges]
+
+    with patch.object(gzip_members, "PIECE_BYTES", 64):
+        ranges = settled_ranges({str(file): len(archive)}, range_bytes, explore)
+        in_ranges = [entry for each in ranges for entry in each.entries()]
+    assert records_and_lost_bytes(in_ranges) == records_and_lost_bytes(list(salvage(archive)))
+
+
+def test_an_archive_of_over_2_gb_is_read_by_several_tasks_beside_a_small_one(spark, tmp_path):
+    first, last = (gzip.compress(_record(block)) for block in (b"first", b"last"))
+    (tmp_path / "small.warc").write_bytes(_record(b"small"))
+    with open(tmp_path / "100% large.warc.gz", "wb") as sparse:
+        sparse.write(first)
+        sparse.seek(2**31 - 10)
+        sparse.write(last)
+    entries = read_archives(spark, str(tmp_path), range_bytes=2**28)
+    rows = entries.selectExpr("*", "spark_partition_id() AS task").collect()
+    gaps = [row for row in rows if row.damage]
+    assert sorted(row.payload for row in rows if not row.damage) == [b"first", b"last", b"small"]
+    assert sum(gap.length for gap in gaps) == 2**31 - 10 - len(first)
+    assert len({gap.task for gap in gaps}) == 8
+
+
 def test_the_stored_pages_equal_a_plain_reading_of_their_archives(spark, small, tmp_path):
     result, expected = queries.archived_pages(spark, small, f"{tmp_path}/out"), []
     for file in tmp_path.glob("out/*.warc.gz"):

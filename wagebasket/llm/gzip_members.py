@@ -1,9 +1,11 @@
-"""Unpacking gzip members of any size, whole or broken, without holding them."""
+"""Reading files and gzip members of any size, whole or broken, without holding them."""
 
 import copy
 import re
 import zlib
 
+import pyarrow as pa
+
 # About so many unpacked bytes are held at a time, unless one record is longer.
 PIECE_BYTES = 2**22
 
@@ -15,13 +17,52 @@ _READ_AHEAD_BYTES = 8
 _UNFOLDED_LINE_END = re.compile(rb"\n[^ \t]")
 
 
+class FileBytes:
+    """An open file that can be sliced like bytes. One piece of it is held at a time."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._start, self._held = file, file.size(), 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, stop, _ = span.indices(self._size)
+        if start >= stop:
+            return b""
+        if start < self._start or stop > self._start + len(self._held):
+            length = min(max(stop - start, PIECE_BYTES), self._size - start)
+            self._start, self._held = start, self._file.read_at(length, start)
+        return self._held[start - self._start : stop - self._start]
+
+
+Archive = bytes | FileBytes
+
+
+class _Cursor:
+    """Gives the bytes of an archive as they are, in the way that an inflater gives a member's."""
+
+    def __init__(self, data: Archive):
+        self._data, self._at = data, 0
+
+    def read(self, length: int) -> bytes:
+        self._at += length
+        return self._data[self._at - length : self._at]
+
+    def skip(self, length: int) -> None:
+        self._at += length
+
+    def fork(self) -> "_Cursor":
+        return copy.copy(self)
+
+
 class _Inflater:
     """Unpacks the member at ``at``, moving that on.
 
     A call that meets damage gives nothing, so from ``damage_near`` on, bytes are fed one by one.
     """
 
-    def __init__(self, data: bytes, at: int, damage_near: int | None = None):
+    def __init__(self, data: Archive, at: int, damage_near: int | None = None):
         self._data, self.at, self._damage_near = data, at, damage_near
         self._decoder, self.failure = zlib.decompressobj(wbits=31), None
 
@@ -55,12 +96,19 @@ class _Inflater:
 
 
 class SlidingBytes:
-    """``size`` bytes, read from front to back. The first are ``held`` and the ``rest`` packed."""
+    """``size`` bytes, read from front to back. The first are ``held``, and the ``rest`` fetched."""
 
-    def __init__(self, held: bytes, size: int | None = None, rest: _Inflater | None = None):
+    def __init__(
+        self, held: bytes, size: int | None = None, rest: _Inflater | _Cursor | None = None
+    ):
         self._held, self._start, self._rest = held, 0, rest
         self.size = len(held) if size is None else size
 
+    @classmethod
+    def over(cls, data: Archive) -> "SlidingBytes":
+        """The bytes of an archive, packed or not."""
+        return cls(b"", len(data), _Cursor(data))
+
     def read(self, at: int, length: int) -> bytes:
         """The bytes from ``at`` on."""
         if self._rest and at + length > self._end:
@@ -84,19 +132,19 @@ class SlidingBytes:
                 break
         return pattern.match(self._held, at - self._start)
 
-    def find(self, pattern: re.Pattern, at: int, longest_match: int) -> int:
-        """Where ``pattern`` next matches, or the size. What lies before may be let go."""
+    def find(self, pattern: re.Pattern, at: int, stop: int, longest_match: int) -> int:
+        """Where ``pattern`` next matches, or else ``stop``. What lies before may be let go."""
         while not (found := pattern.search(self._held, at - self._start)):
             at = max(at, self._end - longest_match)
             self.release(at)
-            if not self._extend(0):
-                return self.size
-        return self._start + found.start()
+            if at >= stop or not self._extend(0):
+                return stop
+        return min(self._start + found.start(), stop)
 
     def release(self, at: int) -> None:
         """Say that nothing before ``at`` will be asked for again."""
-        at = min(at, self._end)
-        if self._rest and at - self._start > PIECE_BYTES:
+        if self._rest and (at > self._end or at - self._start > PIECE_BYTES):
+            self._rest.skip(max(at - self._end, 0))
             self._held, self._start = self._held[at - self._start :], at
 
     @property
@@ -116,7 +164,7 @@ class Member:
     ``failure``.
     """
 
-    def __init__(self, data: bytes, at: int):
+    def __init__(self, data: Archive, at: int):
         self._data, self._at, self._damage_near = data, at, None
         self._measure()
         if self.failure and self.end < len(data):

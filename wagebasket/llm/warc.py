@@ -1,7 +1,8 @@
 """Storing web pages as WARC archives, and reading archives that may be damaged.
 
 Both directions go through Spark's own file sources, so they work on any file system that Spark can
-reach, and a task that is lost or runs twice leaves no partial or doubled archive.
+reach, and a task that is lost or runs twice leaves no partial or doubled archive. Only archives
+that are too large to hold are opened by the tasks themselves.
 """
 
 import gzip
@@ -16,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StringType, StructType
 
 from wagebasket.llm.batches import SLICE_BYTES, slices
 from wagebasket.llm.expressions import text_or_empty
 from wagebasket.llm.joins import lookup
-from wagebasket.llm.warc_records import Gap, format_record, salvage, sha1_label
+from wagebasket.llm.warc_ranges import Range, ranges_for_tasks
+from wagebasket.llm.warc_records import Gap, Record, format_record, salvage, sha1_label
+from wagebasket.storage.arrow_files import can_open
 from wagebasket.storage.files import Folder
 from wagebasket.storage.scratch import scratch_folder, stage
 
@@ -36,9 +39,20 @@ HTTP_HEAD = (
 # An archive reaches its file in pieces of about this size, so that no process holds all of it.
 PIECE_BYTES = 2**17
 
+# A larger file is streamed, in ranges. The usual crawl file of a gigabyte is one range.
+MAX_HELD_BYTES = 2 * ARCHIVE_BYTES
+RANGE_BYTES = 3 * 2**29
+
 ENTRY_COLUMNS = (
-    "file string, offset long, length long, record_type string, headers map<string, string>,"
-    " payload binary, damage string, unpacked struct<offset: long, length: long>"
+    StructType()
+    .add("file", "string")
+    .add("offset", "long")
+    .add("length", "long")
+    .add("record_type", "string")
+    .add("headers", MapType(StringType(), StringType()))
+    .add("payload", "binary")
+    .add("damage", "string")
+    .add("unpacked", StructType().add("offset", "long").add("length", "long"))
 )
 
 
@@ -94,7 +108,7 @@ def write_archives(
     Folder(spark, path).change_suffixes(".txt", ".warc.gz")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """A row for each valid record and quarantined gap in the ``*.warc[.gz]`` files at ``path``.
 
     Both have their ``file``, ``offset`` and ``length``. A record has its ``record_type``, its
@@ -102,32 +116,52 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     that failed; filter on that column for the log of gaps. Records after a gap are recovered.
     Entries that share a gzip member have its offset and length, and their own as ``unpacked``.
 
-    A task holds one packed file and one unpacked record at a time. Spark refuses a file of over 2
-    GB with an error; what it unpacks to is not limited. Empty files give no rows.
+    Neither a file nor what it unpacks to is limited in size. A large file is streamed, by a task
+    for every ``range_bytes``, and a gap that spans ranges is logged in pieces. All ranges but a
+    file's last are read twice, first to learn where they end. Streaming needs a file system that
+    Arrow can open; on any other a task holds a packed file whole, and Spark refuses one of over
+    2 GB with an error. Empty files give no rows.
     """
-    schema = to_arrow_schema(StructType.fromDDL(ENTRY_COLUMNS))
 
-    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch(list(map(pa.array, zip(*rows), schema.types)), schema=schema)
+    def unpack_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = (file for batch in slices(batches) for file in batch.to_pylist())
+        return _entry_batches((file["path"], salvage(file["content"])) for file in held)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for file in (file for batch in slices(batches) for file in batch.to_pylist()):
-            for entry in salvage(file["content"]):
-                if isinstance(entry, Gap):
-                    details = None, None, None, entry.reason
-                else:
-                    details = entry.headers["warc-type"], entry.headers, entry.payload, None
-                    size += (entry.unpacked or entry).length + len(entry.block)
-                rows.append((file["path"], entry.offset, entry.length, *details, entry.unpacked))
-                if size >= SLICE_BYTES:
-                    yield as_batch(rows)
-                    rows, size = [], 0
-        if rows:
-            yield as_batch(rows)
+    def unpack_streamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranges = (Range(**row) for batch in batches for row in batch.to_pylist())
+        return _entry_batches((each.file, each.entries()) for each in ranges)
+
+    def read_whole(files: DataFrame) -> DataFrame:
+        return files.select("path", "content").mapInArrow(unpack_held, ENTRY_COLUMNS)
 
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
-    return files.select("path", "content").mapInArrow(unpack, ENTRY_COLUMNS)
+    is_large = F.col("length") > min(MAX_HELD_BYTES, range_bytes)
+    sizes = dict(files.where(is_large).select("path", "length").collect())
+    if not sizes or not can_open(min(sizes)):
+        return read_whole(files)
+    ranges = ranges_for_tasks(spark, sizes, range_bytes)
+    streamed = ranges.mapInArrow(unpack_streamed, ENTRY_COLUMNS)
+    return read_whole(files.where(~is_large)).union(streamed)
+
+
+def _entry_batches(files: Iterable[tuple[str, Iterable[Record | Gap]]]) -> Iterator[pa.RecordBatch]:
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(map(pa.array, zip(*rows), schema.types)), schema=schema)
+
+    schema, rows, size = to_arrow_schema(ENTRY_COLUMNS), [], 0
+    for file, entries in files:
+        for entry in entries:
+            if isinstance(entry, Gap):
+                details = None, None, None, entry.reason
+            else:
+                details = entry.headers["warc-type"], entry.headers, entry.payload, None
+                size += (entry.unpacked or entry).length + len(entry.block)
+            rows.append((file, entry.offset, entry.length, *details, entry.unpacked))
+            if size >= SLICE_BYTES:
+                yield as_batch(rows)
+                rows, size = [], 0
+    if rows:
+        yield as_batch(rows)
 
 
 def _page_record(

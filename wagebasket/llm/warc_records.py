@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import chain, islice
 from typing import NamedTuple
 
-from wagebasket.llm.gzip_members import Member, SlidingBytes
+from wagebasket.llm.gzip_members import Archive, Member, SlidingBytes
 
 BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -73,7 +73,7 @@ def sha1_label(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
-def salvage(data: bytes) -> Iterator[Record | Gap]:
+def salvage(data: Archive, start: int = 0, stop: int | None = None) -> Iterator[Record | Gap]:
     """The valid records of an archive and the gaps between them, which account for all its bytes.
 
     Records may be plain or in gzip members. After a failed check the search goes on from the next
@@ -82,36 +82,43 @@ def salvage(data: bytes) -> Iterator[Record | Gap]:
     A member with many records, as in an archive that was packed whole, is searched in the same way,
     as a stream and whatever its size. If a member is cut off or corrupt, its own checksum is lost,
     so of the records that could be unpacked those with a right block digest are recovered.
+
+    Reading begins at ``start``. A gap ends at ``stop``, but a record or member is read to its end.
     """
-    plain = _RecordReader(SlidingBytes(data))
+    plain = _RecordReader(SlidingBytes.over(data))
 
     def read(at: int) -> _Reading:
-        return _read_member(data, at) if data.startswith(_GZIP_MAGIC, at) else plain.read(at)
+        is_packed = data[at : at + len(_GZIP_MAGIC)] == _GZIP_MAGIC
+        return _read_member(data, at) if is_packed else plain.read(at)
 
-    return _search(plain.source, read, _RECORD_START)
+    return _search(plain.source, read, _RECORD_START, start, stop)
 
 
 def _search(
-    source: SlidingBytes, read: Callable[[int], _Reading], start: re.Pattern
+    source: SlidingBytes,
+    read: Callable[[int], _Reading],
+    signature: re.Pattern,
+    at: int = 0,
+    stop: int | None = None,
 ) -> Iterator[Record | Gap]:
-    at, damage = 0, None
-    while at < source.size:
+    stop, damage = source.size if stop is None else stop, None
+    while at < stop:
         source.release(at)
         try:
             entries, end, failure = read(at)
         except _Damage as error:
             damage = damage or (at, str(error))
-            at = source.find(start, at + 1, _VERSION_LINE_BYTES)
+            at = source.find(signature, at + 1, stop, _VERSION_LINE_BYTES)
             continue
         if damage:
             yield Gap(damage[0], at - damage[0], damage[1])
         yield from entries
         at, damage = end, failure and (end, failure)
-    if damage:
+    if damage and at > damage[0]:
         yield Gap(damage[0], at - damage[0], damage[1])
 
 
-def _read_member(data: bytes, at: int) -> _Reading:
+def _read_member(data: Archive, at: int) -> _Reading:
     """The records and gaps of the member at ``at``.
 
     A broken one may have run on into its successors, so it counts only up to its last good record.
