@@ -17,10 +17,10 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 
-# The share of clean documents that would be rejected. Text has heavier tails than a normal
-# distribution, and so have distances from an estimate; they are taken to be Student's.
+# The share of clean documents that would be rejected if their statistics followed Student's
+# distribution. Its tails must be heavy: one phone number or quotation moves a short text far.
 FALSE_ALARM_RATE = 1e-4
-TAIL_DEGREES = 20
+TAIL_DEGREES = 8
 
 # A cohort's own covariance weighs as much as that of all cohorts once it rests on so many
 # documents.
