@@ -1,9 +1,10 @@
 """Grouping the spellings of a word under its commonest form, by a frequency-vector trie.
 
 The corpus is reduced to word counts on the map side. The trie of that vocabulary is cut into
-subtries of even size, a task for each. Only its *crown*, the paths that lead to the subtries, is
-known everywhere: a word searches the crown to learn which subtries it must visit, and goes on
-searching in those. See :mod:`wagebasket.llm.frequency_trie` for the search.
+subtries, and neighbouring ones are packed into *shards* of even size, a task for each. Only the
+*crown*, the paths that lead to the subtries, is known everywhere: a word searches the crown to
+learn which shards it must visit, and goes on searching in those. See
+:mod:`wagebasket.llm.frequency_trie` for the search.
 """
 
 from collections.abc import Iterator
@@ -37,6 +38,7 @@ class _Subtrie(NamedTuple):
     """``salts`` is above 1 only for a single leaf that has too many words for a task."""
 
     path: list[int]
+    shard: int
     salts: int
 
 
@@ -112,7 +114,7 @@ def near_words(vocabulary: DataFrame, folder: str, letter_groups: int = LETTER_G
     ends = F.struct("word", "n"), F.expr("struct(other AS word, other_n AS n)")
     return (
         _visits(words, _subtries(words, folder, letter_groups), letter_groups)
-        .groupBy("subtrie", "salt")
+        .groupBy("shard", "salt")
         .applyInArrow(search, "word string, n long, other string, other_n long")
         .select(F.least(*ends).alias("one"), F.greatest(*ends).alias("two"))
         .selectExpr("one.*", "two.word AS other", "two.n AS other_n")
@@ -132,43 +134,53 @@ def _subtries(words: DataFrame, folder: str, groups: int) -> list[_Subtrie]:
     size = stored.count()
     share = min(max(size // full_width(spark), MIN_SUBTRIE_WORDS), MAX_SUBTRIE_WORDS)
     capacity = max(share, size // MAX_SPLIT_NODES)
-    subtries, below = [], stored
+    nodes, below = [], stored
     for depth in range(1, groups + 1):
         path, heavy = F.slice("vector", 1, depth), []
         for node, held in below.groupBy(path).count().collect():
-            if held <= capacity:
-                subtries.append(_Subtrie(node, 1))
-            elif depth == groups:
-                subtries.append(_Subtrie(node, held * (sum(node) + 1) // capacity))
+            if held <= capacity or depth == groups:
+                nodes.append((node, held))
             else:
                 heavy.append(node)
         if not heavy:
             break
         split = F.broadcast(spark.createDataFrame(pa.table({"node": heavy})))
         below = stored.join(split, path == F.col("node"), "left_semi")
-    return subtries
+    return list(_packed(nodes, capacity))
+
+
+def _packed(nodes: list[tuple[list[int], int]], capacity: int) -> Iterator[_Subtrie]:
+    """Neighbours in the trie have the same visitors, so a shard of them saves those a trip."""
+    shard = filled = 0
+    for path, held in sorted(nodes):
+        if filled + held > capacity:
+            shard, filled = shard + 1, 0
+        filled += held
+        yield _Subtrie(path, shard, held * (sum(path) + 1) // capacity if held > capacity else 1)
 
 
 def _visits(words: DataFrame, subtries: list[_Subtrie], groups: int) -> DataFrame:
-    """A row for each word and each subtrie that its search enters. In one of them it is at home."""
-    paths = np.array([(path + [0] * groups)[:groups] for path, _ in subtries], np.int64)
-    depths = np.array([len(subtrie.path) for subtrie in subtries], np.int64)
-    salts = np.array([subtrie.salts for subtrie in subtries], np.int64)
-    crown = FrequencyTrie(paths, depths)
+    """A row for each word and each shard that its search enters. In one of them it is at home."""
+    paths = np.array([(each.path + [0] * groups)[:groups] for each in subtries], np.int64)
+    crown = FrequencyTrie(paths, np.array([len(each.path) for each in subtries], np.int64))
+    shards = np.array([each.shard for each in subtries], np.int64)
+    salts = np.ones(shards.max(initial=0) + 1, np.int64)
+    salts[shards] = [each.salts for each in subtries]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             spelled = batch["word"].to_pylist()
             vectors, homes = Spellings(spelled).vectors(groups), np.empty(len(spelled), np.int64)
             for who, where in crown.search(vectors, exact=True):
-                homes[who] = where
-            for who, where in crown.search(vectors):
-                who, where, salt = _salted(spelled, who, where, salts)
-                columns = {"subtrie": where, "salt": salt, "home": homes[who] == where}
-                yield pa.record_batch(dict(zip(("word", "n"), batch.take(who).columns)) | columns)
+                homes[who] = shards[where]
+            trips = [who * len(salts) + shards[where] for who, where in crown.search(vectors)]
+            distinct_trips = np.divmod(np.unique(np.concatenate(trips)), len(salts))
+            who, where, salt = _salted(spelled, *distinct_trips, salts)
+            columns = {"shard": where, "salt": salt, "home": homes[who] == where}
+            yield pa.record_batch(dict(zip(("word", "n"), batch.take(who).columns)) | columns)
 
-    visits = words.mapInArrow(route, "word string, n long, subtrie long, salt long, home boolean")
-    return visits.repartition(full_width(words.sparkSession), "subtrie", "salt")
+    visits = words.mapInArrow(route, "word string, n long, shard long, salt long, home boolean")
+    return visits.repartition(full_width(words.sparkSession), "shard", "salt")
 
 
 def _salted(words: list[str], who: np.ndarray, where: np.ndarray, salts: np.ndarray) -> np.ndarray:
@@ -178,9 +190,9 @@ def _salted(words: list[str], who: np.ndarray, where: np.ndarray, salts: np.ndar
     """
     whole = salts[where] == 1
     dealt = [
-        (nth, subtrie, salt)
-        for nth, subtrie in zip(who[~whole].tolist(), where[~whole].tolist())
-        for salt in {crc32(rest.encode()) % salts[subtrie] for rest in _remainders(words[nth])}
+        (nth, shard, salt)
+        for nth, shard in zip(who[~whole].tolist(), where[~whole].tolist())
+        for salt in {crc32(rest.encode()) % salts[shard] for rest in _remainders(words[nth])}
     ]
     undealt = np.stack([who, where, np.zeros_like(who)])[:, whole]
     return np.concatenate([undealt, np.array(dealt, np.int64).reshape(-1, 3).T], axis=1)
