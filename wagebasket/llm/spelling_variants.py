@@ -78,23 +78,11 @@ def group_variants(
             f"{folder}/vocabulary",
         )
         pairs = near_words(vocabulary, f"{folder}/trie", letter_groups)
-        both_ways = F.stack(F.lit(2), "word", "other", "other_n", "other", "word", "n")
-        commonest = F.min(F.struct(-F.col("other_n"), "other", "other_n"))
-        neighbours = (
-            pairs.select(both_ways.alias("word", "other", "other_n"))
-            .groupBy("word")
-            .agg(F.count("*").alias("n_near"), commonest.alias("best"))
-        )
-        dominant = F.when(F.col("best.other_n") >= F.col("n") * dominance, F.col("best"))
-        words = vocabulary.join(neighbours, "word", "left").select(
-            "word",
-            dominant["other"].alias("form"),
-            F.coalesce(dominant["other"], "word").alias("root"),
-            "n",
-            F.coalesce("n_near", F.lit(0)).alias("n_near"),
-            dominant["other_n"].alias("form_n"),
-        )
-        return stage(_followed_to_roots(words, f"{folder}/roots"))
+        words = stage(_with_forms(vocabulary, pairs, dominance), f"{folder}/forms")
+        roots = _roots_of_forms(words, f"{folder}/roots")
+        root = F.coalesce("root", "form", "word").alias("root")
+        rooted = lookup(words, roots, "form", F.col("word"), "left")
+        return stage(rooted.select("word", "form", root, "n", "n_near", "form_n"))
 
 
 def near_words(vocabulary: DataFrame, folder: str, letter_groups: int = LETTER_GROUPS) -> DataFrame:
@@ -202,12 +190,37 @@ def _remainders(word: str) -> Iterator[str]:
     return (word[:at] + word[at + 1 :] for at in range(len(word) + 1))
 
 
-def _followed_to_roots(words: DataFrame, folder: str) -> DataFrame:
-    """Replace each ``root`` by that word's own until none changes, doubling the way each time."""
+def _with_forms(vocabulary: DataFrame, pairs: DataFrame, dominance: float) -> DataFrame:
+    """A word's own row and those of its near words meet in one aggregate."""
+    both_ways = F.stack(F.lit(2), "word", "other", "other_n", "other", "word", "n")
+    neighbours = pairs.select(both_ways.alias("word", "other", "other_n"))
+    ranked = F.when(F.col("other").isNotNull(), F.struct(-F.col("other_n"), "other", "other_n"))
+    dominant = F.when(F.col("best.other_n") >= F.col("n") * dominance, F.col("best"))
+    return (
+        neighbours.unionByName(vocabulary, allowMissingColumns=True)
+        .groupBy("word")
+        .agg(F.max("n").alias("n"), F.count("other").alias("n_near"), F.min(ranked).alias("best"))
+        .withColumns({"form": dominant["other"], "form_n": dominant["other_n"]})
+        .drop("best")
+    )
+
+
+def _roots_of_forms(words: DataFrame, folder: str) -> DataFrame:
+    """The ``root`` of each ``form`` that has a form of its own, which few words are.
+
+    Each root is replaced by that word's own until none changes, doubling the way each time.
+    """
+    as_both = "stack(2, word, form, false, form, string(null), true) AS (form, root, is_form)"
+    links = (
+        words.where("form IS NOT NULL")
+        .selectExpr(as_both)
+        .groupBy("form")
+        .agg(F.max("root").alias("root"), F.bool_or("is_form").alias("is_form"))
+        .where("is_form AND root IS NOT NULL")
+    )
     for step in count():
-        words = stage(words, f"{folder}/{step}")
-        onward = words.where("form IS NOT NULL").selectExpr("word AS root", "root AS further")
-        hops = lookup(words, onward, "root", F.col("word"), "left")
+        links = stage(links.select("form", "root"), f"{folder}/{step}")
+        hops = lookup(links, links.toDF("root", "further"), "root", F.col("form"), "left")
         if hops.where(F.col("further").isNotNull()).isEmpty():
-            return words
-        words = hops.withColumn("root", F.coalesce("further", "root")).select(words.columns)
+            return links
+        links = hops.withColumn("root", F.coalesce("further", "root"))
