@@ -16,7 +16,6 @@ from tests.support import (
     assert_same_rows,
     observation,
     rows_of,
-    shown,
     source_table,
     stopping_at,
     write_sources,
