@@ -1,11 +1,17 @@
 """Broadcasting behind a check of size."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MAX_BROADCAST_BYTES = 8 * 2**20
 MAX_BROADCAST_ROWS = 100_000
 
+# Of a wider row only its size is fetched. With the number of rows, this bounds the fetch.
+MAX_FETCHED_ROW_BYTES = 256
+
 
 def is_small(table: DataFrame) -> bool:
     """Whether the planner knows ``table`` to fit a broadcast, as it can for stored tables."""
@@ -16,13 +22,46 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """``table``, marked for broadcast if it is small. For joins on a key with few values.
 
     A shuffle by industry, region or year would leave the other side to a handful of tasks. The
-    planner overestimates aggregates, so of a table that looks too large, no more rows are fetched
-    than a broadcast may have. If they are all of it, they are used, and it isn't computed again.
-    Otherwise it joins by shuffle, which adaptive execution then splits.
+    planner overestimates aggregates, so a table that looks too large is measured, over no more rows
+    than a broadcast may have. Narrow rows come along with their sizes; if they are all of it, they
+    are used, and it isn't computed again. A table that is too large joins by shuffle, which
+    adaptive execution then splits.
     """
     if is_small(table):
         return F.broadcast(table)
-    head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    head = measured_head(table)
+    size = pc.sum(head["bytes"], min_count=0).as_py()
+    if head.num_rows > MAX_BROADCAST_ROWS or size > MAX_BROADCAST_BYTES:
         return table
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+    if head["row"].null_count:
+        return F.broadcast(table)
+    rows = pa.table(head["row"].flatten(), table.columns)
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+
+
+def measured_head(table: DataFrame) -> pa.Table:
+    """The ``bytes`` of one row more than a broadcast may have, and each narrow ``row`` itself."""
+    narrow = F.when(F.col("bytes") <= MAX_FETCHED_ROW_BYTES, F.col("row"))
+    return (
+        table.select(F.struct("*").cast(table.schema.toNullable()).alias("row"))
+        .withColumn("bytes", _bytes(F.col("row"), table.schema))
+        .withColumn("row", narrow)
+        .limit(MAX_BROADCAST_ROWS + 1)
+        .toArrow()
+    )
+
+
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    """About the room that ``value`` takes in a row: a slot, and whatever doesn't fit into that."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, T.StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, T.MapType):
+        keys = _bytes(F.map_keys(value), T.ArrayType(kind.keyType))
+        return keys + _bytes(F.map_values(value), T.ArrayType(kind.valueType))
+    if isinstance(kind, T.ArrayType):
+        items = F.aggregate(value, slot, lambda total, item: total + _bytes(item, kind.elementType))
+        return F.coalesce(items, slot)
+    if isinstance(kind, (T.StringType, T.BinaryType, T.VariantType)):
+        return slot + F.zeroifnull(F.octet_length(value.cast("string")))
+    return slot
