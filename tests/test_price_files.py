@@ -153,3 +153,33 @@ def test_a_delivery_with_an_unfit_row_fails_and_adds_nothing(spark, tmp_path):
         price_files.deliver(bad, str(tmp_path), "bad")
     lines = price_files.read_lines(spark, str(tmp_path)).where("status = 'loaded'")
     assert_same_rows(lines.select(*FIELDS), rows_of(good.select(*FIELDS)))
+
+
+def test_deliveries_keep_their_promises_without_the_connector(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(price_files, "can_open", lambda path: False)
+    rows = [observation(n, -0.5, region=region) for n, region in enumerate(CARRIED_REGIONS)]
+    rows += [observation(50, None, None, None, None, None), observation(51, 1, "2011-01-03")] * 2
+    good = source_table(spark, "price_obs", rows)
+    for name in ("may", "june", "may"):
+        price_files.deliver(good, str(tmp_path), name)
+    price_files.deliver(good.limit(0), str(tmp_path), "empty")
+    with pytest.raises(Exception, match="can't carry"):
+        bad = source_table(spark, "price_obs", [*rows, observation(3, 2, region="")])
+        price_files.deliver(bad, str(tmp_path), "bad")
+    with pytest.raises(ValueError, match="visible folder"):
+        price_files.deliver(good, str(tmp_path), "../outside")
+    assert {entry.name for entry in tmp_path.iterdir()} == {"may", "june", "empty"}
+
+    for through_connector in (False, True):
+        with patch.object(price_files, "can_open", return_value=through_connector):
+            lines = price_files.read_lines(spark, str(tmp_path)).where("status = 'loaded'")
+        assert_same_rows(lines.select(*FIELDS), rows_of(good.select(*FIELDS)) * 2)
+
+
+def test_without_the_connector_other_years_are_not_opened_either(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(price_files, "can_open", lambda path: False)
+    for file in ("may/year=2010/lines.csv", "june/year=2011/not_compressed.csv.gz"):
+        (tmp_path / file).parent.mkdir(parents=True)
+        (tmp_path / file).write_text(";;;;1\n")
+    lines = price_files.read_lines(spark, str(tmp_path), years=[2010])
+    assert rows_of(lines.select("year", "outlet_id")) == [(2010, 1)]

@@ -59,6 +59,12 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(PriceExport)
 
 
+def check_delivery_name(delivery: str) -> None:
+    """Refuse a name that readers would skip, or that would lead out of the folder."""
+    if not re.fullmatch(r"[^\W_][\w.-]*", delivery):
+        raise ValueError(f"{delivery!r} can't be the name of a visible folder")
+
+
 class PriceExport(ds.DataSource):
     """Reads every line of the files at a path, and appends named deliveries to a folder.
 
@@ -182,8 +188,7 @@ class ExportWriter(ds.DataSourceArrowWriter):
     def __init__(self, options: Mapping[str, str]):
         self._path, self._draft = options["path"], f"_draft-{uuid.uuid4().hex}"
         self._delivery = options.get("delivery", uuid.uuid4().hex)
-        if not re.fullmatch(r"[^\W_][\w.-]*", self._delivery):
-            raise ValueError(f"{self._delivery!r} can't be the name of a visible folder")
+        check_delivery_name(self._delivery)
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
         system, root = locate(self._path)

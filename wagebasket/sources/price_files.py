@@ -10,7 +10,7 @@ from wagebasket.concurrency import side_by_side
 from wagebasket.sources import export_connector
 from wagebasket.sources.price_export import FIELDS, parse_lines
 from wagebasket.storage.arrow_files import can_open
-from wagebasket.storage.files import Folder
+from wagebasket.storage.files import Folder, TemporaryFolder
 from wagebasket.storage.scratch import scratch_folder, stage
 from wagebasket.storage.tables import is_stored, read_table, replace_table
 
@@ -42,16 +42,7 @@ def judged_observations(price_obs: DataFrame) -> DataFrame:
 
     Every line is tried on the loader, so the two can't disagree about the format.
     """
-    once = price_obs.select("obs_id", *FIELDS).distinct()
-    line = F.concat_ws(";", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in FIELDS))
-    own = F.struct(*FIELDS).alias("own")
-    tried = parse_lines(once.select("obs_id", own, line.alias("raw_line")))
-    reason = (
-        F.when(F.col("own.region_code").rlike("[\r\n]"), "line_break")
-        .when(F.col("status") != "loaded", F.col("status"))
-        .when(F.struct(*FIELDS) != F.col("own"), "altered")
-    )
-    return tried.select("obs_id", "own.*", reason.alias("reason"))
+    return _judged(price_obs.select("obs_id", *FIELDS).distinct(), "obs_id")
 
 
 def export(price_obs: DataFrame, folder: str) -> None:
@@ -102,16 +93,53 @@ def read_lines(
 
 
 def deliver(prices: DataFrame, path: str, delivery: str) -> None:
-    """Add the five fields of ``prices`` as files in ``path/delivery``, unless that is there."""
-    export_connector.register(prices.sparkSession)
-    target = Folder(prices.sparkSession, path).uri
-    prices.select(*FIELDS).write.save(target, export_connector.FORMAT, "append", delivery=delivery)
+    """Add the five fields of ``prices`` as files in ``path/delivery``, unless that is there.
+
+    The delivery appears whole or not at all, and a row that the format can't carry fails it. On a
+    file system that only Spark can open, its CSV sink stands in for the connector.
+    """
+    export_connector.check_delivery_name(delivery)
+    spark, fields = prices.sparkSession, prices.select(*FIELDS)
+    folder = Folder(spark, path)
+    if folder.has(delivery):
+        return
+    if can_open(folder.uri):
+        export_connector.register(spark)
+        fields.write.save(folder.uri, export_connector.FORMAT, "append", delivery=delivery)
+        return
+    with TemporaryFolder(spark, path, "_draft") as draft:
+        replace_table(_all_fit(fields), f"{draft}/files", "year", format="csv", **_PLAIN_FIELDS)
+        folder.add_folder(delivery, f"{draft}/files")
+
+
+def _judged(rows: DataFrame, *kept: str) -> DataFrame:
+    line = F.concat_ws(";", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in FIELDS))
+    own = F.struct(*FIELDS).alias("own")
+    tried = parse_lines(rows.select(*kept, own, line.alias("raw_line")))
+    reason = (
+        F.when(F.col("own.region_code").rlike("[\r\n]"), "line_break")
+        .when(F.col("status") != "loaded", F.col("status"))
+        .when(F.struct(*FIELDS) != F.col("own"), "altered")
+    )
+    return tried.select(*kept, "own.*", reason.alias("reason"))
+
+
+def _all_fit(fields: DataFrame) -> DataFrame:
+    """The rows with their ``year``. Reading them fails at the first that no line can carry."""
+    complaint = F.concat(F.lit("the export format can't carry "), F.to_json(F.struct(*FIELDS)))
+    year = F.when(F.col("reason").isNull(), F.year("date_from")).otherwise(F.raise_error(complaint))
+    return _judged(fields).select(*FIELDS, year.alias("year"))
 
 
 def _read_as_text(spark: SparkSession, path: str, years: Years) -> DataFrame:
-    text = spark.read.schema("value string, year int").text(path, lineSep="\n")
+    """A file's year is read off its path, as year folders may lie in several deliveries.
+
+    Spark applies a filter on the path before it opens a file.
+    """
+    file = F.col("_metadata.file_path")
+    year = F.regexp_extract(file, r".*/year=([0-9]{1,9})/", 1).try_cast("int")
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     if years is not None:
-        year = F.col("year")
         text = text.where(year.isin(list(years)) | (year.isNull() & F.lit(None in years)))
     line = F.regexp_replace("value", r"\r\z", "").alias("raw_line")
-    return parse_lines(text.select(F.col("_metadata.file_path").alias("file_name"), "year", line))
+    return parse_lines(text.select(file.alias("file_name"), year.alias("year"), line))

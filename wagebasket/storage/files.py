@@ -60,6 +60,11 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"could not create {self._child(name).toString()}")
 
+    def add_folder(self, name: str, draft: str) -> None:
+        """Make the finished folder at ``draft``, on the same file system, appear as ``name``."""
+        if self.has(name) or not self._fs.rename(self._path_type(draft), self._child(name)):
+            raise FileExistsError(f"could not create {self._child(name).toString()}")
+
     def change_suffixes(self, old: str, new: str) -> None:
         """Give the files whose names end in ``old`` the ending ``new``."""
         for match in self._fs.globStatus(self._child(f"*{old}")):
