@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -26,6 +27,7 @@ from wagebasket.operators.asof import asof_join
 from wagebasket.operators.blocks import sorted_blocks
 from wagebasket.operators.crossings import count_crossings, lower_before
 from wagebasket.operators.intervals import overlap_join, with_sessions
+from wagebasket.operators.overlap_totals import overlap_totals, running_totals
 from wagebasket.operators.skew import MIN_HOT_ROWS_SETTING, salted_join
 from wagebasket.plans import matching
 
@@ -177,6 +179,69 @@ def test_a_span_far_beyond_its_stated_bound_fails_instead_of_losing_pairs(spark)
         overlap_join(spans, spark.range(5), [], ("start", "end"), "id", 10).collect()
 
 
+def test_running_totals_equal_a_double_loop(spark, either_route):
+    rows = skewed_rows(4, 400)
+
+    def total(key, time) -> int:
+        group = [(at, amount) for other, at, amount in rows if other == key]
+        return sum(n for at, n in group if at is None or (time is not None and at <= time))
+
+    table = spark.createDataFrame(rows, "block string, key long, order long")
+    expected = [(key, time, total(key, time)) for key, time, _ in rows]
+    assert_same_rows(running_totals(table, ["block"], "key", ["order"]), expected)
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_overlap_totals_equal_nested_loops(spark, either_route, keys):
+    def spans(seed: int) -> list[tuple]:
+        lengths, rows = [-3, 0, 1, 1, 2, 5, 17, 90, 2**60], skewed_rows(seed, 150)
+        made = [(key, at, at and at + lengths[n % 9], n - 9 if n else None) for key, at, n in rows]
+        return [*made, ("a", -(2**63), 2**63 - 1, 7), ("hot", 0, None, 1)]
+
+    def totals(key, start, end) -> tuple:
+        shared = [
+            (min(end, beyond) - max(start, first), weight or 0)
+            for other, first, beyond, weight in right
+            if None not in (start, end, first, beyond) and max(start, first) < min(end, beyond)
+            if not keys or (key is not None and key == other)
+        ]
+        return len(shared), sum(n for n, _ in shared), sum(n * weight for n, weight in shared)
+
+    left, right, span = spans(1), spans(2), ("tick", "start")
+    schema = "key string, tick long, start long, sign long"
+    sides = (spark.createDataFrame(side, schema) for side in (left, right))
+    added = overlap_totals(*sides, keys, span, span, ["sign"])
+    assert Counter(rows_of(added)) == Counter((*row, *totals(*row[:3])) for row in left)
+
+
+def test_overlap_totals_of_points_are_exact_to_the_microsecond(spark):
+    start, tick = datetime(2020, 1, 1), timedelta(microseconds=1)
+    rate = Decimal("123456789012.000001")
+    points = spark.createDataFrame([(start + n * tick,) for n in range(-1, 3)], "at timestamp_ntz")
+    schema = "opens timestamp_ntz, closes timestamp_ntz, rate decimal(18,6)"
+    rates = spark.createDataFrame([(start, start + 2 * tick, rate)], schema)
+    for right, expected in ((rates, [0, rate, rate, 0]), (rates.limit(0), [0] * 4)):
+        added = overlap_totals(points, right, [], "at", ("opens", "closes"), ["rate"])
+        assert [row.rate_total for row in added.orderBy("at").collect()] == expected
+
+
+def test_overlap_totals_refuse_inexact_weights_and_taken_names(spark):
+    rows = spark.sql("SELECT 1 AS at, 0.5D AS share, 0.1234567 AS fine, 1 AS at_total")
+    for weight, error in (("share", TypeError), ("fine", TypeError), ("at", ValueError)):
+        with pytest.raises(error):
+            overlap_totals(rows, rows, [], "at", "at", [weight])
+
+
+def test_spans_that_all_overlap_are_added_up_in_even_tasks(spark):
+    size = 100_000
+    spans, span = spark.range(size).selectExpr("id", f"id + {size} AS end"), ("id", "end")
+    with settings(spark, FINELY_CUT | {MIN_HOT_ROWS_SETTING: 5000}):
+        added = overlap_totals(spans, spans, [], span, span)
+        assert largest_share(added.where(F.col("overlapping") == size)) < 0.3
+        totals = added.agg(F.min("overlapping"), F.sum("overlap")).first()
+    assert tuple(totals) == (size, (2 * size**3 + size) // 3)
+
+
 def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(spark):
     left, right = (spark.range(300).selectExpr("int(id / 200) key", f"id {x}") for x in "ab")
     with settings(spark, FINELY_CUT):
@@ -259,3 +324,15 @@ def test_prices_weigh_by_their_days_in_each_pay_period(spark, tmp_path):
         "1 2010 2 2 91 18.90 1000 53",
         "1 2010 3 1 9 20.00 1000 50",
     ]
+
+
+def test_an_outlet_is_compared_with_the_others_on_the_days_they_share(spark, tmp_path):
+    visits = [
+        observation(1, 12, "2010-01-01", outlet=1),
+        observation(2, 10, "2010-01-01", outlet=2),
+        observation(3, 40, "2010-03-02", outlet=2),
+        observation(4, 99, "2010-12-01", outlet=3),
+    ]
+    premiums = matching.outlet_price_premiums(spark, write_sources(tmp_path, price_obs=visits * 2))
+    expected = ["1 2010 1 2 90 -40.00 0.00", "2 2010 2 2 150 133.33 60.00"]
+    assert shown(premiums.orderBy("outlet_id")) == expected

@@ -23,6 +23,7 @@ SPLIT_BY_KEY = [
     "labelled_price_observations",
     "matched_outlet_price_index",
     "monthly_price_inflation",
+    "outlet_price_premiums",
     "pay_period_prices",
     "price_mean_audit",
     "price_outliers",

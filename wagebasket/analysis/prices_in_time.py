@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from wagebasket.analysis.shelf_prices import SHELF
 from wagebasket.defaults import STAPLES, WAGE_TYPE
 from wagebasket.functions.dates import quarter_start
-from wagebasket.functions.decimals import mean, quotient
+from wagebasket.functions.decimals import mean, pct_change, quotient
 from wagebasket.functions.text import is_named
 from wagebasket.marts.panels import in_named_regions
 from wagebasket.operators.asof import asof_join
 from wagebasket.operators.broadcasts import broadcast_if_small
 from wagebasket.operators.intervals import overlap_join
+from wagebasket.operators.overlap_totals import overlap_totals
 from wagebasket.operators.skew import per_key, skewed_lookup
 from wagebasket.sources.cleaning import usable_prices, usable_wages
 from wagebasket.storage.scratch import stage
@@ -137,6 +138,48 @@ def outlet_basket_prices(
     )
 
 
+def rival_prices(price_obs: DataFrame, max_days: int = MAX_DAYS_IN_FORCE) -> DataFrame:
+    """The :func:`prices_in_force`, each with its ``days`` and what other outlets asked meanwhile.
+
+    ``rivals`` counts the other outlets' prices of the category that held on any of those days, and
+    ``rival_price`` is their mean, weighted by the days in common; null if there are none.
+    """
+    days = F.datediff("date_until", "date_from")
+    prices = stage(prices_in_force(price_obs, max_days).withColumn("days", days))
+    market = overlap_totals(prices, prices, ["category_code"], IN_FORCE, IN_FORCE, ["price"])
+    # A shelf's prices follow one another, so of its own only this one is among the totals.
+    rival_total = F.col("price_total") - F.col("price") * F.col("days")
+    return market.select(
+        *prices.columns,
+        (F.col("overlapping") - 1).alias("rivals"),
+        quotient(rival_total, F.col("overlap") - F.col("days"), 2).alias("rival_price"),
+    )
+
+
+def outlet_price_premiums(price_obs: DataFrame, max_days: int = MAX_DAYS_IN_FORCE) -> DataFrame:
+    """How much dearer each outlet was than the others, for the same foods on the same days.
+
+    Yearly means would mistake an outlet that was visited late in a year of inflation, or in a dear
+    season, for an expensive one. A price counts in the ``year`` of its visit, if it has
+    :func:`rival_prices`. ``premium_pct`` compares the cost of one unit on each of the ``days``;
+    ``dearer_days_pct``, the share of them under a dearer price, is hardly moved by a typing error.
+    """
+    days, price, rival_price = F.col("days"), F.col("price"), F.col("rival_price")
+    dearer_days = F.sum(F.when(price > rival_price, days).otherwise(0))
+    return (
+        rival_prices(price_obs, max_days)
+        .where(F.col("rivals") > 0)
+        .groupBy("outlet_id", F.year("date_from").alias("year"))
+        .agg(
+            F.count("*").alias("prices"),
+            F.sum("rivals").alias("comparisons"),
+            F.sum(days).alias("days"),
+            pct_change(F.sum(price * days), F.sum(rival_price * days)).alias("premium_pct"),
+            quotient(dearer_days, F.sum(days), 2, times=100).alias("dearer_days_pct"),
+        )
+    )
+
+
 def _food_codes(categories: DataFrame, foods: Sequence[str]) -> DataFrame:
     """The codes whose name is one of ``foods``, ignoring case, with it as spelled there."""
     spelled = F.array_compact(F.array(*(F.when(is_named("name", food), food) for food in foods)))

@@ -90,6 +90,13 @@ def with_sessions(
     )
 
 
+def span_bounds(rows: DataFrame, span: Span) -> tuple[Column, Column]:
+    """Where a span starts and where it has ended, as integers. A point has the length 1."""
+    if isinstance(span, str):
+        return _ticks(rows, span), _ticks(rows, span) + 1
+    return _ticks(rows, span[0]), _ticks(rows, span[1])
+
+
 def _ticks(rows: DataFrame, column: str) -> Column:
     kind = rows.schema[column].dataType
     if not isinstance(kind, (T.IntegralType, *_TICKS)):
@@ -99,8 +106,7 @@ def _ticks(rows: DataFrame, column: str) -> Column:
 
 def _measured(rows: DataFrame, keys: Sequence[str], span: Span) -> DataFrame:
     """Rows that can match, with their bounds as integers and their ``own`` bin size in bits."""
-    is_point = isinstance(span, str)
-    start, end = (_ticks(rows, bound) for bound in ((span, span) if is_point else span))
+    start, end = span_bounds(rows, span)
     reach = F.try_subtract(F.col("end") - 1, F.col("start"))
     bits = F.least(F.ceil(F.length(F.bin(reach)) / 2) * 2, F.lit(_WIDEST_BIN_BITS))
     return (
@@ -108,7 +114,7 @@ def _measured(rows: DataFrame, keys: Sequence[str], span: Span) -> DataFrame:
         .select(
             F.struct(F.lit(0), *keys).alias("key"),
             start.alias("start"),
-            (end + int(is_point)).alias("end"),
+            end.alias("end"),
             row_hash(rows).alias("spread"),
             F.struct("*").alias("row"),
         )

@@ -28,6 +28,11 @@ def outlet_basket_prices(spark: SparkSession, source: str) -> DataFrame:
     return prices_in_time.outlet_basket_prices(*study.tables("price_obs", "categories"))
 
 
+def outlet_price_premiums(spark: SparkSession, source: str) -> DataFrame:
+    """How much dearer each outlet was than the others, for the same foods on the same days."""
+    return prices_in_time.outlet_price_premiums(Study(spark, source)["price_obs"])
+
+
 def employer_pay_overtakes(spark: SparkSession, source: str) -> DataFrame:
     """How many employers of its industry each one overtook in pay each year, and the reverse."""
     return employers.employer_pay_overtakes(Study(spark, source)["payroll"])

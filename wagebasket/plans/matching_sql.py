@@ -1,6 +1,6 @@
 """The results of :mod:`wagebasket.plans.matching` in DuckDB SQL."""
 
-from wagebasket.functions.decimals_sql import mean, quotient
+from wagebasket.functions.decimals_sql import mean, pct, quotient
 from wagebasket.plans.details_sql import CLEAN_PRICES, CLEAN_WAGES, EMPLOYER_PAIRS
 
 PRICES_KNOWN_AT_REPORT = f"""
@@ -71,6 +71,24 @@ WHERE lower(a.name) = 'mléko polotučné pasterované' AND lower(b.name) = 'chl
     AND days > 0
 """
 
+OUTLET_PRICE_PREMIUMS = f"""
+WITH spans AS (FROM {_PRICES_IN_FORCE}), pairs AS (
+    SELECT a.*, b.price AS other_price,
+           least(a.date_until, b.date_until) - greatest(a.date_from, b.date_from) AS shared
+    FROM spans AS a JOIN spans AS b USING (category_code)
+    WHERE a.outlet_id <> b.outlet_id AND a.date_from < b.date_until AND b.date_from < a.date_until
+), compared AS (
+    SELECT outlet_id, date_from, price, date_until - date_from AS held, count(*) AS rivals,
+           {quotient("sum(other_price * shared)", "sum(shared)", 2)} AS rival_price
+    FROM pairs GROUP BY outlet_id, category_code, date_from, date_until, price
+)
+SELECT outlet_id, year(date_from)::INT AS year, count(*) AS prices,
+       sum(rivals)::BIGINT AS comparisons, sum(held)::BIGINT AS days,
+       {pct("sum(price * held)", "sum(rival_price * held)")} AS premium_pct,
+       {quotient("100 * sum(if(price > rival_price, held, 0))", "sum(held)", 2)} AS dearer_days_pct
+FROM compared GROUP BY 1, 2
+"""
+
 EMPLOYER_PAY_OVERTAKES = f"""
 WITH pairs AS ({EMPLOYER_PAIRS})
 SELECT a.employer_id, industry_branch_code, payroll_year, a.old_wage AS prev_wage, a.wage,
