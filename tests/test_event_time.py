@@ -16,9 +16,10 @@ from tests.support import (
     shown,
     write_sources,
 )
+from wagebasket.operators.skew import MIN_HOT_ROWS_SETTING
 from wagebasket.plans import streams_sql
 from wagebasket.streaming.load_volumes import LoadVolumes
-from wagebasket.streaming.report_revisions import ReportRevisions
+from wagebasket.streaming.report_revisions import ReportRevisions, much_revised
 from wagebasket.streaming.silent_outlets import SilentOutlets
 from wagebasket.streaming.survey_rounds import SurveyRounds
 
@@ -127,6 +128,40 @@ def test_matches_are_stored_at_once_and_lone_rows_when_their_time_has_passed(spa
     assert after({}, {40: day(401)})[0] == settled | {"4 40 matched 1", "9 90 revision_only None"}
 
 
+def test_hot_reports_are_those_with_a_large_share_of_the_revisions(spark):
+    revisions = spark.range(9000).selectExpr("if(id % 3 = 0, -7, id) AS payroll_id")
+    assert much_revised(revisions) == []
+    with settings(spark, {MIN_HOT_ROWS_SETTING: 100}):
+        assert much_revised(revisions) == [-7]
+
+
+def test_hot_reports_stay_out_of_the_state_and_may_change_between_starts(spark, tmp_path):
+    feeds = [Inbox(spark, tmp_path, name) for name in ("payroll", "payroll_revisions")]
+    reports = [report(n, 1, loaded_at=day(0)) for n in (1, 2, 3)]
+
+    def revised(payroll_id: int, *days: int) -> list[dict]:
+        made = {n: revision(1000 * payroll_id + n, payroll_id, 1) for n in days}
+        return [row | {"revised_at": day(n)} for n, row in made.items()]
+
+    early = [*revised(1, *range(-5, 400)), *revised(2, 366), *revised(4, 1)]
+    feeds[0].deliver(*reports)
+    feeds[1].deliver(*early)
+    job = ReportRevisions(spark, str(tmp_path / "job"), hot_reports=[1, 2, 4])
+    [join] = [each for each in run(job, *feeds) if each.operatorName == "symmetricHashJoin"]
+    assert join.numRowsTotal == 1
+    counts = job.result().groupBy("status").count().orderBy("status")
+    assert shown(counts) == ["matched 366", "report_only 1", "revision_only 41"]
+
+    later = [*revised(1, 7, 400), *revised(2, 20), *revised(3, 30)]
+    reports.append(report(4, 1, loaded_at=day(0.5)))
+    feeds[0].deliver(*reports)
+    feeds[1].deliver(*later)
+    job = ReportRevisions(spark, str(tmp_path / "job"), hot_reports=[3, 4])
+    result = job.catch_up(*(inbox.stream for inbox in feeds))
+    source = write_sources(tmp_path / "source", payroll=reports, payroll_revisions=early + later)
+    assert_matches_sql(result, streams_sql.STREAM_REPORT_REVISIONS, source)
+
+
 def test_a_late_visit_joins_two_rounds_and_old_years_are_left_alone(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "price_obs"), SurveyRounds(spark, str(tmp_path / "job"))
     visits = [("2007-01-01", 1), ("2009-12-01", 1), ("2010-02-09", 2), ("2010-03-17", None)]

@@ -12,7 +12,7 @@ from wagebasket.plans.study import Study, target_folder
 from wagebasket.streaming.feeds import replay
 from wagebasket.streaming.load_volumes import LoadVolumes
 from wagebasket.streaming.prices import LatestPrices, PriceWageAlerts, QuarterlyPrices
-from wagebasket.streaming.report_revisions import ReportRevisions
+from wagebasket.streaming.report_revisions import ReportRevisions, much_revised
 from wagebasket.streaming.silent_outlets import SilentOutlets
 from wagebasket.streaming.survey_rounds import SurveyRounds
 from wagebasket.streaming.wages import IndustryWages, RevisedWages, WagePriceMart
@@ -83,7 +83,8 @@ def stream_report_revisions(
     """Match reports with the revisions made within a year, and list those left without a match."""
     target = target_folder(spark, target)
     streams = _replays(spark, source, target, "payroll", "payroll_revisions")
-    return ReportRevisions(spark, target).catch_up(*streams)
+    hot_reports = much_revised(Study(spark, source)["payroll_revisions"])
+    return ReportRevisions(spark, target, hot_reports=hot_reports).catch_up(*streams)
 
 
 def stream_survey_rounds(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Matching a stream of payroll reports with a stream of their revisions, within a span of time."""
 
+from collections.abc import Collection
 from datetime import timedelta
 from functools import reduce
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagebasket.functions.dates import MICROSECONDS_PER_DAY, microseconds, whole_days
+from wagebasket.operators.skew import KeySplit
 from wagebasket.storage.batch_table import BatchTable, by_id_runs
 from wagebasket.storage.scratch import scratch_folder, stage
 from wagebasket.storage.tables import is_stored, read_table, replace_partitions
@@ -26,6 +28,12 @@ _PAIRS_SCHEMA = (
 )
 
 
+def much_revised(payroll_revisions: DataFrame) -> list[int]:
+    """The reports with too many stored revisions for one task; at most four per partition."""
+    split = KeySplit(payroll_revisions, ["payroll_id"])
+    return [row.payroll_id for row in _ids(payroll_revisions.where(split.is_hot)).collect()]
+
+
 class ReportRevisions(StreamJob):
     """Each report with the revisions made up to ``match_days`` after it arrived, and what is left.
 
@@ -35,6 +43,10 @@ class ReportRevisions(StreamJob):
 
     A *straggler* comes after its time has passed. Its report's rows are looked up in the log and
     matched again, into a table of *mended* reports whose rows take the place of those in the log.
+
+    The join keeps all revisions of a report in one task. The rows of ``hot_reports`` therefore go
+    past it and are mended as they arrive, spread over all tasks. That list, for example from
+    :func:`much_revised`, never changes the final result and may differ from one start to the next.
     """
 
     def __init__(
@@ -43,9 +55,12 @@ class ReportRevisions(StreamJob):
         folder: str,
         match_days: int = MATCH_DAYS,
         patience: timedelta = timedelta(days=1),
+        hot_reports: Collection[int] = (),
     ):
         super().__init__(spark, folder)
         self._match_days, self._patience = match_days, patience
+        self._hot_reports = list(hot_reports)
+        self._is_hot = F.col("payroll_id").isin(self._hot_reports)
         self._progress, self._log = Checkpoint(spark, self.checkpoint), f"{folder}/log"
         self._part = by_id_runs("payroll_id", REPORTS_PER_RUN)
         self._mended = BatchTable(spark, f"{folder}/mended", _PAIRS_SCHEMA, self._part)
@@ -61,8 +76,8 @@ class ReportRevisions(StreamJob):
 
         def once(rows: DataFrame, row_id: str, time: str) -> DataFrame:
             delay = f"{int(self._patience.total_seconds())} seconds"
-            watched = rows.withColumnRenamed("late_from", time).withWatermark(time, delay)
-            return watched.dropDuplicates([row_id, time])
+            timed = rows.where(~self._is_hot).withColumnRenamed("late_from", time)
+            return timed.withWatermark(time, delay).dropDuplicates([row_id, time])
 
         # Spark adds days in the session's zone, so the range that bounds the state has a spare one.
         latest = F.col("report_time") + F.lit(timedelta(days=self._match_days + 1))
@@ -70,6 +85,8 @@ class ReportRevisions(StreamJob):
         ours = once(reports, "payroll_id", "report_time")
         theirs = once(revisions, "revision_id", "revision_time")
         singles = reports.unionByName(revisions, allowMissingColumns=True)
+        from_the_start = F.when(self._is_hot, F.timestamp_millis(F.lit(0)))
+        singles = singles.withColumn("late_from", F.coalesce(from_the_start, "late_from"))
         return with_bypass(self._joined(ours, theirs, in_range), singles)
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
@@ -106,7 +123,7 @@ class ReportRevisions(StreamJob):
             .when(F.col("loaded").isNull(), "revision_only")
             .otherwise("matched")
         )
-        pairs = self._logged().join(mended, "payroll_id", "left_anti").union(mended)
+        pairs = self._logged().join(_ids(mended), "payroll_id", "left_anti").union(mended)
         return pairs.select(
             *("payroll_id", "revision_id", status.alias("status")),
             *("change_type", "reported_value", "revised_value"),
@@ -120,9 +137,9 @@ class ReportRevisions(StreamJob):
         """
         found = []
         if parts := self._mended.parts_of(stragglers):
-            found += [stragglers, self._logged(parts).join(stragglers, "payroll_id", "left_semi")]
+            found += [stragglers, _of_reports(self._logged(parts), stragglers)]
         if self._mended.parts() and (parts := self._mended.parts_of(new_pairs)):
-            found.append(new_pairs.join(self._mended.read(parts), "payroll_id", "left_semi"))
+            found.append(_of_reports(new_pairs, self._mended.read(parts)))
         if found:
             self._mended.merge(self._rematched(*found), self._rematched)
 
@@ -130,14 +147,28 @@ class ReportRevisions(StreamJob):
         rows = reduce(DataFrame.unionByName, pairs)
         reports = rows.where(F.col("loaded").isNotNull()).select(*_REPORT).distinct()
         revisions = rows.where(F.col("revision_id").isNotNull()).select(*_REVISION).distinct()
-        return self._joined(reports, revisions, F.lit(True))
-
-    def _joined(self, reports: DataFrame, revisions: DataFrame, also: Column) -> DataFrame:
+        ordinary = self._joined(reports.where(~self._is_hot), revisions.where(~self._is_hot))
+        if not self._hot_reports:
+            return ordinary
+        # A report is one row, so the list of hot reports bounds both broadcasts.
+        hot = reports.where(self._is_hot)
+        revised = self._joined(F.broadcast(hot), revisions.where(self._is_hot), how="right")
+        matched = F.broadcast(_ids(revised.where(F.col("loaded").isNotNull())))
+        lone = hot.join(matched, "payroll_id", "left_anti")
+        return ordinary.union(revised).unionByName(lone, allowMissingColumns=True)
+
+    def _joined(
+        self,
+        reports: DataFrame,
+        revisions: DataFrame,
+        also: Column | bool = True,
+        how: str = "full",
+    ) -> DataFrame:
         delay = F.col("revised") - F.col("loaded")
         in_time = delay.between(0, self._match_days * MICROSECONDS_PER_DAY)
         matches = (F.col("payroll_id") == F.col("revised_id")) & in_time & also
         renamed = revisions.withColumnRenamed("payroll_id", "revised_id")
-        pairs = reports.join(renamed, matches, "full")
+        pairs = reports.join(renamed, matches, how)
         return pairs.withColumn("payroll_id", F.coalesce("payroll_id", "revised_id")).select(*_PAIR)
 
     def _logged(self, parts: list[int] | None = None) -> DataFrame:
@@ -145,3 +176,12 @@ class ReportRevisions(StreamJob):
             return self._mended.read([])
         log = read_table(self.spark, self._log, f"{_PAIRS_SCHEMA}, part int, batch bigint")
         return log.where(F.lit(True) if parts is None else F.col("part").isin(parts)).select(*_PAIR)
+
+
+def _ids(pairs: DataFrame) -> DataFrame:
+    """Each report once, so that a join never gathers the many revisions of one."""
+    return pairs.select("payroll_id").distinct()
+
+
+def _of_reports(pairs: DataFrame, wanted: DataFrame) -> DataFrame:
+    return pairs.join(_ids(wanted), "payroll_id", "left_semi")
