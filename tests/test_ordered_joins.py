@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -29,6 +30,7 @@ from wagebasket.operators.crossings import count_crossings, lower_before
 from wagebasket.operators.intervals import overlap_join, with_sessions
 from wagebasket.operators.overlap_totals import overlap_totals, running_totals
 from wagebasket.operators.skew import MIN_HOT_ROWS_SETTING, salted_join
+from wagebasket.operators.span_sets import intersect_spans, merge_spans, subtract_spans
 from wagebasket.plans import matching
 
 FINELY_CUT = {
@@ -242,6 +244,56 @@ def test_spans_that_all_overlap_are_added_up_in_even_tasks(spark):
     assert tuple(totals) == (size, (2 * size**3 + size) // 3)
 
 
+@pytest.mark.parametrize("operation", ["merge", "intersect", "subtract"])
+def test_span_sets_equal_a_walk_through_every_moment(spark, either_route, operation):
+    def spans(seed: int) -> list[tuple]:
+        return [(key, at, at and at + n % 7 - 1) for key, at, n in skewed_rows(seed, 200)]
+
+    def is_covered(key: str, moment: int) -> bool:
+        ours, theirs = (
+            sum(row[0] == key and row[1] <= moment < row[2] for row in side if None not in row)
+            for side in sides
+        )
+        rules = {"merge": ours > 1, "intersect": ours and theirs, "subtract": ours and not theirs}
+        return bool(rules[operation])
+
+    sides, expected = (spans(1), spans(2)), []
+    for key in {row[0] for row in sides[0]}:
+        for covered, run in groupby(range(-30, 220), lambda moment: is_covered(key, moment)):
+            moments = list(run)
+            expected += [(key, moments[0], moments[-1] + 1)] * covered
+    left, right = (spark.createDataFrame(side, "key string, end int, sign long") for side in sides)
+    bounds = ("end", "sign")
+    if operation == "merge":
+        found = merge_spans(left, ["key"], bounds, min_depth=2)
+    else:
+        combine = intersect_spans if operation == "intersect" else subtract_spans
+        found = combine(left, right, ["key"], bounds, bounds)
+    assert len(expected) > 10
+    assert_same_rows(found, expected)
+
+
+def test_span_sets_join_touching_spans_and_keep_a_gap_of_a_microsecond(spark):
+    at = [datetime(2020, 1, 1) + timedelta(microseconds=n) for n in range(5)]
+    rows, bounds = [(at[0], at[1]), (at[1], at[2]), (at[3], at[4])], ("opens", "closes")
+    spans = spark.createDataFrame(rows, "opens timestamp_ntz, closes timestamp_ntz")
+    whole = subtract_spans(spans, spans.limit(0), [], bounds, bounds)
+    assert_same_rows(whole, [(at[0], at[2]), (at[3], at[4])])
+    assert merge_spans(spans.limit(0), [], bounds).collect() == []
+    with pytest.raises(ValueError):
+        merge_spans(spans, [], bounds, min_depth=0)
+
+
+def test_span_sets_of_a_single_series_are_found_in_even_tasks(spark):
+    size, bounds = 50_000, ("start", "end")
+    whole = spark.sql(f"SELECT 0L AS start, {3 * size}L AS end")
+    holes = spark.range(size).selectExpr("3 * id AS start", "3 * id + 1 AS end")
+    with settings(spark, FINELY_CUT | {MIN_HOT_ROWS_SETTING: 2000}):
+        rest = subtract_spans(whole, holes, [], bounds, bounds)
+        assert largest_share(rest.where("end = start + 2")) < 0.3
+        assert rows_of(rest.groupBy(F.expr("end - start")).count()) == [(2, size)]
+
+
 def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(spark):
     left, right = (spark.range(300).selectExpr("int(id / 200) key", f"id {x}") for x in "ab")
     with settings(spark, FINELY_CUT):
@@ -336,3 +388,18 @@ def test_an_outlet_is_compared_with_the_others_on_the_days_they_share(spark, tmp
     premiums = matching.outlet_price_premiums(spark, write_sources(tmp_path, price_obs=visits * 2))
     expected = ["1 2010 1 2 90 -40.00 0.00", "2 2010 2 2 150 133.33 60.00"]
     assert shown(premiums.orderBy("outlet_id")) == expected
+
+
+def test_regional_price_gaps_are_the_days_on_which_only_others_had_a_price(spark, tmp_path):
+    def seen(obs_id: int, price: int, day: str, region: str) -> dict:
+        return observation(obs_id, price, day, outlet=ord(region)) | {"region_code": region}
+
+    visits = [
+        seen(1, 10, "2010-01-01", "N"),
+        seen(2, 10, "2010-12-01", "N"),
+        seen(3, 20, "2010-03-01", "S"),
+        seen(4, 30, "2010-04-11", "S"),
+        seen(5, 99, "2010-08-01", "?"),
+    ]
+    source = write_sources(tmp_path, price_obs=visits, regions=[("N", "North"), ("S", "South")])
+    assert shown(matching.regional_price_gaps(spark, source)) == ["1 North 2010-04-01 100 29.00"]

@@ -30,6 +30,7 @@ SPLIT_BY_KEY = [
     "price_seasonality",
     "price_spells",
     "prices_known_at_report",
+    "regional_price_gaps",
     "slowest_rising_foods",
     "staff_weighted_wages",
     "wage_growth_decomposition",

@@ -55,22 +55,25 @@ def prices_known_at_report(
     )
 
 
-def prices_in_force(price_obs: DataFrame, max_days: int = MAX_DAYS_IN_FORCE) -> DataFrame:
+def prices_in_force(
+    price_obs: DataFrame, max_days: int = MAX_DAYS_IN_FORCE, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each shelf's ``price`` from ``date_from`` up to ``date_until``, when it is replaced or stale.
 
-    Of several readings on one day, that with the greatest id counts.
+    Of several readings on one day, that with the greatest id counts, and gives the ``keep``
+    columns.
     """
 
     def spans(visits: DataFrame) -> DataFrame:
         next_visit = F.lead("date_from").over(Window.partitionBy(*SHELF).orderBy("date_from"))
         return (
             visits.groupBy(*SHELF, "date_from")
-            .agg(F.max_by("value", "obs_id").alias("price"))
+            .agg(*(F.max_by(name, "obs_id").alias(name) for name in ("price", *keep)))
             .withColumn("date_until", F.least(next_visit, F.date_add("date_from", max_days)))
         )
 
-    visits = usable_prices(price_obs, "outlet_id").select(*SHELF, "date_from", "obs_id", "value")
-    return per_key(visits, SHELF, spans)
+    visits = usable_prices(price_obs, "outlet_id").withColumn("price", F.col("value"))
+    return per_key(visits.select(*SHELF, "date_from", "obs_id", "price", *keep), SHELF, spans)
 
 
 def pay_periods(payroll: DataFrame) -> DataFrame:

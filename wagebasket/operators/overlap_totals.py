@@ -70,18 +70,21 @@ def overlap_totals(
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """``keys``, ``order`` and each of ``sums`` added up over the group so far, ties included.
 
     Null keys form a group, and nulls come first. A large group is cut into blocks, and each of its
     blocks starts from one extra row that holds the total of those before. ``rows`` is read up to
     three times. Rows that tie stay in one block, so add them up beforehand if they may be many.
+    Columns named in ``keep`` follow unchanged.
     """
     [blocks] = sorted_blocks(rows, keys, [order])
     place = F.struct(F.lit(0), *keys), blocks.number, blocks.is_cut, F.col(order), F.lit(True)
     amounts = [f"amount_{nth}" for nth in range(len(sums))]
-    placed = rows.select(*place, *sums).toDF("key", "block", "is_cut", "order", "is_own", *amounts)
+    kept = [f"kept_{nth}" for nth in range(len(keep))]
+    placed = rows.select(*place, *sums, *keep)
+    placed = placed.toDF("key", "block", "is_cut", "order", "is_own", *amounts, *kept)
     if blocks.count > 1:
         before = Window.partitionBy("key").orderBy("block")
         before = before.rowsBetween(Window.unboundedPreceding, -1)
@@ -96,8 +99,8 @@ def running_totals(
     return (
         placed.withColumns({name: F.sum(name).over(so_far) for name in amounts})
         .where("is_own")
-        .select(*(F.col("key")[name] for name in keys), "order", *amounts)
-        .toDF(*keys, order, *sums)
+        .select(*(F.col("key")[name] for name in keys), "order", *amounts, *kept)
+        .toDF(*keys, order, *sums, *keep)
     )
 
 

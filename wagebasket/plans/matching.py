@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagebasket.analysis import employers, prices_in_time
+from wagebasket.analysis import employers, price_coverage, prices_in_time
 from wagebasket.plans.study import Study
 
 
@@ -33,6 +33,11 @@ def outlet_price_premiums(spark: SparkSession, source: str) -> DataFrame:
     return prices_in_time.outlet_price_premiums(Study(spark, source)["price_obs"])
 
 
+def regional_price_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """The days on which a region lacked a price that others had, and what they asked meanwhile."""
+    return price_coverage.regional_price_gaps(*Study(spark, source).tables("price_obs", "regions"))
+
+
 def employer_pay_overtakes(spark: SparkSession, source: str) -> DataFrame:
     """How many employers of its industry each one overtook in pay each year, and the reverse."""
     return employers.employer_pay_overtakes(Study(spark, source)["payroll"])

@@ -41,6 +41,7 @@ QUALIFY row_number() OVER (
 
 _PRICES_IN_FORCE = f"""(
     SELECT outlet_id, category_code, date_from, arg_max(value, obs_id) AS price,
+           arg_max_null(region_code, obs_id) AS region_code,
            least(date_from + 90, lead(date_from) OVER shelf) AS date_until
     FROM {CLEAN_PRICES} WHERE outlet_id IS NOT NULL GROUP BY 1, 2, 3
     WINDOW shelf AS (PARTITION BY outlet_id, category_code ORDER BY date_from)
@@ -89,6 +90,26 @@ SELECT outlet_id, year(date_from)::INT AS year, count(*) AS prices,
 FROM compared GROUP BY 1, 2
 """
 
+REGIONAL_PRICE_GAPS = f"""
+WITH priced AS (
+    SELECT category_code, name AS region, price,
+           date_from + unnest(range(date_until - date_from))::INT AS day
+    FROM {_PRICES_IN_FORCE} JOIN regions ON code = region_code WHERE name IS NOT NULL
+), anywhere AS (
+    SELECT category_code, day, sum(price) AS total, count(*) AS outlets FROM priced GROUP BY ALL
+), lifetimes AS (
+    SELECT category_code, region, min(day) AS opened, max(day) AS closed FROM priced GROUP BY ALL
+), missed AS (
+    SELECT *,
+           day - (row_number() OVER (PARTITION BY category_code, region ORDER BY day))::INT AS run
+    FROM lifetimes JOIN anywhere USING (category_code)
+    ANTI JOIN priced USING (category_code, region, day) WHERE day BETWEEN opened AND closed
+)
+SELECT category_code, region, min(day) AS first_date, count(*)::INT AS days,
+       {quotient("sum(total)", "sum(outlets)", 2)} AS price_elsewhere
+FROM missed GROUP BY category_code, region, run
+"""
+
 EMPLOYER_PAY_OVERTAKES = f"""
 WITH pairs AS ({EMPLOYER_PAIRS})
 SELECT a.employer_id, industry_branch_code, payroll_year, a.old_wage AS prev_wage, a.wage,
