@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import assert_runs_no_python, documents, prose, staging_no_python
 from tests.support import assert_same_rows
-from wagebasket.llm import queries
+from wagebasket.llm import quality_rules, queries
 from wagebasket.llm.quality_rules import keep_good_documents, quality_verdicts, text_statistics
 from wagebasket.llm.robust_covariance import chi_square_quantile, fit_mcd, student_quantile
 
@@ -25,7 +25,9 @@ def _count_slowly(text: str) -> tuple:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def test_counts_equal_their_definitions(spark):
+@pytest.mark.parametrize("bits", [quality_rules.POSITION_BITS, 62], ids=["usual", "colliding"])
+def test_counts_equal_their_definitions(spark, monkeypatch, bits):
+    monkeypatch.setattr(quality_rules, "POSITION_BITS", bits)
     chance, pieces = Random(0), ["a ", "a ", "a\n", "b ", "b\n", "😀#", "\xa0", "\x0b", "\r\n", "<|"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 60))) for _ in range(400)]
     texts.append(prose(chance, 40_000) * 2)

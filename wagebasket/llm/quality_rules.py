@@ -5,6 +5,8 @@ with a robust estimate of their cohort, so a source of tables or code is held to
 Every spread and correlation comes from the data, and everything runs in DataFrame operations.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 
+# Every position in an array fits into so many bits.
+POSITION_BITS = 31
+
 # The share of clean documents that would be rejected if their statistics followed Student's
 # distribution. Its tails must be heavy: one phone number or quotation moves a short text far.
 FALSE_ALARM_RATE = 1e-4
@@ -97,26 +102,38 @@ def text_statistics(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Hashes show when there is none to find."""
+    """How many words lie in a window that occurs twice.
+
+    Only windows whose hashes repeat are spelled out and compared. To find those, each hash is
+    packed into one long with its position, since longs sort much faster than structs or texts.
+    """
+
+    def repeated(items: Column, key: Callable[[Column], Column]) -> Column:
+        def twins(ordered: Column) -> Column:
+            def has_twin(item: Column, at: Column) -> Column:
+                return key(item).isin(*(key(F.get(ordered, at + step)) for step in (-1, 1)))
+
+            return F.filter(ordered, has_twin)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["words"] for step in (-1, 1))
-            return (window["words"] == before) | (window["words"] == after)
+        return let(F.sort_array(items), twins)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(start: Column) -> Column:
+        window = F.concat_ws(" ", *(words[start + nth] for nth in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         width = F.lit(REPEAT_WINDOW)
         return total(F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, width)))
 
-    def spelled(window: list[Column], at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window).alias("words"), at.alias("start"))
+    def counted(hashes: Column) -> Column:
+        packed = F.transform(hashes, lambda each, at: F.shiftleft(each, POSITION_BITS) + at)
+        suspects = repeated(packed, lambda each: F.shiftright(each, POSITION_BITS))
+        starts = F.transform(suspects, lambda each: F.pmod(each, 2**POSITION_BITS).cast("int"))
+        twice = repeated(F.transform(starts, spelled), lambda window: window["words"])
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(twice["start"]), covered))
 
-    hashes = sliding(words, REPEAT_WINDOW, lambda window, _: F.xxhash64(*window))
-    all_differ = let(hashes, lambda each: F.size(F.array_distinct(each)) == F.size(each))
-    ordered = F.sort_array(sliding(words, REPEAT_WINDOW, spelled))
-    return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_starts), covered))
+    return let(sliding(words, REPEAT_WINDOW, lambda window, _: F.xxhash64(*window)), counted)
 
 
 def _cohort() -> Column:
