@@ -2,11 +2,13 @@
 
 Every span of the other table becomes two steps: its weight is switched on at its start and off at
 its end. Running totals of those steps give the area under all weights up to any moment, and a
-span's share is the area at its end less that at its start. Two as-of joins fetch those, so the work
-grows with the number of spans even if each overlaps all others.
+span's share is the area at its end less that at its start. Two sorted sweeps read those off, so the
+work grows with the number of spans even if each overlaps all others.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,11 +18,15 @@ from wagebasket.functions.nulls import not_null
 from wagebasket.operators.asof import asof_join
 from wagebasket.operators.blocks import sorted_blocks
 from wagebasket.operators.intervals import Span, span_bounds
+from wagebasket.operators.skew import KeySplit, partitioned, row_hash, tasks_for
 from wagebasket.storage.scratch import scratch_folder, stage
 
 # Spark rounds a product of wide decimals to so many places.
 MAX_WEIGHT_PLACES = 6
 
+# The ticks of a span at which the running totals are read.
+_READINGS = ("first", "last")
+
 
 def overlap_totals(
     left: DataFrame,
@@ -40,33 +46,39 @@ def overlap_totals(
     nothing has zeros, and a null weight counts as 0. Weights are integers or decimals, since a
     total is a small difference of large sums, which floating point would ruin.
 
-    ``left`` is read twice, once for a sample, and shuffled twice. Stage it if it is dear.
+    Both tables are read several times, for samples and bounds. Stage them if they are dear.
     """
     totals = ["overlap", *(f"{name}_total" for name in weights)]
     added = {name.lower() for name in ["overlapping", *totals]}
     if clashing := added & {name.lower() for name in left.columns}:
         raise ValueError(f"the left table already has a column {min(clashing)}")
-    heights = [F.lit(1).cast("decimal(38,0)"), *(_exact(right, name) for name in weights)]
+    places = [0, *(_places(right, name) for name in weights)]
+    key_columns = common_keys(keys, left, right)
+    key, levels = list(key_columns), [f"level_{nth}" for nth in range(len(places))]
+
     start, end = span_bounds(left, left_span)
-    spans = left.select(_key(keys), start, end, F.struct("*")).toDF("key", "start", "end", "row")
+    ticks = F.when(start < end, start), F.when(start < end, end - 1)
+    spans = left.select(*key_columns.values(), *ticks, row_hash(left), F.struct("*"))
+    spans = spans.toDF(*key, *_READINGS, "spread", "row")
 
-    with scratch_folder(left.sparkSession, "overlaps") as folder:
-        steps = stage(_steps(right, keys, right_span, heights), f"{folder}/steps")
-        sums = steps.drop("key", "tick").columns
-        standing = stage(running_totals(steps, ["key"], "tick", sums), f"{folder}/standing")
+    start, end = span_bounds(right, right_span)
+    others = right.where(not_null(*keys) & (start < end))
+    others = others.select(*key_columns.values(), start, end, F.lit(1), *weights)
+    others = others.toDF(*key, "start", "end", *levels)
+    in_units = _fits_long(others, levels, places)
+    heights = [_height(name, scale, in_units) for name, scale in zip(levels, places)]
 
-        def with_sums(rows: DataFrame, tick: Column, name: str) -> DataFrame:
-            asking = rows.withColumn("tick", F.when(F.col("start") < F.col("end"), tick))
-            offered = standing.select("key", "tick", F.struct(*sums).alias(name))
-            return asof_join(asking, offered, ["key"], "tick", [name])
+    overlapping = F.zeroifnull("last_opened") - F.zeroifnull("first_closed")
+    areas = (_total(nth, places[nth], in_units).alias(name) for nth, name in enumerate(totals))
+    read = _with_readings(spans, others, key, heights)
+    return read.select("row.*", overlapping.alias("overlapping"), *areas)
 
-        started = stage(with_sums(spans, F.col("start"), "at_start"))
-        ended = with_sums(started, F.col("end") - 1, "at_end")
 
-    overlapping = F.zeroifnull("at_end.opened") - F.zeroifnull("at_start.closed")
-    areas = (_area("end", nth) - _area("start", nth) for nth in range(len(totals)))
-    named = (area.alias(name) for area, name in zip(areas, totals))
-    return ended.select("row.*", overlapping.alias("overlapping"), *named)
+def common_keys(keys: Sequence[str], *tables: DataFrame) -> dict[str, Column]:
+    """``keys`` in the types that suit all ``tables``, by neutral names. No keys give a constant."""
+    common = reduce(DataFrame.union, (table.select(*keys) for table in tables)).schema
+    alike = [F.col(key).cast(field.dataType) for key, field in zip(keys, common)]
+    return {f"key_{nth}": column for nth, column in enumerate(alike or [F.lit(0)])}
 
 
 def running_totals(
@@ -104,31 +116,42 @@ def running_totals(
     )
 
 
-def _key(keys: Sequence[str]) -> Column:
-    return F.struct(F.lit(0), *keys).alias("key")
-
-
-def _exact(rows: DataFrame, weight: str) -> Column:
+def _places(rows: DataFrame, weight: str) -> int:
     kind = rows.schema[weight].dataType
     places = getattr(kind, "scale", 0)
     if not isinstance(kind, (T.IntegralType, T.DecimalType)) or places > MAX_WEIGHT_PLACES:
         raise TypeError(f"weights in {kind.simpleString()} can't be added up exactly")
-    return F.col(weight).cast(T.DecimalType(38, places))
+    return places
+
+
+def _fits_long(spans: DataFrame, levels: list[str], places: list[int]) -> bool:
+    """Whether all sums fit 64 bits in units of their last place. Wide decimals are much slower."""
 
+    def size(name: str) -> Column:
+        return F.abs(F.col(name).cast("double"))
 
-def _steps(rows: DataFrame, keys: Sequence[str], span: Span, heights: list[Column]) -> DataFrame:
+    mass = sum(F.zeroifnull(F.sum(size(name))) * 10**scale for name, scale in zip(levels, places))
+    reach = F.max(F.greatest(size("start"), size("end"))) + 1
+    return spans.agg(F.zeroifnull(mass * reach)).first()[0] < 2**60
+
+
+def _height(level: str, places: int, in_units: bool) -> Column:
+    if not in_units:
+        return F.col(level).cast(T.DecimalType(38, places))
+    return (F.col(level) * 10**places).cast("long")
+
+
+def _steps(spans: DataFrame, key: list[str], heights: list[Column]) -> DataFrame:
     """Per key and ``tick``, the spans that open and close, and each height's change.
 
     ``level_<n>`` is the change itself and ``moment_<n>`` the change times its tick.
     """
-    start, end = span_bounds(rows, span)
     levels = [f"level_{nth}" for nth in range(len(heights))]
-    edges = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("tick", "sign")
-    sign = F.col("sign")
+    sign = 1 - 2 * F.col("ends")
     return (
-        rows.where(not_null(*keys) & (start < end))
-        .select(_key(keys), edges, *(height.alias(name) for height, name in zip(heights, levels)))
-        .groupBy("key", "tick")
+        spans.withColumns(dict(zip(levels, heights)))
+        .select(*key, *levels, F.posexplode(F.array("start", "end")).alias("ends", "tick"))
+        .groupBy(*key, "tick")
         .agg(
             F.count_if(sign > 0).alias("opened"),
             F.count_if(sign < 0).alias("closed"),
@@ -138,7 +161,65 @@ def _steps(rows: DataFrame, keys: Sequence[str], span: Span, heights: list[Colum
     )
 
 
-def _area(bound: str, nth: int) -> Column:
-    """The area under a height up to a bound: each earlier change times the time since."""
-    sums = F.col(f"at_{bound}")
-    return F.zeroifnull(sums[f"level_{nth}"] * F.col(bound) - sums[f"moment_{nth}"])
+def _with_readings(
+    spans: DataFrame, others: DataFrame, key: list[str], heights: list[Column]
+) -> DataFrame:
+    """The ``spans``, with the steps' running totals as ``first_<total>`` and ``last_<total>``.
+
+    Many spans often share few ticks, as dates do. Only a key that is hot even in steps is cut.
+    """
+    by_spans = KeySplit(others, key)
+    steps = _steps(by_spans.ordinary(), key, heights)
+    if not by_spans.hot:
+        return _swept(spans, steps, key, by_spans.total)
+    hot_steps = stage(_steps(others.where(by_spans.is_hot), key, heights))
+    by_steps = KeySplit(hot_steps, key)
+    if not by_steps.hot:
+        return _swept(spans, steps.union(hot_steps), key, by_spans.total)
+    is_cut = by_steps.is_hot
+    whole = _swept(spans.where(~is_cut), steps.union(hot_steps.where(~is_cut)), key, by_spans.total)
+    return whole.unionByName(_read_in_blocks(spans.where(is_cut), hot_steps.where(is_cut), key))
+
+
+def _swept(spans: DataFrame, steps: DataFrame, key: list[str], step_count: float) -> DataFrame:
+    """Both readings from one shuffle. A key with many spans gives each salt a copy of its steps."""
+    split, sums = KeySplit(spans, key), steps.drop(*key, "tick").columns
+    salts, cell = split.salt_count(), [*key, "salt"]
+    dealt = spans.withColumn("salt", F.pmod("spread", salts).cast("int")).drop("spread")
+    copies = steps.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copies = copies.select(*cell, *(F.col("tick").alias(at) for at in _READINGS), *sums)
+    tasks = tasks_for(spans.sparkSession, max(split.total, step_count))
+    merged = partitioned(dealt.unionByName(copies, allowMissingColumns=True), cell, tasks)
+    readings = (
+        F.sum(name).over(Window.partitionBy(*cell).orderBy(at)).alias(f"{at}_{name}")
+        for at in _READINGS
+        for name in sums
+    )
+    return merged.select("row", *_READINGS, *readings).where(F.col("row").isNotNull())
+
+
+def _read_in_blocks(spans: DataFrame, steps: DataFrame, key: list[str]) -> DataFrame:
+    """Each reading from an as-of join, which cuts a key into blocks of time."""
+    sums = steps.drop(*key, "tick").columns
+
+    with scratch_folder(spans.sparkSession, "overlaps") as folder:
+        standing = stage(running_totals(steps, key, "tick", sums), f"{folder}/standing")
+
+        def with_sums(rows: DataFrame, at: str) -> DataFrame:
+            names = [f"{at}_{name}" for name in sums]
+            return asof_join(rows, standing.toDF(*key, at, *names), key, at, names)
+
+        ended = with_sums(stage(with_sums(spans, "first")), "last")
+    return ended.drop(*key, "spread")
+
+
+def _total(nth: int, places: int, in_units: bool) -> Column:
+    """The area under a height within a span, from each earlier change times the time since."""
+
+    def area(at: str, bound: Column) -> Column:
+        return F.zeroifnull(F.col(f"{at}_level_{nth}") * bound - F.col(f"{at}_moment_{nth}"))
+
+    total = area("last", F.col("last") + 1) - area("first", F.col("first"))
+    if in_units and places:
+        total *= Decimal(1).scaleb(-places)
+    return total.cast(T.DecimalType(38, places))

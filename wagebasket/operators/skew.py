@@ -20,9 +20,13 @@ HOT_SHARE = 0.25
 # The sample is sized to see about this many rows of the smallest key that can be hot.
 SAMPLED_ROWS_PER_HOT_KEY = 200
 
-# Hashing and sorting are much faster while a task's rows fit the processor's cache.
+# Session setting: the rows that a task gets. Hashing and sorting are much faster while they fit the
+# processor's cache.
+ROWS_PER_TASK_SETTING = "spark.wagebasket.rowsPerTask"
 ROWS_PER_TASK = 200_000
-MAX_TASKS_PER_CORE = 16
+
+# A light step, such as a write or work on totals, takes in one task what comes from so many.
+LIGHT_TASK_FACTOR = 4
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -38,6 +42,23 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
 
 
+def tasks_for(spark: SparkSession, rows: float, light: bool = False) -> int | None:
+    """The number of tasks that keeps each one's share of so many ``rows`` the same at any size.
+
+    Adaptive execution goes by compressed bytes, which leaves a task millions of narrow rows to hash
+    or sort. The choice is left to it, by ``None``, only if the rows are too few to fill the cores.
+    """
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+    tasks = math.ceil(rows / per_task / (LIGHT_TASK_FACTOR if light else 1))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return tasks if tasks > min(partitions, spark.sparkContext.defaultParallelism) else None
+
+
+def partitioned(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """``rows`` shuffled by ``keys``. Groupings and windows that include those then run in place."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def row_hash(rows: DataFrame) -> Column:
     """A number by which to deal ``rows`` evenly, the same after a retry. Maps can't be hashed."""
     plain = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
@@ -54,8 +75,7 @@ class KeySplit:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         spark = rows.sparkSession
         min_rows = min_hot_rows(spark)
-        partitions, cores = full_width(spark), spark.sparkContext.defaultParallelism
-        most_hot_keys = int(partitions / HOT_SHARE)
+        most_hot_keys = int(full_width(spark) / HOT_SHARE)
 
         key_hash = F.xxhash64(*keys)
         fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / min_rows)
@@ -69,16 +89,27 @@ class KeySplit:
         self.hot = [key for key, size in sizes.items() if size >= hot_size]
         self.salts = {key: math.ceil(sizes[key] / hot_size) for key in self.hot}
         self.is_hot = key_hash.isin(self.hot)
-        tasks = min(int(total / ROWS_PER_TASK), MAX_TASKS_PER_CORE * cores)
-        self.cache_sized_tasks = tasks if tasks > partitions else None
+        self.total = total
+        self._hot_total = sum(sizes[key] for key in self.hot)
+
+    def salt_count(self) -> Column:
+        """The number of salts over which the rows of a row's key must be dealt."""
+        if not self.hot:
+            return F.lit(1)
+        pairs = ", ".join(f"{key}L, {count}" for key, count in self.salts.items())
+        return F.when(self.is_hot, F.expr(f"map({pairs})")[F.xxhash64(*self._keys)]).otherwise(1)
+
+    def ordinary(self) -> DataFrame:
+        """The rows of the ordinary keys, partitioned by key."""
+        rows = self._rows.where(~self.is_hot) if self.hot else self._rows
+        tasks = tasks_for(rows.sparkSession, self.total - self._hot_total)
+        return partitioned(rows, self._keys, tasks)
 
-    def apply(self, ordinary: Transform, hot: Transform, tasks: int | None = None) -> DataFrame:
+    def apply(self, ordinary: Transform, hot: Transform) -> DataFrame:
         """Transform the ordinary rows, partitioned by key, and the hot rows, as they lie."""
-        partitioning = [tasks, *self._keys] if tasks else self._keys
         if not self.hot:
-            return ordinary(self._rows.repartition(*partitioning))
-        gathered = self._rows.where(~self.is_hot).repartition(*partitioning)
-        return ordinary(gathered).unionByName(hot(self._rows.where(self.is_hot)))
+            return ordinary(self.ordinary())
+        return ordinary(self.ordinary()).unionByName(hot(self._rows.where(self.is_hot)))
 
 
 def per_key(
@@ -91,8 +122,7 @@ def per_key(
     which moves every row anyway. Hot keys are not brought together. They go through ``for_hot``
     (by default ``transform`` again), which must reduce them in finer groups first.
     """
-    split = KeySplit(rows, keys)
-    return split.apply(transform, for_hot or transform, split.cache_sized_tasks)
+    return KeySplit(rows, keys).apply(transform, for_hot or transform)
 
 
 def skewed_lookup(
