@@ -403,3 +403,11 @@ def test_regional_price_gaps_are_the_days_on_which_only_others_had_a_price(spark
     ]
     source = write_sources(tmp_path, price_obs=visits, regions=[("N", "North"), ("S", "South")])
     assert shown(matching.regional_price_gaps(spark, source)) == ["1 North 2010-04-01 100 29.00"]
+
+
+def test_span_sets_of_ordinary_keys_take_one_shuffle_and_store_nothing(spark):
+    spans = spark.range(90).selectExpr("id % 3 AS key", "id AS start", "id + 3 AS end")
+    merged = merge_spans(spans, ["key"], ("start", "end"))
+    names = [node.nodeName() for node in executed_operators(merged)]
+    assert names.count("Exchange") == 1 and not any("parquet" in name for name in names)
+    assert_same_rows(merged, [(key, key, 90 + key) for key in range(3)])

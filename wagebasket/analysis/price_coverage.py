@@ -27,9 +27,11 @@ def regional_price_gaps(
     with scratch_folder(price_obs.sparkSession, "coverage") as folder:
         prices = in_named_regions(prices_in_force(price_obs, max_days, ["region_code"]), regions)
         prices = stage(prices.select(*SERIES, *IN_FORCE, "price"), f"{folder}/prices")
-        gaps = subtract_spans(_expected(prices), prices, SERIES, IN_FORCE, IN_FORCE)
+        covered = stage(merge_spans(prices, SERIES, IN_FORCE), f"{folder}/covered")
+        gaps = subtract_spans(_expected(covered), covered, SERIES, IN_FORCE, IN_FORCE)
         gaps = stage(gaps, f"{folder}/gaps")
         priced = overlap_totals(gaps, prices, ["category_code"], IN_FORCE, IN_FORCE, ["price"])
+        priced = stage(priced)
     return priced.select(
         *SERIES,
         F.col("date_from").alias("first_date"),
@@ -38,12 +40,12 @@ def regional_price_gaps(
     )
 
 
-def _expected(prices: DataFrame) -> DataFrame:
+def _expected(covered: DataFrame) -> DataFrame:
     """The spans, within each series' lifetime, in which its category had a price anywhere."""
-    lifetimes = prices.groupBy(*SERIES).agg(
+    lifetimes = covered.groupBy(*SERIES).agg(
         F.min("date_from").alias("opened"), F.max("date_until").alias("closed")
     )
-    anywhere = merge_spans(prices, ["category_code"], IN_FORCE)
+    anywhere = merge_spans(covered, ["category_code"], IN_FORCE)
     sides = stage(lifetimes), stage(anywhere)
     return overlap_join(*sides, ["category_code"], ("opened", "closed"), IN_FORCE).select(
         *SERIES,

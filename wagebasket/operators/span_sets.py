@@ -7,17 +7,19 @@ them changes. Spans are never paired, and a key with very many is cut into block
 Spans hold their start but not their end, and may be of any ordered type. Those with a null key or
 bound, and empty or reversed ones, cover nothing. Every result has the ``keys`` and the first
 table's two bounds; its spans are as long as can be, so those of one key neither overlap nor touch.
+The tables are read once more for a sample, so stage those that are dear.
 """
 
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagebasket.functions.nulls import not_null
 from wagebasket.operators.asof import asof_join
-from wagebasket.operators.overlap_totals import running_totals
+from wagebasket.operators.overlap_totals import common_keys, running_totals
+from wagebasket.operators.skew import per_key
 from wagebasket.storage.scratch import scratch_folder, stage
 
 Bounds = tuple[str, str]
@@ -55,37 +57,43 @@ def _times_when(
     depths = [f"depth_{nth}" for nth in range(len(tables))]
     changes = [f"change_{nth}" for nth in range(len(tables))]
     held = holds(*(F.col(depth) - F.col(change) for depth, change in zip(depths, changes)))
-    first_table, bounds = tables[0]
-    with scratch_folder(first_table.sparkSession, "spans") as folder:
-        steps = stage(_steps(keys, tables, changes), f"{folder}/steps")
-        steps = steps.withColumns(dict(zip(depths, map(F.col, changes))))
-        edges = stage(
-            running_totals(steps, ["key"], "moment", depths, keep=changes)
-            .withColumn("opens", holds(*map(F.col, depths)))
-            .where(F.col("opens") != held)
-            .select("key", "moment", "opens")
-        )
-    ends = edges.where("NOT opens").withColumn("end", F.col("moment"))
-    spans = asof_join(edges.where("opens"), ends, ["key"], "moment", ["end"], "forward")
-    return spans.select(*(F.col("key")[key] for key in keys), "moment", "end").toDF(*keys, *bounds)
-
-
-def _steps(
-    keys: Sequence[str], tables: Sequence[tuple[DataFrame, Bounds]], changes: list[str]
-) -> DataFrame:
+    key_columns = common_keys(keys, *(rows for rows, _ in tables))
+    key = list(key_columns)
+
+    def covering(nth: int, rows: DataFrame, start: str, end: str) -> DataFrame:
+        spans = rows.where(not_null(*keys) & (F.col(start) < F.col(end)))
+        spans = spans.select(*key_columns.values(), start, end, F.lit(nth))
+        return spans.toDF(*key, "start", "end", "table")
+
+    def edges(standing: DataFrame) -> DataFrame:
+        judged = standing.withColumn("opens", holds(*map(F.col, depths)))
+        return judged.where(F.col("opens") != held).select(*key, "moment", "opens")
+
+    def in_one_sweep(spans: DataFrame) -> DataFrame:
+        in_time = Window.partitionBy(*key).orderBy("moment")
+        sums = {depth: F.sum(change).over(in_time) for depth, change in zip(depths, changes)}
+        found = edges(_steps(spans, key, changes).withColumns(sums))
+        return found.withColumn("end", F.lead("moment").over(in_time)).where("opens")
+
+    def in_blocks(spans: DataFrame) -> DataFrame:
+        with scratch_folder(spans.sparkSession, "spans") as folder:
+            steps = stage(_steps(spans, key, changes), f"{folder}/steps")
+            steps = steps.withColumns(dict(zip(depths, map(F.col, changes))))
+            found = stage(edges(running_totals(steps, key, "moment", depths, keep=changes)))
+        ends = found.where("NOT opens").withColumn("end", F.col("moment"))
+        return asof_join(found.where("opens"), ends, key, "moment", ["end"], "forward")
+
+    sides = (covering(nth, rows, *bounds) for nth, (rows, bounds) in enumerate(tables))
+    times = per_key(reduce(DataFrame.union, sides), key, in_one_sweep, in_blocks)
+    return times.select(*key[: len(keys)], "moment", "end").toDF(*keys, *tables[0][1])
+
+
+def _steps(spans: DataFrame, key: list[str], changes: list[str]) -> DataFrame:
     """Each table's change of depth by moment. A span that takes over from another makes none."""
-
-    def edges(nth: int, rows: DataFrame, start: str, end: str) -> DataFrame:
-        both = F.posexplode(F.array(start, end)).alias("ends", "moment")
-        return rows.where(not_null(*keys) & (F.col(start) < F.col(end))).select(
-            F.struct(F.lit(0), *keys).alias("key"), both, F.lit(nth).alias("table")
-        )
-
-    all_edges = (edges(nth, rows, *bounds) for nth, (rows, bounds) in enumerate(tables))
-    signs = (F.expr(f"if(table = {nth}, 1 - 2 * ends, 0)") for nth in range(len(tables)))
+    signs = (F.expr(f"if(table = {nth}, 1 - 2 * ends, 0)") for nth in range(len(changes)))
     return (
-        reduce(DataFrame.union, all_edges)
-        .groupBy("key", "moment")
+        spans.select(*key, "table", F.posexplode(F.array("start", "end")).alias("ends", "moment"))
+        .groupBy(*key, "moment")
         .agg(*(F.sum(sign).alias(name) for sign, name in zip(signs, changes)))
         .where(" OR ".join(f"{name} <> 0" for name in changes))
     )
