@@ -201,3 +201,20 @@ def test_time_may_run_either_way(spark, tmp_path, kind, names, sql, backwards):
             inbox.deliver(*rows[quarter * len(rows) // 4 : (quarter + 1) * len(rows) // 4])
     result = kind(spark, str(tmp_path / "job")).catch_up(*(inbox.stream for inbox in inboxes))
     assert_matches_sql(result, sql, write_sources(tmp_path / "source", **tables))
+
+
+def test_outlets_share_state_rows_but_fall_silent_one_by_one(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "price_obs"), SilentOutlets(spark, str(tmp_path / "job"))
+    outlets = range(5000)
+    batches = [
+        [delivery(n, day(n % 50), n) for n in outlets],
+        [delivery(5000 + n, day(80), n) for n in outlets[::7]],
+        [delivery(10_000 + n, day(40), n) for n in outlets[::14]],
+        [delivery(15_000, day(95), None)],
+    ]
+    for batch in batches:
+        inbox.deliver(*batch)
+    [state] = run(job, inbox)
+    assert state.numRowsTotal < len(outlets) / 4
+    source = write_sources(tmp_path / "source", price_obs=sum(batches, []))
+    assert_matches_sql(job.alerts(), streams_sql.STREAM_SILENT_OUTLETS, source)

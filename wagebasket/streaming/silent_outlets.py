@@ -1,6 +1,6 @@
 """Alerts for outlets that stop delivering prices, raised by the stream's own time."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,13 +20,19 @@ from wagebasket.streaming.watermarks import Checkpoint
 MAX_SILENT_DAYS = 60
 OUTLETS_PER_RUN = 1_000_000
 
+# Outlets are hashed into so many groups. A job's folder must be rebuilt when its number changes.
+OUTLET_GROUPS = 1024
+
 # A task reduces so many rows to spells before it passes them on.
 ROWS_PER_REDUCTION = 2**20
 
 # All times are microseconds. A row without ``last_seen`` says that its outlet has no alert.
 _ALERTS_SCHEMA = "outlet_id bigint, last_seen bigint, resumed bigint"
 _SPELLS_SCHEMA = "outlet_id bigint, first bigint, last bigint, is_tick boolean"
-_STATE_SCHEMA = "firsts array<bigint>, lasts array<bigint>, is_silent boolean"
+_STATE_SCHEMA = "outlets array<bigint>, firsts array<bigint>, lasts array<bigint>, judged_ms bigint"
+
+# The group of the rows that only tell the stream's time.
+_CLOCK = -1
 
 
 class SilentOutlets(StreamJob):
@@ -38,25 +44,37 @@ class SilentOutlets(StreamJob):
 
     A timeout on event time raises the alert of an outlet that sends nothing more. Spark drops rows
     that are behind the watermark, so only *ticks* carry an event time, and spells none.
+
+    A call into Python costs far more than one outlet's spells do, so the state is kept for
+    ``groups`` of outlets. A group times out when the first of its outlets is due.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, max_days: int = MAX_SILENT_DAYS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_days: int = MAX_SILENT_DAYS,
+        groups: int = OUTLET_GROUPS,
+    ):
         super().__init__(spark, folder)
-        self._gap = max_days * MICROSECONDS_PER_DAY
+        self._gap, self._groups = max_days * MICROSECONDS_PER_DAY, groups
         self._progress = Checkpoint(spark, self.checkpoint)
         by_outlet = by_id_runs("outlet_id", OUTLETS_PER_RUN)
         self._alerts = BatchTable(spark, f"{folder}/alerts", _ALERTS_SCHEMA, by_outlet)
 
     def prepare(self, price_obs: DataFrame) -> DataFrame:
+        hashed = F.pmod(F.xxhash64("outlet_id"), self._groups)
         return (
             price_obs.select("outlet_id", microseconds("loaded_at").alias("time"))
             .mapInArrow(partial(_spells_and_ticks, gap=self._gap), _SPELLS_SCHEMA)
             .withColumn("tick", F.when(F.col("is_tick"), F.timestamp_micros("last")))
             .withWatermark("tick", "0 seconds")
             .where(F.col("tick").isNull())
-            .groupBy("outlet_id")
+            .withColumn("group", F.when(F.col("outlet_id").isNull(), _CLOCK).otherwise(hashed))
+            .withColumn("outlet_id", F.zeroifnull("outlet_id"))
+            .groupBy("group")
             .applyInPandasWithState(
                 _watcher(self._gap),
                 _ALERTS_SCHEMA,
@@ -86,7 +104,9 @@ class SilentOutlets(StreamJob):
         alerts, last_batch = self._alerts.read(), self._progress.last_batch()
         if last_batch >= 0 and [self._progress.watermark(last_batch) * 1000 + 999] < self._now():
             state = self._progress.state("applyInPandasWithState")
-            waiting = state.selectExpr("key.outlet_id", "array_max(value.groupState.lasts)", "NULL")
+            spells = state.select("value.groupState.*")
+            spells = spells.select(F.inline(F.arrays_zip("outlets", "lasts")))
+            waiting = spells.groupBy("outlets").agg(F.max("lasts"), F.lit(None))
             both = alerts.union(waiting).groupBy("outlet_id", "last_seen")
             alerts = both.agg(F.max("resumed").alias("resumed"))
         return self._described(alerts)
@@ -105,16 +125,18 @@ class SilentOutlets(StreamJob):
         )
 
 
-def merged_spells(spells: Iterable[tuple[int, int]], gap: int) -> tuple[list[int], list[int]]:
-    """The first and last times of what is left when spells within ``gap`` of each other merge."""
-    firsts, lasts = [], []
-    for first, last in sorted(spells):
-        if lasts and first - lasts[-1] <= gap:
-            lasts[-1] = max(lasts[-1], last)
-        else:
-            firsts.append(first)
-            lasts.append(last)
-    return firsts, lasts
+def merged_spells(spells: np.ndarray, gap: int) -> np.ndarray:
+    """What is left, in order, when an outlet's spells within ``gap`` of each other merge.
+
+    Spells are three rows: outlets, first times and last times. With both times sorted on their own,
+    a gap lies wherever a first time is that far past the last time before it.
+    """
+    outlets, firsts, lasts = spells
+    by_first, by_last = np.lexsort((firsts, outlets)), np.lexsort((lasts, outlets))
+    outlets, firsts, lasts = outlets[by_first], firsts[by_first], lasts[by_last]
+    opens = np.ones(len(outlets), bool)
+    opens[1:] = (outlets[1:] != outlets[:-1]) | (firsts[1:] - lasts[:-1] > gap)
+    return np.array([outlets[opens], firsts[opens], lasts[np.roll(opens, -1)]])
 
 
 def _spells_and_ticks(batches: Iterator[pa.RecordBatch], gap: int) -> Iterator[pa.RecordBatch]:
@@ -143,28 +165,40 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _watcher(gap: int):
-    """The function that updates an outlet's state, and gives all its alerts if any has changed."""
-
-    def silences(firsts: list[int], lasts: list[int], is_silent: bool) -> list[tuple]:
-        return list(zip(lasts, [*firsts[1:], *[None] * is_silent]))
+    """The function that updates a group's state, and gives all alerts of each changed outlet."""
+
+    def judged(spells: np.ndarray, now_ms: int) -> tuple[set[tuple], np.ndarray]:
+        """The alerts of merged ``spells``, and when the outlets that aren't silent yet are due."""
+        outlets, firsts, lasts = spells
+        is_latest = np.ones(len(outlets), bool)
+        is_latest[:-1] = outlets[1:] != outlets[:-1]
+        due = (lasts + gap) // 1000
+        waits = is_latest & (due > now_ms)
+        resumed = np.where(is_latest, None, np.roll(firsts, -1))
+        columns = (column[~waits].tolist() for column in (outlets, lasts, resumed))
+        return set(zip(*columns)), due[waits]
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
         return pd.DataFrame(rows, columns=["outlet_id", "last_seen", "resumed"], dtype=object)
 
     def watch(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        frames = [] if state.hasTimedOut else arrived
-        spells = [pair for new in frames for pair in zip(new["first"], new["last"])]
-        if pd.isna(key[0]):
-            yield frame([(None, max(spells)[1], None)])
+        if key[0] == _CLOCK:
+            yield frame([(None, max(int(new["last"].max()) for new in arrived), None)])
             return
-        before = state.getOption or ([], [], False)
-        firsts, lasts = merged_spells([*spells, *zip(*before[:2])], gap)
-        due = (lasts[-1] + gap) // 1000
-        after = firsts, lasts, due <= max(state.getCurrentWatermarkMs(), 1)
-        state.update(after)
-        if not after[2]:
-            state.setTimeoutTimestamp(due - 1)
-        if (alerts := silences(*after)) != silences(*before):
-            yield frame([(int(key[0]), *alert) for alert in alerts or [(None, None)]])
+        *stored, judged_ms = state.getOption or ([], [], [], 0)
+        spells = np.array(stored, np.int64)
+        before, _ = judged(spells, judged_ms)
+        for new in [] if state.hasTimedOut else arrived:
+            more = [new[name].to_numpy(np.int64) for name in ("outlet_id", "first", "last")]
+            spells = merged_spells(np.hstack([spells, more]), gap)
+        now_ms = max(state.getCurrentWatermarkMs(), 1)
+        after, due = judged(spells, now_ms)
+        state.update((*spells.tolist(), now_ms))
+        if len(due):
+            state.setTimeoutTimestamp(int(due.min()) - 1)
+        if changed := {alert[0] for alert in before ^ after}:
+            alerts = [alert for alert in after if alert[0] in changed]
+            cleared = changed - {alert[0] for alert in alerts}
+            yield frame([*alerts, *((outlet, None, None) for outlet in cleared)])
 
     return watch
