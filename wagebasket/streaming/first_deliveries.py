@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagebasket.operators.skew import partitioned, tasks_for
 from wagebasket.storage.files import Folder
 from wagebasket.storage.scratch import cached
 from wagebasket.storage.tables import replace_partitions
@@ -26,25 +27,28 @@ def first_deliveries(batch: DataFrame, batch_id: int, path: str) -> Iterator[Dat
     time of loading, and a batch is compared only with the ids that were loaded on its own days. A
     batch that is offered again gets the same answer and replaces its own files.
     """
-    fresh, days = batch.distinct(), _load_days(batch)
-    if folders := _folders_of(Folder(batch.sparkSession, path), days):
-        reader = batch.sparkSession.read.schema(SEEN_SCHEMA).option("basePath", path)
+    spark = batch.sparkSession
+    (size, days), cores = _size_and_days(batch), spark.sparkContext.defaultParallelism
+    # A cached table keeps all its partitions, and each would write a file to every folder.
+    fresh = partitioned(batch, ["obs_id"], tasks_for(spark, size) or cores).distinct()
+    if folders := _folders_of(Folder(spark, path), days):
+        reader = spark.read.schema(SEEN_SCHEMA).option("basePath", path)
         listed = ", ".join(f"DATE '{day}'" for day in days)
         seen = reader.parquet(*(f"{path}/{folder}" for folder in folders))
         seen = seen.where(f"batch < {batch_id} AND load_day IN ({listed})")
         fresh = fresh.join(seen, "obs_id", "left_anti")
     with cached(fresh):
         yield fresh
-        is_wide = len(days) > MAX_DAY_FOLDERS and len(_load_days(fresh)) > MAX_DAY_FOLDERS
+        is_wide = len(days) > MAX_DAY_FOLDERS and len(_size_and_days(fresh)[1]) > MAX_DAY_FOLDERS
         period = F.year("load_day") if is_wide else F.col("load_day")
         filing = {"period": period.cast("string"), "batch": F.lit(batch_id)}
         ids = fresh.select("obs_id", F.to_date("loaded_at").alias("load_day")).withColumns(filing)
-        replace_partitions(ids, path, *filing)
+        replace_partitions(ids.coalesce(tasks_for(spark, size, light=True) or cores), path, *filing)
 
 
-def _load_days(rows: DataFrame) -> list[date]:
-    """The calendar bounds these."""
-    return rows.agg(F.collect_set(F.to_date("loaded_at"))).first()[0]
+def _size_and_days(rows: DataFrame) -> tuple[int, list[date]]:
+    """The number of rows and the days on which they were loaded, which the calendar bounds."""
+    return tuple(rows.agg(F.count("*"), F.collect_set(F.to_date("loaded_at"))).first())
 
 
 def _folders_of(seen: Folder, days: list[date]) -> list[str]:

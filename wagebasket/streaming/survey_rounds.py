@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from wagebasket.functions.nulls import not_null
 from wagebasket.operators.intervals import with_sessions
+from wagebasket.operators.skew import per_key
 from wagebasket.storage.batch_table import BatchTable
+from wagebasket.storage.scratch import scratch_folder, stage
 from wagebasket.streaming.first_deliveries import first_deliveries
 from wagebasket.streaming.job import StreamJob
 
@@ -13,7 +15,9 @@ MAX_GAP_DAYS = 35
 
 ROUND = ("outlet_id", "first_date", "last_date")
 _ROUND_SCHEMA = "outlet_id bigint, first_date date, last_date date"
-_PIECES_SCHEMA = f"{_ROUND_SCHEMA}, visit date, category_code bigint, observations bigint"
+_PIECES_SCHEMA = (
+    f"{_ROUND_SCHEMA}, visit date, visits array<date>, category_code bigint, observations bigint"
+)
 _ROUNDS_SCHEMA = f"{_ROUND_SCHEMA}, visits bigint, observations bigint, food_categories bigint"
 
 
@@ -25,7 +29,8 @@ class SurveyRounds(StreamJob):
     reads and rewrites only the years that its earliest visit can reach.
 
     Distinct counts don't add up when rounds join, so a round is kept in *pieces*: a row for each
-    visit, with its observations, and one for each category. No row grows with its outlet.
+    category, and rows with the observations of one ``visit`` or of a list of ``visits``. Merging
+    leaves a round one such list, which the calendar bounds.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap_days: int = MAX_GAP_DAYS):
@@ -45,38 +50,62 @@ class SurveyRounds(StreamJob):
             reach = fresh.agg(F.year(F.date_sub(F.min("date_from"), self._max_gap_days))).first()[0]
             if reach is not None and not self._pieces.has(str(batch_id)):
                 years = [year for year in self._pieces.parts() if year >= reach]
-                pieces = self._merged(self._pieces.read(years).unionByName(_pieces_of(fresh)))
-                self._pieces.replace(pieces, years, str(batch_id))
+                seen = fresh.select("outlet_id", "date_from", "category_code")
+                with scratch_folder(self.spark, "batch") as folder:
+                    new = per_key(seen, ["outlet_id"], self._own_rounds, _pieces_of)
+                    both = self._pieces.read(years).unionByName(
+                        stage(new, f"{folder}/pieces"), allowMissingColumns=True
+                    )
+                    self._pieces.replace(self._merged(both), years, str(batch_id))
         self._pieces.follow("rounds", update_rounds)
 
     def result(self) -> DataFrame:
         return self._rounds.read()
 
+    def _own_rounds(self, observations: DataFrame) -> DataFrame:
+        """The pieces of the rounds that a batch has by itself, far fewer than its visits."""
+        days = "date_from", "date_from"
+        sessions = with_sessions(observations, ["outlet_id"], *days, self._max_gap_days)
+        rounds = sessions.groupBy("outlet_id", F.col("session_first").alias("first_date")).agg(
+            F.max("date_from").alias("last_date"),
+            F.collect_set("date_from").alias("visits"),
+            F.count("*").alias("observations"),
+            F.collect_set("category_code").alias("foods"),
+        )
+        foods_or_none = F.concat("foods", F.array(F.lit(None).cast("long")))
+        has_visits = F.col("category_code").isNull()
+        return rounds.withColumn("category_code", F.explode(foods_or_none)).select(
+            *ROUND,
+            "category_code",
+            *(F.when(has_visits, F.col(name)).alias(name) for name in ("visits", "observations")),
+        )
+
     def _merged(self, pieces: DataFrame) -> DataFrame:
         """Move pieces to the rounds that their own have joined. The calendar bounds an outlet's."""
-        spans = pieces.where(not_null("visit")).select(*ROUND).distinct()
+        spans = pieces.where(not_null("observations")).select(*ROUND).distinct()
         sessions = with_sessions(spans, ["outlet_id"], *ROUND[1:], self._max_gap_days)
+        visits = F.array_union(F.flatten(F.collect_list("visits")), F.collect_list("visit"))
         return (
             pieces.join(sessions, list(ROUND))
-            .groupBy("outlet_id", "session_first", "session_last", "visit", "category_code")
-            .agg(F.sum("observations"))
-            .toDF(*pieces.columns)
+            .groupBy("outlet_id", "session_first", "session_last", "category_code")
+            .agg(F.lit(None).cast("date"), visits, F.sum("observations"))
+            .toDF(*ROUND, "category_code", "visit", "visits", "observations")
         )
 
 
 def _pieces_of(observations: DataFrame) -> DataFrame:
-    """Every visit as a round of its own."""
+    """Every visit as a round of its own, which never brings an outlet's observations together."""
     own_round = "outlet_id", "date_from AS first_date", "date_from AS last_date"
     visits = observations.groupBy("outlet_id", "date_from").agg(F.count("*").alias("observations"))
     foods = observations.where(not_null("category_code")).selectExpr(*own_round, "category_code")
-    return visits.selectExpr(*own_round, "date_from AS visit", "observations").unionByName(
+    return visits.selectExpr(*own_round, "array(date_from) AS visits", "observations").unionByName(
         foods.distinct(), allowMissingColumns=True
     )
 
 
 def _summed_up(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy(*ROUND).agg(
-        F.count("visit").alias("visits"),
+        (F.count("visit") + F.zeroifnull(F.sum(F.array_size("visits")))).alias("visits"),
         F.sum("observations").alias("observations"),
         F.count("category_code").alias("food_categories"),
     )
