@@ -63,12 +63,17 @@ def price_trend_breaks(
     matters = F.greatest(turn, F.abs("level_shift_pct")) >= min_change_pct
     is_clear = (F.col("gain") >= MIN_GAIN) & (F.col("score") >= min_score)
 
-    def find(readings: DataFrame) -> DataFrame:
-        tested = _tested(_with_noise(_price_path(_category_changes(_outlet_changes(readings)))))
+    def breaks(changes: DataFrame) -> DataFrame:
+        tested = _tested(_with_noise(_price_path(_category_changes(changes))))
         return _reported(tested, matters & is_clear)
 
     month, log = month_number("date_from").alias("month"), F.log("value").alias("log")
-    return per_key(usable_prices(price_obs).select(*SHELF, month, log), CATEGORY, find)
+    return per_key(
+        usable_prices(price_obs).select(*SHELF, month, log),
+        CATEGORY,
+        lambda readings: breaks(_outlet_changes(readings)),
+        for_hot=lambda readings: breaks(per_key(readings, SHELF, _outlet_changes)),
+    )
 
 
 def _outlet_changes(readings: DataFrame) -> DataFrame:
