@@ -88,21 +88,20 @@ def matched_outlet_price_index(price_obs: DataFrame) -> DataFrame:
     """A chained index per category, linked by the outlets that are priced in consecutive months."""
     shelf = [*CATEGORY, "outlet_id"]
 
-    def index(readings: DataFrame) -> DataFrame:
+    def monthly_pairs(readings: DataFrame) -> DataFrame:
         outlet_prices = (
             readings.distinct()
             .groupBy(*shelf, "month_start")
             .agg(F.avg(F.col("value").cast("double")).alias("price"))
             .withColumn("month", month_number("month_start"))
         )
+        return with_earlier(outlet_prices, shelf, "month", ["price"])
+
+    def index(pairs: DataFrame) -> DataFrame:
         log_ratio = F.log(F.col("price") / F.col("prev_price"))
-        links = (
-            with_earlier(outlet_prices, shelf, "month", ["price"])
-            .groupBy(*CATEGORY_MONTH)
-            .agg(
-                F.count("prev_price").alias("matched_outlets"),
-                F.coalesce(F.avg(log_ratio), F.lit(0.0)).alias("log_link"),
-            )
+        links = pairs.groupBy(*CATEGORY_MONTH).agg(
+            F.count("prev_price").alias("matched_outlets"),
+            F.coalesce(F.avg(log_ratio), F.lit(0.0)).alias("log_link"),
         )
         chained = F.sum("log_link").over(Window.partitionBy(*CATEGORY).orderBy("month_start"))
         return links.select(
@@ -112,4 +111,9 @@ def matched_outlet_price_index(price_obs: DataFrame) -> DataFrame:
             (100 * F.exp(chained)).alias("price_index"),
         )
 
-    return per_key(monthly_readings(price_obs, "outlet_id"), CATEGORY, index)
+    return per_key(
+        monthly_readings(price_obs, "outlet_id"),
+        CATEGORY,
+        lambda readings: index(monthly_pairs(readings)),
+        for_hot=lambda readings: index(per_key(readings, shelf, monthly_pairs)),
+    )
