@@ -16,6 +16,7 @@ SMALL_TASKS = {
 SIZED_JOBS = [
     "price_trend_breaks",
     "matched_outlet_price_index",
+    "stratified_price_sample",
 ]
 
 

@@ -125,7 +125,8 @@ def stratified_price_sample(
         once = readings.distinct()
         return drawn(once).join(once.groupBy(*CATEGORY_YEAR).count(), list(CATEGORY_YEAR))
 
-    return per_key(yearly_readings(price_obs), CATEGORY_YEAR, sample, sample_hot_strata).select(
+    readings = yearly_readings(price_obs)
+    return per_key(readings, CATEGORY_YEAR, sample, sample_hot_strata, ["obs_id"]).select(
         "obs_id",
         *CATEGORY_YEAR,
         "value",

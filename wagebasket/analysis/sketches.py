@@ -53,7 +53,7 @@ def approx_median_purchasing_power(price_obs: DataFrame, payroll: DataFrame) ->
         .groupBy("year")
         .agg(median.alias("median_wage"))
     )
-    prices = per_key(yearly_readings(price_obs), CATEGORY_YEAR, median_prices)
+    prices = per_key(yearly_readings(price_obs), CATEGORY_YEAR, median_prices, hot_by=["obs_id"])
     return join_yearly(prices, wages).select(
         *CATEGORY_YEAR,
         "observations",

@@ -105,24 +105,32 @@ class KeySplit:
         tasks = tasks_for(rows.sparkSession, self.total - self._hot_total)
         return partitioned(rows, self._keys, tasks)
 
-    def apply(self, ordinary: Transform, hot: Transform) -> DataFrame:
-        """Transform the ordinary rows, partitioned by key, and the hot rows, as they lie."""
+    def apply(self, ordinary: Transform, hot: Transform, hot_by: Sequence[str] = ()) -> DataFrame:
+        """Transform the ordinary rows, partitioned by key, and the hot, by ``hot_by`` if given."""
         if not self.hot:
             return ordinary(self.ordinary())
-        return ordinary(self.ordinary()).unionByName(hot(self._rows.where(self.is_hot)))
+        rows = self._rows.where(self.is_hot)
+        if hot_by and (tasks := tasks_for(rows.sparkSession, self._hot_total)):
+            rows = partitioned(rows, hot_by, tasks)
+        return ordinary(self.ordinary()).unionByName(hot(rows))
 
 
 def per_key(
-    rows: DataFrame, keys: Sequence[str], transform: Transform, for_hot: Transform | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    transform: Transform,
+    for_hot: Transform | None = None,
+    hot_by: Sequence[str] = (),
 ) -> DataFrame:
     """Apply a transform that treats every key on its own, with as few shuffles as is safe.
 
     Ordinary keys are shuffled once, by ``keys``; every grouping or window of ``transform`` that
     includes ``keys`` then runs in place. This suits transforms that start by dropping repeats,
     which moves every row anyway. Hot keys are not brought together. They go through ``for_hot``
-    (by default ``transform`` again), which must reduce them in finer groups first.
+    (by default ``transform`` again), which must reduce them in finer groups first. If those groups
+    include the columns ``hot_by``, such as an id, they too are formed in tasks of a fixed size.
     """
-    return KeySplit(rows, keys).apply(transform, for_hot or transform)
+    return KeySplit(rows, keys).apply(transform, for_hot or transform, hot_by)
 
 
 def skewed_lookup(
