@@ -23,7 +23,8 @@ def labelled_observations(
     The category list grows with the data, and a few foods hold much of the observations.
     """
     foods = names_by_code(categories, "category_code", "food")
-    once = skewed_lookup(price_obs.drop("loaded_at"), foods, ["category_code"], DataFrame.distinct)
+    readings = price_obs.drop("loaded_at")
+    once = skewed_lookup(readings, foods, ["category_code"], DataFrame.distinct, ["obs_id"])
     named = with_region(once, regions)
     return named.withColumn("year", F.year("date_from")).select(*COLUMNS)
 

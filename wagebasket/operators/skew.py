@@ -134,18 +134,24 @@ def per_key(
 
 
 def skewed_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], prepare: Transform = lambda rows: rows
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    prepare: Transform = lambda rows: rows,
+    hot_by: Sequence[str] = (),
 ) -> DataFrame:
     """Left-join a table with one row per key, which may be too large to broadcast.
 
     Only the lookup rows of hot keys are broadcast; the others meet in a shuffle, which ``prepare``
-    shares as in :func:`per_key`. ``keys`` must have the same types on both sides.
+    shares as in :func:`per_key`, where ``hot_by`` is explained. ``keys`` must have the same types
+    on both sides.
     """
     split = KeySplit(rows, keys)
     hot_lookup = F.broadcast(lookup.where(split.is_hot))
     return split.apply(
         lambda ordinary: prepare(ordinary).join(lookup, list(keys), "left"),
         lambda hot: prepare(hot).join(hot_lookup, list(keys), "left"),
+        hot_by,
     )
 
 
