@@ -18,6 +18,7 @@ SIZED_JOBS = [
     "matched_outlet_price_index",
     "stratified_price_sample",
     "labelled_price_observations",
+    "price_outliers",
 ]
 
 

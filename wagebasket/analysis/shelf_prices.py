@@ -48,7 +48,8 @@ def price_outliers(price_obs: DataFrame, factor: int = 3, min_size: int = 5) ->
         # One row per hot group, and their number is bounded by the shuffle partitions.
         return once.join(F.broadcast(medians), list(CATEGORY_YEAR))
 
-    readings = per_key(yearly_readings(price_obs), CATEGORY_YEAR, with_median, with_hot_median)
+    readings = yearly_readings(price_obs)
+    readings = per_key(readings, CATEGORY_YEAR, with_median, with_hot_median, ["obs_id"])
     high = F.col("value") > F.col("median_price") * factor
     low = F.col("value") * factor < F.col("median_price")
     return readings.where((F.col("size") >= min_size) & (high | low)).select(
