@@ -15,7 +15,7 @@ from wagebasket.operators.asof import asof_join
 from wagebasket.operators.broadcasts import broadcast_if_small
 from wagebasket.operators.intervals import overlap_join
 from wagebasket.operators.overlap_totals import overlap_totals
-from wagebasket.operators.skew import per_key, skewed_lookup
+from wagebasket.operators.skew import in_even_tasks, per_key, skewed_lookup
 from wagebasket.sources.cleaning import usable_prices, usable_wages
 from wagebasket.storage.scratch import stage
 
@@ -79,9 +79,9 @@ def prices_in_force(
 def pay_periods(payroll: DataFrame) -> DataFrame:
     """The quarters that have wages, with ``avg_wage``, ``period_from`` and ``period_until``."""
     start = quarter_start(*PAY_PERIOD)
+    wages = usable_wages(payroll, "payroll_quarter").select("payroll_id", *PAY_PERIOD, "value")
     return (
-        usable_wages(payroll, "payroll_quarter")
-        .select("payroll_id", *PAY_PERIOD, "value")
+        in_even_tasks(wages, ["payroll_id"])
         .distinct()
         .groupBy(*PAY_PERIOD)
         .agg(mean("value", 0).alias("avg_wage"))

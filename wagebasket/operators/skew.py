@@ -59,6 +59,15 @@ def partitioned(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> Data
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
+def in_even_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows``, ready to be grouped by ``keys`` of which none is hot, such as an id.
+
+    They are counted first. Few rows are left as they lie, for the grouping to shuffle.
+    """
+    tasks = tasks_for(rows.sparkSession, rows.count())
+    return partitioned(rows, keys, tasks) if tasks else rows
+
+
 def row_hash(rows: DataFrame) -> Column:
     """A number by which to deal ``rows`` evenly, the same after a retry. Maps can't be hashed."""
     plain = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
