@@ -20,6 +20,7 @@ SIZED_JOBS = [
     "labelled_price_observations",
     "price_outliers",
     "pay_period_prices",
+    "price_mean_audit",
 ]
 
 

@@ -14,7 +14,7 @@ from wagebasket.marts.revisions import revised_versions
 from wagebasket.operators import ranks
 from wagebasket.operators.lookups import add_up
 from wagebasket.operators.periods import with_earlier
-from wagebasket.operators.skew import per_key
+from wagebasket.operators.skew import partitioned, per_key, tasks_for
 
 
 def economy_exclusions(
@@ -82,8 +82,10 @@ def price_mean_audit(price_obs: DataFrame, categories: DataFrame, regions: DataF
     dated = price_obs.where(F.col("date_from").isNotNull()).select(
         "obs_id", "category_code", "region_code", F.year("date_from").alias("year"), "value"
     )
-    totals = per_key(dated, panels.PRICE_KEYS, totals_by_code)
-    named = panels.with_food(panels.in_named_regions(totals, regions), categories)
+    tasks = tasks_for(price_obs.sparkSession, dated.count(), light=True)
+    totals = per_key(dated, panels.PRICE_KEYS, totals_by_code, hot_by=["obs_id"])
+    by_code = partitioned(panels.in_named_regions(totals, regions), ["category_code"], tasks)
+    named = partitioned(panels.with_food(by_code, categories), ["food", "year"], tasks)
     return (
         add_up(named, ["food", "year", "region"], list(measures))
         .groupBy(F.col("food").alias("foodstuff"), "year")
