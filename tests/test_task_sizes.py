@@ -21,6 +21,7 @@ SIZED_JOBS = [
     "price_outliers",
     "pay_period_prices",
     "price_mean_audit",
+    "clean_and_recheck_findings",
 ]
 
 

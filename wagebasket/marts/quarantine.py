@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.analysis.shelf_prices import price_outliers
+from wagebasket.operators.skew import in_even_tasks
 from wagebasket.storage.tables import read_table, replace_table
 
 
@@ -18,15 +19,16 @@ class AccountingError(RuntimeError):
 
 def judged_payroll(payroll: DataFrame) -> DataFrame:
     """Reports are clean if they have a positive value and a year."""
-    return _with_repeats(_with_copies(payroll).withColumn("reason", _flaw("payroll_year")))
+    reports = _with_copies(payroll, "payroll_id")
+    return _with_repeats(reports.withColumn("reason", _flaw("payroll_year")))
 
 
 def judged_prices(price_obs: DataFrame) -> DataFrame:
     """Observations are clean if they have a positive value and a date, and don't look mistyped."""
     outliers = price_outliers(price_obs).select("obs_id", "direction")
     reason = F.coalesce(_flaw("date_from"), F.concat(F.col("direction"), F.lit("_outlier")))
-    judged = _with_copies(price_obs).join(outliers, "obs_id", "left").withColumn("reason", reason)
-    return _with_repeats(judged.drop("direction"))
+    judged = _with_copies(price_obs, "obs_id").join(outliers, "obs_id", "left")
+    return _with_repeats(judged.withColumn("reason", reason).drop("direction"))
 
 
 def store_parted(source: DataFrame, judged: DataFrame, name: str, folder: str) -> DataFrame:
@@ -44,8 +46,8 @@ def store_parted(source: DataFrame, judged: DataFrame, name: str, folder: str) -
     return stored.where(F.col("outcome") == "clean").select(source.columns)
 
 
-def _with_copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+def _with_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    return in_even_tasks(rows, [row_id]).groupBy(rows.columns).agg(F.count("*").alias("copies"))
 
 
 def _flaw(period: str) -> Column:

@@ -14,6 +14,7 @@ from wagebasket.defaults import MAX_BRANCH_LENGTH
 from wagebasket.functions.text import bounded_length, is_named
 from wagebasket.operators.broadcasts import broadcast_if_small
 from wagebasket.operators.periods import join_yearly
+from wagebasket.operators.skew import partitioned, tasks_for
 from wagebasket.storage.files import Folder
 from wagebasket.storage.scratch import scratch_folder, stage
 from wagebasket.storage.tables import is_stored, read_table, replace_partitions, replace_table
@@ -79,6 +80,10 @@ def store(wages: DataFrame, prices: DataFrame, marts_dir: str) -> None:
 
 def store_staged(wages: DataFrame, prices: DataFrame, marts_dir: str) -> None:
     """As :func:`store`, for panels that come from :func:`stage_panels`."""
+    # A task sorts what it writes, which is each of its prices once for every branch.
+    size = prices.count() * wages.select("branch").distinct().count()
+    if tasks := tasks_for(wages.sparkSession, size, light=True):
+        prices = partitioned(prices, ["foodstuff", "year"], tasks)
     bucketed = wage_price_mart(wages, prices).withColumn("branch_bucket", _bucket(F.col("branch")))
     replace_table(bucketed, _path(marts_dir), "branch_bucket")
     replace_table(wages, _wage_panel_path(marts_dir))
