@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from wagebasket.functions.dates import month_number
 from wagebasket.functions.decimals import pct_change, quotient
+from wagebasket.operators.lookups import add_up
 from wagebasket.operators.periods import with_earlier
-from wagebasket.operators.skew import per_key
+from wagebasket.operators.skew import full_width, partitioned, per_key, tasks_for
 from wagebasket.sources.cleaning import usable_prices
 
 CATEGORY = ("category_code",)
@@ -24,9 +25,9 @@ def monthly_readings(price_obs: DataFrame, *required: str) -> DataFrame:
     return readings.select("obs_id", "category_code", *required, month_start, "value")
 
 
-def monthly_totals(readings: DataFrame) -> DataFrame:
+def monthly_totals(readings: DataFrame, *also_by: str) -> DataFrame:
     """The ``total`` and number of ``observations`` per category and month."""
-    months = readings.groupBy(*CATEGORY_MONTH)
+    months = readings.groupBy(*CATEGORY_MONTH, *also_by)
     return months.agg(F.count("*").alias("observations"), F.sum("value").alias("total"))
 
 
@@ -38,11 +39,19 @@ def with_monthly_price(totals: DataFrame) -> DataFrame:
 
 
 def category_months(price_obs: DataFrame) -> DataFrame:
-    """The monthly prices of each category, from one scan.
+    """The monthly prices of each category, partitioned by category, from a count and one scan.
 
-    Repeats are dropped by id, which spreads any category evenly, and sums combine on the map side.
+    Each month is dealt by id into slices, which spreads any category evenly and brings repeats
+    together. Only the slices' totals then meet.
     """
-    return with_monthly_price(monthly_totals(monthly_readings(price_obs).distinct()))
+    spark, readings = price_obs.sparkSession, monthly_readings(price_obs)
+    size = price_obs.count()
+    tasks = tasks_for(spark, size)
+    sliced = readings.withColumn("slice", F.pmod(F.xxhash64("obs_id"), tasks or full_width(spark)))
+    once = partitioned(sliced, [*CATEGORY_MONTH, "slice"], tasks).distinct()
+    totals = monthly_totals(once, "slice").drop("slice")
+    totals = partitioned(totals, CATEGORY, tasks_for(spark, size, light=True))
+    return with_monthly_price(add_up(totals, CATEGORY_MONTH, ["observations", "total"]))
 
 
 def with_yoy_pct(months: DataFrame) -> DataFrame:
