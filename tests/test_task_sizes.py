@@ -23,6 +23,7 @@ SIZED_JOBS = [
     "price_mean_audit",
     "clean_and_recheck_findings",
     "monthly_price_inflation",
+    "price_forecast",
 ]
 
 
