@@ -18,7 +18,7 @@ from wagebasket.operators.asof import asof_join
 from wagebasket.operators.crossings import count_crossings
 from wagebasket.operators.lookups import add_up
 from wagebasket.operators.periods import with_earlier
-from wagebasket.operators.skew import per_key
+from wagebasket.operators.skew import in_even_tasks, per_key
 from wagebasket.sources.cleaning import usable_reports, usable_wages
 from wagebasket.storage.scratch import stage
 
@@ -150,10 +150,9 @@ def employer_wage_bills(payroll: DataFrame, max_quarters: int = 4) -> DataFrame:
     will do: the earlier of two equally near, and the highest id of a quarter. ``quarters_off`` is
     negative for an earlier one. Without any, the three figures are null.
     """
+    usable = usable_reports(payroll, "employer_id").where(F.col("payroll_quarter").between(1, 4))
     reports = stage(
-        usable_reports(payroll, "employer_id")
-        .where(F.col("payroll_quarter").between(1, 4))
-        .drop("industry_branch_code", "loaded_at")
+        in_even_tasks(usable.drop("industry_branch_code", "loaded_at"), ["payroll_id"])
         .distinct()
         .withColumn("period", quarter_number("payroll_year", "payroll_quarter"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.functions.nulls import not_null
 from wagebasket.operators.blocks import Blocks, sorted_blocks
-from wagebasket.operators.skew import row_hash
+from wagebasket.operators.skew import partitioned, row_hash, tasks_for
 from wagebasket.storage.scratch import stage
 
 
@@ -58,7 +58,7 @@ def asof_join(
     their order. ``pick="greatest"`` takes the greatest ``values`` however far off they are. That
     suits a ``time`` of arrival, where old news that comes late must not displace newer news.
 
-    ``left`` is read twice, once for a sample, and shuffled once. Stage it if it is dear to compute.
+    ``left`` is read for a count and a sample too, and shuffled once. Stage it if it is dear.
     """
     _check_options(left, values, direction, inclusive, tolerance, pick)
     sweeps, key = _SWEEPS[direction], F.struct(F.lit(0), *keys).alias("key")
@@ -80,10 +80,12 @@ def asof_join(
     )
 
     merged = requests.unionByName(offers, allowMissingColumns=True)
+    tasks = tasks_for(left.sparkSession, merged.count())
     [blocks] = sorted_blocks(merged, ["key"], ["time", "side", "spread"])
     placed = merged = merged.withColumn("block", blocks.number).drop("spread")
     for sweep in sweeps if blocks.count > 1 else ():
         merged = merged.unionByName(_carried(placed, blocks, sweep), allowMissingColumns=True)
+    merged = partitioned(merged, ["key", "block"], tasks)
     swept = merged.withColumns({sweep.name: _standing(sweep) for sweep in sweeps})
     return (
         swept.where(F.col("row").isNotNull())
